@@ -61,6 +61,11 @@ def reported_value(dimension: str) -> Column:
     return stored_value(dimension)
 
 
+def newest_first() -> list[Column]:
+    """The order of a listing of events."""
+    return [F.desc(name) for name in EVENT_ORDER]
+
+
 def of_first_event(value: Column | str) -> Column:
     """Aggregate: ``value`` on the group's earliest event."""
     return F.min_by(value, F.struct(*EVENT_ORDER))

@@ -4,25 +4,23 @@ Senders put any JSON type in any field, and casts would quietly turn ``"1"`` or
 number. These readers give null unless the value has the type that is asked for.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.text import holds
+from hitloom.plans.reshape import once
 
 
-def parse_strict(text: Column) -> Column:
-    """``text`` as a variant, or null unless the whole of it is one JSON value.
+def with_json(rows: DataFrame, text: Column | str) -> DataFrame:
+    """Add ``json``: ``text`` parsed once per row, or null unless all of it is one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the
     first element of an array that ends in the text's own hash exposes such leftovers.
     """
-    seal = F.xxhash64(text)
+    seal, pair = F.xxhash64(text), F.col("json")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-    def unseal(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, member(pair, "[0]"))
-
-    return F.transform(F.array(sealed), unseal)[0]
+    unsealed = F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, member(pair, "[0]"))
+    return rows.withColumn("json", once(sealed)).withColumn("json", once(unsealed))
 
 
 def member(value: Column, path: str) -> Column:
@@ -30,9 +28,19 @@ def member(value: Column, path: str) -> Column:
     return F.try_variant_get(value, f"${path}" if path[0] == "[" else f"$.{path}", "variant")
 
 
+def is_filled(value: Column) -> Column:
+    """Whether ``value`` is present and not the JSON null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
 def is_object(value: Column) -> Column:
     """Whether ``value`` is a JSON object."""
-    return value.try_cast("map<string, variant>").isNotNull()
+    return value.try_cast("struct<any: variant>").isNotNull()
+
+
+def is_true(value: Column) -> Column:
+    """Whether ``value`` is the JSON literal ``true``."""
+    return holds(F.to_json(value) == "true")
 
 
 def elements_of(value: Column) -> Column:
@@ -61,19 +69,7 @@ def integer_or_digits(value: Column) -> Column:
     return F.coalesce(integer_of(value), digits.try_cast("bigint"))
 
 
-def is_true(value: Column) -> Column:
-    """Whether ``value`` is the JSON literal ``true``."""
-    return holds(F.to_json(value) == "true")
-
-
 def element_texts(json_text: Column) -> Column:
-    """The non-null elements of a JSON array: strings by content and others as compact JSON.
-
-    Variants sort the keys of objects, so elements that hold objects come from the text parser.
-    """
-    as_variants = parse_strict(json_text).try_cast("array<string>")
-    in_key_order = F.from_json(json_text, "array<string>")
-    with_objects = F.zip_with(
-        as_variants, in_key_order, lambda a, b: F.when(a.contains("{"), b).otherwise(a)
-    )
-    return F.array_compact(F.when(json_text.contains("{"), with_objects).otherwise(as_variants))
+    """The elements of a JSON array: strings by content and others as compact JSON."""
+    sealed = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), "array<array<string>>")
+    return F.when(F.size(sealed) == 1, F.get(sealed, 0))

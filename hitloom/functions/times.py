@@ -23,12 +23,6 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def floor_div(value: Column, divisor: Column | int) -> Column:
-    """Exact integer division towards minus infinity."""
-    divisor = F.lit(divisor)
-    return F.call_function("div", value - F.pmod(value, divisor), divisor)
-
-
 def floor_time(instant: Column | str, span: timedelta) -> Column:
     """The start of the UTC clock second, minute or hour that holds ``instant``."""
     ticks = F.unix_micros(instant)

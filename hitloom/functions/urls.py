@@ -92,10 +92,9 @@ def query_pairs(query: Column) -> Column:
     return F.transform(F.array_remove(F.split(query, "&"), ""), decode_pair)
 
 
-def first_value(pairs: Column, name: str) -> Column:
-    """The value of the first ``(name, value)`` pair with that name; null if there is none."""
-    position = F.array_position(pairs["name"], name).cast("int")
-    return F.get(pairs, position - 1)["value"]
+def first_value(pairs: str, name: str) -> Column:
+    """The first value of that name in a column of ``(name, value)`` pairs; else null."""
+    return F.get(f"{pairs}.value", F.array_position(f"{pairs}.name", name).cast("int") - 1)
 
 
 def _decode_if_well_formed(text: Column, protected: Column) -> Column:

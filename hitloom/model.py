@@ -42,6 +42,7 @@ EVENT = ("website_id", "event_id")
 EVENT_ORDER = ("created_at", "event_id")
 
 VISITOR_COLUMNS = ("browser", "os", "device", "screen", "language", "country", "region", "city")
+PROFILE_COLUMNS = ("distinct_id", "hostname", *VISITOR_COLUMNS)
 UTM_COLUMNS = ("utm_source", "utm_medium", "utm_campaign", "utm_content", "utm_term")
 CLICK_ID_COLUMNS = ("gclid", "fbclid", "msclkid", "ttclid", "li_fat_id", "twclid")
 CAMPAIGN_COLUMNS = UTM_COLUMNS + CLICK_ID_COLUMNS

@@ -2,9 +2,17 @@
 
 from datetime import UTC, date, datetime
 
-TIME_ZONE = "America/New_York"
-EUROPEAN_TIME_ZONE = "Europe/Berlin"
+from hitloom.operators.scope import Scope
 
+TIME_ZONE = "America/New_York"
 FIRST_DAY = date(2026, 2, 16)
 LAST_DAY = date(2026, 4, 5)
 NOW = datetime(2026, 4, 2, 16, tzinfo=UTC)
+
+LOCAL = Scope(time_zone=TIME_ZONE)
+EUROPEAN = Scope(time_zone="Europe/Berlin")
+SEASON = Scope.for_dates(FIRST_DAY, LAST_DAY, TIME_ZONE)
+LAST_TWO_WEEKS = Scope(
+    start=datetime(2026, 3, 23, tzinfo=UTC),
+    end=datetime(2026, 4, 5, 23, 59, 59, 999_000, tzinfo=UTC),
+)

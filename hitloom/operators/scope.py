@@ -15,7 +15,7 @@ from hitloom.functions.events import is_self_referral, is_type, stored_name, sto
 from hitloom.functions.text import all_of, any_of, contains_any, matches_wildcard, or_empty
 from hitloom.functions.times import MINUTE, TIME_UNITS
 from hitloom.model import SESSION, VISIT, EventType
-from hitloom.plans.joins import attach, keep_matching
+from hitloom.plans.joins import keep_matching
 from hitloom.sources.schemas import BY_EVENT_DATE
 
 Match = Literal["all", "any"]
@@ -155,6 +155,11 @@ class Scope:
             self.segment.filters or self.segment.exclude_bounces or self.cohort or self.event_type
         )
 
+    @property
+    def unfiltered(self) -> Self:
+        """This scope with only its websites, range and time zone."""
+        return replace(self, segment=Segment(), cohort=None, event_type=None)
+
     @property
     def edges(self) -> tuple[datetime, datetime]:
         """Both ends of the range in UTC, for reports that cannot do without them."""
@@ -218,9 +223,9 @@ class Scope:
         if self.segment.exclude_bounces:
             page_views = rows.where(is_type(EventType.PAGE_VIEW)).groupBy(*VISIT).count()
             rows = keep_matching(rows, page_views.where(F.col("count") > 1), VISIT)
-        if self.cohort:
-            period = Scope(self.websites, self.cohort.start, self.cohort.end, segment=self.cohort.segment)
-            qualifying = period.select(events).where(self.cohort.action.mentioned())
+        if cohort := self.cohort:
+            period = Scope(self.websites, cohort.start, cohort.end, segment=cohort.segment)
+            qualifying = period.select(events).where(cohort.action.mentioned())
             rows = keep_matching(rows, qualifying, SESSION)
         return rows
 

@@ -1,13 +1,14 @@
 """Ready-made traffic reports over a folder of tables."""
 
-from datetime import UTC, date, datetime
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.model import SITE, VISITOR_COLUMNS
 from hitloom.operators import defaults
-from hitloom.operators.scope import Action, Cohort, Filter, Scope, Segment
+from hitloom.operators.scope import EVERYTHING, Action, Cohort, Comparison, Filter, Scope, Segment
 from hitloom.operators.traffic import channels, overview, rankings, realtime, series, usage
 from hitloom.plans.reshape import union_all
 from hitloom.sources.schemas import Table
@@ -17,6 +18,7 @@ from hitloom.sources.tables import Tables
 LIVE_FEED = Table("realtime_feed", order=("website_id", "rank"))
 
 PAGE_DIMENSIONS = ("path", "fullPath", "title", "query", "referrer", "hostname", "tag")
+VISITOR_DIMENSIONS = (*VISITOR_COLUMNS, "distinct_id")
 SEGMENTS = {
     "mobile_shoppers": Segment(
         (
@@ -35,11 +37,13 @@ SEGMENTS = {
     ),
     "engaged": Segment((Filter("path", "dnc", "member"),), exclude_bounces=True),
 }
-MARCH_JOINERS = Cohort(
-    Action("path", "/join"),
-    Segment((Filter("device", "eq", "mobile"), Filter("country", "neq", "US")), match="any"),
-    start=datetime(2026, 3, 1, tzinfo=UTC),
-    end=datetime(2026, 3, 15, 23, 59, 59, 999_000, tzinfo=UTC),
+MARCH_JOINERS = Scope(
+    cohort=Cohort(
+        Action("path", "/join"),
+        Segment((Filter("device", "eq", "mobile"), Filter("country", "neq", "US")), match="any"),
+        start=datetime(2026, 3, 1, tzinfo=UTC),
+        end=datetime(2026, 3, 15, 23, 59, 59, 999_000, tzinfo=UTC),
+    )
 )
 
 
@@ -47,24 +51,28 @@ def website_overview(
     spark: SparkSession,
     folder: str,
     *,
-    start: datetime = datetime(2026, 3, 23, tzinfo=UTC),
-    end: datetime = datetime(2026, 4, 5, 23, 59, 59, 999_000, tzinfo=UTC),
-    comparison: str = "prev",
+    scope: Scope = defaults.LAST_TWO_WEEKS,
+    comparison: Comparison = "prev",
 ) -> DataFrame:
     """Headline figures of every source, against the period before (prev) or last year (yoy)."""
     tables = Tables(spark, folder)
-    return overview.overview(tables.events, tables.sources, Scope(start=start, end=end), comparison)
+    return overview.overview(tables.events, tables.sources, scope, comparison)
 
 
-def segment_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Traffic of three saved segments: mobile shoppers, campaign arrivals and engaged visits."""
-    return overview.segment_stats(Tables(spark, folder).events, SEGMENTS)
+def segment_stats(
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = EVERYTHING,
+    segments: Mapping[str, Segment] = SEGMENTS,
+) -> DataFrame:
+    """Traffic of saved segments: mobile shoppers, campaign arrivals and engaged visits."""
+    return overview.segment_stats(Tables(spark, folder).events, segments, scope)
 
 
-def cohort_stats(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_stats(spark: SparkSession, folder: str, *, scope: Scope = MARCH_JOINERS) -> DataFrame:
     """Monthly traffic of the visitors who saw the sign-up page in the first half of March."""
-    events = Tables(spark, folder).events
-    months = overview.website_stats(events, Scope(cohort=MARCH_JOINERS), unit="month")
+    months = overview.website_stats(Tables(spark, folder).events, scope, unit="month")
     return months.withColumnRenamed("bucket", "month_start")
 
 
@@ -72,14 +80,11 @@ def traffic_series(
     spark: SparkSession,
     folder: str,
     *,
-    first_day: date = defaults.FIRST_DAY,
-    last_day: date = defaults.LAST_DAY,
-    time_zone: str = defaults.TIME_ZONE,
-    units: tuple[str, ...] = ("day", "month"),
+    scope: Scope = defaults.SEASON,
+    units: Sequence[str] = ("day", "month"),
 ) -> DataFrame:
     """Views and visitors per local day and month, with nulls in buckets without traffic."""
     events = Tables(spark, folder).events
-    scope = Scope.for_dates(first_day, last_day, time_zone)
     return union_all(
         series.filled_traffic_series(events, scope, unit).select(
             *SITE, F.lit(unit).alias("unit"), "bucket", "views", "visitors"
@@ -88,87 +93,107 @@ def traffic_series(
     )
 
 
-def weekly_traffic(
-    spark: SparkSession, folder: str, *, time_zone: str = defaults.TIME_ZONE
-) -> DataFrame:
+def weekly_traffic(spark: SparkSession, folder: str, *, scope: Scope = defaults.LOCAL) -> DataFrame:
     """Visitors by local weekday and hour, to show when each website is busy."""
-    return series.weekly_traffic(Tables(spark, folder).events, Scope(time_zone=time_zone))
+    return series.weekly_traffic(Tables(spark, folder).events, scope)
 
 
-def approx_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
+def approx_unique_visitors(
+    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Sketched visitors and visits per day, month and overall, for very large websites."""
-    return series.estimate_audience(Tables(spark, folder).events)
+    return series.estimate_audience(Tables(spark, folder).events, scope)
 
 
 def page_metrics(
-    spark: SparkSession, folder: str, *, dimensions: tuple[str, ...] = PAGE_DIMENSIONS
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = EVERYTHING,
+    dimensions: Sequence[str] = PAGE_DIMENSIONS,
 ) -> DataFrame:
     """The top pages, titles, query strings, referrers, hosts and tags by visitors."""
-    return rankings.page_metrics(Tables(spark, folder).events, dimensions)
+    return rankings.page_metrics(Tables(spark, folder).events, dimensions, scope)
 
 
 def visitor_metrics(
-    spark: SparkSession, folder: str, *, dimensions: tuple[str, ...] = (*VISITOR_COLUMNS, "distinct_id")
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = EVERYTHING,
+    dimensions: Sequence[str] = VISITOR_DIMENSIONS,
 ) -> DataFrame:
     """The top browsers, systems, devices, screens, languages, places and known users."""
-    return rankings.visitor_metrics(Tables(spark, folder).events, dimensions)
+    return rankings.visitor_metrics(Tables(spark, folder).events, dimensions, scope)
 
 
-def entry_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
+def entry_exit_pages(spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING) -> DataFrame:
     """The pages on which visits begin and end."""
-    return rankings.entry_exit_pages(Tables(spark, folder).events)
+    return rankings.entry_exit_pages(Tables(spark, folder).events, scope)
 
 
 def breakdown_report(
-    spark: SparkSession, folder: str, *, dimensions: tuple[str, ...] = ("url_path", "country", "device")
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = EVERYTHING,
+    dimensions: Sequence[str] = ("url_path", "country", "device"),
 ) -> DataFrame:
     """Traffic of the leading combinations of page, country and device."""
-    return rankings.breakdown(Tables(spark, folder).events, dimensions)
+    return rankings.breakdown(Tables(spark, folder).events, dimensions, scope)
 
 
-def utm_report(spark: SparkSession, folder: str) -> DataFrame:
+def utm_report(spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING) -> DataFrame:
     """Page views per campaign source, medium, name, content and term."""
-    return rankings.utm_report(Tables(spark, folder).events)
+    return rankings.utm_report(Tables(spark, folder).events, scope)
 
 
 def dimension_value_search(
     spark: SparkSession,
     folder: str,
     *,
-    dimensions: tuple[str, ...] = ("url_path", "page_title", "referrer_domain", "city"),
-    terms: tuple[str, ...] = ("plan", "findle", "store/", "bürg", "100%"),
+    scope: Scope = EVERYTHING,
+    dimensions: Sequence[str] = ("url_path", "page_title", "referrer_domain", "city"),
+    terms: Sequence[str] = ("plan", "findle", "store/", "bürg", "100%"),
 ) -> DataFrame:
     """Filter suggestions: the ten most frequent values that hold any of the search terms."""
-    return rankings.suggest_values(Tables(spark, folder).events, dimensions, terms)
+    return rankings.suggest_values(Tables(spark, folder).events, dimensions, terms, scope)
 
 
-def query_param_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def query_param_metrics(
+    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING
+) -> DataFrame:
     """The parameters and values in query strings, weighted by visitors."""
-    return rankings.query_parameters(Tables(spark, folder).events)
+    return rankings.query_parameters(Tables(spark, folder).events, scope)
 
 
-def channel_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def channel_metrics(spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING) -> DataFrame:
     """Traffic per marketing channel."""
     tables = Tables(spark, folder)
-    return channels.channel_metrics(tables.events, tables.rules)
+    return channels.channel_metrics(tables.events, tables.rules, scope)
 
 
-def referrer_groups(spark: SparkSession, folder: str) -> DataFrame:
+def referrer_groups(spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING) -> DataFrame:
     """Traffic per family of referring sites."""
     tables = Tables(spark, folder)
-    return channels.referrer_groups(tables.events, tables.rules)
+    return channels.referrer_groups(tables.events, tables.rules, scope)
 
 
 def realtime_snapshot(
-    spark: SparkSession, folder: str, *, output: str | None = None, now: datetime = defaults.NOW
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    scope: Scope = EVERYTHING,
+    now: datetime = defaults.NOW,
 ) -> DataFrame:
     """Store each website's live feed at one instant and summarise the last half hour."""
     events, store = Tables(spark, folder).events, Store(spark, output)
-    store.commit(replace={LIVE_FEED: realtime.live_feed(events, now)})
-    return realtime.live_summary(events, store.read(LIVE_FEED), now)
+    store.commit(replace={LIVE_FEED: realtime.live_feed(events, now, scope)})
+    return realtime.live_summary(events, store.read(LIVE_FEED), now, scope)
 
 
-def website_usage(spark: SparkSession, folder: str) -> DataFrame:
+def website_usage(spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING) -> DataFrame:
     """Stored volume, range of dates and distinct totals per website."""
     tables = Tables(spark, folder)
-    return usage.website_usage(tables.events, tables.event_data)
+    return usage.website_usage(tables.events, tables.event_data, scope)

@@ -15,14 +15,14 @@ from hitloom.functions.events import (
 )
 from hitloom.functions.text import contains_any, or_empty
 from hitloom.functions.urls import query_pairs
-from hitloom.model import SITE, UTM_COLUMNS, VISIT, EventType
+from hitloom.model import SITE, UTM_COLUMNS, EventType
 from hitloom.operators.scope import EVERYTHING, Scope
 from hitloom.plans.measures import (
     MEASURES,
+    SPAN_COLUMNS,
     VIEW_COLUMNS,
     by_audience,
-    measure,
-    measure_spans,
+    measure_by_visitor,
     visit_spans,
 )
 from hitloom.plans.ranking import share_of_total, top_k
@@ -42,8 +42,13 @@ def page_metrics(
 ) -> DataFrame:
     """The values of each dimension with the most visitors, and their share of the listed ones."""
     group = [*SITE, "dimension"]
-    values = _filled_values(scope.select(events).where(is_view()), VIEW_COLUMNS, dimensions)
-    ranked = top_k(measure(values, [*group, "value"]), group, by_audience("value"), limit, offset)
+    keys = [*group, "value"]
+
+    def spans_of(views: DataFrame) -> DataFrame:
+        return visit_spans(_filled_values(views, VIEW_COLUMNS, dimensions), keys)
+
+    measured = measure_by_visitor(scope.select(events).where(is_view()), keys, spans_of)
+    ranked = top_k(measured, group, by_audience("value"), limit, offset)
     share = share_of_total("visitors", group).alias("share")
     return ranked.select(*group, "value", "rank", *MEASURES, share)
 
@@ -57,11 +62,14 @@ def visitor_metrics(
 ) -> DataFrame:
     """The values of each visitor attribute with the most visitors; places carry their country."""
     group = [*SITE, "dimension"]
-    views = scope.select(events).where(is_view())
-    values = _filled_values(views, [*VIEW_COLUMNS, "country"], dimensions).withColumn(
-        "country", or_empty(F.when(F.col("dimension").isin(*_PLACES), F.col("country")))
-    )
-    measured = measure(values, [*group, "value", "country"])
+    keys = [*group, "value", "country"]
+
+    def spans_of(views: DataFrame) -> DataFrame:
+        values = _filled_values(views, [*VIEW_COLUMNS, "country"], dimensions)
+        country = F.when(F.col("dimension").isin(*_PLACES), F.col("country"))
+        return visit_spans(values.withColumn("country", or_empty(country)), keys)
+
+    measured = measure_by_visitor(scope.select(events).where(is_view()), keys, spans_of)
     ranked = top_k(measured, group, by_audience("value", "country"), limit, offset)
     return ranked.select(*group, "value", "country", "rank", *MEASURES)
 
@@ -73,22 +81,22 @@ def entry_exit_pages(
 
     Filters choose visits; they do not change which page of a visit came first or last.
     """
-    visits = visit_spans(
-        scope.audience(events).where(is_view()),
-        SITE,
-        of_first_event("url_path").alias("entry_url"),
-        of_last_event("url_path").alias("exit_url"),
-        F.bool_or(scope.condition()).alias("chosen"),
-    )
-    return rank_entries_and_exits(visits.where("chosen"), limit, offset)
-
-
-def rank_entries_and_exits(visits: DataFrame, limit: int = 500, offset: int = 0) -> DataFrame:
-    """Rank the ``entry_url`` and ``exit_url`` of visit spans."""
     group = [*SITE, "side"]
-    sides = {"entry": F.col("entry_url"), "exit": F.col("exit_url")}
-    spans = stack(visits, [*VISIT, "views", "min_time", "max_time"], sides, "side", "url_path")
-    measured = measure_spans(spans.where(F.col("url_path") != ""), [*group, "url_path"])
+
+    def spans_of(views: DataFrame) -> DataFrame:
+        visits = visit_spans(
+            views,
+            SITE,
+            of_first_event("url_path").alias("entry"),
+            of_last_event("url_path").alias("exit"),
+            F.bool_or(scope.condition()).alias("chosen"),
+        )
+        sides = {"entry": "entry", "exit": "exit"}
+        spans = stack(visits.where("chosen"), SPAN_COLUMNS, sides, "side", "url_path")
+        return spans.where(F.col("url_path") != "")
+
+    views = scope.audience(events).where(is_view())
+    measured = measure_by_visitor(views, [*group, "url_path"], spans_of)
     ranked = top_k(measured, group, by_audience("url_path"), limit, offset)
     return ranked.select(*group, "url_path", "rank", *MEASURES)
 
@@ -99,9 +107,10 @@ def breakdown(
     """The five measures of page views per combination of ``dimensions``, empty values included."""
     page_views = scope.select(events).where(is_type(EventType.PAGE_VIEW))
     cells = page_views.withColumns({name: or_empty(stored_value(name)) for name in dimensions})
-    order = [F.desc("visitors"), F.desc("pageviews"), *dimensions]
-    ranked = top_k(measure(cells, [*SITE, *dimensions]), SITE, order, limit)
-    return ranked.select(*SITE, *dimensions, "rank", *MEASURES)
+    keys = [*SITE, *dimensions]
+    measured = measure_by_visitor(cells, keys, lambda rows: visit_spans(rows, keys))
+    ranked = top_k(measured, SITE, [F.desc("visitors"), F.desc("pageviews"), *dimensions], limit)
+    return ranked.select(*keys, "rank", *MEASURES)
 
 
 def utm_report(events: DataFrame, scope: Scope = EVERYTHING, limit: int = 50) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitloom.functions.events import is_activity, is_view
+from hitloom.functions.events import is_activity, is_view, newest_first
 from hitloom.functions.text import non_empty
 from hitloom.functions.times import MINUTE, floor_time
 from hitloom.model import EVENT_ORDER, SESSION, SITE
@@ -32,8 +32,8 @@ def live_feed(
 ) -> DataFrame:
     """Each website's latest activity; ``is_arrival`` marks every visitor's first row in it."""
     activity = _live(events, now, scope).where(is_activity())
-    newest_first = [F.desc(name) for name in EVENT_ORDER]
-    feed = top_k(activity.select(*SESSION, *EVENT_ORDER, *_FEED_COLUMNS), SITE, newest_first, limit)
+    shown = activity.select(*SESSION, *EVENT_ORDER, *_FEED_COLUMNS)
+    feed = top_k(shown, SITE, newest_first(), limit)
     oldest_rank = F.max("rank").over(Window.partitionBy(*SESSION))
     return feed.withColumn("is_arrival", F.col("rank") == oldest_rank)
 

@@ -1,8 +1,11 @@
 """Cutting ordered groups into stretches where each cut depends on the one before.
 
-A rule such as "start anew 30 minutes after the last start" cannot be written with ``lag``. Light
-groups are folded in order. In heavy groups every row points to the start that would follow it, and
-the true starts are found by pointer doubling (Wyllie, 1979) in a logarithmic number of joins.
+A rule such as "start anew 30 minutes after the last start" cannot be written with ``lag``. Here
+every row has a ``tick`` and a ``reach``: the last tick that a stretch would cover if it began at
+this row. The reach depends only on the tick, is never below it, and never falls as ticks rise. A
+group's first tick is an *anchor*, and so is the first tick beyond the reach of an anchor.
+
+Both functions add ``anchor``, the tick at which each row's stretch began.
 """
 
 from collections.abc import Sequence
@@ -10,55 +13,76 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions.times import floor_div
-from hitloom.plans.groups import Groups
 from hitloom.plans.joins import attach
 from hitloom.plans.scans import WHOLE, Running, range_scan
 from hitloom.session import materialize
 
-# A bare tick is eight bytes, so a task can fold many more of them than it can hold whole rows.
-_TICK_WEIGHT = 0.1
 
+def fold_anchors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Find the anchors by going through each group in order; for groups that fit in a task."""
+    others = [name for name in rows.columns if name not in (*keys, "tick", "reach")]
+    members, starts = F.col("members"), F.col("starts")
 
-def with_anchor(rows: DataFrame, keys: Sequence[str], tick: Column, span: int) -> DataFrame:
-    """Add ``anchor``, the tick at which each row's stretch began.
+    def extend(found: Column, index: Column) -> Column:
+        expired = members[index]["tick"] > members[F.element_at(found, -1)]["reach"]
+        return F.when(expired, F.array_append(found, index)).otherwise(found)
 
-    A group's first tick is an anchor, and so is the first tick more than ``span`` after an anchor.
-    Only bare ticks are ever gathered by group. Rows find their anchor by slot, because a stretch
-    ends in the slot of its anchor or in the next.
-    """
-    ticks = rows.select(*keys, tick.alias("node"))
-    anchors = Groups(ticks, keys, _TICK_WEIGHT).route(
-        ticks,
-        light=lambda part: _fold_anchors(part, keys, span),
-        heavy=lambda part: _link_anchors(part, keys, span),
+    def stretch(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(starts, number + 1), F.size(members))
+        return F.slice(members, start + 1, end - start)
+
+    indexes = F.sequence(F.lit(0), F.size(members) - 1)
+    return (
+        rows.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("tick", "reach", *others))).alias("members"))
+        .withColumn("starts", F.aggregate(indexes, F.lit([0]), extend))
+        .select(*keys, F.explode(F.transform(starts, stretch)).alias("members"))
+        .withColumn("anchor", members[0]["tick"])
+        .select(*keys, "anchor", F.inline(members))
+    )
+
+
+def link_anchors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Find the anchors in groups of any size, by linking each tick to the anchor after it."""
+    # Each tick appears once as itself and once as a probe just beyond its reach. Going backwards,
+    # the least tick seen so far is then the successor of each probe.
+    tick, probe = F.col("tick"), F.col("probe")
+    marks = (
+        rows.select(*keys, "tick", "reach")
+        .distinct()
+        .withColumn("probe", F.explode(F.lit([False, True])))
+        .withColumn("at", F.when(probe, F.col("reach") + 1).otherwise(tick))
+    )
+    scanned = range_scan(
+        marks,
+        keys,
+        [F.desc("at"), "probe"],
+        successor=Running("min", F.when(~probe, tick)),
+        first=Running("min", tick, WHOLE),
     )
-    anchor = F.col("anchor")
-    slot = floor_div(anchor, span)
-    stretches = anchors.withColumn("_slot", F.explode(F.array(slot, slot + 1)))
-    slotted = rows.withColumn("_slot", floor_div(tick, span))
-    candidates = attach(slotted, stretches, [*keys, "_slot"])
-    return candidates.where(tick.between(anchor, anchor + span)).drop("_slot")
+    links = scanned.where(probe).withColumn("reached", tick == F.col("first"))
+    anchors = _follow_links(links, keys).withColumn("begun", tick)
+    marked = attach(rows, anchors, [*keys, "tick"], "left")
+    return range_scan(marked, keys, ["tick"], anchor=Running("max", "begun")).drop("begun")
 
 
-def follow_links(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``node`` values that are reached from each group's start.
+def _follow_links(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ticks that are reached from each group's first, by pointer doubling (Wyllie, 1979).
 
-    ``links`` has one row per node, with a greater ``successor`` or null, and ``reached`` true on the
-    start. Each pass marks the successors of all reached nodes and doubles the length of every link.
-    Unreached nodes that nothing points to are dropped, so the table shrinks as chains merge.
+    Each pass marks the successors of all reached ticks and doubles the length of every link, so the
+    passes are logarithmic in the longest chain. Ticks that nothing points to any more are dropped.
     """
-    node = [*keys, "node"]
+    node = [*keys, "tick"]
     links = materialize(links.select(*node, "successor", "reached"))
-    while not links.where(F.col("reached") & F.col("successor").isNotNull()).isEmpty():
+    while not links.where("reached AND successor IS NOT NULL").isEmpty():
         arrivals = (
-            links.where(F.col("successor").isNotNull())
-            .groupBy(*keys, F.col("successor").alias("node"))
+            links.where("successor IS NOT NULL")
+            .groupBy(*keys, F.col("successor").alias("tick"))
             .agg(F.max("reached").alias("arrived"))
         )
         alive = links.join(arrivals, node, "left").where("reached OR arrived IS NOT NULL")
         onward = links.select(
-            *keys, F.col("node").alias("successor"), F.col("successor").alias("beyond")
+            *keys, F.col("tick").alias("successor"), F.col("successor").alias("beyond")
         )
         links = materialize(
             alive.join(onward, [*keys, "successor"], "left").select(
@@ -68,29 +92,3 @@ def follow_links(links: DataFrame, keys: Sequence[str]) -> DataFrame:
             )
         )
     return links.where("reached").select(*node)
-
-
-def _fold_anchors(ticks: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
-    def extend(anchors: Column, tick: Column) -> Column:
-        expired = tick > F.element_at(anchors, -1) + span
-        return F.when(expired, F.concat(anchors, F.array(tick))).otherwise(anchors)
-
-    gathered = ticks.groupBy(*keys).agg(F.sort_array(F.collect_list("node")).alias("ticks"))
-    anchors = F.aggregate("ticks", F.slice("ticks", 1, 1), extend)
-    return gathered.select(*keys, F.explode(anchors).alias("anchor"))
-
-
-def _link_anchors(ticks: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
-    # Each tick appears once as itself and once as a probe at the first value beyond its span.
-    # Going backwards, the least tick seen so far is then the successor of each probe.
-    node, probe = F.col("node"), F.col("probe")
-    marks = ticks.distinct().withColumn("probe", F.explode(F.lit([False, True])))
-    scanned = range_scan(
-        marks.withColumn("at", F.when(probe, node + span + 1).otherwise(node)),
-        keys,
-        [F.desc("at"), "probe"],
-        successor=Running("min", F.when(~probe, node)),
-        first=Running("min", node, WHOLE),
-    )
-    links = scanned.where(probe).withColumn("reached", node == F.col("first"))
-    return follow_links(links, keys).withColumnRenamed("node", "anchor")

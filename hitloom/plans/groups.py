@@ -1,70 +1,78 @@
 """Telling the groups that fit in a task from the few that do not."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.plans.scans import Scan, range_scan, window_scan
+from hitloom.plans.chains import fold_anchors, link_anchors
+from hitloom.plans.scans import range_scan, window_scan
 
 MAX_GROUP_ROWS = "spark.hitloom.maxGroupRows"
 """The session setting for the most rows of one group that a single task may be given."""
 
-_DEFAULT_MAX_GROUP_ROWS = 200_000
+_DEFAULT_MAX_GROUP_ROWS = 100_000
 _MAX_LISTED_GROUPS = 20_000
 
 
+class Walk(NamedTuple):
+    """The means to go through ordered groups: running aggregates and chained cuts."""
+
+    scan: Callable[..., DataFrame]
+    anchors: Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+IN_ONE_TASK = Walk(window_scan, fold_anchors)
+ACROSS_TASKS = Walk(range_scan, link_anchors)
+
+
+def groups_where(rows: DataFrame, keys: Sequence[str], condition: Column) -> Column | None:
+    """Find the groups that meet an aggregate ``condition`` now, and return a test for their rows.
+
+    None means that there is no such group. The test compares hashes, and it is simply true if the
+    groups are too many to list. So it may let other groups pass too, but always as a whole.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    found = (
+        rows.groupBy(F.expr(key_hash).alias("key_hash"))
+        .agg(condition.alias("met"))
+        .where("met")
+        .orderBy("key_hash")
+        .limit(_MAX_LISTED_GROUPS + 1)
+        .collect()
+    )
+    if len(found) > _MAX_LISTED_GROUPS:
+        return F.lit(True)
+    hashes = ", ".join(f"{group.key_hash}L" for group in found)
+    return F.expr(f"{key_hash} IN ({hashes})") if found else None
+
+
 class Groups:
     """The groups of a table, sorted into light and heavy by one pre-aggregated count.
 
-    Only the hashes of the heavy keys are kept. A light group that shares a hash with a heavy one is
-    treated as heavy, and so is every group if there are too many heavy ones to list. That costs
-    time but never changes a result, because plans for heavy groups are right for any group.
+    The sorting decides only how a group is processed and never what comes out, because plans for
+    heavy groups are right for any group.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], weight: Column | float = 1) -> None:
         """Count ``rows`` per key now, with each row standing for ``weight`` rows of work."""
         limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-        key_hash = f"xxhash64({', '.join(keys)})"
-        oversized = (
-            rows.groupBy(F.expr(key_hash).alias("key_hash"))
-            .agg(F.sum(F.lit(weight)).alias("size"))
-            .where(F.col("size") > limit)
-            .orderBy("key_hash")
-            .limit(_MAX_LISTED_GROUPS + 1)
-            .collect()
-        )
-        self.keys = tuple(keys)
-        self.is_heavy: Column | None = None
-        if len(oversized) > _MAX_LISTED_GROUPS:
-            self.is_heavy = F.lit(True)
-        elif oversized:
-            hashes = ", ".join(f"{group.key_hash}L" for group in oversized)
-            self.is_heavy = F.expr(f"{key_hash} IN ({hashes})")
+        self._keys = tuple(keys)
+        self._is_heavy = groups_where(rows, keys, F.sum(F.lit(weight)) > limit)
 
     @property
-    def scan(self) -> Scan:
-        """The cheapest scan that suits all of these groups, and any finer ones."""
-        return window_scan if self.is_heavy is None else range_scan
-
-    def route(
-        self,
-        rows: DataFrame,
-        light: Callable[[DataFrame], DataFrame],
-        heavy: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
-        """Apply one plan to the light groups of ``rows`` and another to the heavy ones."""
-        if self.is_heavy is None:
-            return light(rows)
-        return light(rows.where(~self.is_heavy)).unionByName(heavy(rows.where(self.is_heavy)))
-
-    def scan_each(self, rows: DataFrame, job: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
-        """Apply ``job`` to ``rows``, handing it the scan that suits the part that it gets.
+    def walk(self) -> Walk:
+        """The cheapest walk that suits all of these groups, and any finer ones."""
+        return IN_ONE_TASK if self._is_heavy is None else ACROSS_TASKS
+
+    def apply(self, rows: DataFrame, job: Callable[[DataFrame, Walk], DataFrame]) -> DataFrame:
+        """Run ``job`` on the light and on the heavy groups of ``rows``, each with its own walk.
 
         Light groups are brought together first, so all of the job's steps share that one shuffle.
+        Heavy groups stay spread over the cluster.
         """
-        return self.route(
-            rows,
-            light=lambda part: job(part.repartition(*self.keys), window_scan),
-            heavy=lambda part: job(part, range_scan),
-        )
+        if self._is_heavy is None:
+            return job(rows.repartition(*self._keys), IN_ONE_TASK)
+        light = job(rows.where(~self._is_heavy).repartition(*self._keys), IN_ONE_TASK)
+        return light.unionByName(job(rows.where(self._is_heavy), ACROSS_TASKS))

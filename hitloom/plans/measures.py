@@ -1,18 +1,24 @@
 """The five traffic measures: pageviews, visitors, visits, bounces and total time.
 
-Rows are first reduced to one span per visit and then to the report's keys. Both steps combine
-inside each task before they shuffle, so no website, visitor or visit has to fit in one task.
+Rows are first reduced to one *span* per report key and visit, and spans are then reduced to the
+keys. No website, visitor or visit has to fit in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.times import whole_seconds
+from hitloom.model import SESSION
+from hitloom.plans.groups import Groups, groups_where
+from hitloom.plans.reshape import add_up, union_all
+from hitloom.session import run_together
 
 MEASURES = ("pageviews", "visitors", "visits", "bounces", "totaltime")
 VIEW_COLUMNS = ("website_id", "session_id", "visit_id", "created_at")
+SPAN_COLUMNS = ("website_id", "session_id", "visit_id", "views", "min_time", "max_time")
 
 
 def visit_spans(rows: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
@@ -27,13 +33,7 @@ def visit_spans(rows: DataFrame, keys: Sequence[str], *extra: Column) -> DataFra
 
 def measure_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The five measures per key, from one span per key and visit."""
-    return spans.groupBy(*keys).agg(
-        F.sum("views").alias("pageviews"),
-        F.count_distinct("session_id").alias("visitors"),
-        F.count_distinct("visit_id").alias("visits"),
-        F.count_if(F.col("views") == 1).alias("bounces"),
-        F.sum(whole_seconds("min_time", "max_time")).alias("totaltime"),
-    )
+    return _reduce(spans, keys, F.count_distinct("session_id"), F.count_distinct("visit_id"))
 
 
 def measure(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,6 +41,44 @@ def measure(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return measure_spans(visit_spans(rows, keys), keys)
 
 
+def measure_by_visitor(
+    rows: DataFrame, keys: Sequence[str], spans_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``measure_spans(spans_of(rows), keys)``, for reports that give a visit many spans.
+
+    Such spans outnumber the rows, and exact distinct counts would shuffle them three times over.
+    Instead the rows are shuffled once, by visitor, and their spans never leave the task. Each span
+    counts as a visit; visit ids that several visitors share are found first and corrected for.
+    """
+    visitor = F.xxhash64("session_id")
+    visitors, is_shared = run_together(
+        rows.sparkSession,
+        [
+            partial(Groups, rows, SESSION),
+            partial(groups_where, rows, ("website_id", "visit_id"), F.min(visitor) < F.max(visitor)),
+        ],
+    )
+
+    def per_visitor(part: DataFrame) -> DataFrame:
+        return _reduce(spans_of(part), [*keys, "session_id"], F.lit(1), F.count("*"))
+
+    parts = [visitors.apply(rows, lambda part, _: per_visitor(part)).drop("session_id")]
+    if is_shared is not None:
+        excess = F.count("*") - F.count_distinct("visit_id")
+        parts.append(spans_of(rows.where(is_shared)).groupBy(*keys).agg((-excess).alias("visits")))
+    return add_up(union_all(parts), MEASURES)
+
+
 def by_audience(*ties: str) -> list[Column | str]:
     """The usual order of a ranking: most visitors, then most visits, then the tie-breakers."""
     return [F.desc("visitors"), F.desc("visits"), *ties]
+
+
+def _reduce(spans: DataFrame, keys: Sequence[str], visitors: Column, visits: Column) -> DataFrame:
+    return spans.groupBy(*keys).agg(
+        F.sum("views").alias("pageviews"),
+        visitors.alias("visitors"),
+        visits.alias("visits"),
+        F.count_if(F.col("views") == 1).alias("bounces"),
+        F.sum(whole_seconds("min_time", "max_time")).alias("totaltime"),
+    )

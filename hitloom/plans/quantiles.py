@@ -9,39 +9,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions.times import floor_div
-from hitloom.plans.scans import WHOLE, Running, Scan
+from hitloom.plans.groups import Walk
+from hitloom.plans.scans import WHOLE, Running
 
 
-def value_positions(rows: DataFrame, keys: Sequence[str], value: str, scan: Scan) -> DataFrame:
+def value_positions(rows: DataFrame, keys: Sequence[str], walk: Walk) -> DataFrame:
     """One row per group and distinct ``value``, ready to be aggregated by ``keys``.
 
     ``copies`` counts the rows with the value, ``through`` the non-null values up to it, and
     ``population`` all non-null values of the group.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    filled = F.when(F.col(value).isNotNull(), F.col("copies"))
-    return scan(
+    counts = rows.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
+    filled = F.when(F.isnotnull("value"), F.col("copies"))
+    return walk.scan(
         counts,
         keys,
-        [value],
+        ["value"],
         through=Running("sum", filled),
         population=Running("sum", filled, WHOLE),
     )
 
 
-def value_at(value: str, position: Column) -> Column:
+def value_at(position: Column) -> Column:
     """Aggregate over :func:`value_positions`: the value at ``position``, counted from 0."""
-    return F.min(F.when(F.col("through") > position, F.col(value)))
+    return F.min(F.when(F.col("through") > position, F.col("value")))
 
 
-def percentile(value: str, percent: int) -> Column:
+def percentile(percent: int) -> Column:
     """Aggregate over :func:`value_positions`: the linearly interpolated percentile.
 
     The arithmetic is decimal, so equal percentiles compare equal when they are ranked.
     """
-    hundredths = (F.col("population") - 1) * percent
-    below = value_at(value, floor_div(hundredths, 100))
-    above = value_at(value, floor_div(hundredths + 99, 100))
-    fraction = (F.max(hundredths) % 100).cast("decimal(2,0)") / 100
+    hundredths = f"(population - 1) * {percent:d}"
+    below = value_at(F.expr(f"{hundredths} DIV 100"))
+    above = value_at(F.expr(f"({hundredths} + 99) DIV 100"))
+    fraction = F.expr(f"CAST(max({hundredths}) % 100 AS decimal(2, 0)) * 0.01")
     return (below + (above - below) * fraction).cast("double")

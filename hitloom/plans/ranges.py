@@ -9,49 +9,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.plans.joins import attach
+from hitloom.session import materialize
 
 MAX_BROADCAST_BYTES = 256 * 2**20
 
 
-def with_range(
-    rows: DataFrame,
-    key: str,
-    ranges: DataFrame,
-    into: str,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
-    """Add ``into``, the least ``entry`` among the ranges that hold the address key in ``key``.
-
-    ``ranges`` has ``first_key``, ``last_key`` and a struct ``entry``. It is measured first. If it is
-    small it is broadcast and ``rows`` are not shuffled; otherwise the distinct addresses are looked
-    up by shuffled joins and the answers are joined back.
-    """
-    first, last = F.col("first_key"), F.col("last_key")
-    shared = F.regexp_extract(F.concat_ws(" ", first, last), r"^(\w+)\w* \1", 1)
-    filed = ranges.select(shared.alias("prefix"), F.struct(first, last, "entry").alias("range"))
-    shelves = filed.groupBy("prefix").agg(F.collect_list("range").alias("shelf"))
-    measured = filed.agg(
-        F.collect_set(F.nullif(F.length("prefix"), F.lit(0))).alias("lengths"),
-        F.sum(F.octet_length(F.to_json("range"))).alias("size"),
-    ).first()
-    lengths = sorted(measured.lengths) or [1]
-
-    if (measured.size or 0) <= max_broadcast_bytes:
-        return _look_up(rows, key, F.broadcast(shelves), lengths, into)
-    addresses = rows.select(key).where(F.col(key).isNotNull()).distinct()
-    return attach(rows, _look_up(addresses, key, shelves, lengths, into), [key], "left")
-
-
-def _look_up(
-    rows: DataFrame, key: str, shelves: DataFrame, lengths: list[int], into: str
-) -> DataFrame:
-    address = F.col(key)
-    holding = F.filter("shelf", lambda item: address.between(item["first_key"], item["last_key"]))
-    best = F.array_min(holding["entry"])
-    for step, length in enumerate(lengths):
-        rows = (
-            rows.join(shelves, address.substr(1, length) == F.col("prefix"), "left")
-            .withColumn(into, F.least(into, best) if step else best)
-            .drop("prefix", "shelf")
+class RangeIndex:
+    """Address ranges, filed and measured once for any number of lookups."""
+
+    def __init__(self, ranges: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
+        """``ranges`` has ``first_key``, ``last_key`` and a struct ``entry``.
+
+        A range with a null key, or with keys of two families, gets no prefix and holds nothing.
+        """
+        shared = F.regexp_extract(F.concat_ws(" ", "first_key", "last_key"), r"^(\w+)\w* \1", 1)
+        bounded = F.struct("first_key", "last_key", "entry")
+        filed = materialize(ranges.select(shared.alias("prefix"), bounded.alias("range")))
+        self._filed = filed.where(F.col("prefix") != "")
+        measured = self._filed.agg(
+            F.collect_set(F.length("prefix")).alias("lengths"),
+            F.sum(F.octet_length(F.col("range").cast("string"))).alias("size"),
+        ).first()
+        self._lengths = sorted(measured.lengths) or [1]
+        self._fits_broadcast = (measured.size or 0) <= max_broadcast_bytes
+
+    def with_entry(self, rows: DataFrame, key: str, into: str) -> DataFrame:
+        """Add ``into``, the least ``entry`` among the ranges that hold the address in ``key``.
+
+        A small index is broadcast, so ``rows`` are not shuffled. Against a large one, the distinct
+        addresses are looked up by a shuffled join and the answers are joined back.
+        """
+        if self._fits_broadcast:
+            return self._probe(rows, key, into)
+        address = F.col(key)
+        prefixes = F.array(*[address.substr(1, length) for length in self._lengths])
+        found = (
+            rows.select(key)
+            .distinct()
+            .withColumn("prefix", F.explode(prefixes))
+            .join(self._filed, "prefix")
+            .where(address.between(F.col("range.first_key"), F.col("range.last_key")))
+            .groupBy(key)
+            .agg(F.min("range.entry").alias(into))
         )
-    return rows
+        return attach(rows, found, [key], "left")
+
+    def _probe(self, rows: DataFrame, key: str, into: str) -> DataFrame:
+        address, columns = F.col(key), rows.columns
+        shelves = F.broadcast(self._filed.groupBy("prefix").agg(F.collect_list("range")))
+        for length in self._lengths:
+            shelf = shelves.toDF(f"_prefix{length}", f"_shelf{length}")
+            rows = rows.join(shelf, address.substr(1, length) == F.col(f"_prefix{length}"), "left")
+        nearby = F.flatten(F.array_compact(F.array(*[f"_shelf{n}" for n in self._lengths])))
+        holding = F.filter(nearby, lambda item: address.between(item["first_key"], item["last_key"]))
+        return rows.select(*columns, F.array_min(holding["entry"]).alias(into))

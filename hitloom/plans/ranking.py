@@ -23,6 +23,9 @@ class Pages:
             raise ValueError("Page numbers and sizes start at 1.")
 
 
+FIRST_PAGE = Pages()
+
+
 def top_k(
     rows: DataFrame,
     keys: Sequence[str],

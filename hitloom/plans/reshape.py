@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 def stack(
     rows: DataFrame,
     keep: Sequence[str],
-    values: Mapping[str, Column],
+    values: Mapping[str, Column | str],
     name: str = "dimension",
     value: str = "value",
 ) -> DataFrame:
-    """One row per input row and entry of ``values``, beside the ``keep`` columns."""
+    """One row per input row and entry of ``values``, beside the ``keep`` columns.
+
+    Unlike ``unpivot`` this keeps the partitioning of ``rows``, so it never causes a shuffle.
+    """
     if not values:
         raise ValueError(f"At least one {name} is needed.")
-    pairs = [part for label, column in values.items() for part in (F.lit(label), column)]
-    return rows.select(*keep, F.stack(F.lit(len(values)), *pairs).alias(name, value))
+    stacked = rows.select(*keep, F.posexplode(F.array(*values.values())).alias(name, value))
+    return stacked.withColumn(name, F.get(F.lit(list(values)), name))
 
 
 def label_matches(
@@ -31,3 +34,17 @@ def label_matches(
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; missing columns are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def once(costly: Column) -> Column:
+    """For ``withColumn``: a value that is computed once per row, however it is used later.
+
+    The optimizer copies the expression of a plain column into every filter that mentions it.
+    """
+    return F.explode(F.array(costly))
+
+
+def add_up(rows: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Sum ``counts`` over the rows that agree in all other columns."""
+    keys = [name for name in rows.columns if name not in counts]
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hitloom.functions.addresses import address_key, network_bounds
 from hitloom.functions.text import any_of, holds
 from hitloom.plans.joins import attach
-from hitloom.plans.ranges import with_range
+from hitloom.plans.ranges import RangeIndex
 
 MAX_INLINE_RULES = 500
 
@@ -142,6 +142,6 @@ def _join_match(
 def _join_listed(rows: DataFrame, networks: DataFrame, into: str) -> DataFrame:
     named = networks.select(F.col("pattern").alias("ip"), F.lit(True).alias("_named")).distinct()
     ranges = networks.select("first_key", "last_key", F.struct("rule_id").alias("entry"))
-    rows = with_range(attach(rows, named, ["ip"], "left"), "ip_key", ranges, "_network")
+    rows = RangeIndex(ranges).with_entry(attach(rows, named, ["ip"], "left"), "ip_key", "_network")
     listed = F.col("_named").isNotNull() | F.col("_network").isNotNull()
     return rows.withColumn(into, listed).drop("_named", "_network")

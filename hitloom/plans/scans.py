@@ -5,7 +5,7 @@ it cuts the groups into consecutive blocks, scans each block by itself, and then
 row per block across the borders. Keys must not be null, and the order must be unique in a group.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -20,12 +20,13 @@ THROUGH: Frame = (Window.unboundedPreceding, Window.currentRow)
 BEFORE: Frame = (Window.unboundedPreceding, -1)
 WHOLE: Frame = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-# For each aggregate: how to fold rows, and how to merge a block's own result with the carried one.
-_AGGREGATES = {
-    "sum": (F.sum, lambda own, carried: F.coalesce(own + carried, own, carried)),
-    "min": (F.min, F.least),
-    "max": (F.max, F.greatest),
-    "last": (partial(F.last, ignorenulls=True), F.coalesce),
+_FOLDS = {"sum": F.sum, "min": F.min, "max": F.max, "last": partial(F.last, ignorenulls=True)}
+# How a block's own result is merged with the one carried in from earlier blocks.
+_MERGES = {
+    "sum": lambda own, carried: F.coalesce(own + carried, own, carried),
+    "min": F.least,
+    "max": F.greatest,
+    "last": F.coalesce,
 }
 
 
@@ -38,13 +39,9 @@ class Running:
     frame: Frame = THROUGH
 
 
-Scan = Callable[..., DataFrame]
-"""A function with the signature of :func:`window_scan`."""
-
-
-def row_count(frame: Frame = THROUGH) -> Running:
-    """The number of rows in the frame; by default, the row's number from 1."""
-    return Running("sum", F.lit(1), frame)
+def count_of(condition: Column | bool = True, frame: Frame = THROUGH) -> Running:
+    """The number of rows in the frame that meet ``condition``; by default the row's number."""
+    return Running("sum", F.when(F.lit(condition), 1).otherwise(0), frame)
 
 
 def window_scan(
@@ -54,7 +51,7 @@ def window_scan(
     ordered = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns(
         {
-            name: _AGGREGATES[spec.aggregate][0](spec.value).over(ordered.rowsBetween(*spec.frame))
+            name: _FOLDS[spec.aggregate](spec.value).over(ordered.rowsBetween(*spec.frame))
             for name, spec in columns.items()
         }
     )
@@ -63,28 +60,33 @@ def window_scan(
 def range_scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **columns: Running
 ) -> DataFrame:
-    """Add running aggregates to groups of any size, with blocks cut at sampled range borders."""
+    """Add running aggregates to groups of any size, with blocks cut by a range partitioning."""
     ranges = rows.repartitionByRange(2 * shuffle_partitions(rows.sparkSession), *keys, *order)
-    # The borders are sampled anew on every run, so both readers must see one stored assignment.
-    blocked = materialize(ranges.withColumn("_block", F.spark_partition_id()))
-    block = [*keys, "_block"]
+    numbered = ranges.sortWithinPartitions(*keys, *order).withColumns(
+        {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    )
+    # Range borders differ from run to run, so both readers must see one stored assignment.
+    blocked, block = materialize(numbered), [*keys, "_block"]
+
+    def summary(spec: Running) -> Column:
+        if spec.aggregate == "last":
+            return F.max_by(spec.value, F.when(F.isnotnull(spec.value), F.col("_row")))
+        return _FOLDS[spec.aggregate](spec.value)
+
+    def merged(name: str, spec: Running) -> Column:
+        own, carried = F.col(name), F.col(f"_{name}")
+        return carried if spec.frame == WHOLE else _MERGES[spec.aggregate](own, carried)
 
-    totals = {f"_{name}": Running(spec.aggregate, spec.value, WHOLE) for name, spec in columns.items()}
-    summaries = window_scan(blocked, block, order, **totals).select(*block, *totals).distinct()
+    summaries = blocked.groupBy(*block).agg(
+        *[summary(spec).alias(f"_{name}") for name, spec in columns.items()]
+    )
     carries = {
         f"_{name}": Running(spec.aggregate, f"_{name}", WHOLE if spec.frame == WHOLE else BEFORE)
         for name, spec in columns.items()
     }
-    carried = window_scan(summaries, keys, ["_block"], **carries)
-
-    def merged(name: str, spec: Running) -> Column:
-        if spec.frame == WHOLE:
-            return F.col(f"_{name}")
-        return _AGGREGATES[spec.aggregate][1](F.col(name), F.col(f"_{name}"))
-
     return (
-        window_scan(blocked, block, order, **columns)
-        .join(carried, block)
+        window_scan(blocked, block, ["_row"], **columns)
+        .join(window_scan(summaries, keys, ["_block"], **carries), block)
         .withColumns({name: merged(name, spec) for name, spec in columns.items()})
-        .drop("_block", *carries)
+        .drop("_block", "_row", *carries)
     )

@@ -3,12 +3,15 @@
 import tempfile
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from hitloom.sources.files import Folder
+
 Result = TypeVar("Result")
 
 SETTINGS = {
@@ -34,7 +37,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path that does not exist yet, inside the folder that all executors share."""
-    return f"{_shared_folder(spark).rstrip('/')}/hitloom/{purpose}-{uuid4().hex}"
+    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that all executors share and that lasts as long as the application."""
+    return Folder(spark, _shared_folder(spark)).make_temporary(purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,12 +51,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of any executor. Unlike a row checkpoint, the
     Parquet copy lets each consumer read only its own columns and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, "stage")
-    rows.write.parquet(path)
+    spark = configure(rows.sparkSession)
+    path = scratch_folder(spark, "stage")
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Apply :func:`materialize` to several independent frames at the same time."""
+    return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's tail overlaps another's start."""
     if len(actions) <= 1:

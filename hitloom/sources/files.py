@@ -28,7 +28,8 @@ class Folder:
 
     def children(self, name: str) -> list[str]:
         """The sorted names inside the folder ``name``."""
-        return sorted(item.getPath().getName() for item in self._files.listStatus(self._handle(name)))
+        items = self._files.listStatus(self._handle(name))
+        return sorted(item.getPath().getName() for item in items)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -56,5 +57,12 @@ class Folder:
         if not self._files.rename(self._handle(source), self._handle(target)):
             raise OSError(f"Could not move {self.path(source)} to {self.path(target)}.")
 
+    def make_temporary(self, purpose: str) -> str:
+        """Create a new subfolder that is removed when the application ends; return its path."""
+        name = f"{purpose}-{uuid4().hex}"
+        self._files.mkdirs(self._handle(name))
+        self._files.deleteOnExit(self._handle(name))
+        return self.path(name)
+
     def _handle(self, name: str) -> JavaObject:
         return self._path_class(self.path(name))

@@ -1,16 +1,20 @@
 """The stored tables: their columns and their layout on disk. Schemas are never inferred."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hitloom.functions.times import time_bucket
 from hitloom.model import CAMPAIGN_COLUMNS, SESSION, VISITOR_COLUMNS
 from hitloom.plans.ranking import first_per
 
+_FIRST_FOLDER, _LAST_FOLDER = date(1900, 1, 1), date(9999, 1, 1)
+
 
 @dataclass(frozen=True)
 class Split:
@@ -21,25 +25,50 @@ class Split:
     unit: Literal["day", "month"]
 
     def value(self) -> Column:
-        """The first date of the folder that a row belongs in."""
-        return time_bucket(self.time, self.unit).alias(self.name)
+        """The first date of the folder that a row belongs in.
+
+        Times from broken clocks that lie outside the calendar share its first or last folder.
+        """
+        bucket = time_bucket(self.time, self.unit)
+        return F.least(F.greatest(bucket, F.lit(_FIRST_FOLDER)), F.lit(_LAST_FOLDER))
 
 
 @dataclass(frozen=True)
 class Table:
     """How a table is stored.
 
-    ``schema`` is DDL; a derived table may leave it out and take that of its first write. ``combine``
-    reduces rows that describe the same thing to one. It must not depend on how rows are grouped
-    into deliveries, because the store applies it to any union of its own results.
+    ``schema`` is DDL; a derived table may leave it out and take that of its rows. ``order`` sorts
+    the rows in each file, and ``key`` tells whether a row is stored already. ``combine`` reduces
+    rows that describe the same thing to one. It must not depend on how rows are grouped into
+    deliveries, because it is applied to any union of its own results.
     """
 
     name: str
     schema: str | None = None
     split: Split | None = None
     order: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
     combine: Callable[[DataFrame], DataFrame] | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """The names in the declared schema."""
+        return StructType.fromDDL(self.schema).names
+
+    def with_split(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the column that names their folder."""
+        return rows.withColumn(self.split.name, self.split.value()) if self.split else rows
+
+    def without_split(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without the column that names their folder."""
+        return rows.drop(self.split.name) if self.split else rows
+
+    def dates_of(self, rows: DataFrame) -> set[date | None]:
+        """Find the folders that ``rows`` belong in; the calendar bounds their number."""
+        if self.split is None:
+            return {None}
+        return {day for (day,) in rows.select(self.split.value()).distinct().collect()}
+
 
 def latest_writes(writes: DataFrame) -> DataFrame:
     """The current value of each visitor property: the whole row of its last write."""
@@ -63,7 +92,8 @@ _PROPERTY = """data_key string, data_type int, string_value string, number_value
 # The fields of a tracking hit's payload. ``data`` is JSON text and ``timestamp`` is epoch seconds.
 PAYLOAD_FIELDS = {
     **dict.fromkeys(("website", "link", "pixel", "hostname", "url", "referrer", "title"), "string"),
-    **dict.fromkeys(("language", "screen", "name", "tag", "data", "id", "ip", "userAgent"), "string"),
+    **dict.fromkeys(("language", "screen", "name", "tag", "data", "id"), "string"),
+    **dict.fromkeys(("ip", "userAgent"), "string"),
     "timestamp": "bigint",
     **dict.fromkeys(("browser", "os", "device"), "string"),
     **dict.fromkeys(("lcp", "inp", "cls", "fcp", "ttfb"), "double"),
@@ -77,15 +107,18 @@ EVENTS = Table(
     hostname string, {_text(*VISITOR_COLUMNS)},
     url_path string, url_query string, page_title string,
     referrer_domain string, referrer_path string, referrer_query string, {_text(*CAMPAIGN_COLUMNS)},
-    lcp decimal(10,1), inp decimal(10,1), cls decimal(10,4), fcp decimal(10,1), ttfb decimal(10,1)""",
+    lcp decimal(10,1), inp decimal(10,1), cls decimal(10,4), fcp decimal(10,1),
+    ttfb decimal(10,1)""",
     BY_EVENT_DATE,
     _BY_VISITOR,
+    key=("event_id",),
 )
 SESSIONS = Table(
     "website_session",
     f"""session_id string, website_id string, distinct_id string, hostname string,
     {_text(*VISITOR_COLUMNS)}, created_at timestamp""",
     order=SESSION,
+    key=("session_id",),
 )
 EVENT_DATA = Table(
     "event_data",
@@ -100,8 +133,10 @@ SESSION_DATA = Table(
     order=(*SESSION, "data_key"),
 )
 # The same table kept as current values only; that is still a valid log for every reader.
-CURRENT_SESSION_DATA = Table(
-    SESSION_DATA.name, SESSION_DATA.schema, order=SESSION_DATA.order, combine=latest_writes
+CURRENT_SESSION_DATA = replace(SESSION_DATA, combine=latest_writes)
+CURRENT_PROPERTY_COLUMNS = (
+    *(*SESSION, "data_key", "write_id", "distinct_id", "data_type"),
+    *("string_value", "number_value", "date_value", "created_at"),
 )
 REVENUE = Table(
     "revenue",
@@ -109,6 +144,7 @@ REVENUE = Table(
     revenue decimal(22,4), created_at timestamp""",
     BY_EVENT_DATE,
     _BY_VISITOR,
+    key=("event_id", "currency", "revenue"),
 )
 HEATMAP_EVENTS = Table(
     "heatmap_event",
@@ -117,6 +153,7 @@ HEATMAP_EVENTS = Table(
     viewport_w int, viewport_h int, scroll_pct int, created_at timestamp""",
     BY_EVENT_DATE,
     ("website_id", "url_path", "created_at"),
+    key=("heatmap_event_id",),
 )
 REPLAYS = Table(
     "session_replay",
@@ -125,6 +162,7 @@ REPLAYS = Table(
     created_at timestamp""",
     BY_EVENT_DATE,
     ("website_id", "visit_id", "chunk_index"),
+    key=("replay_id",),
 )
 PERF_ENTRIES = Table(
     "perf_entry",

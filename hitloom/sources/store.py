@@ -13,12 +13,12 @@ whole, and nothing is ever overwritten or deleted.
 import json
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 from hitloom.session import configure, run_together, work_folder
@@ -26,6 +26,8 @@ from hitloom.sources.files import Folder
 from hitloom.sources.schemas import Table
 
 Writes = Mapping[Table, DataFrame]
+Dates = Collection[date | None]
+"""First dates of day or month folders. None stands for the whole of a table that is not split."""
 
 
 class Store:
@@ -47,111 +49,121 @@ class Store:
         """Whether ``table`` has ever been written here."""
         return table.name in self._listing["tables"]
 
+    def dates(self, table: Table) -> set[date | None]:
+        """The days or months in which ``table`` has rows."""
+        return {_date_of(folder) for folder in self._folders(table)}
+
     def last_batch(self, stream: str) -> int:
         """The number of the last micro-batch that ``stream`` committed, or -1."""
         return self._listing["batches"].get(stream, -1)
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of ``table``, with its split column; empty if it was never written."""
-        folders = self._folders(table)
+    def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
+        """The rows of ``table``, or of some of its dates, with its split column."""
+        folders = [f for f in self._folders(table) if dates is None or _date_of(f) in dates]
         rows = self._scan(table, folders)
-        if table.combine and len({_part_of(folder) for folder in folders}) < len(folders):
-            rows = _with_split(table, table.combine(_without_split(table, rows)))
+        if table.combine and len({_date_of(folder) for folder in folders}) < len(folders):
+            rows = table.with_split(table.combine(table.without_split(rows)))
         return rows
 
+    def missing(self, table: Table, rows: DataFrame, dates: Dates | None = None) -> DataFrame:
+        """The ``rows`` whose key ``table`` lacks; appending only these makes a rerun harmless.
+
+        Only the dates of ``rows`` are searched. They are looked up unless they are given.
+        """
+        if not self._folders(table):
+            return rows
+        dates = table.dates_of(rows) if dates is None else dates
+        stored = self._scan(table, [f for f in self._folders(table) if _date_of(f) in dates])
+        return rows.join(stored.select(*table.key), list(table.key), "left_anti")
+
     def commit(
         self,
         *,
         append: Writes | None = None,
+        insert: Writes | None = None,
         merge: Writes | None = None,
         replace: Writes | None = None,
         batch: tuple[str, int] | None = None,
     ) -> None:
         """Write to several tables and publish the result as one new version.
 
-        ``append`` adds rows and leaves combining to readers, ``merge`` rewrites just the days or
-        months that its rows touch, and ``replace`` starts the table afresh. ``batch`` records a
-        stream's name and micro-batch number in the same step.
+        ``append`` adds rows and leaves combining them with older ones to readers. ``insert`` adds
+        only rows whose key is new. ``merge`` combines and rewrites just the days or months that its
+        rows touch, and ``replace`` starts the table afresh. ``batch`` records a stream's name and
+        micro-batch number in the same step.
         """
-        modes = ((self._append, append), (self._merge, merge), (self._replace, replace))
-        writes = [(table, partial(mode, table, rows)) for mode, w in modes for table, rows in (w or {}).items()]
-        names = [table.name for table, _ in writes]
-        if len(set(names)) < len(names):
-            raise ValueError("A commit can write to each table only once.")
-        entries = run_together(self.spark, [write for _, write in writes])
-        self._publish(dict(zip(names, entries)), dict([batch]) if batch else {})
+        modes = {self._append: append, self._insert: insert, self._merge: merge, self._write: replace}
+        writes = {}
+        for mode, given in modes.items():
+            for table, rows in (given or {}).items():
+                if table.name in writes:
+                    raise ValueError(f"A commit can write to {table.name} only once.")
+                writes[table.name] = partial(mode, table, rows)
+        entries = run_together(self.spark, list(writes.values()))
+        self._publish(dict(zip(writes, entries, strict=True)), dict([batch]) if batch else {})
 
     def compact(self, table: Table, max_deliveries: int = 1) -> None:
         """Rewrite the days or months of ``table`` that lie in more deliveries than that."""
-        counts = Counter(_part_of(folder) for folder in self._folders(table))
-        crowded = {part for part, count in counts.items() if count > max_deliveries}
+        counts = Counter(_date_of(folder) for folder in self._folders(table))
+        crowded = {day for day, count in counts.items() if count > max_deliveries}
         if crowded:
-            self._publish({table.name: self._rewrite(table, crowded)}, {})
+            entry = self._write(table, self.read(table, crowded), self._outside(table, crowded))
+            self._publish({table.name: entry}, {})
 
     def _append(self, table: Table, rows: DataFrame) -> dict:
         return self._write(table, rows, kept=self._folders(table))
 
-    def _replace(self, table: Table, rows: DataFrame) -> dict:
-        return self._write(table, rows, kept=[])
+    def _insert(self, table: Table, rows: DataFrame) -> dict:
+        return self._append(table, self.missing(table, rows))
 
     def _merge(self, table: Table, rows: DataFrame) -> dict:
-        if not self._folders(table):
-            return self._replace(table, rows)
-        if table.split is None:
-            return self._rewrite(table, {""}, rows)
-        dates = rows.select(table.split.value().cast("string")).distinct().collect()
-        return self._rewrite(table, {f"{table.split.name}={date}" for (date,) in dates}, rows)
-
-    def _rewrite(self, table: Table, parts: set[str], added: DataFrame | None = None) -> dict:
-        folders = self._folders(table)
-        touched = [folder for folder in folders if _part_of(folder) in parts]
-        rows = _without_split(table, self._scan(table, touched))
-        if added is not None:
-            rows = rows.unionByName(added.select(*rows.columns))
-        return self._write(table, rows, kept=[f for f in folders if _part_of(f) not in parts])
-
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> dict:
+        touched = table.dates_of(rows) if self._folders(table) else set()
+        if touched:
+            stored = table.without_split(self.read(table, touched))
+            rows = stored.unionByName(rows.select(*stored.columns))
+        return self._write(table, table.combine(rows), self._outside(table, touched))
+
+    def _write(self, table: Table, rows: DataFrame, kept: Collection[str] = ()) -> dict:
         """Write one delivery and return the table's entry in the next version."""
-        rows = _without_split(table, rows)
+        rows = table.without_split(rows)
         if table.schema:
             rows = rows.to(StructType.fromDDL(table.schema))
-        if table.combine:
-            rows = table.combine(rows)
-
         delivery = f"delivery={uuid4().hex}"
         target = f"{table.name}/{delivery}"
         if table.split:
-            # Rebalancing gathers each date's rows and splits a large date over as many tasks as needed.
-            by_date = _with_split(table, rows).hint("rebalance", table.split.name)
+            # Rebalancing gathers each date's rows, and spreads a large date over many tasks.
+            by_date = table.with_split(rows).hint("rebalance", table.split.name)
             ordered = by_date.sortWithinPartitions(table.split.name, *table.order)
             ordered.write.partitionBy(table.split.name).parquet(self.folder.path(target))
-            parts = [name for name in self.folder.children(target) if name.startswith(table.split.name)]
-            written = [f"{delivery}/{part}" for part in parts]
+            written = [f"{delivery}/{name}" for name in self.folder.children(target) if "=" in name]
         else:
             ordered = rows.sortWithinPartitions(*table.order) if table.order else rows
             ordered.write.parquet(self.folder.path(target))
             written = [delivery]
-        return {"schema": rows.schema.jsonValue(), "folders": kept + written}
+        return {"schema": rows.schema.jsonValue(), "folders": [*kept, *written]}
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if table.schema:
-            schema = StructType.fromDDL(table.schema)
-        elif self.has(table):
+        if self.has(table):
             schema = StructType.fromJson(self._listing["tables"][table.name]["schema"])
+        elif table.schema:
+            schema = StructType.fromDDL(table.schema)
         else:
             raise LookupError(f"There is no table {table.name} in {self.folder.root}.")
         if table.split:
             schema.add(table.split.name, DateType())
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.read.schema(schema).parquet()
         base = self.folder.path(table.name)
-        reader = self.spark.read.schema(schema.add("delivery", StringType())).option("basePath", base)
-        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).drop("delivery")
+        reader = self.spark.read.schema(schema.add("delivery", StringType()))
+        paths = [f"{base}/{folder}" for folder in folders]
+        return reader.option("basePath", base).parquet(*paths).drop("delivery")
 
     def _folders(self, table: Table) -> list[str]:
         return self._listing["tables"][table.name]["folders"] if self.has(table) else []
 
+    def _outside(self, table: Table, dates: Dates) -> list[str]:
+        return [folder for folder in self._folders(table) if _date_of(folder) not in dates]
+
     def _publish(self, tables: dict[str, dict], batches: dict[str, int]) -> None:
         listing = {
             "tables": self._listing["tables"] | tables,
@@ -164,26 +176,18 @@ class Store:
     def _newest_version(self) -> int:
         """Versions are numbered from 1 without gaps, so a binary search finds the last."""
 
-        def missing(number: int) -> bool:
+        def is_absent(number: int) -> bool:
             return not self.folder.exists(_version_file(number))
 
         beyond = 1
-        while not missing(beyond):
+        while not is_absent(beyond):
             beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
 
 
 def _version_file(number: int) -> str:
     return f"_versions/{number}.json"
 
 
-def _part_of(folder: str) -> str:
-    return folder.partition("/")[2]
-
-
-def _with_split(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.withColumn(table.split.name, table.split.value()) if table.split else rows
-
-
-def _without_split(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.drop(table.split.name) if table.split else rows
+def _date_of(folder: str) -> date | None:
+    return date.fromisoformat(folder.rpartition("=")[2]) if "/" in folder else None

@@ -1,0 +1,35 @@
+"""Feeding a stored log to a streaming job, to build its tables from history."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hitloom.session import scratch_folder
+from hitloom.sources.files import Folder
+from hitloom.sources.store import Store
+from hitloom.streaming.jobs import StreamJob
+
+
+def backfill(job: StreamJob, log: DataFrame, root: str | None = None, deliveries: int = 3) -> Store:
+    """Stream a Parquet ``log`` through ``job`` in arrival order, and return the tables it built.
+
+    Each delivery is the next stretch of every file of the log, late rows and copies included. The
+    query stops after each one and resumes from its saved progress, as a scheduled job would.
+    """
+    spark = log.sparkSession
+    store = Store(spark, root)
+    if store.last_batch(job.name) >= 0:
+        raise ValueError(f"{store.folder.root} is already fed by the stream {job.name}.")
+    inbox = Folder(spark, scratch_folder(spark, "inbox"))
+    rows = log.select(*job.columns, F.col("_metadata.row_index").alias("delivery"))
+    length = (rows.agg(F.max("delivery")).first()[0] or 0) + 1
+    numbered = rows.withColumn("delivery", F.floor(F.col("delivery") * deliveries / length))
+    numbered.write.partitionBy("delivery").parquet(inbox.path("waiting"))
+
+    stream = spark.readStream.schema(rows.drop("delivery").schema).parquet(inbox.path("arrived/*"))
+    for number in range(deliveries):
+        if inbox.exists(f"waiting/delivery={number}"):
+            inbox.move(f"waiting/delivery={number}", f"arrived/{number}")
+        else:
+            rows.drop("delivery").limit(0).write.parquet(inbox.path(f"arrived/{number}"))
+        job.start(stream, store.folder.root).awaitTermination()
+    return Store(spark, store.folder.root)
