@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitloom.model import CAMPAIGN_COLUMNS
+from hitloom.model import CAMPAIGN_COLUMNS, VISIT
 from hitloom.operators.ingest import (
     clients,
     flattening,
@@ -98,10 +98,10 @@ def ingest_replay_chunks(
 ) -> DataFrame:
     """Store the recorder posts of websites that allow recording as chunks of recordings."""
     tables = Tables(spark, folder)
-    posts = materialize(recorder.screen_recordings(tables.requests, tables.sources, tables.rules))
-    chunks = recorder.recording_chunks(posts)
+    posts = materialize(recorder.recording_chunks(tables.requests, tables.sources, tables.rules))
+    chunks = posts.where(F.isnull("reason"))
     Store(spark, output).commit(insert={schemas.REPLAYS: chunks, REFUSED_REQUESTS: _refused(posts)})
-    return chunks.drop("replay_id", "events", "created_at")
+    return chunks.select("request_id", *VISIT, "chunk_index", "event_count", "started_at", "ended_at")
 
 
 def ingest_heatmap_samples(
@@ -109,12 +109,12 @@ def ingest_heatmap_samples(
 ) -> DataFrame:
     """Store the clicks and scrolls of websites that allow heatmaps as samples."""
     tables = Tables(spark, folder)
-    posts = materialize(recorder.screen_heatmaps(tables.requests, tables.sources, tables.rules))
-    samples = recorder.heatmap_samples(posts)
+    posts = materialize(recorder.heatmap_samples(tables.requests, tables.sources, tables.rules))
+    samples = posts.where(F.isnull("reason"))
     Store(spark, output).commit(
         insert={schemas.HEATMAP_EVENTS: samples, REFUSED_REQUESTS: _refused(posts)}
     )
-    return samples.drop("heatmap_event_id")
+    return samples.select("request_id", "event_index", *schemas.HEATMAP_EVENTS.columns[1:])
 
 
 def validate_hits(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:

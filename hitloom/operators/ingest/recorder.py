@@ -30,6 +30,8 @@ RECORD_ROUTE = "/api/record"
 MAX_POST_BYTES = 1_000_000
 MAX_POST_EVENTS = 200
 
+_POST = ("request_id", "received_at", "route", *VISIT, "reason", "content")
+
 # Each type of post, and the setting by which a website allows it.
 _SETTINGS = {"record": "replayEnabled", "heatmap": "heatmapEnabled"}
 # The stored geometry columns, and the fields in which the recorder sends them.
@@ -42,23 +44,11 @@ _SIZE_FIELDS = {
 }
 
 
-def screen_recordings(requests: DataFrame, sources: DataFrame, rules: RuleBook) -> DataFrame:
-    """Each distinct recording post, with ``reason`` if it is refused and its ``events`` if not."""
-    return _screen(requests, sources, rules, "record", lambda _: F.lit(True))
-
-
-def screen_heatmaps(requests: DataFrame, sources: DataFrame, rules: RuleBook) -> DataFrame:
-    """As :func:`screen_recordings`, for heatmap posts. These hold only clicks and scrolls."""
-
-    def is_sample(event: Column) -> Column:
-        known = text_of(member(event, "type")).isin("click", "scroll")
-        return known & text_of(member(event, "url")).isNotNull()
+def recording_chunks(requests: DataFrame, sources: DataFrame, rules: RuleBook) -> DataFrame:
+    """Each distinct recording post as a row of the recording table; a split event counts once.
 
-    return _screen(requests, sources, rules, "heatmap", is_sample)
-
-
-def recording_chunks(posts: DataFrame) -> DataFrame:
-    """The accepted posts as rows of the recording table. A split event counts once."""
+    A refused post has a ``reason`` and its ``content`` instead of events.
+    """
 
     def instant(event: Column) -> Column:
         stated = integer_or_digits(member(event, "timestamp"))
@@ -68,13 +58,12 @@ def recording_chunks(posts: DataFrame) -> DataFrame:
     chunk_at = F.timestamp_seconds("chunk_index")
     later_pieces = F.filter("events", lambda event: fragment_of(event)["index"] > 0)
     return (
-        posts.where(F.isnull("reason"))
+        _screen(requests, sources, rules, "record", lambda _: F.lit(True))
         .withColumn("chunk_index", F.coalesce(sent_at, F.unix_seconds("received_at")))
         .withColumn("instants", F.transform("events", instant))
         .select(
-            "request_id",
+            *_POST,
             derived_id(F.lit("chunk"), "request_id").alias("replay_id"),
-            *VISIT,
             "chunk_index",
             F.transform("events", lambda event: F.to_json(event)).alias("events"),
             (F.size("events") - F.size(later_pieces)).alias("event_count"),
@@ -85,10 +74,17 @@ def recording_chunks(posts: DataFrame) -> DataFrame:
     )
 
 
-def heatmap_samples(posts: DataFrame) -> DataFrame:
-    """The events of the accepted posts as rows of the heatmap table, in whole pixels."""
+def heatmap_samples(requests: DataFrame, sources: DataFrame, rules: RuleBook) -> DataFrame:
+    """Each click and scroll of the distinct heatmap posts as a row of the heatmap table.
+
+    A refused post has a single row, with a ``reason`` and its ``content``.
+    """
     event = F.col("event")
 
+    def is_sample(item: Column) -> Column:
+        known = text_of(member(item, "type")).isin("click", "scroll")
+        return known & text_of(member(item, "url")).isNotNull()
+
     def pixels(field: str) -> Column:
         return round_half_up(number_of(member(event, field)))
 
@@ -99,17 +95,16 @@ def heatmap_samples(posts: DataFrame) -> DataFrame:
         floor_time("received_at", SECOND),
     )
     return (
-        posts.where(F.isnull("reason"))
-        .select("*", F.posexplode("events").alias("event_index", "event"))
+        _screen(requests, sources, rules, "heatmap", is_sample)
+        .select("*", F.posexplode_outer("events").alias("event_index", "event"))
         .select(
-            "request_id",
+            *_POST,
             "event_index",
             derived_id(F.lit("sample"), "request_id", "event_index").alias("heatmap_event_id"),
-            *VISIT,
             F.coalesce(rooted_path(text_of(member(event, "url"))), F.lit("/")).alias("url_path"),
             F.when(is_click, SampleType.CLICK).otherwise(SampleType.SCROLL).alias("event_type"),
-            *[F.when(is_click, pixels(sent)).alias(name) for name, sent in _POSITION_FIELDS.items()],
-            *[pixels(sent).alias(name) for name, sent in _SIZE_FIELDS.items()],
+            *[F.when(is_click, pixels(f)).alias(name) for name, f in _POSITION_FIELDS.items()],
+            *[pixels(field).alias(name) for name, field in _SIZE_FIELDS.items()],
             F.when(~is_click, clamp(pixels("scrollPct"), 0, 100)).alias("scroll_pct"),
             created_at.alias("created_at"),
         )

@@ -10,5 +10,8 @@ SELECT DISTINCT hit_id, CASE
         IF regexp_matches(u, '(?i)^https?://([^/?#]* [^/?#]*)?([/?#]|$)')]) > 0 THEN 'bad_url'
     WHEN data IS NOT NULL AND json_type(TRY_CAST(data AS JSON)) IS DISTINCT FROM 'OBJECT'
         THEN 'bad_data'
+    -- DuckDB also accepts NaN and Infinity, which are not JSON.
+    WHEN regexp_matches(regexp_replace(data, '"([^"\\]|\\.)*"', '', 'g'), '(?i)nan|inf')
+        THEN 'bad_data'
     END AS reject_reason
 FROM (SELECT hit_id, type, payload.* FROM raw_hit)
