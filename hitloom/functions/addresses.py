@@ -15,6 +15,12 @@ _GROUPS = f"(?:{_GROUP}(?::{_GROUP}){{0,6}})?"
 # Eight groups, or at most seven around one double colon.
 _IPV6 = rf"^(?:{_GROUP}(?::{_GROUP}){{7}}|(?!(?::*+\p{{XDigit}}++){{8}}){_GROUPS}::{_GROUPS})\z"
 _MAPPED_PREFIX = "6" + "0" * 20 + "FFFF"
+# From :a:b:c:d:e:f:g:h: drop leading zeros, the first longest run of zeros, and the outer colons.
+_SHORTENINGS = (
+    (":0{1,3}", ":"),
+    (r"^(.*?):((?:0:){2,}+)(?!.*:\2(?:0:))", "$1::"),
+    (r"^:(?!:)|(?<!:):\z", ""),
+)
 
 
 def strip_port(address: Column) -> Column:
@@ -24,13 +30,8 @@ def strip_port(address: Column) -> Column:
 
 def address_key(address: Column) -> Column:
     """The key of a valid address; null for anything else, brackets and zones included."""
-    quad = _quad_digits(F.substring_index(address, ":", -1))
-    quad_as_groups = F.concat(
-        F.regexp_replace(address, r"[^:]*\z", ""), quad.substr(1, 4), F.lit(":"), quad.substr(5, 4)
-    )
-    groups = F.when(address.rlike(rf":{_IPV4}\z"), quad_as_groups).otherwise(address)
-    return F.when(address.rlike(rf"^{_IPV4}\z"), F.concat(F.lit("4"), quad)).when(
-        address.contains(":"), F.transform(F.array(groups), _ipv6_key)[0]
+    return F.when(address.rlike(rf"^{_IPV4}\z"), _ipv4_key(address)).when(
+        F.regexp_replace(address, rf":{_IPV4}\z", ":0:0").rlike(_IPV6), _ipv6_key(address)
     )
 
 
@@ -41,12 +42,12 @@ def unmap(key: Column) -> Column:
 
 def address_text(key: Column) -> Column:
     """The canonical spelling of a key: dotted decimals, or IPv6 as RFC 5952 writes it."""
-    octets = F.concat_ws(".", *[F.conv(key.substr(2 + 2 * i, 2), 16, 10) for i in range(4)])
-    groups = F.concat(F.lit(":"), F.regexp_replace(key.substr(2, 32), "....", "$0:"))
-    trimmed = F.lower(F.regexp_replace(groups, ":0{1,3}", ":"))
-    return F.when(key.startswith("4"), octets).when(
-        key.startswith("6"), F.transform(F.array(trimmed), _shorten)[0]
-    )
+    digits = key.substr(2, 32)
+    octets = F.transform(F.regexp_extract_all(digits, F.lit("(..)")), lambda x: F.conv(x, 16, 10))
+    groups = F.concat(F.lit(":"), F.lower(F.regexp_replace(digits, "....", "$0:")))
+    for pattern, replacement in _SHORTENINGS:
+        groups = F.regexp_replace(groups, pattern, replacement)
+    return F.when(key.startswith("4"), F.array_join(octets, ".")).otherwise(groups)
 
 
 def network_bounds(key: Column, prefix_bits: Column) -> tuple[Column, Column]:
@@ -64,25 +65,22 @@ def network_bounds(key: Column, prefix_bits: Column) -> tuple[Column, Column]:
     return bound(lowest, "0"), bound(lowest + span - 1, "F")
 
 
-def _quad_digits(quad: Column) -> Column:
-    octets = [F.split_part(quad, F.lit("."), F.lit(i)).try_cast("long") for i in range(1, 5)]
-    number = ((octets[0] * 256 + octets[1]) * 256 + octets[2]) * 256 + octets[3]
-    return F.lpad(F.hex(number), 8, "0")
+def _ipv4_key(address: Column) -> Column:
+    octets = F.split(address, r"\.").cast("array<bigint>")
+    return F.hex(F.aggregate(octets, F.lit(4).cast("long"), lambda key, octet: key * 256 + octet))
 
 
-def _ipv6_key(groups: Column) -> Column:
-    def digits(side: Column) -> Column:
-        padded = F.regexp_replace(side, _GROUP, "000$0")
-        return F.regexp_replace(padded, r"0*(\p{XDigit}{4})(?::|\z)", "$1")
+def _ipv6_key(address: Column) -> Column:
+    def digits(group: Column) -> Column:
+        return F.when(group.contains("."), _ipv4_key(group).substr(2, 8)).otherwise(
+            F.lpad(group, 4, "0")
+        )
 
-    head = digits(F.substring_index(groups, "::", 1))
-    tail = digits(F.regexp_extract(groups, "::(.*)", 1))
-    key = F.concat(F.lit("6"), F.rpad(head, 32 - F.length(tail), "0"), tail)
-    return F.when(groups.rlike(_IPV6), F.upper(key))
+    def side(text: Column) -> Column:
+        return F.array_join(F.transform(F.split(text, ":"), digits), "")
 
+    def join(head: Column, tail: Column) -> Column:
+        return F.concat_ws("", F.rpad(head, 32 - F.length(tail), "0"), tail)
 
-def _shorten(groups: Column) -> Column:
-    """Replace the first longest run of zeros in ``:a:b:...:h:`` and drop the outer colons."""
-    longest = F.array_max(F.regexp_extract_all(groups, F.lit(":(?:0:){2,}"), 0))
-    shortened = F.coalesce(F.array_join(F.split(groups, longest, 2), "::"), groups)
-    return F.regexp_replace(shortened, r"^:(?!:)|(?<!:):\z", "")
+    sides = F.transform(F.split(F.replace(address, F.lit("::"), F.lit("/")), "/"), side)
+    return F.concat(F.lit("6"), F.upper(F.aggregate(sides, F.lit(None).cast("string"), join)))

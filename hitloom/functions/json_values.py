@@ -4,23 +4,25 @@ Senders put any JSON type in any field, and casts would quietly turn ``"1"`` or
 number. These readers give null unless the value has the type that is asked for.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hitloom.functions.text import holds
-from hitloom.plans.reshape import once
 
 
-def with_json(rows: DataFrame, text: Column | str) -> DataFrame:
-    """Add ``json``: ``text`` parsed once per row, or null unless all of it is one JSON value.
+def parse_strict(text: Column | str) -> Column:
+    """``text`` as a variant, or null unless the whole of it is one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the
     first element of an array that ends in the text's own hash exposes such leftovers.
     """
-    seal, pair = F.xxhash64(text), F.col("json")
+    seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    unsealed = F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, member(pair, "[0]"))
-    return rows.withColumn("json", once(sealed)).withColumn("json", once(unsealed))
+
+    def unseal(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, member(pair, "[0]"))
+
+    return F.transform(F.array(sealed), unseal)[0]
 
 
 def member(value: Column, path: str) -> Column:
@@ -70,6 +72,9 @@ def integer_or_digits(value: Column) -> Column:
 
 
 def element_texts(json_text: Column) -> Column:
-    """The elements of a JSON array: strings by content and others as compact JSON."""
-    sealed = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), "array<array<string>>")
-    return F.when(F.size(sealed) == 1, F.get(sealed, 0))
+    """The elements of a JSON array: strings by content and others as compact JSON.
+
+    Variants sort the keys of objects, so the elements come from the text parser instead.
+    """
+    is_array = elements_of(parse_strict(json_text)).isNotNull()
+    return F.when(is_array, F.from_json(json_text, "array<string>"))

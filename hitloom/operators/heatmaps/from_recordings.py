@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions.json_values import is_filled, member, number_of, text_of, with_json
+from hitloom.functions.json_values import is_filled, member, number_of, parse_strict, text_of
 from hitloom.functions.numbers import clamp, round_half_up
 from hitloom.functions.urls import rooted_path
 from hitloom.model import SampleType
@@ -77,5 +77,6 @@ def _read_events(elements: DataFrame) -> DataFrame:
         "sets_viewport_w": pixels(resizes, "data.width"),
         "sets_viewport_h": pixels(resizes, "data.height"),
     }
-    described = with_json(elements, "event").withColumns(headings).withColumns(details)
+    parsed = elements.withColumn("json", parse_strict("event"))
+    described = parsed.withColumns(headings).withColumns(details)
     return described.select(*RECORDING, *STORED_ORDER, *details)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hitloom.functions.addresses import address_key, address_text, strip_port, unmap
 from hitloom.functions.text import cut_to_limits, non_empty
-from hitloom.operators.ingest.hits import header, payload, with_header_values
+from hitloom.operators.ingest.hits import header, payload, with_headers
 from hitloom.plans.rules import RuleBook
 
 # The headers in which proxies pass on the client's address, most trusted first.
@@ -38,7 +38,8 @@ def with_client_ip(hits: DataFrame, trusted_header: str | None = None) -> DataFr
     stated, ip, key = non_empty(payload("ip")), F.col("ip"), F.col("ip_key")
     is_stated = stated.isNotNull()
     return (
-        with_header_values(hits, {"ip": F.coalesce(stated, strip_port(passed_on))})
+        with_headers(hits)
+        .withColumn("ip", F.coalesce(stated, strip_port(passed_on)))
         .withColumn("ip_key", address_key(ip))
         .withColumn("ip_key", F.when(is_stated, key).otherwise(unmap(key)))
         .withColumn(
@@ -50,7 +51,7 @@ def with_client_ip(hits: DataFrame, trusted_header: str | None = None) -> DataFr
 def with_agent(hits: DataFrame) -> DataFrame:
     """Add ``agent``: the user agent that the payload states, else that of the request."""
     agent = F.coalesce(non_empty(payload("userAgent")), header("user-agent"))
-    return with_header_values(hits, {"agent": agent})
+    return with_headers(hits).withColumn("agent", agent)
 
 
 def with_bot_flag(rows: DataFrame, rules: RuleBook) -> DataFrame:

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.ids import is_uuid
-from hitloom.functions.json_values import is_object, with_json
-from hitloom.functions.text import any_of, looks_like_formula
-from hitloom.functions.urls import first_value
-from hitloom.sources.schemas import PAYLOAD_FIELDS
+from hitloom.functions.json_values import is_object, parse_strict
+from hitloom.functions.text import any_of, looks_like_formula, or_empty
+from hitloom.plans.ranking import drop_copies
 
 HIT_TYPES = ("event", "identify", "performance")
 SOURCE_FIELDS = ("website", "pixel", "link")
@@ -27,25 +26,27 @@ def payload(field: str) -> Column:
 
 
 def distinct_hits(raw_hits: DataFrame) -> DataFrame:
-    """One row per hit.
-
-    The payload crosses the shuffle field by field, so fields that no later step reads are pruned.
-    """
-    envelope = HIT_COLUMNS[:-1]
-    flat = raw_hits.select(*envelope, "payload.*", F.isnotnull("payload").alias("has_payload"))
-    nested = F.when(F.col("has_payload"), F.struct(*PAYLOAD_FIELDS))
-    return flat.dropDuplicates(["hit_id"]).select(*envelope, nested.alias("payload"))
-
-
-def with_header_values(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add ``columns`` that use :func:`header`, lower-casing the header names only once."""
-    lowered = F.transform("headers", lambda item: item.withField("name", F.lower(item["name"])))
-    return rows.withColumn("_headers", lowered).withColumns(columns).drop("_headers")
+    """One row per hit."""
+    return drop_copies(raw_hits, "hit_id")
+
+
+def with_headers(rows: DataFrame) -> DataFrame:
+    """Add ``header_map``, from each lower-cased header name to its first value, unless present."""
+    if "header_map" in rows.columns:
+        return rows
+    names = F.transform("headers.name", lambda name: F.lower(or_empty(name)))
+    distinct = F.array_distinct("header_map")
+    firsts = F.transform(
+        distinct,
+        lambda name: F.element_at("headers", F.array_position("header_map", name).cast("int")),
+    )
+    by_name = F.map_from_arrays(distinct, firsts["value"])
+    return rows.withColumn("header_map", names).withColumn("header_map", by_name)
 
 
 def header(name: str) -> Column:
-    """For :func:`with_header_values`: the first header of that name, in any case."""
-    return first_value("_headers", name.lower())
+    """After :func:`with_headers`: the first header of that name, in any case."""
+    return F.element_at("header_map", name.lower())
 
 
 def with_reject_reason(hits: DataFrame) -> DataFrame:
@@ -57,9 +58,9 @@ def with_reject_reason(hits: DataFrame) -> DataFrame:
         .when(any_of(looks_like_formula(payload(name)) for name in LABEL_FIELDS), "formula")
         .when(any_of(~payload(v).between(0, most) for v, most in VITAL_LIMITS.items()), "bad_vital")
         .when(payload("url").rlike(_BROKEN_URL) | payload("referrer").rlike(_BROKEN_URL), "bad_url")
-        .when(payload("data").isNotNull() & ~is_object(F.col("json")), "bad_data")
+        .when(payload("data").isNotNull() & ~is_object(parse_strict("payload.data")), "bad_data")
     )
-    return with_json(hits, payload("data")).withColumn("reject_reason", reason).drop("json")
+    return hits.withColumn("reject_reason", reason)
 
 
 def with_unknown_website(hits: DataFrame, sources: DataFrame) -> DataFrame:

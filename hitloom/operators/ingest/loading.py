@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.ids import derived_id
-from hitloom.functions.json_values import member, number_of, text_of, with_json
+from hitloom.functions.json_values import member, number_of, parse_strict, text_of
 from hitloom.functions.text import cut_to_limits, non_empty
 from hitloom.model import CAMPAIGN_COLUMNS, SESSION, VITAL_COLUMNS, EventType
 from hitloom.operators.ingest import clients, identity, pages
@@ -18,10 +18,11 @@ from hitloom.operators.ingest.hits import (
     with_reject_reason,
     with_unknown_website,
 )
-from hitloom.operators.ingest.places import with_place
+from hitloom.operators.ingest.places import with_range_place, with_stated_place
 from hitloom.operators.maintenance.upserts import first_seen
 from hitloom.operators.visitors.visits import visit_id, with_gap_visits
 from hitloom.plans.ranges import RangeIndex
+from hitloom.plans.reshape import once
 from hitloom.plans.rules import RuleBook
 from hitloom.session import materialize
 from hitloom.sources import schemas
@@ -90,7 +91,7 @@ def screen_new_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> Da
         .otherwise("stored")
     )
     reason = F.coalesce("reject_reason", "outcome").alias("reason")
-    return materialize(
+    screened = materialize(
         setup.rules.with_listed(hits, "block", "is_blocked")
         .withColumn("outcome", outcome)
         .select(
@@ -98,9 +99,12 @@ def screen_new_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> Da
             "outcome",
             F.when(F.col("outcome") != "stored", F.struct(*HIT_COLUMNS, reason)).alias("refused"),
             *[name for name in schemas.EVENTS.columns if name != "visit_id"],
-            payload("data"),
+            "payload.data",
+            "geo_source",
+            "unplaced_key",
         )
     )
+    return with_range_place(screened, setup.places) if setup.places else screened
 
 
 def enrich_hits(hits: DataFrame, setup: IngestSetup) -> DataFrame:
@@ -111,7 +115,7 @@ def enrich_hits(hits: DataFrame, setup: IngestSetup) -> DataFrame:
     """
     hits = clients.with_agent(clients.with_client_ip(hits, setup.ip_header))
     hits = clients.with_client(clients.with_bot_flag(hits, setup.rules), setup.rules)
-    hits = with_place(hits, setup.rules, setup.places)
+    hits = with_stated_place(hits, setup.rules)
     hits = identity.with_session(hits, setup.secret, setup.rotation)
     hits = pages.with_campaign(pages.with_page(hits, setup.urls))
 
@@ -165,7 +169,8 @@ def _orders(events: DataFrame) -> DataFrame:
     """The events whose data has a positive number ``revenue`` and a ``currency`` at its top."""
     amount, currency = member(F.col("json"), "revenue"), text_of(member(F.col("json"), "currency"))
     return (
-        with_json(events.where(F.isnotnull("data")), "data")
+        events.where(F.isnotnull("data"))
+        .withColumn("json", once(parse_strict("data")))
         .where((number_of(amount) > 0) & (currency != ""))
         .withColumns({"revenue": amount.try_cast("decimal(22,4)")})
         .withColumns(cut_to_limits(currency=F.upper(currency)))

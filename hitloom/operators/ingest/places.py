@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from hitloom.functions.addresses import address_key
 from hitloom.functions.text import cut_to_limits, non_empty
 from hitloom.functions.urls import decode_component
-from hitloom.operators.ingest.hits import header, payload, with_header_values
+from hitloom.operators.ingest.hits import header, payload, with_headers
+from hitloom.plans.joins import attach
 from hitloom.plans.ranges import RangeIndex
 from hitloom.plans.rules import RuleBook
+from hitloom.session import materialize
 
 PLACE = ("country", "region", "city")
 
@@ -22,7 +24,7 @@ PLACE_HEADERS = (
 
 
 def index_places(ip_ranges: DataFrame) -> RangeIndex:
-    """The address range table, ready for :func:`with_place`; the lowest id wins an overlap."""
+    """The address range table, ready for lookups; the lowest id wins an overlap."""
     return RangeIndex(
         ip_ranges.select(
             address_key(F.col("start_ip")).alias("first_key"),
@@ -32,31 +34,50 @@ def index_places(ip_ranges: DataFrame) -> RangeIndex:
     )
 
 
-def with_place(hits: DataFrame, rules: RuleBook, places: RangeIndex | None = None) -> DataFrame:
-    """Add ``geo_source``, ``country``, ``region`` and ``city`` to hits that have their address.
+def with_stated_place(hits: DataFrame, rules: RuleBook) -> DataFrame:
+    """Add ``geo_source`` and the place that a CDN states, to hits that have their address.
 
     Invalid and local addresses have no place. CDN headers describe the sender of the request, so
-    they are ignored when that sender relays another address in the payload.
+    they are ignored when that sender relays another address. ``unplaced_key`` is the address of a
+    hit that is left to :func:`with_range_place`.
     """
-    stated = [_stated_place(*names) for names in PLACE_HEADERS]
+    is_public = F.isnotnull("ip_key") & ~F.col("_is_local")
     is_direct = non_empty(payload("ip")).isNull()
-    located = with_header_values(hits, {"_stated": F.when(is_direct, F.coalesce(*stated))})
-    located = rules.with_listed(located, "local", "_is_local")
-    answers = {"header": F.col("_stated")}
-    if places is not None:
-        located = places.with_entry(located, "ip_key", "_range")
-        answers["range"] = F.col("_range.place")
+    stated = F.coalesce(*[_stated_place(*names) for names in PLACE_HEADERS])
+    return (
+        rules.with_listed(with_headers(hits), "local", "_is_local")
+        .withColumn("_stated", F.when(is_public & is_direct, stated))
+        .withColumns(
+            {
+                "geo_source": F.when(F.isnotnull("_stated"), "header").otherwise("none"),
+                "unplaced_key": F.when(is_public & F.isnull("_stated"), F.col("ip_key")),
+                **_tidied("_stated"),
+            }
+        )
+        .drop("_is_local", "_stated")
+    )
 
-    is_public = F.isnotnull("ip_key") & ~F.col("_is_local")
-    sources = [F.when(is_public & place.isNotNull(), name) for name, place in answers.items()]
-    country, region, city = (F.col(f"_place.{name}") for name in PLACE)
+
+def with_range_place(hits: DataFrame, places: RangeIndex) -> DataFrame:
+    """Place the hits that no CDN did by their address. ``hits`` is read twice, so store it first."""
+    found = places.look_up(hits, "unplaced_key").select(
+        "unplaced_key",
+        F.lit("range").alias("_geo_source"),
+        *[value.alias(f"_{name}") for name, value in _tidied("entry.place").items()],
+    )
+    merged = {name: F.coalesce(f"_{name}", name) for name in ("geo_source", *PLACE)}
+    joined = attach(hits, materialize(found), ["unplaced_key"], "left")
+    return joined.withColumns(merged).select(*hits.columns)
+
+
+def _tidied(place: str) -> dict[str, Column]:
+    """The stored columns of a place struct: decoded, and the region with its country in front."""
+    country, region, city = (F.col(f"{place}.{name}") for name in PLACE)
     qualified = F.when(region.contains("-"), region).otherwise(F.concat_ws("-", country, region))
-    region = F.when((country != "") & (region != ""), qualified)
-    decoded = dict(zip(PLACE, map(decode_component, (country, region, city)), strict=True))
-    return (
-        located.withColumn("_place", F.when(is_public, F.coalesce(*answers.values())))
-        .withColumns({"geo_source": F.coalesce(*sources, F.lit("none")), **cut_to_limits(**decoded)})
-        .drop("_stated", "_is_local", "_range", "_place")
+    return cut_to_limits(
+        country=decode_component(country),
+        region=F.when((country != "") & (region != ""), decode_component(qualified)),
+        city=decode_component(city),
     )
 
 

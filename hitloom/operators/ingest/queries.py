@@ -149,8 +149,9 @@ def enrich_geo(spark: SparkSession, folder: str) -> DataFrame:
     """Each hit's place, from CDN headers or from the IPv4 and IPv6 range table."""
     tables = Tables(spark, folder)
     hits = clients.with_client_ip(distinct_hits(tables.raw_hits))
-    located = places.with_place(hits, tables.rules, places.index_places(tables.ip_ranges))
-    return located.select("hit_id", "geo_source", *places.PLACE)
+    stated = places.with_stated_place(hits, tables.rules)
+    stated = materialize(stated.select("hit_id", "geo_source", *places.PLACE, "unplaced_key"))
+    return places.with_range_place(stated, places.index_places(tables.ip_ranges)).drop("unplaced_key")
 
 
 def assign_session_ids(

@@ -13,8 +13,8 @@ from hitloom.functions.json_values import (
     is_true,
     member,
     number_of,
+    parse_strict,
     text_of,
-    with_json,
 )
 from hitloom.functions.numbers import clamp, round_half_up
 from hitloom.functions.text import holds
@@ -22,8 +22,10 @@ from hitloom.functions.times import SECOND, floor_time, from_epoch_millis, plaus
 from hitloom.functions.urls import rooted_path
 from hitloom.model import VISIT, SampleType
 from hitloom.operators.ingest.clients import with_bot_flag
-from hitloom.operators.ingest.hits import header, with_header_values
+from hitloom.operators.ingest.hits import header, with_headers
 from hitloom.operators.replays.recordings import fragment_of
+from hitloom.plans.ranking import drop_copies
+from hitloom.plans.reshape import once
 from hitloom.plans.rules import RuleBook
 
 RECORD_ROUTE = "/api/record"
@@ -121,16 +123,16 @@ def _screen(
     """Posts of the other known type are left to their own job; all others are judged here."""
     body, events = F.col("json"), F.col("events")
     fits = F.octet_length("body") <= MAX_POST_BYTES
-    distinct = requests.where(F.col("route") == RECORD_ROUTE).dropDuplicates(["request_id"])
-    posts = with_header_values(
-        with_json(distinct, F.when(fits, F.col("body"))),
+    distinct = drop_copies(requests.where(F.col("route") == RECORD_ROUTE), "request_id")
+    parsed = distinct.withColumn("json", once(F.when(fits, parse_strict("body"))))
+    posts = with_headers(parsed).withColumns(
         {
             "agent": header("user-agent"),
             "type": text_of(member(body, "type")),
             "website_id": text_of(member(body, "payload.website")),
             "timestamp": member(body, "payload.timestamp"),
             "events": elements_of(member(body, "payload.events")),
-        },
+        }
     ).where(~holds(F.col("type").isin(*(_SETTINGS.keys() - {post_type}))))
 
     setting = member(F.try_parse_json("replay_config"), _SETTINGS[post_type])

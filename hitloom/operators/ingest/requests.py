@@ -11,8 +11,8 @@ from hitloom.functions.json_values import (
     integer_of,
     is_object,
     number_of,
+    parse_strict,
     text_of,
-    with_json,
 )
 from hitloom.functions.text import any_of, cut_to_limits, holds, looks_like_formula
 from hitloom.model import EventType
@@ -24,9 +24,10 @@ from hitloom.operators.ingest.hits import (
     VITAL_LIMITS,
     header,
     payload,
-    with_header_values,
+    with_headers,
     with_unknown_website,
 )
+from hitloom.plans.ranking import drop_copies
 from hitloom.plans.rules import RuleBook
 from hitloom.sources.schemas import BY_RECEIVED_DATE, PAYLOAD_FIELDS, RAW_HITS, Table
 
@@ -62,9 +63,9 @@ def unpack_requests(requests: DataFrame, sources: DataFrame) -> DataFrame:
     body, route = F.col("json"), F.col("route")
     listed = F.when(route == SEND_ROUTE, F.array(body)).otherwise(elements_of(body))
     accepted = holds((F.size("hits") <= MAX_BATCH_HITS) & F.forall("hits", is_object))
-    distinct = requests.where(route.isin(SEND_ROUTE, BATCH_ROUTE)).dropDuplicates(["request_id"])
+    distinct = drop_copies(requests.where(route.isin(SEND_ROUTE, BATCH_ROUTE)), "request_id")
     hits = (
-        with_json(distinct, "body")
+        distinct.withColumn("json", parse_strict("body"))
         .withColumn("hits", listed)
         .withColumn("accepted", accepted)
         .withColumn("body", F.when(~F.col("accepted"), F.col("body")))
@@ -98,16 +99,15 @@ def resolve_slugs(requests: DataFrame, sources: DataFrame, rules: RuleBook) -> D
     """Each distinct link or pixel request with its ``source_id`` and ``outcome``."""
     route, stored = F.col("route"), F.col("outcome") == "stored"
     is_kind = {kind: route.startswith(prefix) for kind, prefix in SLUG_ROUTES.items()}
-    distinct = requests.where(any_of(is_kind.values())).dropDuplicates(["request_id"])
-    named = with_header_values(
-        distinct.select("request_id", "received_at", "route", "headers"),
+    distinct = drop_copies(requests.where(any_of(is_kind.values())), "request_id")
+    named = with_headers(distinct.select("request_id", "received_at", "route", "headers")).withColumns(
         {
             "kind": F.coalesce(*[F.when(matches, kind) for kind, matches in is_kind.items()]),
             "slug": F.regexp_extract(route, r"^/./([^?]*)", 1),
             "agent": header("user-agent"),
             "referrer": header("referer"),
             "host": header("host"),
-        },
+        }
     )
     live = sources.where(F.isnull("deleted_at") & F.isnotnull("slug"))
     slugs = live.groupBy("kind", "slug").agg(F.min("source_id").alias("source_id"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions.json_values import with_json
+from hitloom.functions.json_values import parse_strict
 from hitloom.operators.replays.recordings import (
     FRAGMENT_TYPE,
     RECORDING,
@@ -39,7 +39,9 @@ def restore(elements: DataFrame, walk: Walk) -> DataFrame:
     event = F.col("event")
     # Only texts that spell out the fragment type, or might hide it in escapes, need to be parsed.
     suspect = F.when(event.contains(FRAGMENT_TYPE) | event.contains("\\u00"), event)
-    parsed = with_json(elements, suspect).withColumn("fragment", once(fragment_of(F.col("json"))))
+    parsed = elements.withColumn("json", parse_strict(suspect)).withColumn(
+        "fragment", once(fragment_of(F.col("json")))
+    )
     whole = parsed.where(F.isnull("fragment")).withColumn("fragments", F.lit(0))
     pieces = parsed.where(F.isnotnull("fragment")).select(
         *RECORDING, F.struct(*STORED_ORDER).alias("place"), "fragment.*"
@@ -89,4 +91,4 @@ def _join(grouped: DataFrame) -> DataFrame:
         )
         .where(F.col("fragments") == F.col("total"))
     )
-    return with_json(joined, "event").where(F.isnotnull("json")).select("*", "place.*")
+    return joined.where(parse_strict("event").isNotNull()).select("*", "place.*")

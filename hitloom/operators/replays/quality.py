@@ -10,8 +10,8 @@ from hitloom.functions.json_values import (
     is_filled,
     member,
     number_of,
+    parse_strict,
     text_of,
-    with_json,
 )
 from hitloom.functions.text import holds
 from hitloom.operators.replays.fragments import restore
@@ -23,7 +23,7 @@ from hitloom.operators.replays.recordings import (
 )
 from hitloom.plans.groups import Walk
 from hitloom.plans.joins import keep_matching
-from hitloom.plans.reshape import union_all
+from hitloom.plans.reshape import once, union_all
 from hitloom.plans.scans import WHOLE, Running, count_of
 from hitloom.sources.schemas import Table
 
@@ -92,7 +92,7 @@ def _describe(elements: DataFrame) -> DataFrame:
         & elements_of(member(event, "data.node.childNodes")).isNotNull()
     )
     return (
-        with_json(elements, "event")
+        elements.withColumn("json", once(parse_strict("event")))
         .where(is_filled(member(event, "type")))
         .select(
             *RECORDING,

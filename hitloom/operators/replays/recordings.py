@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hitloom.functions.json_values import integer_of, member, text_of
 from hitloom.plans.groups import Groups, Walk
+from hitloom.plans.ranking import drop_copies
 
 RECORDING = ("website_id", "visit_id")
 STORED_ORDER = ("chunk_index", "created_at", "replay_id", "event_index")
@@ -30,7 +31,7 @@ def for_each_recording(chunks: DataFrame, job: Callable[[DataFrame, Walk], DataF
 
     def unpack(part: DataFrame) -> DataFrame:
         elements = F.posexplode("events").alias("event_index", "event")
-        distinct = part.dropDuplicates([*RECORDING, "replay_id"])
+        distinct = drop_copies(part, *RECORDING, "replay_id")
         return distinct.select(*RECORDING, *STORED_ORDER[:-1], elements)
 
     recordings = Groups(chunks, RECORDING, weight=F.greatest("event_count", F.lit(1)))

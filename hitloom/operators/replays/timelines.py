@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions.json_values import integer_or_digits, member, with_json
+from hitloom.functions.json_values import integer_or_digits, member, parse_strict
 from hitloom.functions.text import holds
 from hitloom.operators.replays.recordings import RECORDING, STORED_ORDER, for_each_recording
 from hitloom.plans.groups import Walk
@@ -21,8 +21,8 @@ def timelines(
     timestamp = F.col("timestamp_ms")
 
     def number(elements: DataFrame, walk: Walk) -> DataFrame:
-        stated = integer_or_digits(member(F.col("json"), "timestamp"))
-        timed = with_json(elements, "event").withColumn("timestamp_ms", stated).drop("json")
+        stated = integer_or_digits(member(parse_strict("event"), "timestamp"))
+        timed = elements.withColumn("timestamp_ms", stated)
         if until_ms is not None:
             timed = timed.where(~holds(timestamp > until_ms))
         if end is not None:

@@ -1,65 +1,51 @@
-"""Finding the address range that holds each row's address, by equi-joins only.
+"""Finding the address range that holds each address, by one equi-join.
 
 Each range is filed under the prefix that its first and last key share. A range can only hold
-addresses with that prefix, and at most 15 disjoint ranges are filed under any one, so a row looks
-up its own prefixes and tests the few ranges that it finds.
+addresses with that prefix, and at most 15 disjoint ranges are filed under any one, so an address
+looks up its own prefixes and tests the few ranges that it finds.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.plans.joins import attach
 from hitloom.session import materialize
 
 MAX_BROADCAST_BYTES = 256 * 2**20
 
 
 class RangeIndex:
-    """Address ranges, filed and measured once for any number of lookups."""
+    """Address ranges, filed and measured at the first lookup for all later ones."""
 
     def __init__(self, ranges: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
         """``ranges`` has ``first_key``, ``last_key`` and a struct ``entry``.
 
         A range with a null key, or with keys of two families, gets no prefix and holds nothing.
         """
-        shared = F.regexp_extract(F.concat_ws(" ", "first_key", "last_key"), r"^(\w+)\w* \1", 1)
-        bounded = F.struct("first_key", "last_key", "entry")
-        filed = materialize(ranges.select(shared.alias("prefix"), bounded.alias("range")))
-        self._filed = filed.where(F.col("prefix") != "")
-        measured = self._filed.agg(
-            F.collect_set(F.length("prefix")).alias("lengths"),
-            F.sum(F.octet_length(F.col("range").cast("string"))).alias("size"),
-        ).first()
-        self._lengths = sorted(measured.lengths) or [1]
-        self._fits_broadcast = (measured.size or 0) <= max_broadcast_bytes
-
-    def with_entry(self, rows: DataFrame, key: str, into: str) -> DataFrame:
-        """Add ``into``, the least ``entry`` among the ranges that hold the address in ``key``.
+        self._ranges = ranges
+        self._max_broadcast_bytes = max_broadcast_bytes
 
-        A small index is broadcast, so ``rows`` are not shuffled. Against a large one, the distinct
-        addresses are looked up by a shuffled join and the answers are joined back.
-        """
-        if self._fits_broadcast:
-            return self._probe(rows, key, into)
+    def look_up(self, rows: DataFrame, key: str) -> DataFrame:
+        """Each distinct address in the column ``key`` with the least ``entry`` that holds it."""
+        filed, lengths = self._filed
         address = F.col(key)
-        prefixes = F.array(*[address.substr(1, length) for length in self._lengths])
-        found = (
+        return (
             rows.select(key)
             .distinct()
-            .withColumn("prefix", F.explode(prefixes))
-            .join(self._filed, "prefix")
-            .where(address.between(F.col("range.first_key"), F.col("range.last_key")))
+            .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
+            .join(filed, F.left(address, "length") == F.col("prefix"))
+            .where(address.between(F.col("first_key"), F.col("last_key")))
             .groupBy(key)
-            .agg(F.min("range.entry").alias(into))
+            .agg(F.min("entry").alias("entry"))
         )
-        return attach(rows, found, [key], "left")
 
-    def _probe(self, rows: DataFrame, key: str, into: str) -> DataFrame:
-        address, columns = F.col(key), rows.columns
-        shelves = F.broadcast(self._filed.groupBy("prefix").agg(F.collect_list("range")))
-        for length in self._lengths:
-            shelf = shelves.toDF(f"_prefix{length}", f"_shelf{length}")
-            rows = rows.join(shelf, address.substr(1, length) == F.col(f"_prefix{length}"), "left")
-        nearby = F.flatten(F.array_compact(F.array(*[f"_shelf{n}" for n in self._lengths])))
-        holding = F.filter(nearby, lambda item: address.between(item["first_key"], item["last_key"]))
-        return rows.select(*columns, F.array_min(holding["entry"]).alias(into))
+    @cached_property
+    def _filed(self) -> tuple[DataFrame, list[int]]:
+        """The ranges with their ``prefix``, broadcast only if small, and the prefix lengths."""
+        shared = F.regexp_extract(F.concat_ws(" ", "first_key", "last_key"), r"^(\w+)\w* \1", 1)
+        filed = materialize(self._ranges.withColumn("prefix", shared)).where("prefix != ''")
+        lengths, size = filed.agg(
+            F.collect_set(F.length("prefix")), F.sum(F.octet_length(F.struct("*").cast("string")))
+        ).first()
+        return F.broadcast(filed) if (size or 0) <= self._max_broadcast_bytes else filed, lengths

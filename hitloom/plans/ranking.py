@@ -57,6 +57,14 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return top_k(rows, keys, order, 1).drop("rank")
 
 
+def drop_copies(rows: DataFrame, *keys: str) -> DataFrame:
+    """One of the rows that share ``keys``.
+
+    For wide rows this beats ``dropDuplicates``, which carries every column through an aggregate.
+    """
+    return first_per(rows, keys, keys[-1:])
+
+
 def paginate(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pages: Pages
 ) -> DataFrame:

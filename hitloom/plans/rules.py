@@ -142,6 +142,7 @@ def _join_match(
 def _join_listed(rows: DataFrame, networks: DataFrame, into: str) -> DataFrame:
     named = networks.select(F.col("pattern").alias("ip"), F.lit(True).alias("_named")).distinct()
     ranges = networks.select("first_key", "last_key", F.struct("rule_id").alias("entry"))
-    rows = RangeIndex(ranges).with_entry(attach(rows, named, ["ip"], "left"), "ip_key", "_network")
+    inside = RangeIndex(ranges).look_up(rows, "ip_key").withColumnRenamed("entry", "_network")
+    rows = attach(attach(rows, named, ["ip"], "left"), inside, ["ip_key"], "left")
     listed = F.col("_named").isNotNull() | F.col("_network").isNotNull()
     return rows.withColumn(into, listed).drop("_named", "_network")
