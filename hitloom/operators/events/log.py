@@ -10,6 +10,7 @@ from hitloom.operators.properties.pivots import EVENT_COLUMNS, event_pivot
 from hitloom.operators.scope import EVERYTHING, Scope
 from hitloom.plans.joins import keep_matching
 from hitloom.plans.ranking import FIRST_PAGE, Pages, paginate
+from hitloom.session import materialize
 
 _SHOWN = ("event_id", "session_id", "created_at", "event_type", "event_name", "url_path")
 
@@ -30,13 +31,19 @@ def event_log(
         in_path = is_type(EventType.PAGE_VIEW) & contains_any("url_path", [search])
         in_name = is_type(EventType.CUSTOM) & contains_any("event_name", [search])
         found = found.where(in_path | in_name)
-    shown = paginate(found.select(*SITE, *_SHOWN).distinct(), SITE, newest_first(), pages)
-    return (
-        shown.join(event_data.select(*EVENT, "data_key").distinct(), list(EVENT), "left")
-        .groupBy(*shown.columns)
-        .agg(F.sort_array(F.collect_list("data_key")).alias("property_keys"))
-        .withColumn("has_data", F.size("property_keys") > 0)
-        .select(*SITE, "rank", "page", *_SHOWN, "has_data", "property_keys", "total", "is_capped")
+    distinct = found.select(*SITE, *_SHOWN).distinct()
+    shown = materialize(paginate(distinct, SITE, newest_first(), pages))
+    described = (
+        keep_matching(event_data, shown, EVENT)
+        .groupBy(*EVENT)
+        .agg(F.sort_array(F.collect_set("data_key")).alias("keys"))
+    )
+    return shown.join(described, list(EVENT), "left").select(
+        *(*SITE, "rank", "page", *_SHOWN),
+        F.isnotnull("keys").alias("has_data"),
+        F.coalesce("keys", F.array()).alias("property_keys"),
+        "total",
+        "is_capped",
     )
 
 
@@ -46,5 +53,5 @@ def property_records(
     """The events that carry properties, newest first, each with all of its properties."""
     event_data = scope.in_range(event_data)
     described = keep_matching(scope.select(events).select(*EVENT_COLUMNS), event_data, EVENT)
-    shown = paginate(described.distinct(), SITE, newest_first(), pages)
-    return event_pivot(shown, event_data, keep=shown.columns)
+    shown = materialize(paginate(described.distinct(), SITE, newest_first(), pages))
+    return event_pivot(shown, keep_matching(event_data, shown, EVENT), keep=shown.columns)

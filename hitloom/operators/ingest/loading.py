@@ -1,6 +1,7 @@
 """The whole way from raw hits to the event, property, revenue and session tables."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from hitloom.operators.ingest.hits import (
 )
 from hitloom.operators.ingest.places import with_range_place, with_stated_place
 from hitloom.operators.maintenance.upserts import first_seen
-from hitloom.operators.visitors.visits import visit_id, with_gap_visits
+from hitloom.operators.visitors.visits import with_gap_visit_ids
+from hitloom.plans.joins import keep_matching
 from hitloom.plans.ranges import RangeIndex
 from hitloom.plans.reshape import once
 from hitloom.plans.rules import RuleBook
@@ -61,7 +63,7 @@ def load_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> None:
     """Ingest a delivery of hits into all tables as one version; known hits are skipped."""
     hits = screen_new_hits(raw_hits, setup, store)
     stored = hits.where(F.col("outcome") == "stored")
-    events = with_gap_visits(stored_events(hits)).withColumn("visit_id", visit_id("visit_start"))
+    events = stored_events(hits)
     identified = stored.where(F.isnull("event_type")).withColumnRenamed("hit_id", "write_id")
     writes = flatten_properties(
         identified, "data", ["write_id", *SESSION, "distinct_id", "created_at"]
@@ -69,7 +71,7 @@ def load_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> None:
     store.commit(
         append={
             **hit_tables(hits),
-            schemas.EVENTS: events,
+            schemas.EVENTS: with_gap_visit_ids(events, _neighbours(events, store)),
             schemas.CURRENT_SESSION_DATA: schemas.latest_writes(writes),
         },
         insert={schemas.SESSIONS: first_seen(stored)},
@@ -165,6 +167,15 @@ def hit_tables(hits: DataFrame) -> Writes:
     }
 
 
+def _neighbours(events: DataFrame, store: Store) -> DataFrame | None:
+    """The stored events whose visits the new ``events`` might continue."""
+    if not store.has(schemas.EVENTS):
+        return None
+    days = schemas.EVENTS.dates_of(events)
+    nearby = store.read(schemas.EVENTS, {day + timedelta(n) for day in days for n in (-1, 0, 1)})
+    return keep_matching(nearby, events, SESSION)
+
+
 def _orders(events: DataFrame) -> DataFrame:
     """The events whose data has a positive number ``revenue`` and a ``currency`` at its top."""
     amount, currency = member(F.col("json"), "revenue"), text_of(member(F.col("json"), "currency"))

@@ -19,7 +19,6 @@ VISITOR_REPORTS = {
     "devices": "device",
     "countries": "country",
 }
-REPORTS = ("events", *VISITOR_REPORTS)
 
 
 def standard_reports(events: DataFrame, scope: Scope = EVERYTHING, limit: int = 500) -> DataFrame:

@@ -4,37 +4,38 @@ from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions.events import is_view, reported_value
+from hitloom.functions.events import is_activity, is_type, is_view, reported_value
 from hitloom.functions.times import HOUR, time_bucket
-from hitloom.model import SITE
+from hitloom.model import PROFILE_COLUMNS, SITE, VISIT, EventType
+from hitloom.operators.events.metrics import event_series
+from hitloom.operators.maintenance.rollups import BY_MONTH
 from hitloom.operators.scope import EVERYTHING, Scope
+from hitloom.operators.traffic.rankings import rank_visit_ends
+from hitloom.operators.traffic.series import weekly_traffic
+from hitloom.operators.visitors.profiles import profiles_of_visits
 from hitloom.plans.measures import SPAN_COLUMNS, measure_by_visitor
 from hitloom.plans.ranking import top_k
 from hitloom.plans.reshape import stack
 
 # The years whose zone offsets are checked when a range is open.
-_USUAL_YEARS = (2000, 2040)
+_FIRST_YEAR, _LAST_YEAR = 2000, 2040
 
 
 def select_hours(rollup: DataFrame, scope: Scope) -> DataFrame:
     """The rollup rows of a scope, with ``created_at`` set to the start of their hour.
 
-    A scope that would cut through a row is refused: one with filters on single events, or with a
-    range or time zone that is not in whole hours.
+    Filters on single events are refused, and so are ranges and zones that are not in whole hours.
     """
-    on_events = any(item.column not in rollup.columns for item in scope.segment.filters)
-    if on_events or scope.cohort or scope.segment.exclude_bounces:
-        raise ValueError("The rollup cannot answer filters on single events.")
-    after_end = scope.end and scope.end + timedelta.resolution
-    if any(edge and edge.timestamp() % HOUR.total_seconds() for edge in (scope.start, after_end)):
-        raise ValueError("The rollup can only answer ranges of whole hours.")
-    first, last = (e.year if e else y for e, y in zip((scope.start, scope.end), _USUAL_YEARS))
-    seasons = [datetime(y, month, 1, tzinfo=UTC) for y in range(first, last + 2) for month in (1, 7)]
-    if any(moment.astimezone(ZoneInfo(scope.time_zone)).utcoffset() % HOUR for moment in seasons):
-        raise ValueError(f"{scope.time_zone} is not a whole number of hours from UTC.")
+    _check(rollup, scope)
+    if BY_MONTH.name in rollup.columns:
+        month = F.col(BY_MONTH.name)
+        if scope.start:
+            rollup = rollup.where(month >= scope.start.astimezone(UTC).date().replace(day=1))
+        if scope.end:
+            rollup = rollup.where(month <= scope.end.astimezone(UTC).date())
     return scope.select(rollup.withColumn("created_at", F.col("hour_start")))
 
 
@@ -42,6 +43,7 @@ def traffic_from_rollup(
     rollup: DataFrame, dimensions: Sequence[str] = (), scope: Scope = EVERYTHING, unit: str = "day"
 ) -> DataFrame:
     """The five measures per local time ``bucket``: in ``total`` and by each visitor attribute."""
+    _check(rollup, scope, unit)
     keys = [*SITE, "bucket", "dimension", "value"]
     values = {"total": F.lit(""), **{name: reported_value(name) for name in dimensions}}
 
@@ -51,11 +53,7 @@ def traffic_from_rollup(
             stack(bucketed, [*SPAN_COLUMNS, "bucket"], values)
             .where((F.col("dimension") == "total") | (F.col("value") != ""))
             .groupBy(*keys, "session_id", "visit_id")
-            .agg(
-                F.sum("views").alias("views"),
-                F.min("min_time").alias("min_time"),
-                F.max("max_time").alias("max_time"),
-            )
+            .agg(*_merged_span())
         )
 
     return measure_by_visitor(select_hours(rollup, scope).where(is_view()), keys, spans_of)
@@ -80,3 +78,80 @@ def rankings_from_rollup(
         .agg(F.count_distinct("session_id").alias("visitors"), F.count("*").alias("occurrences"))
     )
     return top_k(totals, group, [F.desc("visitors"), "value"], limit)
+
+
+def entry_exit_from_rollup(
+    rollup: DataFrame, scope: Scope = EVERYTHING, limit: int = 500
+) -> DataFrame:
+    """The pages on which most visitors begin and end a visit."""
+
+    def visits_of(hours: DataFrame) -> DataFrame:
+        visits = hours.groupBy(*VISIT).agg(
+            *_merged_span(),
+            F.min_by("entry_url", F.struct("min_time", "entry_id")).alias("entry_url"),
+            F.max_by("exit_url", F.struct("max_time", "exit_id")).alias("exit_url"),
+            F.bool_or(scope.condition()).alias("chosen"),
+        )
+        return visits.where("chosen")
+
+    _check(rollup, scope)
+    return rank_visit_ends(select_hours(rollup, scope.unfiltered).where(is_view()), visits_of, limit)
+
+
+def weekly_traffic_from_rollup(rollup: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
+    """Distinct visitors in all 168 local hours of the week."""
+    return weekly_traffic(select_hours(rollup, scope), scope.unfiltered)
+
+
+def event_series_from_rollup(
+    rollup: DataFrame, scope: Scope = EVERYTHING, unit: str = "day", names: int | None = None
+) -> DataFrame:
+    """Occurrences per event name and local ``bucket``, optionally of the top ``names`` only."""
+    _check(rollup, scope, unit)
+    hours = select_hours(rollup, scope.unfiltered)
+    return event_series(hours.withColumn("event_name", F.explode("event_names")), scope, unit, names)
+
+
+def profiles_from_rollup(rollup: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
+    """Each visitor's activity totals and latest attributes; missing ones are empty, not null."""
+
+    def rows_of(event_type: EventType) -> Column:
+        return F.sum(F.when(is_type(event_type), F.col("row_count")).otherwise(0))
+
+    latest = F.struct(F.col("max_time").alias("created_at"), "exit_id", *PROFILE_COLUMNS)
+    visits = (
+        select_hours(rollup, scope)
+        .where(is_activity())
+        .groupBy(*VISIT)
+        .agg(
+            F.min("min_time").alias("first_at"),
+            F.max(latest).alias("latest"),
+            rows_of(EventType.PAGE_VIEW).alias("views"),
+            rows_of(EventType.CUSTOM).alias("events"),
+        )
+    )
+    return profiles_of_visits(visits, PROFILE_COLUMNS)
+
+
+def _check(rollup: DataFrame, scope: Scope, unit: str = "hour") -> None:
+    """Refuse a scope or a unit that would cut through a row of the rollup."""
+    on_events = any(item.column not in rollup.columns for item in scope.segment.filters)
+    if on_events or scope.cohort or scope.segment.exclude_bounces:
+        raise ValueError("The rollup cannot answer filters on single events.")
+    edges = filter(None, (scope.start, scope.end and scope.end + timedelta.resolution))
+    if unit in ("second", "minute") or any(e.timestamp() % HOUR.total_seconds() for e in edges):
+        raise ValueError("The rollup can only answer in whole hours.")
+    first = scope.start.year if scope.start else _FIRST_YEAR
+    last = scope.end.year if scope.end else _LAST_YEAR
+    zone = ZoneInfo(scope.time_zone)
+    seasons = (datetime(year, month, 1) for year in range(first, last + 2) for month in (1, 7))
+    if any(zone.utcoffset(season) % HOUR for season in seasons):
+        raise ValueError(f"{scope.time_zone} is not in whole hours from UTC.")
+
+
+def _merged_span() -> list[Column]:
+    return [
+        F.sum("views").alias("views"),
+        F.min("min_time").alias("min_time"),
+        F.max("max_time").alias("max_time"),
+    ]

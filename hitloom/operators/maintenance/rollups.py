@@ -15,6 +15,7 @@ from hitloom.sources.schemas import Split, Table
 GRAIN = (*VISIT, "event_type", "hour_start")
 ATTRIBUTES = ("hostname", *VISITOR_COLUMNS, "distinct_id")
 ENDS = ("min_time", "max_time", "entry_url", "exit_url")
+BY_MONTH = Split("event_month", "hour_start", "month")
 
 # Each list that a rollup can hold, and the event column whose non-empty values it gathers.
 LISTS = {
@@ -43,9 +44,8 @@ class Rollup:
     @property
     def table(self) -> Table:
         """Where the rollup is kept: by month, with partial rows of one hour merged by readers."""
-        by_month = Split("event_month", "hour_start", "month")
         order = ("website_id", "hour_start")
-        return Table(self.name, split=by_month, order=order, combine=self.merge)
+        return Table(self.name, split=BY_MONTH, order=order, combine=self.merge)
 
     def of(self, events: DataFrame) -> DataFrame:
         """Roll up ``events``. Rolling up pieces and merging them gives the same rows."""

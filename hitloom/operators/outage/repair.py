@@ -9,9 +9,9 @@ from hitloom.model import EVENT_ORDER, SESSION, SITE, VISITOR_COLUMNS
 from hitloom.operators.outage.definition import Outage
 from hitloom.operators.outage.donors import SLOT, fill_slots, learn
 from hitloom.operators.outage.roster import deal_slots
-from hitloom.operators.visitors.visits import visit_id, with_gap_visits
+from hitloom.operators.visitors.visits import with_gap_visit_ids
 from hitloom.plans.groups import Groups, Walk
-from hitloom.plans.joins import attach, drop_matching, keep_matching
+from hitloom.plans.joins import attach, keep_matching
 from hitloom.plans.ranking import first_per
 from hitloom.plans.reshape import add_up, union_all
 from hitloom.plans.scans import count_of
@@ -35,22 +35,23 @@ def repair(events: DataFrame, sessions: DataFrame, outage: Outage, store: Store)
     given ones. Each returned event names its slot and, in ``source_event_id``, its original.
     """
     tagged = events.where(outage.is_imputed()).groupBy(*SITE).agg(F.count("*").alias("events"))
-    hours, visits = learn(events, outage)
-    hours = drop_matching(hours, tagged, SITE)
+    tagged = materialize(tagged)
+    hours, visits = learn(events.join(tagged, list(SITE), "left_anti"), outage)
     slots = materialize(deal_slots(fill_slots(hours, visits), visits, sessions, outage))
     copies = materialize(_copy_events(events, slots, outage))
 
     profiles = _profiles(copies, sessions)
     attributes = ("distinct_id", *VISITOR_COLUMNS)
-    visited = with_gap_visits(copies).withColumn("visit_id", visit_id("visit_start"))
+    visited = with_gap_visit_ids(copies)
     imputed = materialize(
         attach(visited.drop(*attributes), profiles.select(*SESSION, *attributes), SESSION)
     )
-    added = {EVENTS: (events, imputed), SESSIONS: (sessions, profiles.where("is_new"))}
-    store.commit(
-        insert={t: new if store.has(t) else union_all([old, new]) for t, (old, new) in added.items()},
-        replace={REFUSED_WEBSITES: tagged, DAILY_FILL: _daily_fill(hours, imputed)},
-    )
+    added = {EVENTS: imputed, SESSIONS: profiles.where("is_new")}
+    whole = {REFUSED_WEBSITES: tagged, DAILY_FILL: _daily_fill(hours, imputed)}
+    for table, rows in {EVENTS: events, SESSIONS: sessions}.items():
+        if not store.has(table):
+            whole[table] = union_all([rows, added.pop(table)])
+    store.commit(insert=added, replace=whole)
     return imputed
 
 

@@ -33,7 +33,7 @@ def repaired_gaps(events: DataFrame, outage: Outage) -> DataFrame:
 def audited_events(events: DataFrame, outage: Outage) -> DataFrame:
     """The distinct events of repaired websites, with their gap and whether they are ``imputed``."""
     narrow = events.select(*VISIT, *EVENT_ORDER, "url_path", outage.is_imputed().alias("imputed"))
-    return attach(narrow, repaired_gaps(events, outage), SITE).distinct()
+    return narrow.join(materialize(repaired_gaps(events, outage)), list(SITE)).distinct()
 
 
 def daily_comparison(audited: DataFrame, outage: Outage) -> DataFrame:

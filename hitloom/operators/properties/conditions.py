@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions.json_values import elements_of, text_of
-from hitloom.functions.text import all_of, any_of, holds
+from hitloom.functions.json_values import elements_of, parse_strict, text_of
+from hitloom.functions.text import all_of, holds
 from hitloom.functions.times import local_date
 from hitloom.model import DataType
 from hitloom.operators.scope import TEXT_OPERATORS, text_test
@@ -61,18 +61,20 @@ class PropertyFilter:
 
     def condition(self, time_zone: str = "UTC") -> Column:
         """Whether one property row meets the condition; dates are local to ``time_zone``."""
+        applies = F.col("data_key") == self.key
+        if self.data_type:
+            applies &= has_type(self.data_type)
         if self.data_type == DataType.NUMBER:
             met = _NUMBER_OPERATORS[self.operator](F.col("number_value"), self.value)
         elif self.data_type == DataType.DATE:
             met = _DATE_OPERATORS[self.operator](local_date("date_value", time_zone), self.value)
         elif self.data_type == DataType.ARRAY:
-            elements = elements_of(F.try_parse_json("string_value"))
+            elements = elements_of(parse_strict(F.when(applies, F.col("string_value"))))
             found = holds(F.exists(elements, lambda element: text_of(element) == self.value))
             met = found if self.operator == "has" else ~found
         else:
             met = text_test(plain_text(), self.operator, self.value)
-        typed = has_type(self.data_type) if self.data_type else F.lit(True)
-        return (F.col("data_key") == self.key) & typed & met
+        return applies & met
 
 
 def meeting(
@@ -85,16 +87,16 @@ def meeting(
 
     Any number of sets costs one scan, and only rows that meet some condition are shuffled.
     """
-    distinct = dict.fromkeys(item for items in filters.values() for item in items)
-    flags = {item: f"flag_{number}" for number, item in enumerate(distinct)}
+    distinct = list(dict.fromkeys(item for items in filters.values() for item in items))
+    verdicts = F.array(*[item.condition(time_zone) for item in distinct])
     names = [
-        F.when(all_of(F.bool_or(flags[item]) for item in items), name)
+        F.when(all_of(F.bool_or(F.col("number") == distinct.index(item)) for item in items), name)
         for name, items in filters.items()
     ]
     return (
-        properties.where(F.col("data_key").isin(sorted({item.key for item in flags})))
-        .withColumns({flag: item.condition(time_zone) for item, flag in flags.items()})
-        .where(any_of(map(F.col, flags.values())))
+        properties.where(F.col("data_key").isin(sorted({item.key for item in distinct})))
+        .select(*owner, F.posexplode(verdicts).alias("number", "verdict"))
+        .where("verdict")
         .groupBy(*owner)
         .agg(F.array_compact(F.array(*names)).alias("met"))
         .where(F.size("met") > 0)

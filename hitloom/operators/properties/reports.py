@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hitloom.functions.json_values import element_texts
 from hitloom.functions.times import HOUR, floor_time, iso_text, local_date, time_bucket
-from hitloom.model import EVENT, SESSION, SITE, DataType
+from hitloom.model import SESSION, SITE, DataType
 from hitloom.operators.properties.conditions import has_type, plain_text
 from hitloom.plans.groups import Groups
 from hitloom.plans.joins import attach
@@ -26,7 +26,7 @@ _FIELD = ("website_id", "data_key", "data_type")
 def event_property_totals(properties: DataFrame) -> DataFrame:
     """Each website's events with properties, distinct keys and property rows."""
     return properties.groupBy(*SITE).agg(
-        F.count_distinct(*EVENT).alias("events"),
+        F.count_distinct("event_id").alias("events"),
         F.count_distinct("data_key").alias("properties"),
         F.count("*").alias("records"),
     )

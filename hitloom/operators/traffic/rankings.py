@@ -1,6 +1,6 @@
 """Rankings of pages, visitor attributes, campaigns and their combinations."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,22 +81,30 @@ def entry_exit_pages(
 
     Filters choose visits; they do not change which page of a visit came first or last.
     """
-    group = [*SITE, "side"]
 
-    def spans_of(views: DataFrame) -> DataFrame:
-        visits = visit_spans(
+    def visits_of(views: DataFrame) -> DataFrame:
+        return visit_spans(
             views,
             SITE,
-            of_first_event("url_path").alias("entry"),
-            of_last_event("url_path").alias("exit"),
+            of_first_event("url_path").alias("entry_url"),
+            of_last_event("url_path").alias("exit_url"),
             F.bool_or(scope.condition()).alias("chosen"),
-        )
-        sides = {"entry": "entry", "exit": "exit"}
-        spans = stack(visits.where("chosen"), SPAN_COLUMNS, sides, "side", "url_path")
+        ).where("chosen")
+
+    return rank_visit_ends(scope.audience(events).where(is_view()), visits_of, limit, offset)
+
+
+def rank_visit_ends(
+    rows: DataFrame, visits_of: Callable[[DataFrame], DataFrame], limit: int, offset: int = 0
+) -> DataFrame:
+    """Rank the ``entry_url`` and ``exit_url`` of the visit spans that ``visits_of`` makes."""
+    group, sides = [*SITE, "side"], {"entry": "entry_url", "exit": "exit_url"}
+
+    def spans_of(part: DataFrame) -> DataFrame:
+        spans = stack(visits_of(part), SPAN_COLUMNS, sides, "side", "url_path")
         return spans.where(F.col("url_path") != "")
 
-    views = scope.audience(events).where(is_view())
-    measured = measure_by_visitor(views, [*group, "url_path"], spans_of)
+    measured = measure_by_visitor(rows, [*group, "url_path"], spans_of)
     ranked = top_k(measured, group, by_audience("url_path"), limit, offset)
     return ranked.select(*group, "url_path", "rank", *MEASURES)
 

@@ -76,6 +76,11 @@ def visitor_profiles(
             *_counts_by_type(),
         )
     )
+    return profiles_of_visits(visits, attributes)
+
+
+def profiles_of_visits(visits: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Profiles from visits with ``first_at``, ``views``, ``events`` and their ``latest`` action."""
     profiles = visits.groupBy(*SESSION).agg(
         F.min("first_at").alias("first_at"),
         F.max("latest.created_at").alias("last_at"),

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom.functions.ids import derived_id
@@ -19,14 +19,9 @@ VISIT_TIMEOUT = timedelta(minutes=30)
 _TICK_WEIGHT = 0.2
 
 
-def visit_id(start: Column | str) -> Column:
-    """The id of the row's visit that begins at ``start``."""
-    return derived_id(F.lit("visit"), *SESSION, F.unix_micros(start))
-
-
 def with_hourly_visits(events: DataFrame) -> DataFrame:
     """Set ``visit_id`` so that a visitor has one visit per UTC clock hour. Needs no shuffle."""
-    return events.withColumn("visit_id", visit_id(floor_time("created_at", HOUR)))
+    return events.withColumn("visit_id", _visit_id(floor_time("created_at", HOUR)))
 
 
 def with_gap_visits(events: DataFrame, gap: timedelta = VISIT_TIMEOUT) -> DataFrame:
@@ -43,6 +38,30 @@ def with_gap_visits(events: DataFrame, gap: timedelta = VISIT_TIMEOUT) -> DataFr
     return attach(slotted, visits, [*SESSION, "_slot"]).drop("_slot")
 
 
+def with_gap_visit_ids(
+    events: DataFrame, stored: DataFrame | None = None, gap: timedelta = VISIT_TIMEOUT
+) -> DataFrame:
+    """Set ``visit_id`` by the same rule. A visit that holds ``stored`` events keeps their id.
+
+    Stored ids are never changed, so events that bridge two stored visits join the earlier one.
+    """
+    slotted = events.drop("visit_id").withColumn("_slot", _slot("created_at", gap))
+    times = slotted.select(*SESSION, "created_at", F.lit(None).cast("string").alias("visit_id"))
+    if stored is not None:
+        times = times.unionByName(stored.select(*times.columns))
+    slots = times.groupBy(*SESSION, _slot("created_at", gap).alias("_slot")).agg(
+        F.min("created_at").alias("visit_start"),
+        F.max("created_at").alias("visit_end"),
+        F.min("visit_id").alias("visit_id"),
+    )
+    earliest = F.min_by("visit_id", F.when(F.isnotnull("visit_id"), F.col("_slot")))
+    known = earliest.over(Window.partitionBy(*SESSION, "visit_number"))
+    named = _chain_slots(slots, gap).select(
+        *SESSION, "_slot", F.coalesce(known, _visit_id("visit_start")).alias("visit_id")
+    )
+    return attach(slotted, named, [*SESSION, "_slot"])
+
+
 def merge_gap_visits(spans: DataFrame, gap: timedelta = VISIT_TIMEOUT) -> DataFrame:
     """Join each visitor's spans that lie at most ``gap`` apart.
 
@@ -86,6 +105,10 @@ def token_visits(events: DataFrame, lifetime: timedelta = VISIT_TIMEOUT) -> Data
     )
 
 
+def _visit_id(start: Column | str) -> Column:
+    return derived_id(F.lit("visit"), *SESSION, F.unix_micros(start))
+
+
 def _slot(instant: str, gap: timedelta) -> Column:
     return floor_div(F.unix_micros(instant), micros(gap))
 

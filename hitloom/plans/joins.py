@@ -23,8 +23,3 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 def keep_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys occur in ``others``, however often they repeat on either side."""
     return attach(rows, others.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
-
-
-def drop_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys do not occur in ``others``."""
-    return attach(rows, others.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)

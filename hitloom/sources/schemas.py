@@ -50,6 +50,11 @@ class Table:
     key: tuple[str, ...] = ()
     combine: Callable[[DataFrame], DataFrame] | None = None
 
+    @property
+    def plain_name(self) -> str:
+        """The file or folder in which the table is delivered as plain Parquet."""
+        return f"{self.name}.parquet"
+
     @property
     def columns(self) -> list[str]:
         """The names in the declared schema."""

@@ -12,7 +12,7 @@ whole, and nothing is ever overwritten or deleted.
 
 import json
 from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
@@ -59,11 +59,7 @@ class Store:
 
     def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """The rows of ``table``, or of some of its dates, with its split column."""
-        folders = [f for f in self._folders(table) if dates is None or _date_of(f) in dates]
-        rows = self._scan(table, folders)
-        if table.combine and len({_date_of(folder) for folder in folders}) < len(folders):
-            rows = table.with_split(table.combine(table.without_split(rows)))
-        return rows
+        return self._combined(table, self._folders(table, dates))
 
     def missing(self, table: Table, rows: DataFrame, dates: Dates | None = None) -> DataFrame:
         """The ``rows`` whose key ``table`` lacks; appending only these makes a rerun harmless.
@@ -73,7 +69,7 @@ class Store:
         if not self._folders(table):
             return rows
         dates = table.dates_of(rows) if dates is None else dates
-        stored = self._scan(table, [f for f in self._folders(table) if _date_of(f) in dates])
+        stored = self._scan(table, self._folders(table, dates))
         return rows.join(stored.select(*table.key), list(table.key), "left_anti")
 
     def commit(
@@ -92,22 +88,32 @@ class Store:
         rows touch, and ``replace`` starts the table afresh. ``batch`` records a stream's name and
         micro-batch number in the same step.
         """
-        modes = {self._append: append, self._insert: insert, self._merge: merge, self._write: replace}
+        additions = {self._append: append, self._insert: insert, self._merge: merge}
         writes = {}
-        for mode, given in modes.items():
+        for mode, given in (additions | {self._write: replace}).items():
             for table, rows in (given or {}).items():
                 if table.name in writes:
                     raise ValueError(f"A commit can write to {table.name} only once.")
+                if mode in additions and not self.has(table) and self.folder.exists(table.plain_name):
+                    raise ValueError(f"New rows would hide {table.plain_name}; store it here first.")
                 writes[table.name] = partial(mode, table, rows)
         entries = run_together(self.spark, list(writes.values()))
         self._publish(dict(zip(writes, entries, strict=True)), dict([batch]) if batch else {})
 
     def compact(self, table: Table, max_deliveries: int = 1) -> None:
-        """Rewrite the days or months of ``table`` that lie in more deliveries than that."""
-        counts = Counter(_date_of(folder) for folder in self._folders(table))
-        crowded = {day for day, count in counts.items() if count > max_deliveries}
+        """Merge a date's deliveries once more than that many have been merged equally often.
+
+        Large, old deliveries thus rest while small, new ones are merged among themselves.
+        """
+        alike = defaultdict(list)
+        for folder in self._folders(table):
+            alike[_merges_of(folder), _date_of(folder)].append(folder)
+        crowded = [f for folders in alike.values() if len(folders) > max_deliveries for f in folders]
         if crowded:
-            entry = self._write(table, self.read(table, crowded), self._outside(table, crowded))
+            merges = min(map(_merges_of, crowded))
+            chosen = {folder for folder in crowded if _merges_of(folder) == merges}
+            kept = [folder for folder in self._folders(table) if folder not in chosen]
+            entry = self._write(table, self._combined(table, chosen), kept, merges + 1)
             self._publish({table.name: entry}, {})
 
     def _append(self, table: Table, rows: DataFrame) -> dict:
@@ -121,14 +127,17 @@ class Store:
         if touched:
             stored = table.without_split(self.read(table, touched))
             rows = stored.unionByName(rows.select(*stored.columns))
-        return self._write(table, table.combine(rows), self._outside(table, touched))
+        kept = [folder for folder in self._folders(table) if _date_of(folder) not in touched]
+        return self._write(table, table.combine(rows), kept)
 
-    def _write(self, table: Table, rows: DataFrame, kept: Collection[str] = ()) -> dict:
+    def _write(
+        self, table: Table, rows: DataFrame, kept: Collection[str] = (), merges: int = 0
+    ) -> dict:
         """Write one delivery and return the table's entry in the next version."""
         rows = table.without_split(rows)
         if table.schema:
             rows = rows.to(StructType.fromDDL(table.schema))
-        delivery = f"delivery={uuid4().hex}"
+        delivery = f"delivery={merges}-{uuid4().hex}"
         target = f"{table.name}/{delivery}"
         if table.split:
             # Rebalancing gathers each date's rows, and spreads a large date over many tasks.
@@ -142,7 +151,13 @@ class Store:
             written = [delivery]
         return {"schema": rows.schema.jsonValue(), "folders": [*kept, *written]}
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _combined(self, table: Table, folders: Collection[str]) -> DataFrame:
+        rows = self._scan(table, folders)
+        if table.combine and len({_date_of(folder) for folder in folders}) < len(folders):
+            return table.with_split(table.combine(table.without_split(rows)))
+        return rows
+
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         if self.has(table):
             schema = StructType.fromJson(self._listing["tables"][table.name]["schema"])
         elif table.schema:
@@ -158,11 +173,9 @@ class Store:
         paths = [f"{base}/{folder}" for folder in folders]
         return reader.option("basePath", base).parquet(*paths).drop("delivery")
 
-    def _folders(self, table: Table) -> list[str]:
-        return self._listing["tables"][table.name]["folders"] if self.has(table) else []
-
-    def _outside(self, table: Table, dates: Dates) -> list[str]:
-        return [folder for folder in self._folders(table) if _date_of(folder) not in dates]
+    def _folders(self, table: Table, dates: Dates | None = None) -> list[str]:
+        listed = self._listing["tables"][table.name]["folders"] if self.has(table) else []
+        return [folder for folder in listed if dates is None or _date_of(folder) in dates]
 
     def _publish(self, tables: dict[str, dict], batches: dict[str, int]) -> None:
         listing = {
@@ -191,3 +204,7 @@ def _version_file(number: int) -> str:
 
 def _date_of(folder: str) -> date | None:
     return date.fromisoformat(folder.rpartition("=")[2]) if "/" in folder else None
+
+
+def _merges_of(folder: str) -> int:
+    return int(folder.removeprefix("delivery=").partition("-")[0])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitloom.plans.rules import RuleBook
 from hitloom.sources import schemas
 from hitloom.sources.schemas import Table
+from hitloom.sources.standard_rules import standard_rules
 from hitloom.sources.store import Store
 
 
@@ -25,7 +26,7 @@ class Tables:
         """The rows of ``table``."""
         if self._store.has(table):
             return self._store.read(table)
-        path = self._store.folder.path(f"{table.name}.parquet")
+        path = self._store.folder.path(table.plain_name)
         return self.spark.read.schema(table.schema).parquet(path)
 
     @cached_property
@@ -85,5 +86,7 @@ class Tables:
 
     @cached_property
     def rules(self) -> RuleBook:
-        """The rule lists for agents, channels, referrers and networks."""
-        return RuleBook(self.read(schemas.RULES))
+        """The rules for agents, channels, referrers and networks; the standard ones if absent."""
+        if self._store.has(schemas.RULES) or self._store.folder.exists(schemas.RULES.plain_name):
+            return RuleBook(self.read(schemas.RULES))
+        return RuleBook(standard_rules(self.spark))

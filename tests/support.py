@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -18,6 +19,22 @@ from hitloom.sources.schemas import Table
 Rows = DataFrame | pa.Table | Iterable[dict]
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def at(text: str) -> datetime:
     """A UTC instant from ISO text; a bare time is on Monday 2 March 2026."""
     return datetime.fromisoformat(text if "-" in text else f"2026-03-02 {text}").replace(tzinfo=UTC)
