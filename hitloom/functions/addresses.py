@@ -5,7 +5,10 @@ and 32. Keys of one family sort as their addresses do, so a range test is a stri
 can never match across families.
 """
 
-from pyspark.sql import Column
+import re
+from ipaddress import ip_network
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
@@ -14,6 +17,7 @@ _GROUP = r"\p{XDigit}{1,4}"
 _GROUPS = f"(?:{_GROUP}(?::{_GROUP}){{0,6}})?"
 # Eight groups, or at most seven around one double colon.
 _IPV6 = rf"^(?:{_GROUP}(?::{_GROUP}){{7}}|(?!(?::*+\p{{XDigit}}++){{8}}){_GROUPS}::{_GROUPS})\z"
+_CIDR = "([^/%]*)/([0-9]{1,3})"
 _MAPPED_PREFIX = "6" + "0" * 20 + "FFFF"
 # From :a:b:c:d:e:f:g:h: drop leading zeros, the first longest run of zeros, and the outer colons.
 _SHORTENINGS = (
@@ -50,8 +54,22 @@ def address_text(key: Column) -> Column:
     return F.when(key.startswith("4"), F.array_join(octets, ".")).otherwise(groups)
 
 
-def network_bounds(key: Column, prefix_bits: Column) -> tuple[Column, Column]:
-    """The first and last key of the network of ``key``; null if the prefix is too long."""
+def parse_network(cidr: str) -> tuple[str, str] | None:
+    """The first and last key of a network in CIDR notation; None if it is malformed."""
+    try:
+        network = ip_network(cidr if re.fullmatch(_CIDR, cidr) else "", strict=False)
+    except ValueError:
+        return None
+    return tuple(f"{network.version}{network[end].packed.hex().upper()}" for end in (0, -1))
+
+
+def with_network_bounds(rows: DataFrame, cidr: str) -> DataFrame:
+    """As :func:`parse_network` for a column: add ``first_key`` and ``last_key``, or nulls."""
+    key, prefix_bits = F.col("first_key"), F.col("_bits")
+    parts = {
+        "first_key": address_key(F.regexp_extract(cidr, rf"^{_CIDR}\z", 1)),
+        "_bits": F.regexp_extract(cidr, rf"^{_CIDR}\z", 2).try_cast("int"),
+    }
     width = F.length(key)
     kept = (prefix_bits / 4).cast("int") + 1
     span = F.pow(F.lit(2), 4 - prefix_bits % 4).cast("int")
@@ -62,7 +80,8 @@ def network_bounds(key: Column, prefix_bits: Column) -> tuple[Column, Column]:
         head = F.concat(F.left(key, kept), F.hex(split_digit))
         return F.when(prefix_bits <= 4 * (width - 1), F.rpad(head, width, filler))
 
-    return bound(lowest, "0"), bound(lowest + span - 1, "F")
+    bounds = {"first_key": bound(lowest, "0"), "last_key": bound(lowest + span - 1, "F")}
+    return rows.withColumns(parts).withColumns(bounds).drop("_bits")
 
 
 def _ipv4_key(address: Column) -> Column:

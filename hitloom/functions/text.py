@@ -25,7 +25,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether some condition holds; false when there are none."""
-    return reduce(or_, conditions, F.lit(False))
+    # A balanced tree, because Spark's optimizer recurses once per level of a long chain.
+    level = list(conditions) or [F.lit(False)]
+    while len(level) > 1:
+        level = [reduce(or_, level[start : start + 2]) for start in range(0, len(level), 2)]
+    return level[0]
 
 
 def holds(condition: Column) -> Column:

@@ -1,6 +1,7 @@
 """Time arithmetic that gives the same answer under any session time zone."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def days_around(days: Iterable[date], first: int, last: int) -> set[date]:
+    """All dates from ``first`` to ``last`` days after any of ``days``."""
+    return {day + timedelta(offset) for day in days for offset in range(first, last + 1)}
+
+
 def floor_time(instant: Column | str, span: timedelta) -> Column:
     """The start of the UTC clock second, minute or hour that holds ``instant``."""
     ticks = F.unix_micros(instant)

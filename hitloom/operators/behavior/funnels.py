@@ -82,7 +82,8 @@ def _match_steps(
         for name in filters:
             matches[name] &= F.array_contains("met", name)
     flags = [match.alias(name) for name, match in matches.items()]
-    return rows.select(*SESSION, F.unix_micros("created_at").alias("tick"), *flags)
+    flagged = rows.select(*SESSION, F.unix_micros("created_at").alias("tick"), *flags)
+    return flagged.where(any_of(map(F.col, steps)))
 
 
 def _count_steps(visitors: DataFrame, steps: int) -> DataFrame:

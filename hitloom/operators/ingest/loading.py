@@ -1,7 +1,6 @@
 """The whole way from raw hits to the event, property, revenue and session tables."""
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from hitloom.functions.ids import derived_id
 from hitloom.functions.json_values import member, number_of, parse_strict, text_of
 from hitloom.functions.text import cut_to_limits, non_empty
+from hitloom.functions.times import days_around
 from hitloom.model import CAMPAIGN_COLUMNS, SESSION, VITAL_COLUMNS, EventType
 from hitloom.operators.ingest import clients, identity, pages
 from hitloom.operators.ingest.flattening import flatten_properties
@@ -93,7 +93,7 @@ def screen_new_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> Da
         .otherwise("stored")
     )
     reason = F.coalesce("reject_reason", "outcome").alias("reason")
-    screened = materialize(
+    screened = (
         setup.rules.with_listed(hits, "block", "is_blocked")
         .withColumn("outcome", outcome)
         .select(
@@ -106,7 +106,7 @@ def screen_new_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> Da
             "unplaced_key",
         )
     )
-    return with_range_place(screened, setup.places) if setup.places else screened
+    return materialize(with_range_place(screened, setup.places) if setup.places else screened)
 
 
 def enrich_hits(hits: DataFrame, setup: IngestSetup) -> DataFrame:
@@ -171,8 +171,7 @@ def _neighbours(events: DataFrame, store: Store) -> DataFrame | None:
     """The stored events whose visits the new ``events`` might continue."""
     if not store.has(schemas.EVENTS):
         return None
-    days = schemas.EVENTS.dates_of(events)
-    nearby = store.read(schemas.EVENTS, {day + timedelta(n) for day in days for n in (-1, 0, 1)})
+    nearby = store.read(schemas.EVENTS, days_around(schemas.EVENTS.dates_of(events), -1, 1))
     return keep_matching(nearby, events, SESSION)
 
 

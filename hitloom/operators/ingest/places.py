@@ -1,5 +1,7 @@
 """Where a hit came from, by CDN headers or by address range."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from hitloom.operators.ingest.hits import header, payload, with_headers
 from hitloom.plans.joins import attach
 from hitloom.plans.ranges import RangeIndex
 from hitloom.plans.rules import RuleBook
-from hitloom.session import materialize
+from hitloom.session import materialize, run_together
 
 PLACE = ("country", "region", "city")
 
@@ -59,14 +61,15 @@ def with_stated_place(hits: DataFrame, rules: RuleBook) -> DataFrame:
 
 
 def with_range_place(hits: DataFrame, places: RangeIndex) -> DataFrame:
-    """Place the hits that no CDN did by their address. ``hits`` is read twice, so store it first."""
+    """Place the hits that no CDN did, by looking up each distinct address once."""
+    hits, _ = run_together(hits.sparkSession, [partial(materialize, hits), places.prepare])
     found = places.look_up(hits, "unplaced_key").select(
         "unplaced_key",
         F.lit("range").alias("_geo_source"),
         *[value.alias(f"_{name}") for name, value in _tidied("entry.place").items()],
     )
     merged = {name: F.coalesce(f"_{name}", name) for name in ("geo_source", *PLACE)}
-    joined = attach(hits, materialize(found), ["unplaced_key"], "left")
+    joined = attach(hits, found, ["unplaced_key"], "left")
     return joined.withColumns(merged).select(*hits.columns)
 
 

@@ -150,8 +150,9 @@ def enrich_geo(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     hits = clients.with_client_ip(distinct_hits(tables.raw_hits))
     stated = places.with_stated_place(hits, tables.rules)
-    stated = materialize(stated.select("hit_id", "geo_source", *places.PLACE, "unplaced_key"))
-    return places.with_range_place(stated, places.index_places(tables.ip_ranges)).drop("unplaced_key")
+    stated = stated.select("hit_id", "geo_source", *places.PLACE, "unplaced_key")
+    located = places.with_range_place(stated, places.index_places(tables.ip_ranges))
+    return located.drop("unplaced_key")
 
 
 def assign_session_ids(

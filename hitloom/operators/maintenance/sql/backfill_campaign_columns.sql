@@ -1,7 +1,7 @@
 WITH needy AS (
     SELECT DISTINCT event_id, website_id, url_query
     FROM website_event
-    WHERE COLUMNS('^utm_|clid$|^li_fat_id$') IS NULL
+    WHERE COLUMNS('^utm_|clk?id$|^li_fat_id$') IS NULL
 ), named AS (
     SELECT *, unnest(['utm_source', 'utm_medium', 'utm_campaign', 'utm_content', 'utm_term',
         'gclid', 'fbclid', 'msclkid', 'ttclid', 'li_fat_id', 'twclid']) AS name

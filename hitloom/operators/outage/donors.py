@@ -9,7 +9,7 @@ from hitloom.operators.outage.definition import BORDERS, Outage
 from hitloom.operators.outage.seasonality import hourly_calendar, lost_hours
 from hitloom.plans.draws import rank_by_draw
 from hitloom.plans.joins import attach
-from hitloom.session import materialize_all
+from hitloom.session import materialize, materialize_all
 
 LOST_HOUR = ("website_id", "hour_start")
 SLOT = (*LOST_HOUR, "slot")
@@ -40,7 +40,8 @@ def real_visits(events: DataFrame, outage: Outage) -> DataFrame:
             F.min("session_id").alias("session_id"),
         )
     )
-    return outage.with_calendar(visits, "first_at").select(*visits.columns, "day", "day_off", "band")
+    dated = outage.with_calendar(visits, "first_at")
+    return dated.select(*visits.columns, "day", "day_off", "band")
 
 
 def fill_slots(hours: DataFrame, visits: DataFrame) -> DataFrame:
@@ -54,10 +55,11 @@ def fill_slots(hours: DataFrame, visits: DataFrame) -> DataFrame:
     bands = visits.groupBy(*day_type).agg(F.collect_set("band").alias("bands"))
     distances = F.transform("bands", lambda band: F.array(F.abs(band - F.col("band")), band))
     sourced = hours.join(bands, day_type).withColumn("band", F.array_min(distances)[1])
+    sourced = materialize(sourced.drop("bands"))
 
     size, target = F.col("size"), F.col("target_events")
     chance = unit_draw("slot", "day", "hour_of_day", "visit_id")
-    candidates = attach(visits.drop("day", "session_id"), sourced.drop("bands"), [*day_type, "band"])
+    candidates = attach(visits.drop("day", "session_id"), sourced, [*day_type, "band"])
     drawn = rank_by_draw(
         candidates.withColumn("draw", F.pow(chance, 1 / F.pow(size, _SIZE_BIAS))),
         LOST_HOUR,

@@ -77,18 +77,20 @@ def audit(audited: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def roll_back(events: DataFrame, sessions: DataFrame, outage: Outage, store: Store) -> DataFrame:
-    """Publish both tables without the repair, and count what each repaired website lost and kept."""
+    """Publish both tables without the repair; count what each repaired website lost and kept."""
+
+    def check(draft: Store) -> None:
+        if draft.read(EVENTS).where(outage.is_imputed()).count():
+            raise RuntimeError(f"Events tagged {outage.tag!r} would remain after the rollback.")
+
     gaps, created_at = materialize(repaired_gaps(events, outage)), F.col("created_at")
     in_gap = holds((created_at > F.col("gap_start")) & (created_at < F.col("gap_end")))
     placed = sessions.join(gaps, list(SITE), "left")
-    store.commit(
-        replace={EVENTS: events.where(~outage.is_imputed()), SESSIONS: placed.where(~in_gap)}
-    )
-    kept = store.read(EVENTS)
-    if not kept.where(outage.is_imputed()).isEmpty():
-        raise RuntimeError(f"Events tagged {outage.tag!r} remain after the rollback.")
+    kept = {EVENTS: events.where(~outage.is_imputed()), SESSIONS: placed.where(~in_gap)}
+    store.commit(replace=kept, check=check)
 
-    parts = (events.where(outage.is_imputed()), kept, placed.where(in_gap), store.read(SESSIONS))
+    imputed = events.where(outage.is_imputed())
+    parts = (imputed, store.read(EVENTS), placed.where(in_gap), store.read(SESSIONS))
     ones = union_all(
         rows.select(*SITE, F.lit(1).alias(name))
         for name, rows in zip(_ROLLBACK_COUNTS, parts, strict=True)

@@ -16,6 +16,7 @@ from hitloom.plans.groups import Groups
 from hitloom.plans.joins import attach
 from hitloom.plans.quantiles import percentile, value_positions
 from hitloom.plans.ranking import top_k
+from hitloom.session import materialize
 
 EVENT_PROPERTY = ("website_id", "event_name", "data_key")
 SESSION_PROPERTY = ("website_id", "data_key")
@@ -95,7 +96,7 @@ def numeric_series(
 def numeric_stats(properties: DataFrame, keys: Sequence[str], time_zone: str = "UTC") -> DataFrame:
     """Count, exact sum, mean, exact median and range of each number, per local date and ``all``."""
     group = [*keys, "period"]
-    numbers = _numbers(properties)
+    numbers = materialize(_numbers(properties).select(*keys, "created_at", "value"))
     periods = F.array(local_date("created_at", time_zone).cast("string"), F.lit("all"))
     positions = value_positions(
         numbers.withColumn("period", F.explode(periods)), group, Groups(numbers, keys).walk

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.plans.scans import Running, count_of, window_scan
-from hitloom.session import shuffle_partitions
+from hitloom.session import materialize, shuffle_partitions
 
 
 def rank_by_draw(
@@ -27,7 +27,9 @@ def rank_by_draw(
     slices = shuffle_partitions(rows.sparkSession)
     rows = rows.withColumns({"_block": F.floor(F.col("draw") * slices), "_weight": F.lit(weight)})
 
-    totals = rows.groupBy(*block).agg(F.count("*").alias("_rows"), F.sum("_weight").alias("_weight"))
+    totals = rows.groupBy(*block).agg(
+        F.count("*").alias("_rows"), F.sum("_weight").alias("_weight")
+    )
     offsets = window_scan(
         totals,
         group,
@@ -40,8 +42,11 @@ def rank_by_draw(
         (F.col("_weight_through") - F.col("_weight")).alias("before"),
     )
     wanted = F.col("before") < F.col(quota) if quota else F.lit(True)
+    if quota:
+        # Once stored, the few wanted blocks have a known size and can filter before any shuffle.
+        offsets = materialize(offsets.where(wanted))
     scanned = window_scan(
-        rows.join(offsets.where(wanted), block),
+        rows.join(offsets, block),
         block,
         [F.desc("draw"), *ties],
         _rows_through=count_of(),

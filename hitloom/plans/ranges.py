@@ -5,8 +5,6 @@ addresses with that prefix, and at most 15 disjoint ranges are filed under any o
 looks up its own prefixes and tests the few ranges that it finds.
 """
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,27 +23,28 @@ class RangeIndex:
         """
         self._ranges = ranges
         self._max_broadcast_bytes = max_broadcast_bytes
+        self._filed: DataFrame | None = None
+        self._lengths: list[int] = []
+
+    def prepare(self) -> None:
+        """File and measure the ranges, unless that is done. They are broadcast only if small."""
+        if self._filed is None:
+            shared = F.regexp_extract(F.concat_ws(" ", "first_key", "last_key"), r"^(\w+)\w* \1", 1)
+            filed = materialize(self._ranges.withColumn("prefix", shared)).where("prefix != ''")
+            total_bytes = F.sum(F.octet_length(F.struct("*").cast("string")))
+            self._lengths, size = filed.agg(F.collect_set(F.length("prefix")), total_bytes).first()
+            self._filed = F.broadcast(filed) if (size or 0) <= self._max_broadcast_bytes else filed
 
     def look_up(self, rows: DataFrame, key: str) -> DataFrame:
         """Each distinct address in the column ``key`` with the least ``entry`` that holds it."""
-        filed, lengths = self._filed
+        self.prepare()
         address = F.col(key)
         return (
             rows.select(key)
             .distinct()
-            .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-            .join(filed, F.left(address, "length") == F.col("prefix"))
+            .withColumn("length", F.explode(F.lit(self._lengths).cast("array<int>")))
+            .join(self._filed, F.left(address, "length") == F.col("prefix"))
             .where(address.between(F.col("first_key"), F.col("last_key")))
             .groupBy(key)
             .agg(F.min("entry").alias("entry"))
         )
-
-    @cached_property
-    def _filed(self) -> tuple[DataFrame, list[int]]:
-        """The ranges with their ``prefix``, broadcast only if small, and the prefix lengths."""
-        shared = F.regexp_extract(F.concat_ws(" ", "first_key", "last_key"), r"^(\w+)\w* \1", 1)
-        filed = materialize(self._ranges.withColumn("prefix", shared)).where("prefix != ''")
-        lengths, size = filed.agg(
-            F.collect_set(F.length("prefix")), F.sum(F.octet_length(F.struct("*").cast("string")))
-        ).first()
-        return F.broadcast(filed) if (size or 0) <= self._max_broadcast_bytes else filed, lengths

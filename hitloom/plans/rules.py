@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hitloom.functions.addresses import address_key, network_bounds
+from hitloom.functions.addresses import parse_network, with_network_bounds
 from hitloom.functions.text import any_of, holds
 from hitloom.plans.joins import attach
 from hitloom.plans.ranges import RangeIndex
@@ -69,14 +69,13 @@ class RuleBook:
         return rows.withColumns(lowered).withColumn(into, F.get(winners, position)).drop(*lowered)
 
     def with_listed(self, rows: DataFrame, kind: str, into: str) -> DataFrame:
-        """Add ``into``: whether ``ip`` is a pattern of ``kind``, or ``ip_key`` is in its network."""
+        """Add ``into``: whether ``ip`` is a pattern of ``kind`` or ``ip_key`` is in its network."""
         if self._network_rules is None:
-            return _join_listed(rows, self._networks.where(F.col("kind") == kind), into)
-        rules = [rule for rule in self._network_rules if rule.kind == kind]
-        key = F.col("ip_key")
-        inside = any_of(key.between(rule.first_key, rule.last_key) for rule in rules if rule.first_key)
-        named = F.col("ip").isin([rule.pattern for rule in rules])
-        return rows.withColumn(into, holds(named | inside))
+            return _join_listed(rows, self._rules.where(F.col("kind") == kind), into)
+        patterns = [rule.pattern for rule in self._network_rules if rule.kind == kind]
+        key, networks = F.col("ip_key"), filter(None, map(parse_network, patterns))
+        inside = any_of(key.between(first, last) for first, last in networks)
+        return rows.withColumn(into, holds(F.col("ip").isin(patterns) | inside))
 
     @cached_property
     def _text_rules(self) -> list[Row] | None:
@@ -84,20 +83,7 @@ class RuleBook:
 
     @cached_property
     def _network_rules(self) -> list[Row] | None:
-        return self._fetch(self._networks)
-
-    @cached_property
-    def _networks(self) -> DataFrame:
-        """The address rules with the keys that bound them; these are null unless a valid CIDR."""
-        cidr = r"^([^/]*)/([0-9]{1,3})\z"
-        parsed = self._rules.where(F.col("kind").isin(*_NETWORK_KINDS)).withColumns(
-            {
-                "base": address_key(F.regexp_extract("pattern", cidr, 1)),
-                "bits": F.regexp_extract("pattern", cidr, 2).try_cast("int"),
-            }
-        )
-        first, last = network_bounds(F.col("base"), F.col("bits"))
-        return parsed.withColumns({"first_key": first, "last_key": last})
+        return self._fetch(self._rules.where(F.col("kind").isin(*_NETWORK_KINDS)))
 
     def _fetch(self, rules: DataFrame) -> list[Row] | None:
         """The rules in order, or None if there are too many to compile."""
@@ -115,7 +101,8 @@ def _join_match(
         searches = [(rules, texts)]
     text = F.col("_text")
     starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
-    grams = F.transform(starts, lambda i: F.array(*[text.substr(i, F.lit(n)) for n in range(_GRAM + 1)]))
+    lengths = [F.lit(length) for length in range(_GRAM + 1)]
+    grams = F.transform(starts, lambda start: F.array(*[text.substr(start, n) for n in lengths]))
 
     for step, (candidates, searched) in enumerate(searches):
         patterns = candidates.select(
@@ -141,7 +128,8 @@ def _join_match(
 
 def _join_listed(rows: DataFrame, networks: DataFrame, into: str) -> DataFrame:
     named = networks.select(F.col("pattern").alias("ip"), F.lit(True).alias("_named")).distinct()
-    ranges = networks.select("first_key", "last_key", F.struct("rule_id").alias("entry"))
+    bounded = with_network_bounds(networks, "pattern")
+    ranges = bounded.select("first_key", "last_key", F.struct("rule_id").alias("entry"))
     inside = RangeIndex(ranges).look_up(rows, "ip_key").withColumnRenamed("entry", "_network")
     rows = attach(attach(rows, named, ["ip"], "left"), inside, ["ip_key"], "left")
     listed = F.col("_named").isNotNull() | F.col("_network").isNotNull()

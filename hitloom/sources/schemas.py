@@ -13,12 +13,12 @@ from hitloom.functions.times import time_bucket
 from hitloom.model import CAMPAIGN_COLUMNS, SESSION, VISITOR_COLUMNS
 from hitloom.plans.ranking import first_per
 
-_FIRST_FOLDER, _LAST_FOLDER = date(1900, 1, 1), date(9999, 1, 1)
+FIRST_FOLDER, LAST_FOLDER = date(1900, 1, 1), date(9999, 1, 1)
 
 
 @dataclass(frozen=True)
 class Split:
-    """A folder per UTC day or month of a time column."""
+    """A folder per UTC day or month of ``time``, a column or an SQL expression."""
 
     name: str
     time: str
@@ -27,10 +27,14 @@ class Split:
     def value(self) -> Column:
         """The first date of the folder that a row belongs in.
 
-        Times from broken clocks that lie outside the calendar share its first or last folder.
+        Rows without a time share the first folder, and times from broken clocks the first or last.
         """
-        bucket = time_bucket(self.time, self.unit)
-        return F.least(F.greatest(bucket, F.lit(_FIRST_FOLDER)), F.lit(_LAST_FOLDER))
+        bucket = time_bucket(F.expr(self.time), self.unit)
+        return F.least(F.greatest(bucket, F.lit(FIRST_FOLDER)), F.lit(LAST_FOLDER))
+
+    def dates_of(self, rows: DataFrame) -> set[date]:
+        """Find the folders that ``rows`` belong in; the calendar bounds their number."""
+        return {day for (day,) in rows.select(self.value()).distinct().collect()}
 
 
 @dataclass(frozen=True)
@@ -69,10 +73,8 @@ class Table:
         return rows.drop(self.split.name) if self.split else rows
 
     def dates_of(self, rows: DataFrame) -> set[date | None]:
-        """Find the folders that ``rows`` belong in; the calendar bounds their number."""
-        if self.split is None:
-            return {None}
-        return {day for (day,) in rows.select(self.split.value()).distinct().collect()}
+        """Find the days or months that ``rows`` belong in."""
+        return self.split.dates_of(rows) if self.split else {None}
 
 
 def latest_writes(writes: DataFrame) -> DataFrame:

@@ -13,9 +13,12 @@ whole, and nothing is ever overwritten or deleted.
 import json
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from copy import copy
 from datetime import date
 from functools import partial
+from itertools import chain
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,25 +83,30 @@ class Store:
         merge: Writes | None = None,
         replace: Writes | None = None,
         batch: tuple[str, int] | None = None,
+        check: Callable[[Self], None] | None = None,
     ) -> None:
         """Write to several tables and publish the result as one new version.
 
         ``append`` adds rows and leaves combining them with older ones to readers. ``insert`` adds
         only rows whose key is new. ``merge`` combines and rewrites just the days or months that its
         rows touch, and ``replace`` starts the table afresh. ``batch`` records a stream's name and
-        micro-batch number in the same step.
+        micro-batch number in the same step. ``check`` sees the new version first and may raise.
         """
-        additions = {self._append: append, self._insert: insert, self._merge: merge}
+        for table in chain(append or (), insert or (), merge or ()):
+            if not self.has(table) and self.folder.exists(table.plain_name):
+                raise ValueError(f"New rows would hide {table.plain_name}; store it here first.")
+        modes = (self._append, self._insert, self._merge, self._write)
         writes = {}
-        for mode, given in (additions | {self._write: replace}).items():
+        for mode, given in zip(modes, (append, insert, merge, replace), strict=True):
             for table, rows in (given or {}).items():
                 if table.name in writes:
                     raise ValueError(f"A commit can write to {table.name} only once.")
-                if mode in additions and not self.has(table) and self.folder.exists(table.plain_name):
-                    raise ValueError(f"New rows would hide {table.plain_name}; store it here first.")
                 writes[table.name] = partial(mode, table, rows)
         entries = run_together(self.spark, list(writes.values()))
-        self._publish(dict(zip(writes, entries, strict=True)), dict([batch]) if batch else {})
+        draft = self._draft(dict(zip(writes, entries, strict=True)), batch)
+        if check:
+            check(draft)
+        self._publish(draft)
 
     def compact(self, table: Table, max_deliveries: int = 1) -> None:
         """Merge a date's deliveries once more than that many have been merged equally often.
@@ -108,13 +116,13 @@ class Store:
         alike = defaultdict(list)
         for folder in self._folders(table):
             alike[_merges_of(folder), _date_of(folder)].append(folder)
-        crowded = [f for folders in alike.values() if len(folders) > max_deliveries for f in folders]
+        crowded = list(chain(*(found for found in alike.values() if len(found) > max_deliveries)))
         if crowded:
             merges = min(map(_merges_of, crowded))
             chosen = {folder for folder in crowded if _merges_of(folder) == merges}
             kept = [folder for folder in self._folders(table) if folder not in chosen]
             entry = self._write(table, self._combined(table, chosen), kept, merges + 1)
-            self._publish({table.name: entry}, {})
+            self._publish(self._draft({table.name: entry}))
 
     def _append(self, table: Table, rows: DataFrame) -> dict:
         return self._write(table, rows, kept=self._folders(table))
@@ -140,8 +148,10 @@ class Store:
         delivery = f"delivery={merges}-{uuid4().hex}"
         target = f"{table.name}/{delivery}"
         if table.split:
-            # Rebalancing gathers each date's rows, and spreads a large date over many tasks.
-            by_date = table.with_split(rows).hint("rebalance", table.split.name)
+            by_date = table.with_split(rows)
+            if table.split.unit == "day":
+                # Otherwise each task would write a file per day. A large day still gets many tasks.
+                by_date = by_date.hint("rebalance", table.split.name)
             ordered = by_date.sortWithinPartitions(table.split.name, *table.order)
             ordered.write.partitionBy(table.split.name).parquet(self.folder.path(target))
             written = [f"{delivery}/{name}" for name in self.folder.children(target) if "=" in name]
@@ -167,7 +177,7 @@ class Store:
         if table.split:
             schema.add(table.split.name, DateType())
         if not folders:
-            return self.spark.read.schema(schema).parquet()
+            return self.spark.read.schema(schema).parquet().limit(0)
         base = self.folder.path(table.name)
         reader = self.spark.read.schema(schema.add("delivery", StringType()))
         paths = [f"{base}/{folder}" for folder in folders]
@@ -177,13 +187,17 @@ class Store:
         listed = self._listing["tables"][table.name]["folders"] if self.has(table) else []
         return [folder for folder in listed if dates is None or _date_of(folder) in dates]
 
-    def _publish(self, tables: dict[str, dict], batches: dict[str, int]) -> None:
-        listing = {
+    def _draft(self, tables: dict[str, dict], batch: tuple[str, int] | None = None) -> Self:
+        draft = copy(self)
+        draft._listing = {
             "tables": self._listing["tables"] | tables,
-            "batches": self._listing["batches"] | batches,
+            "batches": self._listing["batches"] | dict([batch] if batch else []),
         }
-        self.folder.publish_text(_version_file(self.version + 1), json.dumps(listing))
-        self._listing = listing
+        return draft
+
+    def _publish(self, draft: Self) -> None:
+        self.folder.publish_text(_version_file(self.version + 1), json.dumps(draft._listing))
+        self._listing = draft._listing
         self.version += 1
 
     def _newest_version(self) -> int:

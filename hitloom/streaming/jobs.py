@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hitloom.session import configure
 from hitloom.sources.store import Store, Writes
 
 
@@ -28,11 +27,13 @@ class StreamJob:
         ``trigger`` is as in ``DataStreamWriter.trigger``; by default the query stops once it has
         caught up.
         """
-        configure(stream.sparkSession)
+        store, progress = Store(stream.sparkSession, root), f"_progress/{self.name}"
+        if store.last_batch(self.name) >= 0 and not store.folder.exists(progress):
+            raise RuntimeError(f"{progress} is lost; new batches would be taken for old ones.")
         return (
             stream.select(*self.columns)
             .writeStream.foreachBatch(lambda batch, number: self.apply(batch, number, root))
-            .option("checkpointLocation", f"{root.rstrip('/')}/_progress/{self.name}")
+            .option("checkpointLocation", store.folder.path(progress))
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )

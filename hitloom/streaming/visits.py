@@ -1,43 +1,45 @@
 """Streams into visit tables, where a late event can extend, join or re-cut stored visits.
 
-A batch takes back the visits that it may change, by appending them with negative counts, and
-appends their new form. Rows that cancel out vanish when the table is read or compacted.
+A batch takes back the visits that it changes, by appending them with negative counts, and appends
+their new form. Rows that cancel out vanish when the table is read or compacted.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.events import is_view
+from hitloom.functions.times import days_around
 from hitloom.model import EVENT_ORDER, SESSION
 from hitloom.operators.visitors.visits import merge_gap_visits, token_visits
 from hitloom.plans.joins import keep_matching
+from hitloom.plans.ranking import drop_copies
 from hitloom.plans.reshape import add_up
 from hitloom.session import materialize
-from hitloom.sources.schemas import BY_EVENT_DATE, Split, Table
-from hitloom.sources.store import Store, Writes
+from hitloom.sources.schemas import BY_EVENT_DATE, FIRST_FOLDER, Split, Table
+from hitloom.sources.store import Dates, Store, Writes
 from hitloom.streaming.jobs import StreamJob
 
-_DAY = timedelta(days=1)
 _VISITOR = "website_id string, session_id string"
 _GAP_COUNTS = ("events", "views")
+# A visit is found by the day it ends. The rare ones of over a day share a folder that is always read.
+_END_UNLESS_LONG = "IF(unix_seconds(visit_end) - unix_seconds(visit_start) < 86400, visit_end, NULL)"
 
 
 def _net(rows: DataFrame, counts: Sequence[str] = ("events",)) -> DataFrame:
     return add_up(rows, counts).where(F.col("events") != 0)
 
 
-def _difference(after: DataFrame, before: DataFrame, counts: Sequence[str]) -> DataFrame:
-    return after.unionByName(before.withColumns({name: -F.col(name) for name in counts}))
+def _negated(rows: DataFrame, counts: Sequence[str] = ("events",)) -> DataFrame:
+    return rows.withColumns({name: -F.col(name) for name in counts})
 
 
 GAP_VISITS = Table(
     "gap_visit",
     f"{_VISITOR}, visit_start timestamp, visit_end timestamp, events bigint, views bigint",
-    Split("end_date", "visit_end", "day"),
+    Split("end_date", _END_UNLESS_LONG, "day"),
     combine=partial(_net, counts=_GAP_COUNTS),
 )
 TOKEN_VISITS = Table(
@@ -46,20 +48,21 @@ TOKEN_VISITS = Table(
     Split("visit_month", "visit_hour", "month"),
     combine=_net,
 )
-_GAP_EVENTS = Table(
+_SEEN_EVENTS = Table(
     "gap_visit_event", "event_id string, created_at timestamp", BY_EVENT_DATE, key=("event_id",)
 )
-_TOKEN_EVENTS = Table(
+_ANCHORED_EVENTS = Table(
     "token_visit_event",
-    f"{_VISITOR}, event_id string, created_at timestamp, visit_hour timestamp, events bigint",
-    Split("visit_date", "visit_hour", "day"),
+    f"""{_VISITOR}, event_id string, created_at timestamp, anchor_at timestamp,
+    visit_hour timestamp, events bigint""",
+    Split("anchor_date", "anchor_at", "day"),
     combine=_net,
 )
 
 
 def _gap_changes(batch: DataFrame, store: Store) -> Writes:
-    touched = _GAP_EVENTS.dates_of(batch)
-    fresh = store.missing(_GAP_EVENTS, batch.dropDuplicates(["event_id"]), touched)
+    touched = BY_EVENT_DATE.dates_of(batch)
+    fresh = store.missing(_SEEN_EVENTS, drop_copies(batch, "event_id"), touched)
     singles = fresh.select(
         *SESSION,
         F.col("created_at").alias("visit_start"),
@@ -67,37 +70,37 @@ def _gap_changes(batch: DataFrame, store: Store) -> Writes:
         F.lit(1).alias("events"),
         is_view().cast("int").alias("views"),
     )
-    nearby = store.read(GAP_VISITS, _within_reach(touched, store.dates(_GAP_EVENTS)))
-    before = keep_matching(GAP_VISITS.without_split(nearby), batch, SESSION)
+    before = _stored(GAP_VISITS, days_around(touched, -1, 2) | {FIRST_FOLDER}, batch, store)
     after = merge_gap_visits(before.unionByName(singles))
-    return {_GAP_EVENTS: fresh, GAP_VISITS: GAP_VISITS.combine(_difference(after, before, _GAP_COUNTS))}
+    changes = _net(after.unionByName(_negated(before, _GAP_COUNTS)), _GAP_COUNTS)
+    return {_SEEN_EVENTS: fresh, GAP_VISITS: changes}
 
 
 def _token_changes(batch: DataFrame, store: Store) -> Writes:
-    dates = _within_reach(_GAP_EVENTS.dates_of(batch), store.dates(_TOKEN_EVENTS))
-    nearby = _TOKEN_EVENTS.without_split(store.read(_TOKEN_EVENTS, dates))
-    before = keep_matching(nearby, batch, SESSION)
-    assigned = token_visits(before.select(*batch.columns).unionByName(batch))
-    after = assigned.drop("anchor_at").withColumn("events", F.lit(1))
-    moves = materialize(_difference(after, before, ["events"]))
+    """Re-cut the days around the batch, and further ones for as long as anchors keep moving."""
+    dates, ahead = days_around(BY_EVENT_DATE.dates_of(batch), -1, 1), 1
+    while True:
+        before = _stored(_ANCHORED_EVENTS, dates, batch, store)
+        after = token_visits(before.select(*batch.columns).unionByName(batch))
+        moves = materialize(after.withColumn("events", F.lit(1)).unionByName(_negated(before)))
+        unread = (store.dates(_ANCHORED_EVENTS) - dates) & days_around(dates, 1, 1)
+        moved = _ANCHORED_EVENTS.dates_of(_net(moves)) if unread else set()
+        if unread.isdisjoint(days_around(moved, 1, 1)):
+            break
+        ahead *= 2
+        dates |= days_around(moved, 1, ahead)
+
     visits = moves.groupBy(*SESSION, "visit_hour", F.col("events").alias("sign")).agg(
         F.min("created_at").alias("first_at"),
         F.max("created_at").alias("last_at"),
         F.sum("events").alias("events"),
     )
-    return {_TOKEN_EVENTS: _net(moves), TOKEN_VISITS: _net(visits.drop("sign"))}
-
+    return {_ANCHORED_EVENTS: _net(moves), TOKEN_VISITS: _net(visits.drop("sign"))}
 
-def _within_reach(touched: set[date], stored: set[date]) -> set[date]:
-    """The dates whose visits can be changed by new events on the ``touched`` dates.
 
-    A change reaches back less than a day. It travels forwards, but not across a day without rows.
-    """
-    reach = touched | {day - _DAY for day in touched}
-    for day in sorted(stored):
-        if day - _DAY in reach:
-            reach.add(day)
-    return reach
+def _stored(table: Table, dates: Dates, batch: DataFrame, store: Store) -> DataFrame:
+    """The rows that ``table`` has on those dates for the visitors in ``batch``."""
+    return keep_matching(table.without_split(store.read(table, dates)), batch, SESSION)
 
 
 GAP_JOB = StreamJob(GAP_VISITS.name, (*SESSION, *EVENT_ORDER, "event_type"), _gap_changes)

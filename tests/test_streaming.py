@@ -3,8 +3,10 @@
 import random
 from dataclasses import replace
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from hitloom.catalog import sql_statement
 from hitloom.sources.schemas import EVENTS
@@ -53,14 +55,23 @@ def test_late_and_repeated_events_across_restarts(spark, tmp_path, name):
     assert_same_rows(Store(spark, root).read(table).select(*expected.column_names), expected)
 
 
-def test_a_batch_that_was_published_but_not_acknowledged_is_skipped(spark, tmp_path):
-    rows, root = [event("10:00"), event("10:00")], str(tmp_path / "out")
-    counts.MINUTE_JOB.apply(frame(spark, EVENTS, rows), 0, root)
-    write_table(tmp_path / "inbox", EVENTS, rows)
-    counts.MINUTE_JOB.start(read_stream(spark, tmp_path / "inbox"), root).awaitTermination()
+def test_a_batch_that_was_published_before_a_crash_is_skipped(spark, tmp_path, monkeypatch):
+    write_table(tmp_path / "inbox", EVENTS, [event("10:00"), event("10:00")])
+    stream, root = read_stream(spark, tmp_path / "inbox"), str(tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Store, "compact", Mock(side_effect=OSError("made to fail")))
+        counts.MINUTE_JOB.start(stream, root).awaitTermination()
+    counts.MINUTE_JOB.start(stream, root).awaitTermination()
     assert values(Store(spark, root).read(counts.MINUTE_SERIES), "views", "visitors") == [(2, 1)]
 
 
+def test_a_stream_whose_progress_is_lost_does_not_start(spark, tmp_path):
+    write_table(tmp_path / "inbox", EVENTS, [event("11:00")])
+    counts.MINUTE_JOB.apply(frame(spark, EVENTS, [event("10:00")]), 0, str(tmp_path))
+    with pytest.raises(RuntimeError, match="lost"):
+        counts.MINUTE_JOB.start(read_stream(spark, tmp_path / "inbox"), str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("aggregate", "name"),
     [
