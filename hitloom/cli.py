@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> ArgumentParser:
     queries = ready_made_queries()
-    listing = [f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in queries.items()]
+    listing = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in queries.items()]
     parser = ArgumentParser(
         "hitloom",
         description="Run a web analytics job or report on Spark.",
@@ -80,7 +80,8 @@ def _settings(query: Callable, options: Namespace) -> dict[str, object]:
             changed = {field: given.pop(field) for field in fields if field in given}
             given[name] = replace(parameters[name].default, **changed)
     if "scope" in given:
-        given["scope"] = given["scope"].where(*[Filter(*parts) for parts in given.pop("filter", ())])
+        filters = [Filter(*parts) for parts in given.pop("filter", ())]
+        given["scope"] = given["scope"].where(*filters)
     if unused := sorted(given.keys() - parameters.keys()):
         raise ValueError(f"{query.__name__} takes no {', '.join(unused)}")
     return given

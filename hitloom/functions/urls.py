@@ -58,9 +58,9 @@ def resolve_path(path: Column) -> Column:
     relative = F.regexp_replace(path, "^/", "")
     # A final dot segment names a folder, so the result has to end in a slash.
     segments = F.split(F.regexp_replace(relative, r"(^|/)\.\.?\z", "$0/"), "/")
-    return F.when(path.rlike(r"(^|/)\.\.?(/|\z)"), F.aggregate(segments, F.lit(""), step)).otherwise(
-        F.concat(F.lit("/"), relative)
-    )
+    has_dots = path.rlike(r"(^|/)\.\.?(/|\z)")
+    walked = F.aggregate(segments, F.lit(""), step)
+    return F.when(has_dots, walked).otherwise(F.concat(F.lit("/"), relative))
 
 
 def decode_component(text: Column) -> Column:

@@ -1,6 +1,7 @@
 WITH converted AS (
     SELECT *, min(created_at) OVER visitor AS first_at,
-        max(created_at) FILTER (event_type = 2 AND event_name = 'order_paid') OVER visitor AS paid_at
+        max(created_at) FILTER (event_type = 2 AND event_name = 'order_paid')
+            OVER visitor AS paid_at
     FROM website_event
     WINDOW visitor AS (PARTITION BY website_id, session_id)
     QUALIFY paid_at IS NOT NULL

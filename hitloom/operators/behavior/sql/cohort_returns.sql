@@ -1,6 +1,9 @@
 -- Retention from the enclosing query's `dated` events; `joins` marks those that form cohorts.
 WITH members AS (
-    SELECT website_id, session_id, min(local_date) AS cohort_date FROM dated WHERE joins GROUP BY ALL
+    SELECT website_id, session_id, min(local_date) AS cohort_date
+    FROM dated
+    WHERE joins
+    GROUP BY ALL
 ), sizes AS (
     SELECT website_id, cohort_date, count(*) AS visitors FROM members GROUP BY ALL
 )

@@ -59,6 +59,8 @@ def _read_events(elements: DataFrame) -> DataFrame:
     navigates = is_custom & (tag == "url-change")
     clicks = is_change & (source == _POINTER) & (number("data.type") == _CLICK)
     scrolls = is_custom & (tag == "scroll-progress") & is_filled(member(event, "data.payload"))
+    depth = round_half_up(clamp(number("data.payload.scrollPct"), 0, 100))
+    next_page = F.coalesce(page(is_meta, "data.href"), page(navigates, "data.payload.url"))
 
     headings = {
         "kind": number("type"),
@@ -69,11 +71,11 @@ def _read_events(elements: DataFrame) -> DataFrame:
         "event_type": F.when(clicks, SampleType.CLICK).when(scrolls, SampleType.SCROLL),
         "x": pixels(clicks, "data.x"),
         "y": pixels(clicks, "data.y"),
-        "scroll_pct": F.when(scrolls, round_half_up(clamp(number("data.payload.scrollPct"), 0, 100))),
+        "scroll_pct": F.when(scrolls, depth),
         "own_url_path": page(scrolls, "data.payload.url"),
         "own_viewport_w": pixels(scrolls, "data.payload.viewportW"),
         "own_viewport_h": pixels(scrolls, "data.payload.viewportH"),
-        "sets_url_path": F.coalesce(page(is_meta, "data.href"), page(navigates, "data.payload.url")),
+        "sets_url_path": next_page,
         "sets_viewport_w": pixels(resizes, "data.width"),
         "sets_viewport_h": pixels(resizes, "data.height"),
     }

@@ -28,7 +28,7 @@ _MODES = {"click": (SampleType.CLICK, POSITION), "scroll": (SampleType.SCROLL, (
 
 
 def select_samples(samples: DataFrame, events: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
-    """The samples of a scope. Path filters test the sample; others choose visits by their events."""
+    """A scope's samples. Path filters test the sample; others choose visits by their events."""
     on_path = tuple(item for item in scope.segment.filters if item.column == "url_path")
     others = tuple(item for item in scope.segment.filters if item not in on_path)
     visits = replace(scope, segment=replace(scope.segment, filters=others))
@@ -89,7 +89,7 @@ def normalized_clicks(samples: DataFrame) -> DataFrame:
 
 
 def scroll_depths(samples: DataFrame) -> DataFrame:
-    """Visits per page, deepest tenth reached, and the visit's most frequent page and screen size."""
+    """Visits per page, deepest tenth reached, and the visit's usual page and screen size."""
     depth = floor_div(clamp(F.max("scroll_pct"), 0, 100), _BAND) * _BAND
     return (
         _usable(samples, "scroll")

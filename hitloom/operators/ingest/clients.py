@@ -37,14 +37,13 @@ def with_client_ip(hits: DataFrame, trusted_header: str | None = None) -> DataFr
     passed_on = F.coalesce(*[_address_in(name.lower(), non_empty(header(name))) for name in names])
     stated, ip, key = non_empty(payload("ip")), F.col("ip"), F.col("ip_key")
     is_stated = stated.isNotNull()
+    respelled = F.when(~is_stated & ip.contains(":"), address_text(key))
     return (
         with_headers(hits)
         .withColumn("ip", F.coalesce(stated, strip_port(passed_on)))
         .withColumn("ip_key", address_key(ip))
         .withColumn("ip_key", F.when(is_stated, key).otherwise(unmap(key)))
-        .withColumn(
-            "ip", F.coalesce(F.when(~is_stated & ip.contains(":"), address_text(key)), non_empty(ip))
-        )
+        .withColumn("ip", F.coalesce(respelled, non_empty(ip)))
     )
 
 

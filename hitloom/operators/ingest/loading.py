@@ -123,8 +123,10 @@ def enrich_hits(hits: DataFrame, setup: IngestSetup) -> DataFrame:
 
     is_event, is_measurement = F.col("type") == "event", F.col("type") == "performance"
     name = F.when(is_event, non_empty(payload("name")))
-    kind_of_event = (
-        F.when(payload("link").isNotNull(), EventType.LINK)
+    event_type = (
+        F.when(is_measurement, EventType.PERFORMANCE)
+        .when(~is_event, None)
+        .when(payload("link").isNotNull(), EventType.LINK)
         .when(payload("pixel").isNotNull(), EventType.PIXEL)
         .when(name.isNotNull(), EventType.CUSTOM)
         .otherwise(EventType.PAGE_VIEW)
@@ -133,7 +135,7 @@ def enrich_hits(hits: DataFrame, setup: IngestSetup) -> DataFrame:
     return hits.withColumns(
         {
             "event_id": derived_id(F.lit("event"), "hit_id", F.unix_micros("received_at")),
-            "event_type": F.when(is_measurement, EventType.PERFORMANCE).when(is_event, kind_of_event),
+            "event_type": event_type,
             "url_path": F.when(is_event | is_measurement, F.col("url_path")),
             **{column: F.when(is_event, F.col(column)) for column in navigation},
             **{vital: F.when(is_measurement, payload(vital)) for vital in VITAL_COLUMNS},

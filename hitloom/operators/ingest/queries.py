@@ -101,7 +101,8 @@ def ingest_replay_chunks(
     posts = materialize(recorder.recording_chunks(tables.requests, tables.sources, tables.rules))
     chunks = posts.where(F.isnull("reason"))
     Store(spark, output).commit(insert={schemas.REPLAYS: chunks, REFUSED_REQUESTS: _refused(posts)})
-    return chunks.select("request_id", *VISIT, "chunk_index", "event_count", "started_at", "ended_at")
+    summary = ("chunk_index", "event_count", "started_at", "ended_at")
+    return chunks.select("request_id", *VISIT, *summary)
 
 
 def ingest_heatmap_samples(

@@ -100,7 +100,7 @@ def resolve_slugs(requests: DataFrame, sources: DataFrame, rules: RuleBook) -> D
     route, stored = F.col("route"), F.col("outcome") == "stored"
     is_kind = {kind: route.startswith(prefix) for kind, prefix in SLUG_ROUTES.items()}
     distinct = drop_copies(requests.where(any_of(is_kind.values())), "request_id")
-    named = with_headers(distinct.select("request_id", "received_at", "route", "headers")).withColumns(
+    named = with_headers(distinct.drop("body")).withColumns(
         {
             "kind": F.coalesce(*[F.when(matches, kind) for kind, matches in is_kind.items()]),
             "slug": F.regexp_extract(route, r"^/./([^?]*)", 1),

@@ -7,7 +7,8 @@ WITH requests AS (
     SELECT *,
         (SELECT min(source_id) FROM traffic_source
             WHERE kind = r.kind AND slug = r.slug AND deleted_at IS NULL) AS source_id,
-        EXISTS (FROM match_rule WHERE kind = 'bot' AND contains(lower(agent), lower(pattern))) AS bot
+        EXISTS (FROM match_rule WHERE kind = 'bot' AND contains(lower(agent), lower(pattern)))
+            AS bot
     FROM requests r
 )
 SELECT request_id, kind, slug, source_id,

@@ -95,7 +95,8 @@ def entry_exit_from_rollup(
         return visits.where("chosen")
 
     _check(rollup, scope)
-    return rank_visit_ends(select_hours(rollup, scope.unfiltered).where(is_view()), visits_of, limit)
+    views = select_hours(rollup, scope.unfiltered).where(is_view())
+    return rank_visit_ends(views, visits_of, limit)
 
 
 def weekly_traffic_from_rollup(rollup: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
@@ -109,7 +110,8 @@ def event_series_from_rollup(
     """Occurrences per event name and local ``bucket``, optionally of the top ``names`` only."""
     _check(rollup, scope, unit)
     hours = select_hours(rollup, scope.unfiltered)
-    return event_series(hours.withColumn("event_name", F.explode("event_names")), scope, unit, names)
+    events = hours.withColumn("event_name", F.explode("event_names"))
+    return event_series(events, scope, unit, names)
 
 
 def profiles_from_rollup(rollup: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:

@@ -201,7 +201,9 @@ def publish_row_messages(
     return sinks.read_messages(spark, path)
 
 
-def _stored_rollup(spark: SparkSession, folder: str, output: str | None, rollup: Rollup) -> DataFrame:
+def _stored_rollup(
+    spark: SparkSession, folder: str, output: str | None, rollup: Rollup
+) -> DataFrame:
     store = Store(spark, output)
     store.commit(replace={rollup.table: rollup.of(Tables(spark, folder).events)})
     return store.read(rollup.table)

@@ -6,7 +6,8 @@ WITH totals AS (
     UNION ALL
     SELECT website_id, report, value, count(DISTINCT session_id)
     FROM (
-        SELECT *, unnest(['pages', 'referrers', 'browsers', 'os', 'devices', 'countries']) AS report,
+        SELECT *,
+            unnest(['pages', 'referrers', 'browsers', 'os', 'devices', 'countries']) AS report,
             unnest([url_path, external_referrer, browser, os, device, country]) AS value
         FROM {{views}}
     )

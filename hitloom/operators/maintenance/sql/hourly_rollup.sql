@@ -1,6 +1,7 @@
 SELECT website_id, session_id, visit_id, event_type, date_trunc('hour', created_at) AS hour_start,
     coalesce(
-        COLUMNS('^(hostname|browser|os|device|screen|language|country|region|city|distinct_id)$'), ''
+        COLUMNS('^(hostname|browser|os|device|screen|language|country|region|city|distinct_id)$'),
+        ''
     ) AS '\0',
     count(*) FILTER (event_type NOT IN (2, 5)) AS views,
     min(created_at) AS min_time,

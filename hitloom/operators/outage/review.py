@@ -38,7 +38,8 @@ def audited_events(events: DataFrame, outage: Outage) -> DataFrame:
 
 def daily_comparison(audited: DataFrame, outage: Outage) -> DataFrame:
     """From :func:`audited_events`: real and imputed events per local day."""
-    return _count_sides(audited.withColumn("day", local_date("created_at", outage.time_zone)), "day")
+    dated = audited.withColumn("day", local_date("created_at", outage.time_zone))
+    return _count_sides(dated, "day")
 
 
 def page_comparison(audited: DataFrame) -> DataFrame:
@@ -99,8 +100,10 @@ def roll_back(events: DataFrame, sessions: DataFrame, outage: Outage, store: Sto
 
 
 def _count_sides(audited: DataFrame, *keys: str) -> DataFrame:
-    counts = [F.count_if(F.col("imputed") == flag).alias(f"{s}_events") for s, flag in _SIDES.items()]
-    return audited.groupBy(*SITE, *keys).agg(*counts)
+    imputed = F.col("imputed")
+    return audited.groupBy(*SITE, *keys).agg(
+        F.count_if(~imputed).alias("real_events"), F.count_if(imputed).alias("imputed_events")
+    )
 
 
 def _count_overlaps(imputed: DataFrame, walk: Walk) -> DataFrame:

@@ -20,8 +20,8 @@ def deal_slots(
     """Give each slot a ``session_id``: a known visitor who returns, or one that ``is_new``.
 
     Each day gets numbered seats, the first of them for returning visitors. The day's slots are
-    shuffled, every seat takes one, and the slots left over become repeat visits. A seat for which no
-    known visitor is left goes to a new one.
+    shuffled, every seat takes one, and the slots left over become repeat visits. A seat for which
+    no known visitor is left goes to a new one.
     """
     slots, visitor_days = materialize_all(slots, _visitor_days(visits, sessions, outage))
     days = materialize(_size_days(slots, visitor_days))

@@ -106,9 +106,9 @@ def _with_expectation(calendar: DataFrame) -> DataFrame:
 
     Where there are none, it is the weekday's daily level times the hour's usual share of a day.
     """
-    on_whole_day = F.sum("whole_day_events")
-    share = F.try_divide(_over(on_whole_day, "weekend", "hour_of_day"), _over(on_whole_day, "weekend"))
-    level = F.try_divide(_over(F.sum("events"), "weekday"), _over(F.sum("observed_share"), "weekday"))
+    usual, coverage = F.sum("whole_day_events"), F.sum("observed_share")
+    share = F.try_divide(_over(usual, "weekend", "hour_of_day"), _over(usual, "weekend"))
+    level = F.try_divide(_over(F.sum("events"), "weekday"), _over(coverage, "weekday"))
     mean = _over(F.avg("events"), "weekday", "hour_of_day")
     is_whole_day = _over(F.count("events"), "day") == 24
     return (

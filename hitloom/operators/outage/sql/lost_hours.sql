@@ -22,7 +22,8 @@ WITH observed AS {{observed_calendar}}, totals AS (
         (epoch_us(least(hour_start + INTERVAL 1 HOUR, gap_end)) - epoch_us(lost_from)) / 1e6
             AS lost_seconds
     FROM (
-        SELECT *, unnest(range(date_trunc('hour', gap_start), gap_end, INTERVAL 1 HOUR)) AS hour_start
+        SELECT *,
+            unnest(range(date_trunc('hour', gap_start), gap_end, INTERVAL 1 HOUR)) AS hour_start
         FROM (SELECT DISTINCT website_id, gap_start, gap_end FROM observed)
     )
 )

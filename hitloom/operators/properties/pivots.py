@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from hitloom.functions.text import or_empty
 from hitloom.functions.times import iso_text
-from hitloom.model import EVENT, SESSION, DataType
+from hitloom.model import EVENT, SESSION, SITE, DataType
 from hitloom.operators.properties.conditions import has_type
 from hitloom.sources.schemas import BY_EVENT_MONTH, Table, latest_writes
 
-EVENT_PIVOT = Table("event_property_pivot", split=BY_EVENT_MONTH, order=("website_id", "created_at"))
+EVENT_PIVOT = Table("event_property_pivot", split=BY_EVENT_MONTH, order=(*SITE, "created_at"))
 SESSION_PIVOT = Table("session_property_pivot", order=SESSION)
 
 EVENT_COLUMNS = ("event_id", *SESSION, "event_name", "url_path", "created_at")

@@ -48,7 +48,7 @@ def playable_events(events: DataFrame) -> DataFrame:
 
 
 def recording_quality(events: DataFrame, chunks: DataFrame) -> DataFrame:
-    """From :func:`repaired_events`: one verdict per recording, even if none of its events is left."""
+    """From :func:`repaired_events`: one verdict per recording, even one without any event."""
     has_viewport = (F.col("width") > 0) & (F.col("height") > 0)
     viewport_seq = F.when(has_viewport, F.col("seq"))
     return (

@@ -39,7 +39,7 @@ def for_each_recording(chunks: DataFrame, job: Callable[[DataFrame, Walk], DataF
 
 
 def fragment_of(event: Column) -> Column:
-    """The ``id``, ``index``, ``total`` and ``value`` of a parsed event; null if it is no fragment."""
+    """The ``id``, ``index``, ``total`` and ``value`` of a parsed fragment; else null."""
     fields = {
         "id": text_of(member(event, "data.id")),
         "index": integer_of(member(event, "data.index")),

@@ -16,7 +16,9 @@ from hitloom.plans.ranking import percentage
 from hitloom.plans.reshape import stack, union_all
 
 
-def website_stats(events: DataFrame, scope: Scope = EVERYTHING, unit: str | None = None) -> DataFrame:
+def website_stats(
+    events: DataFrame, scope: Scope = EVERYTHING, unit: str | None = None
+) -> DataFrame:
     """The five measures of each website with a view, per local time ``bucket`` if given a unit."""
     views = scope.select(events).where(is_view())
     if unit:
@@ -29,7 +31,9 @@ def compare_periods(
 ) -> DataFrame:
     """Any report for its own range and for an earlier one, told apart by ``period``."""
     periods = {"current": scope, "previous": scope.earlier(comparison)}
-    return union_all(report(part).withColumn("period", F.lit(name)) for name, part in periods.items())
+    return union_all(
+        report(period).withColumn("period", F.lit(name)) for name, period in periods.items()
+    )
 
 
 def percent_change(current: Column, previous: Column) -> Column:
@@ -51,7 +55,8 @@ def overview(
     both = replace(scope, start=scope.earlier(comparison).start)
     views = both.select(events).where(is_view()).select(*VIEW_COLUMNS)
     in_period = F.col("created_at").between(F.col("span.start"), F.col("span.end"))
-    measured = _settle_bounces(measure(views.join(periods, list(SITE)).where(in_period), keys), scope)
+    placed = views.join(periods, list(SITE)).where(in_period)
+    measured = _settle_bounces(measure(placed, keys), scope)
 
     pageviews = F.col("pageviews")
     previous = F.lead(pageviews).over(Window.partitionBy(*SITE).orderBy("period"))

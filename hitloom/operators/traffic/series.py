@@ -51,20 +51,22 @@ def weekly_traffic(events: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
     )
 
 
-def estimate_audience(events: DataFrame, scope: Scope = EVERYTHING, log_size: int = 13) -> DataFrame:
+def estimate_audience(
+    events: DataFrame, scope: Scope = EVERYTHING, log_size: int = 13
+) -> DataFrame:
     """Exact views with estimated visitors and visits per local day, per month and overall.
 
     Theta sketches of ``2 ** log_size`` ids are built per day and merged into the longer periods, so
     only sketches are shuffled. They are exact below that size, and otherwise within about 1%.
     """
-    counted = {"visitors": "session_id", "visits": "visit_id"}
+    counted = {"visitors": F.xxhash64("session_id"), "visits": F.xxhash64("visit_id")}
     days = (
         scope.select(events)
         .where(is_view())
         .groupBy(*SITE, local_date("created_at", scope.time_zone).alias("day"))
         .agg(
             F.count("*").alias("pageviews"),
-            *[F.theta_sketch_agg(F.xxhash64(c), log_size).alias(name) for name, c in counted.items()],
+            *[F.theta_sketch_agg(ids, log_size).alias(name) for name, ids in counted.items()],
         )
     )
     day = F.col("day").cast("string")

@@ -1,7 +1,8 @@
 -- The marketing channel of every distinct event; null if it has none.
 WITH events AS (
     SELECT DISTINCT event_id,
-        coalesce(COLUMNS('^(url_query|utm_medium|utm_source|referrer_domain|hostname)$'), '') AS '\0'
+        coalesce(COLUMNS('^(url_query|utm_medium|utm_source|referrer_domain|hostname)$'), '')
+            AS '\0'
     FROM website_event
 ), labels AS (
     SELECT event_id, arg_min(label, rule_id) AS label

@@ -4,7 +4,8 @@ WITH live AS (
 ), feed AS (
     SELECT * FROM live
     WHERE event_type <> 5
-    QUALIFY row_number() OVER (PARTITION BY website_id ORDER BY created_at DESC, event_id DESC) <= 100
+    QUALIFY row_number() OVER (
+        PARTITION BY website_id ORDER BY created_at DESC, event_id DESC) <= 100
 ), arrivals AS (
     SELECT website_id, session_id, first(country ORDER BY created_at, event_id) AS country
     FROM feed
@@ -19,7 +20,8 @@ WITH live AS (
         count(DISTINCT (date_trunc('minute', created_at), session_id))
             FILTER (event_type NOT IN (2, 5)) AS visitors,
         count(DISTINCT session_id) FILTER (created_at >= '2026-04-02 15:55:00+00') AS active,
-        (SELECT count(*) FROM feed WHERE website_id = live.website_id AND event_name <> '') AS events,
+        (SELECT count(*) FROM feed
+            WHERE website_id = live.website_id AND event_name <> '') AS events,
         (SELECT count(DISTINCT nullif(country, '')) FROM arrivals
             WHERE website_id = live.website_id) AS countries
     FROM live SEMI JOIN feed USING (website_id)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.times import whole_seconds
-from hitloom.model import SESSION
+from hitloom.model import SESSION, SITE
 from hitloom.plans.groups import Groups, groups_where
 from hitloom.plans.reshape import add_up, union_all
 from hitloom.session import run_together
@@ -55,7 +55,7 @@ def measure_by_visitor(
         rows.sparkSession,
         [
             partial(Groups, rows, SESSION),
-            partial(groups_where, rows, ("website_id", "visit_id"), F.min(visitor) < F.max(visitor)),
+            partial(groups_where, rows, (*SITE, "visit_id"), F.min(visitor) < F.max(visitor)),
         ],
     )
 

@@ -69,7 +69,7 @@ class RuleBook:
         return rows.withColumns(lowered).withColumn(into, F.get(winners, position)).drop(*lowered)
 
     def with_listed(self, rows: DataFrame, kind: str, into: str) -> DataFrame:
-        """Add ``into``: whether ``ip`` is a pattern of ``kind`` or ``ip_key`` is in its network."""
+        """Add ``into``: whether ``ip`` is a pattern of ``kind`` or ``ip_key`` lies in one."""
         if self._network_rules is None:
             return _join_listed(rows, self._rules.where(F.col("kind") == kind), into)
         patterns = [rule.pattern for rule in self._network_rules if rule.kind == kind]

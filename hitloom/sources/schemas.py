@@ -173,8 +173,9 @@ REPLAYS = Table(
 )
 PERF_ENTRIES = Table(
     "perf_entry",
-    """entry_id bigint, website_id string, load_id bigint, entry_type string, start_ms decimal(10,1),
-    duration_ms decimal(10,1), shift_value double, had_recent_input boolean, interaction_id bigint""",
+    """entry_id bigint, website_id string, load_id bigint, entry_type string,
+    start_ms decimal(10,1), duration_ms decimal(10,1), shift_value double, had_recent_input boolean,
+    interaction_id bigint""",
 )
 RAW_HITS = Table(
     "raw_hit",
@@ -192,7 +193,9 @@ SOURCES = Table(
     """source_id string, kind string, name string, domain string, slug string, reset_at timestamp,
     deleted_at timestamp, recorder_enabled boolean, replay_config string""",
 )
-RULES = Table("match_rule", "rule_id bigint, kind string, field string, pattern string, label string")
+RULES = Table(
+    "match_rule", "rule_id bigint, kind string, field string, pattern string, label string"
+)
 IP_RANGES = Table(
     "ip_range",
     "range_id bigint, start_ip string, end_ip string, country string, region string, city string",

@@ -46,9 +46,8 @@ def write_messages(messages: DataFrame, path: str, max_bytes: int = MAX_MESSAGE_
     Those that a broker would refuse are listed without their value under ``status=oversized``.
     """
     fits = F.col("size_bytes") <= max_bytes
-    sorted_out = messages.withColumns(
-        {"status": F.when(fits, "ready").otherwise("oversized"), "value": F.when(fits, F.col("value"))}
-    )
+    status = F.when(fits, "ready").otherwise("oversized")
+    sorted_out = messages.withColumns({"status": status, "value": F.when(fits, F.col("value"))})
     sorted_out.write.partitionBy("status", "topic").parquet(path)
 
 

@@ -35,8 +35,8 @@ _ACTIVE_VISITORS = _sightings("active_series_visitor", "window_end")
 def rollup_job(rollup: Rollup) -> StreamJob:
     """Keeps ``rollup`` current. Each batch adds partial rows that merge into their own hours."""
     listed = [LISTS[name] for name in rollup.lists]
-    needed = (*VISIT, *EVENT_ORDER, "event_type", "url_path", "hostname", *rollup.attributes, *listed)
-    columns = tuple(dict.fromkeys(needed))
+    always = (*VISIT, *EVENT_ORDER, "event_type", "url_path", "hostname")
+    columns = tuple(dict.fromkeys((*always, *rollup.attributes, *listed)))
     return StreamJob(rollup.name, columns, lambda batch, _: {rollup.table: rollup.of(batch)})
 
 

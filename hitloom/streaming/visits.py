@@ -24,8 +24,8 @@ from hitloom.streaming.jobs import StreamJob
 
 _VISITOR = "website_id string, session_id string"
 _GAP_COUNTS = ("events", "views")
-# A visit is found by the day it ends. The rare ones of over a day share a folder that is always read.
-_END_UNLESS_LONG = "IF(unix_seconds(visit_end) - unix_seconds(visit_start) < 86400, visit_end, NULL)"
+# Visits are filed by their last day. Those of a day or more share one folder that is always read.
+_FILED_AT = "IF(unix_seconds(visit_end) - unix_seconds(visit_start) < 86400, visit_end, NULL)"
 
 
 def _net(rows: DataFrame, counts: Sequence[str] = ("events",)) -> DataFrame:
@@ -39,7 +39,7 @@ def _negated(rows: DataFrame, counts: Sequence[str] = ("events",)) -> DataFrame:
 GAP_VISITS = Table(
     "gap_visit",
     f"{_VISITOR}, visit_start timestamp, visit_end timestamp, events bigint, views bigint",
-    Split("end_date", _END_UNLESS_LONG, "day"),
+    Split("end_date", _FILED_AT, "day"),
     combine=partial(_net, counts=_GAP_COUNTS),
 )
 TOKEN_VISITS = Table(

@@ -59,7 +59,9 @@ def client_ip(hit: dict) -> str | None:
 
 def is_listed(ip: str | None, rules: list[dict], kind: str) -> bool:
     patterns = [rule["pattern"] for rule in rules if rule["kind"] == kind]
-    networks = [ip_network(p, strict=False) for p in patterns if "/" in p and address(p.split("/")[0])]
+    networks = [
+        ip_network(p, strict=False) for p in patterns if "/" in p and address(p.split("/")[0])
+    ]
     return ip in patterns or (address(ip) is not None and any(address(ip) in n for n in networks))
 
 
@@ -76,7 +78,8 @@ class Places:
         self.ranges = [
             row
             for row in sorted(ranges, key=lambda row: row["range_id"])
-            if address(row["start_ip"]) and type(address(row["start_ip"])) is type(address(row["end_ip"]))
+            if address(row["start_ip"])
+            and type(address(row["start_ip"])) is type(address(row["end_ip"]))
         ]
         self.starts, self.ends = (
             np.array([self._key(row[edge]) for row in self.ranges], dtype=str)

@@ -34,7 +34,8 @@ def summaries(requests: list[dict], sources: list[dict]) -> Iterator[dict]:
 def chunks(requests: list[dict], sources: list[dict], rules: list[dict]) -> Iterator[dict]:
     for owner, received_at, payload in _posts(requests, sources, rules, "record", "replayEnabled"):
         stated, events = payload.get("timestamp"), payload["events"]
-        index = stated if type(stated) is int and 0 < stated < 2**32 else int(received_at.timestamp())
+        is_plausible = type(stated) is int and 0 < stated < 2**32
+        index = stated if is_plausible else int(received_at.timestamp())
         times = [t for e in events if (t := whole(dig(e, "timestamp")) or 0) > 0] or [index * 1000]
         yield owner | {
             "chunk_index": index,
@@ -45,9 +46,13 @@ def chunks(requests: list[dict], sources: list[dict], rules: list[dict]) -> Iter
 
 
 def samples(requests: list[dict], sources: list[dict], rules: list[dict]) -> Iterator[dict]:
-    for owner, received_at, payload in _posts(requests, sources, rules, "heatmap", "heatmapEnabled"):
+    posts = _posts(requests, sources, rules, "heatmap", "heatmapEnabled")
+    for owner, received_at, payload in posts:
         events, stated = payload["events"], payload.get("timestamp")
-        if any(dig(e, "type") not in ("click", "scroll") or type(dig(e, "url")) is not str for e in events):
+        if any(
+            dig(e, "type") not in ("click", "scroll") or type(dig(e, "url")) is not str
+            for e in events
+        ):
             continue
         sent_at = received_at.replace(microsecond=0)
         if is_number(stated) and stated:
@@ -55,6 +60,7 @@ def samples(requests: list[dict], sources: list[dict], rules: list[dict]) -> Ite
         for index, event in enumerate(events):
             click, scroll = (event, {}) if event["type"] == "click" else ({}, event)
             millis = event.get("timestamp")
+            created_at = _EPOCH + timedelta(milliseconds=millis) if is_number(millis) else sent_at
             yield owner | {
                 "event_index": index,
                 "url_path": page_of(event["url"]) or "/",
@@ -68,7 +74,7 @@ def samples(requests: list[dict], sources: list[dict], rules: list[dict]) -> Ite
                 "viewport_w": pixels(event.get("viewportW")),
                 "viewport_h": pixels(event.get("viewportH")),
                 "scroll_pct": percent(scroll.get("scrollPct")),
-                "created_at": _EPOCH + timedelta(milliseconds=millis) if is_number(millis) else sent_at,
+                "created_at": created_at,
             }
 
 
@@ -79,12 +85,13 @@ def _passes(hit: dict, live: set[str]) -> bool:
     ids = [payload[name] for name in ("website", "link", "pixel") if name in payload]
     labels = [payload.get(name, "") for name in ("name", "tag")]
     vitals = [(payload.get(name, 0), 60_000) for name in ("lcp", "inp", "fcp", "ttfb")]
+    vitals.append((payload.get("cls", 0), 100))
     return (
         len(ids) == 1
         and bool(re.fullmatch("(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", str(ids[0])))
         and ("website" not in payload or ids[0].lower() in live)
         and all(isinstance(text, str) and not text.startswith(tuple("=+-@\t\r")) for text in labels)
-        and all(is_number(v) and 0 <= v <= most for v, most in [*vitals, (payload.get("cls", 0), 100)])
+        and all(is_number(v) and 0 <= v <= most for v, most in vitals)
         and isinstance(payload.get("data", {}), dict)
     )
 

@@ -23,14 +23,16 @@ SOURCES = [
 
 _ADDRESSES = (
     *("1.2.3.4", "1.2.3.4:80", "01.2.3.4", "256.1.1.1", "1.2.3", "243.31.255.255", "243.32.0.0"),
-    *("::", "::1", "1::", "1:0:0:2:0:0:0:3", "1:0:0:2:0:0:3:4", "1:2:3:4:5:6:7::", "1:0:2:3:4:5:6:7"),
+    *("::", "::1", "1::", "1:0:0:2:0:0:0:3", "1:0:0:2:0:0:3:4"),
+    *("1:2:3:4:5:6:7::", "1:0:2:3:4:5:6:7"),
     *("::ffff:243.16.0.1", "::FFFF:f310:1", "64:ff9b::1.2.3.4", "1:2:3:4:5:6:1.2.3.4", ":::"),
     *("1::2::3", "1:2:3:4:5:6:7:8:9", "1:2:3:4::5:6:7:8", "fe80::1%eth0", "[::1]", "[::1]:443"),
     *("2001:DB8:47FF::1", "2001:db8:4800::", "12345::1", "unknown", "bad-range/8", " , 1.2.3.4"),
 )
 _URLS = (
     *("", "?", "#", "a/b", "/undefined", "/undefined#x", "/a/../..", "/a/./b/.", "/a//b/../c/"),
-    *("//WWW.Shop.test", "HTTPS://user:p@ss@Shop.test:8080?x=1#y?z", "http://[::1]:80/x", "https://"),
+    *("//WWW.Shop.test", "HTTPS://user:p@ss@Shop.test:8080?x=1#y?z"),
+    *("http://[::1]:80/x", "https://"),
     *("/caf%C3%A9%2f%23+%25", "/%E9", "/%", "/%ED%A0%80", "/%F0%9F%8C%B1", "/%2541", "/x\ny#a\nb"),
     "/?utm_source=&utm_source=b&utm%5Fmedium=a+b%2B&UTM_TERM=x&gclid&&fbclid=%zz%C3%28=#twclid=1",
     "/?utm_campaign=%ED%A0%80%F0%9F%8C%-1%+1&utm_content=" + "🌱" * 300,
@@ -38,17 +40,23 @@ _URLS = (
 _DATA = (
     *("", "null", "[]", "{}", '{"a": 1} {"b": 2}', '{"a": 1},2', '{"a": NaN}', "{'a': 1}"),
     '{"a": {"b": 1}, "a.b": 2, "": {"": null}, "twice": 1, "twice": "later"}',
-    '{"half": 0.00005, "minus": -0.00005, "tiny": -1e-999999, "big": 1e18, "long": 999999999999999999}',
-    '{"exact": 12345678901234.56785, "text": "1", "flag": false, "list": [{"z": "é🌱", "a": 1.5}, null]}',
-    '{"no": "2026-02-30T00:00:00Z", "local": "2026-03-08T02:30:00", "east": "2026-01-01T01:00:00.123+02:00"}',
-    '{"short": "2026-01-01T00:00:00.1Z", "leap": "2026-01-01T23:59:60", "revenue": 5, "currency": "eur"}',
+    '{"half": 0.00005, "minus": -0.00005, "tiny": -1e-999999}',
+    '{"big": 1e18, "long": 999999999999999999}',
+    '{"exact": 12345678901234.56785, "text": "1", "flag": false}',
+    '{"list": [{"z": "é🌱", "a": 1.5}, null]}',
+    '{"no": "2026-02-30T00:00:00Z", "local": "2026-03-08T02:30:00"}',
+    '{"east": "2026-01-01T01:00:00.123+02:00"}',
+    '{"short": "2026-01-01T00:00:00.1Z", "leap": "2026-01-01T23:59:60"}',
+    '{"revenue": 5, "currency": "eur"}',
     json.dumps({"k" * 600: "v" * 600, "list": ["x" * 600], "revenue": "5", "currency": "EUR"}),
     '{"n":' * 60 + "true" + "}" * 60,
 )
 _ids = count(10**12)
 
 
-def hit(kind: str | None = "event", headers: dict | None = None, time: str = "10:00", **payload) -> dict:
+def hit(
+    kind: str | None = "event", headers: dict | None = None, time: str = "10:00", **payload
+) -> dict:
     """A raw hit for the live website."""
     return {
         "hit_id": next(_ids),
@@ -81,7 +89,10 @@ def odd_hits() -> list[dict]:
     """Hits around the edges of every rule for addresses, URLs, properties and validity."""
     return [
         *[hit(headers={"X-Forwarded-For": text}) for text in _ADDRESSES],
-        *[hit(headers={"forwarded": f"by=x;for={text}", "x-client-ip": "9.9.9.9"}) for text in _ADDRESSES],
+        *[
+            hit(headers={"forwarded": f"by=x;for={text}", "x-client-ip": "9.9.9.9"})
+            for text in _ADDRESSES
+        ],
         *[hit(ip=text, headers={"cf-ipcountry": "DE"}) for text in _ADDRESSES],
         *[hit(url=url, referrer=url, title=url) for url in _URLS],
         *[hit("performance", url=url, hostname="WWW.Shop.test") for url in _URLS],
@@ -107,7 +118,9 @@ def odd_requests() -> list[dict]:
     click = {"type": "click", "url": "https://shop.test?a=/b", "x": -2.5, "y": "3", "pageX": 1e12}
     scroll = {"type": "scroll", "url": "relative", "scrollPct": 100.5, "x": 1, "timestamp": 0}
     piece = {"type": "event-fragment", "data": {"id": "f", "value": "", "index": 1, "total": 2}}
-    wrong = [sent(name=None), sent(name=7), sent(lcp="1"), sent(cls=True), sent(data=[]), sent(link=None)]
+    wrong = [
+        sent(name=None), sent(name=7), sent(lcp="1"), sent(cls=True), sent(data=[]), sent(link=None)
+    ]
     return [
         *[request("/api/send", body) for body in (None, "", "{}", "[]", "{} {}", [sent()], sent())],
         *[request("/api/batch", body) for body in ([], sent(), [sent(), 1], [sent()] * 501)],
@@ -117,7 +130,9 @@ def odd_requests() -> list[dict]:
         request("/api/record", sent("heatmap", events=[click], timestamp=1_772_000_000)),
         request("/api/record", sent("heatmap", events=[click, None])),
         request("/api/record", sent("heatmap", events=[click]), visit_id=None),
-        request("/api/record", sent("record", events=[None, piece, {"timestamp": -5}], timestamp=1.5)),
+        request(
+            "/api/record", sent("record", events=[None, piece, {"timestamp": -5}], timestamp=1.5)
+        ),
         request("/api/record", sent("record", events=[{"timestamp": "7"}, {"timestamp": 9.5}])),
         request("/api/record", sent("record", events=["é" * 500_000])),
         *[request("/api/record", sent("record", events=e)) for e in ([], [1] * 200, [1] * 201, {})],

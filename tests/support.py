@@ -41,7 +41,7 @@ def at(text: str) -> datetime:
 
 
 def event(time: str | datetime, session: str = "a", path: str = "/", **columns) -> dict:
-    """A stored event. It is a page view unless it has a name, and its id follows from its content."""
+    """A stored event: a page view unless it has a name. Its id follows from its content."""
     return {
         "event_id": f"{time}|{session}|{path}|{sorted(columns.items())}",
         "website_id": "site",
@@ -97,7 +97,7 @@ def values(rows: Rows, *columns: str) -> list:
 
 
 def assert_same_rows(actual: Rows, expected: Rows) -> None:
-    """Compare rows by column name and in any order. Only floating-point values may differ a little."""
+    """Compare rows by column name and in any order. Only floats may differ a little."""
     actual, expected = records(actual), records(expected)
     if actual and expected:
         assert sorted(actual[0]) == sorted(expected[0]), (list(actual[0]), list(expected[0]))
@@ -110,7 +110,9 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
         return sorted(rows, key=key)
 
     for got, wanted in zip(ordered(actual), ordered(expected), strict=False):
-        wrong = {name: (got[name], wanted[name]) for name in got if not _agree(got[name], wanted[name])}
+        wrong = {
+            name: (got[name], wanted[name]) for name in got if not _agree(got[name], wanted[name])
+        }
         assert not wrong, f"{len(actual)} and {len(expected)} rows; {wrong} in {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
@@ -130,5 +132,5 @@ def _order(value: object) -> tuple:
     if isinstance(value, str):
         return (2, value)
     if isinstance(value, list | tuple | dict):
-        return (3, [_order(item) for item in (value.values() if isinstance(value, dict) else value)])
+        return (3, list(map(_order, value.values() if isinstance(value, dict) else value)))
     return (4, value.isoformat())

@@ -60,7 +60,8 @@ def test_filters_apply_to_the_first_step_unless_all_are_asked_for(spark):
     events = frame(spark, EVENTS, [event("10:00", device="tv"), event("10:01", path="/pricing")])
     scope, window = EVERYTHING.where(Filter("device", "eq", "tv")), timedelta(hours=1)
     assert values(funnel(events, STEPS, window, scope), "visitors") == [0, 1, 1]
-    assert values(funnel(events, STEPS, window, scope, filter_all_steps=True), "visitors") == [0, 0, 1]
+    strict = funnel(events, STEPS, window, scope, filter_all_steps=True)
+    assert values(strict, "visitors") == [0, 0, 1]
     with pytest.raises(ValueError):
         funnel(events, STEPS[:1], window)
 
@@ -85,7 +86,8 @@ def test_last_click_credits_all_rows_just_before_the_last_conversion(spark):
 
 def entry(number, kind, start=0, duration=0, load=1, **columns):
     timing = {"start_ms": Decimal(str(start)), "duration_ms": Decimal(duration)}
-    return {"entry_id": number, "website_id": "site", "load_id": load, "entry_type": kind} | timing | columns
+    identity = {"entry_id": number, "website_id": "site", "load_id": load, "entry_type": kind}
+    return identity | timing | columns
 
 
 @pytest.mark.usefixtures("any_group_size")

@@ -8,13 +8,16 @@ from tests.support import event, values, write_table
 
 
 def test_a_range_a_filter_and_a_comparison(spark, tmp_path):
-    rows = [event("10:00"), event("10:01", path="/other"), event("2025-03-02 10:00"), event("13:00")]
+    rows = [
+        event("10:00"), event("10:01", path="/other"), event("2025-03-02 10:00"), event("13:00")
+    ]
     write_table(tmp_path, EVENTS, rows)
     write_table(tmp_path, SOURCES, [{"source_id": "site"}])
     saved = str(tmp_path / "result")
     options = "--start 2026-03-02 --end 2026-03-02T12:00 --comparison yoy --filter path eq /"
     main(["website_overview", str(tmp_path), "--save", saved, *options.split()])
-    assert values(spark.read.parquet(saved), "period", "pageviews") == [("current", 1), ("previous", 1)]
+    report = spark.read.parquet(saved)
+    assert values(report, "period", "pageviews") == [("current", 1), ("previous", 1)]
 
 
 def test_an_option_that_the_query_would_ignore_is_an_error(capsys):

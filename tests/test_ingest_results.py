@@ -157,12 +157,13 @@ def test_streamed_hits_are_stored_like_batches(spark, given, outcomes):
         day = (row["website_id"], row["created_at"].date())
         data = parse(hit["payload"]["data"]) if hit["type"] == "event" else None
         amount, currency = dig(data, "revenue"), dig(data, "currency")
+        is_order = is_number(amount) and amount > 0 and type(currency) is str and currency != ""
         days[day].update(
             events=1,
             views=int(row["event_type"] not in (2, 5)),
             visitors=int((day, row["session_id"]) not in seen),
             property_rows=len(plain.properties(hit)) if data else 0,
-            orders=int(is_number(amount) and amount > 0 and type(currency) is str and currency != ""),
+            orders=int(is_order),
         )
         seen.add((day, row["session_id"]))
     expected = [{"website_id": site, "event_date": day, **n} for (site, day), n in days.items()]

@@ -14,14 +14,17 @@ RULES = [
     {"rule_id": 1, "kind": "bot", "field": "agent", "pattern": "crawl"},
     {"rule_id": 2, "kind": "block", "field": "address", "pattern": "9.0.0.0/8"},
 ]
-RANGES = [{"range_id": 1, "start_ip": "1.0.0.0", "end_ip": "1.0.0.9", "country": "NO", "region": "3"}]
+RANGES = [
+    {"range_id": 1, "start_ip": "1.0.0.0", "end_ip": "1.0.0.9", "country": "NO", "region": "3"}
+]
 CRAWLER = {"User-Agent": "NightCrawler"}
 
 
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a job on a delivery of rows, always into the same output, and returns that store."""
-    for table, rows in {schemas.SOURCES: SOURCES, schemas.RULES: RULES, schemas.IP_RANGES: RANGES}.items():
+    lookups = {schemas.SOURCES: SOURCES, schemas.RULES: RULES, schemas.IP_RANGES: RANGES}
+    for table, rows in lookups.items():
         write_table(tmp_path, table, rows)
 
     def deliver(job, table, rows):
@@ -75,7 +78,8 @@ def test_hits_fan_out_to_all_tables_exactly_once(run):
 def test_valid_and_rejected_hits_are_stored_apart(run):
     store = run(queries.validate_hits, schemas.RAW_HITS, [hit(), hit("view")] * 2)
     assert values(store.read(queries.VALID_HITS), "type") == ["event"]
-    assert values(store.read(queries.REJECTED_HITS), "type", "reject_reason") == [("view", "bad_type")]
+    rejected = store.read(queries.REJECTED_HITS)
+    assert values(rejected, "type", "reject_reason") == [("view", "bad_type")]
 
 
 def test_one_bad_hit_does_not_lose_its_batch(run):
@@ -103,7 +107,8 @@ def test_links_become_events_of_their_source(run):
         store = run(queries.ingest_link_pixel_hits, schemas.REQUESTS, rows)
     shown = ("website_id", "event_type", "referrer_domain", "utm_medium")
     assert values(store.read(schemas.EVENTS), *shown) == [(LINK, 3, "news.test", "print")]
-    assert values(store.read(requests.REFUSED_REQUESTS), "reason") == ["bot", "not_found", "not_found"]
+    refused = store.read(requests.REFUSED_REQUESTS)
+    assert values(refused, "reason") == ["bot", "not_found", "not_found"]
 
 
 def test_recorder_posts_are_stored_or_quarantined_once(run):
@@ -138,7 +143,9 @@ def test_anonymous_ids_rotate_and_depend_on_the_secret(spark):
 
 
 def test_a_trusted_header_goes_before_the_usual_ones(spark):
-    hits = frame(spark, schemas.RAW_HITS, [hit(headers={"true-client-ip": "1.1.1.1", "X-Edge": "2.2.2.2"})])
+    hits = frame(
+        spark, schemas.RAW_HITS, [hit(headers={"true-client-ip": "1.1.1.1", "X-Edge": "2.2.2.2"})]
+    )
     assert values(clients.with_client_ip(hits, "x-EDGE"), "ip") == ["2.2.2.2"]
 
 

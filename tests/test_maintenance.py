@@ -1,4 +1,4 @@
-"""Rollups answer like raw events, rewrites keep what they should, and exports survive a round trip."""
+"""Rollups answer like raw events, rewrites keep what they should, and exports read back."""
 
 import csv
 import json
@@ -127,7 +127,12 @@ def test_widening_sets_aside_events_without_a_session(spark, tmp_path):
 
 def test_a_purge_is_one_version_and_a_second_removes_nothing(spark, tmp_path):
     sources = [
-        {"source_id": "deleted", "kind": "website", "deleted_at": at("09:00"), "reset_at": at("08:00")},
+        {
+            "source_id": "deleted",
+            "kind": "website",
+            "deleted_at": at("09:00"),
+            "reset_at": at("08:00"),
+        },
         {"source_id": "reset", "kind": "website", "reset_at": at("10:00")},
         {"source_id": "link", "kind": "link", "deleted_at": at("09:00")},
     ]
@@ -144,10 +149,12 @@ def test_a_purge_is_one_version_and_a_second_removes_nothing(spark, tmp_path):
     assert log == [("deleted", at("09:00")), ("reset", at("10:00"))]
 
 
-def test_reruns_of_the_upserts_and_the_revenue_backfill_change_nothing(spark, sample, tmp_path):
-    for job in (queries.upsert_sessions, queries.upsert_session_properties, queries.backfill_revenue):
-        first, second = (job(spark, sample, output=str(tmp_path)).drop("inserted") for _ in range(2))
-        assert_same_rows(second, first)
+@pytest.mark.parametrize(
+    "job", [queries.upsert_sessions, queries.upsert_session_properties, queries.backfill_revenue]
+)
+def test_a_rerun_changes_nothing(spark, sample, tmp_path, job):
+    first, second = (job(spark, sample, output=str(tmp_path)).drop("inserted") for _ in range(2))
+    assert_same_rows(second, first)
 
 
 def test_awkward_text_survives_the_csv_export(spark, tmp_path):
@@ -172,15 +179,20 @@ def test_messages_parse_back_to_their_rows(spark, sample, tmp_path):
     messages = records(queries.publish_row_messages(spark, sample, output=path))
     assert all(len(message["value"].encode()) == message["size_bytes"] for message in messages)
     for topic, table in queries.TOPICS.items():
-        sent = [json.loads(m["value"], parse_float=Decimal) for m in messages if m["topic"] == topic]
+        sent = [
+            json.loads(m["value"], parse_float=Decimal) for m in messages if m["topic"] == topic
+        ]
         assert Counter(tuple(as_sent(row)) for row in sent) == Counter(
             tuple(as_sent(row)) for row in read_table(sample, table)
         )
 
 
 def test_oversized_messages_are_reported_instead_of_sent(spark, tmp_path):
-    rows = spark.createDataFrame(arrow_table(EVENTS, [event("10:00"), event("10:00", "b", "é" * 200)]))
+    rows = spark.createDataFrame(
+        arrow_table(EVENTS, [event("10:00"), event("10:00", "b", "é" * 200)])
+    )
     path = str(tmp_path / "messages")
     sinks.write_messages(sinks.to_messages(rows, "event"), path, max_bytes=400)
     assert values(sinks.read_messages(spark, path), "session_id") == ["a"]
-    assert values(sinks.read_messages(spark, path, "oversized"), "session_id", "value") == [("b", None)]
+    oversized = sinks.read_messages(spark, path, "oversized")
+    assert values(oversized, "session_id", "value") == [("b", None)]

@@ -31,7 +31,8 @@ def weekly_rhythm() -> list[dict]:
     chance, events = random.Random(11), []
     for hour in range(49 * 24):
         start = MARCH_OUTAGE.start + timedelta(hours=hour)
-        for number in range((6 if 8 <= start.hour < 20 else 2) // (1 if start.weekday() < 5 else 2)):
+        visits = 6 if 8 <= start.hour < 20 else 2
+        for number in range(visits if start.weekday() < 5 else visits // 2):
             visit = f"{hour}-{number}"
             visitor = f"regular{chance.randrange(300)}" if chance.random() < 0.4 else visit
             began = start + timedelta(seconds=chance.randrange(3300))
@@ -47,7 +48,9 @@ def repaired(spark, tmp_path_factory):
     """A site that lost two whole days, repaired in its own folder."""
     folder, everything = tmp_path_factory.mktemp("outage"), weekly_rhythm()
     lost = [row for row in everything if at("2026-03-18") <= row["created_at"] < at("2026-03-20")]
-    kept = [row for row in everything if not at("2026-03-18") <= row["created_at"] < at("2026-03-20")]
+    kept = [
+        row for row in everything if not at("2026-03-18") <= row["created_at"] < at("2026-03-20")
+    ]
     sessions = {row["session_id"]: row | {"city": "Oslo"} for row in reversed(kept)}
     write_table(folder, EVENTS, kept)
     write_table(folder, SESSIONS, sessions.values())
@@ -100,7 +103,9 @@ def test_a_repaired_site_is_refused_and_a_rollback_restores_it(spark, repaired):
 def test_copies_match_their_statement_and_their_roster(spark, sample):
     imputed = records(queries.outage_reconstruct(spark, sample))
     expected = open_tables(sample).sql(sql_statement("imputed_copies")).to_arrow_table()
-    assert_same_rows([{name: row[name] for name in expected.column_names} for row in imputed], expected)
+    assert_same_rows(
+        [{name: row[name] for name in expected.column_names} for row in imputed], expected
+    )
     assert len({row["event_id"] for row in imputed}) == len(imputed) > 0
 
     seat = ("website_id", "hour_start", "slot", "session_id")

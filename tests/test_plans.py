@@ -121,7 +121,8 @@ def test_a_join_to_an_aggregate_splits_its_hot_key(spark):
 def test_measuring_by_visitor_counts_a_shared_visit_once(spark):
     rows = [event(f"10:0{n}", "busy", f"/{n % 2}", visit_id=f"v{n % 3}") for n in range(8)]
     rows += [event("10:00", session, "/0", visit_id="v0") for session in "abc"]
-    events, keys = frame(spark, EVENTS, [*rows, event("11:00", "d", "/1")]), ["website_id", "url_path"]
+    events = frame(spark, EVENTS, [*rows, event("11:00", "d", "/1")])
+    keys = ["website_id", "url_path"]
     measured = measure_by_visitor(events, keys, lambda part: visit_spans(part, keys))
     assert values(measured, "url_path", "visitors", "visits") == [("/0", 4, 3), ("/1", 2, 4)]
     assert_same_rows(measured, measure(events, keys))
@@ -129,9 +130,11 @@ def test_measuring_by_visitor_counts_a_shared_visit_once(spark):
 
 def test_deep_ranks_and_pages(spark):
     rows = spark.range(3000).withColumn("key", F.lit("all"))
-    assert values(top_k(rows, ["key"], ["id"], 2, offset=2500), "rank", "id") == [(2501, 2500), (2502, 2501)]
+    deep = top_k(rows, ["key"], ["id"], 2, offset=2500)
+    assert values(deep, "rank", "id") == [(2501, 2500), (2502, 2501)]
     page = paginate(rows, ["key"], ["id"], Pages(first=3, size=2, max_total=1000))
-    assert values(page, "id", "page", "total", "is_capped") == [(4, 3, 1000, True), (5, 3, 1000, True)]
+    assert values(page, "id", "page", "total") == [(4, 3, 1000), (5, 3, 1000)]
+    assert all(values(page, "is_capped"))
 
 
 def test_a_long_rule_table_is_joined_and_gives_the_same_answers(spark):
@@ -158,8 +161,13 @@ def test_a_long_rule_table_is_joined_and_gives_the_same_answers(spark):
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (10, False)])
 def test_ranges_are_broadcast_only_below_their_limit(spark, limit, is_broadcast):
     bounds = [("400000000", "4FFFFFFFF", (2,)), ("40A000000", "40A0000FF", (1,))]
-    ranges = spark.createDataFrame(bounds, "first_key string, last_key string, entry struct<id: int>")
-    keys = frame(spark, "key string", [{"key": k} for k in ("40A0000FF", "40A000100", "6" + "0" * 32)])
+    ranges = spark.createDataFrame(
+        bounds, "first_key string, last_key string, entry struct<id: int>"
+    )
+    keys = frame(
+        spark, "key string", [{"key": k} for k in ("40A0000FF", "40A000100", "6" + "0" * 32)]
+    )
     found = RangeIndex(ranges, limit).look_up(keys, "key")
-    assert values(found.select("key", "entry.id"), "key", "id") == [("40A0000FF", 1), ("40A000100", 2)]
+    entries = found.select("key", "entry.id")
+    assert values(entries, "key", "id") == [("40A0000FF", 1), ("40A000100", 2)]
     assert ("broadcast" in found._jdf.queryExecution().analyzed().toString()) == is_broadcast

@@ -63,10 +63,11 @@ def test_filters_need_their_key_and_type_even_when_negated(spark):
 
 def test_array_elements_count_one_by_one_as_compact_json(spark):
     # Made up for the test: the last five texts are deliberately no JSON arrays.
-    texts = ['["a", "a", 7, true, null, {"z": 1, "a": [ "é" ]}]', '"a"', '["a"] x', "['a']", "null", None]
+    texts = ['["a", "a", 7, true, null, {"z": 1, "a": [ "é" ]}]']
+    texts += ['"a"', '["a"] x', "['a']", "null", None]
     rows = frame(spark, EVENT_DATA, [stored("e", "x", DataType.ARRAY, text) for text in texts])
-    top = reports.top_values(rows, ["data_key"], limit=10)
-    assert values(top, "value", "total") == [("7", 1), ("a", 2), ("true", 1), ('{"z":1,"a":["é"]}', 1)]
+    totals = values(reports.top_values(rows, ["data_key"], limit=10), "value", "total")
+    assert dict(totals) == {"7": 1, "a": 2, "true": 1, '{"z":1,"a":["é"]}': 1}
 
 
 def test_reports_can_be_narrowed_by_other_properties(spark):

@@ -32,7 +32,9 @@ def test_a_failed_commit_leaves_the_previous_version(spark, store):
     store.commit(replace={COUNTS: counts(spark, 1)})
     failing = counts(spark, 2).withColumn("n", F.raise_error("made to fail").cast("long"))
     with pytest.raises(PySparkException):
-        store.commit(replace={EVENTS: frame(spark, EVENTS, [event("10:00")])}, merge={COUNTS: failing})
+        store.commit(
+            replace={EVENTS: frame(spark, EVENTS, [event("10:00")])}, merge={COUNTS: failing}
+        )
     reopened = Store(spark, store.folder.root)
     assert (reopened.version, reopened.has(EVENTS)) == (1, False)
     assert values(reopened.read(COUNTS), "n") == [1]
@@ -72,7 +74,9 @@ def test_a_second_writer_is_refused(spark, store):
         stale.commit(append={COUNTS: counts(spark, 2)})
 
 
-def test_stored_versions_take_over_from_plain_files_but_never_hide_their_rows(spark, store, tmp_path):
+def test_stored_versions_take_over_from_plain_files_but_never_hide_their_rows(
+    spark, store, tmp_path
+):
     write_table(tmp_path, EVENTS, [event("2026-03-01 10:00"), event("2026-03-02 10:00")])
     plain = Tables(spark, str(tmp_path)).events
     with pytest.raises(ValueError, match="would hide"):

@@ -29,7 +29,9 @@ def disorderly_deliveries() -> list[list[dict]]:
     chance, start = random.Random(5), at("2026-02-27 23:50")
     unbroken = [event(start + timedelta(minutes=20 * n), "tireless") for n in range(290)]
     scattered = [
-        event(start + timedelta(minutes=chance.randrange(300)), chance.choice("ab"), event_type=kind)
+        event(
+            start + timedelta(minutes=chance.randrange(300)), chance.choice("ab"), event_type=kind
+        )
         for kind in chance.choices([1, 2, 5], k=40)
     ]
     wrong_clocks = [event("1970-01-01 00:00", "tireless"), event("2031-01-01 00:00", "tireless")]
@@ -80,10 +82,14 @@ def test_a_stream_whose_progress_is_lost_does_not_start(spark, tmp_path):
         (live.gap_visits, "stream_gap_visits"),
     ],
 )
-def test_live_aggregates_survive_a_future_clock_and_drop_late_rows(spark, tmp_path, aggregate, name):
+def test_live_aggregates_survive_a_future_clock_and_drop_late_rows(
+    spark, tmp_path, aggregate, name
+):
     first = [event("10:00:30"), event("10:00:40", "b")]
     second = [event("10:00:30"), event("09:58", "b"), event("10:30:30"), event("11:01")]
-    deliveries = [[*first, event("2200-01-01 00:00")], second, [event("23:00")], [event("10:01", "c")]]
+    deliveries = [
+        [*first, event("2200-01-01 00:00")], second, [event("23:00")], [event("10:01", "c")]
+    ]
     inbox, sink = tmp_path / "inbox", str(tmp_path / "sink")
     inbox.mkdir()
     writer = aggregate(read_stream(spark, inbox)).writeStream
