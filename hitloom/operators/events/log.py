@@ -1,12 +1,16 @@
 """Paged listings of single events. Pages are cut first, so properties join only to shown rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.events import is_activity, is_type, newest_first
 from hitloom.functions.text import contains_any
 from hitloom.model import EVENT, SITE, EventType
+from hitloom.operators.properties.conditions import PropertyFilter
 from hitloom.operators.properties.pivots import EVENT_COLUMNS, event_pivot
+from hitloom.operators.properties.selection import select_events
 from hitloom.operators.scope import EVERYTHING, Scope
 from hitloom.plans.joins import keep_matching
 from hitloom.plans.ranking import FIRST_PAGE, Pages, paginate
@@ -34,7 +38,7 @@ def event_log(
     distinct = found.select(*SITE, *_SHOWN).distinct()
     shown = materialize(paginate(distinct, SITE, newest_first(), pages))
     described = (
-        keep_matching(event_data, shown, EVENT)
+        keep_matching(scope.in_range(event_data), shown, EVENT)
         .groupBy(*EVENT)
         .agg(F.sort_array(F.collect_set("data_key")).alias("keys"))
     )
@@ -48,10 +52,15 @@ def event_log(
 
 
 def property_records(
-    events: DataFrame, event_data: DataFrame, scope: Scope = EVERYTHING, pages: Pages = FIRST_PAGE
+    events: DataFrame,
+    event_data: DataFrame,
+    scope: Scope = EVERYTHING,
+    pages: Pages = FIRST_PAGE,
+    filters: Sequence[PropertyFilter] = (),
 ) -> DataFrame:
-    """The events that carry properties, newest first, each with all of its properties."""
+    """The events with properties that meet ``filters``, newest first, with all their properties."""
+    chosen = select_events(events, event_data, scope, filters).select(*EVENT_COLUMNS)
     event_data = scope.in_range(event_data)
-    described = keep_matching(scope.select(events).select(*EVENT_COLUMNS), event_data, EVENT)
+    described = keep_matching(chosen, event_data, EVENT)
     shown = materialize(paginate(described.distinct(), SITE, newest_first(), pages))
     return event_pivot(shown, keep_matching(event_data, shown, EVENT), keep=shown.columns)

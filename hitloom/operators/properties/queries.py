@@ -69,6 +69,14 @@ def event_property_totals(
     return reports.event_property_totals(properties)
 
 
+def event_property_fields(
+    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING
+) -> DataFrame:
+    """Every property key and type of each website's events, with its number of rows."""
+    tables = Tables(spark, folder)
+    return reports.event_fields(selection.event_properties(tables.events, tables.event_data, scope))
+
+
 def event_property_values(
     spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING, limit: int = 100
 ) -> DataFrame:
@@ -122,6 +130,11 @@ def event_property_pivot(
     return pivots.EVENT_PIVOT.without_split(store.read(pivots.EVENT_PIVOT))
 
 
+def visitor_properties(spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING) -> DataFrame:
+    """Every visitor's current properties, as text for their profile."""
+    return selection.current_values(Tables(spark, folder).session_data, scope)
+
+
 def session_property_catalog(
     spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING, key: str = "tier"
 ) -> DataFrame:
@@ -147,6 +160,15 @@ def session_property_series(
     return series.withColumnRenamed("bucket", "local_date")
 
 
+def session_numeric_series(
+    spark: SparkSession, folder: str, *, scope: Scope = defaults.LOCAL, unit: str = "month"
+) -> DataFrame:
+    """Visitors, sum and mean of every numeric visitor property, by the month it was written."""
+    properties = _of_sessions(Tables(spark, folder), scope)
+    series = reports.numeric_series(properties, SESSION_PROPERTY, unit, scope.time_zone)
+    return series.withColumnRenamed("samples", "sessions")
+
+
 def session_numeric_stats(
     spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING
 ) -> DataFrame:

@@ -33,6 +33,11 @@ def event_property_totals(properties: DataFrame) -> DataFrame:
     )
 
 
+def event_fields(properties: DataFrame) -> DataFrame:
+    """The ``total`` rows of each website per key and type."""
+    return properties.groupBy(*_FIELD).agg(F.count("*").alias("total"))
+
+
 def event_catalog(properties: DataFrame, limit: int = 500) -> DataFrame:
     """The commonest keys and types per event name, with each key's total over all names."""
     entry = ("event_name", "data_key", "data_type")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hitloom.functions.events import is_activity, is_type
 from hitloom.functions.text import or_empty
 from hitloom.model import EVENT, SESSION, SITE, VISIT, EventType
-from hitloom.operators.properties.conditions import PropertyFilter, meeting
+from hitloom.operators.properties.conditions import PropertyFilter, meeting, plain_text
 from hitloom.operators.scope import EVERYTHING, Scope
 from hitloom.plans.joins import attach, keep_matching
 from hitloom.sources.schemas import latest_writes
@@ -16,6 +16,16 @@ from hitloom.sources.schemas import latest_writes
 NamedFilters = Mapping[str, Sequence[PropertyFilter]]
 
 
+def select_events(
+    events: DataFrame, event_data: DataFrame, scope: Scope, filters: Sequence[PropertyFilter]
+) -> DataFrame:
+    """The scope's events whose properties meet all ``filters``."""
+    if not filters:
+        return scope.select(events)
+    passing = meeting(scope.in_range(event_data), EVENT, {"all": filters}, scope.time_zone)
+    return keep_matching(scope.select(events), passing, EVENT)
+
+
 def event_properties(
     events: DataFrame,
     event_data: DataFrame,
@@ -26,12 +36,9 @@ def event_properties(
 
     Repeated property rows stay, but a repeated event does not multiply its properties.
     """
-    event_data, chosen = scope.in_range(event_data), scope.select(events)
-    if filters:
-        passing = meeting(event_data, EVENT, {"all": filters}, scope.time_zone)
-        chosen = keep_matching(chosen, passing, EVENT)
+    chosen = select_events(events, event_data, scope, filters)
     names = chosen.select(*EVENT, or_empty("event_name").alias("event_name")).distinct()
-    return attach(event_data.drop("event_name"), names, EVENT)
+    return attach(scope.in_range(event_data).drop("event_name"), names, EVENT)
 
 
 def custom_event_properties(
@@ -68,6 +75,12 @@ def session_properties(
     return attach(current, visitors, SESSION)
 
 
+def current_values(session_data: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
+    """Every visitor's current properties as a profile shows them, active or not."""
+    current = latest_writes(scope.on_sites(session_data))
+    return current.select(*SESSION, "data_key", "data_type", plain_text().alias("value"))
+
+
 def events_meeting(
     events: DataFrame, event_data: DataFrame, filters: NamedFilters, scope: Scope = EVERYTHING
 ) -> DataFrame:

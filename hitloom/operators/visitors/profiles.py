@@ -107,7 +107,7 @@ def visitor_activity(
     """Each visitor's latest actions; ``has_data`` marks those that carry properties."""
     shown = (*_ACTION, "referrer_domain")
     actions = scope.select(events).where(is_activity()).select(*SESSION, *shown)
-    described = event_data.groupBy(*EVENT).agg(F.lit(True).alias("has_data"))
+    described = scope.in_range(event_data).groupBy(*EVENT).agg(F.lit(True).alias("has_data"))
     # Both sides are reduced by the join key, so the join needs no shuffle of its own.
     marked = actions.dropDuplicates(list(EVENT)).join(described, list(EVENT), "left")
     latest = top_k(marked.fillna({"has_data": False}), SESSION, newest_first(), limit)

@@ -15,9 +15,6 @@ from hitloom.plans.scans import BEFORE, Running, count_of, window_scan
 
 VISIT_TIMEOUT = timedelta(minutes=30)
 
-# An event is folded as little more than its time, so a task can take many more of them than rows.
-_TICK_WEIGHT = 0.2
-
 
 def with_hourly_visits(events: DataFrame) -> DataFrame:
     """Set ``visit_id`` so that a visitor has one visit per UTC clock hour. Needs no shuffle."""
@@ -93,7 +90,7 @@ def token_visits(events: DataFrame, lifetime: timedelta = VISIT_TIMEOUT) -> Data
     ticks = events.select(*SESSION, "event_id", F.unix_micros("created_at").alias("tick"))
     anchor_at = F.timestamp_micros("anchor")
     return (
-        Groups(ticks, SESSION, _TICK_WEIGHT)
+        Groups(ticks, SESSION)
         .apply(ticks, assign)
         .select(
             "event_id",

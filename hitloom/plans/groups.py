@@ -12,7 +12,7 @@ from hitloom.plans.scans import range_scan, window_scan
 MAX_GROUP_ROWS = "spark.hitloom.maxGroupRows"
 """The session setting for the most rows of one group that a single task may be given."""
 
-_DEFAULT_MAX_GROUP_ROWS = 100_000
+_DEFAULT_MAX_GROUP_ROWS = 1_000_000
 _MAX_LISTED_GROUPS = 20_000
 
 

@@ -20,6 +20,9 @@ MEASURES = ("pageviews", "visitors", "visits", "bounces", "totaltime")
 VIEW_COLUMNS = ("website_id", "session_id", "visit_id", "created_at")
 SPAN_COLUMNS = ("website_id", "session_id", "visit_id", "views", "min_time", "max_time")
 
+# About the most spans that one row gives in a report on several dimensions.
+_SPANS_PER_ROW = 10
+
 
 def visit_spans(rows: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """One row per key and visit with ``views``, ``min_time``, ``max_time`` and ``extra``."""
@@ -54,7 +57,7 @@ def measure_by_visitor(
     visitors, is_shared = run_together(
         rows.sparkSession,
         [
-            partial(Groups, rows, SESSION),
+            partial(Groups, rows, SESSION, _SPANS_PER_ROW),
             partial(groups_where, rows, (*SITE, "visit_id"), F.min(visitor) < F.max(visitor)),
         ],
     )

@@ -84,6 +84,12 @@ def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it; after ``collect``, with its adaptive changes."""
+    execution = rows._jdf.queryExecution()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+
+
 def records(rows: Rows) -> list[dict]:
     """Any kind of result as a list of dictionaries."""
     rows = rows.toArrow() if isinstance(rows, DataFrame) else rows

@@ -19,7 +19,7 @@ from hitloom.plans.ranking import Pages, paginate, top_k
 from hitloom.plans.rules import RuleBook
 from hitloom.plans.scans import BEFORE, THROUGH, WHOLE, Running, range_scan, window_scan
 from hitloom.sources.schemas import EVENTS, RULES
-from tests.support import assert_same_rows, event, frame, records, settings, values
+from tests.support import assert_same_rows, event, frame, physical_plan, records, settings, values
 
 WALKS = pytest.mark.parametrize("walk", [IN_ONE_TASK, ACROSS_TASKS], ids=["one task", "many tasks"])
 
@@ -114,7 +114,7 @@ def test_a_join_to_an_aggregate_splits_its_hot_key(spark):
     with settings(spark, small_cluster):
         joined = attach(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 60_000
-        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in physical_plan(joined)
 
 
 @pytest.mark.usefixtures("any_group_size")

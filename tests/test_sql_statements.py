@@ -1,13 +1,44 @@
-"""Every query that has an SQL statement returns exactly its rows on the sample tables."""
+"""Every query that has an SQL statement returns exactly its rows, by a plan that can scale."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from hitloom.catalog import ready_made_queries, sql_statement, stated_queries
-from tests.support import assert_same_rows, open_tables
+from hitloom.operators.traffic.queries import website_overview
+from tests.support import assert_same_rows, open_tables, physical_plan
+
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "EvalPython")
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, sample):
+    """The plan and rows of each selected query; they are small, so several run at once."""
+
+    def run(query):
+        result = query(spark, sample)
+        return physical_plan(result), result.toArrow()
+
+    selected = {item.name for item in request.session.items}
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(run, query)
+            for name, query in ready_made_queries().items()
+            if f"test_query_matches_its_statement[{name}]" in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, sample, name):
+def test_query_matches_its_statement(runs, sample, name):
     expected = open_tables(sample).sql(sql_statement(name)).to_arrow_table()
+    plan, rows = runs[name].result()
     assert expected.num_rows > 0
-    assert_same_rows(ready_made_queries()[name](spark, sample), expected)
+    assert_same_rows(rows, expected)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+def test_the_range_and_the_columns_reach_the_scan(spark, sample):
+    plan = physical_plan(website_overview(spark, sample))
+    assert "GreaterThanOrEqual(created_at" in plan
+    assert "url_path" not in plan

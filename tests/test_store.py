@@ -12,7 +12,7 @@ from hitloom.plans.reshape import add_up
 from hitloom.sources.schemas import BY_EVENT_DATE, EVENTS, Table
 from hitloom.sources.store import Store
 from hitloom.sources.tables import Tables
-from tests.support import at, event, frame, values, write_table
+from tests.support import at, event, frame, physical_plan, values, write_table
 
 COUNTS = Table(
     "counts", "created_at timestamp, n bigint", BY_EVENT_DATE, combine=partial(add_up, counts=["n"])
@@ -86,5 +86,4 @@ def test_stored_versions_take_over_from_plain_files_but_never_hide_their_rows(
     day = date(2026, 3, 2)
     one_day = Scope.for_dates(day, day).select(Tables(spark, str(tmp_path)).events)
     assert values(one_day, "event_date") == [day]
-    plan = one_day._jdf.queryExecution().executedPlan().toString()
-    assert "event_date" in plan.partition("PartitionFilters: ")[2].partition("]")[0]
+    assert "event_date" in physical_plan(one_day).partition("PartitionFilters: ")[2].partition("]")[0]
