@@ -1,5 +1,5 @@
 """Jobs and reports by subject.
 
 Each subject's modules take and return DataFrames. Its ``queries`` module binds them to a folder of
-tables with ready-made settings, and the files in its ``sql`` folder state what those queries return.
+tables with ready-made settings, and its ``sql`` folder states what those queries return.
 """

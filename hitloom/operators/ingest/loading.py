@@ -76,6 +76,7 @@ def load_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> None:
         },
         insert={schemas.SESSIONS: first_seen(stored)},
     )
+    store.compact(schemas.CURRENT_SESSION_DATA)
 
 
 def screen_new_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> DataFrame:

@@ -69,8 +69,9 @@ def with_range_place(hits: DataFrame, places: RangeIndex) -> DataFrame:
         *[value.alias(f"_{name}") for name, value in _tidied("entry.place").items()],
     )
     merged = {name: F.coalesce(f"_{name}", name) for name in ("geo_source", *PLACE)}
-    joined = attach(hits, found, ["unplaced_key"], "left")
-    return joined.withColumns(merged).select(*hits.columns)
+    is_unplaced = F.isnotnull("unplaced_key")
+    joined = attach(hits.where(is_unplaced), found, ["unplaced_key"], "left").withColumns(merged)
+    return hits.where(~is_unplaced).unionByName(joined.select(*hits.columns))
 
 
 def _tidied(place: str) -> dict[str, Column]:

@@ -120,7 +120,7 @@ def _screen(
     post_type: str,
     is_valid: Callable[[Column], Column],
 ) -> DataFrame:
-    """Posts of the other known type are left to their own job; all others are judged here."""
+    """Posts of the other known type are left to their own job; all others are checked here."""
     body, events = F.col("json"), F.col("events")
     fits = F.octet_length("body") <= MAX_POST_BYTES
     distinct = drop_copies(requests.where(F.col("route") == RECORD_ROUTE), "request_id")

@@ -3,7 +3,7 @@ WITH requests AS (
         if(route[2] = 'q', 'link', 'pixel') AS kind, split_part(route[4:], '?', 1) AS slug
     FROM collect_request
     WHERE route[:3] IN ('/q/', '/p/')
-), judged AS (
+), marked AS (
     SELECT *,
         (SELECT min(source_id) FROM traffic_source
             WHERE kind = r.kind AND slug = r.slug AND deleted_at IS NULL) AS source_id,
@@ -16,4 +16,4 @@ SELECT request_id, kind, slug, source_id,
     if(outcome = 'stored', if(kind = 'link', 3, 4), NULL) AS event_type,
     if(outcome = 'stored', left(route[length(slug) + 5:], 500), NULL) AS url_query,
     if(outcome = 'stored', received_at, NULL) AS created_at
-FROM judged
+FROM marked

@@ -5,7 +5,7 @@ WITH facts AS (
     UNION ALL SELECT 'session_data', website_id, created_at FROM session_data
     UNION ALL SELECT 'heatmap_event', website_id, created_at FROM heatmap_event
     UNION ALL SELECT 'session_replay', website_id, created_at FROM session_replay
-), judged AS (
+), marked AS (
     SELECT *,
         CASE WHEN deleted_at IS NOT NULL THEN 'delete' WHEN reset_at IS NOT NULL THEN 'reset'
             ELSE 'keep' END AS action,
@@ -14,5 +14,5 @@ WITH facts AS (
 )
 SELECT table_name, website_id, action, count(*) AS rows_before,
     count(*) FILTER (removed) AS rows_removed, count(*) FILTER (NOT removed) AS rows_after
-FROM judged
+FROM marked
 GROUP BY ALL

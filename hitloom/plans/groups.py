@@ -38,7 +38,6 @@ def groups_where(rows: DataFrame, keys: Sequence[str], condition: Column) -> Col
         rows.groupBy(F.expr(key_hash).alias("key_hash"))
         .agg(condition.alias("met"))
         .where("met")
-        .orderBy("key_hash")
         .limit(_MAX_LISTED_GROUPS + 1)
         .collect()
     )

@@ -1,7 +1,8 @@
 """Applying the ranked rule lists: bots, browsers, channels, referrer families and networks.
 
 A short list is compiled into one expression, which needs no join. A list beyond
-``MAX_INLINE_RULES`` is never fetched; it is joined to the distinct values instead.
+``MAX_INLINE_RULES`` is never fetched; it is joined to the distinct values instead, and the answers
+are stored so that a chain of such lookups does not double the plan at every step.
 """
 
 import json
@@ -15,6 +16,7 @@ from hitloom.functions.addresses import parse_network, with_network_bounds
 from hitloom.functions.text import any_of, holds
 from hitloom.plans.joins import attach
 from hitloom.plans.ranges import RangeIndex
+from hitloom.session import materialize
 
 MAX_INLINE_RULES = 500
 
@@ -121,7 +123,7 @@ def _join_match(
             .agg(F.min("rule").alias("_winner"))
         )
         best = F.least(into, "_winner") if step else F.col("_winner")
-        rows = attach(rows, winners, ["_text"], "left").withColumn(into, best)
+        rows = attach(rows, materialize(winners), ["_text"], "left").withColumn(into, best)
         rows = rows.drop("_text", "_winner")
     return rows
 
@@ -131,6 +133,6 @@ def _join_listed(rows: DataFrame, networks: DataFrame, into: str) -> DataFrame:
     bounded = with_network_bounds(networks, "pattern")
     ranges = bounded.select("first_key", "last_key", F.struct("rule_id").alias("entry"))
     inside = RangeIndex(ranges).look_up(rows, "ip_key").withColumnRenamed("entry", "_network")
-    rows = attach(attach(rows, named, ["ip"], "left"), inside, ["ip_key"], "left")
+    rows = attach(attach(rows, named, ["ip"], "left"), materialize(inside), ["ip_key"], "left")
     listed = F.col("_named").isNotNull() | F.col("_network").isNotNull()
     return rows.withColumn(into, listed).drop("_named", "_network")

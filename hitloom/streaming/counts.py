@@ -11,6 +11,7 @@ from hitloom.model import EVENT_ORDER, SESSION, SITE, VISIT
 from hitloom.operators.maintenance.rollups import LISTS, Rollup
 from hitloom.operators.traffic.realtime import ACTIVE_WINDOW
 from hitloom.plans.reshape import add_up, union_all
+from hitloom.session import materialize
 from hitloom.sources.schemas import Split, Table
 from hitloom.sources.store import Store, Writes
 from hitloom.streaming.jobs import StreamJob
@@ -60,7 +61,7 @@ def _window_changes(batch: DataFrame, store: Store) -> Writes:
 
 
 def _newcomers(rows: DataFrame, sightings: Table, store: Store) -> DataFrame:
-    return store.missing(sightings, rows.select(*sightings.key).distinct())
+    return materialize(store.missing(sightings, rows.select(*sightings.key).distinct()))
 
 
 MINUTE_JOB = StreamJob(MINUTE_SERIES.name, (*SESSION, "created_at", "event_type"), _minute_changes)

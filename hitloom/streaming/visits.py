@@ -62,7 +62,7 @@ _ANCHORED_EVENTS = Table(
 
 def _gap_changes(batch: DataFrame, store: Store) -> Writes:
     touched = BY_EVENT_DATE.dates_of(batch)
-    fresh = store.missing(_SEEN_EVENTS, drop_copies(batch, "event_id"), touched)
+    fresh = materialize(store.missing(_SEEN_EVENTS, drop_copies(batch, "event_id"), touched))
     singles = fresh.select(
         *SESSION,
         F.col("created_at").alias("visit_start"),

@@ -1,14 +1,18 @@
 """Every ingest job agrees with a row-by-row version, on sample hits mixed with odd ones."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 
 from hitloom.catalog import sql_statement
-from hitloom.operators.ingest import queries
+from hitloom.operators.ingest import loading, queries
+from hitloom.plans.rules import RuleBook
 from hitloom.sources import schemas
+from hitloom.sources.store import Store
+from hitloom.sources.tables import Tables
 from hitloom.streaming.queries import stream_ingest_hits
 from tests import odd_input
 from tests.brute_force import hits as plain
@@ -126,6 +130,14 @@ def test_outcomes(spark, given, outcomes):
     assert_same_rows(queries.ingest_hits(spark, given.folder), outcomes)
 
 
+def test_outcomes_under_rule_lists_too_long_to_compile(spark, given, outcomes):
+    tables, store = Tables(spark, given.folder), Store(spark)
+    joined = RuleBook(tables.read(schemas.RULES), max_inline=1)
+    setup = replace(queries.ingest_setup(tables, queries.DEMO_SECRET), rules=joined)
+    loading.load_hits(tables.raw_hits, setup, store)
+    assert_same_rows(store.read(loading.LEDGER).select(*outcomes[0]), outcomes)
+
+
 def test_overview_from_raw_hits(spark, given, outcomes):
     visits, last_seen = defaultdict(list), {}
     for row in sorted((r for r in outcomes if r["event_type"]), key=lambda r: r["created_at"]):

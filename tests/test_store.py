@@ -86,4 +86,5 @@ def test_stored_versions_take_over_from_plain_files_but_never_hide_their_rows(
     day = date(2026, 3, 2)
     one_day = Scope.for_dates(day, day).select(Tables(spark, str(tmp_path)).events)
     assert values(one_day, "event_date") == [day]
-    assert "event_date" in physical_plan(one_day).partition("PartitionFilters: ")[2].partition("]")[0]
+    plan = physical_plan(one_day)
+    assert "event_date" in plan.partition("PartitionFilters: ")[2].partition("]")[0]
