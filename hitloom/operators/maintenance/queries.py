@@ -44,7 +44,8 @@ def hourly_rollup(
     is_history = F.col("created_at") < cutover
     store.commit(replace={rollup.table: rollup.of(events.where(is_history))})
     store.commit(merge={rollup.table: rollup.of(events.where(~is_history))})
-    return store.read(rollup.table).select(*GRAIN, *ATTRIBUTES, "views", *ENDS, *MAIN_LISTS)
+    hours = rollup.whole(store.read(rollup.table))
+    return hours.select(*GRAIN, *ATTRIBUTES, "views", *ENDS, *MAIN_LISTS)
 
 
 def stats_from_rollup(

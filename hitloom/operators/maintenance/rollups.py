@@ -1,4 +1,8 @@
-"""The hourly rollup: one row per visit, hour, event type and combination of visitor attributes."""
+"""The hourly rollup: one row per visit, hour, event type and combination of visitor attributes.
+
+A row lists the values of all its events. So that a runaway visit cannot make a row of any size, its
+hour is stored in several ``part``s. Reports add rows up anyway and need not care.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,6 +14,7 @@ from hitloom.functions.events import is_type, is_view, reported_value
 from hitloom.functions.text import non_empty, or_empty
 from hitloom.functions.times import HOUR, floor_time
 from hitloom.model import CAMPAIGN_COLUMNS, VISIT, VISITOR_COLUMNS, EventType
+from hitloom.plans.groups import Groups, groups_where
 from hitloom.sources.schemas import Split, Table
 
 GRAIN = (*VISIT, "event_type", "hour_start")
@@ -54,19 +59,33 @@ class Rollup:
             {
                 "hour_start": floor_time("created_at", HOUR),
                 **{name: or_empty(name) for name in self.attributes},
+                "part": F.lit(0),
                 "row_count": F.lit(1),
                 "views": is_view().cast("int"),
                 **dict(zip(_FIRST + _LAST, event + event, strict=True)),
             }
         )
+        is_heavy = Groups(singles, GRAIN, len(self.lists)).is_heavy if self.lists else None
+        if is_heavy is not None:
+            # No value tells copies of one event apart, so each task keeps what it has read.
+            part = F.when(is_heavy, F.spark_partition_id()).otherwise(0)
+            singles = singles.withColumn("part", part)
         return self._reduce(singles, lambda name: F.collect_list(_listed(LISTS[name])))
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        """Merge rollup rows that describe the same visit and hour."""
+        """Merge rollup rows that describe the same part of a visit's hour."""
         return self._reduce(partials, lambda name: F.flatten(F.collect_list(name)))
 
+    def whole(self, rollup: DataFrame) -> DataFrame:
+        """``rollup`` with the parts of each hour joined, for readers that need exactly one row."""
+        in_parts = groups_where(rollup.where(F.col("part") > 0), GRAIN, F.lit(True))
+        rollup = self.table.without_split(rollup).withColumn("part", F.lit(0))
+        if in_parts is None:
+            return rollup
+        return rollup.where(~in_parts).unionByName(self.merge(rollup.where(in_parts)))
+
     def _reduce(self, rows: DataFrame, gather: Callable[[str], Column]) -> DataFrame:
-        keys, counts = (*GRAIN, *self.attributes), ("row_count", "views")
+        keys, counts = (*GRAIN, *self.attributes, "part"), ("row_count", "views")
         return (
             rows.groupBy(*keys)
             .agg(

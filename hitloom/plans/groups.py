@@ -51,19 +51,19 @@ class Groups:
     """The groups of a table, sorted into light and heavy by one pre-aggregated count.
 
     The sorting decides only how a group is processed and never what comes out, because plans for
-    heavy groups are right for any group.
+    heavy groups are right for any group. ``is_heavy`` tests a row, and is None if no group is.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], weight: Column | float = 1) -> None:
         """Count ``rows`` per key now, with each row standing for ``weight`` rows of work."""
         limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
         self._keys = tuple(keys)
-        self._is_heavy = groups_where(rows, keys, F.sum(F.lit(weight)) > limit)
+        self.is_heavy = groups_where(rows, keys, F.sum(F.lit(weight)) > limit)
 
     @property
     def walk(self) -> Walk:
         """The cheapest walk that suits all of these groups, and any finer ones."""
-        return IN_ONE_TASK if self._is_heavy is None else ACROSS_TASKS
+        return IN_ONE_TASK if self.is_heavy is None else ACROSS_TASKS
 
     def apply(self, rows: DataFrame, job: Callable[[DataFrame, Walk], DataFrame]) -> DataFrame:
         """Run ``job`` on the light and on the heavy groups of ``rows``, each with its own walk.
@@ -71,7 +71,7 @@ class Groups:
         Light groups are brought together first, so all of the job's steps share that one shuffle.
         Heavy groups stay spread over the cluster.
         """
-        if self._is_heavy is None:
+        if self.is_heavy is None:
             return job(rows.repartition(*self._keys), IN_ONE_TASK)
-        light = job(rows.where(~self._is_heavy).repartition(*self._keys), IN_ONE_TASK)
-        return light.unionByName(job(rows.where(self._is_heavy), ACROSS_TASKS))
+        light = job(rows.where(~self.is_heavy).repartition(*self._keys), IN_ONE_TASK)
+        return light.unionByName(job(rows.where(self.is_heavy), ACROSS_TASKS))

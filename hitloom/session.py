@@ -1,8 +1,9 @@
 """Spark session settings and the shared folder for intermediate results."""
 
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 from uuid import uuid4
@@ -21,6 +22,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_SHORT_LIVED_SCRATCH = "spark.hitloom.shortLivedScratch"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library relies on, unless the session sets them itself."""
@@ -41,10 +44,23 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that all executors share and that lasts as long as the application."""
+    """A new, empty folder that all executors share and that goes when the application ends."""
+    if short_lived := spark.conf.get(_SHORT_LIVED_SCRATCH, None):
+        return f"{short_lived}/{purpose}-{uuid4().hex}"
     return Folder(spark, _shared_folder(spark)).make_temporary(purpose)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the session's new scratch folders go when the block ends, as an endless stream must."""
+    with Folder(spark, _shared_folder(spark)).borrowed("batch") as path:
+        spark.conf.set(_SHORT_LIVED_SCRATCH, path)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_SHORT_LIVED_SCRATCH)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them as a fresh scan.
 

@@ -3,6 +3,8 @@
 They go through the session's Hadoop file systems, so they reach whatever storage Spark reaches.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -64,5 +66,15 @@ class Folder:
         self._files.deleteOnExit(self._handle(name))
         return self.path(name)
 
+    @contextmanager
+    def borrowed(self, purpose: str) -> Iterator[str]:
+        """Create a new subfolder that is removed when the block ends; yield its path."""
+        name = f"{purpose}-{uuid4().hex}"
+        self._files.mkdirs(self._handle(name))
+        try:
+            yield self.path(name)
+        finally:
+            self._files.delete(self._handle(name), True)
+
     def _handle(self, name: str) -> JavaObject:
         return self._path_class(self.path(name))

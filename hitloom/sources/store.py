@@ -124,6 +124,17 @@ class Store:
             entry = self._write(table, self._combined(table, chosen), kept, merges + 1)
             self._publish(self._draft({table.name: entry}))
 
+    def superseded(self, table: Table) -> list[str]:
+        """The folders of ``table`` that this version does not use, for a retention job to remove.
+
+        A write that is still running looks the same, so ask only while there is no writer.
+        """
+        found = self.folder.children(table.name)
+        if table.split:
+            found = [name for delivery in found for name in self._dated_folders(table, delivery)]
+        unused = sorted(set(found) - set(self._folders(table)))
+        return [self.folder.path(f"{table.name}/{name}") for name in unused]
+
     def _append(self, table: Table, rows: DataFrame) -> dict:
         return self._write(table, rows, kept=self._folders(table))
 
@@ -146,21 +157,25 @@ class Store:
         if table.schema:
             rows = rows.to(StructType.fromDDL(table.schema))
         delivery = f"delivery={merges}-{uuid4().hex}"
-        target = f"{table.name}/{delivery}"
+        target = self.folder.path(f"{table.name}/{delivery}")
         if table.split:
             by_date = table.with_split(rows)
             if table.split.unit == "day":
                 # Otherwise each task would write a file per day. A large day still gets many tasks.
                 by_date = by_date.hint("rebalance", table.split.name)
             ordered = by_date.sortWithinPartitions(table.split.name, *table.order)
-            ordered.write.partitionBy(table.split.name).parquet(self.folder.path(target))
-            written = [f"{delivery}/{name}" for name in self.folder.children(target) if "=" in name]
+            ordered.write.partitionBy(table.split.name).parquet(target)
+            written = self._dated_folders(table, delivery)
         else:
             ordered = rows.sortWithinPartitions(*table.order) if table.order else rows
-            ordered.write.parquet(self.folder.path(target))
+            ordered.write.parquet(target)
             written = [delivery]
         return {"schema": rows.schema.jsonValue(), "folders": [*kept, *written]}
 
+    def _dated_folders(self, table: Table, delivery: str) -> list[str]:
+        names = self.folder.children(f"{table.name}/{delivery}")
+        return [f"{delivery}/{name}" for name in names if name.startswith(table.split.name)]
+
     def _combined(self, table: Table, folders: Collection[str]) -> DataFrame:
         rows = self._scan(table, folders)
         if table.combine and len({_date_of(folder) for folder in folders}) < len(folders):

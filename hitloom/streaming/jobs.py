@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hitloom.session import short_lived_scratch
 from hitloom.sources.store import Store, Writes
 
 
@@ -43,7 +44,8 @@ class StreamJob:
         store = Store(batch.sparkSession, root)
         if number <= store.last_batch(self.name):
             return
-        changes = self.changes(batch, store)
-        store.commit(append=changes, batch=(self.name, number))
+        with short_lived_scratch(batch.sparkSession):
+            changes = self.changes(batch, store)
+            store.commit(append=changes, batch=(self.name, number))
         for table in changes:
             store.compact(table, self.max_deliveries)

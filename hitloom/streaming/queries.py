@@ -24,7 +24,7 @@ def stream_hourly_rollup(
     """The hourly per-visit rollup, kept current as events arrive; late ones join their own hour."""
     store = backfill(counts.rollup_job(rollup), Tables(spark, folder).events, output)
     columns = (*GRAIN, *rollup.attributes, "row_count", "views", *ENDS, *rollup.lists)
-    return store.read(rollup.table).select(*columns)
+    return rollup.whole(store.read(rollup.table)).select(*columns)
 
 
 def stream_realtime_series(

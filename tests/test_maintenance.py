@@ -16,6 +16,7 @@ from hitloom.operators.scope import EVERYTHING, Filter, Scope, Segment
 from hitloom.operators.traffic.rankings import entry_exit_pages
 from hitloom.operators.traffic.series import weekly_traffic
 from hitloom.operators.visitors.profiles import visitor_profiles
+from hitloom.plans.groups import MAX_GROUP_ROWS
 from hitloom.sources import schemas, sinks
 from hitloom.sources.schemas import EVENTS, SESSIONS
 from hitloom.sources.store import Store
@@ -25,8 +26,10 @@ from tests.support import (
     assert_same_rows,
     at,
     event,
+    frame,
     read_table,
     records,
+    settings,
     values,
     write_table,
 )
@@ -53,6 +56,17 @@ def test_merged_rollups_equal_the_rollup_of_the_whole(spark, sample, rollup):
     assert_same_rows(rollup.drop("event_month"), Rollup().of(Tables(spark, sample).events))
 
 
+def test_a_runaway_visit_is_stored_in_parts_that_join_again(spark):
+    rows = [event("10:00")] * 60 + [event("10:01", path="/last"), event("10:00", "calm")]
+    events, rollup = frame(spark, EVENTS, rows).repartition(4), Rollup(lists=("url_paths",))
+    with settings(spark, {MAX_GROUP_ROWS: 20}):
+        in_parts = rollup.of(events)
+    assert max(map(len, values(in_parts, "url_paths"))) <= 20
+    assert_same_rows(rollup.whole(in_parts), rollup.of(events))
+    ranked = from_rollup.rankings_from_rollup(in_parts, rollup.lists)
+    assert values(ranked, "value", "visitors", "occurrences") == [("/", 2, 61), ("/last", 1, 1)]
+
+
 @pytest.mark.parametrize(
     ("on_rollup", "on_events"),
     [
@@ -188,9 +202,7 @@ def test_messages_parse_back_to_their_rows(spark, sample, tmp_path):
 
 
 def test_oversized_messages_are_reported_instead_of_sent(spark, tmp_path):
-    rows = spark.createDataFrame(
-        arrow_table(EVENTS, [event("10:00"), event("10:00", "b", "é" * 200)])
-    )
+    rows = frame(spark, EVENTS, [event("10:00"), event("10:00", "b", "é" * 200)])
     path = str(tmp_path / "messages")
     sinks.write_messages(sinks.to_messages(rows, "event"), path, max_bytes=400)
     assert values(sinks.read_messages(spark, path), "session_id") == ["a"]

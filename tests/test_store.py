@@ -2,6 +2,8 @@
 
 from datetime import date
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hitloom.operators.scope import Scope
 from hitloom.plans.reshape import add_up
+from hitloom.session import materialize, short_lived_scratch
 from hitloom.sources.schemas import BY_EVENT_DATE, EVENTS, Table
 from hitloom.sources.store import Store
 from hitloom.sources.tables import Tables
@@ -46,6 +49,23 @@ def test_a_merge_rewrites_only_the_dates_it_touches(spark, store):
     store.commit(merge={COUNTS: counts(spark, 2, 3)})
     assert [n for _, n in values(store.read(COUNTS), "created_at", "n")] == [1, 3, 1]
     assert set(untouched) < set(store.read(COUNTS).inputFiles())
+    assert [path.rpartition("=")[2] for path in store.superseded(COUNTS)] == ["2026-03-02"]
+
+
+def test_a_version_that_fails_its_check_is_not_published(spark, store):
+    def refuse_rows(draft):
+        assert draft.read(COUNTS).isEmpty()
+
+    with pytest.raises(AssertionError):
+        store.commit(append={COUNTS: counts(spark, 1)}, check=refuse_rows)
+    assert not store.has(COUNTS) and Store(spark, store.folder.root).version == 0
+
+
+def test_short_lived_scratch_goes_with_its_block(spark):
+    with short_lived_scratch(spark):
+        inside = materialize(counts(spark, 1)).inputFiles()[0]
+    outside = materialize(counts(spark, 1)).inputFiles()[0]
+    assert [Path(urlsplit(file).path).exists() for file in (inside, outside)] == [False, True]
 
 
 def test_compaction_leaves_larger_deliveries_at_rest(spark, store):
