@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.text import all_of, any_of, cut_to_limits, non_empty
+from hitloom.functions.times import HOUR, floor_time
 from hitloom.model import CAMPAIGN_COLUMNS, PROFILE_COLUMNS, SESSION
+from hitloom.plans.groups import Groups, Walk
 from hitloom.plans.joins import attach
+from hitloom.plans.scans import WHOLE, count_of
 
 
 def fill_campaign_columns(events: DataFrame) -> DataFrame:
@@ -31,6 +34,18 @@ def campaign_gains(events: DataFrame) -> DataFrame:
     return gained.select("event_id", "website_id", *CAMPAIGN_COLUMNS).distinct()
 
 
+def hourly_visit_sizes(events: DataFrame) -> DataFrame:
+    """Each distinct event with its ``hour_start``, its visit and that visit's number of events."""
+
+    def count(part: DataFrame, walk: Walk) -> DataFrame:
+        size = count_of(frame=WHOLE)
+        return walk.scan(part.distinct(), ["visit_id"], ["event_id"], visit_events=size)
+
+    hour_start = floor_time("created_at", HOUR).alias("hour_start")
+    rows = events.select("event_id", *SESSION, hour_start, "visit_id")
+    return Groups(rows, ["visit_id"]).apply(rows, count)
+
+
 def is_legacy() -> Column:
     """Whether an event is in the older layout, which kept visitor attributes on the session."""
     return all_of(map(F.isnull, PROFILE_COLUMNS))

@@ -16,7 +16,7 @@ from hitloom.operators.scope import EVERYTHING, Scope
 from hitloom.operators.traffic.rankings import rank_visit_ends
 from hitloom.operators.traffic.series import weekly_traffic
 from hitloom.operators.visitors.profiles import profiles_of_visits
-from hitloom.plans.measures import SPAN_COLUMNS, measure_by_visitor
+from hitloom.plans.measures import SPAN_COLUMNS, measure_by_visitor, merge_spans
 from hitloom.plans.ranking import top_k
 from hitloom.plans.reshape import stack
 
@@ -49,12 +49,8 @@ def traffic_from_rollup(
 
     def spans_of(hours: DataFrame) -> DataFrame:
         bucketed = hours.withColumn("bucket", time_bucket("hour_start", unit, scope.time_zone))
-        return (
-            stack(bucketed, [*SPAN_COLUMNS, "bucket"], values)
-            .where((F.col("dimension") == "total") | (F.col("value") != ""))
-            .groupBy(*keys, "session_id", "visit_id")
-            .agg(*_merged_span())
-        )
+        spans = stack(bucketed, [*SPAN_COLUMNS, "bucket"], values)
+        return merge_spans(spans.where("dimension = 'total' OR value != ''"), keys)
 
     return measure_by_visitor(select_hours(rollup, scope).where(is_view()), keys, spans_of)
 
@@ -86,8 +82,9 @@ def entry_exit_from_rollup(
     """The pages on which most visitors begin and end a visit."""
 
     def visits_of(hours: DataFrame) -> DataFrame:
-        visits = hours.groupBy(*VISIT).agg(
-            *_merged_span(),
+        visits = merge_spans(
+            hours,
+            SITE,
             F.min_by("entry_url", F.struct("min_time", "entry_id")).alias("entry_url"),
             F.max_by("exit_url", F.struct("max_time", "exit_id")).alias("exit_url"),
             F.bool_or(scope.condition()).alias("chosen"),
@@ -149,11 +146,3 @@ def _check(rollup: DataFrame, scope: Scope, unit: str = "hour") -> None:
     seasons = (datetime(year, month, 1) for year in range(first, last + 2) for month in (1, 7))
     if any(zone.utcoffset(season) % HOUR for season in seasons):
         raise ValueError(f"{scope.time_zone} is not in whole hours from UTC.")
-
-
-def _merged_span() -> list[Column]:
-    return [
-        F.sum("views").alias("views"),
-        F.min("min_time").alias("min_time"),
-        F.max("max_time").alias("max_time"),
-    ]

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitloom.functions.times import HOUR, floor_time, local_date
+from hitloom.functions.times import local_date
 from hitloom.model import SESSION, SITE, VISIT, VISITOR_COLUMNS
 from hitloom.operators import defaults
 from hitloom.operators.maintenance import backfills, exports, from_rollup, purges, upserts
@@ -18,7 +18,6 @@ from hitloom.operators.maintenance.rollups import ATTRIBUTES, ENDS, GRAIN, Rollu
 from hitloom.operators.revenue.orders import orders, revenue_candidates
 from hitloom.operators.scope import EVERYTHING, Scope
 from hitloom.operators.visitors.visits import with_hourly_visits
-from hitloom.plans.joins import attach
 from hitloom.plans.reshape import union_all
 from hitloom.session import materialize, work_folder
 from hitloom.sources import schemas, sinks
@@ -141,10 +140,7 @@ def backfill_visit_ids(spark: SparkSession, folder: str, *, output: str | None =
     """Publish the events with one visit per visitor and clock hour; list each event's visit."""
     store = Store(spark, output)
     store.commit(replace={EVENTS: with_hourly_visits(Tables(spark, folder).events)})
-    hour_start = floor_time("created_at", HOUR).alias("hour_start")
-    events = store.read(EVENTS).select("event_id", *SESSION, hour_start, "visit_id").distinct()
-    sizes = events.groupBy("visit_id").agg(F.count("*").alias("visit_events"))
-    return attach(events, sizes, ["visit_id"]).select(*events.columns, "visit_events")
+    return backfills.hourly_visit_sizes(store.read(EVENTS))
 
 
 def backfill_revenue(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ from hitloom.plans.measures import (
     VIEW_COLUMNS,
     by_audience,
     measure_by_visitor,
+    merge_spans,
     visit_spans,
 )
 from hitloom.plans.ranking import share_of_total, top_k
@@ -65,9 +66,12 @@ def visitor_metrics(
     keys = [*group, "value", "country"]
 
     def spans_of(views: DataFrame) -> DataFrame:
-        values = _filled_values(views, [*VIEW_COLUMNS, "country"], dimensions)
-        country = F.when(F.col("dimension").isin(*_PLACES), F.col("country"))
-        return visit_spans(values.withColumn("country", or_empty(country)), keys)
+        # Attributes rarely change within a visit, so visits are reduced before being stacked.
+        attributes = {name: reported_value(name) for name in ("country", *dimensions)}
+        visits = visit_spans(views.withColumns(attributes), [*SITE, *attributes])
+        values = stack(visits, [*SPAN_COLUMNS, "country"], {name: name for name in dimensions})
+        country = or_empty(F.when(F.col("dimension").isin(*_PLACES), F.col("country")))
+        return merge_spans(values.where("value != ''").withColumn("country", country), keys)
 
     measured = measure_by_visitor(scope.select(events).where(is_view()), keys, spans_of)
     ranked = top_k(measured, group, by_audience("value", "country"), limit, offset)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hitloom.functions.events import is_activity, is_type
 from hitloom.functions.text import non_empty
-from hitloom.model import EVENT, SITE, VISIT, EventType
+from hitloom.model import EVENT, SITE, EventType
 from hitloom.operators.scope import EVERYTHING, Scope
 from hitloom.plans.joins import keep_matching
 from hitloom.plans.reshape import union_all
@@ -32,18 +32,12 @@ def website_usage(events: DataFrame, event_data: DataFrame, scope: Scope = EVERY
     activity, custom = is_activity(), is_type(EventType.CUSTOM)
     real_time = F.when(F.col("created_at") >= EARLIEST_REAL_TIME, F.col("created_at"))
 
-    audience = (
-        events.groupBy(*VISIT)
-        .agg(F.bool_or(activity).alias("active"), F.bool_or(custom).alias("custom"))
-        .where("active")
-        .groupBy(*SITE)
-        .agg(
-            F.count_distinct("session_id").alias("visitors"),
-            F.count_distinct("visit_id").alias("visits"),
-            F.count_distinct(F.when(F.col("custom"), F.col("session_id"))).alias("event_visitors"),
-            F.count_distinct(F.when(F.col("custom"), F.col("visit_id"))).alias("event_visits"),
-        )
-    )
+    def distinct(column: str, name: str) -> DataFrame:
+        seen = events.where(activity).groupBy(*SITE, column).agg(F.bool_or(custom).alias("custom"))
+        counts = (F.count("*").alias(name), F.count_if("custom").alias(f"event_{name}"))
+        return seen.groupBy(*SITE).agg(*counts)
+
+    audience = [distinct("session_id", "visitors"), distinct("visit_id", "visits")]
     volume = (
         events.groupBy(*SITE, "event_type", "country", "event_name")
         .agg(
@@ -68,5 +62,5 @@ def website_usage(events: DataFrame, event_data: DataFrame, scope: Scope = EVERY
     described = keep_matching(events.select(*EVENT), event_data, EVENT)
     with_data = described.groupBy(*SITE).agg(F.count_distinct("event_id").alias("events_with_data"))
 
-    parts = union_all([volume, audience, properties, with_data])
+    parts = union_all([volume, *audience, properties, with_data])
     return parts.groupBy(*SITE).agg(*[F.max(name).alias(name) for name in _FIGURES]).fillna(0)

@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitloom.model import EVENT_ORDER, SESSION
 from hitloom.operators import defaults
 from hitloom.operators.scope import EVERYTHING, Comparison, Scope
 from hitloom.operators.traffic.overview import compare_periods
@@ -52,9 +51,7 @@ def visits_by_gap(
     spark: SparkSession, folder: str, *, gap: timedelta = visits.VISIT_TIMEOUT
 ) -> DataFrame:
     """Every event's visit, when a pause of over 30 minutes ends one."""
-    events = Tables(spark, folder).events.select(*SESSION, *EVENT_ORDER)
-    numbered = visits.with_gap_visits(events, gap)
-    return numbered.select("event_id", *SESSION, "visit_number", "visit_start").distinct()
+    return visits.gap_visits(Tables(spark, folder).events, gap).drop("created_at")
 
 
 def visits_by_token(

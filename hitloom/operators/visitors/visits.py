@@ -1,4 +1,8 @@
-"""The three rules that cut a visitor's events into visits: by pause, by token and by hour."""
+"""The three rules that cut a visitor's events into visits: by pause, by token and by hour.
+
+The rule by pause cuts time into *slots* as long as the allowed gap. A visitor's events in one slot
+always share a visit, and even the busiest visitor has no more slots than the calendar holds.
+"""
 
 from datetime import timedelta
 
@@ -9,30 +13,40 @@ from hitloom.functions.ids import derived_id
 from hitloom.functions.numbers import floor_div
 from hitloom.functions.times import HOUR, floor_time, micros
 from hitloom.model import SESSION
-from hitloom.plans.groups import Groups, Walk
+from hitloom.plans.groups import IN_ONE_TASK, Groups, Walk
 from hitloom.plans.joins import attach
 from hitloom.plans.scans import BEFORE, Running, count_of, window_scan
 
 VISIT_TIMEOUT = timedelta(minutes=30)
 
+_SLOT = (*SESSION, "_slot")
+# Going by slots costs little, so it pays off well before a visitor would fill a task.
+_SLOT_PLAN_WEIGHT = 10
+
 
 def with_hourly_visits(events: DataFrame) -> DataFrame:
     """Set ``visit_id`` so that a visitor has one visit per UTC clock hour. Needs no shuffle."""
     return events.withColumn("visit_id", _visit_id(floor_time("created_at", HOUR)))
 
 
-def with_gap_visits(events: DataFrame, gap: timedelta = VISIT_TIMEOUT) -> DataFrame:
-    """Add ``visit_number`` and ``visit_start``; a pause of more than ``gap`` ends a visit.
+def gap_visits(events: DataFrame, gap: timedelta = VISIT_TIMEOUT) -> DataFrame:
+    """Each distinct event's ``visit_number`` and ``visit_start``; pauses over ``gap`` end visits.
 
-    Time is cut into slots as long as the gap, so a visitor's events in one slot share a visit. Only
-    the slots are put in order, and even the busiest visitor has at most one per gap of calendar.
+    The events of most visitors are simply put in order. For the busiest, only their slots are.
     """
-    slotted = events.withColumn("_slot", _slot("created_at", gap))
-    slots = slotted.groupBy(*SESSION, "_slot").agg(
-        F.min("created_at").alias("visit_start"), F.max("created_at").alias("visit_end")
-    )
-    visits = _chain_slots(slots, gap).select(*SESSION, "_slot", "visit_number", "visit_start")
-    return attach(slotted, visits, [*SESSION, "_slot"]).drop("_slot")
+    times = events.select("event_id", *SESSION, "created_at")
+    span, added = ("visit_start", "visit_end"), ("visit_number", "visit_start")
+
+    def number(part: DataFrame, walk: Walk) -> DataFrame:
+        rows = part.distinct()
+        if walk is IN_ONE_TASK:
+            spans = rows.withColumns(dict.fromkeys(span, F.col("created_at")))
+            return _chain(spans, gap, "event_id").select(*times.columns, *added)
+        visits = _chain(_slots(part, gap), gap).select(*_SLOT, *added)
+        slotted = rows.withColumn("_slot", _slot("created_at", gap))
+        return attach(slotted, visits, _SLOT).select(*times.columns, *added)
+
+    return Groups(times, SESSION, _SLOT_PLAN_WEIGHT).apply(times, number)
 
 
 def with_gap_visit_ids(
@@ -46,17 +60,13 @@ def with_gap_visit_ids(
     times = slotted.select(*SESSION, "created_at", F.lit(None).cast("string").alias("visit_id"))
     if stored is not None:
         times = times.unionByName(stored.select(*times.columns))
-    slots = times.groupBy(*SESSION, _slot("created_at", gap).alias("_slot")).agg(
-        F.min("created_at").alias("visit_start"),
-        F.max("created_at").alias("visit_end"),
-        F.min("visit_id").alias("visit_id"),
-    )
+    slots = _slots(times, gap, F.min("visit_id").alias("visit_id"))
     earliest = F.min_by("visit_id", F.when(F.isnotnull("visit_id"), F.col("_slot")))
     known = earliest.over(Window.partitionBy(*SESSION, "visit_number"))
-    named = _chain_slots(slots, gap).select(
-        *SESSION, "_slot", F.coalesce(known, _visit_id("visit_start")).alias("visit_id")
+    named = _chain(slots, gap).select(
+        *_SLOT, F.coalesce(known, _visit_id("visit_start")).alias("visit_id")
     )
-    return attach(slotted, named, [*SESSION, "_slot"])
+    return attach(slotted, named, _SLOT).drop("_slot")
 
 
 def merge_gap_visits(spans: DataFrame, gap: timedelta = VISIT_TIMEOUT) -> DataFrame:
@@ -72,7 +82,7 @@ def merge_gap_visits(spans: DataFrame, gap: timedelta = VISIT_TIMEOUT) -> DataFr
         F.sum("views").alias("views"),
     ]
     slots = spans.groupBy(*SESSION, _slot("visit_start", gap).alias("_slot")).agg(*totals)
-    visits = _chain_slots(slots, gap).groupBy(*SESSION, "visit_number").agg(*totals)
+    visits = _chain(slots, gap).groupBy(*SESSION, "visit_number").agg(*totals)
     return visits.drop("visit_number")
 
 
@@ -110,15 +120,21 @@ def _slot(instant: str, gap: timedelta) -> Column:
     return floor_div(F.unix_micros(instant), micros(gap))
 
 
-def _chain_slots(slots: DataFrame, gap: timedelta) -> DataFrame:
-    """Number the visits of ``slots`` and move each slot's ``visit_start`` back to its visit's."""
-    ended = Running("max", "visit_end", BEFORE)
+def _slots(events: DataFrame, gap: timedelta, *extra: Column) -> DataFrame:
+    return events.groupBy(*SESSION, _slot("created_at", gap).alias("_slot")).agg(
+        F.min("created_at").alias("visit_start"), F.max("created_at").alias("visit_end"), *extra
+    )
+
+
+def _chain(spans: DataFrame, gap: timedelta, *ties: str) -> DataFrame:
+    """Number the visits of ``spans`` and move each span's ``visit_start`` back to its visit's."""
+    order, ended = ["visit_start", *ties], Running("max", "visit_end", BEFORE)
     pause = F.unix_micros("visit_start") - F.unix_micros("ended")
     begins = F.isnull("ended") | (pause > micros(gap))
     return window_scan(
-        window_scan(slots, SESSION, ["_slot"], ended=ended),
+        window_scan(spans, SESSION, order, ended=ended),
         SESSION,
-        ["_slot"],
+        order,
         visit_number=count_of(begins),
         visit_start=Running("max", F.when(begins, F.col("visit_start"))),
     )

@@ -34,6 +34,16 @@ def visit_spans(rows: DataFrame, keys: Sequence[str], *extra: Column) -> DataFra
     )
 
 
+def merge_spans(spans: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """As :func:`visit_spans`, from spans under finer keys instead of from single rows."""
+    return spans.groupBy(*keys, "session_id", "visit_id").agg(
+        F.sum("views").alias("views"),
+        F.min("min_time").alias("min_time"),
+        F.max("max_time").alias("max_time"),
+        *extra,
+    )
+
+
 def measure_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The five measures per key, from one span per key and visit."""
     return _reduce(spans, keys, F.count_distinct("session_id"), F.count_distinct("visit_id"))

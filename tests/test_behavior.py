@@ -27,7 +27,7 @@ def test_the_three_visit_rules_differ(spark):
     events = frame(spark, EVENTS, map(event, ("10:40", "11:00", "11:15", "11:50", "12:05")))
     assert grouping(visits.with_hourly_visits(events), "visit_id") == [0, 1, 1, 1, 2]
     assert grouping(visits.token_visits(events), "visit_hour") == [0, 0, 1, 1, 1]
-    assert grouping(visits.with_gap_visits(events), "visit_number") == [0, 0, 0, 1, 1]
+    assert grouping(visits.gap_visits(events), "visit_number") == [0, 0, 0, 1, 1]
 
 
 @pytest.mark.usefixtures("any_group_size")
@@ -35,7 +35,7 @@ def test_exactly_thirty_minutes_continue_a_visit(spark):
     times = ("1969-12-31 23:45", "1970-01-01 00:15", "1970-01-01 00:45:00.000001")
     events = frame(spark, EVENTS, map(event, times * 7))
     assert grouping(visits.token_visits(events), "anchor_at") == [0, 0, 1]
-    assert grouping(visits.with_gap_visits(events).distinct(), "visit_start") == [0, 0, 1]
+    assert grouping(visits.gap_visits(events), "visit_start") == [0, 0, 1]
 
 
 @pytest.mark.usefixtures("any_group_size")
