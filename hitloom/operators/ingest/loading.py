@@ -64,16 +64,9 @@ def load_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> None:
     hits = screen_new_hits(raw_hits, setup, store)
     stored = hits.where(F.col("outcome") == "stored")
     events = stored_events(hits)
-    identified = stored.where(F.isnull("event_type")).withColumnRenamed("hit_id", "write_id")
-    writes = flatten_properties(
-        identified, "data", ["write_id", *SESSION, "distinct_id", "created_at"]
-    )
+    visited = with_gap_visit_ids(events, _neighbours(events, store))
     store.commit(
-        append={
-            **hit_tables(hits),
-            schemas.EVENTS: with_gap_visit_ids(events, _neighbours(events, store)),
-            schemas.CURRENT_SESSION_DATA: schemas.latest_writes(writes),
-        },
+        append={**hit_tables(hits), schemas.EVENTS: visited},
         insert={schemas.SESSIONS: first_seen(stored)},
     )
     store.compact(schemas.CURRENT_SESSION_DATA)
@@ -162,10 +155,14 @@ def hit_tables(hits: DataFrame) -> Writes:
     details = [name for name in LEDGER.columns if name not in (*_HIT_KEY, "outcome")]
     described = stored_events(hits).where(F.col("event_type") != EventType.PERFORMANCE)
     owner = ("event_id", *SESSION, "url_path", "event_name", "created_at")
+    identified = hits.where(is_stored & F.isnull("event_type"))
+    writer = ("write_id", *SESSION, "distinct_id", "created_at")
+    writes = flatten_properties(identified.withColumnRenamed("hit_id", "write_id"), "data", writer)
     return {
         LEDGER: hits.withColumns({name: F.when(is_stored, F.col(name)) for name in details}),
         QUARANTINE: hits.where(~is_stored).select("refused.*"),
         schemas.EVENT_DATA: flatten_properties(described, "data", owner),
+        schemas.CURRENT_SESSION_DATA: schemas.latest_writes(writes),
         schemas.REVENUE: _orders(described),
     }
 

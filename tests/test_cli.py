@@ -1,12 +1,20 @@
-"""Options on the command line reach the query."""
+"""Every query is documented, and options on the command line reach it."""
+
+from pathlib import Path
 
 import pytest
 
+from hitloom.catalog import ready_made_queries
 from hitloom.cli import main
 from hitloom.sources.schemas import EVENTS, SOURCES
 from tests.support import event, values, write_table
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert [name for name in ready_made_queries() if f"- `{name}`: " not in listing] == []
+
+
 def test_a_range_a_filter_and_a_comparison(spark, tmp_path):
     rows = [
         event("10:00"), event("10:01", path="/other"), event("2025-03-02 10:00"), event("13:00")

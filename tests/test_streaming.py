@@ -12,8 +12,18 @@ from hitloom.catalog import sql_statement
 from hitloom.sources.schemas import EVENTS
 from hitloom.sources.store import Store
 from hitloom.streaming import counts, live, visits
+from hitloom.streaming.jobs import StreamJob
 from hitloom.streaming.queries import PATH_ROLLUP
-from tests.support import assert_same_rows, at, event, frame, open_tables, values, write_table
+from tests.support import (
+    assert_same_rows,
+    at,
+    event,
+    frame,
+    open_tables,
+    physical_plan,
+    values,
+    write_table,
+)
 
 JOBS = {
     "stream_hourly_rollup": (counts.rollup_job(PATH_ROLLUP), PATH_ROLLUP.table),
@@ -67,6 +77,17 @@ def test_a_batch_that_was_published_before_a_crash_is_skipped(spark, tmp_path, m
     assert values(Store(spark, root).read(counts.MINUTE_SERIES), "views", "visitors") == [(2, 1)]
 
 
+def test_micro_batches_run_with_adaptive_execution(spark, tmp_path):
+    def changes(batch, _):
+        assert "AdaptiveSparkPlan" in physical_plan(batch.distinct())
+        return {}
+
+    write_table(tmp_path / "inbox", EVENTS, [event("10:00")])
+    job, root = StreamJob("probe", ("event_id",), changes), str(tmp_path / "out")
+    job.start(read_stream(spark, tmp_path / "inbox"), root).awaitTermination()
+    assert Store(spark, root).last_batch("probe") == 0
+
+
 def test_a_stream_whose_progress_is_lost_does_not_start(spark, tmp_path):
     write_table(tmp_path / "inbox", EVENTS, [event("11:00")])
     counts.MINUTE_JOB.apply(frame(spark, EVENTS, [event("10:00")]), 0, str(tmp_path))
