@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from hitloom.model import EVENT_ORDER, SESSION, VISITOR_COLUMNS
 from hitloom.plans.ranking import first_per
-from hitloom.sources.schemas import CURRENT_SESSION_DATA, SESSIONS
+from hitloom.sources.schemas import CURRENT_SESSION_DATA, SESSIONS, latest_writes
 from hitloom.sources.store import Store
 
 
@@ -20,5 +20,10 @@ def upsert_sessions(events: DataFrame, store: Store) -> None:
 
 
 def upsert_properties(writes: DataFrame, store: Store) -> None:
-    """Merge property writes into the current values; the latest wins, whenever it arrives."""
-    store.commit(merge={CURRENT_SESSION_DATA: writes})
+    """Merge property writes into the current values; the latest wins, whenever it arrives.
+
+    Readers see the merged values at once. The files are merged too, but ever more rarely as they
+    grow, so that a small delivery does not rewrite a large table.
+    """
+    store.commit(append={CURRENT_SESSION_DATA: latest_writes(writes)})
+    store.compact(CURRENT_SESSION_DATA)

@@ -48,27 +48,9 @@ class RuleBook:
             rules = self._rules.where(F.col("kind") == kind)
             rules = rules.where(F.col("label").isNotNull()) if labelled_only else rules
             return _join_match(rows, rules, texts, into)
-
-        by_field = isinstance(texts, Mapping)
-        rules = [
-            rule
-            for rule in self._text_rules
-            if rule.kind == kind
-            and (rule.label is not None or not labelled_only)
-            and (not by_field or rule.field in texts)
-        ]
-        fields = texts if by_field else {"text": texts}
-        lowered = {f"_{field}": F.lower(text) for field, text in fields.items()}
-        tested = {name: F.col(name) for name in lowered}
-        position = F.when(F.lit(False), 0)
-        for index, rule in enumerate(rules):
-            text = tested[f"_{rule.field}" if by_field else "_text"]
-            position = position.when(text.contains(rule.pattern.lower()), index)
-        winners = F.from_json(
-            F.lit(json.dumps([{"rule_id": rule.rule_id, "label": rule.label} for rule in rules])),
-            "array<struct<rule_id: bigint, label: string>>",
-        )
-        return rows.withColumns(lowered).withColumn(into, F.get(winners, position)).drop(*lowered)
+        listed = [rule for rule in self._text_rules if rule.kind == kind]
+        listed = [rule for rule in listed if rule.label is not None] if labelled_only else listed
+        return _inline_match(rows, listed, texts, into)
 
     def with_listed(self, rows: DataFrame, kind: str, into: str) -> DataFrame:
         """Add ``into``: whether ``ip`` is a pattern of ``kind`` or ``ip_key`` lies in one."""
@@ -93,6 +75,25 @@ class RuleBook:
         return leading if len(leading) <= self._max_inline else None
 
 
+def _inline_match(
+    rows: DataFrame, rules: list[Row], texts: Column | Mapping[str, Column], into: str
+) -> DataFrame:
+    """Match by one ``CASE`` over the rules in order, with each text lower-cased only once."""
+    by_field = texts if isinstance(texts, Mapping) else {rule.field: texts for rule in rules}
+    rules = [rule for rule in rules if rule.field in by_field]
+    lowered = {f"_text{number}": F.lower(text) for number, text in enumerate(by_field.values())}
+    tested = dict(zip(by_field, map(F.col, lowered), strict=True))
+    position = F.when(F.lit(False), 0)
+    for index, rule in enumerate(rules):
+        position = position.when(tested[rule.field].contains(rule.pattern.lower()), index)
+    # The optimizer folds this into a constant; a struct per rule would be many calls into the JVM.
+    outcomes = F.from_json(
+        F.lit(json.dumps([rule.asDict() for rule in rules])),
+        "array<struct<rule_id: bigint, label: string>>",
+    )
+    return rows.withColumns(lowered).withColumn(into, F.get(outcomes, position)).drop(*lowered)
+
+
 def _join_match(
     rows: DataFrame, rules: DataFrame, texts: Column | Mapping[str, Column], into: str
 ) -> DataFrame:

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The default INT96 timestamps carry no statistics, so time ranges could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Hits are small but costly to parse; by default a small delivery would end up in one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 _SHORT_LIVED_SCRATCH = "spark.hitloom.shortLivedScratch"

@@ -24,7 +24,8 @@ def write_csv(rows: DataFrame, path: str, folder_column: str) -> None:
     """Write CSV into a new ``path``, one folder per value; no text cell can run as a formula."""
     texts = [name for name, kind in rows.dtypes if kind == "string" and name != folder_column]
     guarded = rows.withColumns({name: guard_formula(name) for name in texts})
-    guarded.write.partitionBy(folder_column).options(quoteAll=True, **_CSV_OPTIONS).csv(path)
+    ordered = guarded.sortWithinPartitions(folder_column, *rows.drop(folder_column).columns)
+    ordered.write.partitionBy(folder_column).options(quoteAll=True, **_CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
