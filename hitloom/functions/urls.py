@@ -8,8 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*:"
-_URL = rf"(?s)^(?:(?:{_SCHEME})?//([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?"
-_PARTS = ("authority", "path", "query", "fragment")
+_PARTS = {
+    "authority": f"^(?:{_SCHEME})?//([^/?#]*)",
+    "path": f"^(?:(?:{_SCHEME})?//[^/?#]*)?([^?#]*)",
+    "query": r"^[^?#]*+\?([^#]*)",
+    "fragment": "(?s)#(.*)",
+}
 
 # The well-formed UTF-8 byte sequences (Unicode standard, table 3-7), as percent escapes.
 _TAIL = "%[89AB][0-9A-F]"
@@ -31,7 +35,7 @@ _RESERVED_ESCAPE = "(?i)%(3B|2F|3F|3A|40|26|3D|2B|24|2C|23)"
 
 def url_part(url: Column, part: str) -> Column:
     """The authority, path, query or fragment of ``url``, as written; empty if absent."""
-    return F.regexp_extract(url, _URL, _PARTS.index(part) + 1)
+    return F.regexp_extract(url, _PARTS[part], 1)
 
 
 def url_host(url: Column) -> Column:
@@ -55,12 +59,11 @@ def resolve_path(path: Column) -> Column:
             .otherwise(F.concat_ws("/", resolved, segment))
         )
 
-    relative = F.regexp_replace(path, "^/", "")
+    rooted = F.when(path.startswith("/"), path).otherwise(F.concat(F.lit("/"), path))
     # A final dot segment names a folder, so the result has to end in a slash.
-    segments = F.split(F.regexp_replace(relative, r"(^|/)\.\.?\z", "$0/"), "/")
-    has_dots = path.rlike(r"(^|/)\.\.?(/|\z)")
-    walked = F.aggregate(segments, F.lit(""), step)
-    return F.when(has_dots, walked).otherwise(F.concat(F.lit("/"), relative))
+    closed = F.regexp_replace(rooted, r"/\.\.?\z", "$0/")
+    segments = F.split(F.substr(closed, F.lit(2)), "/")
+    return F.when(rooted.contains("/."), F.aggregate(segments, F.lit(""), step)).otherwise(rooted)
 
 
 def decode_component(text: Column) -> Column:

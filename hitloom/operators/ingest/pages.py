@@ -53,12 +53,12 @@ def with_page(hits: DataFrame, options: UrlOptions = WHOLE_URLS) -> DataFrame:
     if not options.drop_fragment:
         fragment = F.when(F.col("type") == "event", non_empty(url_part(url, "fragment")))
         shown = F.concat_ws("#", shown, fragment)
-    resolved = hits.withColumns(
-        {
-            "url_path": resolve_path(url_part(url, "path")),
-            "referrer_path": resolve_path(url_part(referrer, "path")),
-        }
-    ).withColumn("url_path", F.when(path == _NO_PATH, "").otherwise(shown))
+    written = {"url_path": url_part(url, "path"), "referrer_path": url_part(referrer, "path")}
+    resolved = (
+        hits.withColumns(written)
+        .withColumns({name: resolve_path(F.col(name)) for name in written})
+        .withColumn("url_path", F.when(path == _NO_PATH, "").otherwise(shown))
+    )
     return resolved.withColumns(
         cut_to_limits(
             hostname=F.coalesce(stated_host, domain(url)),
