@@ -24,6 +24,10 @@ class Folder:
         """The full path of ``name``."""
         return f"{self.root}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The full path of ``name`` with the scheme of its file system."""
+        return self._files.makeQualified(self._handle(name)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder called ``name``."""
         return self._files.exists(self._handle(name))
@@ -41,12 +45,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Make a new small file appear whole or not at all."""
         draft = f"{name}.{uuid4().hex}.draft"
         stream = self._files.create(self._handle(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)

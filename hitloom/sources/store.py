@@ -211,7 +211,7 @@ class Store:
         return draft
 
     def _publish(self, draft: Self) -> None:
-        self.folder.publish_text(_version_file(self.version + 1), json.dumps(draft._listing))
+        self.folder.publish(_version_file(self.version + 1), json.dumps(draft._listing).encode())
         self._listing = draft._listing
         self.version += 1
 
