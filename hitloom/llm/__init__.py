@@ -3,5 +3,5 @@
 Cleaning: ``main_text``, ``language``, ``quality`` and ``decontamination``.
 Removing repeats: ``line_runs``, ``passages`` and ``simhash``.
 Output and search: ``packing``, ``token_files`` and ``neighbours``.
-``queries`` applies each of them to a folder of tables. Nothing else in hitloom imports this package.
+``queries`` applies each to a folder of tables. Nothing else in hitloom imports this package.
 """

@@ -5,7 +5,9 @@ they say so. Ids may be null or repeat, so a document is known by its id togethe
 text. Documents are ordered by that pair, with a null id last, and a null text is read as empty.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom.plans.joins import attach
@@ -44,6 +46,30 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     return attach(docs.select(*_key(), F.struct("*").alias("row")), findings, KEY, how)
 
 
+def rewritten(found: DataFrame, text: Column, report: str | None, details: Column) -> DataFrame:
+    """The rows of :func:`with_findings` with a new ``text``, and ``details`` named ``report``.
+
+    A document's own column of that name is replaced. Without a name nothing is added.
+    """
+    row = F.col("row").withField("text", text)
+    row = row.withField(f"`{report}`", details) if report else row
+    return found.select(row.alias("row")).select("row.*")
+
+
+def merge_spans(spans: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
+    """Join the overlapping ranges from ``start`` up to ``end`` within each of a document's keys."""
+    ordered = Window.partitionBy(*keys).orderBy("start", "end")
+    reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.repartition(*KEY)
+        .withColumn("opens", F.coalesce(F.col("start") >= reached, F.lit(True)))
+        .withColumn("span", F.count_if("opens").over(ordered))
+        .groupBy(*keys, "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *details)
+        .drop("span")
+    )
+
+
 def _key() -> list[Column]:
     return [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"),

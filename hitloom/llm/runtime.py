@@ -10,6 +10,7 @@ from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,22 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def add_up_cells(
+    rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
+    """The sum over all batches of ``count``, which gives an array of a fixed ``size``."""
+
+    def count_task(batches: Batches) -> Iterator[Columns]:
+        totals = sum(map(count, batches), np.zeros(size, np.int64))
+        yield {"cell": np.flatnonzero(totals), "count": totals[totals != 0]}
+
+    sums = map_batches(rows, count_task, "cell int, count long").groupBy("cell").sum("count")
+    cells, counts = (column.to_numpy() for column in sums.toArrow().columns)
+    totals = np.zeros(size, np.int64)
+    totals[cells] = counts
+    return totals
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder that lasts as long as the application."""
     return _store(rows, scratch_folder(rows.sparkSession, "corpus"))
