@@ -1,15 +1,22 @@
 """The corpus operators with their production settings, applied to a folder of tables.
 
 The folder holds Parquet tables: ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
+embedding).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitloom.llm.decontamination import flag_contamination
 from hitloom.llm.language import fit_languages, identify_languages
+from hitloom.llm.line_runs import remove_repeated_lines
+from hitloom.llm.main_text import extract_main_text, fit_token_scores, label_by_markup
+from hitloom.llm.neighbours import nearest_neighbours
 from hitloom.llm.packing import pack_documents, pieces_of
+from hitloom.llm.passages import remove_repeated_passages
 from hitloom.llm.quality import fit_quality, score_quality
+from hitloom.llm.simhash import near_duplicate_groups
 from hitloom.llm.token_files import read_token_files, write_token_files
 from hitloom.session import scratch_folder
 
@@ -20,16 +27,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def piece_checksums(sequences: DataFrame) -> DataFrame:
-    """Where each piece of packed ``sequences`` comes from and lies, with a CRC-32 of its ids."""
+    """Where each piece of packed ``sequences`` comes from and lies, its ids and their CRC-32."""
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces_of(sequences).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens and list every piece."""
-    return piece_checksums(pack_documents(read_table(spark, folder, "documents")))
+    return piece_checksums(pack_documents(read_table(spark, folder, "documents"))).drop("ids")
 
 
 def token_file_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -61,6 +68,46 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has too."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    sources = F.array_sort(F.array_distinct("passages.source_doc_id"))
+    summary = {"n_passages": F.size("passages"), "source_doc_ids": sources}
+    return remove_repeated_passages(docs).withColumns(summary)
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that occur earlier in the corpus."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    removed = F.aggregate("removed_runs.lines", F.lit(0), lambda total, lines: total + lines)
+    return remove_repeated_lines(docs).withColumn("n_removed_lines", removed)
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether and where each document holds text of a benchmark item."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return flag_contamination(docs, benchmark).withColumn("n_overlaps", F.size("overlaps"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, with scores learned from pages that mark up their article."""
+    pages = read_table(spark, folder, "pages")
+    extracted = extract_main_text(pages, fit_token_scores(label_by_markup(pages)))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is divisible by 100."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
+
+
 def _fold(count: int) -> Column:
     """A document's fold among ``count``, which any system can reproduce; 0 for a null id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % count, F.lit(0))
