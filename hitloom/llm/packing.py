@@ -8,6 +8,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count, groupby, islice
+from math import ceil
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ _SCHEMA = (
 )
 # A sequence id is a task's number above a counter. Merged leftovers count from the middle.
 _COUNTER_BITS = 32
-_TASKS_PER_MERGE = 64
+_LEFTOVERS_PER_MERGE = 256
 _SEQUENCES_PER_BATCH = 256
 
 
@@ -117,8 +118,8 @@ def pack_documents(
 
     A long document fills whole sequences and its rest is placed like a short one. When nothing fits
     a piece, the fullest sequence is closed. Only if that would need more than ``max_padding`` is
-    the piece cut to fill it. The sequences that 64 tasks leave open are merged, longest pieces
-    first, and only the last one of each such merge can have more padding.
+    the piece cut to fill it. The sequences that tasks leave open are merged about 256 at a time,
+    longest pieces first, and only the last one of each such merge can have more padding.
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one with
     a null id. Other columns are ignored, and an empty table gives no sequence.
@@ -134,17 +135,15 @@ def pack_documents(
     def merge(batches: Batches) -> Iterator[Columns]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for group, leftovers in groupby(rows, itemgetter("merge")):
-            first = (group * _TASKS_PER_MERGE << _COUNTER_BITS) + (1 << _COUNTER_BITS - 1)
+            first = (2 * group + 1) << (_COUNTER_BITS - 1)
             yield from _as_rows(_repack(leftovers, packing), count(first))
 
     packed = stored(map_batches(id_and_text(docs), pack_task, _SCHEMA))
-    leftovers = (
-        packed.where("left_open")
-        .withColumn("merge", F.expr(f"sequence_id DIV {_TASKS_PER_MERGE << _COUNTER_BITS}"))
-        .repartition("merge")
-        .sortWithinPartitions("sequence_id")
-    )
-    merged = map_batches(leftovers, merge, _SCHEMA)
+    leftovers = packed.where("left_open")
+    merges = max(ceil(leftovers.count() / _LEFTOVERS_PER_MERGE), 1)
+    grouped = leftovers.withColumn("merge", F.pmod(F.xxhash64("sequence_id"), F.lit(merges)))
+    ordered = grouped.repartition("merge").sortWithinPartitions("merge", "sequence_id")
+    merged = map_batches(ordered, merge, _SCHEMA)
     return packed.where("NOT left_open").unionByName(merged).drop("left_open")
 
 
