@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hitloom.llm.documents import KEY, KEY_SCHEMA, id_and_text, keyed, valid_text, with_findings
 from hitloom.llm.runtime import Batches, Columns, map_batches, stored
-from hitloom.llm.texts import categories, code_points, text_slices
+from hitloom.llm.texts import categories, code_points, owners_of, text_slices
 
 UNDETERMINED = "und"
 
@@ -45,21 +45,22 @@ class Ngrams:
 
         A long text is counted in several parts, which add up to the whole.
         """
-        points, owners = _letters(texts, rows.astype(np.uint32) << self.bits)
+        points, owners = _letters(texts)
+        tags = rows.astype(np.uint32) << self.bits
         for first in range(0, len(points), _SLICE):
             window = slice(first, first + _SLICE + self.longest - 1)
-            keys = np.sort(np.concatenate(list(self._keys(points[window], owners[window]))))
+            keys = np.sort(np.concatenate(list(self._keys(points[window], owners[window], tags))))
             starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             distinct, counts = keys[starts], np.diff(starts, append=len(keys))
             yield distinct >> self.bits, distinct & (1 << self.bits) - 1, counts
 
-    def _keys(self, points: np.ndarray, owners: np.ndarray) -> Iterator[np.ndarray]:
-        hashes = np.ones(min(len(points), _SLICE), np.uint32)
+    def _keys(self, points: np.ndarray, owners: np.ndarray, tags: np.ndarray) -> Iterator:
+        hashes, tags = np.ones(min(len(points), _SLICE), np.uint32), tags.take(owners)
         for extra in range(min(self.longest, len(points))):
             count = min(len(hashes), len(points) - extra)
             last = slice(extra, extra + count)
             hashes = (hashes[:count] ^ hashes[:count] >> 15 ^ points[last]) * _MULTIPLIER
-            keys = owners[:count] | hashes >> 32 - self.bits
+            keys = tags[:count] | hashes >> (32 - self.bits)
             yield keys[owners[:count] == owners[last]] if extra else keys
 
 
@@ -172,15 +173,15 @@ def _predict(rows: DataFrame, carried: str, model: LanguageModel) -> DataFrame:
     return map_batches(rows, predict_task, f"{carried}, lang_pred string, score double")
 
 
-def _letters(texts: pa.Array, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The normalised characters of ``texts``, each text between spaces, and each one's tag."""
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The normalised characters of ``texts``, each text between spaces, and each one's text."""
     space, nothing = (pa.scalar(text, texts.type) for text in (" ", ""))
     points, offsets = code_points(pc.binary_join_element_wise(space, texts, space, nothing))
     points = _folding().take(points)
     kept = points != _SPACE
     kept[1:] |= kept[:-1].copy()
     kept[offsets[:-1]] = True
-    return points[kept], np.repeat(tags, np.add.reduceat(kept, offsets[:-1], dtype=np.int64))
+    return points[kept], owners_of(offsets)[kept]
 
 
 @cache
