@@ -238,8 +238,8 @@ def _bundles(
     for block, pairs in by_block.items():
         visits = np.array(pairs, np.int32)
         present, visits[:, 1] = np.unique(visits[:, 1], return_inverse=True)
-        bundle = {"ids": ids[present], "vectors": vectors[present].ravel(), "visits": visits.ravel()}
-        yield {"block": [block]} | {name: [values] for name, values in bundle.items()}
+        bundle = {"ids": ids[present], "vectors": vectors[present], "visits": visits}
+        yield {"block": [block]} | {name: [values.ravel()] for name, values in bundle.items()}
 
 
 def _scan(cell: dict[str, pa.Array], k: int, dimensions: int) -> Columns:

@@ -37,9 +37,10 @@ def remove_repeated_passages(
     """All rows and columns of ``docs``, without the passages that an earlier document has too.
 
     Earlier means a smaller ``doc_id``; repeats within one document stay. Words are split at white
-    space and lower-cased from A to Z. An exact repeat is always found from ``min_words + spacing -
-    1`` words, and from ``min_words`` unless yet earlier documents hold most but not all of it.
-    Edited passages are found if two of their seeds are intact.
+    space and lower-cased from A to Z. With the default rule, an exact repeat is always found from
+    60 words, and from 50 unless yet earlier documents hold 40 of its words but not all. Where
+    several earlier copies differ at their ends, up to 10 words at either end may stay. Edited
+    passages are found if two of their seeds are intact.
 
     The column ``report`` lists the passages by ``start_word``, ``words``, their range of UTF-8
     bytes in the old text, ``source_doc_id``, ``source_start_word`` and ``identity``. It replaces a

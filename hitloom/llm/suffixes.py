@@ -29,7 +29,8 @@ class SuffixArray(NamedTuple):
 def suffix_array(items: DataFrame, keep: Keep) -> SuffixArray:
     """Sort the suffixes of a stored table of ``sequence``, ``offset`` (from 0) and ``symbol``."""
     longest = (items.agg(F.max("offset")).first()[0] or 0) + 1
-    alphabet, distinct = number_in_order(items.select("symbol").distinct(), ["symbol"], "rank", keep)
+    symbols = items.select("symbol").distinct()
+    alphabet, distinct = number_in_order(symbols, ["symbol"], "rank", keep)
     ranks = items.join(alphabet, "symbol").withColumn("head", F.col("rank"))
     in_sequence, levels = Window.partitionBy("sequence").orderBy("offset"), []
     while (half := 1 << len(levels)) < longest:
