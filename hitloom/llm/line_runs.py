@@ -151,6 +151,8 @@ def _without(lines: Column, runs: Column) -> Column:
     def between(number: Column) -> Column:
         before, after = F.get(runs, number - 1), F.get(runs, number)
         start = F.coalesce(before["start"] + before["lines"], F.lit(0))
-        return F.slice(lines, start + 1, F.coalesce(after["start"], F.size(lines)) - start)
+        end = F.coalesce(after["start"], F.size(lines))
+        return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
 
-    return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(runs)), between)), "\n")
+    kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size(runs)), between))
+    return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
