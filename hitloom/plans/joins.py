@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_FILTER_WORDS = 1 << 20
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -25,3 +27,17 @@ def attach(
 def keep_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys occur in ``others``, however often they repeat on either side."""
     return attach(rows, others.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+
+
+def narrow_to(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without a shuffle, drop nearly all ``rows`` whose keys do not occur in ``others``.
+
+    This goes before an exact join or aggregate, so that its cost follows the size of ``others``.
+    The keys are folded into a Bloom filter, of which at most a million 64-bit words are broadcast.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"{hashed} & {_FILTER_WORDS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in (32, 40)))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")

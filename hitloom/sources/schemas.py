@@ -18,11 +18,20 @@ FIRST_FOLDER, LAST_FOLDER = date(1900, 1, 1), date(9999, 1, 1)
 
 @dataclass(frozen=True)
 class Split:
-    """A folder per UTC day or month of ``time``, a column or an SQL expression."""
+    """A folder per UTC day or month of ``time``, a column or an SQL expression.
+
+    Day folders can lie ``within`` month folders; they are still read and rewritten one by one.
+    """
 
     name: str
     time: str
     unit: Literal["day", "month"]
+    within: "Split | None" = None
+
+    @property
+    def levels(self) -> tuple["Split", ...]:
+        """The nested folders, outermost first."""
+        return (self.within, self) if self.within else (self,)
 
     def value(self) -> Column:
         """The first date of the folder that a row belongs in.
@@ -145,10 +154,11 @@ CURRENT_PROPERTY_COLUMNS = (
     *(*SESSION, "data_key", "write_id", "distinct_id", "data_type"),
     *("string_value", "number_value", "date_value", "created_at"),
 )
+# ``is_lenient`` is true for amounts that only the backfill's lenient reading takes for orders.
 REVENUE = Table(
     "revenue",
     """event_id string, website_id string, session_id string, event_name string, currency string,
-    revenue decimal(22,4), created_at timestamp""",
+    revenue decimal(22,4), created_at timestamp, is_lenient boolean""",
     BY_EVENT_DATE,
     _BY_VISITOR,
     key=("event_id", "currency", "revenue"),

@@ -13,8 +13,9 @@ whole, and nothing is ever overwritten or deleted.
 import json
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from copy import copy
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 from itertools import chain
@@ -24,9 +25,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StringType, StructType
 
+from hitloom.plans.joins import keep_matching, narrow_to
 from hitloom.session import configure, run_together, work_folder
 from hitloom.sources.files import Folder
-from hitloom.sources.schemas import Table
+from hitloom.sources.schemas import Split, Table
 
 Writes = Mapping[Table, DataFrame]
 Dates = Collection[date | None]
@@ -64,6 +66,38 @@ class Store:
         """The rows of ``table``, or of some of its dates, with its split column."""
         return self._combined(table, self._folders(table, dates))
 
+    def read_near(
+        self, table: Table, dates: Dates, rows: DataFrame, keys: Sequence[str]
+    ) -> DataFrame:
+        """The rows of those dates that share their ``keys`` with ``rows``, pruned in the scan."""
+
+        def near(stored: DataFrame) -> DataFrame:
+            return narrow_to(stored, rows, keys)
+
+        return keep_matching(self._combined(table, self._folders(table, dates), near), rows, keys)
+
+    def tables(self) -> list[Table]:
+        """All tables with their layout but no ``combine``, so they read as they are stored."""
+        return [
+            Table(name, split=_split_of(entry.get("split")), order=tuple(entry.get("order", ())))
+            for name, entry in self._listing["tables"].items()
+        ]
+
+    def adopt(self, *tables: Table) -> None:
+        """Store those ``tables`` that lie here only as plain Parquet, so that rows can be added."""
+        plain = {}
+        for table in tables:
+            if not self.has(table) and self.folder.exists(table.plain_name):
+                reader = self.spark.read.schema(table.schema)
+                rows = reader.parquet(self.folder.path(table.plain_name))
+                plain[table] = table.combine(rows) if table.combine else rows
+        if plain:
+            self.commit(replace=plain)
+
+    def paths(self, table: Table) -> list[str]:
+        """The folders that make up ``table``, relative to the root."""
+        return [f"{table.name}/{folder}" for folder in self._folders(table)]
+
     def missing(self, table: Table, rows: DataFrame, dates: Dates | None = None) -> DataFrame:
         """The ``rows`` whose key ``table`` lacks; appending only these makes a rerun harmless.
 
@@ -72,8 +106,8 @@ class Store:
         if not self._folders(table):
             return rows
         dates = table.dates_of(rows) if dates is None else dates
-        stored = self._scan(table, self._folders(table, dates))
-        return rows.join(stored.select(*table.key), list(table.key), "left_anti")
+        stored = self._scan(table, self._folders(table, dates)).select(*table.key)
+        return rows.join(narrow_to(stored, rows, table.key), list(table.key), "left_anti")
 
     def commit(
         self,
@@ -159,26 +193,50 @@ class Store:
         delivery = f"delivery={merges}-{uuid4().hex}"
         target = self.folder.path(f"{table.name}/{delivery}")
         if table.split:
-            by_date = table.with_split(rows)
+            folders = {level.name: level.value() for level in table.split.levels}
+            by_date = rows.withColumns(folders)
             if table.split.unit == "day":
                 # Otherwise each task would write a file per day. A large day still gets many tasks.
                 by_date = by_date.hint("rebalance", table.split.name)
-            ordered = by_date.sortWithinPartitions(table.split.name, *table.order)
-            ordered.write.partitionBy(table.split.name).parquet(target)
+            ordered = by_date.sortWithinPartitions(*folders, *table.order)
+            ordered.write.partitionBy(*folders).parquet(target)
             written = self._dated_folders(table, delivery)
         else:
             ordered = rows.sortWithinPartitions(*table.order) if table.order else rows
             ordered.write.parquet(target)
             written = [delivery]
-        return {"schema": rows.schema.jsonValue(), "folders": [*kept, *written]}
+        return {
+            "schema": rows.schema.jsonValue(),
+            "split": table.split and asdict(table.split),
+            "order": table.order,
+            "combined": bool(table.combine) and (not kept or self._is_combined(table)),
+            "folders": [*kept, *written],
+        }
 
     def _dated_folders(self, table: Table, delivery: str) -> list[str]:
-        names = self.folder.children(f"{table.name}/{delivery}")
-        return [f"{delivery}/{name}" for name in names if name.startswith(table.split.name)]
-
-    def _combined(self, table: Table, folders: Collection[str]) -> DataFrame:
-        rows = self._scan(table, folders)
-        if table.combine and len({_date_of(folder) for folder in folders}) < len(folders):
+        found = [delivery]
+        for level in table.split.levels:
+            found = [
+                f"{outer}/{name}"
+                for outer in found
+                for name in self.folder.children(f"{table.name}/{outer}")
+                if name.startswith(level.name)
+            ]
+        return found
+
+    def _is_combined(self, table: Table) -> bool:
+        """Whether the rows inside each folder were combined when it was written."""
+        return self._listing["tables"].get(table.name, {}).get("combined", True)
+
+    def _combined(
+        self,
+        table: Table,
+        folders: Collection[str],
+        prune: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        rows = prune(self._scan(table, folders))
+        shares_dates = len({_date_of(folder) for folder in folders}) < len(folders)
+        if table.combine and (shares_dates or not self._is_combined(table)):
             return table.with_split(table.combine(table.without_split(rows)))
         return rows
 
@@ -193,10 +251,11 @@ class Store:
             schema.add(table.split.name, DateType())
         if not folders:
             return self.spark.read.schema(schema).parquet().limit(0)
+        columns = list(schema.names)
         base = self.folder.path(table.name)
         reader = self.spark.read.schema(schema.add("delivery", StringType()))
         paths = [f"{base}/{folder}" for folder in folders]
-        return reader.option("basePath", base).parquet(*paths).drop("delivery")
+        return reader.option("basePath", base).parquet(*paths).select(*columns)
 
     def _folders(self, table: Table, dates: Dates | None = None) -> list[str]:
         listed = self._listing["tables"][table.name]["folders"] if self.has(table) else []
@@ -235,5 +294,9 @@ def _date_of(folder: str) -> date | None:
     return date.fromisoformat(folder.rpartition("=")[2]) if "/" in folder else None
 
 
+def _split_of(listed: dict | None) -> Split | None:
+    return listed and Split(**listed | {"within": _split_of(listed["within"])})
+
+
 def _merges_of(folder: str) -> int:
     return int(folder.removeprefix("delivery=").partition("-")[0])

@@ -1,6 +1,7 @@
 """The input of every job: a folder of tables."""
 
 from functools import cached_property
+from warnings import warn
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,10 @@ class Tables:
         self.spark = spark
         self._store = Store(spark, folder)
 
+    def has(self, table: Table) -> bool:
+        """Whether the folder holds ``table`` in either form."""
+        return self._store.has(table) or self._store.folder.exists(table.plain_name)
+
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table``."""
         if self._store.has(table):
@@ -87,6 +92,7 @@ class Tables:
     @cached_property
     def rules(self) -> RuleBook:
         """The rules for agents, channels, referrers and networks; the standard ones if absent."""
-        if self._store.has(schemas.RULES) or self._store.folder.exists(schemas.RULES.plain_name):
+        if self.has(schemas.RULES):
             return RuleBook(self.read(schemas.RULES))
+        warn("There is no rule table, so no bots, browsers or blocks are known.", stacklevel=3)
         return RuleBook(standard_rules(self.spark))
