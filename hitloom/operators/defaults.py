@@ -2,7 +2,7 @@
 
 from datetime import UTC, date, datetime
 
-from hitloom.operators.scope import Scope
+from hitloom.operators.scope import Filter, Scope
 
 TIME_ZONE = "America/New_York"
 FIRST_DAY = date(2026, 2, 16)
@@ -10,6 +10,7 @@ LAST_DAY = date(2026, 4, 5)
 NOW = datetime(2026, 4, 2, 16, tzinfo=UTC)
 
 LOCAL = Scope(time_zone=TIME_ZONE)
+ON_MOBILE = LOCAL.where(Filter("device", "eq", "mobile"))
 EUROPEAN = Scope(time_zone="Europe/Berlin")
 SEASON = Scope.for_dates(FIRST_DAY, LAST_DAY, TIME_ZONE)
 LAST_TWO_WEEKS = Scope(

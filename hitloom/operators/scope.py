@@ -3,7 +3,7 @@
 Every report covers all websites of its scope in one pass and returns ``website_id`` on each row.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime, time, timedelta
 from typing import Literal, Self
 from zoneinfo import ZoneInfo
@@ -114,7 +114,10 @@ class Cohort:
 
 @dataclass(frozen=True)
 class Scope:
-    """The rows that a report covers. Both ends of the range are included; None leaves one open."""
+    """The rows that a report covers. Both ends of the range are included; None leaves one open.
+
+    ``sessions``, ``visits`` and ``events`` narrow a report to those ids, already in the scan.
+    """
 
     websites: tuple[str, ...] | None = None
     start: datetime | None = None
@@ -123,6 +126,10 @@ class Scope:
     segment: Segment = Segment()
     cohort: Cohort | None = None
     event_type: EventType | None = None
+    sessions: tuple[str, ...] | None = None
+    visits: tuple[str, ...] | None = None
+    events: tuple[str, ...] | None = None
+    resets: DataFrame | None = field(default=None, compare=False)
 
     def __post_init__(self) -> None:
         ZoneInfo(self.time_zone)
@@ -141,6 +148,11 @@ class Scope:
         """This scope with more filters."""
         return replace(self, segment=replace(self.segment, filters=self.segment.filters + filters))
 
+    def since_resets(self, sources: DataFrame) -> Self:
+        """This scope without what each website in ``sources`` collected before its last reset."""
+        resets = sources.where(F.isnotnull("reset_at"))
+        return replace(self, resets=resets.selectExpr("source_id AS website_id", "reset_at"))
+
     def with_segment(self, saved: Segment) -> Self:
         """This scope under a saved segment, which replaces filters on the same dimensions."""
         taken = {item.column for item in saved.filters}
@@ -150,14 +162,14 @@ class Scope:
 
     @property
     def is_filtered(self) -> bool:
-        """Whether anything but websites and time narrows the scope."""
-        return bool(
-            self.segment.filters or self.segment.exclude_bounces or self.cohort or self.event_type
-        )
+        """Whether anything narrows the scope that only the event table can tell."""
+        by_segment = self.segment.filters or self.segment.exclude_bounces
+        by_id = self.visits is not None or self.events is not None
+        return bool(by_segment or by_id or self.cohort or self.event_type)
 
     @property
     def unfiltered(self) -> Self:
-        """This scope with only its websites, range and time zone."""
+        """This scope with only its ids, range, resets and time zone."""
         return replace(self, segment=Segment(), cohort=None, event_type=None)
 
     @property
@@ -192,10 +204,20 @@ class Scope:
         return "year" if months > 24 else finest
 
     def on_sites(self, rows: DataFrame) -> DataFrame:
-        """The rows of any table that belong to the scope's websites."""
-        if self.websites is None:
+        """The rows of any table that have the scope's ids and are not from before a reset."""
+        chosen = {
+            "website_id": self.websites,
+            "session_id": self.sessions,
+            "visit_id": self.visits,
+            "event_id": self.events,
+        }
+        for column, ids in chosen.items():
+            if ids is not None and column in rows.columns:
+                rows = rows.where(F.col(column).isin(list(ids)))
+        if self.resets is None or "created_at" not in rows.columns:
             return rows
-        return rows.where(F.col("website_id").isin(list(self.websites)))
+        kept = F.isnull("reset_at") | (F.col("created_at") >= F.col("reset_at"))
+        return rows.join(self.resets, "website_id", "left").where(kept).select(*rows.columns)
 
     def in_range(self, rows: DataFrame) -> DataFrame:
         """The rows of any fact table in the scope's websites and range; prunes date folders."""
@@ -238,14 +260,6 @@ class Scope:
 EVERYTHING = Scope()
 
 
-def since_reset(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """The rows of a fact table without those from before their website's last reset."""
-    resets = sources.where(F.col("reset_at").isNotNull())
-    resets = resets.select(F.col("source_id").alias("website_id"), "reset_at")
-    kept = F.col("reset_at").isNull() | (F.col("created_at") >= F.col("reset_at"))
-    return rows.join(resets, "website_id", "left").where(kept).select(*rows.columns)
-
-
 def _year_before(instant: datetime) -> datetime:
     leap_day = (instant.month, instant.day) == (2, 29)
     return instant.replace(year=instant.year - 1, day=28 if leap_day else instant.day)

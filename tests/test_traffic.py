@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitloom.model import EventType
-from hitloom.operators.scope import EVERYTHING, Action, Cohort, Filter, Scope, Segment, since_reset
+from hitloom.operators.scope import EVERYTHING, Action, Cohort, Filter, Scope, Segment
 from hitloom.operators.traffic import channels, overview, queries, rankings, series
 from hitloom.plans.measures import MEASURES
 from hitloom.sources.schemas import EVENTS, SOURCES
@@ -108,7 +108,7 @@ def test_overview_against_last_year_starts_at_a_reset(spark):
         ("site", "current", 2, 100.0),
         ("site", "previous", 1, None),
     ]
-    assert since_reset(events, sources).count() == 2
+    assert EVERYTHING.since_resets(sources).select(events).count() == 2
 
 
 def test_local_days_follow_daylight_saving_and_empty_buckets_are_null(spark):
