@@ -1,6 +1,7 @@
 """Free-form JSON properties as typed rows with dotted keys."""
 
 import json
+import re
 from collections.abc import Callable, Iterator, Sequence
 from decimal import Decimal
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitloom.functions.json_values import MAX_PLAIN_LENGTH, is_object_text
 from hitloom.functions.text import cut_to_limits
 from hitloom.functions.times import iso_text
 from hitloom.model import TEXT_LIMITS, DataType
@@ -19,22 +21,25 @@ _ISO_TIME = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{3})?)(Z|\+\d\d:\d\d)?\z"
 
 
 def flatten_properties(rows: DataFrame, json_text: str, keep: Sequence[str]) -> DataFrame:
-    """One row of ``PROPERTY_COLUMNS`` per leaf of the JSON object in the column ``json_text``.
+    """One row of ``PROPERTY_COLUMNS`` per leaf of the JSON object in the column ``json_text``."""
+    text = F.col(json_text)
+    checked = rows.where((F.length(text) <= MAX_PLAIN_LENGTH) | is_object_text(text))
+    return property_rows(checked.withColumn("leaves", leaves_of(text)), keep)
+
+
+def property_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row of ``PROPERTY_COLUMNS`` for each of the ``leaves`` from :func:`leaves_of`.
 
     Each value has its own type. Arrays and nulls stay JSON text, which is dropped rather than cut
     if it is too long, because a cut array could not be parsed again.
     """
     kind, text, instant = F.col("kind"), F.col("text"), F.col("date_value")
     zoned = F.when(text.rlike(r"[Z+]"), text).otherwise(F.concat(text, F.lit("Z")))
-    leaves = (
-        rows.where(F.isnotnull(json_text))
-        .select(*keep, F.inline(_leaf_reader()(json_text)))
-        .withColumns(
-            {
-                "number_value": F.when(kind == "number", text.try_cast("decimal(22,4)")),
-                "date_value": F.when(text.rlike(_ISO_TIME), zoned.try_cast("timestamp")),
-            }
-        )
+    leaves = rows.select(*keep, F.inline("leaves")).withColumns(
+        {
+            "number_value": F.when(kind == "number", text.try_cast("decimal(22,4)")),
+            "date_value": F.when(text.rlike(_ISO_TIME), zoned.try_cast("timestamp")),
+        }
     )
     cut = cut_to_limits(data_key="key", string_value=text)
     data_type = (
@@ -46,49 +51,106 @@ def flatten_properties(rows: DataFrame, json_text: str, keep: Sequence[str]) ->
     )
     string_value = (
         F.when(kind == "number", F.col("number_value").cast("string"))
-        .when(kind == "json", F.when(F.length(text) <= TEXT_LIMITS["string_value"], text))
         .otherwise(F.coalesce(iso_text(instant, milliseconds=True), cut["string_value"]))
     )
     typed = leaves.withColumns(cut | {"data_type": data_type, "string_value": string_value})
     return typed.select(*keep, *PROPERTY_COLUMNS)
 
 
-def _leaf_reader() -> Callable[[str], Column]:
-    """An Arrow function from JSON text to its leaves; Spark has no recursion to any depth.
+def leaves_of(json_text: Column) -> Column:
+    """The ``key``, ``kind`` and ``text`` of each leaf of a JSON object, at any depth.
 
-    Its parts are local so that they travel with the task and workers need not import this package.
+    A text beyond ``MAX_PLAIN_LENGTH`` must be known to be valid. Spark has no recursion, so this is
+    an Arrow function. Its parts are local, so that workers need not import this package.
     """
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON.")
-
-    def describe(value: object) -> tuple[str, str]:
+    longest_key, longest_value = TEXT_LIMITS["data_key"], TEXT_LIMITS["string_value"]
+    parse = _json_parser()
+
+    def shortest(number: bytes) -> str:
+        """The usual spelling of a fraction, unless a double cannot hold it."""
+        token, usual = number.decode(), repr(float(number))
+        is_plain = re.fullmatch(r"-?\d+(\.\d+|(\.\d+)?[eE][+-]?\d{1,3})", token)
+        return usual if is_plain and Decimal(usual) == Decimal(token) else token
+
+    def compact(value: object) -> str | None:
+        text, pending = "", [value]
+        while pending and len(text) <= longest_value:
+            match pending.pop():
+                case tuple([punctuation]):
+                    text += punctuation
+                case list(items) if items:
+                    parts = [part for item in items for part in ((",",), item)]
+                    pending += [("]",), *parts[:0:-1], ("[",)]
+                case dict(members) if members:
+                    entries = (((",",), key, (":",), item) for key, item in members.items())
+                    parts = [part for entry in entries for part in entry]
+                    pending += [("}",), *parts[:0:-1], ("{",)]
+                case bytes(number):
+                    text += shortest(number)
+                case other:
+                    text += json.dumps(other, ensure_ascii=False)
+        return text if len(text) <= longest_value else None
+
+    def describe(value: object) -> tuple[str, str | None]:
         if isinstance(value, str):
             return "text", value
         if isinstance(value, bool):
             return "boolean", json.dumps(value)
-        if isinstance(value, int | Decimal):
-            return "number", str(value)
-        return "json", json.dumps(value, separators=(",", ":"), ensure_ascii=False, default=float)
-
-    def walk(members: dict, prefix: str) -> Iterator[tuple[bytes, ...]]:
-        for name, value in members.items():
-            if isinstance(value, dict):
-                yield from walk(value, f"{prefix}{name}.")
-            else:
-                # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
-                yield tuple(p.encode(errors="replace") for p in (prefix + name, *describe(value)))
-
-    def leaves(text: str | None) -> list[tuple[bytes, ...]]:
-        try:
-            value = json.loads(text or "", parse_float=Decimal, parse_constant=refuse)
-            return list(walk(value, "")) if isinstance(value, dict) else []
-        except (ValueError, ArithmeticError, RecursionError):
-            return []
+        if isinstance(value, bytes):
+            # A decimal cast would fail on, or take ages over, an exponent in the billions.
+            rough = float(value)
+            return "number", value.decode() if 1e-9 < abs(rough) < 1e19 else repr(rough)
+        return "json", compact(value)
+
+    def walk(text: str | None) -> Iterator[tuple]:
+        root = parse(text or "")
+        pending = [("", root)] if isinstance(root, dict) else []
+        while pending:
+            prefix, members = pending.pop()
+            for name, value in members.items():
+                if isinstance(value, dict):
+                    pending.append((f"{prefix}{name}."[:longest_key], value))
+                else:
+                    # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
+                    leaf = (prefix + name, *describe(value))
+                    yield tuple(part and part.encode(errors="replace") for part in leaf)
 
     @F.arrow_udf("array<struct<key: string, kind: string, text: string>>")
     def read_leaves(texts: pa.Array) -> pa.Array:
         leaf = pa.struct(dict.fromkeys(("key", "kind", "text"), pa.string()))
-        return pa.array(map(leaves, texts.to_pylist()), pa.list_(leaf))
+        return pa.array((list(walk(text)) for text in texts.to_pylist()), pa.list_(leaf))
+
+    return read_leaves(json_text)
+
+
+def _json_parser() -> Callable[[str], object]:
+    """A function from JSON text to its value, or None; numbers stay as the bytes that were sent."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON.")
+
+    def load(text: str) -> object:
+        return json.loads(text, parse_float=str.encode, parse_int=str.encode, parse_constant=refuse)
+
+    def load_without_recursion(valid_text: str) -> object:
+        levels = [[]]
+        for token in re.findall(r'"(?:[^"\\]++|\\.)*+"|[][{}]|[^][{},:\s]+', valid_text):
+            if token in "[{":
+                levels.append([])
+            elif token in "]}":
+                items = levels.pop()
+                pairs = zip(items[::2], items[1::2], strict=True)
+                levels[-1].append(items if token == "]" else dict(pairs))
+            else:
+                levels[-1].append(load(token))
+        return levels[0][0]
+
+    def parse(text: str) -> object:
+        try:
+            return load(text) if text else None
+        except RecursionError:
+            return load_without_recursion(text)
+        except ValueError:
+            return None
 
-    return read_leaves
+    return parse

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.ids import is_uuid
-from hitloom.functions.json_values import is_object, parse_strict
+from hitloom.functions.json_values import is_object_text
 from hitloom.functions.text import any_of, looks_like_formula, or_empty
 from hitloom.plans.ranking import drop_copies
 
@@ -58,7 +58,7 @@ def with_reject_reason(hits: DataFrame) -> DataFrame:
         .when(any_of(looks_like_formula(payload(name)) for name in LABEL_FIELDS), "formula")
         .when(any_of(~payload(v).between(0, most) for v, most in VITAL_LIMITS.items()), "bad_vital")
         .when(payload("url").rlike(_BROKEN_URL) | payload("referrer").rlike(_BROKEN_URL), "bad_url")
-        .when(payload("data").isNotNull() & ~is_object(parse_strict("payload.data")), "bad_data")
+        .when(payload("data").isNotNull() & ~is_object_text(payload("data")), "bad_data")
     )
     return hits.withColumn("reject_reason", reason)
 

@@ -2,16 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.ids import derived_id
-from hitloom.functions.json_values import member, number_of, parse_strict, text_of
 from hitloom.functions.text import cut_to_limits, non_empty
 from hitloom.functions.times import days_around
 from hitloom.model import CAMPAIGN_COLUMNS, SESSION, VITAL_COLUMNS, EventType
 from hitloom.operators.ingest import clients, identity, pages
-from hitloom.operators.ingest.flattening import flatten_properties
+from hitloom.operators.ingest.flattening import leaves_of, property_rows
 from hitloom.operators.ingest.hits import (
     HIT_COLUMNS,
     distinct_hits,
@@ -19,12 +18,11 @@ from hitloom.operators.ingest.hits import (
     with_reject_reason,
     with_unknown_website,
 )
-from hitloom.operators.ingest.places import with_range_place, with_stated_place
+from hitloom.operators.ingest.places import range_places, with_range_place, with_stated_place
 from hitloom.operators.maintenance.upserts import first_seen
 from hitloom.operators.visitors.visits import with_gap_visit_ids
-from hitloom.plans.joins import keep_matching
+from hitloom.plans.joins import keep_matching, narrow_to
 from hitloom.plans.ranges import RangeIndex
-from hitloom.plans.reshape import once
 from hitloom.plans.rules import RuleBook
 from hitloom.session import materialize
 from hitloom.sources import schemas
@@ -44,6 +42,10 @@ LEDGER = Table(
 """What became of every hit. It is also how a hit that comes again is recognised."""
 
 QUARANTINE = Table("hit_quarantine", f"{schemas.RAW_HITS.schema}, reason string", BY_RECEIVED_DATE)
+FED_TABLES = (
+    *(schemas.EVENTS, schemas.SESSIONS, schemas.EVENT_DATA),
+    *(schemas.CURRENT_SESSION_DATA, schemas.REVENUE),
+)
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,7 @@ class IngestSetup:
 
 def load_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> None:
     """Ingest a delivery of hits into all tables as one version; known hits are skipped."""
+    store.adopt(*FED_TABLES)
     hits = screen_new_hits(raw_hits, setup, store)
     stored = hits.where(F.col("outcome") == "stored")
     events = stored_events(hits)
@@ -75,10 +78,11 @@ def load_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> None:
 def screen_new_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> DataFrame:
     """Check and enrich the hits that ``store`` has not seen, once for all the tables they feed.
 
-    Every hit gets an ``outcome``. Only refused hits keep their original form, in ``refused``.
+    Every hit gets an ``outcome``. Refused hits keep their original form, in ``refused``, and lose
+    their payload before anything is derived from it. The others get the ``leaves`` of their data.
     """
     hits = with_reject_reason(store.missing(LEDGER, distinct_hits(raw_hits)))
-    hits = enrich_hits(with_unknown_website(hits, setup.sources), setup)
+    hits = clients.with_bot_flag(with_sender(hits, setup), setup.rules)
     outcome = (
         F.when(F.isnotnull("reject_reason"), "invalid")
         .when(F.col("is_unknown"), "unknown_website")
@@ -86,32 +90,37 @@ def screen_new_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> Da
         .when(F.col("is_blocked"), "blocked")
         .otherwise("stored")
     )
-    reason = F.coalesce("reject_reason", "outcome").alias("reason")
+    is_stored = F.col("outcome") == "stored"
+    original = F.struct(*HIT_COLUMNS, F.coalesce("reject_reason", "outcome").alias("reason"))
     screened = (
-        setup.rules.with_listed(hits, "block", "is_blocked")
+        with_unknown_website(hits, setup.sources)
         .withColumn("outcome", outcome)
-        .select(
-            *_HIT_KEY,
-            "outcome",
-            F.when(F.col("outcome") != "stored", F.struct(*HIT_COLUMNS, reason)).alias("refused"),
-            *[name for name in schemas.EVENTS.columns if name != "visit_id"],
-            "payload.data",
-            "geo_source",
-            "unplaced_key",
-        )
+        .withColumn("refused", F.when(~is_stored, original))
+        .withColumn("payload", F.when(is_stored, F.col("payload")))
     )
-    return materialize(with_range_place(screened, setup.places) if setup.places else screened)
+    described = [name for name in schemas.EVENTS.columns if name != "visit_id"]
+    enriched = enrich_hits(screened, setup, raw_hits)
+    leaves = leaves_of(payload("data")).alias("leaves")
+    return materialize(enriched.select(*_HIT_KEY, "outcome", "refused", *described, leaves))
+
+
+def with_sender(hits: DataFrame, setup: IngestSetup) -> DataFrame:
+    """Add the client's ``ip``, ``ip_key`` and ``agent``, and whether the address ``is_blocked``."""
+    hits = clients.with_agent(clients.with_client_ip(hits, setup.ip_header))
+    return setup.rules.with_listed(hits, "block", "is_blocked")
 
 
-def enrich_hits(hits: DataFrame, setup: IngestSetup) -> DataFrame:
-    """Add ``is_bot`` and every column of the event table but the visit.
+def enrich_hits(hits: DataFrame, setup: IngestSetup, raw_hits: DataFrame) -> DataFrame:
+    """After :func:`with_sender`: add every column of the event table but the visit.
 
-    ``event_type`` is null for identify hits, which make no event. The event id is derived from the
-    hit, so a rerun or a retried task gives the same one.
+    Addresses are looked up from the ``raw_hits`` that ``hits`` came from, which reads two of their
+    columns. ``event_type`` is null for identify hits, which make no event. The event id is derived
+    from the hit, so a rerun or a retried task gives the same one.
     """
-    hits = clients.with_agent(clients.with_client_ip(hits, setup.ip_header))
-    hits = clients.with_client(clients.with_bot_flag(hits, setup.rules), setup.rules)
-    hits = with_stated_place(hits, setup.rules)
+    hits = with_stated_place(clients.with_client(hits, setup.rules), setup.rules)
+    if setup.places:
+        addressed = clients.with_client_ip(raw_hits, setup.ip_header)
+        hits = with_range_place(hits, range_places(addressed, setup.places))
     hits = identity.with_session(hits, setup.secret, setup.rotation)
     hits = pages.with_campaign(pages.with_page(hits, setup.urls))
 
@@ -157,11 +166,11 @@ def hit_tables(hits: DataFrame) -> Writes:
     owner = ("event_id", *SESSION, "url_path", "event_name", "created_at")
     identified = hits.where(is_stored & F.isnull("event_type"))
     writer = ("write_id", *SESSION, "distinct_id", "created_at")
-    writes = flatten_properties(identified.withColumnRenamed("hit_id", "write_id"), "data", writer)
+    writes = property_rows(identified.withColumnRenamed("hit_id", "write_id"), writer)
     return {
         LEDGER: hits.withColumns({name: F.when(is_stored, F.col(name)) for name in details}),
         QUARANTINE: hits.where(~is_stored).select("refused.*"),
-        schemas.EVENT_DATA: flatten_properties(described, "data", owner),
+        schemas.EVENT_DATA: property_rows(described, owner),
         schemas.CURRENT_SESSION_DATA: schemas.latest_writes(writes),
         schemas.REVENUE: _orders(described),
     }
@@ -172,16 +181,19 @@ def _neighbours(events: DataFrame, store: Store) -> DataFrame | None:
     if not store.has(schemas.EVENTS):
         return None
     nearby = store.read(schemas.EVENTS, days_around(schemas.EVENTS.dates_of(events), -1, 1))
-    return keep_matching(nearby, events, SESSION)
+    return keep_matching(narrow_to(nearby, events, SESSION), events, SESSION)
 
 
 def _orders(events: DataFrame) -> DataFrame:
     """The events whose data has a positive number ``revenue`` and a ``currency`` at its top."""
-    amount, currency = member(F.col("json"), "revenue"), text_of(member(F.col("json"), "currency"))
+
+    def top_level(key: str, kind: str) -> Column:
+        found = F.filter("leaves", lambda leaf: (leaf.key == key) & (leaf.kind == kind))
+        return F.get(found, 0).text
+
+    amount, currency = top_level("revenue", "number"), top_level("currency", "text")
     return (
-        events.where(F.isnotnull("data"))
-        .withColumn("json", once(parse_strict("data")))
-        .where((number_of(amount) > 0) & (currency != ""))
-        .withColumns({"revenue": amount.try_cast("decimal(22,4)")})
+        events.where((amount.try_cast("double") > 0) & (currency != ""))
+        .withColumn("revenue", amount.try_cast("decimal(22,4)"))
         .withColumns(cut_to_limits(currency=F.upper(currency)))
     )

@@ -1,7 +1,5 @@
 """Where a hit came from, by CDN headers or by address range."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +7,9 @@ from hitloom.functions.addresses import address_key
 from hitloom.functions.text import cut_to_limits, non_empty
 from hitloom.functions.urls import decode_component
 from hitloom.operators.ingest.hits import header, payload, with_headers
-from hitloom.plans.joins import attach
 from hitloom.plans.ranges import RangeIndex
 from hitloom.plans.rules import RuleBook
-from hitloom.session import materialize, run_together
+from hitloom.session import materialize
 
 PLACE = ("country", "region", "city")
 
@@ -60,18 +57,20 @@ def with_stated_place(hits: DataFrame, rules: RuleBook) -> DataFrame:
     )
 
 
-def with_range_place(hits: DataFrame, places: RangeIndex) -> DataFrame:
-    """Place the hits that no CDN did, by looking up each distinct address once."""
-    hits, _ = run_together(hits.sparkSession, [partial(materialize, hits), places.prepare])
-    found = places.look_up(hits, "unplaced_key").select(
-        "unplaced_key",
+def range_places(hits: DataFrame, places: RangeIndex) -> DataFrame:
+    """Look up each distinct ``ip_key`` once, and store the few columns that this gives."""
+    found = places.look_up(hits, "ip_key").select(
+        F.col("ip_key").alias("unplaced_key"),
         F.lit("range").alias("_geo_source"),
         *[value.alias(f"_{name}") for name, value in _tidied("entry.place").items()],
     )
+    return materialize(found)
+
+
+def with_range_place(hits: DataFrame, found: DataFrame) -> DataFrame:
+    """Give the hits that no CDN placed their place from :func:`range_places`."""
     merged = {name: F.coalesce(f"_{name}", name) for name in ("geo_source", *PLACE)}
-    is_unplaced = F.isnotnull("unplaced_key")
-    joined = attach(hits.where(is_unplaced), found, ["unplaced_key"], "left").withColumns(merged)
-    return hits.where(~is_unplaced).unionByName(joined.select(*hits.columns))
+    return hits.join(found, "unplaced_key", "left").withColumns(merged).select(*hits.columns)
 
 
 def _tidied(place: str) -> dict[str, Column]:

@@ -1,5 +1,7 @@
 """Ready-made ingest jobs from a folder of raw tables to an ``output`` folder."""
 
+from warnings import warn
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,13 @@ from hitloom.operators.ingest import (
 )
 from hitloom.operators.ingest.hits import distinct_hits, with_reject_reason
 from hitloom.operators.ingest.loading import IngestSetup
-from hitloom.operators.ingest.requests import REFUSED_REQUESTS
+from hitloom.operators.ingest.requests import REFUSED_REQUESTS, REQUEST_HITS
+from hitloom.operators.maintenance.upserts import first_seen
 from hitloom.operators.traffic.overview import website_stats
 from hitloom.session import materialize
 from hitloom.sources import schemas
 from hitloom.sources.schemas import BY_RECEIVED_DATE, RAW_HITS, Table
-from hitloom.sources.store import Store
+from hitloom.sources.store import Store, Writes
 from hitloom.sources.tables import Tables
 
 DEMO_SECRET = "demo-secret"
@@ -35,7 +38,8 @@ def ingest_setup(
     tables: Tables, secret: str, rotation: identity.Rotation = "month"
 ) -> IngestSetup:
     """The setup that the lookup tables of a folder give."""
-    located = places.index_places(tables.ip_ranges)
+    _warn_if_public(secret)
+    located = places.index_places(tables.ip_ranges) if tables.has(schemas.IP_RANGES) else None
     return IngestSetup(tables.sources, tables.rules, secret, located, rotation)
 
 
@@ -69,24 +73,37 @@ def ingest_request_batches(
     tables = Tables(spark, folder)
     unpacked = materialize(requests.unpack_requests(tables.requests, tables.sources))
     passing = unpacked.where(F.isnull("reason") & F.isnotnull("position"))
-    Store(spark, output).commit(
-        insert={requests.REQUEST_HITS: passing, REFUSED_REQUESTS: _refused(unpacked)}
+    store, dates = Store(spark, output), REQUEST_HITS.dates_of(passing)
+    store.adopt(REQUEST_HITS)
+    store.commit(
+        insert={REQUEST_HITS: passing, REFUSED_REQUESTS: _refused(unpacked)},
+        check=lambda draft: requests.refuse_shared_ids(draft.read(REQUEST_HITS, dates)),
     )
     return requests.request_summary(unpacked)
 
 
 def ingest_link_pixel_hits(
-    spark: SparkSession, folder: str, *, output: str | None = None, secret: str = DEMO_SECRET
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    secret: str = DEMO_SECRET,
+    block: bool = False,
 ) -> DataFrame:
-    """Store short-link and tracking-pixel requests as events of the source that owns the slug."""
+    """Store short-link and tracking-pixel requests as events of the source that owns the slug.
+
+    They get a place and a session like any hit. With ``block``, the block list applies to them too.
+    """
     tables = Tables(spark, folder)
-    resolved = materialize(requests.resolve_slugs(tables.requests, tables.sources, tables.rules))
-    setup = IngestSetup(tables.sources, tables.rules, secret)
-    hits = loading.enrich_hits(requests.slug_hits(resolved), setup)
+    setup = ingest_setup(tables, secret)
+    resolved = requests.resolve_slugs(tables.requests, tables.sources, tables.rules, block)
+    resolved = materialize(resolved)
+    raw_hits = requests.slug_hits(resolved)
+    hits = loading.enrich_hits(loading.with_sender(raw_hits, setup), setup, raw_hits)
+    events = materialize(identity.with_hourly_visit(hits, secret).select(*schemas.EVENTS.columns))
     refused = resolved.where(F.col("outcome") != "stored").withColumnRenamed("outcome", "reason")
-    Store(spark, output).commit(
-        insert={schemas.EVENTS: identity.with_hourly_visit(hits, secret), REFUSED_REQUESTS: refused}
-    )
+    stored = {schemas.EVENTS: events, schemas.SESSIONS: first_seen(events)}
+    _insert(spark, output, {**stored, REFUSED_REQUESTS: refused})
     return resolved.select(
         *("request_id", "kind", "slug", "source_id", "outcome"),
         *("event_type", "url_query", "created_at"),
@@ -100,7 +117,7 @@ def ingest_replay_chunks(
     tables = Tables(spark, folder)
     posts = materialize(recorder.recording_chunks(tables.requests, tables.sources, tables.rules))
     chunks = posts.where(F.isnull("reason"))
-    Store(spark, output).commit(insert={schemas.REPLAYS: chunks, REFUSED_REQUESTS: _refused(posts)})
+    _insert(spark, output, {schemas.REPLAYS: chunks, REFUSED_REQUESTS: _refused(posts)})
     summary = ("chunk_index", "event_count", "started_at", "ended_at")
     return chunks.select("request_id", *VISIT, *summary)
 
@@ -112,9 +129,7 @@ def ingest_heatmap_samples(
     tables = Tables(spark, folder)
     posts = materialize(recorder.heatmap_samples(tables.requests, tables.sources, tables.rules))
     samples = posts.where(F.isnull("reason"))
-    Store(spark, output).commit(
-        insert={schemas.HEATMAP_EVENTS: samples, REFUSED_REQUESTS: _refused(posts)}
-    )
+    _insert(spark, output, {schemas.HEATMAP_EVENTS: samples, REFUSED_REQUESTS: _refused(posts)})
     return samples.select("request_id", "event_index", *schemas.HEATMAP_EVENTS.columns[1:])
 
 
@@ -152,8 +167,8 @@ def enrich_geo(spark: SparkSession, folder: str) -> DataFrame:
     hits = clients.with_client_ip(distinct_hits(tables.raw_hits))
     stated = places.with_stated_place(hits, tables.rules)
     stated = stated.select("hit_id", "geo_source", *places.PLACE, "unplaced_key")
-    located = places.with_range_place(stated, places.index_places(tables.ip_ranges))
-    return located.drop("unplaced_key")
+    found = places.range_places(hits, places.index_places(tables.ip_ranges))
+    return places.with_range_place(stated, found).drop("unplaced_key")
 
 
 def assign_session_ids(
@@ -164,6 +179,7 @@ def assign_session_ids(
     rotation: identity.Rotation = "month",
 ) -> DataFrame:
     """Each hit's cookie-free visitor id, which rotates by day, week or month, and its visit id."""
+    _warn_if_public(secret)
     hits = distinct_hits(Tables(spark, folder).raw_hits.where(identity.source_id().isNotNull()))
     hits = identity.with_session(clients.with_agent(clients.with_client_ip(hits)), secret, rotation)
     identified = identity.with_hourly_visit(hits, secret)
@@ -190,5 +206,16 @@ def flatten_properties(spark: SparkSession, folder: str) -> DataFrame:
     return flattening.flatten_properties(texts, "data", ["hit_id"])
 
 
+def _warn_if_public(secret: str) -> None:
+    if secret == DEMO_SECRET:
+        warn("Visitor ids are keyed with the public demo secret; pass a private one.", stacklevel=3)
+
+
+def _insert(spark: SparkSession, output: str | None, writes: Writes) -> None:
+    store = Store(spark, output)
+    store.adopt(*writes)
+    store.commit(insert=writes)
+
+
 def _refused(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("reason"))

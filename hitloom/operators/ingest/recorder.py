@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from hitloom.functions.ids import derived_id
 from hitloom.functions.json_values import (
+    cut_verbatim,
     elements_of,
     integer_of,
     integer_or_digits,
+    is_object,
     is_true,
     member,
     number_of,
@@ -56,6 +58,13 @@ def recording_chunks(requests: DataFrame, sources: DataFrame, rules: RuleBook) -
         stated = integer_or_digits(member(event, "timestamp"))
         return from_epoch_millis(F.when(stated > 0, stated))
 
+    def as_text(event: Column, sent: Column) -> Column:
+        is_nested = is_object(event) | elements_of(event).isNotNull()
+        return F.when(is_nested, sent).otherwise(F.to_json(event))
+
+    as_sent = cut_verbatim(
+        F.col("body"), "payload struct<events: array<string>>", lambda post: post.payload.events
+    )
     sent_at = plausible_seconds(integer_of(F.col("timestamp")))
     chunk_at = F.timestamp_seconds("chunk_index")
     later_pieces = F.filter("events", lambda event: fragment_of(event)["index"] > 0)
@@ -67,7 +76,7 @@ def recording_chunks(requests: DataFrame, sources: DataFrame, rules: RuleBook) -
             *_POST,
             derived_id(F.lit("chunk"), "request_id").alias("replay_id"),
             "chunk_index",
-            F.transform("events", lambda event: F.to_json(event)).alias("events"),
+            F.zip_with("events", as_sent, as_text).alias("events"),
             (F.size("events") - F.size(later_pieces)).alias("event_count"),
             F.coalesce(F.array_min("instants"), chunk_at).alias("started_at"),
             F.coalesce(F.array_max("instants"), chunk_at).alias("ended_at"),
@@ -154,7 +163,7 @@ def _screen(
         with_bot_flag(posts.join(websites, "website_id", "left"), rules)
         .withColumn("reason", reason)
         .select(
-            *("request_id", "received_at", "route", *VISIT, "reason", "timestamp"),
+            *("request_id", "received_at", "route", *VISIT, "reason", "timestamp", "body"),
             F.when(F.isnull("reason"), events).alias("events"),
             F.when(F.isnotnull("reason"), F.col("body")).alias("content"),
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hitloom.functions.ids import is_uuid
 from hitloom.functions.json_values import (
+    cut_verbatim,
     elements_of,
     integer_of,
     is_object,
@@ -16,7 +17,7 @@ from hitloom.functions.json_values import (
 )
 from hitloom.functions.text import any_of, cut_to_limits, holds, looks_like_formula
 from hitloom.model import EventType
-from hitloom.operators.ingest.clients import with_bot_flag
+from hitloom.operators.ingest.clients import with_bot_flag, with_client_ip
 from hitloom.operators.ingest.hits import (
     HIT_TYPES,
     LABEL_FIELDS,
@@ -37,7 +38,9 @@ MAX_BATCH_HITS = 500
 SLUG_ROUTES = {"link": "/q/", "pixel": "/p/"}
 
 REQUEST_HITS = replace(
-    RAW_HITS, schema=f"{RAW_HITS.schema}, request_id bigint, position int", key=("hit_id",)
+    RAW_HITS,
+    schema=f"{RAW_HITS.schema}, request_id bigint, position int",
+    key=("request_id", "position"),
 )
 REFUSED_REQUESTS = Table(
     "request_quarantine",
@@ -63,23 +66,27 @@ def unpack_requests(requests: DataFrame, sources: DataFrame) -> DataFrame:
     body, route = F.col("json"), F.col("route")
     listed = F.when(route == SEND_ROUTE, F.array(body)).otherwise(elements_of(body))
     accepted = holds((F.size("hits") <= MAX_BATCH_HITS) & F.forall("hits", is_object))
+    texts = F.when(route == SEND_ROUTE, F.array("body")).otherwise(
+        cut_verbatim(F.col("body"), "array<string>", lambda hits: hits)
+    )
     distinct = drop_copies(requests.where(route.isin(SEND_ROUTE, BATCH_ROUTE)), "request_id")
     hits = (
         distinct.withColumn("json", parse_strict("body"))
         .withColumn("hits", listed)
         .withColumn("accepted", accepted)
+        .withColumn("hits", F.when(F.col("accepted"), F.arrays_zip("hits", texts.alias("text"))))
         .withColumn("body", F.when(~F.col("accepted"), F.col("body")))
         .select(
             *("request_id", "received_at", "route", "headers", "accepted", "body"),
-            F.posexplode_outer(F.when(F.col("accepted"), F.col("hits"))).alias("position", "hit"),
+            F.posexplode_outer("hits").alias("position", "hit"),
         )
-        .withColumn("sent", F.col("hit").try_cast(_HIT_SCHEMA))
+        .withColumn("sent", F.col("hit.hits").try_cast(_HIT_SCHEMA))
         .withColumns({"type": text_of(F.col("sent.type")), "payload": _typed_payload()})
     )
     return (
         with_unknown_website(hits, sources)
         .withColumns({"reason": _failure(), "hit_id": hit_id(F.col("position"))})
-        .withColumn("content", F.when(F.isnotnull("reason"), F.coalesce(F.to_json("hit"), "body")))
+        .withColumn("content", F.when(F.isnotnull("reason"), F.coalesce("hit.text", "body")))
         .drop("hit", "sent", "body", "is_unknown")
     )
 
@@ -95,8 +102,13 @@ def request_summary(unpacked: DataFrame) -> DataFrame:
     )
 
 
-def resolve_slugs(requests: DataFrame, sources: DataFrame, rules: RuleBook) -> DataFrame:
-    """Each distinct link or pixel request with its ``source_id`` and ``outcome``."""
+def resolve_slugs(
+    requests: DataFrame, sources: DataFrame, rules: RuleBook, block: bool = False
+) -> DataFrame:
+    """Each distinct link or pixel request with its ``source_id`` and ``outcome``.
+
+    With ``block``, a request from an address on the block list is ``blocked`` instead of stored.
+    """
     route, stored = F.col("route"), F.col("outcome") == "stored"
     is_kind = {kind: route.startswith(prefix) for kind, prefix in SLUG_ROUTES.items()}
     distinct = drop_copies(requests.where(any_of(is_kind.values())), "request_id")
@@ -112,6 +124,10 @@ def resolve_slugs(requests: DataFrame, sources: DataFrame, rules: RuleBook) -> D
     live = sources.where(F.isnull("deleted_at") & F.isnotnull("slug"))
     slugs = live.groupBy("kind", "slug").agg(F.min("source_id").alias("source_id"))
     outcome = F.when(F.isnull("source_id"), "not_found").when(F.col("is_bot"), "bot")
+    if block:
+        named = named.withColumn("payload", F.lit(None).cast("struct<ip: string>"))
+        named = rules.with_listed(with_client_ip(named), "block", "is_blocked")
+        outcome = outcome.when(F.col("is_blocked"), "blocked")
     event = {
         "event_type": F.when(F.col("kind") == "link", EventType.LINK).otherwise(EventType.PIXEL),
         **cut_to_limits(url_query=F.regexp_extract(route, r"(?s)\?(.*)", 1)),
@@ -141,8 +157,21 @@ def slug_hits(resolved: DataFrame) -> DataFrame:
 
 
 def hit_id(position: Column | int) -> Column:
-    """An id for the hit at ``position`` of the row's request."""
-    return F.shiftleft("request_id", MAX_BATCH_HITS.bit_length()) + position
+    """An id for the hit at ``position`` of the row's request, rising with the position.
+
+    The top bits of the request's id make room for the position, and are hashed into the rest.
+    """
+    room = MAX_BATCH_HITS.bit_length()
+    top = F.shiftrightunsigned("request_id", 64 - room)
+    folded = F.col("request_id").bitwiseXOR(F.when(top > 0, F.xxhash64(top)).otherwise(0))
+    return F.shiftleft(folded, room) + position
+
+
+def refuse_shared_ids(hits: DataFrame) -> None:
+    """Raise an error if hits of two requests share an id, which would make them pass for copies."""
+    owners = hits.groupBy("hit_id").agg(F.min("request_id"), F.max("request_id"))
+    if clash := owners.toDF("hit_id", "one", "other").where("one < other").first():
+        raise ValueError(f"Requests {clash.one} and {clash.other} share hit id {clash.hit_id}.")
 
 
 def _sent(field: str) -> Column:
@@ -152,7 +181,10 @@ def _sent(field: str) -> Column:
 def _typed_payload() -> Column:
     """The payload in its stored types; a field of another JSON type becomes null."""
     fields = {name: _READERS[kind](_sent(name)) for name, kind in PAYLOAD_FIELDS.items()}
-    fields["data"] = F.when(is_object(_sent("data")), F.to_json(_sent("data")))
+    as_sent = cut_verbatim(
+        F.col("hit.text"), "payload struct<data: string>", lambda hit: F.array(hit.payload.data)
+    )
+    fields["data"] = F.when(is_object(_sent("data")), as_sent[0])
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 

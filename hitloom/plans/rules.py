@@ -1,8 +1,8 @@
 """Applying the ranked rule lists: bots, browsers, channels, referrer families and networks.
 
-A short list is compiled into one expression, which needs no join. A list beyond
-``MAX_INLINE_RULES`` is never fetched; it is joined to the distinct values instead, and the answers
-are stored so that a chain of such lookups does not double the plan at every step.
+Each kind has a list of its own. A short list is compiled into one expression, which needs no join.
+A list beyond ``MAX_INLINE_RULES`` is never fetched; it is joined to the distinct values instead,
+and the answers are stored so that a chain of such lookups does not double the plan at every step.
 """
 
 import json
@@ -20,7 +20,6 @@ from hitloom.session import materialize
 
 MAX_INLINE_RULES = 500
 
-_NETWORK_KINDS = ("block", "local")
 _GRAM = 4
 
 
@@ -30,6 +29,7 @@ class RuleBook:
     def __init__(self, rules: DataFrame, max_inline: int = MAX_INLINE_RULES) -> None:
         self._rules = rules
         self._max_inline = max_inline
+        self._by_kind: dict[str, list[Row] | None] = {}
 
     def with_match(
         self,
@@ -44,30 +44,35 @@ class RuleBook:
         ``texts`` is the text that all rules test, or a text for each ``field`` that rules may name.
         Patterns are literal and case is ignored.
         """
-        if self._text_rules is None:
+        listed = self._listed(kind)
+        if listed is None:
             rules = self._rules.where(F.col("kind") == kind)
             rules = rules.where(F.col("label").isNotNull()) if labelled_only else rules
             return _join_match(rows, rules, texts, into)
-        listed = [rule for rule in self._text_rules if rule.kind == kind]
         listed = [rule for rule in listed if rule.label is not None] if labelled_only else listed
         return _inline_match(rows, listed, texts, into)
 
     def with_listed(self, rows: DataFrame, kind: str, into: str) -> DataFrame:
         """Add ``into``: whether ``ip`` is a pattern of ``kind`` or ``ip_key`` lies in one."""
-        if self._network_rules is None:
+        listed = self._listed(kind)
+        if listed is None:
             return _join_listed(rows, self._rules.where(F.col("kind") == kind), into)
-        patterns = [rule.pattern for rule in self._network_rules if rule.kind == kind]
+        patterns = [rule.pattern for rule in listed]
         key, networks = F.col("ip_key"), filter(None, map(parse_network, patterns))
         inside = any_of(key.between(first, last) for first, last in networks)
         return rows.withColumn(into, holds(F.col("ip").isin(patterns) | inside))
 
-    @cached_property
-    def _text_rules(self) -> list[Row] | None:
-        return self._fetch(self._rules.where(~F.col("kind").isin(*_NETWORK_KINDS)))
+    def _listed(self, kind: str) -> list[Row] | None:
+        if self._whole_table is not None:
+            return [rule for rule in self._whole_table if rule.kind == kind]
+        if kind not in self._by_kind:
+            self._by_kind[kind] = self._fetch(self._rules.where(F.col("kind") == kind))
+        return self._by_kind[kind]
 
     @cached_property
-    def _network_rules(self) -> list[Row] | None:
-        return self._fetch(self._rules.where(F.col("kind").isin(*_NETWORK_KINDS)))
+    def _whole_table(self) -> list[Row] | None:
+        """A short table is fetched in one go rather than kind by kind."""
+        return self._fetch(self._rules)
 
     def _fetch(self, rules: DataFrame) -> list[Row] | None:
         """The rules in order, or None if there are too many to compile."""

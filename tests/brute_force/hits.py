@@ -14,10 +14,21 @@ from urllib.parse import parse_qsl, unquote
 import numpy as np
 
 from hitloom.model import CAMPAIGN_COLUMNS
-from hitloom.operators.ingest.clients import ADDRESS_HEADERS
-from hitloom.operators.ingest.places import PLACE_HEADERS
 from tests.brute_force.json_values import dig, parse
 
+# The headers with a client's address, and those with its place, in the order in which they count.
+ADDRESS_HEADERS = """
+    true-client-ip cf-connecting-ip fastly-client-ip x-nf-client-connection-ip do-connecting-ip
+    x-real-ip x-appengine-user-ip x-forwarded-for forwarded x-client-ip x-cluster-client-ip
+    x-forwarded
+""".split()
+PLACE_HEADERS = [
+    "cf-ipcountry cf-region-code cf-ipcity".split(),
+    "x-vercel-ip-country x-vercel-ip-country-region x-vercel-ip-city".split(),
+    "cloudfront-viewer-country cloudfront-viewer-country-region cloudfront-viewer-city".split(),
+    "eo-ipcountry eo-region-code eo-ipcity".split(),
+]
+
 
 def distinct(rows: list[dict], key: str) -> list[dict]:
     return list({row[key]: row for row in rows}.values())
