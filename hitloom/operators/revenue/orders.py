@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions.text import contains_any, cut_to_limits
+from hitloom.functions.text import contains_any, cut_to_limits, holds
 from hitloom.model import EVENT
-from hitloom.plans.joins import attach
+from hitloom.plans.joins import attach, narrow_to
+from hitloom.plans.ranking import drop_copies
 
 # A decimal number written plainly: no spaces, separators or exponent.
 _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -13,13 +14,18 @@ _MONEY = "decimal(19,4)"
 
 
 def orders(events: DataFrame, event_data: DataFrame) -> DataFrame:
-    """The distinct events that carry a positive ``revenue`` and a ``currency``, with both added.
+    """The distinct events that carry a positive ``revenue`` and a ``currency``, with both added."""
+    return with_payments(events, payments(event_data))
 
-    Currencies are upper-cased. Where an event has a key twice, the greater value counts.
+
+def payments(event_data: DataFrame) -> DataFrame:
+    """The positive ``revenue`` and the upper-cased ``currency`` of each event that has both.
+
+    Where an event has a key twice, the greater value counts.
     """
     key, amount, text = F.col("data_key"), F.col("number_value"), F.col("string_value")
     is_amount, is_currency = (key == "revenue") & (amount > 0), (key == "currency") & (text != "")
-    money = (
+    return (
         event_data.where(is_amount | is_currency)
         .groupBy(*EVENT)
         .agg(
@@ -28,14 +34,26 @@ def orders(events: DataFrame, event_data: DataFrame) -> DataFrame:
         )
         .dropna()
     )
-    return attach(events, money, EVENT).dropDuplicates(["event_id"])
+
+
+def strict_orders(revenue: DataFrame) -> DataFrame:
+    """The orders in the stored revenue table, without the backfill's lenient readings."""
+    strict = revenue.where(~holds(F.col("is_lenient")) & (F.col("revenue") > 0))
+    return drop_copies(strict.withColumn("currency", F.upper("currency")), *EVENT)
+
+
+def with_payments(events: DataFrame, paid: DataFrame) -> DataFrame:
+    """The distinct events among ``paid``, with its amounts. Other events are not even shuffled."""
+    money = paid.select(*EVENT, "currency", "revenue")
+    return drop_copies(narrow_to(events, money, EVENT), *EVENT).join(money, list(EVENT))
 
 
 def revenue_candidates(events: DataFrame, event_data: DataFrame) -> DataFrame:
     """Each amount of an event beside each of its currencies, under any key that mentions them.
 
-    This is the lenient reading for history: amounts may be text, zero or negative. ``reason`` says
-    why a combination cannot be used, and is null if it can.
+    This is the lenient reading for history: amounts may be text, zero or negative, and
+    ``is_lenient`` marks what :func:`payments` would not take. ``reason`` says why a combination
+    cannot be used, and is null if it can.
     """
     text = F.col("string_value")
     written = F.coalesce(
@@ -50,9 +68,16 @@ def revenue_candidates(events: DataFrame, event_data: DataFrame) -> DataFrame:
         .withColumns(cut_to_limits(currency=text))
         .select(*EVENT, "currency")
     )
-    owners = events.select(*EVENT, "session_id", "event_name", "created_at").distinct()
+    described = events.select(*EVENT, "session_id", "event_name", "created_at")
+    owners = narrow_to(described, amounts, EVENT).distinct()
     reason = F.when(F.isnull("revenue"), "bad_amount").when(
         F.isnull("currency") | (F.col("currency") == ""), "bad_currency"
     )
     priced = attach(amounts.distinct(), currencies.distinct(), EVENT)
-    return attach(priced, owners, EVENT).withColumn("reason", reason)
+    strict = payments(event_data).toDF(*EVENT, "code", "amount")
+    is_strict = (F.upper("currency") == F.col("code")) & (F.col("revenue") == F.col("amount"))
+    return (
+        attach(attach(priced, owners, EVENT), strict, EVENT, "left")
+        .withColumns({"reason": reason, "is_lenient": ~holds(is_strict)})
+        .drop("code", "amount")
+    )

@@ -1,4 +1,8 @@
-"""Ready-made revenue reports over a folder of tables."""
+"""Ready-made revenue reports over a folder of tables.
+
+By default, orders are read from event properties. Once ingest, ``store_event_tables`` or
+``backfill_revenue`` has put all of history in the revenue table, ``stored_orders`` reads that.
+"""
 
 from datetime import datetime
 
@@ -7,25 +11,53 @@ from pyspark.sql import DataFrame, SparkSession
 from hitloom.model import SESSION
 from hitloom.operators import defaults
 from hitloom.operators.revenue import reports
-from hitloom.operators.scope import EVERYTHING, Action, Cohort, Filter, Scope
+from hitloom.operators.scope import EVERYTHING, Action, Cohort, Comparison, Filter, Scope
+from hitloom.operators.traffic.overview import compare_periods
+from hitloom.operators.visitors.profiles import visitor_list
+from hitloom.plans.ranking import FIRST_PAGE, Pages
+from hitloom.sources.schemas import REVENUE
 from hitloom.sources.tables import Tables
 
 BASKET_FILLERS_OFF_DESKTOP = Scope(cohort=Cohort(Action("event", "basket_add"))).where(
     Filter("device", "neq", "desktop")
 )
 
+_BUYER = (
+    *(*SESSION, "revenue", "first_at", "last_at", "visits", "views", "events"),
+    *("browser", "device", "country", "city"),
+)
+
 
-def revenue_stats(spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING) -> DataFrame:
+def revenue_stats(
+    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING, stored_orders: bool = False
+) -> DataFrame:
     """Revenue, orders, buyers, mean order and revenue per visitor, per website and currency."""
-    tables = Tables(spark, folder)
-    return reports.revenue_stats(tables.events, tables.event_data, scope)
+    return reports.revenue_stats(*_inputs(Tables(spark, folder), stored_orders), scope)
+
+
+def revenue_comparison(
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = defaults.LAST_TWO_WEEKS,
+    comparison: Comparison = "prev",
+    stored_orders: bool = False,
+) -> DataFrame:
+    """The revenue figures of every website and currency, beside those of the period before."""
+    inputs = _inputs(Tables(spark, folder), stored_orders)
+    return compare_periods(lambda period: reports.revenue_stats(*inputs, period), scope, comparison)
 
 
 def cohort_revenue_stats(
-    spark: SparkSession, folder: str, *, scope: Scope = BASKET_FILLERS_OFF_DESKTOP
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = BASKET_FILLERS_OFF_DESKTOP,
+    stored_orders: bool = False,
 ) -> DataFrame:
     """What visitors who ever filled a basket spend away from a desktop, against all visitors."""
-    return revenue_stats(spark, folder, scope=scope).drop("average_order")
+    stats = revenue_stats(spark, folder, scope=scope, stored_orders=stored_orders)
+    return stats.drop("average_order")
 
 
 def revenue_series(
@@ -35,30 +67,58 @@ def revenue_series(
     scope: Scope = defaults.SEASON,
     currency: str = "USD",
     now: datetime = defaults.NOW,
+    stored_orders: bool = False,
 ) -> DataFrame:
     """Daily revenue per event name, with each website's running total up to today."""
-    tables = Tables(spark, folder)
-    series = reports.revenue_series(tables.events, tables.event_data, currency, scope, now)
+    inputs = _inputs(Tables(spark, folder), stored_orders)
+    series = reports.revenue_series(*inputs, currency, scope, now)
     return series.withColumnRenamed("bucket", "local_date")
 
 
-def revenue_by_geo(spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING) -> DataFrame:
+def revenue_by_geo(
+    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING, stored_orders: bool = False
+) -> DataFrame:
     """Revenue by country and by region, per website and currency."""
-    tables = Tables(spark, folder)
-    return reports.revenue_by_geo(tables.events, tables.event_data, scope)
+    return reports.revenue_by_geo(*_inputs(Tables(spark, folder), stored_orders), scope)
 
 
-def revenue_by_source(spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING) -> DataFrame:
+def revenue_by_source(
+    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING, stored_orders: bool = False
+) -> DataFrame:
     """Revenue by the referrer and the marketing channel that first brought each buyer."""
     tables = Tables(spark, folder)
-    return reports.revenue_by_source(tables.events, tables.event_data, tables.rules, scope)
+    return reports.revenue_by_source(*_inputs(tables, stored_orders), tables.rules, scope)
 
 
 def revenue_sessions(
-    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING, currency: str = "USD"
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = EVERYTHING,
+    currency: str = "USD",
+    stored_orders: bool = False,
 ) -> DataFrame:
     """The visitors who paid, with their revenue, activity and latest attributes."""
-    tables = Tables(spark, folder)
-    activity = ("first_at", "last_at", "visits", "views", "events")
-    buyers = reports.buyer_profiles(tables.events, tables.event_data, currency, scope)
-    return buyers.select(*SESSION, "revenue", *activity, "browser", "device", "country", "city")
+    inputs = _inputs(Tables(spark, folder), stored_orders)
+    return reports.buyer_profiles(*inputs, currency, scope).select(*_BUYER)
+
+
+def buyer_search_page(
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = EVERYTHING,
+    currency: str = "USD",
+    search: str | None = "mobile",
+    pages: Pages = FIRST_PAGE,
+    stored_orders: bool = False,
+) -> DataFrame:
+    """A page of every website's latest buyers whose city, browser, system or device matches."""
+    inputs = _inputs(Tables(spark, folder), stored_orders)
+    buyers = reports.buyer_profiles(*inputs, currency, scope)
+    shown = visitor_list(buyers, search, pages, ("city", "browser", "os", "device"))
+    return shown.select(*_BUYER, "rank", "page", "total", "is_capped")
+
+
+def _inputs(tables: Tables, stored_orders: bool) -> tuple[DataFrame, DataFrame]:
+    return tables.events, tables.read(REVENUE) if stored_orders else tables.event_data

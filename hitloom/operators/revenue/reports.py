@@ -1,4 +1,8 @@
-"""Revenue by currency, time, place, source and buyer."""
+"""Revenue by currency, time, place, source and buyer.
+
+``sales`` is either the table of event properties, from which the orders are then read, or the
+stored revenue table. With the latter, events are read only where a report needs their columns.
+"""
 
 from datetime import datetime
 
@@ -8,27 +12,28 @@ from pyspark.sql import functions as F
 from hitloom.functions.text import or_empty
 from hitloom.functions.times import time_bucket
 from hitloom.model import EVENT_ORDER, SESSION, SITE
-from hitloom.operators.revenue.orders import orders
+from hitloom.operators.revenue.orders import payments, strict_orders, with_payments
 from hitloom.operators.scope import EVERYTHING, Scope
 from hitloom.operators.traffic.channels import CHANNEL_INPUTS, with_channel
 from hitloom.operators.visitors.profiles import visitor_profiles
-from hitloom.plans.joins import attach
+from hitloom.plans.joins import attach, narrow_to
 from hitloom.plans.ranking import first_per
 from hitloom.plans.reshape import stack
 from hitloom.plans.rules import RuleBook
 from hitloom.plans.series import fill_series
+from hitloom.session import materialize
 
 _LEDGER = (*SITE, "currency")
 
 
-def revenue_stats(events: DataFrame, event_data: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
+def revenue_stats(events: DataFrame, sales: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
     """Revenue, orders and buyers per currency, set against all visitors whatever the filters."""
     revenue = F.col("revenue").cast("double")
     audience = (
         scope.in_range(events).groupBy(*SITE).agg(F.count_distinct("session_id").alias("visitors"))
     )
     return (
-        _orders(events, event_data, scope)
+        _orders(events, sales, scope)
         .groupBy(*_LEDGER)
         .agg(*_totals(), F.count_distinct("session_id").alias("buyers"))
         .withColumn("average_order", revenue / F.col("orders"))
@@ -39,7 +44,7 @@ def revenue_stats(events: DataFrame, event_data: DataFrame, scope: Scope = EVERY
 
 def revenue_series(
     events: DataFrame,
-    event_data: DataFrame,
+    sales: DataFrame,
     currency: str,
     scope: Scope,
     now: datetime,
@@ -50,8 +55,8 @@ def revenue_series(
     ``cumulative`` is the website's running total over all names, and null in buckets after ``now``.
     """
     first, last, today = (time_bucket(F.lit(t), unit, scope.time_zone) for t in (*scope.edges, now))
-    sales = (
-        _orders(events, event_data, scope, currency)
+    counted = (
+        _orders(events, sales, scope, currency)
         .groupBy(
             *SITE,
             or_empty("event_name").alias("event_name"),
@@ -59,9 +64,9 @@ def revenue_series(
         )
         .agg(*_totals())
     )
-    by_name = fill_series(sales, [*SITE, "event_name"], "bucket", unit, first, last)
+    by_name = fill_series(counted, [*SITE, "event_name"], "bucket", unit, first, last)
     by_site = fill_series(
-        sales.groupBy(*SITE, "bucket").agg(_total()), SITE, "bucket", unit, first, last
+        counted.groupBy(*SITE, "bucket").agg(_total()), SITE, "bucket", unit, first, last
     )
     so_far = F.sum(F.zeroifnull("revenue")).over(Window.partitionBy(*SITE).orderBy("bucket"))
     running = by_site.select(
@@ -75,21 +80,23 @@ def revenue_series(
 
 
 def revenue_by_geo(
-    events: DataFrame, event_data: DataFrame, scope: Scope = EVERYTHING
+    events: DataFrame, sales: DataFrame, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Revenue and orders per currency at two ``level``s: by country, and by country and region."""
-    sales = _orders(events, event_data, scope).withColumn("country", or_empty("country"))
+    placed = _orders(events, sales, scope, whole=True).withColumn("country", or_empty("country"))
     regions = {"country": F.lit(""), "region": or_empty("region")}
-    levels = stack(sales, [*_LEDGER, "country", "revenue"], regions, "level", "region")
+    levels = stack(placed, [*_LEDGER, "country", "revenue"], regions, "level", "region")
     return levels.groupBy(*_LEDGER, "level", "country", "region").agg(*_totals())
 
 
 def revenue_by_source(
-    events: DataFrame, event_data: DataFrame, rules: RuleBook, scope: Scope = EVERYTHING
+    events: DataFrame, sales: DataFrame, rules: RuleBook, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Each buyer's revenue, credited to the referrer and the channel of their first event."""
-    spending = _orders(events, event_data, scope).groupBy(*SESSION, "currency").agg(_total())
+    spending = _orders(events, sales, scope).groupBy(*SESSION, "currency").agg(_total())
+    spending = materialize(spending)
     touches = scope.in_range(events).select(*SESSION, *EVENT_ORDER, *CHANNEL_INPUTS)
+    touches = narrow_to(touches, spending, SESSION)
     arrivals = attach(spending, first_per(touches, SESSION, EVENT_ORDER), SESSION)
     sources = {
         "referrer": or_empty("referrer_domain"),
@@ -103,19 +110,30 @@ def revenue_by_source(
 
 
 def buyer_profiles(
-    events: DataFrame, event_data: DataFrame, currency: str, scope: Scope = EVERYTHING
+    events: DataFrame, sales: DataFrame, currency: str, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """The profile of each visitor who paid in ``currency``, with the ``revenue`` they brought."""
-    spending = _orders(events, event_data, scope, currency).groupBy(*SESSION).agg(_total())
+    spending = _orders(events, sales, scope, currency).groupBy(*SESSION).agg(_total())
     attributes = ("distinct_id", "browser", "os", "device", "country", "city", "revenue")
-    return visitor_profiles(attach(scope.select(events), spending, SESSION), attributes=attributes)
+    spending = materialize(spending)
+    actions = narrow_to(scope.select(events), spending, SESSION).join(spending, list(SESSION))
+    return visitor_profiles(actions, attributes=attributes)
 
 
 def _orders(
-    events: DataFrame, event_data: DataFrame, scope: Scope, currency: str | None = None
+    events: DataFrame,
+    sales: DataFrame,
+    scope: Scope,
+    currency: str | None = None,
+    whole: bool = False,
 ) -> DataFrame:
-    found = orders(scope.select(events), scope.in_range(event_data))
-    return found.where(F.col("currency") == currency.upper()) if currency else found
+    """The scope's orders; with all the columns of their event if ``whole``."""
+    is_stored = "revenue" in sales.columns
+    paid = (strict_orders if is_stored else payments)(scope.in_range(sales))
+    paid = paid.where(F.col("currency") == currency.upper()) if currency else paid
+    if is_stored and not whole and not scope.is_filtered:
+        return paid
+    return with_payments(scope.select(events), paid)
 
 
 def _total() -> Column:

@@ -94,10 +94,13 @@ def profiles_of_visits(visits: DataFrame, attributes: Sequence[str]) -> DataFram
 
 
 def visitor_list(
-    profiles: DataFrame, search: str | None = None, pages: Pages = FIRST_PAGE
+    profiles: DataFrame,
+    search: str | None = None,
+    pages: Pages = FIRST_PAGE,
+    searched: Sequence[str] = SEARCHED_COLUMNS,
 ) -> DataFrame:
     """Pages of visitor profiles, most recently active first."""
-    found = profiles.where(matches_visitor(search)) if search else profiles
+    found = profiles.where(matches_visitor(search, searched)) if search else profiles
     return paginate(found, SITE, [F.desc("last_at"), "session_id"], pages)
 
 
