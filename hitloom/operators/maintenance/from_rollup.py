@@ -1,7 +1,7 @@
 """Reports that read the hourly rollup and give the same numbers as from raw events."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from hitloom.functions.events import is_activity, is_type, is_view, reported_value
 from hitloom.functions.times import HOUR, time_bucket
 from hitloom.model import PROFILE_COLUMNS, SITE, VISIT, EventType
-from hitloom.operators.events.metrics import event_series
-from hitloom.operators.maintenance.rollups import BY_MONTH
+from hitloom.operators.maintenance.rollups import ROW, Rolled
 from hitloom.operators.scope import EVERYTHING, Scope
 from hitloom.operators.traffic.rankings import rank_visit_ends
 from hitloom.operators.traffic.series import weekly_traffic
 from hitloom.operators.visitors.profiles import profiles_of_visits
-from hitloom.plans.measures import SPAN_COLUMNS, measure_by_visitor, merge_spans
+from hitloom.plans.joins import keep_matching
+from hitloom.plans.measures import SPAN_COLUMNS, measure_spans, merge_spans
 from hitloom.plans.ranking import top_k
 from hitloom.plans.reshape import stack
 
@@ -29,13 +29,7 @@ def select_hours(rollup: DataFrame, scope: Scope) -> DataFrame:
 
     Filters on single events are refused, and so are ranges and zones that are not in whole hours.
     """
-    _check(rollup, scope)
-    if BY_MONTH.name in rollup.columns:
-        month = F.col(BY_MONTH.name)
-        if scope.start:
-            rollup = rollup.where(month >= scope.start.astimezone(UTC).date().replace(day=1))
-        if scope.end:
-            rollup = rollup.where(month <= scope.end.astimezone(UTC).date())
+    check_scope(scope, rollup.columns)
     return scope.select(rollup.withColumn("created_at", F.col("hour_start")))
 
 
@@ -43,35 +37,28 @@ def traffic_from_rollup(
     rollup: DataFrame, dimensions: Sequence[str] = (), scope: Scope = EVERYTHING, unit: str = "day"
 ) -> DataFrame:
     """The five measures per local time ``bucket``: in ``total`` and by each visitor attribute."""
-    _check(rollup, scope, unit)
+    check_scope(scope, rollup.columns, unit)
     keys = [*SITE, "bucket", "dimension", "value"]
     values = {"total": F.lit(""), **{name: reported_value(name) for name in dimensions}}
-
-    def spans_of(hours: DataFrame) -> DataFrame:
-        bucketed = hours.withColumn("bucket", time_bucket("hour_start", unit, scope.time_zone))
-        spans = stack(bucketed, [*SPAN_COLUMNS, "bucket"], values)
-        return merge_spans(spans.where("dimension = 'total' OR value != ''"), keys)
-
-    return measure_by_visitor(select_hours(rollup, scope).where(is_view()), keys, spans_of)
+    hours = select_hours(rollup, scope).where(is_view())
+    bucketed = hours.withColumn("bucket", time_bucket("hour_start", unit, scope.time_zone))
+    spans = stack(bucketed, [*SPAN_COLUMNS, "bucket"], values)
+    return measure_spans(merge_spans(spans.where("dimension = 'total' OR value != ''"), keys), keys)
 
 
 def rankings_from_rollup(
-    rollup: DataFrame, lists: Sequence[str], scope: Scope = EVERYTHING, limit: int = 500
+    rolled: Rolled, lists: Sequence[str], scope: Scope = EVERYTHING, limit: int = 500
 ) -> DataFrame:
     """The values of each stored list with the most visitors, and how often they occurred.
 
     Event names are counted over custom events, and all other lists over views.
     """
     group = [*SITE, "list"]
-    counted = {
-        name: F.col(name) if name == "event_names" else F.when(is_view(), F.col(name))
-        for name in lists
-    }
     totals = (
-        stack(select_hours(rollup, scope), [*SITE, "session_id"], counted, "list")
-        .withColumn("value", F.explode("value"))
+        _select_values(rolled, lists, scope)
+        .where(is_view() | (F.col("list") == "event_names"))
         .groupBy(*group, "value")
-        .agg(F.count_distinct("session_id").alias("visitors"), F.count("*").alias("occurrences"))
+        .agg(F.count_distinct("session_id").alias("visitors"), _occurrences())
     )
     return top_k(totals, group, [F.desc("visitors"), "value"], limit)
 
@@ -80,20 +67,15 @@ def entry_exit_from_rollup(
     rollup: DataFrame, scope: Scope = EVERYTHING, limit: int = 500
 ) -> DataFrame:
     """The pages on which most visitors begin and end a visit."""
-
-    def visits_of(hours: DataFrame) -> DataFrame:
-        visits = merge_spans(
-            hours,
-            SITE,
-            F.min_by("entry_url", F.struct("min_time", "entry_id")).alias("entry_url"),
-            F.max_by("exit_url", F.struct("max_time", "exit_id")).alias("exit_url"),
-            F.bool_or(scope.condition()).alias("chosen"),
-        )
-        return visits.where("chosen")
-
-    _check(rollup, scope)
-    views = select_hours(rollup, scope.unfiltered).where(is_view())
-    return rank_visit_ends(views, visits_of, limit)
+    check_scope(scope, rollup.columns)
+    visits = merge_spans(
+        select_hours(rollup, scope.unfiltered).where(is_view()),
+        SITE,
+        F.min_by("entry_url", F.struct("min_time", "entry_id")).alias("entry_url"),
+        F.max_by("exit_url", F.struct("max_time", "exit_id")).alias("exit_url"),
+        F.bool_or(scope.condition()).alias("chosen"),
+    )
+    return rank_visit_ends(visits.where("chosen"), limit)
 
 
 def weekly_traffic_from_rollup(rollup: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
@@ -102,13 +84,25 @@ def weekly_traffic_from_rollup(rollup: DataFrame, scope: Scope = EVERYTHING) ->
 
 
 def event_series_from_rollup(
-    rollup: DataFrame, scope: Scope = EVERYTHING, unit: str = "day", names: int | None = None
+    rolled: Rolled, scope: Scope = EVERYTHING, unit: str = "day", names: int | None = None
 ) -> DataFrame:
-    """Occurrences per event name and local ``bucket``, optionally of the top ``names`` only."""
-    _check(rollup, scope, unit)
-    hours = select_hours(rollup, scope.unfiltered)
-    events = hours.withColumn("event_name", F.explode("event_names"))
-    return event_series(events, scope, unit, names)
+    """Occurrences per event name and local ``bucket``, optionally of the top ``names`` only.
+
+    The names are chosen without the scope's filters.
+    """
+    check_scope(scope, rolled.hours.columns, unit)
+    name, bucket = [*SITE, "event_name"], time_bucket("hour_start", unit, scope.time_zone)
+
+    def named(chosen: Scope) -> DataFrame:
+        values = _select_values(rolled, ["event_names"], chosen)
+        return values.withColumnRenamed("value", "event_name")
+
+    counts = named(scope).groupBy(*name, bucket.alias("bucket")).agg(_occurrences())
+    if names is None:
+        return counts
+    totals = named(scope.unfiltered).groupBy(*name).agg(_occurrences())
+    leading = top_k(totals, SITE, [F.desc("occurrences"), "event_name"], names)
+    return counts.join(leading, name, "left_semi")
 
 
 def profiles_from_rollup(rollup: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
@@ -132,10 +126,10 @@ def profiles_from_rollup(rollup: DataFrame, scope: Scope = EVERYTHING) -> DataFr
     return profiles_of_visits(visits, PROFILE_COLUMNS)
 
 
-def _check(rollup: DataFrame, scope: Scope, unit: str = "hour") -> None:
-    """Refuse a scope or a unit that would cut through a row of the rollup."""
-    on_events = any(item.column not in rollup.columns for item in scope.segment.filters)
-    if on_events or scope.cohort or scope.segment.exclude_bounces:
+def check_scope(scope: Scope, attributes: Sequence[str], unit: str = "hour") -> None:
+    """Refuse a scope or a unit that would cut through a row of a rollup with ``attributes``."""
+    on_events = any(item.column not in attributes for item in scope.segment.filters)
+    if on_events or scope.events or scope.cohort or scope.segment.exclude_bounces:
         raise ValueError("The rollup cannot answer filters on single events.")
     edges = filter(None, (scope.start, scope.end and scope.end + timedelta.resolution))
     if unit in ("second", "minute") or any(e.timestamp() % HOUR.total_seconds() for e in edges):
@@ -146,3 +140,14 @@ def _check(rollup: DataFrame, scope: Scope, unit: str = "hour") -> None:
     seasons = (datetime(year, month, 1) for year in range(first, last + 2) for month in (1, 7))
     if any(zone.utcoffset(season) % HOUR for season in seasons):
         raise ValueError(f"{scope.time_zone} is not in whole hours from UTC.")
+
+
+def _select_values(rolled: Rolled, lists: Sequence[str], scope: Scope) -> DataFrame:
+    values = select_hours(rolled.values.where(F.col("list").isin(*lists)), scope.unfiltered)
+    if not scope.is_filtered:
+        return values
+    return keep_matching(values, select_hours(rolled.hours, scope), ROW)
+
+
+def _occurrences() -> Column:
+    return F.sum("occurrences").alias("occurrences")

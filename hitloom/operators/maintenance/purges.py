@@ -2,13 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitloom.functions.text import holds
 from hitloom.model import SITE
+from hitloom.operators.ingest.loading import LEDGER
 from hitloom.plans.reshape import add_up, union_all
 from hitloom.sources import schemas
 from hitloom.sources.schemas import Table
+from hitloom.sources.store import Store
 
 FACT_TABLES = (
     schemas.EVENTS,
@@ -20,6 +23,12 @@ FACT_TABLES = (
 )
 PURGE_LOG = Table("purge_log", key=("website_id", "action", "requested_at"))
 
+# The columns that say when a row of some table began; a table's first of these counts.
+_TIMES = (
+    *("hour_start", "visit_hour", "visit_start", "minute_start", "window_end"),
+    *("created_at", "received_at"),
+)
+
 
 def purge_requests(sources: DataFrame) -> DataFrame:
     """Each website to purge, with its ``action``, delete or reset, and when it was requested."""
@@ -36,10 +45,37 @@ def purge_requests(sources: DataFrame) -> DataFrame:
 
 
 def purge(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows of a fact table that stay: none of a deleted website, and none before a reset."""
-    since_reset = (F.col("action") == "reset") & (F.col("created_at") >= F.col("requested_at"))
-    joined = rows.join(requests, list(SITE), "left")
-    return joined.where(F.isnull("action") | since_reset).select(*rows.columns)
+    """The rows of a table that stay: none of a deleted website, and none from before a reset.
+
+    A row that sums up a period goes if the period began before the reset, and a row without a time
+    always goes. In the ledger of hits only the details go, so that a purged hit is not stored
+    again.
+    """
+    time = next((F.col(name) for name in _TIMES if name in rows.columns), F.lit(None))
+    request = F.struct("action", "requested_at").alias("_request")
+    joined = rows.withColumn("_site", _website_of(rows)).join(
+        requests.select(F.col("website_id").alias("_site"), request), "_site", "left"
+    )
+    since_reset = (F.col("_request.action") == "reset") & (time >= F.col("_request.requested_at"))
+    stays = F.isnull("_request") | holds(since_reset)
+    if not set(LEDGER.columns) <= set(rows.columns):
+        return joined.where(stays).select(*rows.columns)
+    details = [name for name in LEDGER.columns if name not in LEDGER.key]
+    blanked = {name: F.when(stays, F.col(name)) for name in details}
+    blanked["outcome"] = blanked["outcome"].otherwise("purged")
+    return joined.withColumns(blanked).select(*rows.columns)
+
+
+def other_tables(*stores: Store) -> dict[Table, DataFrame]:
+    """Every stored table beside the facts that holds data of websites; a later store wins."""
+    skipped = {table.name for table in (*FACT_TABLES, PURGE_LOG)}
+    found = {
+        table.name: (table, store.read(table))
+        for store in stores
+        for table in store.tables()
+        if table.name not in skipped
+    }
+    return {table: rows for table, rows in found.values() if _website_of(rows) is not None}
 
 
 def purge_report(
@@ -58,3 +94,14 @@ def purge_report(
         .withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
         .select("table_name", *SITE, "action", "rows_before", "rows_removed", "rows_after")
     )
+
+
+def _website_of(rows: DataFrame) -> Column | None:
+    """Where a table names the website: in a column, in a raw hit, or in a refused request."""
+    if "website_id" in rows.columns:
+        return F.col("website_id")
+    if "payload" in rows.columns:
+        return F.lower("payload.website")
+    if "content" in rows.columns:
+        return F.lower(F.regexp_extract("content", r'"website"\s*:\s*"([^"]*)"', 1))
+    return None

@@ -14,7 +14,7 @@ from hitloom.functions.times import local_date
 from hitloom.model import SESSION, SITE, VISIT, VISITOR_COLUMNS
 from hitloom.operators import defaults
 from hitloom.operators.maintenance import backfills, exports, from_rollup, purges, upserts
-from hitloom.operators.maintenance.rollups import ATTRIBUTES, ENDS, GRAIN, Rollup
+from hitloom.operators.maintenance.rollups import ATTRIBUTES, ENDS, GRAIN, Rolled, Rollup
 from hitloom.operators.revenue.orders import orders, revenue_candidates
 from hitloom.operators.scope import EVERYTHING, Scope
 from hitloom.operators.visitors.visits import with_hourly_visits
@@ -41,9 +41,9 @@ def hourly_rollup(
     """Build the hourly per-visit rollup from history, then merge later events into its hours."""
     events, store, rollup = Tables(spark, folder).events, Store(spark, output), Rollup()
     is_history = F.col("created_at") < cutover
-    store.commit(replace={rollup.table: rollup.of(events.where(is_history))})
-    store.commit(merge={rollup.table: rollup.of(events.where(~is_history))})
-    hours = rollup.whole(store.read(rollup.table))
+    store.commit(replace=rollup.of(events.where(is_history)))
+    store.commit(merge=rollup.of(events.where(~is_history)))
+    hours = rollup.read(store).with_lists(MAIN_LISTS)
     return hours.select(*GRAIN, *ATTRIBUTES, "views", *ENDS, *MAIN_LISTS)
 
 
@@ -55,18 +55,56 @@ def stats_from_rollup(
     scope: Scope = defaults.EUROPEAN,
     dimensions: Sequence[str] = ("browser", "country"),
 ) -> DataFrame:
-    """Store a rollup without lists and answer daily traffic, also by attribute, from it alone."""
-    stored = _stored_rollup(spark, folder, output, Rollup("hourly_attribute_rollup", lists=()))
-    daily = from_rollup.traffic_from_rollup(stored, dimensions, scope)
+    """Daily traffic, also by visitor attribute, from the stored rollup alone."""
+    rolled = _stored_rollup(spark, folder, output, scope)
+    daily = from_rollup.traffic_from_rollup(rolled.hours, dimensions, scope)
     return daily.withColumnRenamed("bucket", "local_date")
 
 
 def rankings_from_rollup(
     spark: SparkSession, folder: str, *, output: str | None = None, scope: Scope = EVERYTHING
 ) -> DataFrame:
-    """Store a rollup with lists and rank pages, referrers and custom events from it alone."""
-    stored = _stored_rollup(spark, folder, output, Rollup("hourly_list_rollup", lists=MAIN_LISTS))
-    return from_rollup.rankings_from_rollup(stored, MAIN_LISTS, scope)
+    """Pages, referrers and custom events ranked by visitors, from the stored rollup alone."""
+    rolled = _stored_rollup(spark, folder, output, scope, Rollup())
+    return from_rollup.rankings_from_rollup(rolled, MAIN_LISTS, scope)
+
+
+def entry_exit_from_rollup(
+    spark: SparkSession, folder: str, *, output: str | None = None, scope: Scope = EVERYTHING
+) -> DataFrame:
+    """The pages on which visits begin and end, from the stored rollup alone."""
+    rolled = _stored_rollup(spark, folder, output, scope)
+    return from_rollup.entry_exit_from_rollup(rolled.hours, scope)
+
+
+def weekly_traffic_from_rollup(
+    spark: SparkSession, folder: str, *, output: str | None = None, scope: Scope = defaults.LOCAL
+) -> DataFrame:
+    """Visitors by local weekday and hour, from the stored rollup alone."""
+    rolled = _stored_rollup(spark, folder, output, scope)
+    return from_rollup.weekly_traffic_from_rollup(rolled.hours, scope)
+
+
+def event_series_from_rollup(
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    scope: Scope = defaults.ON_MOBILE,
+    names: int = 50,
+) -> DataFrame:
+    """Daily counts on mobile devices of the most frequent events, from the stored rollup alone."""
+    rolled = _stored_rollup(spark, folder, output, scope, Rollup())
+    series = from_rollup.event_series_from_rollup(rolled, scope, "day", names)
+    return series.withColumnRenamed("bucket", "local_date")
+
+
+def profiles_from_rollup(
+    spark: SparkSession, folder: str, *, output: str | None = None, scope: Scope = EVERYTHING
+) -> DataFrame:
+    """One profile per visitor, with missing attributes empty, from the stored rollup alone."""
+    rolled = _stored_rollup(spark, folder, output, scope)
+    return from_rollup.profiles_from_rollup(rolled.hours, scope)
 
 
 def upsert_sessions(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
@@ -116,12 +154,13 @@ def store_event_tables(spark: SparkSession, folder: str, *, output: str | None =
 
 
 def purge_websites(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
-    """Publish all six fact tables without deleted and reset websites, and count what went."""
+    """Publish every table without deleted and reset websites; count what went from the facts."""
     tables, store = Tables(spark, folder), Store(spark, output)
     requests = purges.purge_requests(tables.sources)
-    before = {table: tables.read(table) for table in purges.FACT_TABLES}
+    before = {table: tables.read(table) for table in purges.FACT_TABLES if tables.has(table)}
+    affected = before | purges.other_tables(Store(spark, folder), store)
     store.commit(
-        replace={table: purges.purge(rows, requests) for table, rows in before.items()},
+        replace={table: purges.purge(rows, requests) for table, rows in affected.items()},
         insert={purges.PURGE_LOG: requests},
     )
     return purges.purge_report(before, {table: store.read(table) for table in before}, requests)
@@ -144,17 +183,22 @@ def backfill_visit_ids(spark: SparkSession, folder: str, *, output: str | None =
 
 
 def backfill_revenue(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
-    """Add orders from historical properties that mention revenue and currency; list the table."""
+    """Add the orders in historical properties that mention revenue and currency, and list them.
+
+    An order that is stored already, with its currency in any case, is not added again.
+    """
     tables, store = Tables(spark, folder), Store(spark, output)
     candidates = materialize(revenue_candidates(tables.events, tables.event_data))
-    is_usable = F.isnull("reason")
+    new = usable = candidates.where(F.isnull("reason"))
+    store.adopt(REVENUE)
+    if store.has(REVENUE):
+        code = F.upper("currency").alias("code")
+        stored = store.read(REVENUE).select("event_id", "revenue", code)
+        new = usable.select("*", code).join(stored, stored.columns, "left_anti")
     store.commit(
-        insert={REVENUE: candidates.where(is_usable)},
-        replace={UNUSABLE_REVENUE: candidates.where(~is_usable)},
+        append={REVENUE: new}, replace={UNUSABLE_REVENUE: candidates.where(F.isnotnull("reason"))}
     )
-    amount = F.col("revenue").try_cast("decimal(19,4)")
-    stored = store.read(REVENUE)
-    return stored.select("event_id", "currency", amount, *SESSION, "event_name", "created_at")
+    return usable.select("event_id", "currency", "revenue", *SESSION, "event_name", "created_at")
 
 
 def widen_legacy_events(
@@ -199,8 +243,17 @@ def publish_row_messages(
 
 
 def _stored_rollup(
-    spark: SparkSession, folder: str, output: str | None, rollup: Rollup
-) -> DataFrame:
-    store = Store(spark, output)
-    store.commit(replace={rollup.table: rollup.of(Tables(spark, folder).events)})
-    return store.read(rollup.table)
+    spark: SparkSession,
+    folder: str,
+    output: str | None,
+    scope: Scope,
+    rollup: Rollup = Rollup(lists=()),
+) -> Rolled:
+    """The rollup in ``output`` or in ``folder``, as its job last left it; built only if absent."""
+    from_rollup.check_scope(scope, rollup.attributes)
+    store, given = Store(spark, output), Store(spark, folder)
+    if not rollup.is_in(store):
+        if rollup.is_in(given):
+            return rollup.read(given)
+        store.commit(replace=rollup.of(Tables(spark, folder).events))
+    return rollup.read(store)

@@ -1,26 +1,32 @@
 """The hourly rollup: one row per visit, hour, event type and combination of visitor attributes.
 
-A row lists the values of all its events. So that a runaway visit cannot make a row of any size, its
-hour is stored in several ``part``s. Reports add rows up anyway and need not care.
+It is stored as two tables. One has the scalars of each such row. The other counts each value in
+each of the row's lists, so no stored row grows with a visit and both tables merge by adding up.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.events import is_type, is_view, reported_value
-from hitloom.functions.text import non_empty, or_empty
+from hitloom.functions.text import or_empty
 from hitloom.functions.times import HOUR, floor_time
 from hitloom.model import CAMPAIGN_COLUMNS, VISIT, VISITOR_COLUMNS, EventType
-from hitloom.plans.groups import Groups, groups_where
+from hitloom.plans.reshape import add_up, stack
 from hitloom.sources.schemas import Split, Table
+from hitloom.sources.store import Store, Writes
 
 GRAIN = (*VISIT, "event_type", "hour_start")
 ATTRIBUTES = ("hostname", *VISITOR_COLUMNS, "distinct_id")
 ENDS = ("min_time", "max_time", "entry_url", "exit_url")
-BY_MONTH = Split("event_month", "hour_start", "month")
+BY_DAY = Split("event_date", "hour_start", "day", Split("event_month", "hour_start", "month"))
+
+ROW = (*GRAIN, "attribute_hash")
+"""What ties a counted value to its row. The hash only has to tell one visit's attributes apart."""
 
 # Each list that a rollup can hold, and the event column whose non-empty values it gathers.
 LISTS = {
@@ -33,11 +39,33 @@ LISTS = {
     **{f"{name}s": name for name in CAMPAIGN_COLUMNS},
 }
 
+_ORDER = ("website_id", "hour_start")
 # The first and the last event keep their ids, so that ties break alike when rollups are merged.
 _FIRST = ("min_time", "entry_id", "entry_url")
 _LAST = ("max_time", "exit_id", "exit_url")
 
 
+class Rolled(NamedTuple):
+    """The scalar rows of a rollup, and their ``values`` as ``list``, ``value``, ``occurrences``."""
+
+    hours: DataFrame
+    values: DataFrame | None
+
+    def with_lists(self, lists: Sequence[str]) -> DataFrame:
+        """The rows with those lists as sorted arrays, for readers that need them in one row."""
+
+        def gathered(name: str) -> Column:
+            copies = F.array_repeat("value", F.col("occurrences").cast("int"))
+            return F.sort_array(F.flatten(F.collect_list(F.when(F.col("list") == name, copies))))
+
+        if not lists:
+            return self.hours
+        chosen = self.values.where(F.col("list").isin(*lists)).repartition(*ROW)
+        arrays = chosen.groupBy(*ROW).agg(*[gathered(name).alias(name) for name in lists])
+        joined = self.hours.join(arrays, list(ROW), "left")
+        return joined.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+
+
 @dataclass(frozen=True)
 class Rollup:
     """A stored rollup with the attributes and lists that its readers need."""
@@ -48,57 +76,58 @@ class Rollup:
 
     @property
     def table(self) -> Table:
-        """Where the rollup is kept: by month, with partial rows of one hour merged by readers."""
-        order = ("website_id", "hour_start")
-        return Table(self.name, split=BY_MONTH, order=order, combine=self.merge)
+        """The scalar rows, by month and day; readers merge partial rows of one hour."""
+        return Table(self.name, split=BY_DAY, order=_ORDER, combine=self._merge)
+
+    @property
+    def value_table(self) -> Table:
+        """The counted values of the lists."""
+        add = partial(add_up, counts=["occurrences"])
+        return Table(f"{self.name}_value", split=BY_DAY, order=("list", *_ORDER), combine=add)
 
-    def of(self, events: DataFrame) -> DataFrame:
+    def of(self, events: DataFrame) -> Writes:
         """Roll up ``events``. Rolling up pieces and merging them gives the same rows."""
         event = [F.col(name) for name in ("created_at", "event_id", "url_path")]
         singles = events.withColumns(
             {
                 "hour_start": floor_time("created_at", HOUR),
+                "attribute_hash": F.xxhash64(F.lit(0), *map(or_empty, self.attributes)),
                 **{name: or_empty(name) for name in self.attributes},
-                "part": F.lit(0),
                 "row_count": F.lit(1),
                 "views": is_view().cast("int"),
                 **dict(zip(_FIRST + _LAST, event + event, strict=True)),
             }
         )
-        is_heavy = Groups(singles, GRAIN, len(self.lists)).is_heavy if self.lists else None
-        if is_heavy is not None:
-            # No value tells copies of one event apart, so each task keeps what it has read.
-            part = F.when(is_heavy, F.spark_partition_id()).otherwise(0)
-            singles = singles.withColumn("part", part)
-        return self._reduce(singles, lambda name: F.collect_list(_listed(LISTS[name])))
-
-    def merge(self, partials: DataFrame) -> DataFrame:
-        """Merge rollup rows that describe the same part of a visit's hour."""
-        return self._reduce(partials, lambda name: F.flatten(F.collect_list(name)))
-
-    def whole(self, rollup: DataFrame) -> DataFrame:
-        """``rollup`` with the parts of each hour joined, for readers that need exactly one row."""
-        in_parts = groups_where(rollup.where(F.col("part") > 0), GRAIN, F.lit(True))
-        rollup = self.table.without_split(rollup).withColumn("part", F.lit(0))
-        if in_parts is None:
-            return rollup
-        return rollup.where(~in_parts).unionByName(self.merge(rollup.where(in_parts)))
-
-    def _reduce(self, rows: DataFrame, gather: Callable[[str], Column]) -> DataFrame:
-        keys, counts = (*GRAIN, *self.attributes, "part"), ("row_count", "views")
+        writes = {self.table: self._merge(singles)}
+        if self.lists:
+            values = {name: _listed(LISTS[name]) for name in self.lists}
+            listed = stack(singles, ROW, values, "list")
+            counted = listed.where("value != ''").groupBy(*ROW, "list", "value")
+            writes[self.value_table] = counted.agg(F.count("*").alias("occurrences"))
+        return writes
+
+    def is_in(self, store: Store) -> bool:
+        """Whether ``store`` holds all the tables of this rollup."""
+        return store.has(self.table) and (not self.lists or store.has(self.value_table))
+
+    def read(self, store: Store) -> Rolled:
+        """The rollup as ``store`` holds it."""
+        return Rolled(store.read(self.table), store.read(self.value_table) if self.lists else None)
+
+    def _merge(self, partials: DataFrame) -> DataFrame:
+        keys, counts = (*ROW, *self.attributes), ("row_count", "views")
         return (
-            rows.groupBy(*keys)
+            partials.groupBy(*keys)
             .agg(
                 *[F.sum(name).alias(name) for name in counts],
                 F.min(F.struct(*_FIRST)).alias("first"),
                 F.max(F.struct(*_LAST)).alias("last"),
-                *[F.sort_array(gather(name)).alias(name) for name in self.lists],
             )
-            .select(*keys, *counts, "first.*", "last.*", *self.lists)
+            .select(*keys, *counts, "first.*", "last.*")
         )
 
 
 def _listed(column: str) -> Column:
     if column == "event_name":
-        return non_empty(F.when(is_type(EventType.CUSTOM), F.col(column)))
-    return non_empty(reported_value(column) if column == "referrer_domain" else column)
+        return F.when(is_type(EventType.CUSTOM), F.col(column))
+    return reported_value(column) if column == "referrer_domain" else F.col(column)

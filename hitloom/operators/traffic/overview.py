@@ -15,6 +15,8 @@ from hitloom.plans.measures import MEASURES, VIEW_COLUMNS, measure, measure_span
 from hitloom.plans.ranking import percentage
 from hitloom.plans.reshape import stack, union_all
 
+PERIODS = ["current", "previous"]
+
 
 def website_stats(
     events: DataFrame, scope: Scope = EVERYTHING, unit: str | None = None
@@ -30,10 +32,17 @@ def compare_periods(
     report: Callable[[Scope], DataFrame], scope: Scope, comparison: Comparison = "prev"
 ) -> DataFrame:
     """Any report for its own range and for an earlier one, told apart by ``period``."""
-    periods = {"current": scope, "previous": scope.earlier(comparison)}
-    return union_all(
-        report(period).withColumn("period", F.lit(name)) for name, period in periods.items()
-    )
+    periods = zip(PERIODS, (scope, scope.earlier(comparison)), strict=True)
+    return union_all(report(period).withColumn("period", F.lit(name)) for name, period in periods)
+
+
+def with_both_periods(compared: DataFrame) -> DataFrame:
+    """From :func:`compare_periods` of counts per website: zeros for a period that has no row."""
+    counts = [name for name in compared.columns if name not in (*SITE, "period")]
+    is_own = F.col("period") == F.col("own")
+    both = compared.withColumns({"own": F.col("period"), "period": F.explode(F.lit(PERIODS))})
+    totals = [F.sum(F.when(is_own, F.col(name)).otherwise(0)).alias(name) for name in counts]
+    return both.groupBy(*SITE, "period").agg(*totals).select(*compared.columns)
 
 
 def percent_change(current: Column, previous: Column) -> Column:
@@ -84,7 +93,7 @@ def segment_stats(
     """
 
     def span(segment: Segment) -> Column:
-        seen_at = F.when(segment.condition(), F.col("created_at"))
+        seen_at = F.when(scope.condition() & segment.condition(), F.col("created_at"))
         kept = F.count(seen_at) > 0
         if segment.exclude_bounces:
             kept &= F.count_if(is_type(EventType.PAGE_VIEW)) > 1
@@ -93,7 +102,7 @@ def segment_stats(
 
     columns = {name: f"span_{index}" for index, name in enumerate(segments)}
     visits = (
-        scope.select(events)
+        scope.audience(events)
         .where(is_view())
         .groupBy(*VISIT)
         .agg(*[span(segment).alias(columns[name]) for name, segment in segments.items()])
@@ -102,7 +111,8 @@ def segment_stats(
     spans = spans.where(F.col("span").isNotNull()).select(*VISIT, "segment", "span.*")
     engaged = F.col("segment").isin([name for name, s in segments.items() if s.exclude_bounces])
     bounces = F.when(engaged, 0).otherwise(F.col("bounces"))
-    return measure_spans(spans, [*SITE, "segment"]).withColumn("bounces", bounces)
+    measured = measure_spans(spans, [*SITE, "segment"]).withColumn("bounces", bounces)
+    return _settle_bounces(measured, scope)
 
 
 def _settle_bounces(measured: DataFrame, scope: Scope) -> DataFrame:

@@ -93,6 +93,29 @@ def traffic_series(
     )
 
 
+def traffic_chart(
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = defaults.LAST_TWO_WEEKS,
+    comparison: Comparison = "prev",
+    unit: str | None = None,
+    segment: Segment | None = None,
+) -> DataFrame:
+    """Views and visitors over time beside the period before, in a unit that suits the range.
+
+    A ``unit`` that is too fine for the range is coarsened. A saved ``segment`` replaces the scope's
+    filters on the same dimensions.
+    """
+    events, unit = Tables(spark, folder).events, scope.chart_unit(unit)
+    compared = overview.compare_periods(
+        lambda period: series.filled_traffic_series(events, period, unit),
+        scope.with_segment(segment) if segment else scope,
+        comparison,
+    )
+    return compared.withColumn("unit", F.lit(unit))
+
+
 def weekly_traffic(spark: SparkSession, folder: str, *, scope: Scope = defaults.LOCAL) -> DataFrame:
     """Visitors by local weekday and hour, to show when each website is busy."""
     return series.weekly_traffic(Tables(spark, folder).events, scope)

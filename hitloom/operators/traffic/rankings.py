@@ -1,6 +1,6 @@
 """Rankings of pages, visitor attributes, campaigns and their combinations."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ from hitloom.plans.measures import (
     SPAN_COLUMNS,
     VIEW_COLUMNS,
     by_audience,
-    measure_by_visitor,
+    measure,
+    measure_spans,
     merge_spans,
     visit_spans,
 )
@@ -44,11 +45,8 @@ def page_metrics(
     """The values of each dimension with the most visitors, and their share of the listed ones."""
     group = [*SITE, "dimension"]
     keys = [*group, "value"]
-
-    def spans_of(views: DataFrame) -> DataFrame:
-        return visit_spans(_filled_values(views, VIEW_COLUMNS, dimensions), keys)
-
-    measured = measure_by_visitor(scope.select(events).where(is_view()), keys, spans_of)
+    views = scope.select(events).where(is_view())
+    measured = measure(_filled_values(views, VIEW_COLUMNS, dimensions), keys)
     ranked = top_k(measured, group, by_audience("value"), limit, offset)
     share = share_of_total("visitors", group).alias("share")
     return ranked.select(*group, "value", "rank", *MEASURES, share)
@@ -64,16 +62,14 @@ def visitor_metrics(
     """The values of each visitor attribute with the most visitors; places carry their country."""
     group = [*SITE, "dimension"]
     keys = [*group, "value", "country"]
-
-    def spans_of(views: DataFrame) -> DataFrame:
-        # Attributes rarely change within a visit, so visits are reduced before being stacked.
-        attributes = {name: reported_value(name) for name in ("country", *dimensions)}
-        visits = visit_spans(views.withColumns(attributes), [*SITE, *attributes])
-        values = stack(visits, [*SPAN_COLUMNS, "country"], {name: name for name in dimensions})
-        country = or_empty(F.when(F.col("dimension").isin(*_PLACES), F.col("country")))
-        return merge_spans(values.where("value != ''").withColumn("country", country), keys)
-
-    measured = measure_by_visitor(scope.select(events).where(is_view()), keys, spans_of)
+    # Attributes rarely change within a visit, so visits are reduced before being stacked.
+    attributes = {name: reported_value(name) for name in ("country", *dimensions)}
+    views = scope.select(events).where(is_view()).withColumns(attributes)
+    visits = visit_spans(views, [*SITE, *attributes])
+    values = stack(visits, [*SPAN_COLUMNS, "country"], {name: name for name in dimensions})
+    country = or_empty(F.when(F.col("dimension").isin(*_PLACES), F.col("country")))
+    spans = merge_spans(values.where("value != ''").withColumn("country", country), keys)
+    measured = measure_spans(spans, keys)
     ranked = top_k(measured, group, by_audience("value", "country"), limit, offset)
     return ranked.select(*group, "value", "country", "rank", *MEASURES)
 
@@ -85,30 +81,21 @@ def entry_exit_pages(
 
     Filters choose visits; they do not change which page of a visit came first or last.
     """
-
-    def visits_of(views: DataFrame) -> DataFrame:
-        return visit_spans(
-            views,
-            SITE,
-            of_first_event("url_path").alias("entry_url"),
-            of_last_event("url_path").alias("exit_url"),
-            F.bool_or(scope.condition()).alias("chosen"),
-        ).where("chosen")
-
-    return rank_visit_ends(scope.audience(events).where(is_view()), visits_of, limit, offset)
+    visits = visit_spans(
+        scope.audience(events).where(is_view()),
+        SITE,
+        of_first_event("url_path").alias("entry_url"),
+        of_last_event("url_path").alias("exit_url"),
+        F.bool_or(scope.condition()).alias("chosen"),
+    )
+    return rank_visit_ends(visits.where("chosen"), limit, offset)
 
 
-def rank_visit_ends(
-    rows: DataFrame, visits_of: Callable[[DataFrame], DataFrame], limit: int, offset: int = 0
-) -> DataFrame:
-    """Rank the ``entry_url`` and ``exit_url`` of the visit spans that ``visits_of`` makes."""
+def rank_visit_ends(visits: DataFrame, limit: int, offset: int = 0) -> DataFrame:
+    """Rank the ``entry_url`` and ``exit_url`` of visit spans."""
     group, sides = [*SITE, "side"], {"entry": "entry_url", "exit": "exit_url"}
-
-    def spans_of(part: DataFrame) -> DataFrame:
-        spans = stack(visits_of(part), SPAN_COLUMNS, sides, "side", "url_path")
-        return spans.where(F.col("url_path") != "")
-
-    measured = measure_by_visitor(rows, [*group, "url_path"], spans_of)
+    spans = stack(visits, SPAN_COLUMNS, sides, "side", "url_path")
+    measured = measure_spans(spans.where(F.col("url_path") != ""), [*group, "url_path"])
     ranked = top_k(measured, group, by_audience("url_path"), limit, offset)
     return ranked.select(*group, "url_path", "rank", *MEASURES)
 
@@ -120,7 +107,7 @@ def breakdown(
     page_views = scope.select(events).where(is_type(EventType.PAGE_VIEW))
     cells = page_views.withColumns({name: or_empty(stored_value(name)) for name in dimensions})
     keys = [*SITE, *dimensions]
-    measured = measure_by_visitor(cells, keys, lambda rows: visit_spans(rows, keys))
+    measured = measure(cells, keys)
     ranked = top_k(measured, SITE, [F.desc("visitors"), F.desc("pageviews"), *dimensions], limit)
     return ranked.select(*keys, "rank", *MEASURES)
 

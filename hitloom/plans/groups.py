@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from hitloom.plans.chains import fold_anchors, link_anchors
 from hitloom.plans.scans import range_scan, window_scan
+from hitloom.session import materialize
 
 MAX_GROUP_ROWS = "spark.hitloom.maxGroupRows"
 """The session setting for the most rows of one group that a single task may be given."""
 
 _DEFAULT_MAX_GROUP_ROWS = 1_000_000
-_MAX_LISTED_GROUPS = 20_000
 
 
 class Walk(NamedTuple):
@@ -27,43 +27,26 @@ IN_ONE_TASK = Walk(window_scan, fold_anchors)
 ACROSS_TASKS = Walk(range_scan, link_anchors)
 
 
-def groups_where(rows: DataFrame, keys: Sequence[str], condition: Column) -> Column | None:
-    """Find the groups that meet an aggregate ``condition`` now, and return a test for their rows.
-
-    None means that there is no such group. The test compares hashes, and it is simply true if the
-    groups are too many to list. So it may let other groups pass too, but always as a whole.
-    """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    found = (
-        rows.groupBy(F.expr(key_hash).alias("key_hash"))
-        .agg(condition.alias("met"))
-        .where("met")
-        .limit(_MAX_LISTED_GROUPS + 1)
-        .collect()
-    )
-    if len(found) > _MAX_LISTED_GROUPS:
-        return F.lit(True)
-    hashes = ", ".join(f"{group.key_hash}L" for group in found)
-    return F.expr(f"{key_hash} IN ({hashes})") if found else None
-
-
 class Groups:
     """The groups of a table, sorted into light and heavy by one pre-aggregated count.
 
     The sorting decides only how a group is processed and never what comes out, because plans for
-    heavy groups are right for any group. ``is_heavy`` tests a row, and is None if no group is.
+    heavy groups are right for any group. Groups are told apart by a hash of their keys.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], weight: Column | float = 1) -> None:
         """Count ``rows`` per key now, with each row standing for ``weight`` rows of work."""
         limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
         self._keys = tuple(keys)
-        self.is_heavy = groups_where(rows, keys, F.sum(F.lit(weight)) > limit)
+        grouped = rows.groupBy(F.xxhash64(*keys).alias("_heavy"))
+        work = grouped.agg(F.sum(F.lit(weight)).alias("work"))
+        heavy = materialize(work.where(F.col("work") > limit).drop("work"))
+        self._heavy = None if heavy.isEmpty() else heavy
 
     @property
     def walk(self) -> Walk:
         """The cheapest walk that suits all of these groups, and any finer ones."""
-        return IN_ONE_TASK if self.is_heavy is None else ACROSS_TASKS
+        return IN_ONE_TASK if self._heavy is None else ACROSS_TASKS
 
     def apply(self, rows: DataFrame, job: Callable[[DataFrame, Walk], DataFrame]) -> DataFrame:
         """Run ``job`` on the light and on the heavy groups of ``rows``, each with its own walk.
@@ -71,7 +54,9 @@ class Groups:
         Light groups are brought together first, so all of the job's steps share that one shuffle.
         Heavy groups stay spread over the cluster.
         """
-        if self.is_heavy is None:
+        if self._heavy is None:
             return job(rows.repartition(*self._keys), IN_ONE_TASK)
-        light = job(rows.where(~self.is_heavy).repartition(*self._keys), IN_ONE_TASK)
-        return light.unionByName(job(rows.where(self.is_heavy), ACROSS_TASKS))
+        is_heavy = F.xxhash64(*self._keys) == F.col("_heavy")
+        light, heavy = (rows.join(self._heavy, is_heavy, how) for how in ("left_anti", "left_semi"))
+        together = job(light.repartition(*self._keys), IN_ONE_TASK)
+        return together.unionByName(job(heavy, ACROSS_TASKS))

@@ -1,6 +1,6 @@
 """Keeping tables current from streams.
 
 The jobs in ``counts``, ``visits`` and ``loading`` are exact however late a row comes, because their
-state lives in tables that are split by date. ``live`` has the watermarked forms, which answer
-sooner and keep little state but drop rows that come too late.
+state lives in tables that are split by date. A batch scans the dates that it touches, and shuffles
+only the stored rows that share a key with it.
 """

@@ -38,7 +38,7 @@ def rollup_job(rollup: Rollup) -> StreamJob:
     listed = [LISTS[name] for name in rollup.lists]
     always = (*VISIT, *EVENT_ORDER, "event_type", "url_path", "hostname")
     columns = tuple(dict.fromkeys((*always, *rollup.attributes, *listed)))
-    return StreamJob(rollup.name, columns, lambda batch, _: {rollup.table: rollup.of(batch)})
+    return StreamJob(rollup.name, columns, lambda batch, _: rollup.of(batch))
 
 
 def _minute_changes(batch: DataFrame, store: Store) -> Writes:

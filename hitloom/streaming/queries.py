@@ -1,4 +1,8 @@
-"""Ready-made streaming jobs, backfilled from a folder of tables into an ``output`` folder."""
+"""Ready-made streaming jobs that catch up with a table of a folder and then stop.
+
+Progress is saved in ``output``, so calling a job again, on a schedule or after a failure, takes up
+only the files that it has not finished. ``source`` names another folder in which the files arrive.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,71 +10,88 @@ from pyspark.sql import functions as F
 from hitloom.functions.events import is_view
 from hitloom.functions.times import local_date
 from hitloom.model import SITE
+from hitloom.operators.ingest.loading import FED_TABLES
 from hitloom.operators.ingest.queries import DEMO_SECRET, ingest_setup
 from hitloom.operators.maintenance.rollups import ENDS, GRAIN, Rollup
 from hitloom.sources import schemas
+from hitloom.sources.files import Folder
 from hitloom.sources.schemas import Table
 from hitloom.sources.store import Store
 from hitloom.sources.tables import Tables
 from hitloom.streaming import counts, loading, visits
-from hitloom.streaming.backfill import backfill
+from hitloom.streaming.jobs import StreamJob
+from hitloom.streaming.sources import file_stream, files_of
 
 PATH_ROLLUP = Rollup("hourly_path_rollup", attributes=(), lists=("url_paths",))
 
 
 def stream_hourly_rollup(
-    spark: SparkSession, folder: str, *, output: str | None = None, rollup: Rollup = PATH_ROLLUP
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    source: str | None = None,
+    rollup: Rollup = PATH_ROLLUP,
 ) -> DataFrame:
     """The hourly per-visit rollup, kept current as events arrive; late ones join their own hour."""
-    store = backfill(counts.rollup_job(rollup), Tables(spark, folder).events, output)
+    store = _catch_up(counts.rollup_job(rollup), schemas.EVENTS, spark, folder, output, source)
     columns = (*GRAIN, *rollup.attributes, "row_count", "views", *ENDS, *rollup.lists)
-    return rollup.whole(store.read(rollup.table)).select(*columns)
+    return rollup.read(store).with_lists(rollup.lists).select(*columns)
 
 
 def stream_realtime_series(
-    spark: SparkSession, folder: str, *, output: str | None = None
+    spark: SparkSession, folder: str, *, output: str | None = None, source: str | None = None
 ) -> DataFrame:
     """Views and visitors per minute, kept current for every website's live chart."""
-    store = backfill(counts.MINUTE_JOB, Tables(spark, folder).events, output)
+    store = _catch_up(counts.MINUTE_JOB, schemas.EVENTS, spark, folder, output, source)
     return _rows(store, counts.MINUTE_SERIES)
 
 
 def stream_active_visitors(
-    spark: SparkSession, folder: str, *, output: str | None = None
+    spark: SparkSession, folder: str, *, output: str | None = None, source: str | None = None
 ) -> DataFrame:
     """The visitors active in the last five minutes, kept current minute by minute."""
-    store = backfill(counts.ACTIVE_JOB, Tables(spark, folder).events, output)
+    store = _catch_up(counts.ACTIVE_JOB, schemas.EVENTS, spark, folder, output, source)
     return _rows(store, counts.ACTIVE_SERIES)
 
 
-def stream_gap_visits(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def stream_gap_visits(
+    spark: SparkSession, folder: str, *, output: str | None = None, source: str | None = None
+) -> DataFrame:
     """Visits formed continuously, each ended by a pause of over 30 minutes."""
-    store = backfill(visits.GAP_JOB, Tables(spark, folder).events, output)
+    store = _catch_up(visits.GAP_JOB, schemas.EVENTS, spark, folder, output, source)
     return _rows(store, visits.GAP_VISITS)
 
 
 def stream_token_visits(
-    spark: SparkSession, folder: str, *, output: str | None = None
+    spark: SparkSession, folder: str, *, output: str | None = None, source: str | None = None
 ) -> DataFrame:
     """Visits assigned continuously by the live 30-minute token rule."""
-    store = backfill(visits.TOKEN_JOB, Tables(spark, folder).events, output)
+    store = _catch_up(visits.TOKEN_JOB, schemas.EVENTS, spark, folder, output, source)
     return _rows(store, visits.TOKEN_VISITS)
 
 
 def stream_session_properties(
-    spark: SparkSession, folder: str, *, output: str | None = None
+    spark: SparkSession, folder: str, *, output: str | None = None, source: str | None = None
 ) -> DataFrame:
     """Every visitor's latest property values, kept current from a stream of writes."""
-    store = backfill(loading.PROPERTY_JOB, Tables(spark, folder).session_data, output)
+    store = _catch_up(loading.PROPERTY_JOB, schemas.SESSION_DATA, spark, folder, output, source)
     return store.read(schemas.CURRENT_SESSION_DATA).select(*schemas.CURRENT_PROPERTY_COLUMNS)
 
 
 def stream_ingest_hits(
-    spark: SparkSession, folder: str, *, output: str | None = None, secret: str = DEMO_SECRET
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    source: str | None = None,
+    secret: str = DEMO_SECRET,
 ) -> DataFrame:
     """Ingest hits continuously and exactly once, then count the written rows per UTC date."""
-    tables = Tables(spark, folder)
-    store = backfill(loading.ingest_job(ingest_setup(tables, secret)), tables.raw_hits, output)
+    job = loading.ingest_job(ingest_setup(Tables(spark, folder), secret))
+    store = Store(spark, output)
+    store.adopt(*FED_TABLES)
+    store = _catch_up(job, schemas.RAW_HITS, spark, folder, store.folder.root, source)
     day = (*SITE, local_date("created_at").alias("event_date"))
     totals = store.read(schemas.EVENTS).groupBy(*day).agg(
         F.count("*").alias("events"),
@@ -83,5 +104,26 @@ def stream_ingest_hits(
     return totals.fillna(0)
 
 
+def _catch_up(
+    job: StreamJob,
+    table: Table,
+    spark: SparkSession,
+    folder: str,
+    output: str | None,
+    source: str | None,
+) -> Store:
+    """Run ``job`` over the files that it has not seen yet, and return its tables."""
+    root = Store(spark, output).folder.root
+    followed = Folder(spark, f"{root}/_followed/{job.name}")
+    if files := source or files_of(table, Store(spark, folder), followed):
+        job.start(file_stream(spark, table, files), root).awaitTermination()
+    store = Store(spark, root)
+    if store.last_batch(job.name) < 0:
+        # No file has come yet, but readers can already find the tables.
+        nothing = spark.read.schema(table.schema).parquet().select(*job.columns)
+        store.commit(append=job.changes(nothing, store))
+    return store
+
+
 def _rows(store: Store, table: Table) -> DataFrame:
     return table.without_split(store.read(table))

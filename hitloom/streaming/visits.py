@@ -14,7 +14,6 @@ from hitloom.functions.events import is_view
 from hitloom.functions.times import days_around
 from hitloom.model import EVENT_ORDER, SESSION
 from hitloom.operators.visitors.visits import merge_gap_visits, token_visits
-from hitloom.plans.joins import keep_matching
 from hitloom.plans.ranking import drop_copies
 from hitloom.plans.reshape import add_up
 from hitloom.session import materialize
@@ -100,7 +99,7 @@ def _token_changes(batch: DataFrame, store: Store) -> Writes:
 
 def _stored(table: Table, dates: Dates, batch: DataFrame, store: Store) -> DataFrame:
     """The rows that ``table`` has on those dates for the visitors in ``batch``."""
-    return keep_matching(table.without_split(store.read(table, dates)), batch, SESSION)
+    return table.without_split(store.read_near(table, dates, batch, SESSION))
 
 
 GAP_JOB = StreamJob(GAP_VISITS.name, (*SESSION, *EVENT_ORDER, "event_type"), _gap_changes)

@@ -9,14 +9,14 @@ from decimal import Decimal
 
 import pytest
 
+from hitloom.model import CAMPAIGN_COLUMNS
 from hitloom.operators.events.metrics import event_series
 from hitloom.operators.maintenance import from_rollup, purges, queries
-from hitloom.operators.maintenance.rollups import Rollup
+from hitloom.operators.maintenance.rollups import Rolled, Rollup
 from hitloom.operators.scope import EVERYTHING, Filter, Scope, Segment
 from hitloom.operators.traffic.rankings import entry_exit_pages
 from hitloom.operators.traffic.series import weekly_traffic
 from hitloom.operators.visitors.profiles import visitor_profiles
-from hitloom.plans.groups import MAX_GROUP_ROWS
 from hitloom.sources import schemas, sinks
 from hitloom.sources.schemas import EVENTS, SESSIONS
 from hitloom.sources.store import Store
@@ -29,7 +29,6 @@ from tests.support import (
     frame,
     read_table,
     records,
-    settings,
     values,
     write_table,
 )
@@ -43,9 +42,9 @@ MARCH_ON_MOBILE = Scope.for_dates(date(2026, 3, 1), date(2026, 3, 31), "Europe/B
 def rollup(spark, sample):
     """A stored rollup of the sample events, delivered in two parts that share most hours."""
     events, store, rollup = Tables(spark, sample).events, Store(spark), Rollup()
-    store.commit(replace={rollup.table: rollup.of(events.where("event_id < '8'"))})
-    store.commit(merge={rollup.table: rollup.of(events.where("event_id >= '8'"))})
-    return store.read(rollup.table)
+    store.commit(replace=rollup.of(events.where("event_id < '8'")))
+    store.commit(merge=rollup.of(events.where("event_id >= '8'")))
+    return rollup.read(store)
 
 
 def stored(spark, folder, table):
@@ -53,20 +52,52 @@ def stored(spark, folder, table):
 
 
 def test_merged_rollups_equal_the_rollup_of_the_whole(spark, sample, rollup):
-    assert_same_rows(rollup.drop("event_month"), Rollup().of(Tables(spark, sample).events))
-
-
-def test_a_runaway_visit_is_stored_in_parts_that_join_again(spark):
+    whole = Rollup().of(Tables(spark, sample).events).values()
+    for merged, at_once in zip(rollup, whole, strict=True):
+        assert_same_rows(merged.drop("event_date"), at_once)
+
+
+def test_every_list_counts_the_values_of_its_column(sample, rollup):
+    columns = {"url_queries": "url_query"} | {
+        f"{name}s": name for name in ("url_path", "page_title", "tag", *CAMPAIGN_COLUMNS)
+    }
+    expected = Counter(
+        (name, row["visit_id"], row[column])
+        for row in read_table(sample, EVENTS)
+        for name, column in columns.items()
+        if row[column]
+    )
+    found = Counter()
+    for row in records(rollup.values.where(rollup.values.list.isin(*columns))):
+        found[row["list"], row["visit_id"], row["value"]] += row["occurrences"]
+    assert found == expected
+
+
+@pytest.mark.usefixtures("any_group_size")
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_a_runaway_visit_is_stored_alike_for_any_partitioning(spark, partitions):
     rows = [event("10:00")] * 60 + [event("10:01", path="/last"), event("10:00", "calm")]
-    events, rollup = frame(spark, EVENTS, rows).repartition(4), Rollup(lists=("url_paths",))
-    with settings(spark, {MAX_GROUP_ROWS: 20}):
-        in_parts = rollup.of(events)
-    assert max(map(len, values(in_parts, "url_paths"))) <= 20
-    assert_same_rows(rollup.whole(in_parts), rollup.of(events))
-    ranked = from_rollup.rankings_from_rollup(in_parts, rollup.lists)
+    events, rollup = frame(spark, EVENTS, rows).repartition(partitions), Rollup()
+    rolled = Rolled(*rollup.of(events).values())
+    assert values(rolled.hours, "session_id", "views") == [("a", 61), ("calm", 1)]
+    assert values(rolled.values, "value", "occurrences") == [("/", 1), ("/", 60), ("/last", 1)]
+    assert values(rolled.with_lists(["url_paths"]), "url_paths") == [["/"], ["/"] * 60 + ["/last"]]
+    ranked = from_rollup.rankings_from_rollup(rolled, ["url_paths"])
     assert values(ranked, "value", "visitors", "occurrences") == [("/", 2, 61), ("/last", 1, 1)]
 
 
+def test_a_merge_rewrites_one_day_and_reports_need_no_events(spark, tmp_path):
+    store, rollup = Store(spark, str(tmp_path)), Rollup()
+    days = [event("2026-03-01 10:00"), event("2026-03-02 10:00")]
+    store.commit(replace=rollup.of(frame(spark, EVENTS, days)))
+    store.commit(merge=rollup.of(frame(spark, EVENTS, days[1:])))
+    (rewritten,) = store.superseded(rollup.table)
+    assert rewritten.endswith("/event_month=2026-03-01/event_date=2026-03-02")
+    daily = queries.stats_from_rollup(spark, str(tmp_path / "no events"), output=str(tmp_path))
+    assert values(daily, "pageviews") == [1, 2]
+    assert values(queries.rankings_from_rollup(spark, str(tmp_path)), "occurrences") == [3]
+
+
 @pytest.mark.parametrize(
     ("on_rollup", "on_events"),
     [
@@ -78,7 +109,8 @@ def test_a_runaway_visit_is_stored_in_parts_that_join_again(spark):
 )
 def test_the_rollup_answers_like_raw_events(spark, sample, rollup, on_rollup, on_events):
     expected = on_events(Tables(spark, sample).events, MARCH_ON_MOBILE)
-    assert_same_rows(on_rollup(rollup, MARCH_ON_MOBILE), expected)
+    given = rollup if on_events is event_series else rollup.hours
+    assert_same_rows(on_rollup(given, MARCH_ON_MOBILE), expected)
 
 
 @pytest.mark.parametrize(
@@ -94,7 +126,7 @@ def test_the_rollup_answers_like_raw_events(spark, sample, rollup, on_rollup, on
 )
 def test_the_rollup_refuses_what_would_cut_through_an_hour(rollup, scope):
     with pytest.raises(ValueError):
-        from_rollup.traffic_from_rollup(rollup, scope=scope)
+        from_rollup.traffic_from_rollup(rollup.hours, scope=scope)
 
 
 def test_the_campaign_backfill_touches_only_empty_rows_and_only_once(spark, tmp_path):

@@ -3,6 +3,7 @@
 import random
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from unittest.mock import Mock
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from hitloom.catalog import sql_statement
 from hitloom.sources.schemas import EVENTS
 from hitloom.sources.store import Store
-from hitloom.streaming import counts, live, visits
+from hitloom.streaming import counts, queries, visits
 from hitloom.streaming.jobs import StreamJob
 from hitloom.streaming.queries import PATH_ROLLUP
 from tests.support import (
@@ -64,7 +65,11 @@ def test_late_and_repeated_events_across_restarts(spark, tmp_path, name):
         eager.start(read_stream(spark, tmp_path / "inbox"), root).awaitTermination()
     write_table(tmp_path, EVENTS, [row for rows in deliveries for row in rows])
     expected = open_tables(str(tmp_path)).sql(sql_statement(name)).to_arrow_table()
-    assert_same_rows(Store(spark, root).read(table).select(*expected.column_names), expected)
+    store = Store(spark, root)
+    found = store.read(table)
+    if table.name == PATH_ROLLUP.name:
+        found = PATH_ROLLUP.read(store).with_lists(PATH_ROLLUP.lists)
+    assert_same_rows(found.select(*expected.column_names), expected)
 
 
 def test_a_batch_that_was_published_before_a_crash_is_skipped(spark, tmp_path, monkeypatch):
@@ -95,33 +100,37 @@ def test_a_stream_whose_progress_is_lost_does_not_start(spark, tmp_path):
         counts.MINUTE_JOB.start(read_stream(spark, tmp_path / "inbox"), str(tmp_path))
 
 
-@pytest.mark.parametrize(
-    ("aggregate", "name"),
-    [
-        (live.minute_series, "stream_realtime_series"),
-        (live.active_visitors, "stream_active_visitors"),
-        (live.gap_visits, "stream_gap_visits"),
-    ],
-)
-def test_live_aggregates_survive_a_future_clock_and_drop_late_rows(
-    spark, tmp_path, aggregate, name
-):
-    first = [event("10:00:30"), event("10:00:40", "b")]
-    second = [event("10:00:30"), event("09:58", "b"), event("10:30:30"), event("11:01")]
-    deliveries = [
-        [*first, event("2200-01-01 00:00")], second, [event("23:00")], [event("10:01", "c")]
-    ]
-    inbox, sink = tmp_path / "inbox", str(tmp_path / "sink")
-    inbox.mkdir()
-    writer = aggregate(read_stream(spark, inbox)).writeStream
-    query = writer.start(sink, "parquet", checkpointLocation=str(tmp_path / "progress"))
-    try:
-        for number, rows in enumerate(deliveries):
-            write_table(tmp_path, EVENTS, rows, name="draft")
-            (tmp_path / "draft.parquet").rename(inbox / f"{number}.parquet")
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    write_table(tmp_path, EVENTS, first + second)
+@pytest.mark.parametrize("name", ["stream_realtime_series", "stream_gap_visits"])
+def test_a_query_that_failed_in_a_later_batch_resumes(spark, tmp_path, monkeypatch, name):
+    deliveries, apply, applied = disorderly_deliveries(), StreamJob.apply, []
+    for number, rows in enumerate(deliveries):
+        write_table(tmp_path / "in" / EVENTS.plain_name, EVENTS, rows, name=str(number))
+
+    def fail_once(job, batch, number, root):
+        applied.append(number)
+        if applied == [0, 1]:
+            raise OSError("made to fail")
+        apply(job, batch, number, root)
+
+    monkeypatch.setattr(StreamJob, "apply", fail_once)
+    run = partial(getattr(queries, name), spark, str(tmp_path / "in"), output=str(tmp_path / "out"))
+    with pytest.raises(StreamingQueryException):
+        run()
+    write_table(tmp_path, EVENTS, [row for rows in deliveries for row in rows])
     expected = open_tables(str(tmp_path)).sql(sql_statement(name)).to_arrow_table()
-    assert_same_rows(spark.read.parquet(sink), expected)
+    for _ in range(2):
+        assert_same_rows(run(), expected)
+    assert applied == [0, 1, 1, 2]
+
+
+def test_a_stored_table_is_followed_until_it_is_rewritten(spark, tmp_path):
+    store, one = Store(spark, str(tmp_path / "in")), frame(spark, EVENTS, [event("10:00")])
+    run = partial(queries.stream_realtime_series, spark, store.folder.root, output=str(tmp_path))
+    store.commit(append={EVENTS: one.limit(0)})
+    assert values(run(), "views") == []
+    for views in (1, 2):
+        store.commit(append={EVENTS: one})
+        assert values(run(), "views", "visitors") == [(views, 1)]
+    store.compact(EVENTS)
+    with pytest.raises(ValueError, match="rewritten"):
+        run()
