@@ -47,7 +47,8 @@ def restore(elements: DataFrame, walk: Walk) -> DataFrame:
         *RECORDING, F.struct(*STORED_ORDER).alias("place"), "fragment.*"
     )
     columns = (*RECORDING, *STORED_ORDER, "event", "fragments")
-    return whole.select(*columns).unionByName(_join(_group(pieces, walk)).select(*columns))
+    restored = _join(_group(pieces.drop("value"), walk), pieces, walk)
+    return whole.select(*columns).unionByName(restored.select(*columns))
 
 
 def _group(pieces: DataFrame, walk: Walk) -> DataFrame:
@@ -74,21 +75,30 @@ def _group(pieces: DataFrame, walk: Walk) -> DataFrame:
         all_again=Running("max", F.coalesce("comes_again", F.lit(_NEVER)), BEFORE),
         all_first=Running("max", "comes_first", WHOLE),
     ).withColumn("reach", F.greatest("all_again", "all_first"))
-    return walk.anchors(reaching.select(*_RUN, "tick", "reach", "place", "index", "value"), _RUN)
+    return walk.anchors(reaching.select(*_RUN, "tick", "reach", "place", "index"), _RUN)
 
 
-def _join(grouped: DataFrame) -> DataFrame:
-    """The event of each complete group. Of a repeated index, the first value counts."""
+def _join(grouped: DataFrame, pieces: DataFrame, walk: Walk) -> DataFrame:
+    """The event of each complete group. Of a repeated index, the first value counts.
+
+    Texts are fetched from ``pieces`` only once a group is known to be complete.
+    """
+    group = [*_RUN, "anchor"]
+    firsts = grouped.groupBy(*group, "index").agg(
+        F.min("place").alias("place"), F.max("place").alias("last")
+    )
+    counted = walk.scan(
+        firsts,
+        group,
+        ["index"],
+        fragments=count_of(frame=WHOLE),
+        closed_at=Running("max", "last", WHOLE),
+    )
     values = F.sort_array(F.collect_list(F.struct("index", "value")))["value"]
     joined = (
-        grouped.groupBy(*_RUN, "anchor", "index")
-        .agg(F.min_by("value", "tick").alias("value"), F.max("place").alias("place"))
-        .groupBy(*_RUN, "anchor")
-        .agg(
-            F.array_join(values, "").alias("event"),
-            F.count("*").cast("int").alias("fragments"),
-            F.max("place").alias("place"),
-        )
-        .where(F.col("fragments") == F.col("total"))
+        counted.where(F.col("fragments") == F.col("total"))
+        .join(pieces.select(*RECORDING, "place", "value"), [*RECORDING, "place"])
+        .groupBy(*group, F.col("fragments").cast("int").alias("fragments"), "closed_at")
+        .agg(F.array_join(values, "").alias("event"))
     )
-    return joined.where(parse_strict("event").isNotNull()).select("*", "place.*")
+    return joined.where(parse_strict("event").isNotNull()).select("*", "closed_at.*")

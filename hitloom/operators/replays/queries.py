@@ -3,9 +3,12 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hitloom.model import SITE
 from hitloom.operators.replays import fragments, listing, quality, timelines
 from hitloom.operators.scope import EVERYTHING, Scope
+from hitloom.plans.ranking import Pages, paginate
 from hitloom.session import materialize
 from hitloom.sources.store import Store
 from hitloom.sources.tables import Tables
@@ -18,10 +21,13 @@ def replay_list(
     scope: Scope = EVERYTHING,
     min_duration: timedelta = timedelta(seconds=5),
     search: str | None = None,
+    pages: Pages | None = None,
 ) -> DataFrame:
     """The recorded visits worth watching, with size, playing time and visitor attributes."""
     tables = Tables(spark, folder)
-    return listing.recorded_visits(tables.replays, tables.events, scope, min_duration, search)
+    listed = listing.recorded_visits(tables.replays, tables.events, scope, min_duration, search)
+    newest_first = [F.desc("last_chunk_at"), "visit_id", "session_id"]
+    return paginate(listed, SITE, newest_first, pages) if pages else listed
 
 
 def replay_timeline(spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING) -> DataFrame:

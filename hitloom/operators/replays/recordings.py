@@ -15,8 +15,9 @@ STORED_ORDER = ("chunk_index", "created_at", "replay_id", "event_index")
 
 # The type of an event that carries one piece of a large event's JSON text.
 FRAGMENT_TYPE = "event-fragment"
-# Parsing a recorded event is as much work as sorting several plain rows.
+# A recorded event is as much work as sorting several plain rows, plus its size in such rows.
 _EVENT_WEIGHT = 5.0
+_ROW_BYTES = 200
 
 
 class RecordedType(IntEnum):
@@ -36,7 +37,9 @@ def for_each_recording(chunks: DataFrame, job: Callable[[DataFrame, Walk], DataF
         distinct = drop_copies(part, *RECORDING, "replay_id")
         return distinct.select(*RECORDING, *STORED_ORDER[:-1], elements)
 
-    recordings = Groups(chunks, RECORDING, F.greatest("event_count", F.lit(1)) * _EVENT_WEIGHT)
+    size = F.octet_length(F.array_join("events", ""))
+    weight = F.greatest(F.size("events") * _EVENT_WEIGHT + size / _ROW_BYTES, F.lit(1))
+    recordings = Groups(chunks, RECORDING, weight)
     return recordings.apply(chunks, lambda part, walk: job(unpack(part), walk))
 
 

@@ -17,25 +17,49 @@ from hitloom.plans.joins import attach
 from hitloom.plans.scans import WHOLE, Running, range_scan
 from hitloom.session import materialize
 
+_PAGE_ROWS = 128
+
 
 def fold_anchors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Find the anchors by going through each group in order; for groups that fit in a task."""
+    """Find the anchors by going through each group in order; for groups that fit in a task.
+
+    A fold copies its state at every step, so the state must stay small. One pass finds only the
+    anchor in force at the start of each page of rows, and a second lists the anchors page by page.
+    """
     others = [name for name in rows.columns if name not in (*keys, "tick", "reach")]
     members, starts = F.col("members"), F.col("starts")
 
-    def extend(found: Column, index: Column) -> Column:
-        expired = members[index]["tick"] > members[F.element_at(found, -1)]["reach"]
-        return F.when(expired, F.array_append(found, index)).otherwise(found)
+    def has_expired(anchor: Column, index: Column) -> Column:
+        return members[index]["tick"] > members[anchor]["reach"]
+
+    def page(first: Column) -> Column:
+        return F.sequence(first, F.least(first + _PAGE_ROWS, F.size(members)) - 1)
+
+    def carry(entries: Column, first: Column) -> Column:
+        def advance(anchor: Column, index: Column) -> Column:
+            return F.when(has_expired(anchor, index), index).otherwise(anchor)
+
+        return F.array_append(entries, F.aggregate(page(first), F.element_at(entries, -1), advance))
+
+    def new_anchors(first: Column, entry: Column) -> Column:
+        def extend(found: Column, index: Column) -> Column:
+            expired = has_expired(F.element_at(found, -1), index)
+            return F.when(expired, F.array_append(found, index)).otherwise(found)
+
+        found = F.array_remove(F.aggregate(page(first), F.array(entry), extend), entry)
+        return F.when(first.isNotNull(), found).otherwise(F.array())
 
     def stretch(start: Column, number: Column) -> Column:
         end = F.coalesce(F.get(starts, number + 1), F.size(members))
-        return F.slice(members, start + 1, end - start)
+        # ``slice`` would copy all the members for each stretch.
+        return F.transform(F.sequence(start, end - 1), lambda index: members[index])
 
-    indexes = F.sequence(F.lit(0), F.size(members) - 1)
+    pages = F.sequence(F.lit(0), F.size(members) - 1, F.lit(_PAGE_ROWS))
+    later = F.flatten(F.zip_with(pages, F.aggregate(pages, F.lit([0]), carry), new_anchors))
     return (
         rows.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("tick", "reach", *others))).alias("members"))
-        .withColumn("starts", F.aggregate(indexes, F.lit([0]), extend))
+        .withColumn("starts", F.array_prepend(later, 0))
         .select(*keys, F.explode(F.transform(starts, stretch)).alias("members"))
         .withColumn("anchor", members[0]["tick"])
         .select(*keys, "anchor", F.inline(members))
