@@ -7,9 +7,8 @@ from hitloom.functions.ids import unit_draw
 from hitloom.model import EVENT_ORDER, SITE, VISIT
 from hitloom.operators.outage.definition import BORDERS, Outage
 from hitloom.operators.outage.seasonality import hourly_calendar, lost_hours
-from hitloom.plans.draws import rank_by_draw
-from hitloom.plans.joins import attach
-from hitloom.session import materialize, materialize_all
+from hitloom.plans.draws import likely_draws, rank_by_draw
+from hitloom.session import materialize_all
 
 LOST_HOUR = ("website_id", "hour_start")
 SLOT = (*LOST_HOUR, "slot")
@@ -55,18 +54,19 @@ def fill_slots(hours: DataFrame, visits: DataFrame) -> DataFrame:
     bands = visits.groupBy(*day_type).agg(F.collect_set("band").alias("bands"))
     distances = F.transform("bands", lambda band: F.array(F.abs(band - F.col("band")), band))
     sourced = hours.join(bands, day_type).withColumn("band", F.array_min(distances)[1])
-    sourced = materialize(sourced.drop("bands"))
 
     size, target = F.col("size"), F.col("target_events")
     chance = unit_draw("slot", "day", "hour_of_day", "visit_id")
-    candidates = attach(visits.drop("day", "session_id"), sourced, [*day_type, "band"])
-    drawn = rank_by_draw(
-        candidates.withColumn("draw", F.pow(chance, 1 / F.pow(size, _SIZE_BIAS))),
-        LOST_HOUR,
-        ties=["visit_id"],
-        weight=size,
+    candidates = likely_draws(
+        visits.drop("day", "session_id"),
+        sourced.drop("bands"),
+        on=[*day_type, "band"],
+        keys=LOST_HOUR,
+        draw=F.pow(chance, 1 / F.pow(size, _SIZE_BIAS)),
         quota="target_events",
+        weight=size,
     )
+    drawn = rank_by_draw(candidates, LOST_HOUR, ["visit_id"], size, "target_events")
     return drawn.withColumns(
         {"slot": F.col("rank").cast("int"), "keep_events": F.least(size, target - F.col("before"))}
     ).drop("rank", "before", "draw", "band")

@@ -7,7 +7,7 @@ from hitloom.functions.ids import derived_id, unit_draw
 from hitloom.functions.times import local_date
 from hitloom.model import SESSION, SITE
 from hitloom.operators.outage.definition import Outage
-from hitloom.plans.draws import rank_by_draw
+from hitloom.plans.draws import likely_draws, rank_by_draw
 from hitloom.plans.joins import attach
 from hitloom.session import materialize, materialize_all
 
@@ -89,13 +89,16 @@ def _returners(visitor_days: DataFrame, days: DataFrame, outage: Outage) -> Data
     )
     # This orders like the usual key, u to the power 1 / rate, but does not crowd towards zero.
     waiting = -F.ln(unit_draw("return", "day", "session_id"))
-    candidates = attach(regulars, days.where(F.col("returning") > 0), SITE)
-    drawn = rank_by_draw(
-        candidates.withColumn("draw", F.zeroifnull(rate / (rate + waiting))),
-        _DAY,
-        ties=["session_id"],
+    candidates = likely_draws(
+        materialize(regulars),
+        days.where(F.col("returning") > 0),
+        on=SITE,
+        keys=_DAY,
+        draw=F.zeroifnull(rate / (rate + waiting)),
         quota="returning",
+        density=rate,
     )
+    drawn = rank_by_draw(candidates, _DAY, ties=["session_id"], quota="returning")
     return drawn.select(*_DAY, F.col("rank").alias("seat"), "session_id", rate)
 
 

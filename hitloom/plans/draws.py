@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitloom.plans.reshape import union_all
 from hitloom.plans.scans import Running, count_of, window_scan
 from hitloom.session import materialize, shuffle_partitions
 
+_SPARE_ROWS = 40
+_WIDENING = 8
+
 
 def rank_by_draw(
     rows: DataFrame,
@@ -42,11 +46,8 @@ def rank_by_draw(
         (F.col("_weight_through") - F.col("_weight")).alias("before"),
     )
     wanted = F.col("before") < F.col(quota) if quota else F.lit(True)
-    if quota:
-        # Once stored, the few wanted blocks have a known size and can filter before any shuffle.
-        offsets = materialize(offsets.where(wanted))
     scanned = window_scan(
-        rows.join(offsets, block),
+        rows.join(offsets.where(wanted), block),
         block,
         [F.desc("draw"), *ties],
         _rows_through=count_of(),
@@ -59,3 +60,40 @@ def rank_by_draw(
         }
     )
     return ranked.where(wanted).drop("_block", "_weight", "_rows_through", "_weight_through")
+
+
+def likely_draws(
+    pool: DataFrame,
+    groups: DataFrame,
+    on: Sequence[str],
+    keys: Sequence[str],
+    draw: Column,
+    quota: str,
+    weight: Column | int = 1,
+    density: Column | int = 1,
+) -> DataFrame:
+    """Each group with those of its candidates from ``pool`` that may be drawn, and their ``draw``.
+
+    A group's candidates share its columns ``on``. Only their draws are computed for all of them: a
+    pair is kept if its draw is in a top slice that should hold the ``quota`` twice over. A row's
+    chance to land in a slice is about its ``density`` times the slice's width. A group whose slice
+    falls short gets a wider one, so :func:`rank_by_draw` picks just what it would from all pairs.
+    """
+    weight = F.lit(weight)
+    supply = pool.groupBy(*on).agg(
+        F.sum(weight * density).alias("_supply"), F.avg(weight).alias("_typical")
+    )
+    width = (2 * F.col(quota) + _SPARE_ROWS * F.col("_typical")) / F.col("_supply")
+    pending = groups.join(supply, list(on)).select(*groups.columns, width.alias("_width"))
+    settled = []
+    while True:
+        pending = materialize(pending)
+        pairs = pool.join(pending, list(on)).withColumn("draw", draw)
+        kept = materialize(pairs.where(F.col("draw") >= 1 - F.col("_width")).drop("_width"))
+        found = kept.groupBy(*keys).agg(F.sum(weight).alias("_found"))
+        is_short = (F.zeroifnull("_found") < F.col(quota)) & (F.col("_width") < 1)
+        short = pending.join(found, list(keys), "left").where(is_short).drop("_found")
+        if short.isEmpty():
+            return union_all([*settled, kept])
+        settled.append(kept.join(short, list(keys), "left_anti"))
+        pending = short.withColumn("_width", F.col("_width") * _WIDENING)

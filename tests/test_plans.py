@@ -1,6 +1,7 @@
 """The skew-safe plan shapes give the same rows as the obvious computation."""
 
 import random
+import time
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -8,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitloom.functions.addresses import address_key
-from hitloom.plans import groups
-from hitloom.plans.draws import rank_by_draw
+from hitloom.operators.traffic import queries as traffic
+from hitloom.plans.draws import likely_draws, rank_by_draw
 from hitloom.plans.groups import ACROSS_TASKS, IN_ONE_TASK, MAX_GROUP_ROWS, Groups
-from hitloom.plans.joins import attach
-from hitloom.plans.measures import measure, measure_by_visitor, visit_spans
+from hitloom.plans.joins import attach, narrow_to
+from hitloom.plans.measures import measure
 from hitloom.plans.quantiles import percentile, value_positions
 from hitloom.plans.ranges import RangeIndex
 from hitloom.plans.ranking import Pages, paginate, top_k
@@ -66,6 +67,14 @@ def test_each_anchor_is_the_first_tick_beyond_the_last_ones_reach(skewed, walk):
     assert_same_rows(walk.anchors(ticks, ["key"]), expected)
 
 
+def test_a_long_chain_is_folded_in_about_linear_time(spark):
+    ticks = spark.range(400_000).selectExpr("0 AS key", "id AS tick", "id + 1 AS reach")
+    started = time.monotonic()
+    assert IN_ONE_TASK.anchors(ticks, ["key"]).where("anchor = tick - tick % 2").count() == 400_000
+    # Copying the list of anchors at every step takes over ten minutes.
+    assert time.monotonic() - started < 90
+
+
 @WALKS
 def test_percentiles_interpolate(skewed, walk):
     found = value_positions(skewed, ["key"], walk).groupBy("key").agg(percentile(95).alias("p95"))
@@ -87,20 +96,33 @@ def test_drawing_stops_at_the_quota(skewed):
     assert_same_rows(drawn, [row for row in expected if row["before"] < 200])
 
 
-def test_only_oversized_groups_are_spread_unless_they_are_too_many(spark, skewed, monkeypatch):
-    def spread_keys():
+@pytest.mark.parametrize("density", [1, 200], ids=["well estimated", "far too narrow"])
+def test_keeping_only_likely_draws_changes_no_pick(spark, density):
+    pool = spark.range(6000).selectExpr("id % 2 AS kind", "id", "id % 3 + 1 AS size")
+    wanted = [(0, "few", 1), (0, "some", 90), (1, "more than there are", 9000)]
+    groups = spark.createDataFrame(wanted, "kind long, name string, quota int")
+    draw, size = F.pmod(F.xxhash64("name", "id"), F.lit(10**9)) / 10**9, F.col("size")
+    likely = likely_draws(pool, groups, ["kind"], ["name"], draw, "quota", size, density)
+    assert likely.where("kind = 0").count() < 600
+    every = pool.join(groups, "kind").withColumn("draw", draw)
+    assert_same_rows(*(rank_by_draw(c, ["name"], ["id"], size, "quota") for c in (likely, every)))
+
+
+def test_only_oversized_groups_are_spread_however_many_they_are(spark, skewed):
+    def spread_keys(rows):
         def label(part, walk):
             return part.withColumn("spread", F.lit(walk is ACROSS_TASKS))
 
-        routed = Groups(skewed, ["key"]).apply(skewed, label)
-        assert routed.count() == skewed.count()
+        routed = Groups(rows, ["key"]).apply(rows, label)
+        assert routed.count() == rows.count()
         return set(values(routed.where("spread"), "key"))
 
-    assert spread_keys() == set()
+    assert spread_keys(skewed) == set()
     with settings(spark, {MAX_GROUP_ROWS: 100}):
-        assert spread_keys() == {"hot"}
-        monkeypatch.setattr(groups, "_MAX_LISTED_GROUPS", 0)
-        assert spread_keys() == set(values(skewed, "key"))
+        assert spread_keys(skewed) == {"hot"}
+    with settings(spark, {MAX_GROUP_ROWS: 1}):
+        mostly_pairs = spark.range(70_000).selectExpr("id % 40000 AS key")
+        assert spread_keys(mostly_pairs) == set(range(30_000))
 
 
 def test_a_join_to_an_aggregate_splits_its_hot_key(spark):
@@ -117,15 +139,30 @@ def test_a_join_to_an_aggregate_splits_its_hot_key(spark):
         assert "skew=true" in physical_plan(joined)
 
 
-@pytest.mark.usefixtures("any_group_size")
-def test_measuring_by_visitor_counts_a_shared_visit_once(spark):
+def test_narrowing_keeps_every_match_and_little_else_without_a_shuffle(spark):
+    rows = spark.range(200_000)
+    narrowed = narrow_to(rows, rows.where("id % 100 = 0"), ["id"])
+    kept = values(narrowed, "id")
+    assert set(range(0, 200_000, 100)) <= set(kept) and len(kept) < 2020
+    assert "BroadcastHashJoin" in physical_plan(narrowed)
+
+
+@pytest.mark.parametrize(
+    "name", ["page_metrics", "visitor_metrics", "entry_exit_pages", "breakdown_report"]
+)
+def test_building_a_ranking_starts_no_job_and_plans_one_scan(spark, sample, name):
+    spark.sparkContext.setJobGroup(name, "building only")
+    ranking = getattr(traffic, name)(spark, sample)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(name) == []
+    assert physical_plan(ranking).count(") Scan parquet") == 1
+
+
+def test_measuring_counts_a_shared_visit_once(spark):
     rows = [event(f"10:0{n}", "busy", f"/{n % 2}", visit_id=f"v{n % 3}") for n in range(8)]
     rows += [event("10:00", session, "/0", visit_id="v0") for session in "abc"]
     events = frame(spark, EVENTS, [*rows, event("11:00", "d", "/1")])
-    keys = ["website_id", "url_path"]
-    measured = measure_by_visitor(events, keys, lambda part: visit_spans(part, keys))
+    measured = measure(events, ["website_id", "url_path"])
     assert values(measured, "url_path", "visitors", "visits") == [("/0", 4, 3), ("/1", 2, 4)]
-    assert_same_rows(measured, measure(events, keys))
 
 
 def test_deep_ranks_and_pages(spark):
@@ -156,6 +193,8 @@ def test_a_long_rule_table_is_joined_and_gives_the_same_answers(spark):
     assert values(compiled.where("listed"), "ip") == ["10.127.0.1", "::1", "bad/8"]
     assert values(compiled.select("rule.rule_id").dropna(), "rule_id") == [0, 1, 2]
     assert_same_rows(answers(RuleBook(rules, max_inline=1)), compiled)
+    short_kind = RuleBook(rules, max_inline=3).with_match(rows, "os", F.col("ip"), "rule")
+    assert "Join" not in physical_plan(short_kind)
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (10, False)])
