@@ -10,11 +10,15 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from hitloom.catalog import ready_made_queries
+from hitloom.functions.times import TIME_UNITS
 from hitloom.operators.scope import Filter
+from hitloom.plans.ranking import Pages
+from hitloom.sources.tables import Tables
 
-# The options that set a field of a query's scope or outage instead of one of its own arguments.
+# The options that set a field of one of a query's arguments instead of a whole one.
 _FIELDS = {
-    "scope": ("websites", "start", "end", "time_zone"),
+    "scope": ("websites", "sessions", "visits", "events", "start", "end", "time_zone"),
+    "about": ("event", "key"),
     "outage": ("probe", "start", "end", "time_zone", "excluded_dates", "tag"),
 }
 
@@ -30,6 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(problem))
 
     spark = SparkSession.builder.appName(f"hitloom {options.query}").getOrCreate()
+    if settings.pop("since_reset", False):
+        settings["scope"] = settings["scope"].since_resets(Tables(spark, options.folder).sources)
     result = query(spark, options.folder, **settings)
     if options.save:
         result.write.parquet(options.save)
@@ -52,10 +58,21 @@ def _parser() -> ArgumentParser:
     add("--output", help="the folder in which a job keeps its tables")
     add("--save", metavar="PATH", help="a new Parquet folder for the result")
     add("--websites", nargs="+", metavar="ID", help="report on these sources only")
+    for ids in ("sessions", "visits", "events"):
+        add(f"--{ids}", nargs="+", metavar="ID", help=f"report on these {ids} only")
+    add("--since-reset", action="store_const", const=True, help="skip data from before a reset")
     add("--start", type=_instant, help="start of the range or history; UTC unless it has a zone")
     add("--end", type=_instant, help="end of the range or history")
     add("--time-zone", help="the zone of local dates, such as Europe/Berlin")
     add("--filter", nargs=3, action="append", metavar=("DIMENSION", "OPERATOR", "VALUE"))
+    add("--event", help="the event name of a property report")
+    add("--key", help="the key of a property report")
+    add("--path", help="the page of a heatmap")
+    add("--search", help="the text to look for in a listing")
+    add("--page", dest="pages", type=lambda number: Pages(int(number)), help="a listing's page")
+    add("--unit", choices=TIME_UNITS, help="the length of a series' buckets")
+    add("--source", metavar="PATH", help="the folder in which a stream's files arrive")
+    add("--stored-orders", action="store_const", const=True, help="read the revenue table")
     add("--comparison", choices=("prev", "yoy"), help="the period before, or the year before")
     add("--currency", help="the currency of a revenue report")
     add("--now", type=_instant, help="the instant that stands for the present")
@@ -77,12 +94,14 @@ def _settings(query: Callable, options: Namespace) -> dict[str, object]:
     parameters = inspect.signature(query).parameters
     for name, fields in _FIELDS.items():
         if name in parameters:
-            changed = {field: given.pop(field) for field in fields if field in given}
+            present = (given.keys() & fields) - parameters.keys()
+            changed = {field: given.pop(field) for field in present}
             given[name] = replace(parameters[name].default, **changed)
     if "scope" in given:
         filters = [Filter(*parts) for parts in given.pop("filter", ())]
         given["scope"] = given["scope"].where(*filters)
-    if unused := sorted(given.keys() - parameters.keys()):
+    known = {*parameters, "since_reset"} if "scope" in parameters else parameters.keys()
+    if unused := sorted(given.keys() - known):
         raise ValueError(f"{query.__name__} takes no {', '.join(unused)}")
     return given
 

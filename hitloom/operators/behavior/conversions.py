@@ -38,13 +38,13 @@ def goal_rates(events: DataFrame, goals: Sequence[Action], scope: Scope = EVERYT
 
 
 def conversion_totals(events: DataFrame, goal: Action, scope: Scope = EVERYTHING) -> DataFrame:
-    """Each website's converting events, with their distinct visitors and visits."""
+    """Each website's distinct converting events, with their visitors and visits."""
     return (
         scope.select(events)
         .where(goal.performed())
         .groupBy(*SITE)
         .agg(
-            F.count("*").alias("events"),
+            F.count_distinct("event_id").alias("events"),
             F.count_distinct("session_id").alias("visitors"),
             F.count_distinct("visit_id").alias("visits"),
         )

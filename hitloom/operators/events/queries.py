@@ -1,15 +1,16 @@
 """Ready-made custom event reports over a folder of tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.operators import defaults
 from hitloom.operators.events import log, metrics
-from hitloom.operators.scope import EVERYTHING, Comparison, Filter, Scope
-from hitloom.operators.traffic.overview import compare_periods
+from hitloom.operators.scope import EVERYTHING, Comparison, Scope
+from hitloom.operators.traffic.overview import compare_periods, with_both_periods
 from hitloom.plans.ranking import FIRST_PAGE, Pages
 from hitloom.sources.tables import Tables
 
-ON_MOBILE = defaults.LOCAL.where(Filter("device", "eq", "mobile"))
 THREE_PAGES = Pages(count=3)
 
 
@@ -19,7 +20,7 @@ def event_metrics(spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING
 
 
 def event_series(
-    spark: SparkSession, folder: str, *, scope: Scope = ON_MOBILE, names: int = 50
+    spark: SparkSession, folder: str, *, scope: Scope = defaults.ON_MOBILE, names: int = 50
 ) -> DataFrame:
     """Daily counts on mobile devices of each website's most frequent custom events."""
     series = metrics.event_series(Tables(spark, folder).events, scope, "day", names)
@@ -34,8 +35,8 @@ def event_overview(
     comparison: Comparison = "prev",
 ) -> DataFrame:
     """Custom event totals of every website, beside those of the period before."""
-    events = Tables(spark, folder).events
-    return compare_periods(lambda period: metrics.event_stats(events, period), scope, comparison)
+    report = partial(metrics.event_stats, Tables(spark, folder).events)
+    return with_both_periods(compare_periods(report, scope, comparison))
 
 
 def event_log_page(

@@ -29,25 +29,30 @@ def segment_heatmap_pages(
 
 
 def heatmap_click_points(
-    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING
+    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING, path: str | None = None
 ) -> DataFrame:
-    """Clicks per exact position and screen geometry on every page."""
-    return reports.click_points(_samples(spark, folder, scope))
+    """Clicks per exact position and screen geometry on every page, or on the one at ``path``."""
+    return reports.click_points(_samples(spark, folder, scope, path))
 
 
 def heatmap_normalized_clicks(
-    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING
+    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING, path: str | None = None
 ) -> DataFrame:
     """Clicks from all screen sizes, rescaled onto seven standard widths."""
-    return reports.normalized_clicks(_samples(spark, folder, scope))
+    return reports.normalized_clicks(_samples(spark, folder, scope, path))
 
 
 def heatmap_scroll_reach(
-    spark: SparkSession, folder: str, *, output: str | None = None, scope: Scope = EVERYTHING
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    scope: Scope = EVERYTHING,
+    path: str | None = None,
 ) -> DataFrame:
     """Store visits per page and scroll depth, and report how many pass each tenth of a page."""
-    depths, store = reports.scroll_depths(_samples(spark, folder, scope)), Store(spark, output)
-    store.commit(replace={reports.SCROLL_DEPTHS: depths})
+    samples, store = _samples(spark, folder, scope, path), Store(spark, output)
+    store.commit(replace={reports.SCROLL_DEPTHS: reports.scroll_depths(samples)})
     return reports.scroll_reach(store.read(reports.SCROLL_DEPTHS))
 
 
@@ -58,6 +63,7 @@ def heatmap_from_replay(
     return samples_from_recordings(scope.on_sites(Tables(spark, folder).replays))
 
 
-def _samples(spark: SparkSession, folder: str, scope: Scope) -> DataFrame:
+def _samples(spark: SparkSession, folder: str, scope: Scope, path: str | None = None) -> DataFrame:
     tables = Tables(spark, folder)
-    return reports.select_samples(tables.heatmap_events, tables.events, scope)
+    samples = reports.select_samples(tables.heatmap_events, tables.events, scope)
+    return samples if path is None else samples.where(samples.url_path == path)

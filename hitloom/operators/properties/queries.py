@@ -1,20 +1,22 @@
 """Ready-made property reports over a folder of tables."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.functions.events import is_activity
-from hitloom.model import SESSION, DataType
+from hitloom.model import SESSION, SITE, DataType
 from hitloom.operators import defaults
 from hitloom.operators.properties import dates, pivots, reports, selection
 from hitloom.operators.properties.conditions import PropertyFilter
 from hitloom.operators.properties.reports import EVENT_PROPERTY, SESSION_PROPERTY
-from hitloom.operators.properties.selection import NamedFilters
+from hitloom.operators.properties.selection import ALL_PROPERTIES, NamedFilters, Subject
 from hitloom.operators.scope import EVERYTHING, Scope
 from hitloom.operators.visitors.profiles import activity_counts
 from hitloom.plans.joins import keep_matching
+from hitloom.plans.ranking import Pages, paginate
 from hitloom.plans.reshape import union_all
 from hitloom.sources.schemas import Table, latest_writes
 from hitloom.sources.store import Store
@@ -52,60 +54,73 @@ AUDIENCES = {
 
 
 def event_property_catalog(
-    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING
+    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING, about: Subject = ALL_PROPERTIES
 ) -> DataFrame:
     """Which property keys and types each website's events carry, and how often."""
-    tables = Tables(spark, folder)
-    properties = selection.event_properties(tables.events, tables.event_data, scope)
+    properties = _of_events(Tables(spark, folder), scope, about, selection.event_properties)
     return reports.event_catalog(properties)
 
 
 def event_property_totals(
-    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING
+    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING, about: Subject = ALL_PROPERTIES
 ) -> DataFrame:
     """How many of each website's events carry properties, with their keys and rows."""
-    tables = Tables(spark, folder)
-    properties = selection.event_properties(tables.events, tables.event_data, scope)
+    properties = _of_events(Tables(spark, folder), scope, about, selection.event_properties)
     return reports.event_property_totals(properties)
 
 
 def event_property_fields(
-    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING
+    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING, about: Subject = ALL_PROPERTIES
 ) -> DataFrame:
     """Every property key and type of each website's events, with its number of rows."""
-    tables = Tables(spark, folder)
-    return reports.event_fields(selection.event_properties(tables.events, tables.event_data, scope))
+    properties = _of_events(Tables(spark, folder), scope, about, selection.event_properties)
+    return reports.event_fields(properties)
 
 
 def event_property_values(
-    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING, limit: int = 100
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = EVERYTHING,
+    limit: int = 100,
+    about: Subject = ALL_PROPERTIES,
 ) -> DataFrame:
     """The most frequent values of every property of every custom event."""
-    return reports.top_values(_of_events(Tables(spark, folder), scope), EVENT_PROPERTY, limit)
+    properties = _of_events(Tables(spark, folder), scope, about)
+    return reports.top_values(properties, EVENT_PROPERTY, limit)
 
 
 def event_property_series(
-    spark: SparkSession, folder: str, *, scope: Scope = defaults.LOCAL
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = defaults.LOCAL,
+    about: Subject = ALL_PROPERTIES,
 ) -> DataFrame:
     """Daily counts of each text, boolean and array value of custom event properties."""
-    properties, total = _of_events(Tables(spark, folder), scope), F.count("*").alias("total")
+    properties, total = _of_events(Tables(spark, folder), scope, about), F.count("*").alias("total")
     series = reports.value_series(properties, EVENT_PROPERTY, total, "day", scope.time_zone)
     return series.withColumnRenamed("bucket", "local_date")
 
 
 def event_numeric_series(
-    spark: SparkSession, folder: str, *, scope: Scope = defaults.LOCAL, unit: str = "month"
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = defaults.LOCAL,
+    unit: str = "month",
+    about: Subject = ALL_PROPERTIES,
 ) -> DataFrame:
     """Count, sum and mean of every numeric event property per local month."""
-    properties = _of_events(Tables(spark, folder), scope)
+    properties = _of_events(Tables(spark, folder), scope, about)
     return reports.numeric_series(properties, EVENT_PROPERTY, unit, scope.time_zone)
 
 
 def event_numeric_stats(
-    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING
+    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING, about: Subject = ALL_PROPERTIES
 ) -> DataFrame:
     """Sum, mean, median and range of every numeric event property, per day and overall."""
-    properties = _of_events(Tables(spark, folder), scope)
+    properties = _of_events(Tables(spark, folder), scope, about)
     return reports.numeric_stats(properties, EVENT_PROPERTY, scope.time_zone)
 
 
@@ -136,60 +151,79 @@ def visitor_properties(spark: SparkSession, folder: str, *, scope: Scope = EVERY
 
 
 def session_property_catalog(
-    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING, key: str = "tier"
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = EVERYTHING,
+    key: str = "tier",
+    about: Subject = ALL_PROPERTIES,
 ) -> DataFrame:
     """Which property keys and types each website's visitors currently have."""
-    return reports.session_catalog(_of_sessions(Tables(spark, folder), scope), key)
+    return reports.session_catalog(_of_sessions(Tables(spark, folder), scope, about), key)
 
 
 def session_property_values(
-    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING, limit: int = 500
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = EVERYTHING,
+    limit: int = 500,
+    about: Subject = ALL_PROPERTIES,
 ) -> DataFrame:
     """The commonest current values of every visitor property, weighted by activity."""
-    properties = _of_sessions(Tables(spark, folder), scope)
+    properties = _of_sessions(Tables(spark, folder), scope, about)
     return reports.top_values(properties, SESSION_PROPERTY, limit, weight=F.col("activity"))
 
 
 def session_property_series(
-    spark: SparkSession, folder: str, *, scope: Scope = defaults.LOCAL
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = defaults.LOCAL,
+    about: Subject = ALL_PROPERTIES,
 ) -> DataFrame:
     """Visitors per current text, boolean and array value, by the day it was written."""
-    properties = _of_sessions(Tables(spark, folder), scope)
+    properties = _of_sessions(Tables(spark, folder), scope, about)
     sessions = F.count_distinct("session_id").alias("sessions")
     series = reports.value_series(properties, SESSION_PROPERTY, sessions, "day", scope.time_zone)
     return series.withColumnRenamed("bucket", "local_date")
 
 
 def session_numeric_series(
-    spark: SparkSession, folder: str, *, scope: Scope = defaults.LOCAL, unit: str = "month"
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = defaults.LOCAL,
+    unit: str = "month",
+    about: Subject = ALL_PROPERTIES,
 ) -> DataFrame:
     """Visitors, sum and mean of every numeric visitor property, by the month it was written."""
-    properties = _of_sessions(Tables(spark, folder), scope)
+    properties = _of_sessions(Tables(spark, folder), scope, about)
     series = reports.numeric_series(properties, SESSION_PROPERTY, unit, scope.time_zone)
     return series.withColumnRenamed("samples", "sessions")
 
 
 def session_numeric_stats(
-    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING
+    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING, about: Subject = ALL_PROPERTIES
 ) -> DataFrame:
     """Sum, mean, median and range of every numeric visitor property, one value per visitor."""
-    properties = _of_sessions(Tables(spark, folder), scope)
+    properties = _of_sessions(Tables(spark, folder), scope, about)
     stats = reports.numeric_stats(properties, SESSION_PROPERTY, scope.time_zone)
     return stats.withColumnRenamed("samples", "sessions")
 
 
 def session_property_leaderboard(
-    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING
+    spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING, about: Subject = ALL_PROPERTIES
 ) -> DataFrame:
     """Visitors' text properties, such as organisation or tier, ranked by the activity behind them.
 
     The scope's filters choose the visitors; all of their activity in its range then counts.
     """
     tables = Tables(spark, folder)
-    if scope.is_filtered:
-        properties = _of_sessions(tables, scope)
+    if scope.is_filtered or about.filters:
+        properties = _of_sessions(tables, scope, about)
     else:
-        properties = latest_writes(scope.on_sites(tables.session_data))
+        properties = latest_writes(about.of_key(scope.on_sites(tables.session_data)))
     return reports.leaderboard(properties, activity_counts(tables.events, scope.unfiltered))
 
 
@@ -212,31 +246,53 @@ def session_property_pivot(
     output: str | None = None,
     scope: Scope = EVERYTHING,
     key: str = "tier",
+    filters: Sequence[PropertyFilter] = (),
+    pages: Pages | None = None,
 ) -> DataFrame:
-    """Store every visitor's properties as parallel arrays; list active visitors with ``key``."""
+    """Store every visitor's properties as parallel arrays; list active visitors with ``key``.
+
+    ``filters`` narrow the list, and ``pages`` cut it, with the latest writers of the key first.
+    """
     tables, store = Tables(spark, folder), Store(spark, output)
     store.commit(replace={pivots.SESSION_PIVOT: pivots.session_pivot(tables.session_data)})
     holders = pivots.sessions_with_key(store.read(pivots.SESSION_PIVOT), key)
-    return keep_matching(holders, scope.select(tables.events).where(is_activity()), SESSION)
+    active = scope.select(tables.events).where(is_activity())
+    chosen = _of_sessions(tables, scope, Subject(filters=tuple(filters))) if filters else active
+    listed = keep_matching(holders, chosen, SESSION)
+    return paginate(listed, SITE, [F.desc("written_at"), "session_id"], pages) if pages else listed
 
 
 def date_property_profile(
-    spark: SparkSession, folder: str, *, output: str | None = None, scope: Scope = EVERYTHING
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    scope: Scope = EVERYTHING,
+    about: Subject = ALL_PROPERTIES,
 ) -> DataFrame:
     """A histogram of every date property; also stores counts per second and weekday shares."""
     tables, store = Tables(spark, folder), Store(spark, output)
     keys = ("website_id", "scope", "data_key")
-    owners = {"event": _of_events(tables, scope), "session": _of_sessions(tables, scope)}
-    properties = union_all(rows.withColumn("scope", F.lit(name)) for name, rows in owners.items())
+    properties = union_all(
+        select(tables, scope, about).withColumn("scope", F.lit(name))
+        for name, select in {"event": _of_events, "session": _of_sessions}.items()
+    )
     store.commit(replace={DATE_COUNTS: dates.date_counts(properties, keys, scope.time_zone)})
     counts = store.read(DATE_COUNTS)
     store.commit(replace={DATE_WEEKDAYS: dates.weekday_shares(counts, keys)})
     return dates.date_histogram(counts, keys)
 
 
-def _of_events(tables: Tables, scope: Scope) -> DataFrame:
-    return selection.custom_event_properties(tables.events, tables.event_data, scope)
+def _of_events(
+    tables: Tables,
+    scope: Scope,
+    about: Subject,
+    select: Callable[..., DataFrame] = selection.custom_event_properties,
+) -> DataFrame:
+    events = about.of_event(scope.select(tables.events))
+    return about.of_key(select(events, tables.event_data, scope.unfiltered, about.filters))
 
 
-def _of_sessions(tables: Tables, scope: Scope) -> DataFrame:
-    return selection.session_properties(tables.events, tables.session_data, scope)
+def _of_sessions(tables: Tables, scope: Scope, about: Subject) -> DataFrame:
+    events, writes = tables.events, tables.session_data
+    return about.of_key(selection.session_properties(events, writes, scope, about.filters))

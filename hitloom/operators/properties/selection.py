@@ -1,6 +1,7 @@
 """Choosing the events, visitors and property rows that a property report is about."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,29 @@ from hitloom.sources.schemas import latest_writes
 NamedFilters = Mapping[str, Sequence[PropertyFilter]]
 
 
+@dataclass(frozen=True)
+class Subject:
+    """What a report is about: one ``event`` name, one ``key``, and owners that meet ``filters``.
+
+    Each part may be left open. Reports on visitor properties ignore ``event``.
+    """
+
+    event: str | None = None
+    key: str | None = None
+    filters: tuple[PropertyFilter, ...] = ()
+
+    def of_event(self, events: DataFrame) -> DataFrame:
+        """The events with the name."""
+        return events if self.event is None else events.where(F.col("event_name") == self.event)
+
+    def of_key(self, properties: DataFrame) -> DataFrame:
+        """The property rows with the key."""
+        return properties if self.key is None else properties.where(F.col("data_key") == self.key)
+
+
+ALL_PROPERTIES = Subject()
+
+
 def select_events(
     events: DataFrame, event_data: DataFrame, scope: Scope, filters: Sequence[PropertyFilter]
 ) -> DataFrame:

@@ -1,12 +1,13 @@
 """Ready-made visitor reports over a folder of tables."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.operators import defaults
 from hitloom.operators.scope import EVERYTHING, Comparison, Scope
-from hitloom.operators.traffic.overview import compare_periods
+from hitloom.operators.traffic.overview import compare_periods, with_both_periods
 from hitloom.operators.visitors import profiles, visits
 from hitloom.plans.ranking import FIRST_PAGE, Pages
 from hitloom.sources.tables import Tables
@@ -37,8 +38,8 @@ def visitor_overview(
     comparison: Comparison = "prev",
 ) -> DataFrame:
     """Audience totals of every website, countries included, beside those of the period before."""
-    events = Tables(spark, folder).events
-    return compare_periods(lambda period: profiles.visitor_stats(events, period), scope, comparison)
+    report = partial(profiles.visitor_stats, Tables(spark, folder).events)
+    return with_both_periods(compare_periods(report, scope, comparison))
 
 
 def visitor_activity(spark: SparkSession, folder: str, *, scope: Scope = EVERYTHING) -> DataFrame:
