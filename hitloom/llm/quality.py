@@ -1,13 +1,15 @@
 """Document quality from a conditional random field over the lines of a text.
 
-Each line is described by its shape: what kinds of characters and words it has and how much it
-repeats. The field labels every line good or bad from its own and its neighbours' features, and a
-document's score is the share of its characters that is expected to lie in good lines.
+Each line is described by its shape (what kinds of characters and words it has and how much it
+repeats) and by how typical its words are of good or bad documents. The field labels every line good
+or bad from its own and its neighbours' features, and a document's score is the share of its
+characters that is expected to lie in good lines.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from math import prod
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hitloom.llm.crf import ChainModel, fit_chain_model
 from hitloom.llm.documents import id_and_text
-from hitloom.llm.runtime import Batches, Columns, map_batches
+from hitloom.llm.runtime import Batches, Columns, add_up_cells, map_batches, working_tables
 from hitloom.llm.texts import (
     GOLDEN,
     binary_rows,
@@ -33,6 +35,9 @@ from hitloom.llm.texts import (
 from hitloom.plans.joins import keep_matching
 
 _SLICE_BYTES = 1 << 19
+_WORD_BITS = 18
+# A word counts as if it had also been seen in this many documents of average quality.
+_NEUTRAL_DOCUMENTS = 20
 _RUN_LINES = 16
 _RUNS_PER_CHAIN = 2
 _SHORT_WORD_BYTES = 3
@@ -50,8 +55,9 @@ class _Lines(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A field over features that are standardised by ``means`` and ``scales``."""
+    """The log odds of hashed words, and a field over standardised features."""
 
+    word_odds: np.ndarray
     means: np.ndarray
     scales: np.ndarray
     chain: ChainModel
@@ -69,6 +75,8 @@ def fit_quality(
     Lines take the label of their document. At most ``sample_size`` documents are drawn by a hash of
     their id and cut into runs of up to 16 lines, and at most ``sample_size`` of those runs are
     fitted. Runs are spliced in pairs, so that the field also sees a good stretch meet a bad one.
+    Each half of the sample is described with word odds from the other half, or the field would
+    trust them too much.
 
     Null ids and other labels are ignored, and so is a document whose labels disagree. The result is
     None if no labelled document is left.
@@ -85,8 +93,10 @@ def fit_quality(
     sample = texts.join(F.broadcast(drawn.limit(sample_size)), "doc_id").select(
         "text", "label", F.xxhash64("doc_id", "text").alias("draw")
     )
-    runs = map_batches(sample, _labelled_runs, "draw long, label int, lines int, features binary")
-    table = runs.orderBy("draw").limit(sample_size).toArrow()
+    with working_tables(docs.sparkSession) as keep:
+        sample = keep(sample)
+        odds = _word_odds(sample)
+        table = _labelled_runs(sample, odds).orderBy("draw").limit(sample_size).toArrow()
     if not len(table):
         return None
 
@@ -98,7 +108,7 @@ def fit_quality(
     line_labels = table["label"].to_numpy()[owners_of(borders)]
     chains = np.append(borders[:-1:_RUNS_PER_CHAIN], borders[-1])
     chain = fit_chain_model(_standardise(raw, means, scales), line_labels, chains, penalty, steps)
-    return QualityModel(means, scales, chain)
+    return QualityModel(odds.mean(axis=0), means, scales, chain)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
@@ -110,10 +120,13 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     A text that is null, empty or blank scores 0. Without a model every line scores 0.5. Repeated
     rows and null ids are scored like any other, and no column but ``text`` affects the result.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score_task(batches: Batches) -> Iterator[Columns]:
+        model = shared.value
+        odds = model.word_odds if model else np.zeros(1 << _WORD_BITS)
         for batch, texts in text_slices(batches, _SLICE_BYTES):
-            features, lengths, offsets = _describe_lines(texts)
+            features, lengths, offsets = _describe_lines(texts, odds)
             good = np.full(len(lengths), 0.5)
             if model:
                 standard = _standardise(features, model.means, model.scales)
@@ -134,28 +147,60 @@ def _standardise(features: np.ndarray, means: np.ndarray, scales: np.ndarray) ->
     return np.column_stack([(features - means) / scales, np.ones(len(features))])
 
 
-def _labelled_runs(batches: Batches) -> Iterator[Columns]:
-    for batch, texts in text_slices(batches, _SLICE_BYTES):
-        features, _, offsets = _describe_lines(texts)
-        documents = owners_of(offsets)
-        places = np.arange(len(documents)) - offsets[documents]
+def _word_odds(sample: DataFrame) -> np.ndarray:
+    """For each half of the sample, how much likelier a document with each word is to be good."""
+    shape = (2, 2, (1 << _WORD_BITS) + 1)
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        documents = np.zeros(shape, np.int64)
+        for rows, texts in text_slices([batch], _SLICE_BYTES):
+            words, half, label = hash_words(texts), _half(rows), rows["label"].to_numpy()
+            buckets = (words.hashes >> (64 - _WORD_BITS)).astype(np.int64)
+            owners, buckets = np.divmod(np.unique(words.owners * shape[2] + buckets), shape[2])
+            np.add.at(documents, (half[owners], label[owners], buckets), 1)
+            np.add.at(documents, (half, label, -1), 1)
+        return documents.ravel()
+
+    counts = add_up_cells(sample, count, prod(shape)).reshape(shape)
+    with_word, all_documents = counts[:, :, :-1], counts[:, :, -1:]
+    shares = (all_documents + 1) / (all_documents + 1).sum(axis=1, keepdims=True)
+    lift = np.log(with_word / shares + _NEUTRAL_DOCUMENTS)
+    return (lift[:, 1] - lift[:, 0]).astype(np.float32)
+
+
+def _half(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["draw"].to_numpy() & 1
+
+
+def _labelled_runs(sample: DataFrame, odds: np.ndarray) -> DataFrame:
+    def runs_of(rows: pa.RecordBatch, lines: _Lines) -> Columns:
+        documents = owners_of(lines.offsets)
+        places = np.arange(len(documents)) - lines.offsets[documents]
         firsts = np.flatnonzero(places % _RUN_LINES == 0)
         borders, owners = np.append(firsts, len(documents)), documents[firsts]
-        draws = batch["draw"].to_numpy()[owners] ^ places[firsts]
-        yield {
+        draws = rows["draw"].to_numpy()[owners] ^ places[firsts]
+        return {
             "draw": mix(draws.view(np.uint64)).view(np.int64),
-            "label": batch["label"].take(owners),
+            "label": rows["label"].take(owners),
             "lines": np.diff(borders),
-            "features": binary_rows(features, borders * features.shape[1]),
+            "features": binary_rows(lines.features, borders * lines.features.shape[1]),
         }
 
+    def describe_task(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for half in (0, 1):
+                for rows, texts in text_slices([batch.filter(_half(batch) == half)], _SLICE_BYTES):
+                    yield runs_of(rows, _describe_lines(texts, odds[1 - half]))
+
+    return map_batches(sample, describe_task, "draw long, label int, lines int, features binary")
+
 
-def _describe_lines(texts: pa.Array) -> _Lines:
+def _describe_lines(texts: pa.Array, word_odds: np.ndarray) -> _Lines:
     """The features and lengths of all lines of ``texts``, and the borders between the texts."""
     split = pc.split_pattern(texts, "\n")
     lines, offsets = pc.utf8_trim_whitespace(split.values), split.offsets.to_numpy()
     lengths, by_character = _character_features(lines)
-    words, by_word = _word_features(lines, owners_of(offsets))
+    words, by_word = _word_features(lines, owners_of(offsets), word_odds)
     shape = np.column_stack([*by_character, *by_word])
     # Shares of a few words say little, so each also comes scaled by how much text it rests on.
     trust = np.minimum(words / _RELIABLE_WORDS, 1)
@@ -177,18 +222,25 @@ def _character_features(lines: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     return lengths, [*np.sqrt(shares), capitalised, finished]
 
 
-def _word_features(lines: pa.Array, documents: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each line's words; how long they are, and how far they repeat in the line and document."""
+def _word_features(
+    lines: pa.Array, documents: np.ndarray, word_odds: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each line's words; their odds and lengths, and how far they repeat in line and document."""
     words = hash_words(lines)
     owners, counts, sizes = words.owners, np.diff(words.firsts), words.ends - words.starts
 
     def mean(values: np.ndarray) -> np.ndarray:
-        return np.diff(offsets_of(values)[words.firsts]) / np.maximum(counts, 1)
+        return np.bincount(owners, values, len(counts)) / np.maximum(counts, 1)
 
     previous = np.roll(words.hashes, 1)
     previous[words.firsts[:-1][counts > 0]] = 0
     pairs = words.hashes + previous * GOLDEN
+    odds = word_odds[words.hashes >> (64 - _WORD_BITS)]
+    worst, best = np.zeros((2, len(counts)), odds.dtype)
+    np.minimum.at(worst, owners, odds)
+    np.maximum.at(best, owners, odds)
     return counts, [
+        *(mean(odds), worst, best),
         np.log1p(mean(np.minimum(sizes, 40))),
         mean(sizes <= _SHORT_WORD_BYTES),
         mean(words.hashes == previous),

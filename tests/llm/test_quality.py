@@ -62,6 +62,14 @@ def test_lines_are_labelled_singly_and_weighted_by_length(spark, model):
     assert row["score"] == pytest.approx(np.average(row["line_scores"], weights=lengths))
 
 
+def test_telling_words_are_learned_where_the_shape_is_the_same(spark):
+    rows = [(n, f"{prose(n, 20)} {'kayuto' if n % 4 == 0 else 'wamire'}.") for n in range(400)]
+    docs, marks = documents(spark, rows), [(n, int(n % 4 > 0)) for n in range(400)]
+    fitted = fit_quality(docs, labels(spark, marks[:300]))
+    scored = score_quality(docs.where("doc_id >= 300"), fitted)
+    assert [(n, round(score)) for n, score in values(scored, "doc_id", "score")] == marks[300:]
+
+
 def test_odd_rows_have_defined_scores(spark, model):
     turns_bad = "\n".join([*map(good_line, range(100)), *map(bad_line, range(5000))])
     rows = [(1, None), (2, ""), (3, " \n\n"), (4, turns_bad), (None, good_line("a") + "\n\n")]
