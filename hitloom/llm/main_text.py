@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.llm.documents import valid_text
-from hitloom.llm.markup import Kind, Token, blocks_of, read_tokens
+from hitloom.llm.markup import Kind, Token, Zone, blocks_of, read_tokens
 from hitloom.llm.runtime import Batches, Columns, add_up_cells, map_batches
 from hitloom.llm.texts import text_slices
 
@@ -34,7 +34,8 @@ _MIN_CHANCE = 0.02
 def label_by_markup(pages: DataFrame, sample_size: int = 2000) -> DataFrame:
     """Labelled pages (``html``, ``content``) from the pages that mark their one ``<article>``.
 
-    At most ``sample_size`` distinct pages are drawn, by a hash of their ``html``.
+    At most ``sample_size`` distinct pages are drawn, by a hash of their ``html``. A page whose
+    prose lies mostly elsewhere is passed over, since its article is only a teaser.
     """
     htmls = pages.select(valid_text("html").alias("text")).withColumn("draw", F.xxhash64("text"))
     draws = htmls.select("draw").distinct().orderBy("draw").limit(sample_size)
@@ -116,7 +117,8 @@ def best_stretch(scores: Iterable[float]) -> slice:
 
 def _marked_article(html: str) -> str | None:
     inside = [t for t in read_tokens(html) if t.element.article and not t.element.furniture]
-    if len({token.element.article for token in inside}) != 1:
+    articles = {token.element.article for token in inside}
+    if len(articles) != 1 or articles.pop().zone is not Zone.HOST:
         return None
     return "\n".join(text for _, text in blocks_of(inside))
 

@@ -149,9 +149,11 @@ class _OpenElements:
         element = Element(name, top, top.block, top.container, top.article, *role)
         if name in _LAYOUT:
             element.block = element.container = element
-            element.article = element if name == "article" else top.article
         elif name in _PARAGRAPHS:
             element.block = element
+        if name == "article":
+            # By the HTML standard, an article inside another is a comment or a related item.
+            element.article, element.furniture = element, element.furniture or bool(top.article)
         self.all.append(element)
         if name not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
             self.top = element

@@ -42,6 +42,9 @@ LAYOUTS = {
     "insets": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p><div class="ad-slot">{NOTE}</div>
         <p>{SECOND}<script>if (a<b) write("</p>")</script></p><p hidden>{NOTE}</p>
         <form><label>{NOTE}</label><input><button>Go</button></form><p>{LAST}</p></article>""",
+    "nested articles": f"""<article>{BODY}<section><article><p>{prose("reply", 200)}</p></article>
+        <article><p>{NOTE}</p></article></section></article>""",
+    "teaser": f"<div>{BODY}</div><div><div><article><p>{NOTE}</p></article></div></div>",
     "page in a form": f"<FORM><DIV>{LINKS}</DIV><DIV>{BODY}</DIV></FORM>",
     "flat": f"{LINKS}{BODY}{LINKS}",
 }
@@ -83,6 +86,11 @@ def test_every_layout_gives_its_article(spark, scores):
     assert found == dict.fromkeys(LAYOUTS, ARTICLE)
 
 
+def test_only_a_page_whose_article_holds_its_prose_labels_itself(spark):
+    given = [LAYOUTS[name] for name in ("teaser", "flat", "nested articles")]
+    assert values(label_by_markup(pages(spark, given)), "html", "content") == [(given[2], ARTICLE)]
+
+
 def test_labelled_pages_move_the_border(spark):
     page = f"<div>{BODY}</div><div><p>{NOTE}</p></div>"
     found = []
