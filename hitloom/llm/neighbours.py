@@ -38,9 +38,10 @@ class Calibration(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The most vectors that the tree is fitted on, its shape, and the size of a stored block."""
+    """The most vectors and bytes that the tree is fitted on, its shape, and a block's size."""
 
     sample_size: int = 50_000
+    sample_bytes: int = 64 << 20
     branching: int = 16
     leaf_size: int = 48
     block_bytes: int = 1 << 20
@@ -89,9 +90,10 @@ class VectorIndex:
         context, vectors = embeddings.sparkSession.sparkContext, _usable(embeddings)
         dimensions = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
         block_rows = max(settings.block_bytes // (8 * dimensions), 1)
+        sample_size = min(settings.sample_size, settings.sample_bytes // (8 * dimensions))
         with working_tables(embeddings.sparkSession) as keep:
             items = keep(_items(vectors, dimensions))
-            sample = _matrix(_draw(items, settings.sample_size).toArrow()["vector"], dimensions)
+            sample = _matrix(_draw(items, sample_size).toArrow()["vector"], dimensions)
             tree = context.broadcast(KMeansTree.fit(sample, settings.branching, settings.leaf_size))
 
             def file_task(batches: Batches) -> Iterator[Columns]:
