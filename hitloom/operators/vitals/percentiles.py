@@ -30,7 +30,9 @@ RATING_LIMITS = {
 def vitals_summary(events: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
     """Percentiles and a ``rating`` per website and ``metric``; 0 where one was never sent."""
     samples = _samples(events, scope)
-    measured = _percentiles(_by_metric(samples), [*SITE, "metric"], Groups(samples, SITE).walk)
+    measured = Groups(samples, SITE).apply(
+        samples, lambda part, walk: _percentiles(_by_metric(part), [*SITE, "metric"], walk)
+    )
     metric, p75 = F.col("metric"), F.col("p75")
     ratings = [
         F.when(metric == name, F.when(p75 <= good, "good").when(p75 <= fair, "needs-improvement"))
@@ -46,7 +48,8 @@ def vitals_series(
     samples = _samples(events, scope)
     bucket = time_bucket("created_at", unit, scope.time_zone)
     values = samples.withColumns({"bucket": bucket, "value": F.col(_checked(metric))})
-    return _percentiles(values, [*SITE, "bucket"], Groups(samples, SITE).walk)
+    keys = [*SITE, "bucket"]
+    return Groups(values, keys).apply(values, lambda part, walk: _percentiles(part, keys, walk))
 
 
 def vitals_by_dimension(
@@ -58,11 +61,14 @@ def vitals_by_dimension(
 ) -> DataFrame:
     """The values of each dimension with the worst 75th percentile; devices are all listed."""
     samples, group = _samples(events, scope), [*SITE, "dimension"]
-    walk = Groups(samples, SITE).walk
     labels = {name: or_empty(stored_value(name)) for name in dimensions}
-    values = stack(samples, [*SITE, _checked(metric)], labels, value="label")
-    measured = _percentiles(values.withColumnRenamed(metric, "value"), [*group, "label"], walk)
-    ranked = walk.scan(measured, group, [F.desc_nulls_last("p75"), "label"], rank=count_of())
+
+    def rank(part: DataFrame, walk: Walk) -> DataFrame:
+        values = stack(part, [*SITE, _checked(metric)], labels, value="label")
+        measured = _percentiles(values.withColumnRenamed(metric, "value"), [*group, "label"], walk)
+        return walk.scan(measured, group, [F.desc_nulls_last("p75"), "label"], rank=count_of())
+
+    ranked = Groups(samples, SITE).apply(samples, rank)
     listed = ranked.where((F.col("rank") <= limit) | (F.col("dimension") == "device"))
     return listed.select(
         *group, F.col("label").alias("value"), F.col("rank").cast("int"), "samples", *PERCENTILES

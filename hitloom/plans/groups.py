@@ -14,6 +14,8 @@ MAX_GROUP_ROWS = "spark.hitloom.maxGroupRows"
 """The session setting for the most rows of one group that a single task may be given."""
 
 _DEFAULT_MAX_GROUP_ROWS = 1_000_000
+# More heavy groups than this are kept in a table rather than in a list.
+_MAX_LISTED_GROUPS = 20_000
 
 
 class Walk(NamedTuple):
@@ -40,8 +42,12 @@ class Groups:
         self._keys = tuple(keys)
         grouped = rows.groupBy(F.xxhash64(*keys).alias("_heavy"))
         work = grouped.agg(F.sum(F.lit(weight)).alias("work"))
-        heavy = materialize(work.where(F.col("work") > limit).drop("work"))
-        self._heavy = None if heavy.isEmpty() else heavy
+        heavy = work.where(F.col("work") > limit).drop("work")
+        listed = heavy.limit(_MAX_LISTED_GROUPS + 1).toArrow()
+        if len(listed) > _MAX_LISTED_GROUPS:
+            self._heavy = materialize(heavy)
+        else:
+            self._heavy = rows.sparkSession.createDataFrame(listed) if len(listed) else None
 
     @property
     def walk(self) -> Walk:

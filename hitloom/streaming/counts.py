@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.events import is_view
-from hitloom.functions.times import MINUTE, floor_time
+from hitloom.functions.times import MINUTE, days_around, floor_time
 from hitloom.model import EVENT_ORDER, SESSION, SITE, VISIT
 from hitloom.operators.maintenance.rollups import LISTS, Rollup
 from hitloom.operators.traffic.realtime import ACTIVE_WINDOW
@@ -22,15 +22,16 @@ def _series(name: str, time: str, *counts: str) -> Table:
     return Table(name, split=by_month, order=(*SITE, time), combine=partial(add_up, counts=counts))
 
 
-def _sightings(name: str, time: str) -> Table:
-    """Who has been counted in each bucket of a series, so that nobody is counted there again."""
+def _sightings(name: str) -> Table:
+    """Who has been counted in each minute of a series, so that nobody is counted there again."""
+    time = "minute_start"
     return Table(name, split=Split("event_date", time, "day"), key=(*SESSION, time))
 
 
 MINUTE_SERIES = _series("minute_series", "minute_start", "views", "visitors")
 ACTIVE_SERIES = _series("active_series", "window_end", "active_visitors")
-_MINUTE_VISITORS = _sightings("minute_series_visitor", "minute_start")
-_ACTIVE_VISITORS = _sightings("active_series_visitor", "window_end")
+_MINUTE_VISITORS = _sightings("minute_series_visitor")
+_ACTIVE_VISITORS = _sightings("active_series_visitor")
 
 
 def rollup_job(rollup: Rollup) -> StreamJob:
@@ -53,11 +54,21 @@ def _minute_changes(batch: DataFrame, store: Store) -> Writes:
 
 
 def _window_changes(batch: DataFrame, store: Store) -> Writes:
-    minute = floor_time("created_at", MINUTE)
-    ends = F.array(*[minute + MINUTE * (n + 1) for n in range(ACTIVE_WINDOW // MINUTE)])
-    newcomers = _newcomers(batch.withColumn("window_end", F.explode(ends)), _ACTIVE_VISITORS, store)
-    counts = newcomers.groupBy(*SITE, "window_end").agg(F.count("*").alias("active_visitors"))
-    return {_ACTIVE_VISITORS: newcomers, ACTIVE_SERIES: counts}
+    """A visitor is new to the windows of their new minutes that no stored minute reaches."""
+    minutes = batch.withColumn("minute_start", floor_time("created_at", MINUTE))
+    fresh = _newcomers(minutes, _ACTIVE_VISITORS, store)
+    windows = _windows_of(fresh)
+    if store.has(_ACTIVE_VISITORS):
+        dates = days_around(_ACTIVE_VISITORS.dates_of(fresh), -1, 1)
+        counted = _windows_of(store.read_near(_ACTIVE_VISITORS, dates, fresh, SESSION))
+        windows = windows.join(counted, windows.columns, "left_anti")
+    counts = windows.groupBy(*SITE, "window_end").agg(F.count("*").alias("active_visitors"))
+    return {_ACTIVE_VISITORS: fresh, ACTIVE_SERIES: counts}
+
+
+def _windows_of(minutes: DataFrame) -> DataFrame:
+    ends = [F.col("minute_start") + MINUTE * (n + 1) for n in range(ACTIVE_WINDOW // MINUTE)]
+    return minutes.select(*SESSION, F.explode(F.array(*ends)).alias("window_end")).distinct()
 
 
 def _newcomers(rows: DataFrame, sightings: Table, store: Store) -> DataFrame:

@@ -1,8 +1,9 @@
 """Every query that has an SQL statement returns exactly its rows, by a plan that can scale."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hitloom.catalog import ready_made_queries, sql_statement, stated_queries
 from hitloom.operators.traffic.queries import website_overview
@@ -12,7 +13,21 @@ UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "Ev
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, sample):
+def written_plans():
+    """The plan behind every Parquet table that the queries write on their way, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        plans[path] = physical_plan(writer._df)
+        write(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, sample, written_plans):
     """The plan and rows of each selected query; they are small, so several run at once."""
 
     def run(query):
@@ -38,6 +53,12 @@ def test_query_matches_its_statement(runs, sample, name):
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
+def test_written_tables_come_from_plans_that_can_scale(runs, written_plans):
+    wait(runs.values())
+    found = {path: s for path, plan in written_plans.items() for s in UNSCALABLE_STEPS if s in plan}
+    assert not found
+
+
 def test_the_range_and_the_columns_reach_the_scan(spark, sample):
     plan = physical_plan(website_overview(spark, sample))
     assert "GreaterThanOrEqual(created_at" in plan
