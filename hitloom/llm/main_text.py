@@ -22,7 +22,7 @@ _SLICE_BYTES = 4 << 20
 _PRIOR = np.array(
     [
         [0.98, 0.98, 0.95, 0.10, 0.98, 0.30, 0.98, 0.80],
-        [0.95, 0.25, 0.15, 0.02, 0.30, 0.05, 0.30, 0.05],
+        [0.95, 0.08, 0.05, 0.02, 0.30, 0.05, 0.30, 0.05],
         [0.02, 0.02, 0.02, 0.02, 0.05, 0.05, 0.05, 0.05],
         [0.02, 0.02, 0.02, 0.02, 0.95, 0.95, 0.95, 0.95],
     ]

@@ -87,6 +87,7 @@ class Element:
     article: "Element | None" = None
     furniture: bool = False
     named_article: bool = False
+    attributes: str = ""
     holds_title: bool = False
     holds_main: bool = False
     words: int = 0
@@ -117,7 +118,8 @@ def read_tokens(html: str) -> list[Token]:
     _settle_furniture(elements)
     host = _find_host(tokens)
     for element in elements:
-        if element is host or element.parent and element.parent.zone in (Zone.HOST, Zone.INSET):
+        inherits = element.parent and element.parent.zone in (Zone.HOST, Zone.INSET)
+        if inherits or element is host or host and _are_twins(element, host):
             element.zone = Zone.INSET if element.furniture else Zone.HOST
         elif element.furniture:
             element.zone = Zone.FURNITURE
@@ -146,7 +148,7 @@ class _OpenElements:
         while name in _ENDS and self.top.block.name in _ENDS[name].split():
             self.end(self.top.block.name)
         top, role = self.top, _role(name, attributes)
-        element = Element(name, top, top.block, top.container, top.article, *role)
+        element = Element(name, top, top.block, top.container, top.article, *role, attributes)
         if name in _LAYOUT:
             element.block = element.container = element
         elif name in _PARAGRAPHS:
@@ -249,9 +251,15 @@ def _settle_furniture(elements: list[Element]) -> None:
         element.furniture |= element.parent.furniture
 
 
+def _are_twins(one: Element, other: Element) -> bool:
+    """Whether two elements look like parts of one text: siblings with the same attributes."""
+    alike = (one.name, one.attributes) == (other.name, other.attributes)
+    return alike and one.parent is other.parent and bool(one.attributes) and one.name != "article"
+
+
 def _find_host(tokens: list[Token]) -> Element | None:
     """The container with the most prose close below it; a title or a telling name counts extra."""
-    prose, titled = Counter(), []
+    prose, headings = Counter(), {"h1": [], "h2": []}
     for token in tokens:
         if token.kind < Kind.LINK_WORDS and token.size and not token.element.furniture:
             container = token.element.container
@@ -259,9 +267,10 @@ def _find_host(tokens: list[Token]) -> Element | None:
             if container.parent:
                 share = 2 if token.kind is Kind.LOOSE_WORDS else 3
                 prose[container.parent.container] += token.size / share
-            if token.kind is Kind.TITLE_WORDS:
-                titled.append(token.element.block)
-    with_title = {title.container for title in titled if title.container.words > title.words}
+            if token.element.block.name in headings:
+                headings[token.element.block.name].append(token.element.block)
+    titles = headings["h1"] or headings["h2"]
+    with_title = {title.container for title in titles if title.container.words > title.words}
 
     def claim(container: Element) -> tuple[bool, float]:
         named = container.named_article or container.article is not None

@@ -44,6 +44,8 @@ LAYOUTS = {
         <form><label>{NOTE}</label><input><button>Go</button></form><p>{LAST}</p></article>""",
     "nested articles": f"""<article>{BODY}<section><article><p>{prose("reply", 200)}</p></article>
         <article><p>{NOTE}</p></article></section></article>""",
+    "text in parts": f"""<div><div class=t><h2>{TITLE}</h2><p>{FIRST}</p></div><div class=t>
+        <p>{SECOND}</p><p>{LAST}</p></div><div class=u><p>{prose("remark", 50)}</p></div></div>""",
     "teaser": f"<div>{BODY}</div><div><div><article><p>{NOTE}</p></article></div></div>",
     "page in a form": f"<FORM><DIV>{LINKS}</DIV><DIV>{BODY}</DIV></FORM>",
     "flat": f"{LINKS}{BODY}{LINKS}",
