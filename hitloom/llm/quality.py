@@ -78,8 +78,8 @@ def fit_quality(
     Each half of the sample is described with word odds from the other half, or the field would
     trust them too much.
 
-    Null ids and other labels are ignored, and so is a document whose labels disagree. The result is
-    None if no labelled document is left.
+    Repeated rows count once. Null ids and other labels are ignored, and so is a document whose
+    labels disagree. The result is None if no labelled document is left.
     """
     quality = F.col("quality").cast("int")
     verdicts = (
@@ -94,7 +94,7 @@ def fit_quality(
         "text", "label", F.xxhash64("doc_id", "text").alias("draw")
     )
     with working_tables(docs.sparkSession) as keep:
-        sample = keep(sample)
+        sample = keep(sample.distinct())
         odds = _word_odds(sample)
         table = _labelled_runs(sample, odds).orderBy("draw").limit(sample_size).toArrow()
     if not len(table):
