@@ -16,13 +16,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.llm.kmeans_tree import KMeansTree
 from hitloom.llm.runtime import Batches, Columns, map_batches, stored, working_tables
 from hitloom.llm.texts import mix, offsets_of
+from hitloom.plans.ranking import top_k
 
+_FOUND = "query_id long, vec_id long, score double, leaf int"
 _BUNDLE_QUERIES = 256
 _WIDENING = 1.1
 # Far more than the rounding error of a distance from dot products, relative to the squared norms.
@@ -107,14 +109,45 @@ class VectorIndex:
             layout = context.broadcast(_Layout(tree.value, starts.tolist(), block_rows))
             return cls(stored(_blocks(filed, layout)), layout, dimensions)
 
-    def search(self, queries: DataFrame, k: int, leaf_visits: int | None) -> DataFrame:
-        """Each query's ``k`` nearest in its best ``leaf_visits`` leaves; None searches exactly.
+    def search(self, queries: DataFrame, k: int, leaf_visits: int) -> DataFrame:
+        """Each query's ``k`` nearest in its best ``leaf_visits`` leaves.
 
         The columns are ``query_id``, ``rank`` (from 1), ``vec_id`` and the distance as ``score``,
         computed in double precision. Ties go to the smaller id, and a query never finds its own id.
         A query visits further leaves while it has seen fewer than ``k`` candidates.
         """
-        return self._search(_items(_usable(queries), self.dimensions), k, leaf_visits).drop("leaf")
+        layout, dimensions = self.layout, self.dimensions
+
+        def route_task(batches: Batches) -> Iterator[Columns]:
+            for batch in batches:
+                for first in range(0, len(batch), _BUNDLE_QUERIES):
+                    some = batch[first : first + _BUNDLE_QUERIES]
+                    ids, vectors = some["id"].to_numpy(), _matrix(some["vector"], dimensions)
+                    yield from _bundles(ids, vectors, layout.value, k, leaf_visits)
+
+        def scan_task(batches: Batches) -> Iterator[Columns]:
+            for batch in batches:
+                for members, *bundle in zip(*batch.columns, strict=True):
+                    ids, vectors, visits = (part.values.to_numpy() for part in bundle)
+                    yield _scan(members.values, ids, vectors.reshape(-1, dimensions), k, visits)
+
+        queries = _items(_usable(queries), dimensions)
+        spread = queries.repartition(max(ceil(queries.count() / _BUNDLE_QUERIES), 1), "id")
+        schema = "block long, ids array<long>, vectors array<double>, visits array<int>"
+        cells = map_batches(spread, route_task, schema).join(self.blocks, "block")
+        cells = cells.select("members", "ids", "vectors", "visits")
+        return _ranked(map_batches(cells, scan_task, _FOUND), k).drop("leaf")
+
+    def search_exactly(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> DataFrame:
+        """As :meth:`search` in all leaves, with each hit's ``leaf``, for a few local queries."""
+        shared = self.blocks.sparkSession.sparkContext.broadcast((ids, vectors))
+
+        def scan_task(batches: Batches) -> Iterator[Columns]:
+            for batch in batches:
+                for members in batch["members"]:
+                    yield _scan(members.values, *shared.value, k)
+
+        return _ranked(map_batches(self.blocks, scan_task, _FOUND), k)
 
     def calibrate(
         self, queries: DataFrame, k: int, recall: float = 0.95, sample_size: int = 256
@@ -124,13 +157,16 @@ class VectorIndex:
         Their true neighbours come from an exact search of all rows. The measured recall must exceed
         the target by two standard errors, so that it holds for the other queries too.
         """
-        sample = _draw(_items(_usable(queries), self.dimensions), sample_size)
+        sample = _draw(_items(_usable(queries), self.dimensions), sample_size).toArrow()
+        if not len(sample):
+            return Calibration(1, 1.0)
+        ids, vectors = sample["id"].to_numpy(), _matrix(sample["vector"], self.dimensions)
         true_leaves = defaultdict(list)
-        for query_id, leaf in self._search(sample, k, None).select("query_id", "leaf").collect():
-            true_leaves[query_id].append(leaf)
+        for hit in self.search_exactly(ids, vectors, k).collect():
+            true_leaves[hit.query_id].append(hit.leaf)
         needed = [
-            _visits_until(true_leaves[query_id], self.layout.value.filled_leaves(np.array(vector)))
-            for query_id, vector in sample.collect()
+            _visits_until(true_leaves[query_id], self.layout.value.filled_leaves(vector))
+            for query_id, vector in zip(ids.tolist(), vectors, strict=True)
             if query_id in true_leaves
         ]
         visits = 1
@@ -140,30 +176,6 @@ class VectorIndex:
                 return Calibration(visits, float(found.mean()))
             visits = ceil(visits * _WIDENING)
 
-    def _search(self, queries: DataFrame, k: int, leaf_visits: int | None) -> DataFrame:
-        layout, dimensions = self.layout, self.dimensions
-
-        def route_task(batches: Batches) -> Iterator[Columns]:
-            for batch in batches:
-                for first in range(0, len(batch), _BUNDLE_QUERIES):
-                    some = batch[first : first + _BUNDLE_QUERIES]
-                    ids, vectors = some["id"].to_numpy(), _matrix(some["vector"], dimensions)
-                    yield from _bundles(ids, vectors, layout.value, k, leaf_visits)
-
-        def scan_task(batches: Batches) -> Iterator[Columns]:
-            for batch in batches:
-                for row in range(len(batch)):
-                    cell = {name: batch[name][row].values for name in batch.schema.names}
-                    yield _scan(cell, k, dimensions)
-
-        spread = queries.repartition(max(ceil(queries.count() / _BUNDLE_QUERIES), 1), "id")
-        schema = "block long, ids array<long>, vectors array<double>, visits array<int>"
-        cells = map_batches(spread, route_task, schema).join(self.blocks, "block").drop("block")
-        found = map_batches(cells, scan_task, "query_id long, vec_id long, score double, leaf int")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", "leaf")
-        return ranked.where(F.col("rank") <= k)
-
 
 def nearest_neighbours(
     embeddings: DataFrame,
@@ -226,13 +238,9 @@ def _visits_until(wanted: list[int], leaves: Iterator[int]) -> np.ndarray:
 
 
 def _bundles(
-    ids: np.ndarray, vectors: np.ndarray, layout: _Layout, k: int, leaf_visits: int | None
+    ids: np.ndarray, vectors: np.ndarray, layout: _Layout, k: int, leaf_visits: int
 ) -> Iterator[Columns]:
     """For each block, the queries that visit it and their pairs of leaf and query number."""
-    if leaf_visits is None:
-        for block in range(ceil(layout.starts[-1] / layout.block_rows)):
-            yield {"block": [block], "ids": [ids], "vectors": [vectors.ravel()], "visits": [None]}
-        return
     by_block = defaultdict(list)
     for query, vector in enumerate(vectors):
         for block, leaf in layout.visits(vector, leaf_visits, k + 1):
@@ -244,20 +252,30 @@ def _bundles(
         yield {"block": [block]} | {name: [values.ravel()] for name, values in bundle.items()}
 
 
-def _scan(cell: dict[str, pa.Array], k: int, dimensions: int) -> Columns:
-    """The ``k`` nearest of each query of a bundle among its leaves in one block.
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    ranked = top_k(found, ["query_id"], ["score", "vec_id"], k)
+    return ranked.select("query_id", "rank", "vec_id", "score", "leaf")
+
+
+def _scan(
+    members: pa.StructArray,
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    k: int,
+    visits: np.ndarray | None = None,
+) -> Columns:
+    """The ``k`` nearest of each query in one block, among the leaves that it ``visits`` or all.
 
     Matrix products rank the rows, and those at the top are then measured exactly.
     """
-    leaves, ids, vectors = cell["members"].flatten()
-    leaves, ids, vectors = leaves.to_numpy(), ids.to_numpy(), _matrix(vectors, dimensions)
-    query_ids, queries = cell["ids"].to_numpy(), cell["vectors"].to_numpy().reshape(-1, dimensions)
+    leaves, ids, vectors = members.flatten()
+    leaves, ids, vectors = leaves.to_numpy(), ids.to_numpy(), _matrix(vectors, queries.shape[1])
     norms = (vectors**2).sum(axis=1)
-    if cell["visits"] is None:
+    if visits is None:
         rough = norms - 2 * queries @ vectors.T
     else:
         rough = np.full((len(queries), len(ids)), np.inf)
-        visited, visitors = cell["visits"].to_numpy().reshape(-1, 2).T
+        visited, visitors = visits.reshape(-1, 2).T
         for leaf in np.unique(visited):
             asking, rows = visitors[visited == leaf], np.flatnonzero(leaves == leaf)
             rough[np.ix_(asking, rows)] = norms[rows] - 2 * queries[asking] @ vectors[rows].T

@@ -66,10 +66,11 @@ def test_every_row_is_indexed_and_copies_are_spread_over_blocks(index):
     assert sum(sizes) == 3000 and max(sizes) < 250
 
 
-@pytest.mark.parametrize("visits", [None, 10_000])
-def test_visiting_all_leaves_is_exact_with_ties_to_the_smaller_id(index, table, vectors, visits):
-    found = index.search(table.where("vec_id % 100 = 0"), 10, visits)
-    assert values(found, *COLUMNS) == exact(vectors, range(0, 3000, 100))
+def test_visiting_all_leaves_is_exact_with_ties_to_the_smaller_id(index, table, vectors):
+    ids = np.arange(0, 3000, 100)
+    routed = index.search(table.where("vec_id % 100 = 0"), 10, leaf_visits=10_000)
+    scanned = index.search_exactly(ids, vectors[ids].astype(float), 10)
+    assert values(routed, *COLUMNS) == values(scanned, *COLUMNS) == exact(vectors, ids)
 
 
 def test_calibration_widens_until_other_queries_reach_the_recall(index, table, vectors):
