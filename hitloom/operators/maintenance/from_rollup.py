@@ -129,7 +129,8 @@ def profiles_from_rollup(rollup: DataFrame, scope: Scope = EVERYTHING) -> DataFr
 def check_scope(scope: Scope, attributes: Sequence[str], unit: str = "hour") -> None:
     """Refuse a scope or a unit that would cut through a row of a rollup with ``attributes``."""
     on_events = any(item.column not in attributes for item in scope.segment.filters)
-    if on_events or scope.events or scope.cohort or scope.segment.exclude_bounces:
+    on_events = on_events or scope.events is not None or scope.resets is not None
+    if on_events or scope.cohort or scope.segment.exclude_bounces:
         raise ValueError("The rollup cannot answer filters on single events.")
     edges = filter(None, (scope.start, scope.end and scope.end + timedelta.resolution))
     if unit in ("second", "minute") or any(e.timestamp() % HOUR.total_seconds() for e in edges):

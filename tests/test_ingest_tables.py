@@ -1,6 +1,7 @@
 """What the ingest jobs write, and that running them again writes nothing twice."""
 
 import json
+from functools import partial
 
 import pytest
 
@@ -111,6 +112,17 @@ def test_links_become_events_of_their_source(run):
     assert values(refused, "reason") == ["bot", "not_found", "not_found"]
 
 
+@pytest.mark.parametrize("block", [False, True])
+def test_links_get_a_place_and_a_session_and_can_be_blocked(run, block):
+    rows = [request("/q/flyer", headers={"x-real-ip": ip}) for ip in ("1.0.0.5", "9.1.1.1")]
+    with pytest.warns(UserWarning, match="demo secret"):
+        store = run(partial(queries.ingest_link_pixel_hits, block=block), schemas.REQUESTS, rows)
+    countries = ["NO"] if block else [None, "NO"]
+    assert values(store.read(schemas.EVENTS), "country") == countries
+    assert values(store.read(schemas.SESSIONS), "country") == countries
+    assert values(store.read(requests.REFUSED_REQUESTS), "reason") == ["blocked"] * block
+
+
 def test_recorder_posts_are_stored_or_quarantined_once(run):
     recording = sent("record", events=[{"type": 4}])
     rows = [

@@ -118,6 +118,7 @@ def test_the_rollup_answers_like_raw_events(spark, sample, rollup, on_rollup, on
     [
         EVERYTHING.where(Filter("path", "eq", "/")),
         Scope(segment=Segment(exclude_bounces=True)),
+        Scope(events=("one",)),
         Scope(start=at("10:30")),
         Scope(end=at("11:00")),
         replace(MARCH_ON_MOBILE, time_zone="Asia/Kolkata"),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitloom.functions.addresses import address_key
+from hitloom.operators.replays.recordings import for_each_recording
 from hitloom.operators.traffic import queries as traffic
 from hitloom.plans.draws import likely_draws, rank_by_draw
 from hitloom.plans.groups import ACROSS_TASKS, IN_ONE_TASK, MAX_GROUP_ROWS, Groups
@@ -19,7 +20,7 @@ from hitloom.plans.ranges import RangeIndex
 from hitloom.plans.ranking import Pages, paginate, top_k
 from hitloom.plans.rules import RuleBook
 from hitloom.plans.scans import BEFORE, THROUGH, WHOLE, Running, range_scan, window_scan
-from hitloom.sources.schemas import EVENTS, RULES
+from hitloom.sources.schemas import EVENTS, REPLAYS, RULES
 from tests.support import assert_same_rows, event, frame, physical_plan, records, settings, values
 
 WALKS = pytest.mark.parametrize("walk", [IN_ONE_TASK, ACROSS_TASKS], ids=["one task", "many tasks"])
@@ -125,6 +126,19 @@ def test_only_oversized_groups_are_spread_however_many_they_are(spark, skewed):
         assert spread_keys(mostly_pairs) == set(range(30_000))
 
 
+def test_a_recording_is_heavy_by_its_elements_or_its_bytes_whatever_it_claims(spark):
+    contents = {"many": ["1"] * 500, "large": ["x" * 300_000], "small": ["1"]}
+    rows = [
+        {"website_id": "site", "visit_id": name, "events": events, "event_count": 1}
+        for name, events in contents.items()
+    ]
+    with settings(spark, {MAX_GROUP_ROWS: 1000}):
+        spread = for_each_recording(
+            frame(spark, REPLAYS, rows), lambda part, walk: part.where(F.lit(walk is ACROSS_TASKS))
+        )
+    assert set(values(spread, "visit_id")) == {"many", "large"}
+
+
 def test_a_join_to_an_aggregate_splits_its_hot_key(spark):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha1(id || '')")
     small_cluster = {
