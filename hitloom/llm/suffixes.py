@@ -1,8 +1,9 @@
 """A suffix array and its longest common prefixes, over many sequences, by prefix doubling.
 
-Round ``k`` ranks every suffix by its first ``2^k`` symbols, by sorting the pairs of ranks of their
-two halves (Manber and Myers, 1993). Only distinct pairs are sorted, so a frequent symbol or prefix
-is no hot key. The rounds are logarithmic in the longest prefix that different suffixes share.
+Suffixes are first ranked by their leading eight symbols. Every further round doubles that length,
+by sorting the pairs of ranks of the two halves (Manber and Myers, 1993). Only distinct pairs are
+sorted, so a frequent symbol or prefix is no hot key. The rounds are logarithmic in the longest
+prefix that different suffixes share.
 """
 
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hitloom.llm.runtime import Keep, number_in_order
 
+_FIRST_LENGTH = 8
 _PAST_THE_END = 0
 
 
@@ -32,18 +34,20 @@ def suffix_array(items: DataFrame, keep: Keep) -> SuffixArray:
     symbols = items.select("symbol").distinct()
     alphabet, distinct = number_in_order(symbols, ["symbol"], "rank", keep)
     ranks = items.join(alphabet, "symbol").withColumn("head", F.col("rank"))
-    in_sequence, levels = Window.partitionBy("sequence").orderBy("offset"), []
-    while (half := 1 << len(levels)) < longest:
-        right = F.lead("rank", half, _PAST_THE_END).over(in_sequence).alias("right")
-        pairs = keep(ranks.select("sequence", "offset", "head", F.col("rank").alias("left"), right))
-        prefixes = pairs.select("head", "left", "right").distinct()
-        level, count = number_in_order(prefixes, ["left", "right"], "rank", keep)
+    in_sequence, levels, length = Window.partitionBy("sequence").orderBy("offset"), {}, 1
+    while length < longest:
+        longer = max(2 * length, _FIRST_LENGTH)
+        later = (F.lead("rank", ahead, _PAST_THE_END) for ahead in range(length, longer, length))
+        parts = F.array("rank", *(part.over(in_sequence) for part in later)).alias("parts")
+        prefixes = keep(ranks.select("sequence", "offset", "head", parts))
+        order = ["head", "parts"]
+        level, count = number_in_order(prefixes.select(order).distinct(), order, "rank", keep)
         if count == distinct:
             break
-        ranks, distinct = pairs.join(level.drop("head"), ["left", "right"]), count
-        levels.append(level)
-    common = _common_prefixes(levels[-1] if levels else alphabet, levels)
-    return SuffixArray(ranks.select("sequence", "offset", "rank"), common)
+        levels[length] = level
+        ranks, distinct, length = prefixes.join(level, order), count, longer
+    common = _common_prefixes(levels) if levels else alphabet.selectExpr("rank", "0 AS lcp")
+    return SuffixArray(ranks.select("sequence", "offset", "rank"), common.where("lcp > 0"))
 
 
 def lcp_intervals(common: DataFrame, deepest: int, keep: Keep) -> DataFrame:
@@ -64,20 +68,24 @@ def lcp_intervals(common: DataFrame, deepest: int, keep: Keep) -> DataFrame:
     return ends.groupBy("depth", "interval", "rank").agg(F.min("lcp").alias("lcp"))
 
 
-def _common_prefixes(final: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Compare neighbours by halves: if the left halves are equal, count them and go on right."""
-    rank = F.col("rank")
-    pairs = final.select(rank, (rank - 1).alias("a"), rank.alias("b"), F.lit(0).alias("lcp"))
-    for depth, level in reversed(list(enumerate(levels))):
-        for side in "ab":
-            halves = F.struct("head", "left", "right").alias(f"of_{side}")
-            pairs = pairs.join(level.select(rank.alias(side), halves), side, "left")
-        if level is final:
-            pairs = pairs.where("of_a.head = of_b.head")
-        pairs = pairs.selectExpr(
+def _common_prefixes(levels: dict[int, DataFrame]) -> DataFrame:
+    """Compare neighbours level by level: count their equal parts and look into the next one.
+
+    ``levels`` has each round's ranks by the length of their parts.
+    """
+    pairs = None
+    for length, level in reversed(levels.items()):
+        one, other = (level.toDF("head", f"of_{side}", side) for side in "ab")
+        if pairs is None:
+            # Neighbours that begin with different symbols share nothing and drop out here.
+            pairs = other.withColumns({"a": F.col("b") - 1, "rank": F.col("b"), "lcp": F.lit(0)})
+            pairs = pairs.join(one, ["head", "a"])
+        else:
+            pairs = pairs.join(one, "a", "left").join(other, "b", "left")
+        equal = F.array_position(F.zip_with("of_a", "of_b", lambda x, y: x == y), False) - 1
+        pairs = pairs.withColumn("equal", equal.cast("int")).select(
             "rank",
-            "IF(of_a.left = of_b.left, of_a.right, of_a.left) AS a",
-            "IF(of_a.left = of_b.left, of_b.right, of_b.left) AS b",
-            f"IF(of_a.left = of_b.left, lcp + {1 << depth}, lcp) AS lcp",
+            *(F.get(f"of_{side}", "equal").alias(side) for side in "ab"),
+            (F.col("lcp") + F.zeroifnull("equal") * length).alias("lcp"),
         )
-    return pairs.where("lcp > 0").select("rank", "lcp")
+    return pairs.select("rank", "lcp")

@@ -34,6 +34,7 @@ def plain_dedup(rows: list[tuple], rule: LongEnough) -> list[tuple]:
 def test_ranks_and_common_prefixes_equal_sorting_the_suffixes(spark):
     draw = random.Random(0)
     texts = ["banana", "bandana", "a" * 11, *("".join(draw.choices("ab", k=14)) for _ in range(6))]
+    texts += ["abc" * 15 + "x", "bca" * 13 + "y"]
     items = [
         {"sequence": number, "offset": offset, "symbol": symbol}
         for number, text in enumerate(texts)
