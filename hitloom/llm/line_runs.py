@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitloom.functions.text import any_of
 from hitloom.llm.documents import KEY, doc_id_of, keyed, merge_spans, rewritten, with_findings
 from hitloom.llm.runtime import Keep, stored, working_tables
 from hitloom.llm.suffixes import lcp_intervals, suffix_array
@@ -17,6 +18,7 @@ from hitloom.plans.joins import attach
 
 # A line break before a line that is not blank. Blank lines thus belong to the line above them.
 _LINE_BREAK = r"\n(?=[ \t\r]*+[^ \t\r\n])"
+_BLANKS = " \t\r\n"
 _SUFFIX = ["sequence", "offset"]
 
 
@@ -73,7 +75,11 @@ def _place() -> Column:
 def _repeated_lines(docs: DataFrame, keep: Keep) -> DataFrame:
     """The place, id (``symbol``) and ``chars`` of every line that occurs more than once."""
     split = keyed(docs).select(*KEY, F.posexplode(F.split("text", _LINE_BREAK)))
-    trimmed = split.withColumn("line", F.btrim("col", F.lit(" \t\r\n"))).where("line != ''")
+    # Trimming a set of characters decodes the whole line, so it is done only where it is needed.
+    raw = F.col("col")
+    is_padded = any_of(raw.startswith(blank) | raw.endswith(blank) for blank in _BLANKS)
+    line = F.when(is_padded, F.btrim(raw, F.lit(_BLANKS))).otherwise(raw)
+    trimmed = split.withColumn("line", line).where("line != ''")
     symbol = F.struct(F.xxhash64("line").alias("high"), F.hash("line").alias("low"))
     columns = {"start": F.col("pos"), "symbol": symbol, "chars": F.length("line")}
     lines = keep(trimmed.withColumns(columns).select(*KEY, *columns))
