@@ -87,7 +87,11 @@ def minimizers(words: Words, rule: PassageRule) -> tuple[np.ndarray, list[np.nda
         (sums[places + length] - sums[places]) * unwind[places] * (left[places] >= length)
         for length in rule.lengths
     ]
-    return places, hashes
+    # In a text that repeats itself every place ties. Of seeds that are alike, a few are enough.
+    same_text = np.diff(places + left[places], prepend=-1) == 0
+    alike = same_text & (np.diff(hashes[-1], prepend=np.uint64(0)) == 0) & (hashes[-1] != 0)
+    kept = ~alike | (np.diff(left[places] // (2 * rule.spacing), prepend=-1) != 0)
+    return places[kept], [some[kept] for some in hashes]
 
 
 def _powers(base: np.uint64, count: int) -> np.ndarray:
