@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from hitloom.llm.runtime import Batches
-from hitloom.llm.texts import offsets_of, text_slices
+from hitloom.llm.texts import text_slices
 
 ID_TYPE = np.dtype("<u4")
 """How ids are held in binary columns."""
@@ -20,7 +20,8 @@ ID_TYPE = np.dtype("<u4")
 _DEFAULT_FILE = "word_bpe_49k.json"
 _SLICE_BYTES = 4 << 20
 _REMEMBERED_BYTES = 64 << 20
-_WORDS_PER_CALL = 1024
+_WORDS_PER_CALL = 256
+_DIVIDER = "`"
 _SPACING_PROBE = " It's 12 3,  e \u0301 New York.\n\n\t- -\x0b\x0c\r\nend "
 
 
@@ -65,7 +66,8 @@ class _Vocabulary:
         self.largest_id = max(self._tokenizer.get_vocab().values())
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
-        by_word = self._encode_words(pa.array(_SPACING_PROBE.split())).flatten().to_pylist()
+        self._divider = self._encode_text(_DIVIDER)
+        by_word = [token for word in _SPACING_PROBE.split() for token in self._encode_text(word)]
         self._by_word = by_word == self._encode_text(_SPACING_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,16 +100,21 @@ class _Vocabulary:
         return self._ids.take(places)
 
     def _encode_text(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        tokens = self._tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
-        )
-        counts = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(words))
-        return pa.LargeListArray.from_arrays(offsets_of(counts), np.array(tokens.ids, np.uint32))
+        """Encode words as one text with a divider after each; one by one if any has the divider."""
+        texts = words.to_numpy(zero_copy_only=False)
+        ids = np.array(self._encode_text(f" {_DIVIDER} ".join([*texts, ""])), np.uint32)
+        ends = np.flatnonzero(np.isin(ids, self._divider))
+        if len(self._divider) != 1 or len(ends) != len(texts):
+            return pa.array(map(self._encode_text, texts), self._ids.type)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return pa.LargeListArray.from_arrays(offsets, np.delete(ids, ends))
 
 
 @lru_cache(maxsize=1)
 def _load(definition: str) -> _Vocabulary:
+    # A task has one core; the library would start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _Vocabulary(definition)

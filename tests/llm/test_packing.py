@@ -19,6 +19,7 @@ AWKWARD_TEXTS = [
     " \n\t ",
     "It's  İstanbul's ΟΔΟΣ é ́x 1234,5 <|endoftext|> 日本語 😀\x00\x1c\x85end\r\n",
     "x" * 3000,
+    "a ` b`c ``",
 ]
 
 
