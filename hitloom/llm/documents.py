@@ -5,7 +5,7 @@ they say so. Ids may be null or repeat, so a document is known by its id togethe
 text. Documents are ordered by that pair, with a null id last, and a null text is read as empty.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,6 +56,14 @@ def rewritten(found: DataFrame, text: Column, report: str | None, details: Colum
     return found.select(row.alias("row")).select("row.*")
 
 
+def bound(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, with ``costly`` computed once even where ``use`` mentions it in a loop.
+
+    A column of its own would not do, as the optimizer copies its expression into later filters.
+    """
+    return F.transform(F.array(costly), use)[0]
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
     """Join the overlapping ranges from ``start`` up to ``end`` within each of a document's keys."""
     ordered = Window.partitionBy(*keys).orderBy("start", "end")

@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom.functions.text import any_of
-from hitloom.llm.documents import KEY, doc_id_of, keyed, merge_spans, rewritten, with_findings
+from hitloom.llm.documents import (
+    KEY,
+    bound,
+    doc_id_of,
+    keyed,
+    merge_spans,
+    rewritten,
+    with_findings,
+)
 from hitloom.llm.runtime import Keep, stored, working_tables
 from hitloom.llm.suffixes import lcp_intervals, suffix_array
 from hitloom.plans.joins import attach
@@ -62,10 +70,9 @@ def remove_repeated_lines(
         findings = stored(runs.groupBy(*KEY).agg(F.sort_array(F.collect_list(run)).alias("runs")))
 
     runs, text = F.col("runs"), F.col("row.text")
-    found = with_findings(docs, findings)
-    found = found.withColumn("all_lines", F.when(runs.isNotNull(), F.split(text, _LINE_BREAK)))
-    cleaned = F.when(runs.isNull(), text).otherwise(_without(F.col("all_lines"), runs))
-    return rewritten(found, cleaned, report, F.coalesce(runs, F.array()))
+    shortened = bound(F.split(text, _LINE_BREAK), lambda lines: _without(lines, runs))
+    cleaned = F.when(runs.isNull(), text).otherwise(shortened)
+    return rewritten(with_findings(docs, findings), cleaned, report, F.coalesce(runs, F.array()))
 
 
 def _place() -> Column:

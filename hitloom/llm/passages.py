@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.llm.chaining import Match, Passage, PassageRule, align_chain, chain_anchors
-from hitloom.llm.documents import KEY, KEY_SCHEMA, doc_id_of, keyed, rewritten, with_findings
+from hitloom.llm.documents import KEY, KEY_SCHEMA, bound, doc_id_of, keyed, rewritten, with_findings
 from hitloom.llm.runtime import Batches, Columns, Keep, map_batches, stored, working_tables
 from hitloom.llm.texts import GOLDEN, Words, hash_words, text_slices, utf8
 from hitloom.plans.joins import attach
@@ -58,11 +58,10 @@ def remove_repeated_passages(
         return passage.withField("source_doc_id", doc_id_of(passage["source_doc_id"]))
 
     passages, text = F.col("passages"), F.col("row.text")
-    cleaned = F.when(passages.isNull(), text).otherwise(_without(F.col("bytes"), passages))
+    shortened = bound(F.make_valid_utf8(text).cast("binary"), lambda data: _without(data, passages))
+    cleaned = F.when(passages.isNull(), text).otherwise(shortened)
     details = F.coalesce(F.transform(passages, with_doc_id), F.array())
-    data = F.when(passages.isNotNull(), F.make_valid_utf8(text).cast("binary"))
-    found = with_findings(docs, findings).withColumn("bytes", data)
-    return rewritten(found, cleaned, report, details)
+    return rewritten(with_findings(docs, findings), cleaned, report, details)
 
 
 def minimizers(words: Words, rule: PassageRule) -> tuple[np.ndarray, list[np.ndarray]]:

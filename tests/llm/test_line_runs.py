@@ -1,6 +1,7 @@
 """Line runs: the suffix array and the deletions against brute force."""
 
 import random
+import time
 from os.path import commonprefix
 
 import pyarrow.parquet as pq
@@ -89,6 +90,15 @@ def test_odd_rows_have_defined_results(spark):
     assert reports[5] == [] and reports[9] == [{"start": 0, "lines": 20_000, "source_doc_id": 8}]
 
 
+def test_a_filter_on_the_cleaned_text_does_not_split_it_once_per_line(spark):
+    own = [prose(n, 4) for n in range(30_000)]
+    docs = documents(spark, [(1, "x" * 50), (2, "\n".join(["x" * 50, *own]))])
+    kept = remove_repeated_lines(docs).where("length(text) > 50")
+    started = time.monotonic()
+    assert values(kept, "text") == ["\n".join(own)]
+    assert time.monotonic() - started < 60
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
 
