@@ -1,9 +1,10 @@
 """Texts to token ids with a tokenizer file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ _DEFAULT_FILE = "word_bpe_49k.json"
 _SLICE_BYTES = 4 << 20
 _REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
+_MARKS = ".,;:!?#$%&*"
+_STEM_PROBES = ("the", "Word", "USA", "e", "Unbelievably")
 _DIVIDER = "`"
 _SPACING_PROBE = " It's 12 3,  e \u0301 New York.\n\n\t- -\x0b\x0c\r\nend "
 
@@ -56,7 +59,8 @@ class _Vocabulary:
 
     A tokenizer that drops white space and never looks across it gives a text the ids of its words
     in a row. Each distinct word then goes through the library only once, which is several times
-    faster. Any other tokenizer gets whole texts.
+    faster. If it also ignores case and splits off punctuation, "Word," costs no more than "word".
+    Probes tell which of this holds, and any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -69,16 +73,23 @@ class _Vocabulary:
         self._divider = self._encode_text(_DIVIDER)
         by_word = [token for word in _SPACING_PROBE.split() for token in self._encode_text(word)]
         self._by_word = by_word == self._encode_text(_SPACING_PROBE)
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probes = [word + mark for word in (*_STEM_PROBES, *added) for mark in ("", *_MARKS)]
+        stems = _as_stems(pa.array(probes, pa.large_string())).to_pylist()
+        self._by_stem = self._encode_text(" ".join(probes)) == self._encode_text(" ".join(stems))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and the borders between the texts."""
         if not self._by_word:
             ids = pa.array(map(self._encode_text, texts.to_pylist()), self._ids.type)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
+        if self._by_stem:
+            return _by_words(texts, self._look_up_stems)
+        return _by_words(texts, self._look_up)
+
+    def _look_up_stems(self, distinct: pa.Array) -> pa.Array:
+        ids, offsets = _by_words(_as_stems(distinct), self._look_up)
+        return pa.LargeListArray.from_arrays(offsets, ids)
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
@@ -113,6 +124,24 @@ class _Vocabulary:
         return pa.LargeListArray.from_arrays(offsets, np.delete(ids, ends))
 
 
+def _by_words(
+    texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of ``texts`` and their borders, given those of their distinct words."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.values.dictionary_encode()
+    ids = ids_of(words.dictionary).take(words.indices)
+    return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
+
+
+def _as_stems(words: pa.Array) -> pa.Array:
+    """Words of A to Z in lower case and apart from their closing marks; others as they are."""
+    stems = pc.ascii_rtrim(words, _MARKS)
+    marks = pc.ascii_ltrim(words, ascii_letters)
+    apart = pc.binary_join_element_wise(pc.ascii_lower(stems), marks, pa.scalar(" ", words.type))
+    return pc.if_else(pc.ascii_is_alpha(stems), apart, words)
+
+
 @lru_cache(maxsize=1)
 def _load(definition: str) -> _Vocabulary:
     # A task has one core; the library would start a thread for each of the machine's.

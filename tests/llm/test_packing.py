@@ -20,6 +20,7 @@ AWKWARD_TEXTS = [
     "It's  İstanbul's ΟΔΟΣ é ́x 1234,5 <|endoftext|> 日本語 😀\x00\x1c\x85end\r\n",
     "x" * 3000,
     "a ` b`c ``",
+    "The THE, the!? A.B. don't. DON'T, Öl. é! x1. 's. ...a <|ENDOFTEXT|>. <|endoftext|>, Z$$$ !!",
 ]
 
 
