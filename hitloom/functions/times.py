@@ -6,6 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hitloom.functions.numbers import floor_div
+
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -62,6 +64,17 @@ def time_bucket(instant: Column | str, unit: str, zone: str = "UTC") -> Column:
     return day if unit == "day" else F.trunc(day, unit)
 
 
+def bucket_index(instant: Column | str, unit: str, zone: str = "UTC") -> Column:
+    """A number for the bucket of :func:`time_bucket` that rises by one from each to the next."""
+    if unit in _CLOCK_UNITS:
+        ticks = F.unix_micros(F.from_utc_timestamp(instant, zone))
+        return floor_div(ticks, micros(_CLOCK_UNITS[unit]))
+    day = time_bucket(instant, unit, zone)
+    if unit == "day":
+        return F.unix_date(day)
+    return F.year(day) * 12 + F.month(day) if unit == "month" else F.year(day)
+
+
 def week_start(day: Column | str) -> Column:
     """The Sunday on or before ``day``."""
     return F.date_sub(day, F.dayofweek(day) - 1)

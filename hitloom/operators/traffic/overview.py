@@ -60,7 +60,7 @@ def overview(
     previous period. Sources without views get zeros.
     """
     keys = [*SITE, "period"]
-    periods = _periods(scope.on_sites(_live_sources(sources)), scope, comparison)
+    periods = source_periods(sources, scope, comparison)
     both = replace(scope, start=scope.earlier(comparison).start)
     views = both.select(events).where(is_view()).select(*VIEW_COLUMNS)
     in_period = F.col("created_at").between(F.col("span.start"), F.col("span.end"))
@@ -115,19 +115,8 @@ def segment_stats(
     return _settle_bounces(measured, scope)
 
 
-def _settle_bounces(measured: DataFrame, scope: Scope) -> DataFrame:
-    """A visit that filters leave with one view is still no bounce once bounces are excluded."""
-    if scope.segment.exclude_bounces:
-        return measured.withColumn("bounces", F.lit(0).cast("long"))
-    return measured
-
-
-def _live_sources(sources: DataFrame) -> DataFrame:
-    return sources.where(F.col("deleted_at").isNull()).withColumnRenamed("source_id", "website_id")
-
-
-def _periods(sources: DataFrame, scope: Scope, comparison: Comparison) -> DataFrame:
-    """Two rows per source: ``period`` and its ``span`` from ``start`` to ``end``."""
+def source_periods(sources: DataFrame, scope: Scope, comparison: Comparison) -> DataFrame:
+    """Two rows per live source: ``period`` and its ``span`` from ``start`` to ``end``."""
     start, end = F.greatest(F.lit(scope.edges[0]), "reset_at"), F.lit(scope.edges[1])
 
     def moved_back(edge: Column) -> Column:
@@ -143,4 +132,12 @@ def _periods(sources: DataFrame, scope: Scope, comparison: Comparison) -> DataFr
         "current": F.struct(start.alias("start"), end.alias("end")),
         "previous": F.struct(moved_back(start).alias("start"), moved_back(end).alias("end")),
     }
-    return stack(sources, SITE, spans, "period", "span")
+    live = sources.where(F.isnull("deleted_at")).withColumnRenamed("source_id", "website_id")
+    return stack(scope.on_sites(live), SITE, spans, "period", "span")
+
+
+def _settle_bounces(measured: DataFrame, scope: Scope) -> DataFrame:
+    """A visit that filters leave with one view is still no bounce once bounces are excluded."""
+    if scope.segment.exclude_bounces:
+        return measured.withColumn("bounces", F.lit(0).cast("long"))
+    return measured

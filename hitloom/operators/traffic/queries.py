@@ -10,6 +10,7 @@ from hitloom.model import SITE, VISITOR_COLUMNS
 from hitloom.operators import defaults
 from hitloom.operators.scope import EVERYTHING, Action, Cohort, Comparison, Filter, Scope, Segment
 from hitloom.operators.traffic import channels, overview, rankings, realtime, series, usage
+from hitloom.operators.traffic.comparison import compare_buckets
 from hitloom.plans.reshape import union_all
 from hitloom.sources.schemas import Table
 from hitloom.sources.store import Store
@@ -116,6 +117,25 @@ def traffic_chart(
     return compared.withColumn("unit", F.lit(unit))
 
 
+def period_comparison(
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = defaults.LAST_TWO_WEEKS,
+    comparison: Comparison = "prev",
+    unit: str = "day",
+    segment: Segment | None = None,
+) -> DataFrame:
+    """Every source's traffic and revenue against the period before, day by day and in total.
+
+    A ``unit`` that is too fine for the range is coarsened. A saved ``segment`` applies to both
+    periods and replaces the scope's filters on the same dimensions.
+    """
+    tables, scope = Tables(spark, folder), scope.with_segment(segment) if segment else scope
+    inputs = tables.events, tables.event_data, tables.sources
+    return compare_buckets(*inputs, scope, comparison, scope.chart_unit(unit))
+
+
 def weekly_traffic(spark: SparkSession, folder: str, *, scope: Scope = defaults.LOCAL) -> DataFrame:
     """Visitors by local weekday and hour, to show when each website is busy."""
     return series.weekly_traffic(Tables(spark, folder).events, scope)
