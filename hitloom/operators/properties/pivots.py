@@ -23,7 +23,7 @@ def event_pivot(
     events: DataFrame, event_data: DataFrame, keep: Sequence[str] = EVENT_COLUMNS
 ) -> DataFrame:
     """Each distinct event that has properties, with its distinct entries in key order."""
-    entries = F.collect_set(F.struct("data_key", "data_type", _value()))
+    entries = F.collect_set(F.struct("data_key", "data_type", shown_value()))
     gathered = event_data.groupBy(*EVENT).agg(F.sort_array(entries).alias("entries"))
     owners = events.select(*keep).dropDuplicates(list(EVENT))
     return owners.join(gathered, list(EVENT)).select(*keep, *_arrays(**_ARRAYS))
@@ -31,7 +31,7 @@ def event_pivot(
 
 def session_pivot(session_data: DataFrame) -> DataFrame:
     """Each visitor's current properties in key order, with when and for whom they were written."""
-    entry = F.struct("data_key", "data_type", _value(), "distinct_id", "created_at")
+    entry = F.struct("data_key", "data_type", shown_value(), "distinct_id", "created_at")
     return (
         latest_writes(session_data)
         .groupBy(*SESSION)
@@ -51,7 +51,8 @@ def sessions_with_key(pivot: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _value() -> Column:
+def shown_value() -> Column:
+    """A property's ``value`` as the pivots show it: four decimals, a UTC instant or its text."""
     text = (
         F.when(has_type(DataType.NUMBER), F.col("number_value").cast("string"))
         .when(has_type(DataType.DATE), iso_text("date_value"))

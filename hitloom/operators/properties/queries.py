@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hitloom.functions.events import is_activity
 from hitloom.model import SESSION, SITE, DataType
 from hitloom.operators import defaults
-from hitloom.operators.properties import dates, pivots, reports, selection
+from hitloom.operators.properties import dates, drilldown, pivots, reports, selection
 from hitloom.operators.properties.conditions import PropertyFilter
 from hitloom.operators.properties.reports import EVENT_PROPERTY, SESSION_PROPERTY
 from hitloom.operators.properties.selection import ALL_PROPERTIES, NamedFilters, Subject
@@ -18,7 +18,7 @@ from hitloom.operators.visitors.profiles import activity_counts
 from hitloom.plans.joins import keep_matching
 from hitloom.plans.ranking import Pages, paginate
 from hitloom.plans.reshape import union_all
-from hitloom.sources.schemas import Table, latest_writes
+from hitloom.sources.schemas import EVENT_DATA, SESSION_DATA, Table, latest_writes
 from hitloom.sources.store import Store
 from hitloom.sources.tables import Tables
 
@@ -283,6 +283,36 @@ def date_property_profile(
     return dates.date_histogram(counts, keys)
 
 
+def property_drilldown(
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = defaults.LOCAL,
+    event_filters: NamedFilters = EVENT_FILTERS,
+    audiences: NamedFilters = AUDIENCES,
+    about: Subject = ALL_PROPERTIES,
+    number_zone: str = "UTC",
+) -> DataFrame:
+    """Statistics and daily value counts of the events and audiences that saved filters choose.
+
+    All of their keys count unless ``about`` names one. Date filters and value counts use the
+    scope's time zone, and the statistics are dated in ``number_zone``.
+    """
+    if not event_filters and not audiences:
+        raise ValueError("At least one set of filters is needed.")
+    tables = Tables(spark, folder)
+    sides = (
+        (drilldown.of_passing_events, EVENT_DATA, event_filters),
+        (drilldown.of_passing_sessions, SESSION_DATA, audiences),
+    )
+    properties = union_all(
+        choose(tables.events, tables.read(table), filters, scope, about)
+        for choose, table, filters in sides
+        if filters
+    )
+    return drilldown.profile(properties, scope.time_zone, number_zone)
+
+
 def _of_events(
     tables: Tables,
     scope: Scope,

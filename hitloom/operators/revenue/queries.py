@@ -116,7 +116,7 @@ def buyer_search_page(
     """A page of every website's latest buyers whose city, browser, system or device matches."""
     inputs = _inputs(Tables(spark, folder), stored_orders)
     buyers = reports.buyer_profiles(*inputs, currency, scope)
-    shown = visitor_list(buyers, search, pages, ("city", "browser", "os", "device"))
+    shown = visitor_list(buyers, search, pages, reports.BUYER_SEARCH)
     return shown.select(*_BUYER, "rank", "page", "total", "is_capped")
 
 

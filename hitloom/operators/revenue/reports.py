@@ -23,6 +23,9 @@ from hitloom.plans.rules import RuleBook
 from hitloom.plans.series import fill_series
 from hitloom.session import materialize
 
+BUYER_SEARCH = ("city", "browser", "os", "device")
+"""The attributes in which a search for buyers looks."""
+
 _LEDGER = (*SITE, "currency")
 
 

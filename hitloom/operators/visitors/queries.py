@@ -4,11 +4,14 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hitloom.model import SESSION
 from hitloom.operators import defaults
+from hitloom.operators.revenue.reports import BUYER_SEARCH, buyer_profiles
 from hitloom.operators.scope import EVERYTHING, Comparison, Scope
 from hitloom.operators.traffic.overview import compare_periods, with_both_periods
-from hitloom.operators.visitors import profiles, visits
+from hitloom.operators.visitors import drilldown, profiles, visits
 from hitloom.plans.ranking import FIRST_PAGE, Pages
 from hitloom.sources.tables import Tables
 
@@ -48,6 +51,31 @@ def visitor_activity(spark: SparkSession, folder: str, *, scope: Scope = EVERYTH
     return profiles.visitor_activity(tables.events, tables.event_data, scope)
 
 
+def visitor_drilldown(
+    spark: SparkSession,
+    folder: str,
+    *,
+    scope: Scope = EVERYTHING,
+    currency: str = "USD",
+    search: str | None = "or",
+    pages: Pages | None = None,
+    page_size: int = FIRST_PAGE.size,
+) -> DataFrame:
+    """The actions, properties and recordings of every paying visitor who matches a search.
+
+    All pages of ``page_size`` matches are returned unless ``pages`` asks for some. A scope that
+    names sessions, visits or events looks those up instead, whether their visitors paid or not.
+    """
+    tables = Tables(spark, folder)
+    if any(ids is not None for ids in (scope.sessions, scope.visits, scope.events)):
+        owners = scope.select(tables.events).groupBy(*SESSION)
+        found = owners.agg(F.max("created_at").alias("last_at"))
+    else:
+        found = buyer_profiles(tables.events, tables.event_data, currency, scope)
+        found = found.where(profiles.matches_visitor(search, BUYER_SEARCH)) if search else found
+    return drilldown.stored_items(drilldown.number_visitors(found, page_size, pages), tables, scope)
+
+
 def visits_by_gap(
     spark: SparkSession, folder: str, *, gap: timedelta = visits.VISIT_TIMEOUT
 ) -> DataFrame:
