@@ -1,5 +1,6 @@
 """The whole way from raw hits to the event, property, revenue and session tables."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from hitloom.functions.ids import derived_id
 from hitloom.functions.text import cut_to_limits, non_empty
 from hitloom.functions.times import days_around
-from hitloom.model import CAMPAIGN_COLUMNS, SESSION, VITAL_COLUMNS, EventType
+from hitloom.model import CAMPAIGN_COLUMNS, SESSION, VISIT, VITAL_COLUMNS, EventType
 from hitloom.operators.ingest import clients, identity, pages
 from hitloom.operators.ingest.flattening import leaves_of, property_rows
 from hitloom.operators.ingest.hits import (
@@ -21,8 +22,9 @@ from hitloom.operators.ingest.hits import (
 from hitloom.operators.ingest.places import range_places, with_range_place, with_stated_place
 from hitloom.operators.maintenance.upserts import first_seen
 from hitloom.operators.visitors.visits import with_gap_visit_ids
-from hitloom.plans.joins import keep_matching, narrow_to
+from hitloom.plans.joins import attach, keep_matching, narrow_to
 from hitloom.plans.ranges import RangeIndex
+from hitloom.plans.reshape import union_all
 from hitloom.plans.rules import RuleBook
 from hitloom.session import materialize
 from hitloom.sources import schemas
@@ -61,18 +63,48 @@ class IngestSetup:
     urls: pages.UrlOptions = pages.WHOLE_URLS
 
 
-def load_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> None:
-    """Ingest a delivery of hits into all tables as one version; known hits are skipped."""
-    store.adopt(*FED_TABLES)
+def load_hits(
+    raw_hits: DataFrame, setup: IngestSetup, store: Store, beside: Writes | None = None
+) -> DataFrame:
+    """Ingest a delivery of hits into all tables as one version; return the hits that were new.
+
+    The rows ``beside`` them are inserted into their own tables in that same version.
+    """
+    beside = beside or {}
+    store.adopt(*FED_TABLES, *beside)
     hits = screen_new_hits(raw_hits, setup, store)
     stored = hits.where(F.col("outcome") == "stored")
     events = stored_events(hits)
     visited = with_gap_visit_ids(events, _neighbours(events, store))
     store.commit(
         append={**hit_tables(hits), schemas.EVENTS: visited},
-        insert={schemas.SESSIONS: first_seen(stored)},
+        insert={schemas.SESSIONS: first_seen(stored), **beside},
     )
     store.compact(schemas.CURRENT_SESSION_DATA)
+    return hits
+
+
+def load_deliveries(deliveries: Sequence[DataFrame], setup: IngestSetup, store: Store) -> DataFrame:
+    """Ingest deliveries in turn; list each new event with its ``delivery``, from 1, and visit."""
+    brought = [
+        stored_events(load_hits(raw_hits, setup, store)).withColumn("delivery", F.lit(number))
+        for number, raw_hits in enumerate(deliveries, 1)
+    ]
+    visited = with_stored_visits(union_all(brought), store)
+    return visited.select("hit_id", "delivery", *SESSION, "created_at", "visit_id", "visit_start")
+
+
+def with_outcomes(hits: DataFrame, store: Store) -> DataFrame:
+    """Add to hits, known by their id and time of arrival, what the ledger says became of them."""
+    return hits.join(store.read(LEDGER, LEDGER.dates_of(hits)), list(_HIT_KEY))
+
+
+def with_stored_visits(hits: DataFrame, store: Store) -> DataFrame:
+    """Add the ``visit_id`` and ``visit_start`` of each hit's stored event; null if it has none."""
+    events = narrow_to(store.read(schemas.EVENTS), hits, SESSION)
+    starts = events.groupBy(*VISIT).agg(F.min("created_at").alias("visit_start"))
+    visits = attach(events, starts, VISIT).select("event_id", "visit_id", "visit_start")
+    return hits.withColumn("event_id", _event_id()).join(visits, "event_id", "left")
 
 
 def screen_new_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> DataFrame:
@@ -137,7 +169,7 @@ def enrich_hits(hits: DataFrame, setup: IngestSetup, raw_hits: DataFrame) -> Dat
     navigation = ("hostname", "url_query", *pages.REFERRER_COLUMNS, *CAMPAIGN_COLUMNS)
     return hits.withColumns(
         {
-            "event_id": derived_id(F.lit("event"), "hit_id", F.unix_micros("received_at")),
+            "event_id": _event_id(),
             "event_type": event_type,
             "url_path": F.when(is_event | is_measurement, F.col("url_path")),
             **{column: F.when(is_event, F.col(column)) for column in navigation},
@@ -176,6 +208,10 @@ def hit_tables(hits: DataFrame) -> Writes:
     }
 
 
+def _event_id() -> Column:
+    return derived_id(F.lit("event"), "hit_id", F.unix_micros("received_at"))
+
+
 def _neighbours(events: DataFrame, store: Store) -> DataFrame | None:
     """The stored events whose visits the new ``events`` might continue."""
     if not store.has(schemas.EVENTS):

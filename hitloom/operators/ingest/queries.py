@@ -14,6 +14,7 @@ from hitloom.operators.ingest import (
     pages,
     places,
     recorder,
+    request_log,
     requests,
 )
 from hitloom.operators.ingest.hits import distinct_hits, with_reject_reason
@@ -51,7 +52,11 @@ def ingest_hits(
     secret: str = DEMO_SECRET,
     rotation: identity.Rotation = "month",
 ) -> DataFrame:
-    """Store raw hits as events, sessions, properties and revenue; tell what became of each."""
+    """Store raw hits as events, sessions, properties and revenue; tell what became of each.
+
+    ``output`` may hold earlier deliveries. Hits that it knows are skipped, new events continue its
+    visits, and no stored id changes.
+    """
     tables, store = Tables(spark, folder), Store(spark, output)
     loading.load_hits(tables.raw_hits, ingest_setup(tables, secret, rotation), store)
     return store.read(loading.LEDGER).drop("received_at", BY_RECEIVED_DATE.name)
@@ -66,6 +71,19 @@ def raw_hits_to_overview(
     return website_stats(store.read(schemas.EVENTS))
 
 
+def ingest_request_log(
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    secret: str = DEMO_SECRET,
+    rotation: identity.Rotation = "month",
+) -> DataFrame:
+    """Store the hits, link clicks, pixel loads and recordings of a request log; list its hits."""
+    tables, store = Tables(spark, folder), Store(spark, output)
+    return request_log.load_requests(tables.requests, ingest_setup(tables, secret, rotation), store)
+
+
 def ingest_request_batches(
     spark: SparkSession, folder: str, *, output: str | None = None
 ) -> DataFrame:
@@ -98,7 +116,7 @@ def ingest_link_pixel_hits(
     setup = ingest_setup(tables, secret)
     resolved = requests.resolve_slugs(tables.requests, tables.sources, tables.rules, block)
     resolved = materialize(resolved)
-    raw_hits = requests.slug_hits(resolved)
+    raw_hits = requests.slug_hits(resolved.where(F.col("outcome") == "stored"))
     hits = loading.enrich_hits(loading.with_sender(raw_hits, setup), setup, raw_hits)
     events = materialize(identity.with_hourly_visit(hits, secret).select(*schemas.EVENTS.columns))
     refused = resolved.where(F.col("outcome") != "stored").withColumnRenamed("outcome", "reason")

@@ -9,7 +9,7 @@ from hitloom.functions.ids import is_uuid
 from hitloom.functions.json_values import (
     cut_verbatim,
     elements_of,
-    integer_of,
+    integer_or_digits,
     is_object,
     number_of,
     parse_strict,
@@ -55,7 +55,7 @@ REFUSED_REQUESTS = Table(
 _HIT_SCHEMA = "struct<type: variant, payload: struct<{}>>".format(
     ", ".join(f"{name}: variant" for name in PAYLOAD_FIELDS)
 )
-_READERS = {"string": text_of, "bigint": integer_of, "double": number_of}
+_READERS = {"string": text_of, "bigint": integer_or_digits, "double": number_of}
 
 
 def unpack_requests(requests: DataFrame, sources: DataFrame) -> DataFrame:
@@ -141,18 +141,20 @@ def resolve_slugs(
 
 
 def slug_hits(resolved: DataFrame) -> DataFrame:
-    """From :func:`resolve_slugs`: the stored requests as raw hits under their source's id."""
+    """From :func:`resolve_slugs`: the requests that have a source, as raw hits under its id."""
     known = {kind: F.when(F.col("kind") == kind, F.col("source_id")) for kind in SLUG_ROUTES}
     known |= {"url": F.col("route"), "referrer": F.col("referrer"), "hostname": F.col("host")}
     fields = [
         F.lit(known.get(name)).cast(kind).alias(name) for name, kind in PAYLOAD_FIELDS.items()
     ]
-    return resolved.where(F.col("outcome") == "stored").select(
+    return resolved.where(F.isnotnull("source_id")).select(
         hit_id(0).alias("hit_id"),
         "received_at",
         "headers",
         F.lit("event").alias("type"),
         F.struct(*fields).alias("payload"),
+        "request_id",
+        F.lit(0).alias("position"),
     )
 
 
@@ -179,7 +181,7 @@ def _sent(field: str) -> Column:
 
 
 def _typed_payload() -> Column:
-    """The payload in its stored types; a field of another JSON type becomes null."""
+    """The payload in its stored types. Other JSON types give null, but a time may be digits."""
     fields = {name: _READERS[kind](_sent(name)) for name, kind in PAYLOAD_FIELDS.items()}
     as_sent = cut_verbatim(
         F.col("hit.text"), "payload struct<data: string>", lambda hit: F.array(hit.payload.data)

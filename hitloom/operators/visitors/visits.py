@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from hitloom.functions.ids import derived_id
 from hitloom.functions.numbers import floor_div
 from hitloom.functions.times import HOUR, floor_time, micros
-from hitloom.model import SESSION
+from hitloom.model import EVENT_ORDER, SESSION, VISIT
 from hitloom.plans.groups import IN_ONE_TASK, Groups, Walk
 from hitloom.plans.joins import attach
+from hitloom.plans.reshape import union_all
 from hitloom.plans.scans import BEFORE, Running, count_of, window_scan
+from hitloom.session import materialize
 
 VISIT_TIMEOUT = timedelta(minutes=30)
 
@@ -52,21 +54,29 @@ def gap_visits(events: DataFrame, gap: timedelta = VISIT_TIMEOUT) -> DataFrame:
 def with_gap_visit_ids(
     events: DataFrame, stored: DataFrame | None = None, gap: timedelta = VISIT_TIMEOUT
 ) -> DataFrame:
-    """Set ``visit_id`` by the same rule. A visit that holds ``stored`` events keeps their id.
+    """Set ``visit_id`` by the same rule, continuing the visits of ``stored`` events.
 
-    Stored ids are never changed, so events that bridge two stored visits join the earlier one.
+    New and stored events together form runs without a pause over ``gap``. A new event joins the
+    latest stored event of its run that is not after it, or else the run's earliest stored event.
+    Stored ids never change, so events that bridge two stored visits do not merge them.
     """
     slotted = events.drop("visit_id").withColumn("_slot", _slot("created_at", gap))
-    times = slotted.select(*SESSION, "created_at", F.lit(None).cast("string").alias("visit_id"))
-    if stored is not None:
-        times = times.unionByName(stored.select(*times.columns))
-    slots = _slots(times, gap, F.min("visit_id").alias("visit_id"))
-    earliest = F.min_by("visit_id", F.when(F.isnotnull("visit_id"), F.col("_slot")))
-    known = earliest.over(Window.partitionBy(*SESSION, "visit_number"))
-    named = _chain(slots, gap).select(
-        *_SLOT, F.coalesce(known, _visit_id("visit_start")).alias("visit_id")
+    unused_id = _visit_id("visit_start").alias("visit_id")
+    if stored is None:
+        runs = _chain(_slots(events, gap), gap).select(*_SLOT, unused_id)
+        return attach(slotted, runs, _SLOT).drop("_slot")
+
+    times = union_all([stored.select(*VISIT, *EVENT_ORDER), events.select(*SESSION, "created_at")])
+    times = materialize(times)
+    slots = _slots(times, gap, F.min(_if_stored()).alias("_first"))
+    first = F.min("_first").over(Window.partitionBy(*SESSION, "visit_number")).alias("_first")
+    runs = _chain(slots, gap).select(*_SLOT, first, unused_id)
+    continued = F.when(F.col("_first.created_at") <= F.col("created_at"), F.col("_latest.visit_id"))
+    return (
+        attach(attach(slotted, runs, _SLOT), _latest_stored(times), [*SESSION, "created_at"])
+        .withColumn("visit_id", F.coalesce(continued, "_first.visit_id", "visit_id"))
+        .drop("_slot", "_first", "_latest")
     )
-    return attach(slotted, named, _SLOT).drop("_slot")
 
 
 def merge_gap_visits(spans: DataFrame, gap: timedelta = VISIT_TIMEOUT) -> DataFrame:
@@ -112,6 +122,21 @@ def token_visits(events: DataFrame, lifetime: timedelta = VISIT_TIMEOUT) -> Data
     )
 
 
+def _if_stored() -> Column:
+    return F.when(F.isnotnull("visit_id"), F.struct(*EVENT_ORDER, "visit_id"))
+
+
+def _latest_stored(times: DataFrame) -> DataFrame:
+    """Each instant at which a visitor has an event, with the ``_latest`` stored one up to then."""
+
+    def carry(part: DataFrame, walk: Walk) -> DataFrame:
+        instants = part.groupBy(*SESSION, "created_at").agg(F.max(_if_stored()).alias("own"))
+        carried = walk.scan(instants, SESSION, ["created_at"], _latest=Running("last", "own"))
+        return carried.drop("own")
+
+    return Groups(times, SESSION).apply(times, carry)
+
+
 def _visit_id(start: Column | str) -> Column:
     return derived_id(F.lit("visit"), *SESSION, F.unix_micros(start))
 

@@ -1,5 +1,6 @@
 """Tracking and recorder requests, one at a time."""
 
+import json
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
@@ -31,6 +32,24 @@ def summaries(requests: list[dict], sources: list[dict]) -> Iterator[dict]:
         }
 
 
+def hits(requests: list[dict], sources: list[dict]) -> Iterator[dict]:
+    """The passing hits of all bodies and one for each known slug, still without a hit id."""
+    failed = {row["request_id"]: row for row in summaries(requests, sources) if row["accepted"]}
+    live = [source for source in sources if not source["deleted_at"]]
+    for request in distinct(requests, "request_id"):
+        shared = {name: request[name] for name in ("request_id", "received_at", "headers")}
+        route, body = request["route"], parse(request["body"])
+        kind, slug = {"/q/": "link", "/p/": "pixel"}.get(route[:3]), route[3:].partition("?")[0]
+        if owners := [s["source_id"] for s in live if (s["kind"], s["slug"]) == (kind, slug)]:
+            payload = {kind: min(owners), "url": route, "referrer": header(request, "referer")}
+            yield shared | {"position": 0, "type": "event", "payload": payload}
+        elif request["request_id"] in failed:
+            for position, hit in enumerate([body] if route == "/api/send" else body):
+                if position not in failed[request["request_id"]]["failed_positions"]:
+                    payload = {name: _typed(name, value) for name, value in hit["payload"].items()}
+                    yield shared | {"position": position, "type": hit["type"], "payload": payload}
+
+
 def chunks(requests: list[dict], sources: list[dict], rules: list[dict]) -> Iterator[dict]:
     for owner, received_at, payload in _posts(requests, sources, rules, "record", "replayEnabled"):
         stated, events = payload.get("timestamp"), payload["events"]
@@ -78,6 +97,16 @@ def samples(requests: list[dict], sources: list[dict], rules: list[dict]) -> Ite
             }
 
 
+def _typed(field: str, value: object) -> object:
+    if field == "data":
+        return json.dumps(value)
+    if field == "timestamp":
+        return whole(value)
+    if field in ("lcp", "inp", "cls", "fcp", "ttfb"):
+        return float(value)
+    return value if isinstance(value, str) else None
+
+
 def _passes(hit: dict, live: set[str]) -> bool:
     payload = hit.get("payload")
     if hit.get("type") not in ("event", "identify", "performance") or not isinstance(payload, dict):

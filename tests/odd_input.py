@@ -126,6 +126,9 @@ def odd_requests() -> list[dict]:
         *[request("/api/batch", body) for body in ([], sent(), [sent(), 1], [sent()] * 501)],
         request("/api/batch", [sent(url=5), *wrong, sent(1), {"type": "event", "payload": []}]),
         request("/api/batch", [sent(website=DELETED_SITE), *[sent(website=SITE.upper())] * 499]),
+        request("/api/batch", [sent(timestamp=t) for t in ("1772000000", "-5", True, 1772000001)]),
+        request("/q/flyer?a=1", headers={"REFERER": "https://news.test"}),
+        request("/q/flyer", headers={"referer": "https://"}),
         request("/api/record", sent("heatmap", events=[click, scroll], timestamp=0)),
         request("/api/record", sent("heatmap", events=[click], timestamp=1_772_000_000)),
         request("/api/record", sent("heatmap", events=[click, None])),

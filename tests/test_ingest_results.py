@@ -18,6 +18,7 @@ from tests import odd_input
 from tests.brute_force import hits as plain
 from tests.brute_force import requests as plain_requests
 from tests.brute_force.json_values import dig, is_number, parse
+from tests.brute_force.visits import visit_starts
 from tests.support import assert_same_rows, open_tables, read_table, write_table
 
 
@@ -59,6 +60,10 @@ def per_hit(hits, describe):
 
 @pytest.fixture(scope="module")
 def outcomes(given):
+    return outcomes_of(given)
+
+
+def outcomes_of(given):
     """What becomes of each hit."""
     invalid = {row["hit_id"] for row in stated(given, "validate_hits") if row["reject_reason"]}
     clients = {row["hit_id"]: row for row in stated(given, "enrich_client")}
@@ -195,3 +200,32 @@ def test_recording_chunks(spark, given):
 def test_heatmap_samples(spark, given):
     expected = plain_requests.samples(given.requests, given.sources, given.rules)
     assert_same_rows(queries.ingest_heatmap_samples(spark, given.folder), expected)
+
+
+def test_the_hits_of_a_request_log(spark, given, tmp_path):
+    found = plain_requests.hits(given.requests, given.sources)
+    keys = [hit | {"hit_id": number} for number, hit in enumerate(found)]
+    write_table(tmp_path, schemas.RAW_HITS, keys)
+    write_table(tmp_path, schemas.RULES, given.rules)
+    as_hits = {"folder": str(tmp_path), "hits": read_table(tmp_path, schemas.RAW_HITS)}
+    expected = outcomes_of(SimpleNamespace(**vars(given) | as_hits))
+    starts = visit_starts([row for row in expected if row["event_type"]])
+    for row, key in zip(expected, keys, strict=True):
+        row["visit_start"] = starts.get(row.pop("hit_id"))
+        row.update(request_id=key["request_id"], position=key["position"])
+    assert {3, 4} < {row["event_type"] for row in expected}
+    assert_same_rows(queries.ingest_request_log(spark, given.folder), expected)
+
+
+def test_overlapping_deliveries_continue_stored_visits(spark, given, outcomes):
+    tables, events = Tables(spark, given.folder), [row for row in outcomes if row["event_type"]]
+    deliveries = [tables.raw_hits.where(f"pmod(hit_id, 3) <= {last}") for last in range(3)]
+    starts = visit_starts(*[[row for row in events if row["hit_id"] % 3 == n] for n in range(3)])
+    expected = [
+        {name: row[name] for name in ("hit_id", "website_id", "session_id", "created_at")}
+        | {"delivery": row["hit_id"] % 3 + 1, "visit_start": starts[row["hit_id"]]}
+        for row in events
+    ]
+    setup = queries.ingest_setup(tables, queries.DEMO_SECRET)
+    stored = loading.load_deliveries(deliveries, setup, Store(spark))
+    assert_same_rows(stored.drop("visit_id"), expected)

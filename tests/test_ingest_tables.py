@@ -6,10 +6,11 @@ from functools import partial
 import pytest
 
 from hitloom.operators.ingest import clients, identity, loading, pages, queries, requests
+from hitloom.operators.visitors.visits import with_gap_visit_ids
 from hitloom.sources import schemas
 from hitloom.sources.store import Store
 from tests.odd_input import DELETED_SITE, LINK, SOURCES, hit, request, sent
-from tests.support import frame, values, write_table
+from tests.support import event, frame, values, write_table
 
 RULES = [
     {"rule_id": 1, "kind": "bot", "field": "agent", "pattern": "crawl"},
@@ -76,6 +77,44 @@ def test_hits_fan_out_to_all_tables_exactly_once(run):
     assert store.read(loading.LEDGER).count() == len(first + late)
 
 
+def test_new_events_join_the_stored_visit_before_them(spark, any_group_size):
+    visits = {"08:00": "w", "10:00": "z", "10:10": "y", "11:00": "x"}
+    stored = [event(time, visit_id=visit) for time, visit in visits.items()]
+    new = [event(t) for t in ("09:40", "10:05", "10:10", "10:35", "11:30", "12:01", "12:02")]
+    named = with_gap_visit_ids(*(frame(spark, schemas.EVENTS, rows) for rows in (new, stored * 2)))
+    *continued, own, same = (visit for _, visit in values(named, "created_at", "visit_id"))
+    assert continued == ["z", "z", "y", "y", "x"]
+    assert own == same and own not in visits.values()
+
+
+def test_a_request_log_feeds_all_tables_exactly_once(run):
+    order = {"revenue": 3, "currency": "eur", "items": [{"z": 1, "a": 2}]}
+    batch = [*[sent(name="paid", data=order)] * 2, sent("identify", data={"n": 1}), sent(lcp="")]
+    rows = [
+        request("/api/batch", batch),
+        request("/api/send", "{"),
+        *[request("/q/flyer", headers={"x-real-ip": ip}) for ip in ("1.0.0.5", "9.1.1.1")],
+        request("/q/flyer", headers=CRAWLER),
+        request("/p/flyer"),
+        request("/api/record", sent("record", events=[{"type": 4}])),
+        request("/api/record", sent("heatmap", events=[{"type": "click", "url": "/"}] * 2)),
+        request("/api/record", sent("other")),
+    ]
+    for _ in range(2):
+        store = run(queries.ingest_request_log, schemas.REQUESTS, rows * 2)
+    events = store.read(schemas.EVENTS)
+    assert values(events, "event_type", "country") == [(2, None), (2, None), (3, "NO")]
+    assert len(set(values(events, "event_id"))) == 3
+    assert values(store.read(schemas.SESSIONS), "country") == [None, "NO"]
+    assert values(store.read(schemas.EVENT_DATA), "string_value").count('[{"z":1,"a":2}]') == 2
+    assert values(store.read(schemas.REVENUE), "currency") == ["EUR", "EUR"]
+    assert values(store.read(schemas.CURRENT_SESSION_DATA), "data_key") == ["n"]
+    assert [store.read(t).count() for t in (schemas.REPLAYS, schemas.HEATMAP_EVENTS)] == [1, 2]
+    assert values(store.read(loading.QUARANTINE), "reason") == ["blocked", "bot"]
+    refused = values(store.read(requests.REFUSED_REQUESTS), "reason")
+    assert refused == ["bad_body", "bad_body", "bad_vital", "not_found"]
+
+
 def test_valid_and_rejected_hits_are_stored_apart(run):
     store = run(queries.validate_hits, schemas.RAW_HITS, [hit(), hit("view")] * 2)
     assert values(store.read(queries.VALID_HITS), "type") == ["event"]
