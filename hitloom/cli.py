@@ -80,6 +80,7 @@ def _parser() -> ArgumentParser:
     add("--rotation", choices=("day", "week", "month"), help="how long anonymous ids last")
     add("--probe", type=_instant, help="an instant inside the outage")
     add("--excluded-dates", nargs="*", type=date.fromisoformat, help="days of unusual traffic")
+    add("--held-dates", nargs="+", type=date.fromisoformat, help="the days that a backtest hides")
     add("--tag", help="the tag of imputed events")
     return parser
 

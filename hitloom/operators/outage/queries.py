@@ -1,10 +1,13 @@
 """Ready-made outage jobs over a folder of tables."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.operators.outage import donors, repair, review, roster, seasonality
+from hitloom.operators.outage.backtest import Tolerance, backtest
 from hitloom.operators.outage.definition import Outage
 from hitloom.operators.outage.donors import LOST_HOUR, SLOT
 from hitloom.session import materialize
@@ -21,6 +24,10 @@ MARCH_OUTAGE = Outage(
     end=datetime(2026, 4, 6, tzinfo=UTC),
     excluded_dates=(date(2026, 4, 2),),
 )
+HELD_DATES = tuple(date(2026, 3, day) for day in range(10, 13))
+LOST_DATES = tuple(date(2026, 3, day) for day in range(17, 21))
+REHEARSAL = replace(MARCH_OUTAGE, excluded_dates=LOST_DATES + MARCH_OUTAGE.excluded_dates)
+"""The same history for a backtest, which must not learn from the days of the real outage."""
 
 
 def outage_coverage(
@@ -79,6 +86,19 @@ def outage_reconstruct(
     )
 
 
+def outage_backtest(
+    spark: SparkSession,
+    folder: str,
+    *,
+    outage: Outage = REHEARSAL,
+    held_dates: Sequence[date] = HELD_DATES,
+    tolerance: Tolerance = Tolerance(),
+) -> DataFrame:
+    """Hide days of known traffic, repair them, and score events, visitors and returning share."""
+    tables = Tables(spark, folder)
+    return backtest(tables.events, tables.sessions, outage, held_dates, tolerance)
+
+
 def outage_audit(
     spark: SparkSession, folder: str, *, output: str | None = None, outage: Outage = MARCH_OUTAGE
 ) -> DataFrame:

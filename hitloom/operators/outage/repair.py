@@ -1,5 +1,7 @@
 """Turning dealt slots into tagged events, and publishing them."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +30,18 @@ _DONOR = (*SITE, "visit_id")
 _END_MARGIN, _MIN_SPREAD = 300, 60
 
 
-def repair(events: DataFrame, sessions: DataFrame, outage: Outage, store: Store) -> DataFrame:
-    """Fill each website's gap, publish events, sessions and reports together, and return the fill.
+class Fill(NamedTuple):
+    """The lost ``hours``, the ``slots`` dealt to visitors, and the rows that these give."""
 
-    Websites that already hold the tag are refused. A store without the two tables starts from the
-    given ones. Each returned event names its slot and, in ``source_event_id``, its original.
-    """
-    tagged = events.where(outage.is_imputed()).groupBy(*SITE).agg(F.count("*").alias("events"))
-    tagged = materialize(tagged)
-    hours, visits = learn(events.join(tagged, list(SITE), "left_anti"), outage)
+    hours: DataFrame
+    slots: DataFrame
+    events: DataFrame
+    new_sessions: DataFrame
+
+
+def impute(events: DataFrame, sessions: DataFrame, outage: Outage) -> Fill:
+    """Work out what fills each website's gap, without publishing anything."""
+    hours, visits = learn(events, outage)
     slots = materialize(deal_slots(fill_slots(hours, visits), visits, sessions, outage))
     copies = materialize(_copy_events(events, slots, outage))
 
@@ -46,13 +51,25 @@ def repair(events: DataFrame, sessions: DataFrame, outage: Outage, store: Store)
     imputed = materialize(
         attach(visited.drop(*attributes), profiles.select(*SESSION, *attributes), SESSION)
     )
-    added = {EVENTS: imputed, SESSIONS: profiles.where("is_new")}
-    whole = {REFUSED_WEBSITES: tagged, DAILY_FILL: _daily_fill(hours, imputed)}
+    return Fill(hours, slots, imputed, profiles.where("is_new"))
+
+
+def repair(events: DataFrame, sessions: DataFrame, outage: Outage, store: Store) -> DataFrame:
+    """Fill each website's gap, publish events, sessions and reports together, and return the fill.
+
+    Websites that already hold the tag are refused. A store without the two tables starts from the
+    given ones. Each returned event names its slot and, in ``source_event_id``, its original.
+    """
+    tagged = events.where(outage.is_imputed()).groupBy(*SITE).agg(F.count("*").alias("events"))
+    tagged = materialize(tagged)
+    fill = impute(events.join(tagged, list(SITE), "left_anti"), sessions, outage)
+    added = {EVENTS: fill.events, SESSIONS: fill.new_sessions}
+    whole = {REFUSED_WEBSITES: tagged, DAILY_FILL: _daily_fill(fill.hours, fill.events)}
     for table, rows in {EVENTS: events, SESSIONS: sessions}.items():
         if not store.has(table):
             whole[table] = union_all([rows, added.pop(table)])
     store.commit(insert=added, replace=whole)
-    return imputed
+    return fill.events
 
 
 def _copy_events(events: DataFrame, slots: DataFrame, outage: Outage) -> DataFrame:
