@@ -16,9 +16,9 @@ from hitloom.operators.traffic.rankings import rank_visit_ends
 from hitloom.operators.traffic.series import weekly_traffic
 from hitloom.operators.visitors.profiles import profiles_of_visits
 from hitloom.plans.joins import keep_matching
-from hitloom.plans.measures import SPAN_COLUMNS, measure_spans, merge_spans
+from hitloom.plans.measures import MEASURES, SPAN_COLUMNS, measure_spans, merge_spans
 from hitloom.plans.ranking import top_k
-from hitloom.plans.reshape import stack
+from hitloom.plans.reshape import stack, union_all
 
 # The years whose zone offsets are checked when a range is open.
 _FIRST_YEAR, _LAST_YEAR = 2000, 2040
@@ -126,6 +126,35 @@ def profiles_from_rollup(rollup: DataFrame, scope: Scope = EVERYTHING) -> DataFr
     return profiles_of_visits(visits, PROFILE_COLUMNS)
 
 
+def dashboard_from_rollup(
+    rolled: Rolled, scope: Scope, series_scope: Scope, names: int | None = None
+) -> DataFrame:
+    """Four reports as one table: a ``value`` per ``report``, ``item``, ``period`` and ``measure``.
+
+    Items are entry and exit pages, weekdays by hour, event names by date, and visitors.
+    """
+
+    def cells(rows: DataFrame, report: Column, item: str, period: Column, *shown: str) -> DataFrame:
+        labels = {"report": report, "item": F.col(item), "period": period}
+        labelled = rows.withColumns({name: text.cast("string") for name, text in labels.items()})
+        values = {name: F.col(name).cast("long") for name in shown}
+        return stack(labelled, [*SITE, *labels], values, "measure")
+
+    ends = entry_exit_from_rollup(rolled.hours, scope)
+    week = weekly_traffic_from_rollup(rolled.hours, scope)
+    series = event_series_from_rollup(rolled, series_scope, "day", names)
+    visitors = profiles_from_rollup(rolled.hours, scope)
+    whole, totals = F.lit(""), ("visits", "views", "events", "totaltime")
+    return union_all(
+        [
+            cells(ends, F.col("side"), "url_path", whole, "rank", *MEASURES),
+            cells(week, F.lit("weekly"), "weekday", F.col("hour_of_day"), "visitors"),
+            cells(series, F.lit("events"), "event_name", F.col("bucket"), "occurrences"),
+            cells(visitors, F.lit("visitors"), "session_id", whole, *totals),
+        ]
+    )
+
+
 def check_scope(scope: Scope, attributes: Sequence[str], unit: str = "hour") -> None:
     """Refuse a scope or a unit that would cut through a row of a rollup with ``attributes``."""
     on_events = any(item.column not in attributes for item in scope.segment.filters)

@@ -51,13 +51,7 @@ def purge(rows: DataFrame, requests: DataFrame) -> DataFrame:
     always goes. In the ledger of hits only the details go, so that a purged hit is not stored
     again.
     """
-    time = next((F.col(name) for name in _TIMES if name in rows.columns), F.lit(None))
-    request = F.struct("action", "requested_at").alias("_request")
-    joined = rows.withColumn("_site", _website_of(rows)).join(
-        requests.select(F.col("website_id").alias("_site"), request), "_site", "left"
-    )
-    since_reset = (F.col("_request.action") == "reset") & (time >= F.col("_request.requested_at"))
-    stays = F.isnull("_request") | holds(since_reset)
+    joined, stays = _judged(rows, requests), F.col("_stays")
     if not set(LEDGER.columns) <= set(rows.columns):
         return joined.where(stays).select(*rows.columns)
     details = [name for name in LEDGER.columns if name not in LEDGER.key]
@@ -66,6 +60,11 @@ def purge(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return joined.withColumns(blanked).select(*rows.columns)
 
 
+def rows_to_purge(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows of a table that :func:`purge` would remove or blank."""
+    return _judged(rows, requests).where(~F.col("_stays")).select(*rows.columns)
+
+
 def other_tables(*stores: Store) -> dict[Table, DataFrame]:
     """Every stored table beside the facts that holds data of websites; a later store wins."""
     skipped = {table.name for table in (*FACT_TABLES, PURGE_LOG)}
@@ -96,6 +95,16 @@ def purge_report(
     )
 
 
+def _judged(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    time = next((F.col(name) for name in _TIMES if name in rows.columns), F.lit(None))
+    request = F.struct("action", "requested_at").alias("_request")
+    joined = rows.withColumn("_site", _website_of(rows)).join(
+        requests.select(F.col("website_id").alias("_site"), request), "_site", "left"
+    )
+    since_reset = (F.col("_request.action") == "reset") & (time >= F.col("_request.requested_at"))
+    return joined.withColumn("_stays", F.isnull("_request") | holds(since_reset))
+
+
 def _website_of(rows: DataFrame) -> Column | None:
     """Where a table names the website: in a column, in a raw hit, or in a refused request."""
     if "website_id" in rows.columns:

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from hitloom.functions.times import local_date
 from hitloom.model import SESSION, SITE, VISIT, VISITOR_COLUMNS
 from hitloom.operators import defaults
-from hitloom.operators.maintenance import backfills, exports, from_rollup, purges, upserts
+from hitloom.operators.ingest.identity import Rotation
+from hitloom.operators.ingest.loading import load_hits
+from hitloom.operators.ingest.queries import DEMO_SECRET, ingest_setup
+from hitloom.operators.maintenance import backfills, exports, from_rollup, nightly, purges, upserts
 from hitloom.operators.maintenance.rollups import ATTRIBUTES, ENDS, GRAIN, Rolled, Rollup
-from hitloom.operators.revenue.orders import orders, revenue_candidates
-from hitloom.operators.scope import EVERYTHING, Scope
+from hitloom.operators.revenue.orders import UNUSABLE_REVENUE, orders, revenue_candidates
+from hitloom.operators.scope import EVERYTHING, Filter, Scope
 from hitloom.operators.visitors.visits import with_hourly_visits
 from hitloom.plans.reshape import union_all
 from hitloom.session import materialize, work_folder
@@ -25,7 +28,6 @@ from hitloom.sources.schemas import EVENT_DATA, EVENTS, REVENUE, SESSIONS, Table
 from hitloom.sources.store import Store
 from hitloom.sources.tables import Tables
 
-UNUSABLE_REVENUE = Table("revenue_quarantine")
 EVENTS_WITHOUT_SESSION = Table("legacy_event_quarantine", EVENTS.schema)
 
 TOPICS = {"event": EVENTS, "event_data": EVENT_DATA, "session_data": schemas.SESSION_DATA}
@@ -35,6 +37,26 @@ CUTOVER = datetime(2026, 4, 2, 15, 45, tzinfo=UTC)
 """Jobs that work in two deliveries load the rows before this instant, then merge in the rest."""
 
 
+def maintain_store(
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    secret: str = DEMO_SECRET,
+    rotation: Rotation = "month",
+) -> DataFrame:
+    """The nightly run: ingest new hits, refresh revenue, rollup and pivots, and purge websites.
+
+    The first run takes over the folder's history. The result counts what the store then holds for
+    each website, and running the job again changes no row.
+    """
+    tables, store = Tables(spark, folder), Store(spark, output)
+    nightly.take_over(tables, store)
+    load_hits(tables.raw_hits, ingest_setup(tables, secret, rotation), store)
+    nightly.reconcile(store, purges.purge_requests(tables.sources))
+    return nightly.inventory(store)
+
+
 def hourly_rollup(
     spark: SparkSession, folder: str, *, output: str | None = None, cutover: datetime = CUTOVER
 ) -> DataFrame:
@@ -107,6 +129,24 @@ def profiles_from_rollup(
     return from_rollup.profiles_from_rollup(rolled.hours, scope)
 
 
+def reports_from_rollup(
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    scope: Scope = defaults.LOCAL,
+    series_filters: Sequence[Filter] = defaults.ON_MOBILE.segment.filters,
+    names: int = 50,
+) -> DataFrame:
+    """Entry and exit pages, weekly grid, event series and visitor totals, from the rollup alone.
+
+    ``series_filters`` narrow the event series only, after its ``names`` have been chosen.
+    """
+    series_scope = scope.where(*series_filters)
+    rolled = _stored_rollup(spark, folder, output, series_scope, Rollup())
+    return from_rollup.dashboard_from_rollup(rolled, scope, series_scope, names)
+
+
 def upsert_sessions(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Merge the visitors seen in events into the session table; ``inserted`` marks new ones."""
     tables, store = Tables(spark, folder), Store(spark, output)

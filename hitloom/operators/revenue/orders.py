@@ -7,6 +7,9 @@ from hitloom.functions.text import contains_any, cut_to_limits, holds
 from hitloom.model import EVENT
 from hitloom.plans.joins import attach, narrow_to
 from hitloom.plans.ranking import drop_copies
+from hitloom.sources.schemas import REVENUE, Table
+
+UNUSABLE_REVENUE = Table("revenue_quarantine")
 
 # A decimal number written plainly: no spaces, separators or exponent.
 _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -81,3 +84,12 @@ def revenue_candidates(events: DataFrame, event_data: DataFrame) -> DataFrame:
         .withColumns({"reason": reason, "is_lenient": ~holds(is_strict)})
         .drop("code", "amount")
     )
+
+
+def revenue_rows(strict: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each event, amount and upper-cased currency once, from orders and usable candidates."""
+    lenient = candidates.where(F.isnull("reason")).withColumn("currency", F.upper("currency"))
+    ordered = strict.withColumn("is_lenient", F.lit(False))
+    both = ordered.select(*REVENUE.columns).unionByName(lenient.select(*REVENUE.columns))
+    described = [name for name in REVENUE.columns if name != "is_lenient"]
+    return both.groupBy(*described).agg(F.bool_and("is_lenient").alias("is_lenient"))

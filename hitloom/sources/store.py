@@ -46,9 +46,7 @@ class Store:
         self.spark = configure(spark)
         self.folder = Folder(spark, root or work_folder(spark, "tables"))
         self.version = self._newest_version()
-        self._listing = {"tables": {}, "batches": {}}
-        if self.version:
-            self._listing = json.loads(self.folder.read_text(_version_file(self.version)))
+        self._listing = self._listing_at(self.version)
 
     def has(self, table: Table) -> bool:
         """Whether ``table`` has ever been written here."""
@@ -58,6 +56,11 @@ class Store:
         """The days or months in which ``table`` has rows."""
         return {_date_of(folder) for folder in self._folders(table)}
 
+    def changed_dates(self, table: Table, version: int) -> set[date | None]:
+        """The days or months of ``table`` that were written or dropped after that version."""
+        before = self._listing_at(version)["tables"].get(table.name, {}).get("folders", ())
+        return {_date_of(folder) for folder in set(before) ^ set(self._folders(table))}
+
     def last_batch(self, stream: str) -> int:
         """The number of the last micro-batch that ``stream`` committed, or -1."""
         return self._listing["batches"].get(stream, -1)
@@ -116,6 +119,7 @@ class Store:
         insert: Writes | None = None,
         merge: Writes | None = None,
         replace: Writes | None = None,
+        only: Mapping[Table, Dates] | None = None,
         batch: tuple[str, int] | None = None,
         check: Callable[[Self], None] | None = None,
     ) -> None:
@@ -123,13 +127,14 @@ class Store:
 
         ``append`` adds rows and leaves combining them with older ones to readers. ``insert`` adds
         only rows whose key is new. ``merge`` combines and rewrites just the days or months that its
-        rows touch, and ``replace`` starts the table afresh. ``batch`` records a stream's name and
-        micro-batch number in the same step. ``check`` sees the new version first and may raise.
+        rows touch, and ``replace`` starts the table afresh, or ``only`` some of its dates.
+        ``batch`` records a stream's name and micro-batch number in the same step. ``check`` sees
+        the new version first and may raise.
         """
         for table in chain(append or (), insert or (), merge or ()):
             if not self.has(table) and self.folder.exists(table.plain_name):
                 raise ValueError(f"New rows would hide {table.plain_name}; store it here first.")
-        modes = (self._append, self._insert, self._merge, self._write)
+        modes = (self._append, self._insert, self._merge, partial(self._replace, only or {}))
         writes = {}
         for mode, given in zip(modes, (append, insert, merge, replace), strict=True):
             for table, rows in (given or {}).items():
@@ -183,6 +188,10 @@ class Store:
         kept = [folder for folder in self._folders(table) if _date_of(folder) not in touched]
         return self._write(table, table.combine(rows), kept)
 
+    def _replace(self, only: Mapping[Table, Dates], table: Table, rows: DataFrame) -> dict:
+        untouched = self.dates(table) - set(only[table]) if table in only else ()
+        return self._write(table, rows, self._folders(table, untouched))
+
     def _write(
         self, table: Table, rows: DataFrame, kept: Collection[str] = (), merges: int = 0
     ) -> dict:
@@ -274,6 +283,11 @@ class Store:
         self._listing = draft._listing
         self.version += 1
 
+    def _listing_at(self, version: int) -> dict:
+        if version < 1:
+            return {"tables": {}, "batches": {}}
+        return json.loads(self.folder.read_text(_version_file(version)))
+
     def _newest_version(self) -> int:
         """Versions are numbered from 1 without gaps, so a binary search finds the last."""
 

@@ -24,7 +24,7 @@ CURRENCY = {"data_key": "currency", "data_type": 1, "string_value": "usd"}
 def shop(tmp_path):
     """Five buyers, the last four at the same instant, and one visitor who only looked."""
     times = dict(zip("abcde", ("09:00", *["10:00"] * 4), strict=True))
-    paid = [event(t, who, event_name="paid", city="PORTO", event_id=who) for who, t in times.items()]
+    paid = [event(t, v, event_name="paid", city="PORTO", event_id=v) for v, t in times.items()]
     looked = [event("11:00", "f", event_id="f"), event("15:00", "f", event_id="g", visit_id="f2")]
     span = {"replay_id": "r", "started_at": at("11:00"), "ended_at": at("11:01"), "event_count": 1}
     write_table(tmp_path, EVENTS, (paid + looked) * 2)
@@ -55,7 +55,8 @@ def test_an_id_is_looked_up_without_a_purchase(spark, shop, ids, items):
 
 
 def test_an_untested_key_is_profiled_under_each_filter_that_is_met(spark, shop):
-    filters = {f"over {n}": [PropertyFilter("revenue", "gt", n, DataType.NUMBER)] for n in (3, 4, 5)}
+    limits = (3, 4, 5)
+    filters = {f"over {n}": [PropertyFilter("revenue", "gt", n, DataType.NUMBER)] for n in limits}
     about = Subject("paid", "currency")
     profile = property_drilldown(spark, shop, event_filters=filters, audiences={}, about=about)
     shown = values(profile, "filter_name", "value", "samples")
