@@ -34,7 +34,8 @@ def summaries(requests: list[dict], sources: list[dict]) -> Iterator[dict]:
 
 def hits(requests: list[dict], sources: list[dict]) -> Iterator[dict]:
     """The passing hits of all bodies and one for each known slug, still without a hit id."""
-    failed = {row["request_id"]: row for row in summaries(requests, sources) if row["accepted"]}
+    accepted = [row for row in summaries(requests, sources) if row["accepted"]]
+    failed = {row["request_id"]: row["failed_positions"] for row in accepted}
     live = [source for source in sources if not source["deleted_at"]]
     for request in distinct(requests, "request_id"):
         shared = {name: request[name] for name in ("request_id", "received_at", "headers")}
@@ -45,7 +46,7 @@ def hits(requests: list[dict], sources: list[dict]) -> Iterator[dict]:
             yield shared | {"position": 0, "type": "event", "payload": payload}
         elif request["request_id"] in failed:
             for position, hit in enumerate([body] if route == "/api/send" else body):
-                if position not in failed[request["request_id"]]["failed_positions"]:
+                if position not in failed[request["request_id"]]:
                     payload = {name: _typed(name, value) for name, value in hit["payload"].items()}
                     yield shared | {"position": position, "type": hit["type"], "payload": payload}
 
