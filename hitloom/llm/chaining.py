@@ -6,7 +6,9 @@ Places are word numbers: ``at`` in the later text and ``source_at`` in the earli
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from functools import cached_property
 from itertools import accumulate, pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +20,8 @@ class PassageRule:
 
     A passage has at least ``min_words`` words. At least ``min_identity`` of its alignment are equal
     words, and no more than ``max_edit`` words in a row differ. Among any ``spacing`` consecutive
-    k-mers of ``seed_words`` words, one is a seed. Chained seeds are at most ``max_gap`` words
-    apart.
+    k-mers of ``seed_words`` words, one is a seed of the quick search; the thorough search uses
+    every run of ``intact_words``. Chained seeds are at most ``max_gap`` words apart.
     """
 
     min_words: int = 50
@@ -38,6 +40,15 @@ class PassageRule:
         """Words compared from a seed: its own, those sure to fit in a passage, and a passage."""
         return self.seed_words, self.min_words - self.spacing + 1, self.min_words
 
+    @cached_property
+    def intact_words(self) -> int:
+        """So many equal words in a row are in every passage, however its edits are spread."""
+        fewest = max(ceil(self.min_words * self.min_identity - 1e-9), 1)
+        return min(
+            ceil(equal / (int(equal / self.min_identity + 1e-9) - equal + 1))
+            for equal in range(fewest, 2 * self.min_words + 1)
+        )
+
     @property
     def margin(self) -> int:
         """How far an alignment looks beyond the outer seeds of its chain."""
@@ -111,8 +122,13 @@ def chain_scores(
     return scores, previous
 
 
-def chain_anchors(anchors: Sequence[Match], rule: PassageRule) -> Iterator[list[Match]]:
-    """Disjoint collinear chains of the sorted anchors, best first. A lone short seed is none."""
+def chain_anchors(
+    anchors: Sequence[Match], rule: PassageRule, thorough: bool = False
+) -> Iterator[list[Match]]:
+    """Disjoint collinear chains of the sorted anchors, best first.
+
+    A lone short seed is a chain only in a ``thorough`` search.
+    """
     # One seed pays for a step of the longest gap, less a little.
     scores, previous = chain_scores(anchors, rule.seed_words, rule.seed_words / (2 * rule.max_gap))
     used = [False] * len(anchors)
@@ -124,7 +140,7 @@ def chain_anchors(anchors: Sequence[Match], rule: PassageRule) -> Iterator[list[
                 break
             chain.append(anchors[number])
             used[number], number = True, previous[number]
-        if len(chain) > 1 or chain and chain[0].length > rule.seed_words:
+        if chain and (thorough or len(chain) > 1 or chain[0].length > rule.seed_words):
             yield chain[::-1]
 
 

@@ -1,0 +1,127 @@
+"""Choosing, among all earlier holders of a seed, those around which a passage may lie.
+
+A row is one occurrence of a seed. Its surroundings are 32-bit hashes of the ``rule.margin`` words
+before the seed and of as many from the seed on, with 0 beyond the text. Two filters spare most
+alignments, and neither drops a pair whose surroundings hold a passage through the seed.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from hitloom.llm.chaining import PassageRule
+from hitloom.llm.texts import cuts, offsets_of, owners_of
+
+_POSTINGS_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 12
+# Asking for several rare words costs a few more lookups and leaves far fewer chance pairs.
+_RARE_WORDS = 4
+_ROUNDING = 1e-3
+
+
+def likely_pairs(
+    around: np.ndarray,
+    first: np.ndarray,
+    last: np.ndarray,
+    resumes: np.ndarray,
+    rule: PassageRule,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and the holders worth aligning them with, out of the rows from ``first`` up to ``last``.
+
+    Rows of one seed are adjacent and have the same ``first``. A pair that also shares the word
+    before is left to the seed before, unless the search ``resumes`` at this row.
+    """
+    before = around[:, rule.margin - 1]
+    for rows, holders in _sharing_rare_words(around, first, last, rule):
+        begins = resumes[rows] | (before[rows] != before[holders])
+        rows, holders = rows[begins], holders[begins]
+        for start in range(0, len(rows), _PAIRS_AT_ONCE):
+            own, other = (side[start : start + _PAIRS_AT_ONCE] for side in (rows, holders))
+            passed = _may_align(around[own], around[other], rule)
+            yield own[passed], other[passed]
+
+
+def _sharing_rare_words(
+    around: np.ndarray, first: np.ndarray, last: np.ndarray, rule: PassageRule
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Prefix filtering: if a row's common words fill no passage, a holder must have rare ones."""
+    size, width = around.shape
+    asking = np.flatnonzero(last > first)
+    # Sorted, these list for each seed and word the rows that have it.
+    entries = (first[:, None] << 16 | around & 0xFFFF) * size + np.arange(size)[:, None]
+    order = np.argsort(entries, axis=None)
+    entries = entries.reshape(-1)[order]
+    is_new = np.diff(entries, prepend=-1) != 0
+    lists, postings = np.divmod(entries[is_new], size)
+    heads = np.maximum.accumulate(np.arange(len(lists)) * (np.diff(lists, prepend=-1) != 0))
+    ends = np.empty(size * width, np.int32)
+    ends[order] = np.cumsum(is_new) - 1
+    ends = ends.reshape(size, width)[asking]
+    counts = (ends - heads[ends]) * (around[asking] != 0)
+
+    possible = _shortfall(counts > 0, rule) <= 0
+    asking, ends, counts = asking[possible], ends[possible], counts[possible]
+    needed, pending, limit = np.zeros(len(asking)), np.arange(len(asking)), 1
+    while len(pending):
+        common = counts[pending] > limit
+        needed[pending] = _shortfall(common, rule)
+        done = (needed[pending] >= _RARE_WORDS) | ~common.any(axis=1)
+        counts[pending[done]] *= ~common[done]
+        pending, limit = pending[~done], 2 * limit
+
+    for start, end in cuts(offsets_of(counts.sum(axis=1)), _POSTINGS_AT_ONCE):
+        borders = offsets_of(counts[start:end].reshape(-1))
+        cells = owners_of(borders).astype(np.int64)
+        places = ends[start:end].reshape(-1)[cells] + np.arange(len(cells)) - borders[cells + 1]
+        pairs, shared = np.unique(cells // width * size + postings[places], return_counts=True)
+        numbers, holders = np.divmod(pairs, size)
+        rows = asking[start + numbers]
+        enough = (shared >= needed[start + numbers]) & (holders < last[rows])
+        yield rows[enough], holders[enough]
+
+
+def _shortfall(equal: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """How many more words than the ``equal`` ones any passage through the seed needs."""
+    sums = np.zeros((equal.shape[1] + 1, len(equal)), np.float32)
+    np.cumsum(equal.T - np.float32(rule.min_identity), axis=0, out=sums[1:])
+    left, right = -sums[rule.margin :: -1], sums[rule.margin :]
+    return np.ceil(-_best_span(left, right, rule) - _ROUNDING)
+
+
+def _best_span(left: np.ndarray, right: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The best sum of a score from each side, by words taken, that spans seed and passage."""
+    onward = np.maximum.accumulate(right[::-1], axis=0)[::-1]
+    least = np.maximum(rule.min_words - np.arange(len(left)), rule.intact_words)
+    return (left + onward[least]).max(axis=0)
+
+
+def _may_align(own: np.ndarray, other: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Whether some alignment through the seed is long and good enough, with no ragged end."""
+    own, other = np.ascontiguousarray(own.T), np.ascontiguousarray(other.T)
+    sides = slice(rule.margin - 1, None, -1), slice(rule.margin, None)
+    left, right = (_surplus(own[side], other[side], rule) for side in sides)
+    return _best_span(left, right, rule) >= -_ROUNDING
+
+
+def _surplus(own: np.ndarray, other: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """By words taken, the most equal words less edits, beyond what a passage needs for them.
+
+    A passage ends on an equal word, and at no lower balance than the seed's own run reaches.
+    """
+    words, pairs = own.shape
+    run = np.logical_and.accumulate((own == other) & (own != 0), axis=0).sum(axis=0)
+    steps = np.arange(1, words + 1, dtype=np.int16)[:, None]
+    # With the words taken from both texts added, a gap gains 0, a change 1 and an equal word 3.
+    table = np.zeros((words + 1, pairs), np.int16)
+    surplus = np.full((words + 1, pairs), -np.inf, np.float32)
+    surplus[0] = 0
+    for taken, word in enumerate(own, 1):
+        equal = (other == word) & (word != 0)
+        diagonal = table[:-1] + (equal.view(np.int8) * np.int8(2) + np.int8(1))
+        balance = (diagonal * equal - steps).max(axis=0) - taken
+        ends = balance >= run
+        surplus[taken, ends] = balance[ends] - (2 * rule.min_identity - 1) * taken
+        np.maximum(table[1:], diagonal, out=table[1:])
+        for power in range(words.bit_length()):
+            table[1 << power :] = np.maximum(table[1 << power :], table[: -(1 << power)])
+    return surplus

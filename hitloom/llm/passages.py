@@ -6,6 +6,9 @@
    is also joined to the first occurrences of two longer runs of words that begin with it.
 3. The anchors of each pair of documents are chained, and each chain is aligned with just those
    tiles of the earlier document that it spans.
+4. That quick search settles the bulk of the copies. The words that it leaves are *open*, and are
+   searched thoroughly: every run of as many words as any passage has intact is a seed, and is
+   compared with all its earlier holders. The anchors that may lie in a passage go through step 3.
 """
 
 from collections.abc import Iterator
@@ -13,17 +16,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom.llm.chaining import Match, Passage, PassageRule, align_chain, chain_anchors
 from hitloom.llm.documents import KEY, KEY_SCHEMA, bound, doc_id_of, keyed, rewritten, with_findings
+from hitloom.llm.holders import likely_pairs
 from hitloom.llm.runtime import Batches, Columns, Keep, map_batches, stored, working_tables
-from hitloom.llm.texts import GOLDEN, Words, hash_words, text_slices, utf8
-from hitloom.plans.joins import attach
+from hitloom.llm.texts import GOLDEN, Words, binary_rows, hash_words, offsets_of, text_slices, utf8
+from hitloom.plans.joins import attach, narrow_to
 
 _SLICE_BYTES = 1 << 19
 _TILE_WORDS = 256
+_BLOCK_HOLDERS = 1 << 13
 _SOURCE = ("source_doc", "source_variant")
 _PASSAGE = (
     "struct<start_word: int, words: int, start_byte: int, end_byte: int, "
@@ -40,7 +45,7 @@ def remove_repeated_passages(
     space and lower-cased from A to Z. With the default rule, an exact repeat is always found from
     60 words, and from 50 unless yet earlier documents hold 40 of its words but not all. Where
     several earlier copies differ at their ends, up to 10 words at either end may stay. Edited
-    passages are found if two of their seeds are intact.
+    passages are seeded however their edits are spread.
 
     The column ``report`` lists the passages by ``start_word``, ``words``, their range of UTF-8
     bytes in the old text, ``source_doc_id``, ``source_start_word`` and ``identity``. It replaces a
@@ -52,7 +57,12 @@ def remove_repeated_passages(
         with working_tables(docs.sparkSession) as keep_briefly:
             shared = keep(_shared_seeds(texts, rule, keep_briefly))
         chains = keep(_chains(_anchors(shared, rule), rule))
-        findings = stored(_aligned(texts, chains, rule, keep))
+        quick = keep(_aligned(texts, chains, rule, keep))
+        spans = quick.select(*KEY, "passages.start_word", "passages.words")
+        marked = keep(attach(texts, spans, KEY, "left"))
+        anchors = _open_anchors(marked, rule, keep)
+        chains = keep(_chains(anchors, rule, thorough=True))
+        findings = stored(_outermost(quick, _aligned(texts, chains, rule, keep, thorough=True)))
 
     def with_doc_id(passage: Column) -> Column:
         return passage.withField("source_doc_id", doc_id_of(passage["source_doc_id"]))
@@ -143,8 +153,141 @@ def _anchors(seeds: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _chains(anchors: DataFrame, rule: PassageRule) -> DataFrame:
-    """One row per chain, with its ``anchors`` as 32-bit triples and the ``tiles`` that it spans."""
+def _runs(words: Words, length: int, rule: PassageRule) -> tuple[np.ndarray, ...]:
+    """The place, text and hash of all runs of ``length`` words in texts that can hold a passage."""
+    sizes, count = np.diff(words.firsts), len(words.hashes)
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    fits = np.arange(count) + length <= words.firsts[owners + 1]
+    places = np.flatnonzero(fits & (sizes >= rule.min_words)[owners])
+    sums = np.zeros(count + 1, np.uint64)
+    np.cumsum(words.hashes * _powers(GOLDEN, count), out=sums[1:])
+    unwind = _powers(np.uint64(pow(int(GOLDEN), -1, 1 << 64)), count)
+    hashes = (sums[places + length] - sums[places]) * unwind[places]
+    return places, owners[places], hashes.view(np.int64)
+
+
+def _open_ahead(batch: pa.RecordBatch, words: Words) -> np.ndarray:
+    """For each word, how many from it on lie in none of its text's known passages."""
+    count, sizes = len(words.hashes), pc.list_value_length(batch["words"]).fill_null(0).to_numpy()
+    starts = np.repeat(words.firsts[:-1], sizes) + batch["start_word"].flatten().to_numpy()
+    ends = starts + batch["words"].flatten().to_numpy()
+    changes = np.bincount(starts, minlength=count + 1) - np.bincount(ends, minlength=count + 1)
+    places, text_ends = np.arange(count), np.repeat(words.firsts[1:], np.diff(words.firsts))
+    stops = np.where(offsets_of(changes)[1:-1] > 0, places, text_ends)
+    return np.minimum.accumulate(stops[::-1])[::-1] - places
+
+
+def _forks(marked: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """By document, the seeds at which a run of equal words can begin in open text.
+
+    A seed that always follows the same open word only continues the seed before it.
+    """
+
+    def seed_task(batches: Batches) -> Iterator[Columns]:
+        for batch, some in text_slices(batches, _SLICE_BYTES):
+            words = _words(some)
+            places, owners, seeds = _runs(words, rule.intact_words, rule)
+            ahead, at = _open_ahead(batch, words), places - words.firsts[owners]
+            is_open = ahead[places] >= rule.intact_words
+            yield {name: batch[name].take(owners) for name in KEY} | {
+                "at": at,
+                "seed": seeds,
+                "before": words.hashes[places - 1].astype(np.int32) * (at > 0),
+                "open": is_open,
+                "resumes": is_open & ((at == 0) | (ahead[places - 1] == 0)),
+            }
+
+    schema = f"{KEY_SCHEMA}, at int, seed long, before int, open boolean, resumes boolean"
+    seeds = map_batches(marked, seed_task, schema)
+    begins = F.bool_or("resumes") | F.bool_or("open") & (F.min("before") < F.max("before"))
+    counted = seeds.groupBy("seed").agg(F.count("*").alias("holders"), begins.alias("begins"))
+    forks = keep(counted.where("begins AND holders > 1").drop("begins"))
+    held = attach(narrow_to(seeds, forks, ["seed"]), forks, ["seed"])
+    fork = F.struct("at", "seed", "resumes", "holders")
+    return keep(held.groupBy(*KEY).agg(F.collect_set(fork).alias("forks")))
+
+
+def _open_anchors(marked: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """Each open seed with every earlier holder whose surroundings may align with its own."""
+    steps = np.arange(-rule.margin, rule.margin)
+
+    def surround_task(batches: Batches) -> Iterator[Columns]:
+        for batch, some in text_slices(batches, _SLICE_BYTES):
+            words, owners = _words(some), pc.list_parent_indices(batch["forks"]).to_numpy()
+            at, seed, resumes, holders = batch["forks"].flatten().flatten()
+            places = words.firsts[owners] + at.to_numpy()
+            near = places[:, None] + steps
+            around = np.maximum(words.hashes.astype("<u4"), 1).take(near, mode="clip")
+            around *= (near >= words.firsts[owners, None]) & (near < words.firsts[owners + 1, None])
+            yield {name: batch[name].take(owners) for name in KEY} | {
+                "at": at,
+                "seed": seed,
+                "resumes": resumes,
+                "holders": holders,
+                "ahead": _open_ahead(batch, words)[places],
+                "around": binary_rows(around, np.arange(len(places) + 1) * len(steps)),
+            }
+
+    def pair_task(batches: Batches) -> Iterator[Columns]:
+        for rows in _whole_groups(batches):
+            first, own = _first_equal(rows, "group"), _first_equal(rows, "group", *KEY)
+            last = np.where(rows["ahead"].to_numpy() >= rule.intact_words, own, first)
+            around = np.frombuffer(b"".join(rows["around"].to_pylist()), "<u4")
+            around, resumes = around.reshape(len(rows), -1), np.asarray(rows["resumes"])
+            for later, earlier in likely_pairs(around, first, last, resumes, rule):
+                yield (
+                    {name: rows[name].take(later) for name in (*KEY, "at", "ahead")}
+                    | {f"source_{name}": rows[name].take(earlier) for name in (*KEY, "at")}
+                    | {"length": np.full(len(later), rule.intact_words)}
+                )
+
+    place = f"{KEY_SCHEMA}, at int, ahead int"
+    schema = f"{place}, seed long, resumes boolean, holders long, around binary"
+    held = map_batches(attach(marked, _forks(marked, rule, keep), KEY), surround_task, schema)
+    # The holders of a crowded seed are dealt into blocks, and every two blocks meet in a group.
+    blocks = F.ceil(F.col("holders") / _BLOCK_HOLDERS)
+    home, other = F.pmod(F.xxhash64(*KEY, "at"), blocks), F.col("other")
+    groups = (
+        held.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .where((other != home) | (blocks == 1))
+        .withColumn("group", F.xxhash64("seed", F.least(home, other), F.greatest(home, other)))
+        .select("group", *KEY, "at", "ahead", "resumes", "around")
+        .repartition("group")
+        .sortWithinPartitions("group", *KEY)
+    )
+    schema = f"{place}, source_doc long, source_variant long, source_at int, length int"
+    return keep(map_batches(groups, pair_task, schema).distinct())
+
+
+def _whole_groups(batches: Batches) -> Batches:
+    """Batches that are sorted by ``group``, cut anew so that none divides a group."""
+    waiting = []
+    for batch in batches:
+        if cut := int(_first_equal(batch, "group")[-1]):
+            yield _joined([*waiting, batch[:cut]])
+            waiting = []
+        waiting.append(batch[cut:])
+    if waiting:
+        yield _joined(waiting)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    (whole,) = pa.Table.from_batches(batches).combine_chunks().to_batches()
+    return whole
+
+
+def _first_equal(rows: pa.RecordBatch, *names: str) -> np.ndarray:
+    """For each of the sorted rows, the number of the first that equals it in these columns."""
+    numbers = np.arange(len(rows))
+    numbers[1:] *= np.any([np.diff(rows[name].to_numpy()) != 0 for name in names], axis=0)
+    return np.maximum.accumulate(numbers)
+
+
+def _chains(anchors: DataFrame, rule: PassageRule, thorough: bool = False) -> DataFrame:
+    """One row per chain, with its ``anchors`` as 32-bit triples and the ``tiles`` that it spans.
+
+    A ``thorough`` anchor marks only where equal words begin; they may go on for ``ahead`` words.
+    """
     pair = (*KEY, *_SOURCE)
 
     def chain_task(batches: Batches) -> Iterator[Columns]:
@@ -152,9 +295,10 @@ def _chains(anchors: DataFrame, rule: PassageRule) -> DataFrame:
             rows, chains, tiles = [], [], []
             for row, listed in enumerate(batch["anchors"]):
                 fields = (field.to_numpy().tolist() for field in listed.values.flatten())
-                for chain in chain_anchors(sorted(map(Match, *fields)), rule):
+                ahead = batch["ahead"][row].as_py()
+                for chain in chain_anchors(sorted(map(Match, *fields)), rule, thorough):
                     first = max(chain[0].source_at - rule.margin, 0) // _TILE_WORDS
-                    last = (chain[-1].source_at + rule.margin) // _TILE_WORDS
+                    last = (chain[-1].source_at + ahead + rule.margin) // _TILE_WORDS
                     rows.append(row)
                     chains.append(np.array(chain, "<i4").tobytes())
                     tiles.append(list(range(first, last + 1)))
@@ -163,7 +307,8 @@ def _chains(anchors: DataFrame, rule: PassageRule) -> DataFrame:
 
     listed = F.collect_list(F.struct(*Match._fields)).alias("anchors")
     is_promising = (F.size("anchors") > 1) | (F.col("anchors")[0]["length"] > rule.seed_words)
-    pairs = anchors.groupBy(*pair).agg(listed).where(is_promising)
+    farthest = (F.max("ahead") if thorough else F.lit(0)).alias("ahead")
+    pairs = anchors.groupBy(*pair).agg(listed, farthest).where(is_promising | F.lit(thorough))
     schema = f"{KEY_SCHEMA}, source_doc long, source_variant long, anchors binary, tiles array<int>"
     return map_batches(pairs, chain_task, schema)
 
@@ -189,7 +334,9 @@ def _source_tiles(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return map_batches(sources, cut_task, schema).distinct()
 
 
-def _aligned(texts: DataFrame, chains: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+def _aligned(
+    texts: DataFrame, chains: DataFrame, rule: PassageRule, keep: Keep, thorough: bool = False
+) -> DataFrame:
     """The ``passages`` of each ``KEY`` that has any."""
 
     def align_task(batches: Batches) -> Iterator[Columns]:
@@ -198,7 +345,8 @@ def _aligned(texts: DataFrame, chains: DataFrame, rule: PassageRule, keep: Keep)
             for row, work in enumerate(batch["work"]):
                 own = slice(*words.firsts[row : row + 2])
                 starts, ends = words.starts[own] - origins[row], words.ends[own] - origins[row]
-                passages = _passages_of(words.hashes[own].astype("<u4"), work.as_py(), rule)
+                hashes = words.hashes[own].astype("<u4")
+                passages = _passages_of(hashes, work.as_py(), rule, thorough)
                 found.append(
                     [
                         (start, end - start, starts[start], ends[end - 1], source, origin, identity)
@@ -225,7 +373,7 @@ def _aligned(texts: DataFrame, chains: DataFrame, rule: PassageRule, keep: Keep)
 
 
 def _passages_of(
-    words: np.ndarray, work: list[dict], rule: PassageRule
+    words: np.ndarray, work: list[dict], rule: PassageRule, thorough: bool
 ) -> list[tuple[Passage, int]]:
     """Align one document's chains, longest first; return passages of which none holds another."""
     tiles, chains = {}, []
@@ -239,7 +387,7 @@ def _passages_of(
         origin = numbers[0] * _TILE_WORDS
         anchors = np.frombuffer(packed, "<i4").reshape(-1, 3) - [0, origin, 0]
         reach = (anchors[:, 0] + anchors[:, 2]).max() + rule.spacing
-        if covered[max(anchors[0, 0] - rule.spacing, 0) : reach].all():
+        if not thorough and covered[max(anchors[0, 0] - rule.spacing, 0) : reach].all():
             continue
         excerpt = np.frombuffer(b"".join(tiles[source, number] for number in numbers), "<u4")
         for passage in align_chain(words, excerpt, list(map(Match._make, anchors.tolist())), rule):
@@ -253,6 +401,22 @@ def _passages_of(
     return outermost
 
 
+def _outermost(quick: DataFrame, thorough: DataFrame) -> DataFrame:
+    """The ``passages`` of both searches by ``KEY``, in order, less those that another holds."""
+    both = quick.withColumn("search", F.lit(0)).unionByName(thorough.withColumn("search", F.lit(1)))
+    start = F.col("passage.start_word")
+    end = start + F.col("passage.words")
+    ordered = Window.partitionBy(*KEY).orderBy(start, end.desc(), "search")
+    reached = F.max(end).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        both.select(*KEY, "search", F.explode("passages").alias("passage"))
+        .withColumn("reached", F.coalesce(reached, F.lit(0)))
+        .where(end > F.col("reached"))
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list("passage")).alias("passages"))
+    )
+
+
 def _without(data: Column, passages: Column) -> Column:
     def between(number: Column) -> Column:
         start = F.coalesce(F.get(passages, number - 1)["end_byte"], F.lit(0))

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -109,6 +110,24 @@ def test_earlier_fragments_and_floods_of_copies_hide_no_repeat(spark):
     assert {row["doc_id"]: covered(row) for row in found if row["passages"]} == exact_repeats(rows)
 
 
+def test_short_passages_are_found_however_densely_they_are_edited(spark):
+    shapes = [(size, range(gap - 1, size - 1, gap)) for size in (50, 60, 100) for gap in (5, 6, 8)]
+    shapes.append((50, range(3, 43, 4)))
+    rows, wanted = [], {}
+    for n, ((size, places), edit, _) in enumerate(product(shapes, ("change", "insert"), range(5))):
+        passage = words(f"dense {n}", size)
+        copy = [
+            part
+            for k, word in enumerate(passage)
+            for part in ([word] if k not in places else ["new"] + [word] * (edit == "insert"))
+        ]
+        rows += [(2 * n, embedded(2 * n, passage)), (2 * n + 1, embedded(2 * n + 1, copy))]
+        wanted[2 * n + 1] = set(range(40, 40 + len(copy)))
+    found = records(remove_repeated_passages(documents(spark, rows)))
+    assert sum(bool(row["passages"]) for row in found) == len(wanted)
+    assert {row["doc_id"]: covered(row) for row in found if row["passages"]} == wanted
+
+
 def test_odd_rows_have_defined_results(spark):
     long, short = prose("long", 100_000), prose("short", 60)
     cases = [
