@@ -9,6 +9,7 @@
 4. That quick search settles the bulk of the copies. The words that it leaves are *open*, and are
    searched thoroughly: every run of as many words as any passage has intact is a seed, and is
    compared with all its earlier holders. The anchors that may lie in a passage go through step 3.
+5. Open words too few for such a seed are looked up by each passage-long window that holds them.
 """
 
 from collections.abc import Iterator
@@ -42,10 +43,10 @@ def remove_repeated_passages(
     """All rows and columns of ``docs``, without the passages that an earlier document has too.
 
     Earlier means a smaller ``doc_id``; repeats within one document stay. Words are split at white
-    space and lower-cased from A to Z. With the default rule, an exact repeat is always found from
-    60 words, and from 50 unless yet earlier documents hold 40 of its words but not all. Where
-    several earlier copies differ at their ends, up to 10 words at either end may stay. Edited
-    passages are seeded however their edits are spread.
+    space and lower-cased from A to Z. With the default rule, every exact repeat of 50 words goes
+    whole. Edited passages are seeded however their edits are spread, and whichever other documents
+    hold their phrases. Gaps are aligned greedily, so one at the very limit of the rule may stay, as
+    may an edited end of a deleted passage that has no four intact words in a row.
 
     The column ``report`` lists the passages by ``start_word``, ``words``, their range of UTF-8
     bytes in the old text, ``source_doc_id``, ``source_start_word`` and ``identity``. It replaces a
@@ -60,7 +61,7 @@ def remove_repeated_passages(
         quick = keep(_aligned(texts, chains, rule, keep))
         spans = quick.select(*KEY, "passages.start_word", "passages.words")
         marked = keep(attach(texts, spans, KEY, "left"))
-        anchors = _open_anchors(marked, rule, keep)
+        anchors = _open_anchors(marked, rule, keep).unionByName(_window_anchors(marked, rule, keep))
         chains = keep(_chains(anchors, rule, thorough=True))
         findings = stored(_outermost(quick, _aligned(texts, chains, rule, keep, thorough=True)))
 
@@ -259,6 +260,40 @@ def _open_anchors(marked: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame
     return keep(map_batches(groups, pair_task, schema).distinct())
 
 
+def _window_anchors(marked: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """Each window of ``min_words`` with open words but no open seed, and its first exact copy."""
+
+    def windows(only_open: bool) -> DataFrame:
+        def window_task(batches: Batches) -> Iterator[Columns]:
+            for batch, some in text_slices(batches, _SLICE_BYTES):
+                words = _words(some)
+                places, owners, hashes = _runs(words, rule.min_words, rule)
+                if only_open:
+                    ahead, ends = _open_ahead(batch, words), places + rule.min_words
+                    opened, seeded = offsets_of(ahead > 0), offsets_of(ahead >= rule.intact_words)
+                    chosen = opened[ends] > opened[places]
+                    chosen &= seeded[ends - rule.intact_words + 1] == seeded[places]
+                    places, owners, hashes = places[chosen], owners[chosen], hashes[chosen]
+                yield {name: batch[name].take(owners) for name in KEY} | {
+                    "at": places - words.firsts[owners],
+                    "run": hashes,
+                }
+
+        rows = marked.where("words IS NOT NULL") if only_open else marked
+        return map_batches(rows, window_task, f"{KEY_SCHEMA}, at int, run long")
+
+    wanted = keep(windows(only_open=True))
+    copies = narrow_to(windows(only_open=False), wanted, ["run"]).groupBy("run")
+    sources = copies.agg(F.min(F.struct(*KEY, "at")).alias("first")).select("run", "first.*")
+    return (
+        attach(wanted, sources.toDF("run", *_SOURCE, "source_at"), ["run"])
+        .where("doc != source_doc OR variant != source_variant")
+        .withColumns({"length": F.lit(rule.min_words), "ahead": F.lit(0)})
+        .drop("run")
+        .distinct()
+    )
+
+
 def _whole_groups(batches: Batches) -> Batches:
     """Batches that are sorted by ``group``, cut anew so that none divides a group."""
     waiting = []

@@ -128,6 +128,20 @@ def test_short_passages_are_found_however_densely_they_are_edited(spark):
     assert {row["doc_id"]: covered(row) for row in found if row["passages"]} == wanted
 
 
+@pytest.mark.parametrize("block", [4, 1000])
+def test_earlier_holders_of_its_phrases_hide_no_passage(spark, monkeypatch, block):
+    monkeypatch.setattr("hitloom.llm.passages._BLOCK_HOLDERS", block)
+    source, exact, longer = words("source", 60), words("exact", 50), words("longer", 122)
+    edited = [word if n % 15 != 7 else "new" for n, word in enumerate(source)]
+    parts = [source[n : n + 20] for n in range(41)] + [exact[:49], exact[1:], longer[1:-1]]
+    parts += [source, exact, longer, exact, longer, edited]
+    rows = [(n, embedded(n, part)) for n, part in enumerate(parts)]
+    found = records(remove_repeated_passages(documents(spark, rows)))
+    wanted = exact_repeats(rows) | {len(rows) - 1: set(range(40, 100))}
+    assert sum(len(covered(row)) for row in found) == sum(map(len, wanted.values()))
+    assert {row["doc_id"]: covered(row) for row in found if row["passages"]} == wanted
+
+
 def test_odd_rows_have_defined_results(spark):
     long, short = prose("long", 100_000), prose("short", 60)
     cases = [
