@@ -32,14 +32,20 @@ _SUFFIX = ["sequence", "offset"]
 
 @dataclass(frozen=True)
 class LongEnough:
-    """A repeated run counts if it has at least ``lines`` lines or at least ``chars`` characters."""
+    """A repeated run counts if it has at least ``lines`` lines or at least ``chars`` characters.
+
+    That floor spares chance repeats. A run that occurs ``copies`` times counts whatever its length.
+    """
 
     lines: int = 3
     chars: int = 50
+    copies: int = 10
 
     def __post_init__(self) -> None:
         if self.lines < 1 or self.chars < 1:
             raise ValueError("A run needs at least one line and one character.")
+        if self.copies < 2:
+            raise ValueError("A repeat needs at least two copies.")
 
 
 def remove_repeated_lines(
@@ -57,7 +63,7 @@ def remove_repeated_lines(
     in id and text are one document and get the same result. Null ids come last.
     """
     with working_tables(docs.sparkSession) as keep:
-        occurrences = keep(_stretches(_repeated_lines(docs, keep), rule))
+        occurrences = keep(_stretches(_repeated_lines(docs, rule, keep), rule))
         copies = occurrences.join(_first_copies(occurrences, rule, keep), _SUFFIX)
         later = copies.where(_place() > F.col("first"))
         spans = later.withColumn("end", F.col("start") + F.col("lines"))
@@ -79,8 +85,11 @@ def _place() -> Column:
     return F.struct(*KEY, "start")
 
 
-def _repeated_lines(docs: DataFrame, keep: Keep) -> DataFrame:
-    """The place, id (``symbol``) and ``chars`` of every line that occurs more than once."""
+def _repeated_lines(docs: DataFrame, rule: LongEnough, keep: Keep) -> DataFrame:
+    """The place, id (``symbol``) and ``chars`` of every line that occurs more than once.
+
+    A line is ``frequent`` if it has the rule's copies, as all lines of a frequent run do.
+    """
     split = keyed(docs).select(*KEY, F.posexplode(F.split("text", _LINE_BREAK)))
     # Trimming a set of characters decodes the whole line, so it is done only where it is needed.
     raw = F.col("col")
@@ -91,14 +100,18 @@ def _repeated_lines(docs: DataFrame, keep: Keep) -> DataFrame:
     columns = {"start": F.col("pos"), "symbol": symbol, "chars": F.length("line")}
     lines = keep(trimmed.withColumns(columns).select(*KEY, *columns))
     repeated = lines.groupBy("symbol").count().where("count > 1")
-    return attach(lines, repeated, ["symbol"], "left_semi").distinct()
+    # Repeated rows are one document, so the copies are counted again without them.
+    places = keep(attach(lines, repeated, ["symbol"], "left_semi").distinct())
+    often = places.groupBy("symbol").count().where(F.col("count") >= rule.copies)
+    counted = attach(places, often, ["symbol"], "left")
+    return counted.withColumn("frequent", F.isnotnull("count")).drop("count")
 
 
 def _stretches(lines: DataFrame, rule: LongEnough) -> DataFrame:
     """Each line as a suffix of its stretch, whose content the key ``sequence`` stands for.
 
     ``remaining`` is the suffix's length, and ``needed`` the fewest lines that make a run from here
-    long enough. Stretches that are too short as a whole are left out.
+    long enough. Stretches that are too short as a whole and have no frequent line are left out.
     """
     in_document = Window.partitionBy(*KEY).orderBy("start")
     whole = Window.partitionBy(*KEY, "stretch")
@@ -121,9 +134,9 @@ def _stretches(lines: DataFrame, rule: LongEnough) -> DataFrame:
                 "needed": needed,
             }
         )
-        .withColumn("counts", F.bool_or(F.col("needed") <= F.col("remaining")).over(whole))
+        .withColumn("counts", F.bool_or(F.expr("frequent OR needed <= remaining")).over(whole))
         .where("counts")
-        .select(*KEY, "start", *_SUFFIX, "symbol", "remaining", "needed")
+        .select(*KEY, "start", *_SUFFIX, "symbol", "remaining", "needed", "frequent")
     )
 
 
@@ -133,14 +146,17 @@ def _first_copies(occurrences: DataFrame, rule: LongEnough, keep: Keep) -> DataF
     Intervals nest. Those deeper than the rule's lines can be left out, since each of their runs is
     covered by the shorter ones that begin inside it.
     """
-    distinct = occurrences.groupBy(*_SUFFIX, "symbol", "remaining", "needed")
+    distinct = occurrences.groupBy(*_SUFFIX, "symbol", "remaining", "needed", "frequent")
     suffixes = keep(distinct.agg(F.min(_place()).alias("first")))
     ranks, common = suffix_array(suffixes.select(*_SUFFIX, "symbol"), keep)
-    depths = F.sequence("needed", F.least("remaining", F.lit(rule.lines)))
+    depths = F.filter(
+        F.sequence(F.lit(1), F.least("remaining", F.lit(rule.lines))),
+        lambda depth: (depth >= F.col("needed")) | (depth == 1) & F.col("frequent"),
+    )
     # A suffix that joins no neighbour is an interval by itself, shared by its equal copies.
     alone = F.col("interval").isNull()
     members = keep(
-        suffixes.where("needed <= remaining")
+        suffixes.where("frequent OR needed <= remaining")
         .join(ranks, _SUFFIX)
         .withColumn("depth", F.explode(depths))
         .join(lcp_intervals(common, rule.lines, keep), ["depth", "rank"], "left")

@@ -2,6 +2,8 @@
 
 import random
 import time
+from collections import Counter
+from dataclasses import replace
 from os.path import commonprefix
 
 import pyarrow.parquet as pq
@@ -18,14 +20,16 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
 def plain_dedup(rows: list[tuple], rule: LongEnough) -> list[tuple]:
-    """Delete every long enough run of any length that was seen before; for texts without blanks."""
+    """Delete every long enough run or frequent line seen before; for texts without blanks."""
+    copies = Counter(line.strip() for _, text in set(rows) for line in text.split("\n"))
     seen, result = set(), []
     for doc_id, text in sorted(rows, key=corpus_order):
         lines, gone = text.split("\n"), set()
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
                 run = tuple(line.strip() for line in lines[start:end])
-                if run in seen and (len(run) >= rule.lines or sum(map(len, run)) >= rule.chars):
+                is_long = len(run) >= rule.lines or sum(map(len, run)) >= rule.chars
+                if run in seen and (is_long or len(run) == 1 and copies[run[0]] >= rule.copies):
                     gone.update(range(start, end))
                 seen.add(run)
         result.append((doc_id, "\n".join(line for n, line in enumerate(lines) if n not in gone)))
@@ -52,8 +56,10 @@ def test_ranks_and_common_prefixes_equal_sorting_the_suffixes(spark):
     assert common == [(rank, length) for rank, length in shared if length]
 
 
+@pytest.mark.parametrize("copies", [10, 200, 10_000])
 @pytest.mark.parametrize("rule", [LongEnough(), LongEnough(lines=5, chars=90)], ids=str)
-def test_deletions_equal_brute_force(spark, rule):
+def test_deletions_equal_brute_force(spark, rule, copies):
+    rule = replace(rule, copies=copies)
     draw, pool = random.Random(1), ["a", "b", " b ", "c" * 20, "d" * 35, "e" * 60]
     rows = [
         (n, "\n".join(draw.choice([*pool, f"own {n} {k}"]) for k in range(draw.randint(1, 14))))
@@ -64,6 +70,13 @@ def test_deletions_equal_brute_force(spark, rule):
     assert values(found, "doc_id", "text") == plain_dedup(rows, rule)
 
 
+def test_short_lines_go_if_they_are_frequent_and_stay_if_they_are_rare(spark):
+    own = [f"own {n}" if n > 1 else "Yes." for n in range(10)]
+    rows = [(n, f"Share this\n{line}") for n, line in enumerate(own)] + [(20, "Yes.")] * 10
+    found = values(remove_repeated_lines(documents(spark, rows)), "doc_id", "text")
+    assert found == [rows[0], *enumerate(own[1:], 1), *rows[10:]]
+
+
 def test_odd_rows_have_defined_results(spark):
     block, long = "one\ntwo\nthree\nfour", "\n".join(prose(n, 4) for n in range(20_000))
     cases = [
