@@ -6,9 +6,9 @@ back one matrix of log probabilities.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ _MAX_MODEL_CELLS = 1 << 26
 # The multiplier of Knuth's multiplicative hash.
 _MULTIPLIER = np.uint32(2654435761)
 _SPACE = ord(" ")
+# The least frequent n-grams of a language, up to this share of its text, are rare in it.
+_RARE_MASS = 0.01
 
 
 @dataclass(frozen=True)
@@ -66,21 +68,46 @@ class Ngrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log priors by language, and log probabilities by language and bucket."""
+    """Log priors by language, and log probabilities by language and bucket.
+
+    By language, buckets with a log probability under ``rare_below`` are rare, and ``novelty`` is
+    the share of unseen n-grams to expect in new text (the Good-Turing estimate).
+    """
 
     ngrams: Ngrams
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
+    rare_below: np.ndarray
+    novelty: np.ndarray
 
     def posteriors(self, texts: pa.Array) -> np.ndarray:
         """The probability of each language (rows) for each text (columns)."""
-        evidence = np.zeros((len(self.languages), len(texts)))
+        return self._normalised(self._sums(texts, self.log_likelihoods))
+
+    def posteriors_and_misfits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The posteriors, and likewise the share of rare or unseen n-grams beyond the novelty."""
+        sums = self._sums(texts, [*self.log_likelihoods, *self._rare_and_all])
+        evidence, rare = np.split(sums[:-1], 2)
+        novelty = self.novelty[:, None]
+        return self._normalised(evidence), (rare / sums[-1] - novelty) / (1 - novelty)
+
+    @cached_property
+    def _rare_and_all(self) -> list[np.ndarray]:
+        rare = (self.log_likelihoods < self.rare_below[:, None]) | (self.log_likelihoods == 0)
+        return [*rare, np.ones(rare.shape[1], bool)]
+
+    def _sums(self, texts: pa.Array, tables: Sequence[np.ndarray]) -> np.ndarray:
+        """For each table of weights by bucket, its sum over the n-grams of each text."""
+        totals = np.zeros((len(tables), len(texts)))
         for rows, buckets, counts in self.ngrams.count(texts, np.arange(len(texts))):
             starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
             buckets, counts = buckets.astype(np.intp), counts.astype(np.float64)
-            for sums, weights in zip(evidence, self.log_likelihoods, strict=True):
+            for sums, weights in zip(totals, tables, strict=True):
                 sums[rows[starts]] += np.add.reduceat(weights[buckets] * counts, starts)
+        return totals
+
+    def _normalised(self, evidence: np.ndarray) -> np.ndarray:
         # Every character is counted once per n-gram length, which would overstate the certainty.
         joint = evidence / self.ngrams.longest + self.log_priors[:, None]
         odds = np.exp(joint - joint.max(axis=0))
@@ -119,12 +146,22 @@ def fit_languages(
     cells, totals = (column.to_numpy() for column in sums.toArrow().columns)
     counts = np.zeros((len(languages), size), np.float32)
     counts.reshape(-1)[cells] = totals
+    least_common = np.array([_least_common(row) for row in counts], np.intp)
+    novelty = (counts == 1).sum(axis=1) / (counts.sum(axis=1, dtype=np.float64) + 1)
     # A bucket that no language has seen is no evidence, rather than a vote for the rarest one.
     seen = counts.any(axis=0)
     smoothed = counts[:, seen] + np.float32(smoothing)
     counts[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True, dtype=np.float64))
     shares = np.array(list(documents.values())) / max(sum(documents.values()), 1)
-    return LanguageModel(ngrams, languages, np.log(shares), counts)
+    rare_below = counts[np.arange(len(languages)), least_common]
+    return LanguageModel(ngrams, languages, np.log(shares), counts, rare_below, novelty)
+
+
+def _least_common(counts: np.ndarray) -> int:
+    """The least frequent bucket that is not rare."""
+    order = np.argsort(counts)
+    mass = np.cumsum(counts[order], dtype=np.float64)
+    return order[np.argmax(mass > _RARE_MASS * mass[-1])]
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -142,20 +179,29 @@ def keep_languages(
     model: LanguageModel,
     wanted: Collection[str] | None = None,
     min_score: float = 0.5,
+    max_misfit: float = 0.45,
 ) -> DataFrame:
     """The rows, unchanged, whose text is in a ``wanted`` language with at least ``min_score``.
 
-    By default any language of the model is wanted. Undetermined texts always go.
+    By default any language of the model is wanted. Undetermined texts always go. The score only
+    compares the learned languages with each other, so a text also goes if more than ``max_misfit``
+    of its n-grams are rare or unseen in its likeliest language.
     """
     accepted = [name for name in model.languages if wanted is None or name in wanted]
     language = F.col("lang_pred")
     passes = language.isin(accepted) & (language != UNDETERMINED) & (F.col("score") >= min_score)
-    rejected = _predict(keyed(docs), KEY_SCHEMA, model).where(~passes).select(*KEY).distinct()
+    judged = _predict(keyed(docs), KEY_SCHEMA, model, max_misfit)
+    rejected = judged.where(~passes).select(*KEY).distinct()
     return with_findings(docs, stored(rejected), "left_anti").select("row.*")
 
 
-def _predict(rows: DataFrame, carried: str, model: LanguageModel) -> DataFrame:
-    """Score the column ``text``; ``carried`` is the schema of the other columns."""
+def _predict(
+    rows: DataFrame, carried: str, model: LanguageModel, max_misfit: float | None = None
+) -> DataFrame:
+    """Score the column ``text``; ``carried`` is the schema of the other columns.
+
+    With ``max_misfit``, a text that fits its likeliest language worse than that is undetermined.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(model)
     others = [name for name in rows.columns if name != "text"]
 
@@ -164,10 +210,15 @@ def _predict(rows: DataFrame, carried: str, model: LanguageModel) -> DataFrame:
         for batch, texts in text_slices(batches, _SLICE):
             best, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             if len(names):
-                posteriors = shared.value.posteriors(texts)
-                has_letter = pc.match_substring_regex(texts, r"\pL")
-                best = pc.if_else(has_letter, names.take(posteriors.argmax(axis=0)), UNDETERMINED)
-                score = pc.if_else(has_letter, posteriors.max(axis=0), 0.0)
+                is_known = pc.match_substring_regex(texts, r"\pL")
+                if max_misfit is None:
+                    posteriors = shared.value.posteriors(texts)
+                else:
+                    posteriors, misfits = shared.value.posteriors_and_misfits(texts)
+                    misfit = misfits[posteriors.argmax(axis=0), np.arange(len(texts))]
+                    is_known = pc.and_(is_known, pa.array(misfit <= max_misfit))
+                best = pc.if_else(is_known, names.take(posteriors.argmax(axis=0)), UNDETERMINED)
+                score = pc.if_else(is_known, posteriors.max(axis=0), 0.0)
             yield {name: batch[name] for name in others} | {"lang_pred": best, "score": score}
 
     return map_batches(rows, predict_task, f"{carried}, lang_pred string, score double")

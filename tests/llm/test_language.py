@@ -1,7 +1,9 @@
 """Language identification: against plain naive Bayes, and on held-out documents."""
 
 import math
+import random
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +72,16 @@ def test_ties_go_to_the_first_language_and_are_rejected_as_unsure(spark):
     assert keep_languages(docs, tied).count() == 0
 
 
+def test_texts_in_no_learned_language_go_and_unseen_clean_ones_stay(spark, sample):
+    docs, draw = spark.read.parquet(f"{sample}/documents.parquet"), random.Random(0)
+    learned = fit_languages(docs.where("doc_id % 2 = 0"))
+    # The gibberish and the foreign texts are made up for this test.
+    texts = [" ".join("".join(draw.choices(ascii_lowercase, k=6)) for _ in range(80))]
+    texts += [prose("foreign", 80, lang) for lang in ("bb", "cc")]
+    assert keep_languages(documents(spark, enumerate(texts)), learned).count() == 0
+    assert keep_languages(docs, learned).count() == docs.count()
+
+
 def test_empty_tables_give_an_empty_model_or_result(spark, model):
     nothing = documents(spark, [])
     assert identify_languages(nothing, model).count() == 0
