@@ -6,8 +6,8 @@ verified on the words around it. A Bloom filter of bounded size first drops the
 match, so almost none of the corpus is shuffled.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
@@ -32,6 +32,16 @@ def _ones(mask: str) -> list[int]:
     return [place for place, mark in enumerate(mask) if mark == "1"]
 
 
+def _survives(masks: Iterable[str], length: int, changed: tuple[int, ...]) -> bool:
+    """Whether some mask fits into ``length`` words with no one on a ``changed`` word."""
+    placed = (
+        {shift + place for place in _ones(mask)}
+        for mask in masks
+        for shift in range(length - len(mask) + 1)
+    )
+    return any(places and places.isdisjoint(changed) for places in placed)
+
+
 @dataclass(frozen=True)
 class SpacedSeeds:
     """An overlap is ``window`` words in a row that differ in at most ``substitutions`` places.
@@ -44,13 +54,8 @@ class SpacedSeeds:
     substitutions: int = 2
 
     def __post_init__(self) -> None:
-        placed = [
-            {shift + place for place in _ones(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
         for changed in combinations(range(self.window), self.substitutions):
-            if not any(places and places.isdisjoint(changed) for places in placed):
+            if not _survives(self.masks, self.window, changed):
                 raise ValueError(f"No mask survives substitutions at {changed}.")
 
     @property
@@ -58,10 +63,24 @@ class SpacedSeeds:
         """How many words before a seed a window that holds the seed can begin."""
         return self.window - min(map(len, self.masks))
 
+    def allowance(self, words: int | np.ndarray) -> int | np.ndarray:
+        """The window's substitutions, scaled down to an item of fewer ``words``."""
+        return words * self.substitutions // self.window
+
+    def masks_for(self, lengths: Iterable[int]) -> tuple[str, ...]:
+        """The masks, and as many more as make them lossless for items of these short lengths."""
+        masks = list(self.masks)
+        for length in sorted(lengths):
+            for changed in combinations(range(length), self.allowance(length)):
+                if not _survives(masks, length, changed):
+                    marks = ("0" if place in changed else "1" for place in range(length))
+                    masks.append("".join(marks))
+        return tuple(masks)
+
     def verify(self, own: np.ndarray, item: np.ndarray, item_words: np.ndarray) -> np.ndarray:
         """For pairs of aligned surroundings, which equal words lie in an overlap.
 
-        An item that is shorter than the window must be there whole and unchanged.
+        An item that is shorter than the window must be there whole, but for its allowance.
         """
         present = (own != 0) & (item != 0)
         equal = present & (own == item)
@@ -71,7 +90,8 @@ class SpacedSeeds:
         covered = np.zeros_like(equal)
         for start in range(passed.shape[1]):
             covered[:, start : start + self.window] |= passed[:, start, None]
-        covered[(item_words < self.window) & (equal.sum(axis=1) == item_words)] = True
+        is_whole = (item_words < self.window) & (present.sum(axis=1) == item_words)
+        covered[is_whole & (equal.sum(axis=1) >= item_words - self.allowance(item_words))] = True
         return covered & equal
 
 
@@ -140,13 +160,22 @@ def _find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
             }
 
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
-    with working_tables(docs.sparkSession) as keep:
-        known = keep(
-            _seed_rows(items, seeds, lambda hashes: np.arange(len(hashes)))
+
+    def item_seeds(spaced: SpacedSeeds) -> DataFrame:
+        return (
+            _seed_rows(items, spaced, lambda hashes: np.arange(len(hashes)))
             .withColumnsRenamed({"around": "item_around", "words": "item_words"})
             .groupBy("seed", "item_around", "item_words")
             .agg(F.min("item_id").alias("item_id"))
         )
+
+    with working_tables(docs.sparkSession) as keep:
+        known = keep(item_seeds(seeds))
+        # Each mask costs a hash per word of the corpus, so more are added only for lengths in use.
+        short = known.select("item_words").where(F.col("item_words") < seeds.window).distinct()
+        if lengths := [length for (length,) in short.collect()]:
+            seeds = replace(seeds, masks=seeds.masks_for(lengths))
+            known = keep(item_seeds(seeds))
         sieve = docs.sparkSession.sparkContext.broadcast(_SeedFilter(known))
         candidates = _seed_rows(keyed(docs), seeds, lambda hashes: sieve.value.passing(hashes))
         schema = f"{KEY_SCHEMA}, item_id long, start int, end int"

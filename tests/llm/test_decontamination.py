@@ -38,6 +38,22 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     assert values(found, "doc_id", "contaminated") == wanted
 
 
+@pytest.mark.parametrize("lengths", [[12], range(7, 13)])
+def test_short_items_tolerate_any_one_substitution_and_no_two(spark, lengths):
+    items = [words(f"short {length}", length) for length in lengths]
+    cases = [
+        (" ".join("x" if k in places else word for k, word in enumerate(item)), count <= 1)
+        for item in items
+        for count in range(3)
+        for places in combinations(range(len(item)), count)
+    ]
+    found = flag_contamination(
+        documents(spark, enumerate(text for text, _ in cases)),
+        benchmark(spark, enumerate(map(" ".join, items))),
+    )
+    assert values(found, "doc_id", "contaminated") == list(enumerate(flag for _, flag in cases))
+
+
 def test_flags_equal_brute_force_where_near_misses_abound(spark):
     draw = random.Random(0)
     texts = [draw.choices("abc", k=draw.randint(13, 60)) for _ in range(210)]
@@ -58,15 +74,16 @@ def test_flags_equal_brute_force_where_near_misses_abound(spark):
 def test_odd_rows_have_defined_results(spark):
     item, brief = words("item", 30, "cc"), prose("brief", 8)
     items = [(7, " ".join(item)), (9, " ".join(item)), (None, brief), (1, "too short"), (2, None)]
-    clean = [(1, None), (2, ""), (3, "too short"), (4, " ".join(item[:10])), (5, f"x{brief}")]
+    clean = [(1, None), (2, ""), (3, "too short"), (4, " ".join(item[:10])), (5, f"x{brief}x")]
     dirty = [(10, f"{prose('long', 80_000)} “{'”—'.join(item).upper()}”"), (None, f"({brief})")]
-    dirty += [(3, ",\n".join(item[5:20]))] * 2
+    dirty += [(3, ",\n".join(item[5:20]))] * 2 + [(5, f"x{brief}")]
     docs = with_clashing_columns(documents(spark, clean + dirty))
     known = with_clashing_columns(benchmark(spark, items * 2))
     rows = records(flag_contamination(docs, known).where("contaminated"))
     assert values(rows, "doc_id", "overlaps") == [
         (None, [{"start": 0, "words": 8, "item_id": None}]),
         *[(3, [{"start": 0, "words": 15, "item_id": 7}])] * 2,
+        (5, [{"start": 1, "words": 7, "item_id": None}]),
         (10, [{"start": 80_000, "words": 30, "item_id": 7}]),
     ]
     assert_same_rows(drop_contaminated(docs, known), with_clashing_columns(documents(spark, clean)))
