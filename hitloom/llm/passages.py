@@ -12,7 +12,8 @@
 5. Open words too few for such a seed are looked up by each passage-long window that holds them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from hitloom.plans.joins import attach, narrow_to
 _SLICE_BYTES = 1 << 19
 _TILE_WORDS = 256
 _BLOCK_HOLDERS = 1 << 13
+# Dense seeds weigh several times their text, so they are shuffled one share after another.
+_SHARES = 4
 _SOURCE = ("source_doc", "source_variant")
 _PASSAGE = (
     "struct<start_word: int, words: int, start_byte: int, end_byte: int, "
@@ -55,10 +58,7 @@ def remove_repeated_passages(
     """
     texts = keyed(docs)
     with working_tables(docs.sparkSession) as keep:
-        with working_tables(docs.sparkSession) as keep_briefly:
-            shared = keep(_shared_seeds(texts, rule, keep_briefly))
-        chains = keep(_chains(_anchors(shared, rule), rule))
-        quick = keep(_aligned(texts, chains, rule, keep))
+        quick = _quick_passages(texts, rule, keep)
         spans = quick.select(*KEY, "passages.start_word", "passages.words")
         marked = keep(attach(texts, spans, KEY, "left"))
         anchors = _open_anchors(marked, rule, keep).unionByName(_window_anchors(marked, rule, keep))
@@ -112,6 +112,15 @@ def _words(texts: pa.Array) -> Words:
     return hash_words(pc.ascii_lower(texts))
 
 
+def _quick_passages(texts: DataFrame, rule: PassageRule, keep_result: Keep) -> DataFrame:
+    """The ``passages`` that minimizers and their first holders lead to."""
+    with working_tables(texts.sparkSession) as keep:
+        with working_tables(texts.sparkSession) as keep_briefly:
+            shared = keep(_shared_seeds(texts, rule, keep_briefly))
+        chains = keep(_chains(_anchors(shared, rule), rule))
+        return keep_result(_aligned(texts, chains, rule, keep))
+
+
 def _shared_seeds(texts: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
     """The occurrences of the seeds that are in more than one document."""
 
@@ -178,16 +187,23 @@ def _open_ahead(batch: pa.RecordBatch, words: Words) -> np.ndarray:
     return np.minimum.accumulate(stops[::-1])[::-1] - places
 
 
+def _in_shares(rows_of: Callable[[int], DataFrame], keep: Keep) -> DataFrame:
+    return reduce(DataFrame.union, (keep(rows_of(share)) for share in range(_SHARES)))
+
+
 def _forks(marked: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
     """By document, the seeds at which a run of equal words can begin in open text.
 
     A seed that always follows the same open word only continues the seed before it.
     """
 
-    def seed_task(batches: Batches) -> Iterator[Columns]:
+    def seed_task(batches: Batches, share: int | None = None) -> Iterator[Columns]:
         for batch, some in text_slices(batches, _SLICE_BYTES):
             words = _words(some)
             places, owners, seeds = _runs(words, rule.intact_words, rule)
+            if share is not None:
+                chosen = np.flatnonzero(seeds % _SHARES == share)
+                places, owners, seeds = places[chosen], owners[chosen], seeds[chosen]
             ahead, at = _open_ahead(batch, words), places - words.firsts[owners]
             is_open = ahead[places] >= rule.intact_words
             yield {name: batch[name].take(owners) for name in KEY} | {
@@ -201,8 +217,13 @@ def _forks(marked: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
     schema = f"{KEY_SCHEMA}, at int, seed long, before int, open boolean, resumes boolean"
     seeds = map_batches(marked, seed_task, schema)
     begins = F.bool_or("resumes") | F.bool_or("open") & (F.min("before") < F.max("before"))
-    counted = seeds.groupBy("seed").agg(F.count("*").alias("holders"), begins.alias("begins"))
-    forks = keep(counted.where("begins AND holders > 1").drop("begins"))
+
+    def forks_of(share: int) -> DataFrame:
+        some = map_batches(marked, partial(seed_task, share=share), schema)
+        counted = some.groupBy("seed").agg(F.count("*").alias("holders"), begins.alias("begins"))
+        return counted.where("begins AND holders > 1").drop("begins")
+
+    forks = _in_shares(forks_of, keep)
     held = attach(narrow_to(seeds, forks, ["seed"]), forks, ["seed"])
     fork = F.struct("at", "seed", "resumes", "holders")
     return keep(held.groupBy(*KEY).agg(F.collect_set(fork).alias("forks")))
@@ -243,21 +264,28 @@ def _open_anchors(marked: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame
                 )
 
     place = f"{KEY_SCHEMA}, at int, ahead int"
-    schema = f"{place}, seed long, resumes boolean, holders long, around binary"
-    held = map_batches(attach(marked, _forks(marked, rule, keep), KEY), surround_task, schema)
+    held_schema = f"{place}, seed long, resumes boolean, holders long, around binary"
+    schema = f"{place}, source_doc long, source_variant long, source_at int, length int"
+    forks = _forks(marked, rule, keep)
     # The holders of a crowded seed are dealt into blocks, and every two blocks meet in a group.
     blocks = F.ceil(F.col("holders") / _BLOCK_HOLDERS)
     home, other = F.pmod(F.xxhash64(*KEY, "at"), blocks), F.col("other")
-    groups = (
-        held.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .where((other != home) | (blocks == 1))
-        .withColumn("group", F.xxhash64("seed", F.least(home, other), F.greatest(home, other)))
-        .select("group", *KEY, "at", "ahead", "resumes", "around")
-        .repartition("group")
-        .sortWithinPartitions("group", *KEY)
-    )
-    schema = f"{place}, source_doc long, source_variant long, source_at int, length int"
-    return keep(map_batches(groups, pair_task, schema).distinct())
+
+    def anchors_of(share: int) -> DataFrame:
+        chosen = F.filter("forks", lambda fork: F.pmod(fork["seed"], F.lit(_SHARES)) == share)
+        some = forks.withColumn("forks", chosen).where(F.size("forks") > 0)
+        groups = (
+            map_batches(attach(marked, some, KEY), surround_task, held_schema)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .where((other != home) | (blocks == 1))
+            .withColumn("group", F.xxhash64("seed", F.least(home, other), F.greatest(home, other)))
+            .select("group", *KEY, "at", "ahead", "resumes", "around")
+            .repartition("group")
+            .sortWithinPartitions("group", *KEY)
+        )
+        return map_batches(groups, pair_task, schema).distinct()
+
+    return _in_shares(anchors_of, keep)
 
 
 def _window_anchors(marked: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
