@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.llm.decontamination import flag_contamination
+from hitloom.llm.infilling import fill_in_middle, restored_text
 from hitloom.llm.language import fit_languages, identify_languages
 from hitloom.llm.line_runs import remove_repeated_lines
 from hitloom.llm.main_text import extract_main_text, fit_token_scores, label_by_markup
@@ -17,6 +18,7 @@ from hitloom.llm.packing import pack_documents, pieces_of
 from hitloom.llm.passages import remove_repeated_passages
 from hitloom.llm.quality import fit_quality, score_quality
 from hitloom.llm.simhash import near_duplicate_groups
+from hitloom.llm.token_counts import TokenCountCache
 from hitloom.llm.token_files import read_token_files, write_token_files
 from hitloom.session import scratch_folder
 
@@ -108,6 +110,27 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
 
 
+def token_counts(
+    spark: SparkSession, folder: str, cache: str | None = None, limit: int = 2048
+) -> DataFrame:
+    """Every document's bytes and tokens. Given a ``cache`` folder, later runs encode only news."""
+    known = TokenCountCache(spark, cache or scratch_folder(spark, "counts"))
+    counted = known.count_tokens(read_table(spark, folder, "documents"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def infilled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is laid out for infilling, with digests of that and of the way back."""
+    docs = fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id",
+        F.col("infill.units").alias("n"),
+        *("infill.form", "infill.prefix_chars", "infill.middle_chars"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("text"), F.col("infill.form")), 256).alias("restored_sha256"),
+    )
+
+
 def _fold(count: int) -> Column:
     """A document's fold among ``count``, which any system can reproduce; 0 for a null id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % count, F.lit(0))

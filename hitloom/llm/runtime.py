@@ -34,7 +34,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Run ``function`` over each partition's Arrow batches; it yields columns by name."""
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
@@ -94,20 +94,8 @@ def number_in_order(
     return ordered.withColumn(name, before + slot.bitwiseAND((1 << _ROW_BITS) - 1) + 1), count
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table, which outlives any executor, and free the shuffle files that led to it."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 @cache
-def _ship_package(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession) -> None:
     """Send the library to the executors once, so that it need not be installed on them."""
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
@@ -120,3 +108,15 @@ def _ship_package(spark: SparkSession) -> None:
     name = f"{package.name}-{uuid4().hex}.zip"
     folder.publish(name, content.getvalue())
     spark.sparkContext.addPyFile(folder.uri(name))
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table, which outlives any executor, and free the shuffle files that led to it."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -28,13 +28,23 @@ _DIVIDER = "`"
 _SPACING_PROBE = " It's 12 3,  e \u0301 New York.\n\n\t- -\x0b\x0c\r\nend "
 
 
+def tokenizer_file(path: str | None) -> Path:
+    """``path``, or by default the word-level vocabulary in the folder ``TOKENIZER_DIR``."""
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE)
+
+
+def count_ids(definition: str, texts: pa.Array) -> np.ndarray:
+    """How many ids the tokenizer with that JSON ``definition`` gives each of ``texts``."""
+    return np.diff(_load(definition).encode(texts)[1])
+
+
 class Encoder:
     """A tokenizer that can be sent to tasks. Its file is read once and broadcast."""
 
     def __init__(self, spark: SparkSession, path: str | None, end_id: int) -> None:
-        """Read ``path``; by default the word-level vocabulary in the folder ``TOKENIZER_DIR``."""
-        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE)
-        self._definition = spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+        """Read the :func:`tokenizer_file` at ``path``."""
+        definition = tokenizer_file(path).read_text(encoding="utf-8")
+        self._definition = spark.sparkContext.broadcast(definition)
         self._end_id = end_id
 
     @property
