@@ -4,21 +4,12 @@ Senders put any JSON type in any field, and casts would quietly turn ``"1"`` or
 number. These readers give null unless the value has the type that is asked for.
 """
 
-from collections.abc import Callable
-from uuid import uuid4
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hitloom.functions.text import holds
-
-# The strings, numbers and literals of the JSON grammar.
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_LITERAL = "true|false|null"
-
-MAX_PLAIN_LENGTH = 500
-"""No JSON text this short nests too deeply or holds too long a number for any parser used here."""
+from hitloom.functions.arrays import let
+from hitloom.functions.json_text import MAX_PLAIN_LENGTH, is_well_formed, within_parser_limits
+from hitloom.functions.text import as_column, holds
 
 
 def parse_strict(text: Column | str) -> Column:
@@ -26,32 +17,28 @@ def parse_strict(text: Column | str) -> Column:
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the
     first element of an array that ends in the text's own hash exposes such leftovers.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
-    def unseal(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, member(pair, "[0]"))
+    Valid JSON that the parser refuses, for its depth or the length of a token, is read as
+    :func:`within_parser_limits` leaves it. What is to be stored is cut from the text instead.
+    """
 
-    return F.transform(F.array(sealed), unseal)[0]
+    def parse(whole: Column) -> Column:
+        seal = F.xxhash64(whole)
+        sealed = F.try_parse_json(F.concat(F.lit("["), whole, F.lit(","), seal, F.lit("]")))
 
+        def unseal(pair: Column) -> Column:
+            return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, member(pair, "[0]"))
 
-def is_object_text(text: Column) -> Column:
-    """Whether ``text`` is one JSON object, however deep it is and however long its numbers are."""
-    is_long = F.length(text) > MAX_PLAIN_LENGTH
-    return is_object(parse_strict(text)) | holds(F.when(is_long, _is_well_formed_object(text)))
+        is_extreme = (F.octet_length(whole) > MAX_PLAIN_LENGTH) & is_well_formed(whole)
+        reduced = F.when(is_extreme, F.try_parse_json(within_parser_limits(whole)))
+        return F.coalesce(let(sealed, unseal), reduced)
 
+    return let(as_column(text), parse)
 
-def cut_verbatim(text: Column, schema: str, pick: Callable[[Column], Column]) -> Column:
-    """Parts of a valid JSON ``text`` as compact JSON, with their key order and numbers as sent.
 
-    ``pick`` takes the array of parts out of ``text`` as read with ``schema``, in which they are
-    strings. Spark's parsers sort keys or round numbers, so numbers travel as marked strings.
-    """
-    mark = uuid4().hex[:16]
-    up_to_number = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})'
-    parts = pick(F.from_json(F.regexp_replace(text, up_to_number, f'$1"{mark}$2"'), schema))
-    return F.transform(parts, lambda part: F.regexp_replace(part, f'"?{mark}([^"]*+)"?', "$1"))
+def is_object_text(text: Column) -> Column:
+    """Whether ``text`` is one JSON object, however deep it is and however long its numbers are."""
+    return is_object(parse_strict(text))
 
 
 def member(value: Column, path: str) -> Column:
@@ -107,32 +94,3 @@ def element_texts(json_text: Column) -> Column:
     """
     is_array = elements_of(parse_strict(json_text)).isNotNull()
     return F.when(is_array, F.from_json(json_text, "array<string>"))
-
-
-def _is_well_formed_object(text: Column) -> Column:
-    """Check the grammar without the limits of Spark's parser.
-
-    Strings shrink to one quote and other scalars to ``0``. A pattern then checks which token may
-    follow which, and a stack checks that brackets match and that just objects have keys.
-    """
-    has_whole_strings = text.rlike(rf'^(?:[^"]++|{_STRING})*+\z')
-    outline = F.when(has_whole_strings, text)
-    for token, short in ((_STRING, '"'), (f"{_NUMBER}|{_LITERAL}", "0"), (r"[ \t\r\n]++", "")):
-        outline = F.regexp_replace(outline, token, short)
-
-    def step(stack: Column, token: Column) -> Column:
-        inside = F.when(token.isin("]", ","), "[").otherwise("{")
-        return (
-            F.when(token.isin("[", "{"), F.concat(token, stack))
-            .when(~stack.startswith(inside), None)
-            .when(token.isin("]", "}"), F.substr(stack, F.lit(2)))
-            .otherwise(stack)
-        )
-
-    def is_valid(short: Column) -> Column:
-        value = r'(?:\{":|\[(?!\]))*+(?:0|"|\{\}|\[\])[\]}]*+'
-        tokens = F.regexp_extract_all(short, F.lit(r'[\[\]{}]|,(?:":)?'), 0)
-        in_order = short.rlike(rf'^(?=\{{){value}(?:,(?:":)?+{value})*+\z')
-        return in_order & (F.aggregate(tokens, F.lit(""), step) == "")
-
-    return F.exists(F.array(outline), is_valid)

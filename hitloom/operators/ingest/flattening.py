@@ -1,30 +1,37 @@
-"""Free-form JSON properties as typed rows with dotted keys."""
+"""Free-form JSON properties as typed rows with dotted keys, without leaving the JVM.
 
-import json
-import re
-from collections.abc import Callable, Iterator, Sequence
-from decimal import Decimal
+An object is parsed as a variant and expanded level by level. Variants sort keys and round numbers,
+so arrays and numbers are kept from the parser: an array stands in as its position among the pieces
+of the text, ``[3]``, and a number as its own spelling, ``["2.50"]``.
+"""
+
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions.json_values import MAX_PLAIN_LENGTH, is_object_text
+from hitloom.functions.arrays import let
+from hitloom.functions.json_text import LITERAL, NUMBER, STRING, cut_around, respelled
+from hitloom.functions.json_values import is_object, is_object_text, parse_strict
 from hitloom.functions.text import cut_to_limits
 from hitloom.functions.times import iso_text
 from hitloom.model import TEXT_LIMITS, DataType
+from hitloom.plans.reshape import once
 
 PROPERTY_COLUMNS = ("data_key", "data_type", "string_value", "number_value", "date_value")
 
 # Text that is stored as a date: an ISO time with optional milliseconds and an optional zone.
 _ISO_TIME = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{3})?)(Z|\+\d\d:\d\d)?\z"
+# Each level adds at least a dot, so below this many the stored key is full.
+_KEY_LEVELS = TEXT_LIMITS["data_key"] + 1
+_MEMBERS = "array<struct<key: string, value: variant>>"
 
 
 def flatten_properties(rows: DataFrame, json_text: str, keep: Sequence[str]) -> DataFrame:
     """One row of ``PROPERTY_COLUMNS`` per leaf of the JSON object in the column ``json_text``."""
     text = F.col(json_text)
-    checked = rows.where((F.length(text) <= MAX_PLAIN_LENGTH) | is_object_text(text))
-    return property_rows(checked.withColumn("leaves", leaves_of(text)), keep)
+    leaves = F.when(is_object_text(text), leaves_of(text))
+    return property_rows(rows.withColumn("leaves", once(leaves)), keep)
 
 
 def property_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -57,100 +64,89 @@ def property_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     return typed.select(*keep, *PROPERTY_COLUMNS)
 
 
-def leaves_of(json_text: Column) -> Column:
-    """The ``key``, ``kind`` and ``text`` of each leaf of a JSON object, at any depth.
+def leaves_of(object_text: Column) -> Column:
+    """The ``key``, ``kind`` and ``text`` of each leaf of a valid JSON object, at any depth.
 
-    A text beyond ``MAX_PLAIN_LENGTH`` must be known to be valid. Spark has no recursion, so this is
-    an Arrow function. Its parts are local, so that workers need not import this package.
+    Of a key that repeats in an object the last counts, down to the depth at which keys are cut.
+    An array stays one leaf, with all its elements and their keys in the order in which they came.
     """
-    longest_key, longest_value = TEXT_LIMITS["data_key"], TEXT_LIMITS["string_value"]
-    parse = _json_parser()
-
-    def shortest(number: bytes) -> str:
-        """The usual spelling of a fraction, unless a double cannot hold it."""
-        token, usual = number.decode(), repr(float(number))
-        is_plain = re.fullmatch(r"-?\d+(\.\d+|(\.\d+)?[eE][+-]?\d{1,3})", token)
-        return usual if is_plain and Decimal(usual) == Decimal(token) else token
-
-    def compact(value: object) -> str | None:
-        text, pending = "", [value]
-        while pending and len(text) <= longest_value:
-            match pending.pop():
-                case tuple([punctuation]):
-                    text += punctuation
-                case list(items) if items:
-                    parts = [part for item in items for part in ((",",), item)]
-                    pending += [("]",), *parts[:0:-1], ("[",)]
-                case dict(members) if members:
-                    entries = (((",",), key, (":",), item) for key, item in members.items())
-                    parts = [part for entry in entries for part in entry]
-                    pending += [("}",), *parts[:0:-1], ("{",)]
-                case bytes(number):
-                    text += shortest(number)
-                case other:
-                    text += json.dumps(other, ensure_ascii=False)
-        return text if len(text) <= longest_value else None
-
-    def describe(value: object) -> tuple[str, str | None]:
-        if isinstance(value, str):
-            return "text", value
-        if isinstance(value, bool):
-            return "boolean", json.dumps(value)
-        if isinstance(value, bytes):
-            # A decimal cast would fail on, or take ages over, an exponent in the billions.
-            rough = float(value)
-            return "number", value.decode() if 1e-9 < abs(rough) < 1e19 else repr(rough)
-        return "json", compact(value)
-
-    def walk(text: str | None) -> Iterator[tuple]:
-        root = parse(text or "")
-        pending = [("", root)] if isinstance(root, dict) else []
-        while pending:
-            prefix, members = pending.pop()
-            for name, value in members.items():
-                if isinstance(value, dict):
-                    pending.append((f"{prefix}{name}."[:longest_key], value))
-                else:
-                    # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
-                    leaf = (prefix + name, *describe(value))
-                    yield tuple(part and part.encode(errors="replace") for part in leaf)
-
-    @F.arrow_udf("array<struct<key: string, kind: string, text: string>>")
-    def read_leaves(texts: pa.Array) -> pa.Array:
-        leaf = pa.struct(dict.fromkeys(("key", "kind", "text"), pa.string()))
-        return pa.array((list(walk(text)) for text in texts.to_pylist()), pa.list_(leaf))
-
-    return read_leaves(json_text)
-
-
-def _json_parser() -> Callable[[str], object]:
-    """A function from JSON text to its value, or None; numbers stay as the bytes that were sent."""
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON.")
-
-    def load(text: str) -> object:
-        return json.loads(text, parse_float=str.encode, parse_int=str.encode, parse_constant=refuse)
-
-    def load_without_recursion(valid_text: str) -> object:
-        levels = [[]]
-        for token in re.findall(r'"(?:[^"\\]++|\\.)*+"|[][{}]|[^][{},:\s]+', valid_text):
-            if token in "[{":
-                levels.append([])
-            elif token in "]}":
-                items = levels.pop()
-                pairs = zip(items[::2], items[1::2], strict=True)
-                levels[-1].append(items if token == "]" else dict(pairs))
-            else:
-                levels[-1].append(load(token))
-        return levels[0][0]
-
-    def parse(text: str) -> object:
-        try:
-            return load(text) if text else None
-        except RecursionError:
-            return load_without_recursion(text)
-        except ValueError:
-            return None
-
-    return parse
+
+    def leaves(pieces: Column) -> Column:
+        outline = F.array_join(F.transform(pieces, _with_stand_ins), "")
+        return F.transform(let(outline, _expanded), lambda leaf: _described(leaf, pieces))
+
+    return F.when(object_text.isNotNull(), let(cut_around(object_text, "[]", 0), leaves))
+
+
+def _with_stand_ins(piece: Column, position: Column) -> Column:
+    up_to_number = rf'\G((?:[^"0-9-]++|{STRING})*+)({NUMBER})'
+    is_array = position % 2 == 1
+    return F.when(is_array, F.concat(F.lit("["), position, F.lit("]"))).otherwise(
+        F.regexp_replace(piece, up_to_number, '$1["$2"]')
+    )
+
+
+def _expanded(outline: Column) -> Column:
+    """The dotted ``key`` and the ``value`` of every member that is no object."""
+
+    def children(parent: Column) -> Column:
+        def child(entry: Column) -> Column:
+            key = F.substring(F.concat_ws(".", parent.key, entry.key), 1, TEXT_LIMITS["data_key"])
+            return F.struct(key.alias("key"), entry.value.alias("value"))
+
+        return F.transform(F.map_entries(parent.value.cast("map<string, variant>")), child)
+
+    def descend(so_far: Column, _: Column) -> Column:
+        def sort_out(members: Column) -> Column:
+            objects = F.filter(members, lambda one: is_object(one.value))
+            leaves = F.concat(so_far.leaves, F.filter(members, lambda one: ~is_object(one.value)))
+            return F.struct(objects.alias("objects"), leaves.alias("leaves"))
+
+        level = let(F.flatten(F.transform(so_far.objects, children)), sort_out)
+        return F.when(F.size(so_far.objects) > 0, level).otherwise(so_far)
+
+    braces = F.octet_length(outline) - F.octet_length(F.replace(outline, F.lit("{")))
+    shallow = F.when(braces > _KEY_LEVELS, _with_flat_depths(outline)).otherwise(outline)
+    root = F.array(F.struct(F.lit(None), parse_strict(shallow)))
+    start = F.struct(root, F.array()).cast(f"struct<objects: {_MEMBERS}, leaves: {_MEMBERS}>")
+    levels = F.array_repeat(F.lit(0), F.least(braces, F.lit(_KEY_LEVELS + 1)))
+    return F.aggregate(levels, start, descend).leaves
+
+
+def _with_flat_depths(outline: Column) -> Column:
+    """``outline`` with each object whose key is full already replaced by its numbered leaves."""
+    leaf = F.lit(rf"{STRING}\s*+:\s*+({STRING}|{LITERAL}|\[[^\]]*+\])?")
+
+    def flat(piece: Column, position: Column) -> Column:
+        values = F.array_remove(F.regexp_extract_all(piece, leaf, 1), "")
+        members = F.transform(values, lambda value, n: F.format_string('"%d":%s', n, value))
+        numbered = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+        return F.when(position % 2 == 1, numbered).otherwise(piece)
+
+    return F.array_join(F.transform(cut_around(outline, "{}", _KEY_LEVELS), flat), "")
+
+
+def _described(leaf: Column, pieces: Column) -> Column:
+    def entry(kind: str, text: Column) -> Column:
+        return F.struct(leaf.key.alias("key"), F.lit(kind).alias("kind"), text.alias("text"))
+
+    def castable(number: Column) -> Column:
+        """A decimal cast would fail on, or take ages over, an exponent in the billions."""
+        rough = number.try_cast("double")
+        return F.when(F.abs(rough).between(1e-9, 1e19), number).otherwise(rough.cast("string"))
+
+    def if_it_fits(text: Column) -> Column:
+        return F.when(F.length(text) <= TEXT_LIMITS["string_value"], text)
+
+    def by_type(name: Column) -> Column:
+        content, held = leaf.value.cast("string"), F.variant_get(leaf.value, "$[0]", "string")
+        array = let(respelled(pieces[held.cast("int")]), if_it_fits)
+        return (
+            F.when(name == "STRING", entry("text", content))
+            .when(name == "BOOLEAN", entry("boolean", content))
+            .when(name == "ARRAY<STRING>", entry("number", let(held, castable)))
+            .when(name == "ARRAY<BIGINT>", entry("json", array))
+            .otherwise(entry("json", F.lit("null")))
+        )
+
+    return let(F.schema_of_variant(leaf.value), by_type)

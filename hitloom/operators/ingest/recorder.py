@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.ids import derived_id
+from hitloom.functions.json_text import member_text, split_array, without_spaces
 from hitloom.functions.json_values import (
-    cut_verbatim,
     elements_of,
     integer_of,
     integer_or_digits,
@@ -62,9 +62,7 @@ def recording_chunks(requests: DataFrame, sources: DataFrame, rules: RuleBook) -
         is_nested = is_object(event) | elements_of(event).isNotNull()
         return F.when(is_nested, sent).otherwise(F.to_json(event))
 
-    as_sent = cut_verbatim(
-        F.col("body"), "payload struct<events: array<string>>", lambda post: post.payload.events
-    )
+    as_sent = split_array(without_spaces(member_text(F.col("body"), "payload", "events")))
     sent_at = plausible_seconds(integer_of(F.col("timestamp")))
     chunk_at = F.timestamp_seconds("chunk_index")
     later_pieces = F.filter("events", lambda event: fragment_of(event)["index"] > 0)

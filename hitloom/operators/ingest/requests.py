@@ -5,10 +5,10 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitloom.functions.arrays import let
 from hitloom.functions.ids import is_uuid
+from hitloom.functions.json_text import member_text, split_array, without_spaces
 from hitloom.functions.json_values import (
-    cut_verbatim,
-    elements_of,
     integer_or_digits,
     is_object,
     number_of,
@@ -29,8 +29,10 @@ from hitloom.operators.ingest.hits import (
     with_unknown_website,
 )
 from hitloom.plans.ranking import drop_copies
+from hitloom.plans.reshape import once
 from hitloom.plans.rules import RuleBook
 from hitloom.sources.schemas import BY_RECEIVED_DATE, PAYLOAD_FIELDS, RAW_HITS, Table
+from hitloom.sources.store import Store, Writes
 
 SEND_ROUTE, BATCH_ROUTE = "/api/send", "/api/batch"
 MAX_BATCH_HITS = 500
@@ -58,39 +60,52 @@ _HIT_SCHEMA = "struct<type: variant, payload: struct<{}>>".format(
 _READERS = {"string": text_of, "bigint": integer_or_digits, "double": number_of}
 
 
-def unpack_requests(requests: DataFrame, sources: DataFrame) -> DataFrame:
+def unpack_requests(requests: DataFrame, sources: DataFrame | None) -> DataFrame:
     """One row per hit of each distinct send or batch request, with ``reason`` if it fails.
 
-    A request without hits, unreadable or just empty, has a single row with a null ``position``.
+    A batch is split as text and each hit is parsed alone. A request without hits, unreadable or
+    just empty, has a single row with a null ``position``. Without ``sources``, any website passes.
     """
-    body, route = F.col("json"), F.col("route")
-    listed = F.when(route == SEND_ROUTE, F.array(body)).otherwise(elements_of(body))
-    accepted = holds((F.size("hits") <= MAX_BATCH_HITS) & F.forall("hits", is_object))
-    texts = F.when(route == SEND_ROUTE, F.array("body")).otherwise(
-        cut_verbatim(F.col("body"), "array<string>", lambda hits: hits)
-    )
+    body, route = F.col("body"), F.col("route")
+    texts = F.when(route == SEND_ROUTE, F.array(body)).otherwise(split_array(body))
     distinct = drop_copies(requests.where(route.isin(SEND_ROUTE, BATCH_ROUTE)), "request_id")
     hits = (
-        distinct.withColumn("json", parse_strict("body"))
-        .withColumn("hits", listed)
-        .withColumn("accepted", accepted)
-        .withColumn("hits", F.when(F.col("accepted"), F.arrays_zip("hits", texts.alias("text"))))
-        .withColumn("body", F.when(~F.col("accepted"), F.col("body")))
+        distinct.withColumn("hits", once(let(texts, _parsed_hits)))
+        .withColumn("accepted", F.isnotnull("hits"))
+        .withColumn("body", F.when(~F.col("accepted"), body))
         .select(
             *("request_id", "received_at", "route", "headers", "accepted", "body"),
             F.posexplode_outer("hits").alias("position", "hit"),
         )
-        .withColumn("sent", F.col("hit.hits").try_cast(_HIT_SCHEMA))
+        .withColumn("sent", F.col("hit.sent"))
         .withColumns({"type": text_of(F.col("sent.type")), "payload": _typed_payload()})
     )
+    if sources is None:
+        hits = hits.withColumn("is_unknown", F.lit(False))
+    else:
+        hits = with_unknown_website(hits, sources)
     return (
-        with_unknown_website(hits, sources)
-        .withColumns({"reason": _failure(), "hit_id": hit_id(F.col("position"))})
+        hits.withColumns({"reason": _failure(), "hit_id": hit_id(F.col("position"))})
         .withColumn("content", F.when(F.isnotnull("reason"), F.coalesce("hit.text", "body")))
         .drop("hit", "sent", "body", "is_unknown")
     )
 
 
+def store_hits(unpacked: DataFrame, store: Store, beside: Writes | None = None) -> None:
+    """From :func:`unpack_requests`: store the hits that pass and quarantine the others, each once.
+
+    The rows ``beside`` them are inserted into their own tables in the same version.
+    """
+    passes, beside = F.isnull("reason"), beside or {}
+    passing = unpacked.where(passes & F.isnotnull("position"))
+    dates = REQUEST_HITS.dates_of(passing)
+    store.adopt(REQUEST_HITS, *beside)
+    store.commit(
+        insert={REQUEST_HITS: passing, REFUSED_REQUESTS: unpacked.where(~passes), **beside},
+        check=lambda draft: refuse_shared_ids(draft.read(REQUEST_HITS, dates)),
+    )
+
+
 def request_summary(unpacked: DataFrame) -> DataFrame:
     """From :func:`unpack_requests`: each request's numbers of hits and its failing positions."""
     failed = F.when(F.isnotnull("reason"), F.col("position"))
@@ -176,6 +191,16 @@ def refuse_shared_ids(hits: DataFrame) -> None:
         raise ValueError(f"Requests {clash.one} and {clash.other} share hit id {clash.hit_id}.")
 
 
+def _parsed_hits(texts: Column) -> Column:
+    """Each hit's ``text`` and what it ``sent``; null unless they are objects, and not too many."""
+
+    def parse(text: Column) -> Column:
+        return F.struct(text.alias("text"), parse_strict(text).try_cast(_HIT_SCHEMA).alias("sent"))
+
+    parsed = F.when(F.size(texts) <= MAX_BATCH_HITS, F.transform(texts, parse))
+    return let(parsed, lambda hits: F.when(F.forall(hits.sent, F.isnotnull), hits))
+
+
 def _sent(field: str) -> Column:
     return F.col(f"sent.payload.{field}")
 
@@ -183,10 +208,8 @@ def _sent(field: str) -> Column:
 def _typed_payload() -> Column:
     """The payload in its stored types. Other JSON types give null, but a time may be digits."""
     fields = {name: _READERS[kind](_sent(name)) for name, kind in PAYLOAD_FIELDS.items()}
-    as_sent = cut_verbatim(
-        F.col("hit.text"), "payload struct<data: string>", lambda hit: F.array(hit.payload.data)
-    )
-    fields["data"] = F.when(is_object(_sent("data")), as_sent[0])
+    as_sent = without_spaces(member_text(F.col("hit.text"), "payload", "data"))
+    fields["data"] = F.when(is_object(_sent("data")), as_sent)
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 

@@ -6,14 +6,17 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from hitloom.functions.json_text import member_text, split_array
 from hitloom.functions.json_values import is_object_text
 from hitloom.operators.ingest import queries, requests
 from hitloom.operators.ingest.flattening import flatten_properties
+from hitloom.operators.replays.queries import replay_reassemble, replay_timeline
 from hitloom.sources import schemas
 from hitloom.sources.store import Store
-from tests.brute_force.json_values import parse
+from tests.brute_force import hits as plain
+from tests.brute_force.json_values import INVALID, parse
 from tests.odd_input import SITE, SOURCES, hit, request, sent
-from tests.support import frame, values, write_table
+from tests.support import assert_same_rows, at, frame, physical_plan, values, write_table
 
 # Each value with the type and the text that it is stored under.
 EXTREMES = {
@@ -25,6 +28,7 @@ EXTREMES = {
     '{"n":' * 30_000 + '"]"' + "}" * 30_000: (1, "]"),
     "[" * 30_000 + "]" * 30_000: (5, None),
     "[1e400, 12345678901234567.89, 2.50]": (5, "[1e400,12345678901234567.89,2.5]"),
+    '{"' + "k" * 60_000 + '": "long key"}': (1, "long key"),
     '[{"z": [], "a": {}}, "\\u00e9"]': (5, '[{"z":[],"a":{}},"é"]'),
 }
 
@@ -96,3 +100,75 @@ def test_requests_that_differ_only_in_high_bits_have_their_own_hits(spark, run):
     assert len(set(values(hits, "hit_id"))) == len(ids)
     with pytest.raises(ValueError, match="share hit id"):
         requests.refuse_shared_ids(hits.withColumn("hit_id", F.lit(1)))
+
+
+def random_value(chance: random.Random, depth: int, in_array: bool = False) -> str:
+    """JSON text with repeated keys, stray white space, and brackets and commas inside strings."""
+    strings = [r'"\u0061"', '"b.c"', '""', r'"[\"{,}\\"', '"é 🌱: 1"', r'"\n\/"']
+    kind, space = chance.random(), chance.choice(["", "", " ", "\n\t"])
+    if depth == 0 or kind < 0.35:
+        return space + chance.choice([*strings, "true", "null", "-0.50", "7", "1.0"]) + space
+    count, in_array = chance.randrange(4), in_array or kind < 0.6
+    items = [random_value(chance, depth - 1, in_array) for _ in range(count)]
+    if kind < 0.6:
+        return f"[{space}{','.join(items)}]"
+    keys = chance.sample(strings, count) if in_array else chance.choices([*strings, '"a"'], k=count)
+    return f"{{{','.join(f'{space}{k}{space}:{v}' for k, v in zip(keys, items, strict=True))}}}"
+
+
+def test_flattening_needs_no_python_worker_and_equals_a_plain_walk(spark):
+    chance = random.Random(1)
+    hits = [hit(data=random_value(chance, 7)) for _ in range(1500)]
+    rows = frame(spark, schemas.RAW_HITS, hits).select("hit_id", "payload.data").repartition(4)
+    found = flatten_properties(rows, "data", ["hit_id"])
+    expected = [{"hit_id": one["hit_id"]} | row for one in hits for row in plain.properties(one)]
+    assert len(expected) > 500 and "Python" not in physical_plan(found)
+    assert_same_rows(found, expected)
+
+
+def test_arrays_and_objects_are_cut_as_a_parser_would(spark):
+    chance = random.Random(2)
+    texts = [random_value(chance, 8) for _ in range(600)] + ["[" + "[[[[[1]]]]]," * 700 + "2]"]
+    for text in texts[:600]:
+        place = chance.randrange(len(text))
+        texts.append(text[:place] + chance.choice('[]{},"\0') + text[place + chance.randrange(2) :])
+    rows = frame(spark, "text string", [{"text": text} for text in texts]).repartition(4)
+    cut = {"parts": split_array(F.col("text")), "a": member_text(F.col("text"), "a")}
+    for text, parts, member in values(rows.withColumns(cut), "text", "parts", "a"):
+        whole = parse(text)
+        if isinstance(whole, list):
+            assert list(map(parse, parts)) == whole
+        else:
+            assert parts is None or INVALID in map(parse, parts)
+        if isinstance(whole, dict):
+            assert parse(member) == whole.get("a", INVALID)
+
+
+def test_an_extreme_hit_loses_neither_its_batch_nor_its_own_data(spark, run, tmp_path):
+    def with_field(name: str, value: str) -> str:
+        return json.dumps(sent(**{name: "here"})).replace('"here"', value)
+
+    good, data = json.dumps(sent()), [f'{{"odd":{value}}}' for value in EXTREMES]
+    middles = [*(with_field("data", text) for text in data), with_field("lcp", "9" * 1200)]
+    rows = [request("/api/batch", f"[{good}, {middle}, {good}]") for middle in middles]
+    store = run(queries.ingest_request_batches, schemas.REQUESTS, rows)
+    stored = values(store.read(requests.REQUEST_HITS).select("payload.data").dropna(), "data")
+    assert stored == sorted(text.replace(", ", ",").replace(": ", ":") for text in data)
+    summary = queries.ingest_request_batches(spark, str(tmp_path))
+    assert values(summary, "size", "failed_positions") == [(3, [])] * len(data) + [(3, [1])]
+
+
+def test_extreme_recordings_are_stored_timed_and_reassembled(spark, run):
+    events = [f'{{"type":2,"timestamp":{n + 1},"data":{v}}}' for n, v in enumerate(EXTREMES)]
+    events = [text.replace(", ", ",").replace(": ", ":") for text in events]
+    pieces = [
+        {"type": "event-fragment", "data": {"id": "f", "index": n, "total": 2, "value": part}}
+        for n, part in enumerate((events[4][:999], events[4][999:]))
+    ]
+    post = json.dumps(sent("record", events=["here", *pieces])).replace('"here"', ",".join(events))
+    store = run(queries.ingest_replay_chunks, schemas.REQUESTS, [request("/api/record", post)])
+    ((stored, ended_at),) = values(store.read(schemas.REPLAYS), "events", "ended_at")
+    assert stored[:-2] == events and ended_at == at(f"1970-01-01 00:00:00.{len(events):03}")
+    assert replay_timeline(spark, store.folder.root).count() == len(stored)
+    joined = replay_reassemble(spark, store.folder.root).where("fragments = 2")
+    assert values(joined, "event") == [events[4]]
