@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hitloom.model import CAMPAIGN_COLUMNS, VISIT
 from hitloom.operators.ingest import (
+    agent_rules,
     clients,
     flattening,
     identity,
@@ -16,10 +17,11 @@ from hitloom.operators.ingest import (
     recorder,
     request_log,
     requests,
+    text_logs,
 )
 from hitloom.operators.ingest.hits import distinct_hits, with_reject_reason
 from hitloom.operators.ingest.loading import IngestSetup
-from hitloom.operators.ingest.requests import REFUSED_REQUESTS, REQUEST_HITS
+from hitloom.operators.ingest.requests import REFUSED_REQUESTS
 from hitloom.operators.maintenance.upserts import first_seen
 from hitloom.operators.traffic.overview import website_stats
 from hitloom.session import materialize
@@ -90,16 +92,18 @@ def ingest_request_batches(
     """Store the good hits of single and batched requests, and report each request's failures."""
     tables = Tables(spark, folder)
     unpacked = materialize(requests.unpack_requests(tables.requests, tables.sources))
-    passing = unpacked.where(F.isnull("reason") & F.isnotnull("position"))
-    store, dates = Store(spark, output), REQUEST_HITS.dates_of(passing)
-    store.adopt(REQUEST_HITS)
-    store.commit(
-        insert={REQUEST_HITS: passing, REFUSED_REQUESTS: _refused(unpacked)},
-        check=lambda draft: requests.refuse_shared_ids(draft.read(REQUEST_HITS, dates)),
-    )
+    requests.store_hits(unpacked, Store(spark, output))
     return requests.request_summary(unpacked)
 
 
+def import_text_log(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """Store a folder of line-delimited request logs as requests and hits; list every line.
+
+    Each broken line is quarantined alone. ``output`` is then ready for ``ingest_request_log``.
+    """
+    return text_logs.load_lines(text_logs.read_lines(spark, folder), Store(spark, output))
+
+
 def ingest_link_pixel_hits(
     spark: SparkSession,
     folder: str,
@@ -179,6 +183,22 @@ def enrich_client(spark: SparkSession, folder: str) -> DataFrame:
     return described.select("hit_id", "is_bot", "browser", "os", "device")
 
 
+def agent_rule_audit(
+    spark: SparkSession, folder: str, *, output: str | None = None, rules: DataFrame | None = None
+) -> DataFrame:
+    """What each user agent rule matches and wins; stores each agent's labels and the bad patterns.
+
+    ``rules`` is a table like the folder's own ``match_rule``, which is audited by default.
+    """
+    tables = Tables(spark, folder)
+    rules = tables.read(schemas.RULES) if rules is None else rules
+    audit = agent_rules.audit_rules(tables.raw_hits, rules)
+    Store(spark, output).commit(
+        replace={agent_rules.AGENT_LABELS: audit.agents, agent_rules.MALFORMED_RULES: audit.malformed}
+    )
+    return audit.rules
+
+
 def enrich_geo(spark: SparkSession, folder: str) -> DataFrame:
     """Each hit's place, from CDN headers or from the IPv4 and IPv6 range table."""
     tables = Tables(spark, folder)

@@ -1,8 +1,9 @@
 """Applying the ranked rule lists: bots, browsers, channels, referrer families and networks.
 
-Each kind has a list of its own. A short list is compiled into one expression, which needs no join.
-A list beyond ``MAX_INLINE_RULES`` is never fetched; it is joined to the distinct values instead,
-and the answers are stored so that a chain of such lookups does not double the plan at every step.
+Each kind has a list of its own. A short list of literals is compiled into one expression, which needs
+no join. A list beyond ``MAX_INLINE_RULES``, or one with regular expressions, is joined to the
+distinct values instead, and the answers are stored so that a chain of such lookups does not double
+the plan at every step.
 """
 
 import json
@@ -15,16 +16,15 @@ from pyspark.sql import functions as F
 from hitloom.functions.addresses import parse_network, with_network_bounds
 from hitloom.functions.text import any_of, holds
 from hitloom.plans.joins import attach
+from hitloom.plans.matching import PatternIndex, ranked_rule
 from hitloom.plans.ranges import RangeIndex
 from hitloom.session import materialize
 
 MAX_INLINE_RULES = 500
 
-_GRAM = 4
-
 
 class RuleBook:
-    """The rule table. Within a kind, the matching rule with the lowest ``rule_id`` wins."""
+    """The rule table. Within a kind, expressions win over literals, and then the lowest id."""
 
     def __init__(self, rules: DataFrame, max_inline: int = MAX_INLINE_RULES) -> None:
         self._rules = rules
@@ -39,13 +39,13 @@ class RuleBook:
         into: str,
         labelled_only: bool = False,
     ) -> DataFrame:
-        """Add ``into``, the ``(rule_id, label)`` of the winning substring rule, or null.
+        """Add ``into``, the ``(rule_id, label)`` of the winning rule, or null.
 
         ``texts`` is the text that all rules test, or a text for each ``field`` that rules may name.
-        Patterns are literal and case is ignored.
+        Patterns match as in :class:`PatternIndex`.
         """
         listed = self._listed(kind)
-        if listed is None:
+        if listed is None or any(rule.asDict().get("is_regex") for rule in listed):
             rules = self._rules.where(F.col("kind") == kind)
             rules = rules.where(F.col("label").isNotNull()) if labelled_only else rules
             return _join_match(rows, rules, texts, into)
@@ -102,36 +102,19 @@ def _inline_match(
 def _join_match(
     rows: DataFrame, rules: DataFrame, texts: Column | Mapping[str, Column], into: str
 ) -> DataFrame:
-    """Match by an equi-join of each pattern's first characters with the texts' substrings."""
+    """Match each distinct text once, and join the winners back."""
     if isinstance(texts, Mapping):
         searches = [(rules.where(F.col("field") == field), text) for field, text in texts.items()]
     else:
         searches = [(rules, texts)]
-    text = F.col("_text")
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
-    lengths = [F.lit(length) for length in range(_GRAM + 1)]
-    grams = F.transform(starts, lambda start: F.array(*[text.substr(start, n) for n in lengths]))
-
     for step, (candidates, searched) in enumerate(searches):
-        patterns = candidates.select(
-            F.substring(F.lower("pattern"), 1, _GRAM).alias("gram"),
-            F.lower("pattern").alias("pattern"),
-            F.struct("rule_id", "label").alias("rule"),
-        )
-        rows = rows.withColumn("_text", F.lower(searched))
-        winners = (
-            rows.select(text)
-            .distinct()
-            .withColumn("gram", F.explode(F.array_distinct(F.flatten(grams))))
-            .join(patterns, "gram")
-            .where(text.contains(F.col("pattern")))
-            .groupBy(text)
-            .agg(F.min("rule").alias("_winner"))
-        )
+        rows = rows.withColumn("_text", searched)
+        matches = PatternIndex(candidates).matches(rows.select("_text").distinct(), "_text")
+        winners = matches.groupBy("_text").agg(F.min(ranked_rule()).alias("_winner"))
         best = F.least(into, "_winner") if step else F.col("_winner")
         rows = attach(rows, materialize(winners), ["_text"], "left").withColumn(into, best)
         rows = rows.drop("_text", "_winner")
-    return rows
+    return rows.withColumn(into, F.col(into).dropFields("is_literal"))
 
 
 def _join_listed(rows: DataFrame, networks: DataFrame, into: str) -> DataFrame:

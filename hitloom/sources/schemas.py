@@ -203,8 +203,10 @@ SOURCES = Table(
     """source_id string, kind string, name string, domain string, slug string, reset_at timestamp,
     deleted_at timestamp, recorder_enabled boolean, replay_config string""",
 )
+# A table without ``is_regex`` holds only literal patterns.
 RULES = Table(
-    "match_rule", "rule_id bigint, kind string, field string, pattern string, label string"
+    "match_rule",
+    "rule_id bigint, kind string, field string, pattern string, label string, is_regex boolean",
 )
 IP_RANGES = Table(
     "ip_range",

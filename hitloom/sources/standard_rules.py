@@ -88,5 +88,5 @@ def standard_rules(spark: SparkSession) -> DataFrame:
         for kind, label, field, patterns in lists
         for pattern in patterns.split()
     ]
-    numbered = [(10 * number, *rule) for number, rule in enumerate(rules, 1)]
+    numbered = [(10 * number, *rule, False) for number, rule in enumerate(rules, 1)]
     return spark.createDataFrame(numbered, RULES.schema)
