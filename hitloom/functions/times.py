@@ -11,6 +11,7 @@ from hitloom.functions.numbers import floor_div
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
 TIME_UNITS = ("minute", "hour", "day", "month", "year")
 _CLOCK_UNITS = {"second": SECOND, "minute": MINUTE, "hour": HOUR}
@@ -26,6 +27,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def interval_text(span: timedelta) -> str:
+    """``span`` as Spark's time windows take it."""
+    return f"{micros(span)} microseconds"
+
+
 def days_around(days: Iterable[date], first: int, last: int) -> set[date]:
     """All dates from ``first`` to ``last`` days after any of ``days``."""
     return {day + timedelta(offset) for day in days for offset in range(first, last + 1)}

@@ -20,6 +20,7 @@ from hitloom.operators.revenue.orders import UNUSABLE_REVENUE
 from hitloom.plans.joins import narrow_to
 from hitloom.plans.reshape import add_up, union_all
 from hitloom.session import materialize, run_together
+from hitloom.sources.inputs import InputLedger
 from hitloom.sources.schemas import (
     BY_EVENT_DATE,
     EVENT_DATA,
@@ -35,8 +36,8 @@ from hitloom.sources.tables import Tables
 Rewrites = dict[Table, tuple[Dates, DataFrame]]
 """For each table, the dates to replace and all the rows that they are to hold."""
 
-_JOB = "nightly"
 _ROLLUP = Rollup()
+_INPUTS = InputLedger("nightly", (EVENTS, EVENT_DATA, REVENUE, SESSION_DATA))
 _DERIVED = (
     *(REVENUE, UNUSABLE_REVENUE, _ROLLUP.table, _ROLLUP.value_table),
     *(EVENT_PIVOT, SESSION_PIVOT),
@@ -54,20 +55,23 @@ def reconcile(store: Store, requests: DataFrame) -> None:
     """Carry out the purge ``requests`` and refresh all derived tables, as one version.
 
     Derived rows come from the facts that survive, so they are right in the hour of a reset too.
-    The store's versions tell what changed, so a run also catches up with one that failed.
+    A ledger of the folders taken in tells what changed, so a run catches up with one that failed.
     """
-    last_run = store.last_batch(_JOB)
+    changed = _INPUTS.changed_days(store, Tables(store.spark, store.folder.root))
+    new_writes = changed.pop(SESSION_DATA)
     rewrites = _purged(store, requests)
-    rewrites |= _from_events(store, requests, _stale_days(store, requests, rewrites, last_run))
-    if SESSION_DATA in rewrites or store.changed_dates(SESSION_DATA, last_run):
+    days = set().union(*changed.values())
+    rewrites |= _from_events(store, requests, _with_purged_days(days, store, requests, rewrites))
+    if SESSION_DATA in rewrites or new_writes:
         writes = purges.purge(store.read(SESSION_DATA), requests)
         rewrites[SESSION_PIVOT] = {None}, pivots.session_pivot(writes)
     store.commit(
         replace={table: rows for table, (_, rows) in rewrites.items()},
         only={table: dates for table, (dates, _) in rewrites.items()},
         insert={purges.PURGE_LOG: requests},
-        batch=(_JOB, store.version + 1),
     )
+    settled = Tables(store.spark, store.folder.root)
+    store.commit(replace={**_INPUTS.entries(settled), **_ROLLUP.inputs.entries(settled)})
 
 
 def inventory(store: Store) -> DataFrame:
@@ -97,20 +101,27 @@ def _purged(store: Store, requests: DataFrame) -> Rewrites:
         doomed = purges.rows_to_purge(store.read(table), requests)
         return table.dates_of(doomed) if table.split or not doomed.isEmpty() else set()
 
+    def surviving(table: Table, dates: Dates) -> DataFrame:
+        rows = purges.purge(store.read(table, dates), requests)
+        if table.name not in rebuilt:
+            return rows
+        cut_through = table.with_split(rebuilt[table.name])
+        return rows.unionByName(cut_through.where(F.col(table.split.name).isin(sorted(dates))))
+
+    rebuilt = purges.reset_periods(purges.purge(store.read(EVENTS), requests), [store], requests)
     found = run_together(store.spark, [partial(affected, table) for table in tables])
     return {
-        table: (dates, purges.purge(store.read(table, dates), requests))
+        table: (dates, surviving(table, dates))
         for table, dates in zip(tables, found, strict=True)
         if dates
     }
 
 
-def _stale_days(store: Store, requests: DataFrame, purged: Rewrites, last_run: int) -> set[date]:
-    """The days whose events or properties changed since the last run, or are about to."""
-    watched = (EVENTS, EVENT_DATA, REVENUE, _ROLLUP.table)
-    days = {day for table in watched for day in store.changed_dates(table, last_run)}
-    if EVENTS in purged:
-        days.update(purged[EVENTS][0])
+def _with_purged_days(
+    days: set[date], store: Store, requests: DataFrame, purged: Rewrites
+) -> set[date]:
+    """``days``, and those whose events or properties are about to be purged."""
+    days = days.union(purged[EVENTS][0] if EVENTS in purged else ())
     if EVENT_DATA in purged and (others := store.dates(EVENTS) - days):
         # A property need not be dated like its event.
         lost = purges.rows_to_purge(store.read(EVENT_DATA, purged[EVENT_DATA][0]), requests)

@@ -1,17 +1,21 @@
 """Removing the data of websites that were deleted or reset."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.text import holds
+from hitloom.functions.times import DAY, HOUR, floor_time
 from hitloom.model import SITE
 from hitloom.operators.ingest.loading import LEDGER
+from hitloom.operators.maintenance.rollups import Rollup
+from hitloom.operators.maintenance.summaries import SUMMARIES, summarize
 from hitloom.plans.reshape import add_up, union_all
 from hitloom.sources import schemas
 from hitloom.sources.schemas import Table
-from hitloom.sources.store import Store
+from hitloom.sources.store import Store, Writes
 
 FACT_TABLES = (
     schemas.EVENTS,
@@ -25,8 +29,8 @@ PURGE_LOG = Table("purge_log", key=("website_id", "action", "requested_at"))
 
 # The columns that say when a row of some table began; a table's first of these counts.
 _TIMES = (
-    *("hour_start", "visit_hour", "visit_start", "minute_start", "window_end"),
-    *("created_at", "received_at"),
+    *("period_start", "day_start", "hour_start", "visit_hour", "visit_start", "minute_start"),
+    *("window_end", "created_at", "counted_at", "received_at"),
 )
 
 
@@ -60,6 +64,36 @@ def purge(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return joined.withColumns(blanked).select(*rows.columns)
 
 
+def purge_all(facts: Writes, stores: Sequence[Store], requests: DataFrame) -> Writes:
+    """What stays of the ``facts`` and of every other table in ``stores`` that names websites.
+
+    A rollup loses the hour of a reset, and the summaries its day. Both get that period back from the
+    events that survive in it.
+    """
+    before = {**facts, **other_tables(*stores)}
+    after = {t.name: t.without_split(purge(rows, requests)) for t, rows in before.items()}
+    if schemas.EVENTS in facts:
+        for name, rows in reset_periods(after[schemas.EVENTS.name], stores, requests).items():
+            after[name] = after[name].unionByName(rows)
+    return {table: after[table.name] for table in before}
+
+
+def reset_periods(
+    survivors: DataFrame, stores: Sequence[Store], requests: DataFrame
+) -> dict[str, DataFrame]:
+    """By table name, the rows for the periods that a reset cuts through, from surviving events."""
+
+    def cut_through(period: timedelta) -> DataFrame:
+        dated = survivors.withColumn("period_start", floor_time("created_at", period))
+        return rows_to_purge(dated, requests)
+
+    rollups = {rollup.name: rollup for store in stores for rollup in Rollup.all_in(store)}
+    rebuilt = {t: rows for r in rollups.values() for t, rows in r.of(cut_through(HOUR)).items()}
+    if any(store.has(SUMMARIES) for store in stores):
+        rebuilt[SUMMARIES] = summarize(cut_through(DAY))
+    return {table.name: rows for table, rows in rebuilt.items()}
+
+
 def rows_to_purge(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows of a table that :func:`purge` would remove or blank."""
     return _judged(rows, requests).where(~F.col("_stays")).select(*rows.columns)

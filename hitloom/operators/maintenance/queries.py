@@ -5,7 +5,7 @@ the next version of its tables.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,15 @@ from hitloom.operators import defaults
 from hitloom.operators.ingest.identity import Rotation
 from hitloom.operators.ingest.loading import load_hits
 from hitloom.operators.ingest.queries import DEMO_SECRET, ingest_setup
-from hitloom.operators.maintenance import backfills, exports, from_rollup, nightly, purges, upserts
+from hitloom.operators.maintenance import (
+    backfills,
+    exports,
+    from_rollup,
+    nightly,
+    purges,
+    summaries,
+    upserts,
+)
 from hitloom.operators.maintenance.rollups import ATTRIBUTES, ENDS, GRAIN, Rolled, Rollup
 from hitloom.operators.revenue.orders import UNUSABLE_REVENUE, orders, revenue_candidates
 from hitloom.operators.scope import EVERYTHING, Filter, Scope
@@ -61,10 +69,12 @@ def hourly_rollup(
     spark: SparkSession, folder: str, *, output: str | None = None, cutover: datetime = CUTOVER
 ) -> DataFrame:
     """Build the hourly per-visit rollup from history, then merge later events into its hours."""
-    events, store, rollup = Tables(spark, folder).events, Store(spark, output), Rollup()
-    is_history = F.col("created_at") < cutover
-    store.commit(replace=rollup.of(events.where(is_history)))
-    store.commit(merge=rollup.of(events.where(~is_history)))
+    tables, store, rollup = Tables(spark, folder), Store(spark, output), Rollup()
+    events, is_history = tables.events, F.col("created_at") < cutover
+    # Until the second delivery is in, the ledger vouches for no day.
+    unvouched = {rollup.inputs.table: store.read(rollup.inputs.table, ())}
+    store.commit(replace={**rollup.of(events.where(is_history)), **unvouched})
+    store.commit(merge=rollup.of(events.where(~is_history)), replace=rollup.inputs.entries(tables))
     hours = rollup.read(store).with_lists(MAIN_LISTS)
     return hours.select(*GRAIN, *ATTRIBUTES, "views", *ENDS, *MAIN_LISTS)
 
@@ -147,6 +157,27 @@ def reports_from_rollup(
     return from_rollup.dashboard_from_rollup(rolled, scope, series_scope, names)
 
 
+def summarized_range(
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    delivery: str | None = None,
+    first: date = date.min,
+    last: date = date.max,
+) -> DataFrame:
+    """Estimated visitors, visits and web vitals of any range of days, from daily summaries alone.
+
+    A ``folder`` that holds summaries is only read. The events of any other are first merged into
+    the summaries in ``output`` as one ``delivery``, which by default is named after the folder.
+    """
+    store = Store(spark, folder)
+    if not store.has(summaries.SUMMARIES):
+        name, store = delivery or store.folder.uri(""), Store(spark, output)
+        summaries.add_delivery(Tables(spark, folder).events, name, store)
+    return summaries.estimate_range(store, first, last)
+
+
 def upsert_sessions(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Merge the visitors seen in events into the session table; ``inserted`` marks new ones."""
     tables, store = Tables(spark, folder), Store(spark, output)
@@ -198,9 +229,8 @@ def purge_websites(spark: SparkSession, folder: str, *, output: str | None = Non
     tables, store = Tables(spark, folder), Store(spark, output)
     requests = purges.purge_requests(tables.sources)
     before = {table: tables.read(table) for table in purges.FACT_TABLES if tables.has(table)}
-    affected = before | purges.other_tables(Store(spark, folder), store)
     store.commit(
-        replace={table: purges.purge(rows, requests) for table, rows in affected.items()},
+        replace=purges.purge_all(before, [Store(spark, folder), store], requests),
         insert={purges.PURGE_LOG: requests},
     )
     return purges.purge_report(before, {table: store.read(table) for table in before}, requests)
@@ -289,11 +319,16 @@ def _stored_rollup(
     scope: Scope,
     rollup: Rollup = Rollup(lists=()),
 ) -> Rolled:
-    """The rollup in ``output`` or in ``folder``, as its job last left it; built only if absent."""
+    """The rollup in ``output`` or else in ``folder``, with any day that lags the events redone.
+
+    Only ``output`` is written to, and not even that if a stream keeps its rollup.
+    """
     from_rollup.check_scope(scope, rollup.attributes)
-    store, given = Store(spark, output), Store(spark, folder)
-    if not rollup.is_in(store):
-        if rollup.is_in(given):
-            return rollup.read(given)
-        store.commit(replace=rollup.of(Tables(spark, folder).events))
+    tables, store, given = Tables(spark, folder), Store(spark, output), Store(spark, folder)
+    if store.last_batch(rollup.name) >= 0:
+        return rollup.read_current(store, tables)
+    if rollup.is_in(given) and not rollup.is_in(store):
+        return rollup.read_current(given, tables)
+    # Stored lists are refreshed with their rows, even for a report that needs none.
+    (Rollup() if Rollup().is_in(store) else rollup).refresh(store, tables)
     return rollup.read(store)

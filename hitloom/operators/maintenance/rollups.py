@@ -2,12 +2,14 @@
 
 It is stored as two tables. One has the scalars of each such row. The other counts each value in
 each of the row's lists, so no stored row grows with a visit and both tables merge by adding up.
+A ledger beside them lists the event folders that they hold, so no report sees an outdated day.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +19,11 @@ from hitloom.functions.text import or_empty
 from hitloom.functions.times import HOUR, floor_time
 from hitloom.model import CAMPAIGN_COLUMNS, VISIT, VISITOR_COLUMNS, EventType
 from hitloom.plans.reshape import add_up, stack
-from hitloom.sources.schemas import Split, Table
+from hitloom.session import materialize_all
+from hitloom.sources.inputs import InputLedger
+from hitloom.sources.schemas import EVENTS, Split, Table
 from hitloom.sources.store import Store, Writes
+from hitloom.sources.tables import Tables
 
 GRAIN = (*VISIT, "event_type", "hour_start")
 ATTRIBUTES = ("hostname", *VISITOR_COLUMNS, "distinct_id")
@@ -49,7 +54,7 @@ class Rolled(NamedTuple):
     """The scalar rows of a rollup, and their ``values`` as ``list``, ``value``, ``occurrences``."""
 
     hours: DataFrame
-    values: DataFrame | None
+    values: DataFrame | None = None
 
     def with_lists(self, lists: Sequence[str]) -> DataFrame:
         """The rows with those lists as sorted arrays, for readers that need them in one row."""
@@ -85,6 +90,22 @@ class Rollup:
         add = partial(add_up, counts=["occurrences"])
         return Table(f"{self.name}_value", split=BY_DAY, order=("list", *_ORDER), combine=add)
 
+    @property
+    def inputs(self) -> InputLedger:
+        """The ledger of the events that the stored rollup holds."""
+        return InputLedger(self.name, (EVENTS,))
+
+    @classmethod
+    def all_in(cls, store: Store) -> list[Self]:
+        """The rollups in ``store``, each with its own attributes and with all lists or none."""
+        found = []
+        for table in store.tables():
+            columns = store.read(table, ()).columns
+            if {*ROW, *ENDS} <= set(columns):
+                rollup = cls(table.name, tuple(name for name in columns if name in ATTRIBUTES))
+                found.append(rollup if rollup.is_in(store) else replace(rollup, lists=()))
+        return found
+
     def of(self, events: DataFrame) -> Writes:
         """Roll up ``events``. Rolling up pieces and merging them gives the same rows."""
         event = [F.col(name) for name in ("created_at", "event_id", "url_path")]
@@ -114,6 +135,34 @@ class Rollup:
         """The rollup as ``store`` holds it."""
         return Rolled(store.read(self.table), store.read(self.value_table) if self.lists else None)
 
+    def stale_days(self, store: Store, tables: Tables) -> set[date | None]:
+        """The days on which the rollup in ``store`` lags the events; None among them means all."""
+        if not self.is_in(store):
+            return {None}
+        if not tables.has(EVENTS):
+            return set()
+        if not store.has(self.inputs.table):
+            return {None}
+        return self.inputs.changed_days(store, tables)[EVENTS]
+
+    def refresh(self, store: Store, tables: Tables) -> None:
+        """Bring the rollup in ``store`` up to date with the events, rewriting only stale days."""
+        if stale := self.stale_days(store, tables):
+            fresh = self.of(tables.read(EVENTS, None if None in stale else stale))
+            only = {} if None in stale else dict.fromkeys(fresh, stale)
+            store.commit(replace={**fresh, **self.inputs.entries(tables)}, only=only)
+
+    def read_current(self, store: Store, tables: Tables) -> Rolled:
+        """The rollup with its stale days rolled up afresh, for readers that must not write to it."""
+        if not (stale := self.stale_days(store, tables)):
+            return self.read(store)
+        fresh = self.of(tables.read(EVENTS, None if None in stale else stale))
+        parts = materialize_all(*fresh.values())
+        if None not in stale:
+            kept = [t.without_split(store.read(t, store.dates(t) - stale)) for t in fresh]
+            parts = [new.unionByName(old) for new, old in zip(parts, kept, strict=True)]
+        return Rolled(*parts)
+
     def _merge(self, partials: DataFrame) -> DataFrame:
         keys, counts = (*ROW, *self.attributes), ("row_count", "views")
         return (

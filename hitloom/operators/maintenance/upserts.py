@@ -22,8 +22,8 @@ def upsert_sessions(events: DataFrame, store: Store) -> None:
 def upsert_properties(writes: DataFrame, store: Store) -> None:
     """Merge property writes into the current values; the latest wins, whenever it arrives.
 
-    Readers see the merged values at once. The files are merged too, but ever more rarely as they
-    grow, so that a small delivery does not rewrite a large table.
+    Readers see the merged values at once. The files are merged only after many deliveries, so that
+    a small one does not rewrite a large table.
     """
     store.commit(append={CURRENT_SESSION_DATA: latest_writes(writes)})
     store.compact(CURRENT_SESSION_DATA)

@@ -12,7 +12,7 @@ whole, and nothing is ever overwritten or deleted.
 
 import json
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from copy import copy
 from dataclasses import asdict
@@ -34,6 +34,8 @@ Writes = Mapping[Table, DataFrame]
 Dates = Collection[date | None]
 """First dates of day or month folders. None stands for the whole of a table that is not split."""
 
+MAX_DELIVERIES = 32
+
 
 class Store:
     """The tables under ``root``, as of the version that was newest when it was opened.
@@ -56,11 +58,6 @@ class Store:
         """The days or months in which ``table`` has rows."""
         return {_date_of(folder) for folder in self._folders(table)}
 
-    def changed_dates(self, table: Table, version: int) -> set[date | None]:
-        """The days or months of ``table`` that were written or dropped after that version."""
-        before = self._listing_at(version)["tables"].get(table.name, {}).get("folders", ())
-        return {_date_of(folder) for folder in set(before) ^ set(self._folders(table))}
-
     def last_batch(self, stream: str) -> int:
         """The number of the last micro-batch that ``stream`` committed, or -1."""
         return self._listing["batches"].get(stream, -1)
@@ -97,9 +94,22 @@ class Store:
         if plain:
             self.commit(replace=plain)
 
-    def paths(self, table: Table) -> list[str]:
-        """The folders that make up ``table``, relative to the root."""
-        return [f"{table.name}/{folder}" for folder in self._folders(table)]
+    def paths(self, table: Table) -> dict[str, date | None]:
+        """The folders that make up ``table``, relative to the root, each with its date."""
+        return {f"{table.name}/{folder}": _date_of(folder) for folder in self._folders(table)}
+
+    def appended_since(self, table: Table, version: int) -> list[str]:
+        """The folders in which rows were added after that version, even if compacted since.
+
+        It is an error if rows were changed or removed in the meantime.
+        """
+        paths = []
+        for number in range(version + 1, self.version + 1):
+            folders = self._listing_at(number).get("appended", {}).get(table.name, ())
+            if folders is None:
+                raise ValueError(f"{table.name} was rewritten in version {number}.")
+            paths += [f"{table.name}/{folder}" for folder in folders]
+        return paths
 
     def missing(self, table: Table, rows: DataFrame, dates: Dates | None = None) -> DataFrame:
         """The ``rows`` whose key ``table`` lacks; appending only these makes a rerun harmless.
@@ -141,27 +151,22 @@ class Store:
                 if table.name in writes:
                     raise ValueError(f"A commit can write to {table.name} only once.")
                 writes[table.name] = partial(mode, table, rows)
-        entries = run_together(self.spark, list(writes.values()))
-        draft = self._draft(dict(zip(writes, entries, strict=True)), batch)
+        entries = dict(zip(writes, run_together(self.spark, list(writes.values())), strict=True))
+        appended = dict.fromkeys(entries) | {
+            table.name: entries[table.name]["folders"][len(self._folders(table)) :]
+            for table in chain(append or (), insert or ())
+        }
+        draft = self._draft(entries, appended, batch)
         if check:
             check(draft)
         self._publish(draft)
 
-    def compact(self, table: Table, max_deliveries: int = 1) -> None:
-        """Merge a date's deliveries once more than that many have been merged equally often.
-
-        Large, old deliveries thus rest while small, new ones are merged among themselves.
-        """
-        alike = defaultdict(list)
-        for folder in self._folders(table):
-            alike[_merges_of(folder), _date_of(folder)].append(folder)
-        crowded = list(chain(*(found for found in alike.values() if len(found) > max_deliveries)))
-        if crowded:
-            merges = min(map(_merges_of, crowded))
-            chosen = {folder for folder in crowded if _merges_of(folder) == merges}
-            kept = [folder for folder in self._folders(table) if folder not in chosen]
-            entry = self._write(table, self._combined(table, chosen), kept, merges + 1)
-            self._publish(self._draft({table.name: entry}))
+    def compact(self, table: Table, max_deliveries: int = MAX_DELIVERIES) -> None:
+        """Rewrite each date that lies in more than that many deliveries as one."""
+        deliveries = Counter(map(_date_of, self._folders(table)))
+        if crowded := {day for day, count in deliveries.items() if count > max_deliveries}:
+            entry = self._replace({table: crowded}, table, self.read(table, crowded))
+            self._publish(self._draft({table.name: entry}, {}))
 
     def superseded(self, table: Table) -> list[str]:
         """The folders of ``table`` that this version does not use, for a retention job to remove.
@@ -192,14 +197,12 @@ class Store:
         untouched = self.dates(table) - set(only[table]) if table in only else ()
         return self._write(table, rows, self._folders(table, untouched))
 
-    def _write(
-        self, table: Table, rows: DataFrame, kept: Collection[str] = (), merges: int = 0
-    ) -> dict:
+    def _write(self, table: Table, rows: DataFrame, kept: Collection[str] = ()) -> dict:
         """Write one delivery and return the table's entry in the next version."""
         rows = table.without_split(rows)
         if table.schema:
             rows = rows.to(StructType.fromDDL(table.schema))
-        delivery = f"delivery={merges}-{uuid4().hex}"
+        delivery = f"delivery={self.version + 1}-{uuid4().hex}"
         target = self.folder.path(f"{table.name}/{delivery}")
         if table.split:
             folders = {level.name: level.value() for level in table.split.levels}
@@ -270,10 +273,12 @@ class Store:
         listed = self._listing["tables"][table.name]["folders"] if self.has(table) else []
         return [folder for folder in listed if dates is None or _date_of(folder) in dates]
 
-    def _draft(self, tables: dict[str, dict], batch: tuple[str, int] | None = None) -> Self:
+    def _draft(self, tables: dict, appended: dict, batch: tuple[str, int] | None = None) -> Self:
+        """The next version. ``appended`` has a table's new folders, or None if it is rewritten."""
         draft = copy(self)
         draft._listing = {
             "tables": self._listing["tables"] | tables,
+            "appended": appended,
             "batches": self._listing["batches"] | dict([batch] if batch else []),
         }
         return draft
@@ -310,7 +315,3 @@ def _date_of(folder: str) -> date | None:
 
 def _split_of(listed: dict | None) -> Split | None:
     return listed and Split(**listed | {"within": _split_of(listed["within"])})
-
-
-def _merges_of(folder: str) -> int:
-    return int(folder.removeprefix("delivery=").partition("-")[0])

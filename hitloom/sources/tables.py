@@ -3,13 +3,15 @@
 from functools import cached_property
 from warnings import warn
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitloom.plans.rules import RuleBook
 from hitloom.sources import schemas
 from hitloom.sources.schemas import Table
 from hitloom.sources.standard_rules import standard_rules
-from hitloom.sources.store import Store
+from hitloom.sources.store import Dates, Store
 
 
 class Tables:
@@ -27,13 +29,28 @@ class Tables:
         """Whether the folder holds ``table`` in either form."""
         return self._store.has(table) or self._store.folder.exists(table.plain_name)
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of ``table``."""
+    def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
+        """The rows of ``table``; of a stored one, those of some of its ``dates`` if given."""
         if self._store.has(table):
-            return self._store.read(table)
+            return self._store.read(table, dates)
         path = self._store.folder.path(table.plain_name)
         return self.spark.read.schema(table.schema).parquet(path)
 
+    def parts(self, table: Table) -> DataFrame:
+        """A name for each ``part`` of ``table`` that changes when its rows do, with its ``day``.
+
+        The parts of a stored table are its folders. A plain table is one part without a day, which
+        is named after the paths, sizes and times of its files.
+        """
+        if self._store.has(table) or not self.has(table):
+            paths = self._store.paths(table)
+            schema = pa.schema({"day": pa.date32(), "part": pa.string()})
+            return self.spark.createDataFrame(pa.table([list(paths.values()), list(paths)], schema))
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        files = reader.load(self._store.folder.path(table.plain_name))
+        return files.groupBy(F.lit(None).cast("date").alias("day")).agg(F.hex(digest).alias("part"))
+
     @cached_property
     def events(self) -> DataFrame:
         """Stored events, with the visitor's attributes on every row."""

@@ -7,20 +7,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hitloom.session import short_lived_scratch
-from hitloom.sources.store import Store, Writes
+from hitloom.sources.store import MAX_DELIVERIES, Store, Writes
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A rule that gives the rows to append for a batch of ``columns``, given what is stored.
 
-    Once a date of a table lies in more than ``max_deliveries`` batches, it is rewritten as one.
+    Once a date of a table lies in more than ``max_deliveries`` batches, it is rewritten as one. A
+    stream with state of its own names its output mode in ``stateful``. ``then`` follows each batch.
     """
 
     name: str
     columns: tuple[str, ...]
     changes: Callable[[DataFrame, Store], Writes]
-    max_deliveries: int = 16
+    max_deliveries: int = MAX_DELIVERIES
+    stateful: str | None = None
+    then: Callable[[], None] | None = None
+
+    @property
+    def progress(self) -> str:
+        """The folder beside the tables in which Spark saves the job's progress."""
+        return f"_progress/{self.name}"
 
     def start(self, stream: DataFrame, root: str, **trigger: str | bool) -> StreamingQuery:
         """Keep the tables under ``root`` current, resuming from the progress saved beside them.
@@ -28,13 +36,14 @@ class StreamJob:
         ``trigger`` is as in ``DataStreamWriter.trigger``; by default the query stops once it has
         caught up.
         """
-        store, progress = Store(stream.sparkSession, root), f"_progress/{self.name}"
-        if store.last_batch(self.name) >= 0 and not store.folder.exists(progress):
-            raise RuntimeError(f"{progress} is lost; new batches would be taken for old ones.")
+        store = Store(stream.sparkSession, root)
+        if store.last_batch(self.name) >= 0 and not store.folder.exists(self.progress):
+            raise RuntimeError(f"{self.progress} is lost; new batches would be taken for old ones.")
         return (
             stream.select(*self.columns)
             .writeStream.foreachBatch(lambda batch, number: self.apply(batch, number, root))
-            .option("checkpointLocation", store.folder.path(progress))
+            .outputMode(self.stateful or "append")
+            .option("checkpointLocation", store.folder.path(self.progress))
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
@@ -42,10 +51,14 @@ class StreamJob:
     def apply(self, batch: DataFrame, number: int, root: str) -> None:
         """Publish a batch's changes with its number, so that a batch run twice is written once."""
         store = Store(batch.sparkSession, root)
-        if number <= store.last_batch(self.name):
-            return
-        with short_lived_scratch(batch.sparkSession):
-            changes = self.changes(batch, store)
-            store.commit(append=changes, batch=(self.name, number))
-        for table in changes:
-            store.compact(table, self.max_deliveries)
+        if number > store.last_batch(self.name):
+            with short_lived_scratch(batch.sparkSession):
+                changes = self.changes(batch, store)
+                store.commit(append=changes, batch=(self.name, number))
+            for table in changes:
+                store.compact(table, self.max_deliveries)
+        elif self.stateful:
+            # Spark saves a batch's state only while its rows are computed.
+            batch.write.format("noop").mode("append").save()
+        if self.then:
+            self.then()

@@ -13,32 +13,35 @@ MAX_FILES_PER_BATCH = 1000
 _LEAST_BATCHES = 3
 
 
-def file_stream(spark: SparkSession, table: Table, path: str) -> DataFrame:
+def file_stream(spark: SparkSession, table: Table, path: str, at_once: bool = False) -> DataFrame:
     """The Parquet files at ``path``, a folder or a pattern, in the order in which they came.
 
-    A backlog is taken in at least three batches, so that a failure loses only part of the work.
+    A backlog is taken in at least three batches, so that a failure loses only part of the work,
+    unless the job needs it ``at_once`` to put it in order.
     """
-    waiting = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    files = min(max(ceil(waiting / _LEAST_BATCHES), 1), MAX_FILES_PER_BATCH)
     # By default Spark would skip a file that is a week older than the newest it has seen.
     reader = spark.readStream.schema(table.schema).options(maxFileAge="36500d")
-    return reader.options(maxFilesPerTrigger=files, recursiveFileLookup=True).parquet(path)
+    if not at_once:
+        waiting = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+        files = min(max(ceil(waiting / _LEAST_BATCHES), 1), MAX_FILES_PER_BATCH)
+        reader = reader.options(maxFilesPerTrigger=files)
+    return reader.options(recursiveFileLookup=True).parquet(path)
 
 
 def files_of(table: Table, store: Store, followed: Folder) -> str | None:
     """The pattern that matches the files of ``table``, plain or stored; None if it has none.
 
-    A stream knows files by their names, so it would take a rewritten table for new rows.
-    ``followed`` records which stored folders were offered to it, and it is an error if one of those
-    is gone.
+    A stream knows files by their names, so it would take a compacted folder for new rows. It is
+    offered the stored folders as they were when it began, and then only what was appended.
+    ``followed`` records those. Once rows were changed or purged, it needs a new output folder.
     """
     if not store.has(table):
         return store.folder.path(f"{{{table.plain_name}}}")
-    current = store.paths(table)
     records = followed.children("") if followed.exists("") else []
-    if newest := max((name for name in records if name.isdigit()), key=int, default=None):
-        if not set(followed.read_text(newest).split()) <= set(current):
-            raise ValueError(f"{table.name} was rewritten; stream it into a new output folder.")
-    if newest != str(store.version):
-        followed.publish(str(store.version), "\n".join(current).encode())
-    return store.folder.path(f"{{{','.join(current)}}}") if current else None
+    if known := max((int(name) for name in records if name.isdigit()), default=None):
+        offered = followed.read_text(str(known)).split() + store.appended_since(table, known)
+    else:
+        offered = list(store.paths(table))
+    if known != store.version:
+        followed.publish(str(store.version), "\n".join(offered).encode())
+    return store.folder.path(f"{{{','.join(offered)}}}") if offered else None

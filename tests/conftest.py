@@ -41,6 +41,12 @@ def sample() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def tiny() -> str:
+    """A folder of sample tables with about a thousand events."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+
 @pytest.fixture(params=["light groups", "heavy groups"])
 def any_group_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test as it is, and again with every group of over three rows spread across tasks."""

@@ -37,6 +37,10 @@ def assert_derived_from_the_facts(store: Store) -> None:
         assert_same_rows(table.without_split(store.read(table)), rows)
 
 
+def rewritten_dates(before: Store, after: Store, table: schemas.Table) -> set[date]:
+    return {day for _, day in before.paths(table).items() ^ after.paths(table).items()}
+
+
 def test_the_store_holds_history_and_hits_without_what_was_purged(spark, sample, tmp_path):
     ingest_hits(spark, sample, output=str(tmp_path / "hits"))
     hits, tables = Store(spark, str(tmp_path / "hits")), open_tables(sample)
@@ -91,17 +95,18 @@ def test_later_runs_touch_only_the_days_of_new_hits_and_purges(spark, tmp_path):
 
     first, counts = night(hits, SOURCES)
     assert values(counts, "website_id", "events", "revenue_rows") == [(SITE, 9, 5)]
-    rows = {table: records(first.read(table)) for table in first.tables()}
+    with_data = [table for table in first.tables() if not table.name.endswith("_input")]
+    rows = {table: records(first.read(table)) for table in with_data}
     assert [table.name for table in rows if DELETED_SITE in str(rows[table])] == ["purge_log"]
 
     again, _ = night(hits, SOURCES)
     for table, before in rows.items():
         assert_same_rows(again.read(table), before)
-        assert not (table.split and again.changed_dates(table, first.version))
+        assert not (table.split and rewritten_dates(first, again, table))
 
     reset = [SOURCES[0] | {"reset_at": at("2026-03-01 10:30")}, *SOURCES[1:]]
     later, counts = night([*hits, hit(time="2026-03-09 08:00", name="paid", data=order)], reset)
     assert values(counts, "events", "revenue_rows", "pivot_events") == [(8, 4, 4)]
-    changed = later.changed_dates(Rollup().table, first.version)
+    changed = rewritten_dates(first, later, Rollup().table)
     assert changed == {date(2026, 3, day) for day in (1, 5, 9)}
     assert_derived_from_the_facts(later)

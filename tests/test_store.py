@@ -68,14 +68,16 @@ def test_short_lived_scratch_goes_with_its_block(spark):
     assert [Path(urlsplit(file).path).exists() for file in (inside, outside)] == [False, True]
 
 
-def test_compaction_leaves_larger_deliveries_at_rest(spark, store):
-    files = []
+def test_compaction_rewrites_only_crowded_dates_and_appends_nothing(spark, store):
+    store.commit(append={COUNTS: counts(spark, 2)})
+    quiet, files = store.read(COUNTS).inputFiles(), []
     for _ in range(4):
         store.commit(append={COUNTS: counts(spark, 1)})
-        store.compact(COUNTS)
+        store.compact(COUNTS, max_deliveries=2)
         files.append(len(store.read(COUNTS).inputFiles()))
-    assert files == [1, 1, 2, 2]
-    assert values(Store(spark, store.folder.root).read(COUNTS), "n") == [4]
+    assert files == [2, 3, 2, 3] and set(quiet) < set(store.read(COUNTS).inputFiles())
+    assert values(Store(spark, store.folder.root).read(COUNTS), "n") == [1, 4]
+    assert len(store.appended_since(COUNTS, 1)) == 4
 
 
 def test_inserting_again_adds_nothing_even_for_times_outside_the_calendar(spark, store):

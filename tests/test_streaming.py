@@ -10,11 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hitloom.catalog import sql_statement
+from hitloom.operators.ingest.queries import ingest_hits
+from hitloom.sources import schemas
 from hitloom.sources.schemas import EVENTS
 from hitloom.sources.store import Store
 from hitloom.streaming import counts, queries, visits
 from hitloom.streaming.jobs import StreamJob
 from hitloom.streaming.queries import PATH_ROLLUP
+from tests.odd_input import SOURCES, hit
 from tests.support import (
     assert_same_rows,
     at,
@@ -22,6 +25,7 @@ from tests.support import (
     frame,
     open_tables,
     physical_plan,
+    read_table,
     values,
     write_table,
 )
@@ -100,11 +104,17 @@ def test_a_stream_whose_progress_is_lost_does_not_start(spark, tmp_path):
         counts.MINUTE_JOB.start(read_stream(spark, tmp_path / "inbox"), str(tmp_path))
 
 
-@pytest.mark.parametrize("name", ["stream_realtime_series", "stream_gap_visits"])
-def test_a_query_that_failed_in_a_later_batch_resumes(spark, tmp_path, monkeypatch, name):
-    deliveries, apply, applied = disorderly_deliveries(), StreamJob.apply, []
+@pytest.mark.parametrize("name", [*JOBS, "stream_session_properties", "stream_ingest_hits"])
+def test_a_query_that_failed_in_a_later_batch_resumes(spark, tiny, tmp_path, monkeypatch, name):
+    others = {"stream_session_properties": schemas.SESSION_DATA}
+    table = EVENTS if name in JOBS else others.get(name, schemas.RAW_HITS)
+    log = read_table(tiny, table)
+    deliveries = disorderly_deliveries() if name in JOBS else [log[n::3] for n in range(3)]
     for number, rows in enumerate(deliveries):
-        write_table(tmp_path / "in" / EVENTS.plain_name, EVENTS, rows, name=str(number))
+        write_table(tmp_path / "in" / table.plain_name, table, rows, name=str(number))
+    for lookup in (schemas.SOURCES, schemas.RULES):
+        write_table(tmp_path / "in", lookup, read_table(tiny, lookup))
+    apply, applied = StreamJob.apply, []
 
     def fail_once(job, batch, number, root):
         applied.append(number)
@@ -116,11 +126,15 @@ def test_a_query_that_failed_in_a_later_batch_resumes(spark, tmp_path, monkeypat
     run = partial(getattr(queries, name), spark, str(tmp_path / "in"), output=str(tmp_path / "out"))
     with pytest.raises(StreamingQueryException):
         run()
-    write_table(tmp_path, EVENTS, [row for rows in deliveries for row in rows])
-    expected = open_tables(str(tmp_path)).sql(sql_statement(name)).to_arrow_table()
-    for _ in range(2):
-        assert_same_rows(run(), expected)
+    results = [run().toArrow() for _ in range(2)]
     assert applied == [0, 1, 1, 2]
+    if table == schemas.RAW_HITS:
+        expected = queries.stream_ingest_hits(spark, tiny).toArrow()
+    else:
+        write_table(tmp_path, table, [row for rows in deliveries for row in rows])
+        expected = open_tables(str(tmp_path)).sql(sql_statement(name)).to_arrow_table()
+    for rows in results:
+        assert_same_rows(rows, expected)
 
 
 def test_a_stored_table_is_followed_until_it_is_rewritten(spark, tmp_path):
@@ -128,9 +142,23 @@ def test_a_stored_table_is_followed_until_it_is_rewritten(spark, tmp_path):
     run = partial(queries.stream_realtime_series, spark, store.folder.root, output=str(tmp_path))
     store.commit(append={EVENTS: one.limit(0)})
     assert values(run(), "views") == []
-    for views in (1, 2):
+    for views in (1, 2, 3):
         store.commit(append={EVENTS: one})
+        store.compact(EVENTS, max_deliveries=1)
         assert values(run(), "views", "visitors") == [(views, 1)]
-    store.compact(EVENTS)
+    store.commit(replace={EVENTS: one})
     with pytest.raises(ValueError, match="rewritten"):
         run()
+
+
+def test_properties_are_streamed_between_two_ingests_into_the_same_store(spark, tmp_path):
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    write_table(tmp_path, schemas.SOURCES, SOURCES)
+    write_table(tmp_path, schemas.RULES, [])
+    for time, data in (("10:00", '{"tier": 1, "team": "a"}'), ("11:00", '{"tier": 2, "seats": 5}')):
+        write_table(tmp_path, schemas.RAW_HITS, [hit("identify", time=time, id="u", data=data)])
+        ingest_hits(spark, str(tmp_path), output=tables, secret="test")
+        Store(spark, tables).compact(schemas.CURRENT_SESSION_DATA, max_deliveries=1)
+        streamed = queries.stream_session_properties(spark, tables, output=out)
+        assert_same_rows(streamed, Store(spark, tables).read(schemas.CURRENT_SESSION_DATA))
+    assert values(streamed, "data_key") == ["seats", "team", "tier"]
