@@ -4,7 +4,7 @@ import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -72,6 +72,12 @@ def _parser() -> ArgumentParser:
     add("--page", dest="pages", type=lambda number: Pages(int(number)), help="a listing's page")
     add("--unit", choices=TIME_UNITS, help="the length of a series' buckets")
     add("--source", metavar="PATH", help="the folder in which a stream's files arrive")
+    add("--lateness", type=_seconds, metavar="SECONDS", help="how late a live view's hit may come")
+    add("--every", metavar="INTERVAL", help="keep a live view running, such as every '10 seconds'")
+    add("--rules", nargs="+", choices=("gap", "token"), help="how live visits are cut")
+    add("--delivery", metavar="NAME", help="the name under which events are added to summaries")
+    add("--first", type=date.fromisoformat, help="the first day of a summarized range")
+    add("--last", type=date.fromisoformat, help="the last day of a summarized range")
     add("--stored-orders", action="store_const", const=True, help="read the revenue table")
     add("--comparison", choices=("prev", "yoy"), help="the period before, or the year before")
     add("--currency", help="the currency of a revenue report")
@@ -112,5 +118,9 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _read_secret(path: str) -> str:
     return Path(path).read_text(encoding="utf-8").strip()

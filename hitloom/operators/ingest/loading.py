@@ -31,7 +31,7 @@ from hitloom.sources import schemas
 from hitloom.sources.schemas import BY_RECEIVED_DATE, Table
 from hitloom.sources.store import Store, Writes
 
-_HIT_KEY = ("hit_id", "received_at")
+HIT_KEY = ("hit_id", "received_at")
 
 LEDGER = Table(
     "hit_ledger",
@@ -39,7 +39,7 @@ LEDGER = Table(
     event_type int, event_name string, url_path string, device string, country string,
     received_at timestamp""",
     BY_RECEIVED_DATE,
-    key=_HIT_KEY,
+    key=HIT_KEY,
 )
 """What became of every hit. It is also how a hit that comes again is recognised."""
 
@@ -96,7 +96,7 @@ def load_deliveries(deliveries: Sequence[DataFrame], setup: IngestSetup, store:
 
 def with_outcomes(hits: DataFrame, store: Store) -> DataFrame:
     """Add to hits, known by their id and time of arrival, what the ledger says became of them."""
-    return hits.join(store.read(LEDGER, LEDGER.dates_of(hits)), list(_HIT_KEY))
+    return hits.join(store.read(LEDGER, LEDGER.dates_of(hits)), list(HIT_KEY))
 
 
 def with_stored_visits(hits: DataFrame, store: Store) -> DataFrame:
@@ -110,10 +110,19 @@ def with_stored_visits(hits: DataFrame, store: Store) -> DataFrame:
 def screen_new_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> DataFrame:
     """Check and enrich the hits that ``store`` has not seen, once for all the tables they feed.
 
-    Every hit gets an ``outcome``. Refused hits keep their original form, in ``refused``, and lose
-    their payload before anything is derived from it. The others get the ``leaves`` of their data.
+    The hits that are stored get the ``leaves`` of their data.
     """
-    hits = with_reject_reason(store.missing(LEDGER, distinct_hits(raw_hits)))
+    hits = screen_hits(store.missing(LEDGER, distinct_hits(raw_hits)), setup, raw_hits)
+    return materialize(hits.withColumn("leaves", leaves_of(F.col("data"))).drop("data"))
+
+
+def screen_hits(hits: DataFrame, setup: IngestSetup, raw_hits: DataFrame) -> DataFrame:
+    """Give some of the ``raw_hits`` an ``outcome``, the columns of an event and their JSON ``data``.
+
+    Refused hits keep their original form, in ``refused``, and lose their payload before anything
+    is derived from it.
+    """
+    hits = with_reject_reason(hits)
     hits = clients.with_bot_flag(with_sender(hits, setup), setup.rules)
     outcome = (
         F.when(F.isnotnull("reject_reason"), "invalid")
@@ -132,8 +141,7 @@ def screen_new_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> Da
     )
     described = [name for name in schemas.EVENTS.columns if name != "visit_id"]
     enriched = enrich_hits(screened, setup, raw_hits)
-    leaves = leaves_of(payload("data")).alias("leaves")
-    return materialize(enriched.select(*_HIT_KEY, "outcome", "refused", *described, leaves))
+    return enriched.select(*HIT_KEY, "outcome", "refused", *described, payload("data"))
 
 
 def with_sender(hits: DataFrame, setup: IngestSetup) -> DataFrame:
@@ -193,7 +201,7 @@ def stored_events(hits: DataFrame) -> DataFrame:
 def hit_tables(hits: DataFrame) -> Writes:
     """From :func:`screen_new_hits`: the rows for ledger, quarantine, properties and revenue."""
     is_stored = F.col("outcome") == "stored"
-    details = [name for name in LEDGER.columns if name not in (*_HIT_KEY, "outcome")]
+    details = [name for name in LEDGER.columns if name not in (*HIT_KEY, "outcome")]
     described = stored_events(hits).where(F.col("event_type") != EventType.PERFORMANCE)
     owner = ("event_id", *SESSION, "url_path", "event_name", "created_at")
     identified = hits.where(is_stored & F.isnull("event_type"))

@@ -4,6 +4,9 @@ Progress is saved in ``output``, so calling a job again, on a schedule or after
 only the files that it has not finished. ``source`` names another folder in which the files arrive.
 """
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +16,18 @@ from hitloom.model import SITE
 from hitloom.operators.ingest.loading import FED_TABLES
 from hitloom.operators.ingest.queries import DEMO_SECRET, ingest_setup
 from hitloom.operators.maintenance.rollups import ENDS, GRAIN, Rollup
+from hitloom.plans.reshape import union_all
 from hitloom.sources import schemas
 from hitloom.sources.files import Folder
 from hitloom.sources.schemas import Table
 from hitloom.sources.store import Store
 from hitloom.sources.tables import Tables
 from hitloom.streaming import counts, loading, visits
+from hitloom.streaming.arrivals import ALLOWED_LATENESS
 from hitloom.streaming.jobs import StreamJob
+from hitloom.streaming.live import LiveView, follow
+from hitloom.streaming.live_minutes import MINUTE_VIEW, live_minutes
+from hitloom.streaming.live_visits import VISIT_RULES
 from hitloom.streaming.sources import file_stream, files_of
 
 PATH_ROLLUP = Rollup("hourly_path_rollup", attributes=(), lists=("url_paths",))
@@ -104,6 +112,69 @@ def stream_ingest_hits(
     return totals.fillna(0)
 
 
+def stream_live_traffic(
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    source: str | None = None,
+    secret: str = DEMO_SECRET,
+    lateness: timedelta = ALLOWED_LATENESS,
+    every: str | None = None,
+) -> DataFrame:
+    """The live chart straight from incoming hits; minutes close for good and late hits are set aside.
+
+    With ``every``, such as ``"10 seconds"``, it looks for new hits that often and never returns.
+    """
+    store = _follow_hits([MINUTE_VIEW], spark, folder, output, source, secret, lateness, every)
+    return live_minutes(store)
+
+
+def stream_closed_visits(
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    source: str | None = None,
+    secret: str = DEMO_SECRET,
+    rules: Sequence[str] = tuple(VISIT_RULES),
+    lateness: timedelta = ALLOWED_LATENESS,
+    every: str | None = None,
+) -> DataFrame:
+    """Visits by pause and by token, each published once it is closed; open ones are listed too.
+
+    With ``every``, such as ``"10 seconds"``, it looks for new hits that often and never returns.
+    """
+    if not rules or not set(rules) <= VISIT_RULES.keys():
+        raise ValueError(f"Choose rules among {tuple(VISIT_RULES)}.")
+    chosen = {name: VISIT_RULES[name] for name in rules}
+    views = [rule.view for rule in chosen.values()]
+    store = _follow_hits(views, spark, folder, output, source, secret, lateness, every)
+    return union_all(
+        rule.visits(store).select(F.lit(name).alias("rule"), "*") for name, rule in chosen.items()
+    )
+
+
+def _follow_hits(
+    views: Sequence[LiveView],
+    spark: SparkSession,
+    folder: str,
+    output: str | None,
+    source: str | None,
+    secret: str,
+    lateness: timedelta,
+    every: str | None,
+) -> Store:
+    """Run live ``views`` over the hits that they have not seen yet, and return their tables."""
+    root = Store(spark, output).folder.root
+    followed = Folder(spark, f"{root}/_followed/live")
+    if files := source or files_of(schemas.RAW_HITS, Store(spark, folder), followed):
+        hits = file_stream(spark, schemas.RAW_HITS, files, at_once=True)
+        setup = ingest_setup(Tables(spark, folder), secret)
+        follow(hits, setup, root, views, lateness, every=every)
+    return Store(spark, root)
+
+
 def _catch_up(
     job: StreamJob,
     table: Table,
