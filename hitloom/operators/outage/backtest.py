@@ -27,50 +27,70 @@ class Tolerance:
     returning: float = 0.15
 
 
-def backtest(
-    events: DataFrame,
-    sessions: DataFrame,
-    outage: Outage,
-    held_dates: Sequence[date],
-    tolerance: Tolerance = Tolerance(),
-) -> DataFrame:
-    """Hide consecutive dates, repair that gap, and compare each website's days with the truth.
-
-    ``outage`` gives the history to learn from; its probe is moved into the hidden dates. The repair
-    sees neither their events nor the sessions that began on them, and no table is changed.
+class Rehearsal:
+    """A repair of consecutive ``held_dates`` that sees neither their events nor their new sessions.
+
+    ``outage`` gives the history to learn from; its probe is moved into the hidden dates. No table
+    is changed.
     """
-    held = sorted(set(held_dates))
-    if not held or (held[-1] - held[0]).days != len(held) - 1:
-        raise ValueError("The held-out dates must be one or more consecutive days.")
-    probe = datetime.combine(held[len(held) // 2], time(), ZoneInfo(outage.time_zone))
-    day = local_date("created_at", outage.time_zone)
-    real, is_hidden = outage.history(events), holds(day.isin(held))
-    fill = impute(real.where(~is_hidden), sessions.where(~is_hidden), replace(outage, probe=probe))
-
-    arrivals = sessions.where(is_hidden).select(*SESSION, day.alias("first_date"))
-    actual = (
-        real.where(is_hidden)
-        .groupBy(*SESSION, day.alias("held_date"))
-        .agg(F.count_distinct("event_id").alias("events"))
-        .join(arrivals, list(SESSION), "left")
-        .groupBy(*_DAY)
-        .agg(
-            F.sum("events").alias("actual_events"),
-            F.count("*").alias("actual_visitors"),
-            F.count_if(F.col("first_date") == F.col("held_date")).alias("actual_new"),
+
+    def __init__(
+        self, events: DataFrame, sessions: DataFrame, outage: Outage, held_dates: Sequence[date]
+    ) -> None:
+        held = sorted(set(held_dates))
+        if not held or (held[-1] - held[0]).days != len(held) - 1:
+            raise ValueError("The held-out dates must be one or more consecutive days.")
+        probe = datetime.combine(held[len(held) // 2], time(), ZoneInfo(outage.time_zone))
+        day = local_date("created_at", outage.time_zone)
+        real, is_hidden = outage.history(events), holds(day.isin(held))
+        moved = replace(outage, probe=probe)
+        fill = impute(real.where(~is_hidden), sessions.where(~is_hidden), moved)
+
+        self._hidden = real.where(is_hidden).withColumn("held_date", day)
+        self._imputed = fill.events.where(is_hidden).withColumn("held_date", day)
+        self._arrivals = sessions.where(is_hidden).select(*SESSION, day.alias("first_date"))
+        self._planned = fill.casting.days().select(*SITE, "day", "visitors", "new_visitors")
+
+    def by_day(self, tolerance: Tolerance = Tolerance()) -> DataFrame:
+        """Each website's hidden days beside the repair's events, visitors and returning share."""
+        actual = (
+            self._hidden.groupBy(*SESSION, "held_date")
+            .agg(F.count_distinct("event_id").alias("events"))
+            .join(self._arrivals, list(SESSION), "left")
+            .groupBy(*_DAY)
+            .agg(
+                F.sum("events").alias("actual_events"),
+                F.count("*").alias("actual_visitors"),
+                F.count_if(F.col("first_date") == F.col("held_date")).alias("actual_new"),
+            )
         )
-    )
-    imputed = fill.events.groupBy(*SITE, day.alias("held_date")).agg(
-        F.count("*").alias("imputed_events")
-    )
-    planned = (
-        fill.slots.select(*SESSION, F.col("day").alias("held_date"), "is_new")
-        .distinct()
-        .groupBy(*_DAY)
-        .agg(F.count("*").alias("planned_visitors"), F.count_if("is_new").alias("planned_new"))
-    )
-    compared = actual.join(imputed, list(_DAY), "left").join(planned, list(_DAY), "left")
-    return _with_errors(compared.fillna(0), tolerance)
+        imputed = self._imputed.groupBy(*_DAY).agg(F.count("*").alias("imputed_events"))
+        planned = self._planned.toDF(*_DAY, "planned_visitors", "planned_new")
+        compared = actual.join(imputed, list(_DAY), "left").join(planned, list(_DAY), "left")
+        return _with_errors(compared.fillna(0), tolerance)
+
+    def over_the_gap(self) -> DataFrame:
+        """Each website's distinct visitors and visits over all hidden days, real and imputed.
+
+        Days can each be right while too many different people fill them, or while visits fuse.
+        ``visitor_error`` and ``intensity_error``, of the visits per visitor, are relative.
+        """
+
+        def totals(events: DataFrame, side: str) -> DataFrame:
+            visitors = events.groupBy(*SESSION).agg(F.count_distinct("visit_id").alias("visits"))
+            return visitors.groupBy(*SITE).agg(
+                F.count("*").alias(f"{side}_visitors"), F.sum("visits").alias(f"{side}_visits")
+            )
+
+        def ratio(name: str) -> Column:
+            return F.col(f"imputed_{name}") / F.col(f"actual_{name}")
+
+        errors = {
+            "visitor_error": ratio("visitors") - 1,
+            "intensity_error": F.try_divide(ratio("visits"), ratio("visitors")) - 1,
+        }
+        actual, imputed = totals(self._hidden, "actual"), totals(self._imputed, "imputed")
+        return actual.join(imputed, list(SITE), "left").fillna(0).withColumns(errors)
 
 
 def _with_errors(days: DataFrame, tolerance: Tolerance) -> DataFrame:

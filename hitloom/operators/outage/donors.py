@@ -19,11 +19,17 @@ _SIZE_BIAS = 0.05
 
 def learn(events: DataFrame, outage: Outage) -> list[DataFrame]:
     """The lost hours that need events and the real visits to draw from, each computed once."""
-    hours = lost_hours(hourly_calendar(events, outage), outage).select(
+    hours = hours_to_fill(hourly_calendar(events, outage), outage)
+    return materialize_all(hours, real_visits(events, outage))
+
+
+def hours_to_fill(calendar: DataFrame, outage: Outage) -> DataFrame:
+    """From the hourly calendar: the lost hours with a target above zero."""
+    hours = lost_hours(calendar, outage).select(
         *(*LOST_HOUR, *BORDERS, "lost_from", "lost_micros", "target_events"),
         *("day", "hour_of_day", "day_off", "band"),
     )
-    return materialize_all(hours.where(F.col("target_events") > 0), real_visits(events, outage))
+    return hours.where(F.col("target_events") > 0)
 
 
 def real_visits(events: DataFrame, outage: Outage) -> DataFrame:

@@ -5,9 +5,12 @@ from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hitloom.operators.outage import donors, repair, review, roster, seasonality
-from hitloom.operators.outage.backtest import Tolerance, backtest
+from hitloom.operators.outage import donors, repair, review, seasonality
+from hitloom.operators.outage.assignment import cast_visits
+from hitloom.operators.outage.audience import Audience
+from hitloom.operators.outage.backtest import Rehearsal, Tolerance
 from hitloom.operators.outage.definition import Outage
 from hitloom.operators.outage.donors import LOST_HOUR, SLOT
 from hitloom.session import materialize
@@ -17,6 +20,7 @@ from hitloom.sources.tables import Tables
 
 AUDIT_DAYS = Table("outage_audit_day")
 AUDIT_PAGES = Table("outage_audit_page")
+DAILY_VISITORS = Table("outage_daily_visitors")
 
 MARCH_OUTAGE = Outage(
     probe=datetime(2026, 3, 19, tzinfo=UTC),
@@ -61,17 +65,44 @@ def sample_donor_visits(
     return slots.select(*SLOT, "visit_id", "size", "keep_events")
 
 
+def outage_visitor_targets(
+    spark: SparkSession, folder: str, *, outage: Outage = MARCH_OUTAGE
+) -> DataFrame:
+    """How many visitors, and how many new ones, each day lost, by the ratios of observed days."""
+    tables = Tables(spark, folder)
+    targets = Audience(tables.events, tables.sessions, outage).targets
+    return targets.withColumnRenamed("day", "gap_date")
+
+
+def outage_returning_core(
+    spark: SparkSession, folder: str, *, outage: Outage = MARCH_OUTAGE
+) -> DataFrame:
+    """How often each visitor returned before the gap, and the loyal core that may appear in it."""
+    tables = Tables(spark, folder)
+    return Audience(tables.events, tables.sessions, outage).regulars
+
+
 def outage_visitor_roster(
     spark: SparkSession, folder: str, *, outage: Outage = MARCH_OUTAGE
 ) -> DataFrame:
-    """Each donor visit with the new or returning visitor to whom it is dealt."""
+    """Each lost day's new and returning visitors, with the donor visits that they are dealt."""
     tables = Tables(spark, folder)
-    hours, visits = donors.learn(tables.events, outage)
-    dealt = roster.deal_slots(donors.fill_slots(hours, visits), visits, tables.sessions, outage)
-    return dealt.select(
-        *(*SLOT, "visit_id", "keep_events", "day", "day_visitors"),
-        *("session_id", "is_new", "return_rate"),
-    )
+    roster = cast_visits(tables.events, tables.sessions, outage).roster()
+    return roster.withColumnRenamed("day", "gap_date")
+
+
+def outage_slot_assignment(
+    spark: SparkSession, folder: str, *, output: str | None = None, outage: Outage = MARCH_OUTAGE
+) -> DataFrame:
+    """Each donor visit with the visitor who is free for it; stores each day's visitors and visits.
+
+    A slot has no ``session_id`` if all the day's visitors have their guaranteed visit in its hour.
+    """
+    tables = Tables(spark, folder)
+    casting = cast_visits(tables.events, tables.sessions, outage)
+    Store(spark, output).commit(replace={DAILY_VISITORS: casting.days()})
+    free_visitor = F.when(~F.col("crowded"), F.col("session_id")).alias("session_id")
+    return casting.slots.select(*SLOT, "visit_id", "keep_events", free_visitor, "guaranteed")
 
 
 def outage_reconstruct(
@@ -96,7 +127,19 @@ def outage_backtest(
 ) -> DataFrame:
     """Hide days of known traffic, repair them, and score events, visitors and returning share."""
     tables = Tables(spark, folder)
-    return backtest(tables.events, tables.sessions, outage, held_dates, tolerance)
+    return Rehearsal(tables.events, tables.sessions, outage, held_dates).by_day(tolerance)
+
+
+def outage_gap_scores(
+    spark: SparkSession,
+    folder: str,
+    *,
+    outage: Outage = REHEARSAL,
+    held_dates: Sequence[date] = HELD_DATES,
+) -> DataFrame:
+    """Hide days of known traffic, repair them, and score distinct visitors and their visits."""
+    tables = Tables(spark, folder)
+    return Rehearsal(tables.events, tables.sessions, outage, held_dates).over_the_gap()
 
 
 def outage_audit(

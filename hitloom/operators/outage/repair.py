@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from hitloom.functions.ids import derived_id, unit_draw
 from hitloom.functions.times import SECOND, micros
 from hitloom.model import EVENT_ORDER, SESSION, SITE, VISITOR_COLUMNS
+from hitloom.operators.outage.assignment import Casting, cast_visits
 from hitloom.operators.outage.definition import Outage
-from hitloom.operators.outage.donors import SLOT, fill_slots, learn
-from hitloom.operators.outage.roster import deal_slots
+from hitloom.operators.outage.donors import SLOT
+from hitloom.operators.outage.roster import is_invented
 from hitloom.operators.visitors.visits import with_gap_visit_ids
 from hitloom.plans.groups import Groups, Walk
 from hitloom.plans.joins import attach, keep_matching
@@ -31,18 +32,17 @@ _END_MARGIN, _MIN_SPREAD = 300, 60
 
 
 class Fill(NamedTuple):
-    """The lost ``hours``, the ``slots`` dealt to visitors, and the rows that these give."""
+    """The ``casting`` of donor visits and visitors, and the rows that it gives."""
 
-    hours: DataFrame
-    slots: DataFrame
+    casting: Casting
     events: DataFrame
     new_sessions: DataFrame
 
 
 def impute(events: DataFrame, sessions: DataFrame, outage: Outage) -> Fill:
     """Work out what fills each website's gap, without publishing anything."""
-    hours, visits = learn(events, outage)
-    slots = materialize(deal_slots(fill_slots(hours, visits), visits, sessions, outage))
+    casting = cast_visits(events, sessions, outage)
+    slots = casting.slots.withColumn("is_new", is_invented())
     copies = materialize(_copy_events(events, slots, outage))
 
     profiles = _profiles(copies, sessions)
@@ -51,7 +51,7 @@ def impute(events: DataFrame, sessions: DataFrame, outage: Outage) -> Fill:
     imputed = materialize(
         attach(visited.drop(*attributes), profiles.select(*SESSION, *attributes), SESSION)
     )
-    return Fill(hours, slots, imputed, profiles.where("is_new"))
+    return Fill(casting, imputed, profiles.where("is_new"))
 
 
 def repair(events: DataFrame, sessions: DataFrame, outage: Outage, store: Store) -> DataFrame:
@@ -64,7 +64,7 @@ def repair(events: DataFrame, sessions: DataFrame, outage: Outage, store: Store)
     tagged = materialize(tagged)
     fill = impute(events.join(tagged, list(SITE), "left_anti"), sessions, outage)
     added = {EVENTS: fill.events, SESSIONS: fill.new_sessions}
-    whole = {REFUSED_WEBSITES: tagged, DAILY_FILL: _daily_fill(fill.hours, fill.events)}
+    whole = {REFUSED_WEBSITES: tagged, DAILY_FILL: _daily_fill(fill.casting.hours, fill.events)}
     for table, rows in {EVENTS: events, SESSIONS: sessions}.items():
         if not store.has(table):
             whole[table] = union_all([rows, added.pop(table)])

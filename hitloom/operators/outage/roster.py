@@ -1,118 +1,126 @@
-"""Choosing who made the lost visits, so that visitor counts stay as plausible as event counts."""
+"""Choosing who came on each lost day, so that visitor counts stay as plausible as event counts.
 
-from pyspark.sql import Column, DataFrame, Window
+Every visitor of the roster has one ``origin``:
+
+``core``
+    A real, loyal visitor from before the gap.
+``border``
+    A real visitor who was active in the part of that day that was not lost.
+``new``
+    An invented visitor on their first day, with the habits of a real one drawn at random.
+``newcomer``
+    Such a visitor on a later day of the gap. Only those return whose real model ever did.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.ids import derived_id, unit_draw
-from hitloom.functions.times import local_date
+from hitloom.functions.text import holds
 from hitloom.model import SESSION, SITE
-from hitloom.operators.outage.definition import Outage
+from hitloom.operators.outage.audience import SITE_DAY, Audience
+from hitloom.operators.outage.seasonality import rounded
 from hitloom.plans.draws import likely_draws, rank_by_draw
 from hitloom.plans.joins import attach
-from hitloom.session import materialize, materialize_all
+from hitloom.plans.reshape import union_all
+from hitloom.session import materialize
 
-_DAY = (*SITE, "day")
+_HABITS = ("return_rate", "intensity")
+# The habits of a new visitor where a website has no earlier one: those of a single visit so far.
+_FIRST_HABITS = {"return_rate": 0.25, "intensity": 1.0}
 
 
-def deal_slots(
-    slots: DataFrame, visits: DataFrame, sessions: DataFrame, outage: Outage
-) -> DataFrame:
-    """Give each slot a ``session_id``: a known visitor who returns, or one that ``is_new``.
+def is_invented() -> Column:
+    """Whether a roster row's visitor has no real session."""
+    return F.col("origin").isin("new", "newcomer")
 
-    Each day gets numbered seats, the first of them for returning visitors. The day's slots are
-    shuffled, every seat takes one, and the slots left over become repeat visits. A seat for which
-    no known visitor is left goes to a new one.
-    """
-    slots, visitor_days = materialize_all(slots, _visitor_days(visits, sessions, outage))
-    days = materialize(_size_days(slots, visitor_days))
-    shuffled = rank_by_draw(
-        slots.withColumn("draw", _slot_draw("deal")), _DAY, ties=["hour_start", "slot"]
-    )
-    seated = attach(shuffled, days, _DAY).withColumn("seat", _seat())
-    new_id = derived_id(F.lit("visitor"), F.lit(outage.tag), *_DAY, "seat")
-    return seated.join(_returners(visitor_days, days, outage), [*_DAY, "seat"], "left").select(
-        *slots.columns,
-        F.coalesce("session_id", new_id).alias("session_id"),
-        F.isnull("session_id").alias("is_new"),
-        "return_rate",
-        "day_visitors",
-    )
 
+def draw_roster(audience: Audience, slots: DataFrame) -> DataFrame:
+    """Each ``day``'s visitors with their ``origin``, ``return_rate`` and ``intensity``.
 
-def _visitor_days(visits: DataFrame, sessions: DataFrame, outage: Outage) -> DataFrame:
-    """Each visitor's ``visits`` per active day, with the ``first_day`` they are known from."""
-    known = sessions.select(*SESSION, F.lit(True).alias("is_known"), "created_at")
-    first_day = F.least(
-        F.min("day").over(Window.partitionBy(*SESSION)), local_date("created_at", outage.time_zone)
-    )
+    ``slots`` are the donor visits, numbered within their day by ``rank``. A day gets its target of
+    visitors, but no more than it has visits, mixed as on the days around the gap. Without a target,
+    every visit is a new visitor's. Returners are drawn without replacement by their return rates,
+    and new visitors make up for any that a day cannot find. Draws are hashes, so reruns agree.
+    """
+    days = materialize(_sized_days(slots, audience))
+    seats = attach(slots.select(*SITE_DAY, F.col("rank").alias("seat")), days, SITE_DAY)
+    invented = materialize(_invent(seats.where(F.col("seat") <= F.col("visitors")), audience))
+    planned = invented.where("ever_returns AND seat <= visitors - returning")
+    returners = materialize(_draw_returners(_candidates(audience, planned, days), days))
+
+    found = returners.groupBy(*SITE_DAY).agg(F.count("*").alias("found"))
+    is_free = F.col("seat") <= F.col("visitors") - F.zeroifnull("found")
+    new = attach(invented.withColumn("origin", F.lit("new")), found, SITE_DAY, "left")
+    new = new.where(is_free)
+    return returners.unionByName(new.select(*returners.columns))
+
+
+def _sized_days(slots: DataFrame, audience: Audience) -> DataFrame:
+    visitors, border_day = F.least("count", "target_visitors"), holds(F.col("border_day"))
+    new_share = F.when(border_day, 0).otherwise(F.coalesce("nearby_new_share", F.lit(1)))
     return (
-        visits.groupBy(*SESSION, "day", "day_off")
-        .agg(F.count("*").alias("visits"))
-        .join(known, list(SESSION), "left")
-        .withColumn("first_day", first_day)
+        slots.groupBy(*SITE_DAY, "day_off")
+        .count()
+        .join(audience.targets, list(SITE_DAY), "left")
+        .join(audience.nearby_shares, [*SITE, "day_off"], "left")
+        .select(
+            *SITE_DAY,
+            border_day.alias("border_day"),
+            visitors.alias("visitors"),
+            (visitors - rounded(visitors * new_share)).alias("returning"),
+        )
     )
 
 
-def _size_days(slots: DataFrame, visitor_days: DataFrame) -> DataFrame:
-    """Each lost day's ``day_visitors`` and how many are ``returning``, from like days' ratios."""
-    returns, repeats = F.col("day") > F.col("first_day"), F.col("visits") - 1
-    ratios = visitor_days.groupBy(*SITE, "day_off").agg(
-        F.avg("visits").alias("visits_each"),
-        F.avg(returns.cast("int")).alias("returning_share"),
-        F.try_divide(F.sum(F.when(returns, repeats)), F.sum(repeats)).alias("repeat_share"),
+def _invent(seats: DataFrame, audience: Audience) -> DataFrame:
+    """A visitor for each seat, who behaves as some real one did from their own first day on."""
+    models = audience.regulars.select(
+        *SESSION,
+        "return_rate",
+        (F.col("active_days") > 1).alias("ever_returns"),
+        F.col("first_day_visits").cast("double").alias("intensity"),
+        unit_draw("model", "session_id").alias("draw"),
     )
-    visitors = F.greatest(F.round(F.col("count") / F.col("visits_each")), F.lit(1)).cast("long")
-    # Rounding by a draw keeps the share right on average, even for days with one or two visitors.
-    returning = F.floor(visitors * F.col("returning_share") + unit_draw("returning", *_DAY))
-    return (
-        slots.groupBy(*_DAY, "day_off")
-        .count()
-        .join(ratios, [*SITE, "day_off"])
-        .select(
-            *_DAY,
-            visitors.alias("day_visitors"),
-            F.least(returning, visitors).alias("returning"),
-            "repeat_share",
-        )
+    numbered = rank_by_draw(models, SITE, ["session_id"]).drop("session_id", "draw", "before")
+    session_id = derived_id(F.lit("visitor"), F.lit(audience.outage.tag), *SITE_DAY, "seat")
+    named = (
+        attach(seats, models.groupBy(*SITE).count(), SITE, "left")
+        .withColumn("session_id", session_id)
+        .withColumn("rank", F.pmod(F.xxhash64("session_id"), F.col("count")) + 1)
     )
+    return attach(named, numbered, [*SITE, "rank"], "left").fillna(_FIRST_HABITS)
 
 
-def _returners(visitor_days: DataFrame, days: DataFrame, outage: Outage) -> DataFrame:
-    """The known visitors who fill each day's first seats, drawn by how often they came back."""
-    probe_day, rate = local_date(F.lit(outage.probe), outage.time_zone), F.col("return_rate")
-    # Half a return in two days is added, so that a short history gives neither 0 nor 1.
-    smoothed = (F.count("*") - 0.5) / (F.datediff(probe_day, F.min("day")) + 2)
-    regulars = (
-        visitor_days.where(F.col("is_known") & (F.col("day") < probe_day))
-        .groupBy(*SESSION)
-        .agg(smoothed.alias("return_rate"))
+def _candidates(audience: Audience, invented: DataFrame, days: DataFrame) -> DataFrame:
+    """Who may return, on which kind of day, and ``since`` and ``until`` when if that is limited."""
+    border_days = days.where("border_day").select(*SITE_DAY)
+    present = attach(audience.visitor_days.where("is_stored"), border_days, SITE_DAY).withColumns(
+        {"return_rate": F.lit(1.0), "intensity": F.col("visits").cast("double")}
+        | dict.fromkeys(("since", "until"), F.col("day"))
     )
+    pools = {
+        "core": audience.regulars.where("in_core").select(*SESSION, *_HABITS),
+        "newcomer": invented.select(*SESSION, *_HABITS, F.date_add("day", 1).alias("since")),
+        "border": present.select(*SESSION, *_HABITS, "since", "until"),
+    }
+    everyone = union_all(rows.withColumn("origin", F.lit(name)) for name, rows in pools.items())
+    return materialize(everyone.withColumn("border_day", F.col("origin") == "border"))
+
+
+def _draw_returners(candidates: DataFrame, days: DataFrame) -> DataFrame:
+    day, rate = F.col("day"), F.col("return_rate")
+    is_eligible = ~holds(day < F.col("since")) & ~holds(day > F.col("until"))
     # This orders like the usual key, u to the power 1 / rate, but does not crowd towards zero.
-    waiting = -F.ln(unit_draw("return", "day", "session_id"))
-    candidates = likely_draws(
-        materialize(regulars),
+    waiting = -F.ln(unit_draw("return", day, "session_id"))
+    likely = likely_draws(
+        candidates,
         days.where(F.col("returning") > 0),
-        on=SITE,
-        keys=_DAY,
-        draw=F.zeroifnull(rate / (rate + waiting)),
+        on=[*SITE, "border_day"],
+        keys=SITE_DAY,
+        draw=F.when(is_eligible, F.zeroifnull(rate / (rate + waiting))),
         quota="returning",
         density=rate,
     )
-    drawn = rank_by_draw(candidates, _DAY, ties=["session_id"], quota="returning")
-    return drawn.select(*_DAY, F.col("rank").alias("seat"), "session_id", rate)
-
-
-def _seat() -> Column:
-    """A slot's seat. Repeat visits go to returning or new visitors in the observed proportion."""
-    visitors, returning = F.col("day_visitors"), F.col("returning")
-    pick = F.xxhash64(*_DAY, "rank")
-    by_returner = (_slot_draw("repeat") < F.col("repeat_share")) | (returning == visitors)
-    return (
-        F.when(F.col("rank") <= visitors, F.col("rank"))
-        .when(by_returner & (returning > 0), F.pmod(pick, returning) + 1)
-        .otherwise(visitors - F.pmod(pick, visitors - returning))
-    )
-
-
-def _slot_draw(purpose: str) -> Column:
-    return unit_draw(purpose, *_DAY, "hour_of_day", "slot")
+    drawn = rank_by_draw(likely, SITE_DAY, ties=["session_id"], quota="returning")
+    return drawn.select(*SITE_DAY, "session_id", "origin", *_HABITS)

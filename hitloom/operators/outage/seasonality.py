@@ -97,10 +97,15 @@ def lost_hours(calendar: DataFrame, outage: Outage) -> DataFrame:
         _with_trend(relevant, outage)
         .where(is_lost)
         .withColumn("lost_fraction", F.col("lost_micros") / micros(HOUR))
-        .withColumn("target_events", F.floor(F.round(target, _DECIMALS) + 0.5))
+        .withColumn("target_events", rounded(target))
     )
 
 
+def rounded(amount: Column) -> Column:
+    """``amount`` as a whole number, with a half going up however its sum was ordered."""
+    return F.floor(F.round(amount, _DECIMALS) + 0.5)
+
+
 def _with_expectation(calendar: DataFrame) -> DataFrame:
     """Add ``expected_events``: the mean of the observed hours with the same weekday and hour.
 

@@ -3,13 +3,17 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
+from statistics import mean
 
 import pytest
 
 from hitloom.operators.outage import queries
+from hitloom.operators.outage.backtest import Rehearsal, Tolerance
 from hitloom.operators.outage.queries import HELD_DATES, REHEARSAL
 from hitloom.sources.schemas import EVENTS, SESSIONS
-from tests.support import assert_same_rows, at, read_table, records, write_table
+from hitloom.sources.tables import Tables
+from tests.support import assert_same_rows, at, read_table, records, values, write_table
 
 
 def day_of(row: dict) -> date | None:
@@ -31,7 +35,7 @@ def test_scores_equal_those_of_a_repair_that_never_saw_the_days(spark, sample, t
     def score(site: str, day: date) -> dict:
         seen = [r["session_id"] for r in hidden if (r["website_id"], day_of(r)) == (site, day)]
         actual = [first_dates.get(session) == day for session in set(seen)]
-        seats = [row for row in roster if (row["website_id"], row["day"]) == (site, day)]
+        seats = [row for row in roster if (row["website_id"], row["gap_date"]) == (site, day)]
         planned = {row["session_id"]: row["is_new"] for row in seats}.values()
         visitors = len(planned) / len(actual) - 1
         returning = sum(actual) / len(actual) - sum(planned) / len(planned) if seats else None
@@ -59,3 +63,13 @@ def test_scores_equal_those_of_a_repair_that_never_saw_the_days(spark, sample, t
 def test_the_hidden_days_must_form_one_gap(spark, sample, held):
     with pytest.raises(ValueError, match="consecutive"):
         queries.outage_backtest(spark, sample, held_dates=held)
+
+
+def test_the_largest_websites_get_their_returners_and_distinct_visitors(spark, sample):
+    tables = Tables(spark, str(Path(sample).with_name("sf0.1")))
+    rehearsal = Rehearsal(tables.events, tables.sessions, REHEARSAL, HELD_DATES)
+    gaps = sorted(records(rehearsal.over_the_gap()), key=lambda row: -row["actual_visitors"])[:6]
+    sites = values(gaps, "website_id")
+    days = [row for row in records(rehearsal.by_day()) if row["website_id"] in sites]
+    assert abs(mean(values(days, "returning_error"))) < 0.05
+    assert abs(mean(values(gaps, "visitor_error"))) < Tolerance().visitors

@@ -4,12 +4,15 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 from itertools import pairwise
+from statistics import mean
 from types import SimpleNamespace
 
 import pytest
 
 from hitloom.catalog import sql_statement
 from hitloom.operators.outage import queries, repair, review
+from hitloom.operators.outage.backtest import Rehearsal
+from hitloom.operators.outage.donors import SLOT
 from hitloom.operators.outage.queries import MARCH_OUTAGE
 from hitloom.sources.schemas import EVENTS, SESSIONS
 from hitloom.sources.tables import Tables
@@ -26,15 +29,15 @@ from tests.support import (
 )
 
 
-def weekly_rhythm() -> list[dict]:
+def weekly_rhythm(scale: int = 1) -> list[dict]:
     """Seven weeks of made-up traffic: busier by day and on weekdays, with 300 regulars."""
     chance, events = random.Random(11), []
     for hour in range(49 * 24):
         start = MARCH_OUTAGE.start + timedelta(hours=hour)
-        visits = 6 if 8 <= start.hour < 20 else 2
+        visits = scale * (6 if 8 <= start.hour < 20 else 2)
         for number in range(visits if start.weekday() < 5 else visits // 2):
             visit = f"{hour}-{number}"
-            visitor = f"regular{chance.randrange(300)}" if chance.random() < 0.4 else visit
+            visitor = f"regular{chance.randrange(300 * scale)}" if chance.random() < 0.4 else visit
             began = start + timedelta(seconds=chance.randrange(3300))
             events += [
                 event(began + timedelta(minutes=page), visitor, f"/{page}", visit_id=visit)
@@ -108,10 +111,11 @@ def test_copies_match_their_statement_and_their_roster(spark, sample):
     )
     assert len({row["event_id"] for row in imputed}) == len(imputed) > 0
 
-    seat = ("website_id", "hour_start", "slot", "session_id")
-    roster = values(queries.outage_visitor_roster(spark, sample), *seat)
-    assert len({row[:3] for row in roster}) == len(roster)
-    assert set(values(imputed, *seat)) <= set(roster)
+    slots = values(queries.outage_slot_assignment(spark, sample), *SLOT, "session_id")
+    visitor_of = {row[:-1]: row[-1] for row in slots}
+    assert len(visitor_of) == len(slots)
+    for *slot, visitor in values(imputed, *SLOT, "session_id"):
+        assert visitor_of[tuple(slot)] in (visitor, None)
 
     by_visitor = defaultdict(list)
     for visitor, *rest in values(imputed, "session_id", "created_at", "visit_id"):
@@ -131,3 +135,16 @@ def test_visits_that_only_touch_do_not_overlap(spark):
     ]
     audited = review.audited_events(frame(spark, EVENTS, rows), MARCH_OUTAGE)
     assert values(review.audit(audited, frame(spark, SESSIONS, [])), "overlapping_pairs") == [3]
+
+
+def test_a_busy_website_gets_its_mix_its_distinct_visitors_and_their_visits(spark, tmp_path):
+    rows = weekly_rhythm(scale=6)
+    write_table(tmp_path, EVENTS, rows)
+    write_table(tmp_path, SESSIONS, {row["session_id"]: row for row in reversed(rows)}.values())
+    tables = Tables(spark, str(tmp_path))
+    rehearsal = Rehearsal(tables.events, tables.sessions, MARCH_OUTAGE, queries.HELD_DATES)
+    days, (gap,) = records(rehearsal.by_day()), records(rehearsal.over_the_gap())
+    assert values(days, "within_tolerance") == [True] * 3
+    assert abs(mean(values(days, "visitor_error"))) < 0.05
+    assert abs(mean(values(days, "returning_error"))) < 0.06
+    assert abs(gap["visitor_error"]) < 0.1 and abs(gap["intensity_error"]) < 0.1
