@@ -1,13 +1,12 @@
-"""From the seeds that two texts share to aligned passages.
+"""From the seeds that two texts share to collinear chains.
 
 Places are word numbers: ``at`` in the later text and ``source_at`` in the earlier one.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from difflib import SequenceMatcher
 from functools import cached_property
-from itertools import accumulate, pairwise
+from itertools import groupby
 from math import ceil
 from typing import NamedTuple
 
@@ -16,12 +15,13 @@ import numpy as np
 
 @dataclass(frozen=True)
 class PassageRule:
-    """What counts as a repeated passage, and how densely texts are seeded to find one.
+    """What counts as a repeated passage, and how texts are seeded to find one.
 
-    A passage has at least ``min_words`` words. At least ``min_identity`` of its alignment are equal
-    words, and no more than ``max_edit`` words in a row differ. Among any ``spacing`` consecutive
-    k-mers of ``seed_words`` words, one is a seed of the quick search; the thorough search uses
-    every run of ``intact_words``. Chained seeds are at most ``max_gap`` words apart.
+    A passage has at least ``min_words`` words, and begins and ends with one that its source has.
+    At least ``min_identity`` of its alignment are equal words, and no more than ``max_edit`` words
+    in a row differ. Among any ``spacing`` consecutive k-mers of ``seed_words`` words, one is a seed
+    of the quick search; the thorough ones use every run of ``intact_words``. A seed with more than
+    ``rare_holders`` is joined together with others. Chained seeds are at most ``max_gap`` apart.
     """
 
     min_words: int = 50
@@ -30,30 +30,40 @@ class PassageRule:
     seed_words: int = 5
     spacing: int = 11
     max_gap: int = 100
+    rare_holders: int = 16
 
     def __post_init__(self) -> None:
-        if min(self.seed_words, self.spacing) < 1 or self.lengths[1] <= self.seed_words:
+        if not 1 <= self.seed_words < self.seed_words + self.spacing <= self.min_words:
             raise ValueError("A passage must be longer than a seed plus the spacing of seeds.")
+        if not 0 < self.min_identity <= 1 or self.rare_holders < 1:
+            raise ValueError("The identity is a share above 0, and a rare seed has a holder.")
 
-    @property
-    def lengths(self) -> tuple[int, int, int]:
-        """Words compared from a seed: its own, those sure to fit in a passage, and a passage."""
-        return self.seed_words, self.min_words - self.spacing + 1, self.min_words
+    def balance(self, equal: int, edits: int) -> float:
+        """A score that adds up along an alignment, and is negative where it is too poor."""
+        return equal - self.min_identity * (equal + edits)
 
     @cached_property
     def intact_words(self) -> int:
         """So many equal words in a row are in every passage, however its edits are spread."""
-        fewest = max(ceil(self.min_words * self.min_identity - 1e-9), 1)
-        return min(
-            ceil(equal / (int(equal / self.min_identity + 1e-9) - equal + 1))
-            for equal in range(fewest, 2 * self.min_words + 1)
-        )
+        return min(ceil(equal / (edits + 1)) for equal, edits in self._poorest())
+
+    @cached_property
+    def least_seeds(self) -> int:
+        """So many runs of ``intact_words`` are in every passage."""
+        spoilt = self.intact_words - 1
+        return min(equal - (edits + 1) * spoilt for equal, edits in self._poorest())
 
     @property
     def margin(self) -> int:
         """How far an alignment looks beyond the outer seeds of its chain."""
         return self.min_words + self.spacing + self.seed_words
 
+    def _poorest(self) -> Iterator[tuple[int, int]]:
+        """For the shorter passages, the equal words and the most edits that they allow."""
+        fewest = max(ceil(self.min_words * self.min_identity - 1e-9), 1)
+        for equal in range(fewest, 2 * self.min_words + 1):
+            yield equal, int(equal / self.min_identity + 1e-9) - equal
+
 
 class Match(NamedTuple):
     """Equal words in a row."""
@@ -63,16 +73,6 @@ class Match(NamedTuple):
     length: int
 
 
-class Passage(NamedTuple):
-    """Aligned ranges of words, and the share of their alignment that is equal."""
-
-    start: int
-    end: int
-    source_start: int
-    source_end: int
-    identity: float
-
-
 class PrefixMaximum:
     """A Fenwick tree: the best entry before any place, in logarithmic time (Fenwick, 1994)."""
 
@@ -122,13 +122,11 @@ def chain_scores(
     return scores, previous
 
 
-def chain_anchors(
-    anchors: Sequence[Match], rule: PassageRule, thorough: bool = False
-) -> Iterator[list[Match]]:
-    """Disjoint collinear chains of the sorted anchors, best first.
-
-    A lone short seed is a chain only in a ``thorough`` search.
-    """
+def chain_anchors(anchors: Sequence[Match], rule: PassageRule) -> Iterator[list[Match]]:
+    """Disjoint collinear chains that hold all the sorted anchors, best first."""
+    if len(anchors) == 1:
+        yield list(anchors)
+        return
     # One seed pays for a step of the longest gap, less a little.
     scores, previous = chain_scores(anchors, rule.seed_words, rule.seed_words / (2 * rule.max_gap))
     used = [False] * len(anchors)
@@ -140,92 +138,49 @@ def chain_anchors(
                 break
             chain.append(anchors[number])
             used[number], number = True, previous[number]
-        if chain and (thorough or len(chain) > 1 or chain[0].length > rule.seed_words):
+        if chain:
             yield chain[::-1]
 
 
-def align_chain(
-    words: np.ndarray, source: np.ndarray, chain: Sequence[Match], rule: PassageRule
-) -> Iterator[Passage]:
-    """The passages along a chain: grow its seeds, align the gaps and flanks, and cut where poor."""
-    matches: list[Match] = []
-    at = max(chain[0].at - rule.margin, 0)
-    source_at = max(chain[0].source_at - rule.margin, 0)
-    for anchor in chain:
-        if matches and anchor.at + anchor.length <= at:
-            continue
-        grown = _grow(words, source, anchor)
-        overlap = max(at - grown.at, source_at - grown.source_at, 0) if matches else 0
-        if overlap and grown.length >= rule.min_words:
-            yield _passage([grown], 1.0)
-        if overlap < grown.length:
-            match = Match(grown.at + overlap, grown.source_at + overlap, grown.length - overlap)
-            matches += _align(words[: match.at], source[: match.source_at], at, source_at)
-            matches.append(match)
-            at, source_at = match.at + match.length, match.source_at + match.length
-    matches += _align(words[: at + rule.margin], source[: source_at + rule.margin], at, source_at)
-    yield from _good_parts(matches, rule)
-
-
-def _grow(words: np.ndarray, source: np.ndarray, anchor: Match) -> Match:
-    at, source_at, _ = anchor
-    back = _common_length(words[:at][::-1], source[:source_at][::-1])
-    return Match(at - back, source_at - back, back + _common_length(words[at:], source[source_at:]))
-
-
-def _common_length(one: np.ndarray, other: np.ndarray) -> int:
-    done, most = 0, min(len(one), len(other))
-    while done < most:
-        end = min(2 * done + 64, most)
-        differs = one[done:end] != other[done:end]
-        if differs.any():
-            return done + int(differs.argmax())
-        done = end
-    return most
-
-
-def _align(words: np.ndarray, source: np.ndarray, at: int, source_at: int) -> list[Match]:
-    """The matches, in order, between what follows ``at`` and what follows ``source_at``."""
-    one, other = words[at:].tolist(), source[source_at:].tolist()
-    if set(one).isdisjoint(other):
-        return []
-    blocks = SequenceMatcher(None, one, other, autojunk=False).get_matching_blocks()
-    return [Match(at + i, source_at + j, length) for i, j, length in blocks if length]
-
-
-def _good_parts(matches: list[Match], rule: PassageRule) -> Iterator[Passage]:
-    """Split at the widest edits until each part, less ragged ends, is a passage or too short."""
-    pending = [matches] if matches else []
-    while pending:
-        part = pending.pop()
-        if part[-1].at + part[-1].length - part[0].at < rule.min_words:
-            continue
-        edits = [
-            max(after.at - before.at, after.source_at - before.source_at) - before.length
-            for before, after in pairwise(part)
-        ]
-        lengths = [match.length for match in part]
-        identity = sum(lengths) / (sum(lengths) + sum(edits))
-        if max(edits, default=0) <= rule.max_edit:
-            front, back = _ragged(lengths, edits), _ragged(lengths[::-1], edits[::-1])
-            if front or back:
-                cut = front or len(part) - back
-                pending += [part[:cut], part[cut:]]
-                continue
-            if identity >= rule.min_identity:
-                yield _passage(part, identity)
-                continue
-        widest = max(range(len(edits)), key=lambda gap: (edits[gap], -abs(2 * gap - len(edits))))
-        pending += [part[: widest + 1], part[widest + 1 :]]
-
-
-def _ragged(lengths: list[int], edits: list[int]) -> int:
-    """How many leading matches are worth less than the edits that tie them to the rest."""
-    balance = [0, *accumulate(length - edit for length, edit in zip(lengths, edits, strict=False))]
-    return balance.index(min(balance))
-
-
-def _passage(matches: list[Match], identity: float) -> Passage:
-    first, last = matches[0], matches[-1]
-    ends = last.at + last.length, last.source_at + last.length
-    return Passage(first.at, ends[0], first.source_at, ends[1], identity)
+def clustered_runs(
+    texts: np.ndarray,
+    at: np.ndarray,
+    source_at: np.ndarray,
+    weights: np.ndarray,
+    length: int,
+    rule: PassageRule,
+) -> Iterator[tuple[int, list[Match]]]:
+    """Sort anchors of ``length`` words, in many ``texts``, into groups that no chain leaves.
+
+    A group whose ``weights`` add up to less than 1 is chance. The others come with their text, and
+    with anchors that overlap on one diagonal joined into runs.
+    """
+    # Joint seeds give one anchor many times over.
+    order = np.argsort(at, kind="stable")
+    order = order[_steps(at[order]) | _steps(source_at[order])]
+    order = order[np.lexsort((source_at[order], texts[order]))]
+    # In a text that repeats itself, very many places meet the same source. A few are enough.
+    is_new = _steps(source_at[order]) | _steps(at[order] // (rule.min_words // 2))
+    order = order[is_new | np.roll(is_new, -1)]
+    order = order[_steps(source_at[order]) | _steps(at[order])]
+
+    groups = np.cumsum(_steps(texts[order]) | _steps(source_at[order], rule.max_gap))
+    order = order[np.lexsort((at[order], groups))]
+    groups = np.cumsum(_steps(groups) | _steps(at[order], rule.max_gap))
+    is_promising = np.bincount(groups, weights[order])[groups] > 1 - 1e-9
+    order, groups = order[is_promising], groups[is_promising]
+
+    order = order[np.lexsort((at[order], (source_at - at)[order], groups))]
+    begins = _steps(groups) | _steps((source_at - at)[order]) | _steps(at[order], length)
+    firsts, lasts = order[begins], order[np.roll(begins, -1)]
+    sizes = at[lasts] - at[firsts] + length
+    runs = np.column_stack([groups[begins], texts[firsts], at[firsts], source_at[firsts], sizes])
+    for (_, text), rows in groupby(runs.tolist(), lambda run: run[:2]):
+        yield text, sorted(Match(*run[2:]) for run in rows)
+
+
+def _steps(values: np.ndarray, tolerance: int = 0) -> np.ndarray:
+    """Whether each value is the first, or more than ``tolerance`` from the one before."""
+    differs = np.ones(len(values), bool)
+    differs[1:] = np.abs(np.diff(values)) > tolerance
+    return differs

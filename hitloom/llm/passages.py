@@ -1,19 +1,23 @@
 """Deleting later copies of passages, exact or edited, by seeding, chaining and aligning.
 
-1. Each text is reduced to its minimizers: the k-mer of words with the least hash in every window.
-2. Each seed is joined to its first occurrence in the corpus, never to all of them, so a passage in
-   a million documents costs a million anchors. As that place may share only a few words, the seed
-   is also joined to the first occurrences of two longer runs of words that begin with it.
-3. The anchors of each pair of documents are chained, and each chain is aligned with just those
-   tiles of the earlier document that it spans.
-4. That quick search settles the bulk of the copies. The words that it leaves are *open*, and are
-   searched thoroughly: every run of as many words as any passage has intact is a seed, and is
-   compared with all its earlier holders. The anchors that may lie in a passage go through step 3.
-5. Open words too few for such a seed are looked up by each passage-long window that holds them.
+Three searches follow each other. Each joins shared seeds, chains the anchors of every pair of
+texts, and aligns the chains with just the words that they span. Only words still *open* ask for
+partners.
+
+1. Minimizers, joined to their first occurrence, settle the bulk of the copies cheaply.
+2. Every run of as many words as any passage has intact is a seed. A rare one meets all its earlier
+   holders, and a frequent one is marked.
+3. Frequent seeds are made rare again: two nearby ones form a joint seed, and so does each
+   passage-long window around one. What is frequent even then is a class of equal contexts, whose
+   members are aligned with its first.
+
+So no seed costs more than a few anchors, and twice the holders of a phrase cost twice as much.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from contextlib import ExitStack
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,23 +25,54 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitloom.llm.chaining import Match, Passage, PassageRule, align_chain, chain_anchors
+from hitloom.llm.alignment import align_chain
+from hitloom.llm.chaining import Match, PassageRule, chain_anchors, clustered_runs
 from hitloom.llm.documents import KEY, KEY_SCHEMA, bound, doc_id_of, keyed, rewritten, with_findings
-from hitloom.llm.holders import likely_pairs
 from hitloom.llm.runtime import Batches, Columns, Keep, map_batches, stored, working_tables
-from hitloom.llm.texts import GOLDEN, Words, binary_rows, hash_words, offsets_of, text_slices, utf8
-from hitloom.plans.joins import attach, narrow_to
+from hitloom.llm.seed_join import Anchors, Seeds, anchors_in, join_seeds
+from hitloom.llm.segments import (
+    SEGMENT_BITS,
+    Segment,
+    any_within,
+    lay_out,
+    lower_words,
+    numbers_in,
+    segments_in,
+)
+from hitloom.llm.texts import mix, text_slices, utf8
+from hitloom.plans.joins import attach
+from hitloom.plans.reshape import union_all
 
 _SLICE_BYTES = 1 << 19
-_TILE_WORDS = 256
-_BLOCK_HOLDERS = 1 << 13
-# Dense seeds weigh several times their text, so they are shuffled one share after another.
-_SHARES = 4
-_SOURCE = ("source_doc", "source_variant")
-_PASSAGE = (
-    "struct<start_word: int, words: int, start_byte: int, end_byte: int, "
-    "source_doc_id: long, source_start_word: int, identity: double>"
-)
+# Source words are fetched in whole tiles, so that the many chains into one passage share them.
+_TILE_WORDS = 32
+_EXCERPT = ("source_first", "source_end")
+_CHAIN = {
+    **dict.fromkeys(("segment", *KEY, "first", "first_word", *_EXCERPT, "pairs"), "long"),
+    **dict.fromkeys(("words", "anchors", "frequent"), "binary"),
+}
+_FOUND = {
+    **dict.fromkeys(("segment", *KEY, "source_doc_id"), "long"),
+    **dict.fromkeys(("start", "start_word", "words", "source_start_word"), "int"),
+    "identity": "double",
+}
+_PASSAGE = {
+    **dict.fromkeys(("start_word", "words", "start_byte", "end_byte"), "int"),
+    **{"source_doc_id": "long", "source_start_word": "int", "identity": "double"},
+}
+
+
+class _Search(NamedTuple):
+    """Which seeds a search uses, how many words each vouches for, and how many anchors it wants.
+
+    One that ``defers`` leaves frequent seeds to the next search instead of their first holders.
+    """
+
+    seeder: Callable[[Segment, PassageRule], Iterator[Seeds]]
+    seed_words: int
+    rare_holders: int
+    least_anchors: int
+    defers: bool = False
 
 
 def remove_repeated_passages(
@@ -47,23 +82,19 @@ def remove_repeated_passages(
 
     Earlier means a smaller ``doc_id``; repeats within one document stay. Words are split at white
     space and lower-cased from A to Z. With the default rule, every exact repeat of 50 words goes
-    whole. Edited passages are seeded however their edits are spread, and whichever other documents
-    hold their phrases. Gaps are aligned greedily, so one at the very limit of the rule may stay, as
-    may an edited end of a deleted passage that has no four intact words in a row.
+    whole. Edited passages are seeded however their edits are spread. One may stay if even each pair
+    of its intact phrases is frequent and first occurs elsewhere, as may an edited end of a deleted
+    passage that has hardly four intact words in a row.
 
     The column ``report`` lists the passages by ``start_word``, ``words``, their range of UTF-8
     bytes in the old text, ``source_doc_id``, ``source_start_word`` and ``identity``. It replaces a
-    column of that name. Null and short texts stay as they are. Rows equal in id and text are one
-    document and get the same result. Null ids come last.
+    column of that name. Null and short texts stay as they are, and in a very long one a passage may
+    be listed in overlapping pieces. Rows equal in id and text are one document and get the same
+    result. Null ids come last, and of equal passages that with the earliest source is listed.
     """
     texts = keyed(docs)
     with working_tables(docs.sparkSession) as keep:
-        quick = _quick_passages(texts, rule, keep)
-        spans = quick.select(*KEY, "passages.start_word", "passages.words")
-        marked = keep(attach(texts, spans, KEY, "left"))
-        anchors = _open_anchors(marked, rule, keep).unionByName(_window_anchors(marked, rule, keep))
-        chains = keep(_chains(anchors, rule, thorough=True))
-        findings = stored(_outermost(quick, _aligned(texts, chains, rule, keep, thorough=True)))
+        findings = stored(_with_bytes(texts, _outermost(_find(texts, rule, keep))))
 
     def with_doc_id(passage: Column) -> Column:
         return passage.withField("source_doc_id", doc_id_of(passage["source_doc_id"]))
@@ -75,411 +106,218 @@ def remove_repeated_passages(
     return rewritten(with_findings(docs, findings), cleaned, report, details)
 
 
-def minimizers(words: Words, rule: PassageRule) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The places of the seeds, and the hash of the words from there for each of ``rule.lengths``.
-
-    A hash is 0 where the text ends too soon.
-    """
-    count, span = len(words.hashes), rule.seed_words + rule.spacing - 1
-    left = np.repeat(words.firsts[1:], np.diff(words.firsts)) - np.arange(count)
-    padded = np.concatenate([words.hashes, np.zeros(rule.min_words, np.uint64)])
-    # Polynomial prefix sums modulo 2^64 give the hash of any range with one subtraction.
-    sums = np.concatenate([padded[:1] * 0, np.cumsum(padded * _powers(GOLDEN, len(padded)))])
-    unwind = _powers(np.uint64(pow(int(GOLDEN), -1, 1 << 64)), count)
-    kmers = (sums[rule.seed_words :][:count] - sums[:count]) * unwind
-
-    least, width = kmers >> 32 << 32 | np.arange(count, dtype=np.uint64), 1
+def minimizers(segment: Segment, rule: PassageRule) -> Iterator[Seeds]:
+    """Of every ``rule.spacing`` consecutive k-mers of a text, the one with the least hash."""
+    hashes = segment.run_hashes(rule.seed_words)
+    least, width = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
     while step := min(width, rule.spacing - width):
         least, width = np.minimum(least[:-step], least[step:]), width + step
-    places = least[left[: len(least)] >= span].astype(np.uint32).astype(np.int64)
-    places = places[np.diff(places, prepend=-1) != 0]
-    hashes = [
-        (sums[places + length] - sums[places]) * unwind[places] * (left[places] >= length)
-        for length in rule.lengths
-    ]
-    # In a text that repeats itself every place ties. Of seeds that are alike, a few are enough.
-    same_text = np.diff(places + left[places], prepend=-1) == 0
-    alike = same_text & (np.diff(hashes[-1], prepend=np.uint64(0)) == 0) & (hashes[-1] != 0)
-    kept = ~alike | (np.diff(left[places] // (2 * rule.spacing), prepend=-1) != 0)
-    return places[kept], [some[kept] for some in hashes]
-
-
-def _powers(base: np.uint64, count: int) -> np.ndarray:
-    return np.cumprod(np.full(count, base))
-
-
-def _words(texts: pa.Array) -> Words:
-    return hash_words(pc.ascii_lower(texts))
-
-
-def _quick_passages(texts: DataFrame, rule: PassageRule, keep_result: Keep) -> DataFrame:
-    """The ``passages`` that minimizers and their first holders lead to."""
-    with working_tables(texts.sparkSession) as keep:
-        with working_tables(texts.sparkSession) as keep_briefly:
-            shared = keep(_shared_seeds(texts, rule, keep_briefly))
-        chains = keep(_chains(_anchors(shared, rule), rule))
-        return keep_result(_aligned(texts, chains, rule, keep))
-
-
-def _shared_seeds(texts: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
-    """The occurrences of the seeds that are in more than one document."""
-
-    def seed_task(batches: Batches) -> Iterator[Columns]:
-        for batch, some in text_slices(batches, _SLICE_BYTES):
-            words = _words(some)
-            places, (seed, most, whole) = minimizers(words, rule)
-            owners = np.searchsorted(words.firsts, places, "right") - 1
-            yield {name: batch[name].take(owners) for name in KEY} | {
-                "at": places - words.firsts[owners],
-                "seed": seed.view(np.int64),
-                "most": pa.array((most >> 32).astype(np.int32), mask=most == 0),
-                "whole": pa.array((whole >> 32).astype(np.int32), mask=whole == 0),
-            }
-
-    schema = f"{KEY_SCHEMA}, at int, seed long, most int, whole int"
-    seeds, document = keep(map_batches(texts, seed_task, schema)), F.xxhash64(*KEY)
-    spread = seeds.groupBy("seed").agg((F.min(document) < F.max(document)).alias("shared"))
-    return seeds.join(keep(spread.where("shared").select("seed")), "seed", "left_semi")
-
-
-def _anchors(seeds: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each occurrence with the first place in another document that begins with the same words."""
-    levels = [
-        F.struct(F.lit(length).alias("length"), context.alias("context"))
-        for length, context in zip(rule.lengths, (F.lit(0), seeds.most, seeds.whole), strict=True)
-    ]
-    runs = (
-        seeds.select(*KEY, "at", "seed", F.inline(F.array(*levels)))
-        .where("context IS NOT NULL")
-        .select(*KEY, "at", "length", F.xxhash64("seed", "length", "context").alias("run"))
-    )
-    first, copies = F.min(F.struct(*KEY, "at")).alias("first"), F.count("*").alias("copies")
-    sources = runs.groupBy("run").agg(first, copies).where("copies > 1").select("run", "first.*")
-    return (
-        attach(runs, sources.toDF("run", *_SOURCE, "source_at"), ["run"])
-        .where("doc != source_doc OR variant != source_variant")
-        .groupBy(*KEY, *_SOURCE, "at", "source_at")
-        .agg(F.max("length").alias("length"))
-    )
-
-
-def _runs(words: Words, length: int, rule: PassageRule) -> tuple[np.ndarray, ...]:
-    """The place, text and hash of all runs of ``length`` words in texts that can hold a passage."""
-    sizes, count = np.diff(words.firsts), len(words.hashes)
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    fits = np.arange(count) + length <= words.firsts[owners + 1]
-    places = np.flatnonzero(fits & (sizes >= rule.min_words)[owners])
-    sums = np.zeros(count + 1, np.uint64)
-    np.cumsum(words.hashes * _powers(GOLDEN, count), out=sums[1:])
-    unwind = _powers(np.uint64(pow(int(GOLDEN), -1, 1 << 64)), count)
-    hashes = (sums[places + length] - sums[places]) * unwind[places]
-    return places, owners[places], hashes.view(np.int64)
-
+    in_text = segment.in_one_text(rule.seed_words + rule.spacing - 1)
+    offsets = least[in_text].astype(np.uint32).astype(np.int64)
+    offsets = offsets[np.diff(offsets, prepend=-1) != 0]
+    yield Seeds(offsets, mix(hashes[offsets]), np.ones(len(offsets), bool))
 
-def _open_ahead(batch: pa.RecordBatch, words: Words) -> np.ndarray:
-    """For each word, how many from it on lie in none of its text's known passages."""
-    count, sizes = len(words.hashes), pc.list_value_length(batch["words"]).fill_null(0).to_numpy()
-    starts = np.repeat(words.firsts[:-1], sizes) + batch["start_word"].flatten().to_numpy()
-    ends = starts + batch["words"].flatten().to_numpy()
-    changes = np.bincount(starts, minlength=count + 1) - np.bincount(ends, minlength=count + 1)
-    places, text_ends = np.arange(count), np.repeat(words.firsts[1:], np.diff(words.firsts))
-    stops = np.where(offsets_of(changes)[1:-1] > 0, places, text_ends)
-    return np.minimum.accumulate(stops[::-1])[::-1] - places
 
+def intact_runs(segment: Segment, rule: PassageRule) -> Iterator[Seeds]:
+    """Every run of ``rule.intact_words``; those with an open word ask."""
+    length = rule.intact_words
+    offsets = np.flatnonzero(segment.in_one_text(length))
+    has_open_word = any_within(~segment.covered, length)
+    yield Seeds(offsets, segment.run_hashes(length)[offsets], has_open_word[offsets])
 
-def _in_shares(rows_of: Callable[[int], DataFrame], keep: Keep) -> DataFrame:
-    return reduce(DataFrame.union, (keep(rows_of(share)) for share in range(_SHARES)))
 
+def joint_seeds(segment: Segment, rule: PassageRule) -> Iterator[Seeds]:
+    """Each two frequent runs that fit in a passage, however far apart, and the windows around one.
 
-def _forks(marked: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
-    """By document, the seeds at which a run of equal words can begin in open text.
-
-    A seed that always follows the same open word only continues the seed before it.
+    Covered runs were never told whether they are frequent, so their windows serve as partners too.
     """
-
-    def seed_task(batches: Batches, share: int | None = None) -> Iterator[Columns]:
-        for batch, some in text_slices(batches, _SLICE_BYTES):
-            words = _words(some)
-            places, owners, seeds = _runs(words, rule.intact_words, rule)
-            if share is not None:
-                chosen = np.flatnonzero(seeds % _SHARES == share)
-                places, owners, seeds = places[chosen], owners[chosen], seeds[chosen]
-            ahead, at = _open_ahead(batch, words), places - words.firsts[owners]
-            is_open = ahead[places] >= rule.intact_words
-            yield {name: batch[name].take(owners) for name in KEY} | {
-                "at": at,
-                "seed": seeds,
-                "before": words.hashes[places - 1].astype(np.int32) * (at > 0),
-                "open": is_open,
-                "resumes": is_open & ((at == 0) | (ahead[places - 1] == 0)),
-            }
-
-    schema = f"{KEY_SCHEMA}, at int, seed long, before int, open boolean, resumes boolean"
-    seeds = map_batches(marked, seed_task, schema)
-    begins = F.bool_or("resumes") | F.bool_or("open") & (F.min("before") < F.max("before"))
-
-    def forks_of(share: int) -> DataFrame:
-        some = map_batches(marked, partial(seed_task, share=share), schema)
-        counted = some.groupBy("seed").agg(F.count("*").alias("holders"), begins.alias("begins"))
-        return counted.where("begins AND holders > 1").drop("begins")
-
-    forks = _in_shares(forks_of, keep)
-    held = attach(narrow_to(seeds, forks, ["seed"]), forks, ["seed"])
-    fork = F.struct("at", "seed", "resumes", "holders")
-    return keep(held.groupBy(*KEY).agg(F.collect_set(fork).alias("forks")))
-
-
-def _open_anchors(marked: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
-    """Each open seed with every earlier holder whose surroundings may align with its own."""
-    steps = np.arange(-rule.margin, rule.margin)
-
-    def surround_task(batches: Batches) -> Iterator[Columns]:
-        for batch, some in text_slices(batches, _SLICE_BYTES):
-            words, owners = _words(some), pc.list_parent_indices(batch["forks"]).to_numpy()
-            at, seed, resumes, holders = batch["forks"].flatten().flatten()
-            places = words.firsts[owners] + at.to_numpy()
-            near = places[:, None] + steps
-            around = np.maximum(words.hashes.astype("<u4"), 1).take(near, mode="clip")
-            around *= (near >= words.firsts[owners, None]) & (near < words.firsts[owners + 1, None])
-            yield {name: batch[name].take(owners) for name in KEY} | {
-                "at": at,
-                "seed": seed,
-                "resumes": resumes,
-                "holders": holders,
-                "ahead": _open_ahead(batch, words)[places],
-                "around": binary_rows(around, np.arange(len(places) + 1) * len(steps)),
-            }
-
-    def pair_task(batches: Batches) -> Iterator[Columns]:
-        for rows in _whole_groups(batches):
-            first, own = _first_equal(rows, "group"), _first_equal(rows, "group", *KEY)
-            last = np.where(rows["ahead"].to_numpy() >= rule.intact_words, own, first)
-            around = np.frombuffer(b"".join(rows["around"].to_pylist()), "<u4")
-            around, resumes = around.reshape(len(rows), -1), np.asarray(rows["resumes"])
-            for later, earlier in likely_pairs(around, first, last, resumes, rule):
-                yield (
-                    {name: rows[name].take(later) for name in (*KEY, "at", "ahead")}
-                    | {f"source_{name}": rows[name].take(earlier) for name in (*KEY, "at")}
-                    | {"length": np.full(len(later), rule.intact_words)}
-                )
-
-    place = f"{KEY_SCHEMA}, at int, ahead int"
-    held_schema = f"{place}, seed long, resumes boolean, holders long, around binary"
-    schema = f"{place}, source_doc long, source_variant long, source_at int, length int"
-    forks = _forks(marked, rule, keep)
-    # The holders of a crowded seed are dealt into blocks, and every two blocks meet in a group.
-    blocks = F.ceil(F.col("holders") / _BLOCK_HOLDERS)
-    home, other = F.pmod(F.xxhash64(*KEY, "at"), blocks), F.col("other")
-
-    def anchors_of(share: int) -> DataFrame:
-        chosen = F.filter("forks", lambda fork: F.pmod(fork["seed"], F.lit(_SHARES)) == share)
-        some = forks.withColumn("forks", chosen).where(F.size("forks") > 0)
-        groups = (
-            map_batches(attach(marked, some, KEY), surround_task, held_schema)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .where((other != home) | (blocks == 1))
-            .withColumn("group", F.xxhash64("seed", F.least(home, other), F.greatest(home, other)))
-            .select("group", *KEY, "at", "ahead", "resumes", "around")
-            .repartition("group")
-            .sortWithinPartitions("group", *KEY)
-        )
-        return map_batches(groups, pair_task, schema).distinct()
-
-    return _in_shares(anchors_of, keep)
-
-
-def _window_anchors(marked: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
-    """Each window of ``min_words`` with open words but no open seed, and its first exact copy."""
-
-    def windows(only_open: bool) -> DataFrame:
-        def window_task(batches: Batches) -> Iterator[Columns]:
-            for batch, some in text_slices(batches, _SLICE_BYTES):
-                words = _words(some)
-                places, owners, hashes = _runs(words, rule.min_words, rule)
-                if only_open:
-                    ahead, ends = _open_ahead(batch, words), places + rule.min_words
-                    opened, seeded = offsets_of(ahead > 0), offsets_of(ahead >= rule.intact_words)
-                    chosen = opened[ends] > opened[places]
-                    chosen &= seeded[ends - rule.intact_words + 1] == seeded[places]
-                    places, owners, hashes = places[chosen], owners[chosen], hashes[chosen]
-                yield {name: batch[name].take(owners) for name in KEY} | {
-                    "at": places - words.firsts[owners],
-                    "run": hashes,
-                }
-
-        rows = marked.where("words IS NOT NULL") if only_open else marked
-        return map_batches(rows, window_task, f"{KEY_SCHEMA}, at int, run long")
-
-    wanted = keep(windows(only_open=True))
-    copies = narrow_to(windows(only_open=False), wanted, ["run"]).groupBy("run")
-    sources = copies.agg(F.min(F.struct(*KEY, "at")).alias("first")).select("run", "first.*")
-    return (
-        attach(wanted, sources.toDF("run", *_SOURCE, "source_at"), ["run"])
-        .where("doc != source_doc OR variant != source_variant")
-        .withColumns({"length": F.lit(rule.min_words), "ahead": F.lit(0)})
-        .drop("run")
-        .distinct()
+    length, reach = rule.intact_words, rule.min_words - rule.intact_words
+    marked, hashes = np.flatnonzero(segment.frequent), segment.run_hashes(length)
+    leading = mix(hashes[marked])
+    for distance in range(length, reach + 1):
+        paired = np.flatnonzero(segment.frequent[marked + distance])
+        joint = leading[paired] + hashes[marked[paired] + distance]
+        yield Seeds(marked[paired], joint, np.ones(len(paired), bool))
+
+    in_text = segment.in_one_text(rule.min_words)
+    asks = any_within(segment.frequent, reach + 1)[: len(in_text)]
+    offsets = np.flatnonzero(in_text & (asks | any_within(segment.covered, rule.min_words)))
+    yield Seeds(offsets, segment.run_hashes(rule.min_words)[offsets], asks[offsets])
+
+
+def _find(texts: DataFrame, rule: PassageRule, keep_result: Keep) -> DataFrame:
+    """The passages of all three searches, each with the number of its ``search``."""
+    # A passage with fewer rare seeds than this has two frequent ones that do not overlap.
+    enough = max(rule.least_seeds - rule.intact_words, 1)
+    quick = _Search(minimizers, rule.seed_words, rare_holders=1, least_anchors=6)
+    dense = _Search(intact_runs, rule.intact_words, rule.rare_holders, enough, defers=True)
+    joint = _Search(joint_seeds, rule.intact_words, rule.rare_holders, least_anchors=1)
+    spark, found, padding = texts.sparkSession, [], max(rule.max_gap, rule.margin + _TILE_WORDS) + 1
+
+    with ExitStack() as current:
+
+        def instead(rows: DataFrame) -> DataFrame:
+            """Store the segments anew, and then remove their earlier copy."""
+            with current.pop_all():
+                return current.enter_context(working_tables(spark))(rows)
+
+        laid_out = lay_out(texts, rule.min_words, padding)
+        segments = instead(laid_out.withColumn("pairs", F.lit(0)))
+        for search in (quick, dense, joint):
+            with working_tables(spark) as keep:
+                chains = _chains(segments, search, rule, keep)
+                aligned = _aligned(segments, chains.where(F.isnotnull("anchors")), rule, keep)
+                found.append(keep_result(aligned).withColumn("search", F.lit(len(found))))
+                if search is not joint:
+                    marks = _marks(union_all(found), chains)
+                    segments = instead(segments[laid_out.columns].join(marks, "segment", "left"))
+    return union_all(found)
+
+
+def _marks(passages: DataFrame, chains: DataFrame) -> DataFrame:
+    """By ``segment``: passages' ``starts`` and ``ends``, ``frequent`` seeds, their ``pairs``."""
+    spans = passages.groupBy("segment").agg(
+        F.collect_list("start").alias("starts"),
+        F.collect_list(F.col("start") + F.col("words")).alias("ends"),
     )
+    return spans.join(chains.select("segment", "frequent", "pairs").dropna(), "segment", "full")
 
 
-def _whole_groups(batches: Batches) -> Batches:
-    """Batches that are sorted by ``group``, cut anew so that none divides a group."""
-    waiting = []
-    for batch in batches:
-        if cut := int(_first_equal(batch, "group")[-1]):
-            yield _joined([*waiting, batch[:cut]])
-            waiting = []
-        waiting.append(batch[cut:])
-    if waiting:
-        yield _joined(waiting)
-
-
-def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    (whole,) = pa.Table.from_batches(batches).combine_chunks().to_batches()
-    return whole
-
-
-def _first_equal(rows: pa.RecordBatch, *names: str) -> np.ndarray:
-    """For each of the sorted rows, the number of the first that equals it in these columns."""
-    numbers = np.arange(len(rows))
-    numbers[1:] *= np.any([np.diff(rows[name].to_numpy()) != 0 for name in names], axis=0)
-    return np.maximum.accumulate(numbers)
-
+def _chains(
+    segments: DataFrame, search: _Search, rule: PassageRule, keep_result: Keep
+) -> DataFrame:
+    """A row per chain with its own ``words``, and one per segment's ``frequent`` seeds."""
+    seeder = partial(search.seeder, rule=rule)
 
-def _chains(anchors: DataFrame, rule: PassageRule, thorough: bool = False) -> DataFrame:
-    """One row per chain, with its ``anchors`` as 32-bit triples and the ``tiles`` that it spans.
+    def chain_task(batches: Batches) -> Iterator[Columns]:
+        for segment, row in segments_in(batches):
+            rare, frequent = anchors_in(numbers_in(row["replies"], np.uint64), seeder(segment))
+            anchors = rare if search.defers else Anchors(*np.hstack([rare, frequent]))
+            rows = list(_chain_rows(segment, anchors, search, rule))
+            if search.defers:
+                marked = frequent.at.astype(np.int32)
+                nearby = marked.searchsorted(marked + rule.min_words) - np.arange(len(marked))
+                rows.append({"frequent": marked.tobytes(), "pairs": nearby.sum()})
+            columns = {name: [row.get(name) for row in rows] for name in _CHAIN}
+            yield columns | {"segment": [segment.number] * len(rows)}
+
+    count = segments.agg(F.sum(F.col("places") + F.zeroifnull("pairs"))).first()[0] or 0
+    with working_tables(segments.sparkSession) as keep:
+        replies = keep(join_seeds(segments, seeder, count, search.rare_holders))
+        replies = replies.groupBy("segment").agg(F.listagg("replies").alias("replies"))
+        return keep_result(map_batches(segments.join(replies, "segment"), chain_task, _ddl(_CHAIN)))
+
+
+def _chain_rows(
+    segment: Segment, anchors: Anchors, search: _Search, rule: PassageRule
+) -> Iterator[dict]:
+    parts, length = segment.part_at(anchors.at), search.seed_words
+    is_earlier = anchors.source < segment.parts["origin"][parts]
+    at, source, parts = anchors.at[is_earlier], anchors.source[is_earlier], parts[is_earlier]
+    # A seed at the edge of a known passage may be all that a longer one has in open text.
+    at_edge = segment.covered[at] | segment.covered[at + length - 1]
+    weights = np.where(at_edge, 1, 1 / search.least_anchors)
+    listed = {name: values.tolist() for name, values in segment.parts.items()}
+    for part, runs in clustered_runs(parts, at, source, weights, length, rule):
+        for chain in chain_anchors(runs, rule):
+            first = chain[0].at - rule.margin
+            end = max(m.at + m.length for m in chain) + rule.margin
+            source_first = (chain[0].source_at - rule.margin) // _TILE_WORDS * _TILE_WORDS
+            source_end = max(m.source_at + m.length for m in chain) + rule.margin
+            yield {
+                **{name: listed[name][part] for name in KEY},
+                "first": first,
+                "first_word": first - listed["first"][part] + listed["skipped"][part],
+                "source_first": source_first,
+                "source_end": source_end + -source_end % _TILE_WORDS,
+                "words": segment.words[first:end].tobytes(),
+                "anchors": (np.array(chain) - (first, source_first, 0)).astype(np.int32).tobytes(),
+            }
 
-    A ``thorough`` anchor marks only where equal words begin; they may go on for ``ahead`` words.
-    """
-    pair = (*KEY, *_SOURCE)
 
-    def chain_task(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            rows, chains, tiles = [], [], []
-            for row, listed in enumerate(batch["anchors"]):
-                fields = (field.to_numpy().tolist() for field in listed.values.flatten())
-                ahead = batch["ahead"][row].as_py()
-                for chain in chain_anchors(sorted(map(Match, *fields)), rule, thorough):
-                    first = max(chain[0].source_at - rule.margin, 0) // _TILE_WORDS
-                    last = (chain[-1].source_at + ahead + rule.margin) // _TILE_WORDS
-                    rows.append(row)
-                    chains.append(np.array(chain, "<i4").tobytes())
-                    tiles.append(list(range(first, last + 1)))
-            owners = batch.select(pair).take(pa.array(rows, pa.int32()))
-            yield {name: owners[name] for name in pair} | {"anchors": chains, "tiles": tiles}
-
-    listed = F.collect_list(F.struct(*Match._fields)).alias("anchors")
-    is_promising = (F.size("anchors") > 1) | (F.col("anchors")[0]["length"] > rule.seed_words)
-    farthest = (F.max("ahead") if thorough else F.lit(0)).alias("ahead")
-    pairs = anchors.groupBy(*pair).agg(listed, farthest).where(is_promising | F.lit(thorough))
-    schema = f"{KEY_SCHEMA}, source_doc long, source_variant long, anchors binary, tiles array<int>"
-    return map_batches(pairs, chain_task, schema)
-
-
-def _source_tiles(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The word hashes of each wanted ``tile`` of a source document."""
+def _excerpts(segments: DataFrame, chains: DataFrame) -> DataFrame:
+    """Each distinct stretch that chains want, with its words and the document that they lie in."""
+    names = (*_EXCERPT, "source_doc", "source_first_word", "source_words")
 
     def cut_task(batches: Batches) -> Iterator[Columns]:
-        for batch, some in text_slices(batches, _SLICE_BYTES):
-            words, tiles = _words(some), batch["tiles"].flatten().to_numpy()
-            owners = pc.list_parent_indices(batch["tiles"]).to_numpy()
-            starts = words.firsts[owners] + tiles.astype(np.int64) * _TILE_WORDS
-            ends = np.minimum(starts + _TILE_WORDS, words.firsts[owners + 1])
-            hashes = words.hashes.astype("<u4")
-            yield {name: batch[name].take(owners) for name in _SOURCE} | {
-                "tile": tiles,
-                "words": [hashes[a:b].tobytes() for a, b in zip(starts, ends, strict=True)],
-            }
+        for segment, row in segments_in(batches):
+            firsts, ends = (field.to_numpy() for field in row["wanted"].values.flatten())
+            base = segment.number << SEGMENT_BITS
+            part = {name: of[segment.part_at(firsts - base)] for name, of in segment.parts.items()}
+            stretches = zip(firsts - base, ends - base, strict=True)
+            words = [segment.words[first:end].tobytes() for first, end in stretches]
+            first_words = firsts - base - part["first"] + part["skipped"]
+            yield dict(zip(names, (firsts, ends, part["doc"], first_words, words), strict=True))
+
+    holder = F.shiftright("source_first", SEGMENT_BITS).alias("segment")
+    stretches = chains.select(*_EXCERPT).distinct().groupBy(holder)
+    wanted = stretches.agg(F.collect_list(F.struct(*_EXCERPT)).alias("wanted"))
+    schema = _ddl(dict.fromkeys(names, "long") | {"source_words": "binary"})
+    return map_batches(segments.join(wanted, "segment"), cut_task, schema)
+
+
+def _aligned(segments: DataFrame, chains: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """The passages along ``chains``, by their offset in the segment and their word numbers."""
+
+    def passages_along(chain: dict) -> Iterator[tuple]:
+        words, source = (np.frombuffer(chain[n], np.uint32) for n in ("words", "source_words"))
+        anchors = np.frombuffer(chain["anchors"], np.int32).reshape(-1, 3).tolist()
+        seeds = list(map(Match._make, anchors))
+        # No word hashes to 1 either, so the zeros around the two texts do not match each other.
+        for found in align_chain(words, np.maximum(source, 1), seeds, rule):
+            yield (
+                *(chain[name] for name in ("segment", *KEY, "source_doc")),
+                *(chain["first"] + found.start, chain["first_word"] + found.start),
+                *(found.end - found.start, chain["source_first_word"] + found.source_start),
+                found.identity,
+            )
 
-    by_source = wanted.groupBy(*_SOURCE).agg(F.collect_set("tile").alias("tiles"))
-    sources = attach(texts.toDF(*_SOURCE, "text"), by_source, _SOURCE)
-    schema = "source_doc long, source_variant long, tile int, words binary"
-    return map_batches(sources, cut_task, schema).distinct()
+    def align_task(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            if rows := [row for chain in batch.to_pylist() for row in passages_along(chain)]:
+                yield dict(zip(_FOUND, zip(*rows, strict=True), strict=True))
 
+    paired = attach(chains.drop("frequent"), keep(_excerpts(segments, chains)), _EXCERPT)
+    return map_batches(paired.drop(*_EXCERPT), align_task, _ddl(_FOUND))
 
-def _aligned(
-    texts: DataFrame, chains: DataFrame, rule: PassageRule, keep: Keep, thorough: bool = False
-) -> DataFrame:
-    """The ``passages`` of each ``KEY`` that has any."""
 
-    def align_task(batches: Batches) -> Iterator[Columns]:
-        for batch, some in text_slices(batches, _SLICE_BYTES):
-            words, (_, origins), found = _words(some), utf8(some), []
-            for row, work in enumerate(batch["work"]):
-                own = slice(*words.firsts[row : row + 2])
-                starts, ends = words.starts[own] - origins[row], words.ends[own] - origins[row]
-                hashes = words.hashes[own].astype("<u4")
-                passages = _passages_of(hashes, work.as_py(), rule, thorough)
-                found.append(
-                    [
-                        (start, end - start, starts[start], ends[end - 1], source, origin, identity)
-                        for (start, end, origin, _, identity), source in passages
-                    ]
-                )
-            yield {name: batch[name] for name in KEY} | {"passages": found}
-
-    pair = [*KEY, *_SOURCE]
-    wanted = chains.select(*pair, F.explode("tiles").alias("tile")).distinct()
-    tiles = wanted.join(keep(_source_tiles(texts, wanted)), [*_SOURCE, "tile"])
-    parts = tiles.unionByName(chains, allowMissingColumns=True).repartition(*KEY)
-    tile = F.when(F.isnotnull("tile"), F.struct("tile", "words"))
-    chain = F.when(F.isnull("tile"), F.struct("anchors", "tiles"))
-    work = (
-        parts.groupBy(*pair)
-        .agg(F.collect_list(tile).alias("tiles"), F.collect_list(chain).alias("chains"))
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct(*_SOURCE, "tiles", "chains")).alias("work"))
-    )
-    schema = f"{KEY_SCHEMA}, passages array<{_PASSAGE}>"
-    aligned = map_batches(attach(texts, work, KEY), align_task, schema)
-    return aligned.where(F.size("passages") > 0).distinct()
-
-
-def _passages_of(
-    words: np.ndarray, work: list[dict], rule: PassageRule, thorough: bool
-) -> list[tuple[Passage, int]]:
-    """Align one document's chains, longest first; return passages of which none holds another."""
-    tiles, chains = {}, []
-    for pair in work:
-        source = tuple(pair[name] for name in _SOURCE)
-        tiles |= {(source, tile["tile"]): tile["words"] for tile in pair["tiles"]}
-        chains += [(-len(c["anchors"]), source, c["anchors"], c["tiles"]) for c in pair["chains"]]
-
-    covered, found = np.zeros(len(words), bool), []
-    for _, source, packed, numbers in sorted(chains):
-        origin = numbers[0] * _TILE_WORDS
-        anchors = np.frombuffer(packed, "<i4").reshape(-1, 3) - [0, origin, 0]
-        reach = (anchors[:, 0] + anchors[:, 2]).max() + rule.spacing
-        if not thorough and covered[max(anchors[0, 0] - rule.spacing, 0) : reach].all():
-            continue
-        excerpt = np.frombuffer(b"".join(tiles[source, number] for number in numbers), "<u4")
-        for passage in align_chain(words, excerpt, list(map(Match._make, anchors.tolist())), rule):
-            covered[passage.start : passage.end] = True
-            found.append((passage._replace(source_start=passage.source_start + origin), source[0]))
-
-    outermost = []
-    for passage, source in sorted(found, key=lambda entry: (entry[0].start, -entry[0].end)):
-        if not outermost or passage.end > outermost[-1][0].end:
-            outermost.append((passage, source))
-    return outermost
-
-
-def _outermost(quick: DataFrame, thorough: DataFrame) -> DataFrame:
-    """The ``passages`` of both searches by ``KEY``, in order, less those that another holds."""
-    both = quick.withColumn("search", F.lit(0)).unionByName(thorough.withColumn("search", F.lit(1)))
-    start = F.col("passage.start_word")
-    end = start + F.col("passage.words")
-    ordered = Window.partitionBy(*KEY).orderBy(start, end.desc(), "search")
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The ``passages`` of each ``KEY`` in order, less those that another holds."""
+    end = F.col("start_word") + F.col("words")
+    ties = ("search", "source_doc_id", "source_start_word", F.desc("identity"))
+    ordered = Window.partitionBy(*KEY).orderBy("start_word", end.desc(), *ties)
     reached = F.max(end).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    passage = F.struct(*[name for name in _PASSAGE if name in _FOUND])
     return (
-        both.select(*KEY, "search", F.explode("passages").alias("passage"))
-        .withColumn("reached", F.coalesce(reached, F.lit(0)))
+        passages.withColumn("reached", F.coalesce(reached, F.lit(0)))
         .where(end > F.col("reached"))
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list("passage")).alias("passages"))
+        .agg(F.sort_array(F.collect_list(passage)).alias("passages"))
     )
 
 
+def _with_bytes(texts: DataFrame, findings: DataFrame) -> DataFrame:
+    """``findings`` with the range of bytes that each passage takes up in its text."""
+
+    def locate_task(batches: Batches) -> Iterator[Columns]:
+        for batch, some in text_slices(batches, _SLICE_BYTES):
+            words, (_, origins) = lower_words(some), utf8(some)
+            passages = batch["passages"].flatten()
+            owners = pc.list_parent_indices(batch["passages"]).to_numpy()
+            fields = dict(zip(passages.type.names, passages.flatten(), strict=True))
+            first = words.firsts[owners] + fields["start_word"].to_numpy()
+            last = first + fields["words"].to_numpy() - 1
+            fields["start_byte"] = (words.starts[first] - origins[owners]).astype(np.int32)
+            fields["end_byte"] = (words.ends[last] - origins[owners]).astype(np.int32)
+            located = pa.StructArray.from_arrays(list(map(fields.get, _PASSAGE)), list(_PASSAGE))
+            borders = np.searchsorted(owners, np.arange(len(batch) + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(borders, located)
+            yield {name: batch[name] for name in KEY} | {"passages": lists}
+
+    schema = f"{KEY_SCHEMA}, passages array<struct<{_ddl(_PASSAGE)}>>"
+    return map_batches(attach(texts, findings, KEY), locate_task, schema).distinct()
+
+
 def _without(data: Column, passages: Column) -> Column:
     def between(number: Column) -> Column:
         start = F.coalesce(F.get(passages, number - 1)["end_byte"], F.lit(0))
@@ -487,3 +325,7 @@ def _without(data: Column, passages: Column) -> Column:
         return F.substring(data, start + 1, F.greatest(end - start, F.lit(0))).cast("string")
 
     return F.array_join(F.transform(F.sequence(F.lit(0), F.size(passages)), between), "")
+
+
+def _ddl(columns: dict[str, str]) -> str:
+    return ", ".join(map(" ".join, columns.items()))

@@ -2,17 +2,19 @@
 
 import random
 from collections import defaultdict
+from functools import partial
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from hitloom.llm import seed_join
 from hitloom.llm.chaining import Match, PassageRule, chain_anchors, chain_scores
-from hitloom.llm.passages import minimizers, remove_repeated_passages
+from hitloom.llm.documents import keyed
+from hitloom.llm.passages import intact_runs, minimizers, remove_repeated_passages
 from hitloom.llm.queries import passage_dedup
-from hitloom.llm.texts import hash_words
+from hitloom.llm.segments import lay_out, segments_in
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
 from tests.support import records, values
 
@@ -58,14 +60,17 @@ def test_the_tree_gives_the_scores_of_the_quadratic_recurrence(seed):
 def test_swapped_and_distant_matches_form_chains_of_their_own():
     early, late = [Match(0, 500, 5), Match(9, 509, 5)], [Match(20, 0, 5), Match(30, 11, 5)]
     far, lone = [Match(900, 900, 40)], [Match(2000, 2000, 5)]
-    assert sorted(chain_anchors(early + late + far + lone, RULE)) == [early, late, far]
+    assert sorted(chain_anchors(early + late + far + lone, RULE)) == [early, late, far, lone]
 
 
-def test_seeds_are_dense_and_depend_only_on_nearby_words():
+def test_seeds_are_dense_and_depend_only_on_nearby_words(spark):
     shared = prose("shared", 300)
-    hashed = hash_words(pa.array(["too short", shared, "", f"{prose(1, 33)}\n{shared}"]))
-    places, (seeds, _, _) = minimizers(hashed, RULE)
-    in_first = places < hashed.firsts[2]
+    rows = enumerate(["too short", shared, "", f"{prose(1, 33)}\n{shared}"])
+    laid_out = lay_out(keyed(documents(spark, rows, 1)), RULE.min_words, padding=101)
+    ((segment, _),) = segments_in(laid_out.toArrow().to_batches())
+    ((places, seeds, _),) = minimizers(segment, RULE)
+    in_first = segment.part_at(places) == 0
+    assert segment.parts["doc"].tolist() == [1, 3]
     assert np.diff(places[in_first]).max() <= RULE.spacing and in_first.sum() < 75
     assert set(seeds[in_first]) <= set(seeds[~in_first])
 
@@ -128,20 +133,81 @@ def test_short_passages_are_found_however_densely_they_are_edited(spark):
     assert {row["doc_id"]: covered(row) for row in found if row["passages"]} == wanted
 
 
-@pytest.mark.parametrize("block", [4, 1000])
-def test_earlier_holders_of_its_phrases_hide_no_passage(spark, monkeypatch, block):
-    monkeypatch.setattr("hitloom.llm.passages._BLOCK_HOLDERS", block)
+@pytest.mark.parametrize("rare_holders", [1, 4, 1000])
+def test_earlier_holders_of_its_phrases_hide_no_passage(spark, rare_holders):
     source, exact, longer = words("source", 60), words("exact", 50), words("longer", 122)
     edited = [word if n % 15 != 7 else "new" for n, word in enumerate(source)]
     parts = [source[n : n + 20] for n in range(41)] + [exact[:49], exact[1:], longer[1:-1]]
     parts += [source, exact, longer, exact, longer, edited]
     rows = [(n, embedded(n, part)) for n, part in enumerate(parts)]
-    found = records(remove_repeated_passages(documents(spark, rows)))
+    rule = PassageRule(rare_holders=rare_holders)
+    found = records(remove_repeated_passages(documents(spark, rows), rule))
     wanted = exact_repeats(rows) | {len(rows) - 1: set(range(40, 100))}
     assert sum(len(covered(row)) for row in found) == sum(map(len, wanted.values()))
     assert {row["doc_id"]: covered(row) for row in found if row["passages"]} == wanted
 
 
+def randomly_edited(passage: list[str], kinds: str, draw: random.Random) -> list[str]:
+    """A fifth of the words between the ends are substituted, inserted before or deleted."""
+    places = set(draw.sample(range(1, len(passage) - 1), len(passage) // 5))
+    edited = ({"s": ["new"], "i": ["new", w], "d": []}[draw.choice(kinds)] for w in passage)
+    return [w for n, edit in enumerate(edited) for w in (edit if n in places else [passage[n]])]
+
+
+def aligns_whole(copy: list[str], source: list[str]) -> bool:
+    """Whether the full table of alignments has one with four equal words for each edit."""
+    row = [-4 * column for column in range(len(source) + 1)]
+    for word in copy:
+        above, row = row, [row[0] - 4]
+        for n, other in enumerate(source):
+            row.append(max(above[n] + (1 if word == other else -4), above[n + 1] - 4, row[n] - 4))
+    return len(copy) >= RULE.min_words and row[-1] >= 0
+
+
+@pytest.mark.parametrize("phrase_holders", [0, 20])
+def test_passages_at_the_limit_of_the_rule_are_found_as_by_a_full_aligner(spark, phrase_holders):
+    draw, parts, wanted = random.Random(1), [], defaultdict(list)
+    for size, kinds, number in product((50, 60, 100), ("s", "i", "sid"), range(40)):
+        # Each fourth word is one of a few, so that a greedy alignment would go astray.
+        passage = [w if draw.random() < 0.75 else w[:2] for w in words((size, kinds, number), size)]
+        parts += [passage[n : n + 24] for n in range(0, size, 12)] * phrase_holders
+        parts += [passage, randomly_edited(passage, kinds, draw)]
+        if aligns_whole(parts[-1], passage):
+            wanted[size, kinds].append(len(parts) - 1)
+    rows = [(n, embedded(n, part)) for n, part in enumerate(parts)]
+    cleaned = remove_repeated_passages(documents(spark, rows)).where("size(passages) > 0")
+    found = set(values(cleaned, "doc_id"))
+    assert all("new" in parts[doc_id] for doc_id in found)
+    assert len(wanted) == 9 and min(map(len, wanted.values())) > 15
+    assert all(len(found.intersection(ids)) >= 0.97 * len(ids) for ids in wanted.values())
+
+
+def test_twice_the_holders_of_a_phrase_cost_no_more_than_twice_the_anchors(spark):
+    def anchors(holders: int) -> int:
+        rows = [(n, embedded(n, words("phrase", 12))) for n in range(holders)]
+        segments = lay_out(keyed(documents(spark, rows)), RULE.min_words, padding=101)
+        seeder = partial(intact_runs, rule=RULE)
+        replies = seed_join.join_seeds(segments, seeder, 10**7, RULE.rare_holders)
+        return sum(len(row["replies"]) for row in records(replies)) // 16
+
+    assert anchors(RULE.rare_holders) == 9 * sum(range(RULE.rare_holders))
+    assert 0 < anchors(4000) <= 4000 and anchors(8000) <= 8000
+
+
+def test_a_bucket_that_is_answered_on_the_way_gets_the_same_replies(monkeypatch):
+    draw = np.random.default_rng(0)
+    asks = draw.integers(2, size=(50, 40))
+    seeds = draw.zipf(1.3, asks.shape) % 999 << 32 | np.arange(40) << 1 | asks
+    bucket = [(0, segment, np.sort(entries).tobytes()) for segment, entries in enumerate(seeds)]
+
+    def replies() -> list:
+        return sorted(np.vstack([np.c_[some] for some in seed_join._answer(bucket, 4)]).tolist())
+
+    at_once = replies()
+    monkeypatch.setattr(seed_join, "_MAX_HELD", 100)
+    assert replies() == at_once and len(at_once) > 500
+
+
 def test_odd_rows_have_defined_results(spark):
     long, short = prose("long", 100_000), prose("short", 60)
     cases = [
