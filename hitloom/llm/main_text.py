@@ -1,41 +1,65 @@
 """The main text of web pages as their maximum-scoring subsequence (Pasternack and Roth, 2009).
 
 Every word scores above zero and every tag below, and one scan finds the stretch of a page with the
-highest sum. How much a token scores depends on how often tokens of its kind and zone lie inside the
-main text of labelled pages: a word gains ``-log P(outside)`` and a tag costs ``-log P(inside)``.
+highest sum. A logistic model, fitted to labelled pages, gives each token its chance of lying inside
+the main text: a word gains ``-log P(outside)`` and a tag costs ``-log P(inside)``. The names of the
+elements around a word are only features of that model, so none of them decides alone.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
+from math import exp, log, log1p
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.llm.documents import valid_text
-from hitloom.llm.markup import Kind, Token, Zone, blocks_of, read_tokens
-from hitloom.llm.runtime import Batches, Columns, add_up_cells, map_batches
+from hitloom.llm.markup import Clues, Kind, Token, blocks_of, read_tokens
+from hitloom.llm.runtime import Batches, Columns, map_batches
 from hitloom.llm.texts import text_slices
 
+Weights = dict[str, float]
+"""What each feature adds to the log-odds of a token's lying inside the main text."""
+
 _SLICE_BYTES = 4 << 20
-# The chance of lying inside the main text before any page is seen, by zone (rows) and kind.
-_PRIOR = np.array(
-    [
-        [0.98, 0.98, 0.95, 0.10, 0.98, 0.30, 0.98, 0.80],
-        [0.95, 0.08, 0.05, 0.02, 0.30, 0.05, 0.30, 0.05],
-        [0.02, 0.02, 0.02, 0.02, 0.05, 0.05, 0.05, 0.05],
-        [0.02, 0.02, 0.02, 0.02, 0.95, 0.95, 0.95, 0.95],
-    ]
-)
+
+# The log-odds before any page is seen: of each kind of token in order, by its place on the page.
+_PRIOR_KINDS = {
+    "under title": (5.0, 3.5, 2.5, -2.5, 5.0, 1.0, 4.5, 2.0),
+    "away from title": (-1.0, -2.0, -3.0, -4.0, -0.5, -3.0, -1.0, -3.5),
+    "without title": (0.5, 0.5, -0.5, -3.0, 2.0, -1.0, 1.5, -1.5),
+}
+# What elements, and words in classes, ids and roles, add to that for the words inside them.
+_PRIOR_NAMES = {
+    1.5: "<titled-article> article content entry main post story",
+    -3.0: """side search notice alert legal dialog discussion responses reply replies header rail
+        foot popular teaser disclaimer widget login share sharing social""",
+    -12.0: """<header> <footer> <nav> <aside> <menu> <form> <dialog> <nested-article> nav navbar
+        navigation menu menubar topbar toolbar breadcrumb breadcrumbs pager pagination masthead
+        banner footer contentinfo copyright sidebar aside complementary related recommended trending
+        ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo cookie
+        cookies consent gdpr popup modal overlay newsletter subscribe signup comment comments
+        respond""",
+}
+PRIOR: Weights = {
+    **{f"{k.name} {at}": odds[k] for at, odds in _PRIOR_KINDS.items() for k in Kind},
+    **{name: odds for odds, names in _PRIOR_NAMES.items() for name in names.split()},
+}
+"""Weights for what no labelled page shows. Each holds out against about 200 contrary tokens."""
+
 _PRIOR_TOKENS = 200
-_MIN_CHANCE = 0.02
+_FIT_STEPS = 400
+_INSET_RATIO = 100
 
 
 def label_by_markup(pages: DataFrame, sample_size: int = 2000) -> DataFrame:
-    """Labelled pages (``html``, ``content``) from the pages that mark their one ``<article>``.
+    """Labelled pages (``html``, ``content``) from the pages whose author marked the main text.
 
-    At most ``sample_size`` distinct pages are drawn, by a hash of their ``html``. A page whose
-    prose lies mostly elsewhere is passed over, since its article is only a teaser.
+    At most ``sample_size`` distinct pages are drawn, by a hash of their ``html``. One labels itself
+    if a single ``<article>`` holds most of its paragraphs and no part of that has a class or id,
+    which could be an advert as well as a chapter. No score takes part in this.
     """
     htmls = pages.select(valid_text("html").alias("text")).withColumn("draw", F.xxhash64("text"))
     draws = htmls.select("draw").distinct().orderBy("draw").limit(sample_size)
@@ -48,61 +72,87 @@ def label_by_markup(pages: DataFrame, sample_size: int = 2000) -> DataFrame:
     return map_batches(drawn, label_task, "html string, content string").dropna()
 
 
-def fit_token_scores(labelled: DataFrame) -> np.ndarray:
-    """The score of a word or tag by zone and kind, from pages with their main text as ``content``.
+def fit_token_scores(labelled: DataFrame, max_contexts: int = 50_000) -> Weights:
+    """The weights that best explain pages with their main text as ``content``, one block per line.
 
-    ``content`` has one block per line; rows where it is null are ignored. Where the pages show few
-    tokens of a kind, a built-in prior decides, so an empty table gives usable scores.
+    Tasks count the tokens inside and outside by their features, and the model is fitted to the
+    ``max_contexts`` most frequent combinations, starting from ``PRIOR``. Rows with a null are
+    ignored, and an empty table gives the prior itself.
     """
 
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        counts = np.zeros((2, *_PRIOR.shape), np.int64)
-        for html, content in zip(batch["html"], batch["content"], strict=True):
-            tokens = read_tokens(html.as_py())
-            region = _labelled_blocks(tokens, content.as_py())
-            for token in tokens:
-                counts[int(token.block in region), token.zone, token.kind] += token.size
-        return counts.ravel()
+    def count_task(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            counts = Counter()
+            for html, content in zip(batch["html"], batch["content"], strict=True):
+                for token, is_inside in _labelled_tokens(html.as_py(), content.as_py()):
+                    counts[token.features, is_inside] += token.size
+            cells = [(list(named), inside, count) for (named, inside), count in counts.items()]
+            if cells:
+                features, inside, tokens = zip(*cells, strict=True)
+                yield {"features": features, "inside": inside, "tokens": tokens}
 
     rows = labelled.select(*(valid_text(name).alias(name) for name in ("html", "content"))).dropna()
-    outside, inside = add_up_cells(rows, count, 2 * _PRIOR.size).reshape(2, *_PRIOR.shape)
-    chance = (inside + _PRIOR_TOKENS * _PRIOR) / (inside + outside + _PRIOR_TOKENS)
-    chance = np.clip(chance, _MIN_CHANCE, 1 - _MIN_CHANCE)
-    return np.where(np.arange(len(Kind)) < Kind.INLINE_TAG, -np.log1p(-chance), np.log(chance))
+    schema = "features array<struct<name: string, value: double>>, inside boolean, tokens long"
+    totals = map_batches(rows, count_task, schema).groupBy("features", "inside").sum("tokens")
+    frequent = totals.orderBy(F.desc("sum(tokens)"), "features", "inside").limit(max_contexts)
+    return PRIOR | _fitted(frequent.collect())
 
 
 def extract_main_text(
-    pages: DataFrame, scores: np.ndarray, carry: Sequence[str] = ("page_id", "url")
+    pages: DataFrame, weights: Weights, carry: Sequence[str] = ("page_id", "url")
 ) -> DataFrame:
     """For every row, the columns in ``carry`` and the main ``text`` of its whole ``html``.
 
     The text is the blocks of the best stretch, with references decoded, single spaces and one block
-    per line. Furniture inside that stretch, such as an advert or a form, is left out.
+    per line. A block in it is left out, like an advert or a form, if all its names together make it
+    a hundred times less likely than the stretch's best words.
 
     A page that is null, empty or only furniture gives an empty text, and broken markup is read as
     far as it goes. Of two equally good stretches the first wins. Repeated rows and null ids are
     treated like any other, and other columns are ignored.
     """
-    table = scores.tolist()
-
-    def main_text(html: str) -> str:
-        tokens = read_tokens(html)
-        region = best_stretch(table[token.zone][token.kind] * token.size for token in tokens)
-        if region.start == region.stop:
-            return ""
-        first, last = tokens[region.start].block, tokens[region.stop - 1].block
-        whole_blocks = [token for token in tokens if first <= token.block <= last]
-        return "\n".join(text for _, text in blocks_of(whole_blocks))
 
     def extract_task(batches: Batches) -> Iterator[Columns]:
+        scorer = Scorer(weights)
         for batch, htmls in text_slices(batches, _SLICE_BYTES):
-            texts = [main_text(html) for html in htmls.to_pylist()]
+            texts = [scorer.main_text(html) for html in htmls.to_pylist()]
             yield {name: batch[name] for name in carry} | {"text": texts}
 
     rows = pages.select(*carry, valid_text("html").alias("text"))
     return map_batches(rows, extract_task, rows.schema.toDDL())
 
 
+class Scorer:
+    """Applies one set of weights to pages, remembering the odds of recent combinations."""
+
+    def __init__(self, weights: Weights) -> None:
+        @lru_cache(maxsize=1 << 14)
+        def odds(features: Clues) -> float:
+            return sum(weights.get(name, 0) * value for name, value in features)
+
+        self._odds = odds
+
+    def score(self, token: Token) -> float:
+        """Above zero for words, and below for a tag."""
+        odds = self._odds(token.features)
+        doubt = log1p(exp(-abs(odds)))
+        return (max(odds, 0) + doubt) * token.size if token.text else min(odds, 0) - doubt
+
+    def main_text(self, html: str) -> str:
+        """The blocks of the page's best stretch."""
+        tokens = read_tokens(html)
+        scores = list(map(self.score, tokens))
+        region = best_stretch(scores)
+        if region.start == region.stop:
+            return ""
+        first, last = tokens[region.start].block, tokens[region.stop - 1].block
+        best = tokens[max(range(region.start, region.stop), key=scores.__getitem__)]
+        least = max(self._odds(best.element.clues), 0) - log(_INSET_RATIO)
+        inside = (token for token in tokens if token.text and first <= token.block <= last)
+        kept = [token for token in inside if self._odds(token.element.clues) > least]
+        return "\n".join(text for _, text in blocks_of(kept))
+
+
 def best_stretch(scores: Iterable[float]) -> slice:
     """The first of the contiguous ranges with the largest sum; empty if no score is positive."""
     best, best_sum, start, running = slice(0, 0), 0.0, 0, 0.0
@@ -115,16 +165,40 @@ def best_stretch(scores: Iterable[float]) -> slice:
     return best
 
 
+def _fitted(contexts: list[tuple]) -> Weights:
+    """Logistic regression with a Gaussian prior, by Newton steps on a bound of the curvature."""
+    if not contexts:
+        return {}
+    features, inside, tokens = zip(*contexts, strict=True)
+    cells = [(row, *feature) for row, listed in enumerate(features) for feature in listed]
+    rows, names, values = map(np.array, zip(*cells, strict=True))
+    names, columns = np.unique(names, return_inverse=True)
+    prior = np.array([PRIOR.get(name, 0.0) for name in names])
+    weights, spread = prior.copy(), np.bincount(rows, values) * tokens
+    for _ in range(_FIT_STEPS):
+        chance = np.exp(-np.logaddexp(0, -np.bincount(rows, weights[columns] * values)))
+        slope = np.bincount(columns, ((inside - chance) * tokens)[rows] * values)
+        bend = np.bincount(columns, (chance * (1 - chance) * spread)[rows] * values)
+        step = (slope - _PRIOR_TOKENS * (weights - prior)) / (bend + _PRIOR_TOKENS)
+        weights += np.clip(step, -0.25, 0.25)
+    return dict(zip(names.tolist(), weights.tolist(), strict=True))
+
+
 def _marked_article(html: str) -> str | None:
-    inside = [t for t in read_tokens(html) if t.element.article and not t.element.furniture]
+    texts = [token for token in read_tokens(html) if token.text]
+    inside = [token for token in texts if token.element.article and not token.element.is_aside]
     articles = {token.element.article for token in inside}
-    if len(articles) != 1 or articles.pop().zone is not Zone.HOST:
+    if len(articles) != 1 or len({token.element.clues for token in inside if token.size}) != 1:
+        return None
+    paragraphs = [t for t in texts if t.kind is Kind.PROSE_WORDS and not t.element.is_aside]
+    if sum(t.size if t.element.article else -t.size for t in paragraphs) <= 0:
         return None
     return "\n".join(text for _, text in blocks_of(inside))
 
 
-def _labelled_blocks(tokens: list[Token], content: str) -> range:
-    """The blocks from the first to the last that ``content`` has as a line."""
-    lines = {" ".join(line.split()) for line in content.split("\n")}
-    found = [number for number, text in blocks_of(tokens) if text in lines]
-    return range(found[0], found[-1] + 1) if found else range(0)
+def _labelled_tokens(html: str, content: str) -> Iterator[tuple[Token, bool]]:
+    """Words are inside if their block is a line of ``content``, and tags if among those."""
+    tokens, lines = read_tokens(html), {" ".join(line.split()) for line in content.split("\n")}
+    found = {number for number, text in blocks_of(tokens) if text in lines}
+    region = range(min(found, default=0) + 1, max(found, default=0) + 1)
+    return ((token, token.block in (found if token.text else region)) for token in tokens)

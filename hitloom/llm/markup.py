@@ -10,14 +10,8 @@ from html import unescape
 from itertools import groupby
 from operator import attrgetter
 
-
-class Zone(IntEnum):
-    """Where a token lies. The *host* is the element in which the page's prose is densest."""
-
-    HOST = 0
-    BESIDE = 1
-    FURNITURE = 2
-    INSET = 3
+Clues = tuple[tuple[str, float], ...]
+"""Named features with their values."""
 
 
 class Kind(IntEnum):
@@ -43,23 +37,16 @@ _LAYOUT = set(
     "html body main article section div center table thead tbody tfoot tr td th header hgroup "
     "footer nav aside menu form fieldset dialog".split()
 )
-_FURNITURE = set(
-    "header footer nav aside menu form dialog button select noscript template iframe object svg "
-    "canvas audio video".split()
-)
+_ASIDES = set("header footer nav aside menu form dialog".split())
+# The content of these is a control, a fallback or a drawing, and never text on the page.
+_TEXTLESS = set("button select noscript template iframe object svg canvas audio video".split())
 # The open elements that a start tag ends without an end tag.
 _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
-# Words in classes, ids and roles that usually name page furniture, or the article.
-_FURNITURE_NAMES = set(
-    "nav navbar navigation menu menubar topbar toolbar breadcrumb breadcrumbs pager pagination "
-    "masthead banner footer foot contentinfo copyright legal sidebar side aside complementary rail "
-    "widget related recommended trending popular teaser ad ads advert adverts advertisement "
-    "advertising adsbygoogle sponsor sponsored promo cookie cookies consent gdpr notice alert "
-    "disclaimer popup modal dialog overlay newsletter subscribe signup login search share sharing "
-    "social comment comments reply replies respond responses discussion".split()
-)
-_ARTICLE_NAMES = set("article content entry main post story".split())
+# A title's reach widens until it takes in this many further words, which a byline does not have.
+_TITLED_WORDS = 40
+# A word's features are at most this many names of the elements nearest to it.
+_MAX_CLUES = 32
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -83,15 +70,14 @@ class Element:
     name: str
     parent: "Element | None" = None
     block: "Element | None" = None
-    container: "Element | None" = None
     article: "Element | None" = None
-    furniture: bool = False
-    named_article: bool = False
     attributes: str = ""
+    is_hidden: bool = False
+    is_aside: bool = False
     holds_title: bool = False
-    holds_main: bool = False
     words: int = 0
-    zone: Zone = Zone.BESIDE
+    place: str = "without title"
+    clues: Clues = ()
 
 
 @dataclass(slots=True)
@@ -105,31 +91,30 @@ class Token:
     size: int = 1
 
     @property
-    def zone(self) -> Zone:
-        """The zone of the token; the host's own tags lie beside it."""
-        element = self.element
-        return element.zone if self.text or element.furniture else element.parent.zone
+    def features(self) -> Clues:
+        """Its kind and place, and the names around words. A tag lies outside its element."""
+        if self.text:
+            return (f"{self.kind.name} {self.element.place}", 1.0), *self.element.clues
+        return ((f"{self.kind.name} {self.element.parent.place}", 1.0),)
 
 
 def read_tokens(html: str) -> list[Token]:
-    """The tokens of a page in order, without comments, scripts and styles. No input is an error."""
+    """The visible tokens of a page in order, without scripts and styles. No input is an error."""
     tokens, elements = _parse(html)
     _mark_link_blocks(tokens)
-    _settle_furniture(elements)
-    host = _find_host(tokens)
-    for element in elements:
-        inherits = element.parent and element.parent.zone in (Zone.HOST, Zone.INSET)
-        if inherits or element is host or host and _are_twins(element, host):
-            element.zone = Zone.INSET if element.furniture else Zone.HOST
-        elif element.furniture:
-            element.zone = Zone.FURNITURE
+    for token in tokens:
+        token.element.words += token.size if token.kind < Kind.LINK_WORDS else 0
+    for element in reversed(elements[1:]):
+        element.parent.words += element.words
+    _mark_places(elements)
+    for element in elements[1:]:
+        _gather_clues(element, elements[0].words)
     return tokens
 
 
 def blocks_of(tokens: Sequence[Token]) -> Iterator[tuple[int, str]]:
-    """The number and single-spaced text of each block that has words outside furniture."""
-    texts = (token for token in tokens if token.text and not token.element.furniture)
-    for number, parts in groupby(texts, attrgetter("block")):
+    """The number and single-spaced text of each block that has words."""
+    for number, parts in groupby((token for token in tokens if token.text), attrgetter("block")):
         if words := "".join(part.text for part in parts).split():
             yield number, " ".join(words)
 
@@ -139,7 +124,7 @@ class _OpenElements:
 
     def __init__(self) -> None:
         self.top = Element("")
-        self.top.block = self.top.container = self.top
+        self.top.block = self.top
         self.all, self.counts = [self.top], Counter()
 
     def begin(self, name: str, attributes: str) -> Element:
@@ -147,15 +132,13 @@ class _OpenElements:
             self.end("a" if name == "a" else "p")
         while name in _ENDS and self.top.block.name in _ENDS[name].split():
             self.end(self.top.block.name)
-        top, role = self.top, _role(name, attributes)
-        element = Element(name, top, top.block, top.container, top.article, *role, attributes)
-        if name in _LAYOUT:
-            element.block = element.container = element
-        elif name in _PARAGRAPHS:
+        top = self.top
+        element = Element(name, top, top.block, top.article, attributes)
+        element.is_hidden = top.is_hidden or name in _TEXTLESS or _is_hidden(attributes)
+        if name in _LAYOUT or name in _PARAGRAPHS:
             element.block = element
         if name == "article":
-            # By the HTML standard, an article inside another is a comment or a related item.
-            element.article, element.furniture = element, element.furniture or bool(top.article)
+            element.article = element
         self.all.append(element)
         if name not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
             self.top = element
@@ -174,7 +157,7 @@ class _OpenElements:
 def _parse(html: str) -> tuple[list[Token], list[Element]]:
     tokens, elements, block = [], _OpenElements(), 0
     for _, closing, name, attributes, text in _TOKEN.findall(html.removeprefix("\ufeff")):
-        if text:
+        if text and not elements.top.is_hidden:
             text, element = _decode(text), elements.top
             size, holder = len(text.split()), element.block.name
             kind = Kind.PROSE_WORDS if holder in _PARAGRAPHS else Kind.LOOSE_WORDS
@@ -182,13 +165,13 @@ def _parse(html: str) -> tuple[list[Token], list[Element]]:
                 kind = Kind.TITLE_WORDS
             elif elements.counts["a"]:
                 kind = Kind.LINK_WORDS
-            element.words += size
             tokens.append(Token(kind, element, block, text, size))
         elif name := name.lower():
             kind = Kind.LINK_TAG if name == "a" else Kind.INLINE_TAG
             if name in _PARAGRAPHS or name in _LAYOUT:
                 kind, block = Kind.LAYOUT_TAG if name in _LAYOUT else Kind.PARAGRAPH_TAG, block + 1
-            if element := elements.end(name) if closing else elements.begin(name, attributes):
+            element = elements.end(name) if closing else elements.begin(name, attributes)
+            if element and not element.is_hidden:
                 tokens.append(Token(kind, element, block))
     return tokens, elements.all
 
@@ -201,24 +184,28 @@ def _decode(text: str) -> str:
         return unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", text))
 
 
+def _given(attributes: str) -> dict[str, str]:
+    return {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+
+
 @lru_cache(maxsize=4096)
-def _role(name: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element calls itself furniture, and whether it calls itself the article."""
-    given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading is usually made from its text, and says nothing about its role.
-    keys = ("class", "role", "itemprop", *(() if re.fullmatch(r"h\d", name) else ("id",)))
-    labels = _MODIFIER.sub("", " ".join(given.get(key, "") for key in keys))
-    names = {part.lower() for part in _NAME_PART.findall(labels)}
-    article = name in _ARTICLE_NAMES or not names.isdisjoint(_ARTICLE_NAMES)
-    furniture = (
-        name in _FURNITURE
-        or not names.isdisjoint(_FURNITURE_NAMES)
-        or ("header" in names and not article)
-        or "hidden" in given
-        or given.get("aria-hidden") == "true"
-        or bool(_UNSEEN_STYLE.search(given.get("style", "")))
-    )
-    return furniture and name not in ("html", "body"), article
+def _is_hidden(attributes: str) -> bool:
+    given = _given(attributes)
+    is_marked = "hidden" in given or given.get("aria-hidden") == "true"
+    return is_marked or bool(_UNSEEN_STYLE.search(given.get("style", "")))
+
+
+@lru_cache(maxsize=4096)
+def _names_in(attributes: str) -> Clues:
+    """The words of each naming attribute, which share its weight.
+
+    An id counts half, since it is as often made from a heading as from a role.
+    """
+    given, names = _given(attributes), []
+    for key, weight in {"class": 1, "role": 1, "itemprop": 1, "id": 0.5}.items():
+        parts = _NAME_PART.findall(_MODIFIER.sub("", given.get(key, "")))
+        names += [(part.lower(), weight / len(parts)) for part in parts]
+    return tuple(names)
 
 
 def _mark_link_blocks(tokens: list[Token]) -> None:
@@ -233,49 +220,55 @@ def _mark_link_blocks(tokens: list[Token]) -> None:
                 token.kind = as_prose.get(token.kind, token.kind)
 
 
-def _settle_furniture(elements: list[Element]) -> None:
-    """Let furniture include its descendants, unless it turns out to wrap or head the article."""
+def _mark_places(elements: list[Element]) -> None:
+    """Tell each element whether it lies under a title, of which a page can have several."""
+    sorts = ("h1", "h2", "article")
+    titles = ([e for e in elements if e.name == name and e.words] for name in sorts)
+    reaches = set(map(_reach_of, next(filter(None, titles), ())))
+    # A site's name heads the whole page, so a reach that holds another is none.
     for element in reversed(elements[1:]):
-        element.holds_title |= element.name == "h1"
-        element.holds_main |= element.name == "main"
-        element.holds_main |= element.name == "article" and element.holds_title
-        element.parent.words += element.words
-        element.parent.holds_title |= element.holds_title
-        element.parent.holds_main |= element.holds_main
-    page_words = elements[0].words
-    for element in elements[1:]:
-        if element.furniture:
-            wraps = element.holds_main or element.holds_title and element.words > 0.8 * page_words
-            heads = element.name == "header" and (element.article or element.parent.named_article)
-            element.furniture = element.name in ("aside", "nav") or not (wraps or heads)
-        element.furniture |= element.parent.furniture
-
-
-def _are_twins(one: Element, other: Element) -> bool:
-    """Whether two elements look like parts of one text: siblings with the same attributes."""
-    alike = (one.name, one.attributes) == (other.name, other.attributes)
-    return alike and one.parent is other.parent and bool(one.attributes) and one.name != "article"
-
-
-def _find_host(tokens: list[Token]) -> Element | None:
-    """The container with the most prose close below it; a title or a telling name counts extra."""
-    prose, headings = Counter(), {"h1": [], "h2": []}
-    for token in tokens:
-        if token.kind < Kind.LINK_WORDS and token.size and not token.element.furniture:
-            container = token.element.container
-            prose[container] += token.size
-            if container.parent:
-                share = 2 if token.kind is Kind.LOOSE_WORDS else 3
-                prose[container.parent.container] += token.size / share
-            if token.element.block.name in headings:
-                headings[token.element.block.name].append(token.element.block)
-    titles = headings["h1"] or headings["h2"]
-    with_title = {title.container for title in titles if title.container.words > title.words}
-
-    def claim(container: Element) -> tuple[bool, float]:
-        named = container.named_article or container.article is not None
-        weight = (3 if container in with_title else 1) * (3 if named else 1)
-        return bool(container.article and container.article.holds_title), weight * prose[container]
-
-    best = max(prose, key=claim, default=None)
-    return best and (best.article or best)
+        element.parent.holds_title |= element.holds_title or element in reaches
+    reaches = {reach for reach in reaches if not reach.holds_title}
+    forms = {_form(reach) for reach in reaches if reach.attributes and reach.name != "article"}
+    for element in elements if reaches else ():
+        element.holds_title |= element in reaches
+        inherits = element.parent and element.parent.place == "under title"
+        is_under = inherits or element in reaches or _form(element) in forms
+        element.place = "under title" if is_under else "away from title"
+
+
+def _reach_of(title: Element) -> Element:
+    """The element that a title heads."""
+    reach = title.article or title
+    while not reach.article and reach.parent and reach.words < title.words + _TITLED_WORDS:
+        reach = reach.parent
+    return reach
+
+
+def _form(element: Element) -> tuple:
+    """What siblings share that look like parts of one text."""
+    return element.parent, element.name, element.attributes
+
+
+def _gather_clues(element: Element, page_words: int) -> None:
+    """Give an element the names of the blocks around it, and its own."""
+    parent, name = element.parent, element.name
+    element.clues, element.is_aside = parent.clues, parent.is_aside
+    # What wraps the title and most of the page is named after the page, not after a part of it.
+    wraps = element.holds_title and 2 * element.words > page_words
+    if element.block is not element or name in ("html", "body") or name[1:].isdigit():
+        return
+    own = () if wraps else _names_in(element.attributes)
+    if name == "article":
+        # By the HTML standard, an article inside another is a comment or a related item.
+        sort = "titled" if element.holds_title else "nested" if parent.article else "untitled"
+        own = (*own, (f"<{sort}-article>", 1.0))
+        element.is_aside |= sort == "nested"
+    elif name in _ASIDES and not wraps and not (name == "header" and _heads_text(element)):
+        own, element.is_aside = (*own, (f"<{name}>", 1.0)), True
+    element.clues = (*parent.clues, *own)[-_MAX_CLUES:]
+
+
+def _heads_text(header: Element) -> bool:
+    owner = header.parent
+    return bool(owner.article) or owner.place == "under title" and owner.name not in ("", "body")

@@ -9,8 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hitloom.llm.main_text import best_stretch, extract_main_text, fit_token_scores, label_by_markup
-from hitloom.llm.markup import Kind, Zone, blocks_of, read_tokens
+from hitloom.llm.main_text import (
+    PRIOR,
+    Scorer,
+    best_stretch,
+    extract_main_text,
+    fit_token_scores,
+    label_by_markup,
+)
+from hitloom.llm.markup import blocks_of, read_tokens
 from hitloom.llm.queries import page_texts
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import frame, values
@@ -49,6 +56,13 @@ LAYOUTS = {
     "teaser": f"<div>{BODY}</div><div><div><article><p>{NOTE}</p></article></div></div>",
     "page in a form": f"<FORM><DIV>{LINKS}</DIV><DIV>{BODY}</DIV></FORM>",
     "flat": f"{LINKS}{BODY}{LINKS}",
+    "chapters named like furniture": f"""<article><h1>{TITLE}</h1><section id="discussion">
+        <p>{FIRST}</p></section><section id="side-effects"><p>{SECOND}</p></section>
+        <div id="binary-search">{LAST}</div></article>""",
+    "comment in code": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p>
+        <pre><code><span class="token comment">{SECOND}</span></code></pre><p>{LAST}</article>""",
+    "body that may be shared": f"""<div><h1>{TITLE}</h1><div class="article-body share-enabled">
+        <p>{FIRST}<p>{SECOND}<p>{LAST}</div></div><div class="share">{NOTE}</div>""",
 }
 
 
@@ -79,7 +93,26 @@ def test_the_first_of_equal_stretches_wins():
 
 
 def test_words_score_above_zero_and_tags_below(scores):
-    assert (scores[:, : Kind.INLINE_TAG] > 0).all() and (scores[:, Kind.INLINE_TAG :] < 0).all()
+    for token in read_tokens("".join(LAYOUTS.values())):
+        assert not token.size or Scorer(scores).score(token) * (1 if token.text else -1) > 0
+
+
+def test_the_scan_decides_between_words_with_the_same_features(scores):
+    sequel, scorer = prose("sequel", 300), Scorer(scores)
+    page = f"<div>{BODY}</div><div><p>{sequel}</p></div><div><p>{NOTE}</p></div>"
+    features = {token.text: token.features for token in read_tokens(page)}
+    assert features[sequel] == features[NOTE]
+    assert scorer.main_text(page) == f"{ARTICLE}\n{sequel}"
+    assert scorer.main_text(page.replace("</div><div>", f"</div>{LINKS * 3}<div>")) == ARTICLE
+
+
+def test_labelled_pages_teach_unknown_names_and_overrule_known_ones(spark):
+    page = f"""<div><h1>{TITLE}</h1><p>{FIRST}</p><div class="reklame"><p>{NOTE}</p></div>
+        <div class="promo"><p>{SECOND}</p></div><p>{LAST}</p></div>"""
+    rows = [{"html": page, "content": ARTICLE}] * 1000
+    learned = fit_token_scores(frame(spark, "html string, content string", rows))
+    assert Scorer(learned).main_text(page) == ARTICLE
+    assert Scorer(PRIOR).main_text(page) == ARTICLE.replace(SECOND, NOTE)
 
 
 def test_every_layout_gives_its_article(spark, scores):
@@ -100,7 +133,7 @@ def test_labelled_pages_move_the_border(spark):
         rows = [{"html": page, "content": content}] * 200 + [{"html": None}, {"html": page}]
         scores = fit_token_scores(frame(spark, "html string, content string", rows))
         assert texts(pages(spark, [page]), scores) == [content]
-        found.append(scores[Zone.BESIDE, Kind.PROSE_WORDS])
+        found.append(scores["PROSE_WORDS away from title"])
     assert found[0] < found[1]
 
 
@@ -134,7 +167,7 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, scores):
 @given(st.lists(st.sampled_from(SOUP)))
 def test_no_soup_of_tags_is_an_error(parts):
     tokens = read_tokens("".join(parts))
-    assert all(token.zone in Zone for token in tokens)
+    assert all(token.features[0][0] in PRIOR for token in tokens)
     assert all(text for _, text in blocks_of(tokens))
 
 
