@@ -6,8 +6,8 @@ verified on the words around it. A Bloom filter of bounded size first drops the
 match, so almost none of the corpus is shuffled.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -17,13 +17,24 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.llm.documents import KEY, KEY_SCHEMA, keyed, merge_spans, valid_text, with_findings
-from hitloom.llm.runtime import Batches, Columns, map_batches, stored, working_tables
+from hitloom.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    doc_id_of,
+    keyed,
+    merge_spans,
+    valid_text,
+    with_findings,
+)
+from hitloom.llm.runtime import Batches, Columns, Keep, map_batches, stored, working_tables
 from hitloom.llm.texts import Words, binary_rows, hash_words, mix, text_slices
 
 _SLICE_BYTES = 1 << 18
 _WORD_BYTES = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 _WIDE_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
+# The scripts that put no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*"
+_CONTEXT = ("seed", "item_around", "item_words")
 _FILTER_BITS_PER_SEED = 256
 _MAX_FILTER_BITS = 1 << 28
 
@@ -46,12 +57,14 @@ def _survives(masks: Iterable[str], length: int, changed: tuple[int, ...]) -> bo
 class SpacedSeeds:
     """An overlap is ``window`` words in a row that differ in at most ``substitutions`` places.
 
-    The masks must be lossless: wherever the substitutions fall, some mask fits around them.
+    The masks must be lossless: wherever the substitutions fall, some mask fits around them. An item
+    of fewer than ``telling_words`` occurs in prose by chance, so it counts only as a whole text.
     """
 
     masks: tuple[str, ...] = ("1111111", "1110100111", "11001110101")
     window: int = 13
     substitutions: int = 2
+    telling_words: int = 4
 
     def __post_init__(self) -> None:
         for changed in combinations(range(self.window), self.substitutions):
@@ -67,15 +80,14 @@ class SpacedSeeds:
         """The window's substitutions, scaled down to an item of fewer ``words``."""
         return words * self.substitutions // self.window
 
-    def masks_for(self, lengths: Iterable[int]) -> tuple[str, ...]:
-        """The masks, and as many more as make them lossless for items of these short lengths."""
-        masks = list(self.masks)
-        for length in sorted(lengths):
-            for changed in combinations(range(length), self.allowance(length)):
-                if not _survives(masks, length, changed):
-                    marks = ("0" if place in changed else "1" for place in range(length))
-                    masks.append("".join(marks))
-        return tuple(masks)
+    def masks_for(self, lengths: Iterable[int]) -> list[str]:
+        """The further masks that items of these short lengths need; each spans its items whole."""
+        return [
+            "".join("0" if place in changed else "1" for place in range(length))
+            for length in sorted(lengths)
+            for changed in combinations(range(length), self.allowance(length))
+            if not _survives(self.masks, length, changed)
+        ]
 
     def verify(self, own: np.ndarray, item: np.ndarray, item_words: np.ndarray) -> np.ndarray:
         """For pairs of aligned surroundings, which equal words lie in an overlap.
@@ -100,12 +112,14 @@ def flag_contamination(
 ) -> DataFrame:
     """For every row: ``doc_id``, whether it is ``contaminated``, and its ``overlaps``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in any case.
-    Each overlap has its ``start`` (in words, from 0), its ``words`` and its ``item_id``; where
-    several items have the same passage, that is the smallest. No overlap is missed.
+    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in any case;
+    in scripts without spaces, each character is one. Each overlap has its ``start`` (in words, from
+    0), its ``words`` and its ``item_id``. Where ``n_items`` items have the same passage, that is
+    the smallest; :func:`leaked_items` names them all. No overlap is missed, and an item shorter
+    than the window is matched whole.
 
-    Null texts are empty, and items shorter than the shortest mask are ignored, since chance would
-    explain them. Repeated rows and null ids are treated like any other; other columns are ignored.
+    Null texts are empty, and an item without a word matches nothing. Repeated rows and null ids are
+    treated like any other; other columns are ignored.
     """
     overlaps = F.col("overlaps")
     return with_findings(docs, _find_overlaps(docs, benchmark, seeds)).select(
@@ -122,6 +136,22 @@ def drop_contaminated(
     return with_findings(docs, _find_overlaps(docs, benchmark, seeds), "left_anti").select("row.*")
 
 
+def leaked_items(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
+) -> DataFrame:
+    """Each distinct ``item_id``, whether it ``leaked``, and the least ``doc_id`` that overlaps it.
+
+    Documents meet the classes of items with equal passages, and only those meet their members.
+    """
+    with working_tables(docs.sparkSession) as keep:
+        members, hits = _verified_hits(docs, benchmark, seeds, keep)
+        holders = members.join(hits.groupBy("context").agg(F.min("doc").alias("doc")), "context")
+        everyone = benchmark.select(F.col("item_id").cast("long"), F.lit(None).alias("doc"))
+        first = everyone.union(holders.select("item_id", "doc")).groupBy("item_id").min("doc")
+        leaked, doc_id = F.isnotnull("min(doc)"), doc_id_of("min(doc)")
+        return stored(first.select("item_id", leaked.alias("leaked"), doc_id.alias("doc_id")))
+
+
 class _SeedFilter:
     """A Bloom filter with two probes and at most 32 MB. It passes every seed that it was given."""
 
@@ -146,6 +176,23 @@ class _SeedFilter:
 
 def _find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The ``overlaps`` of each ``KEY`` that has any."""
+    with working_tables(docs.sparkSession) as keep:
+        hits = _verified_hits(docs, benchmark, seeds, keep)[1].drop("context").distinct()
+        spans = merge_spans(hits, [*KEY, "item_id"], F.max("n_items").alias("n_items"))
+        overlap = F.struct("start", F.expr("end - start").alias("words"), "item_id", "n_items")
+        listed = F.sort_array(F.collect_list(overlap)).alias("overlaps")
+        return stored(spans.groupBy(*KEY).agg(listed))
+
+
+def _verified_hits(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """Each item's seeds by their ``context``, and the documents' verified hits on those."""
+
+    def length_task(batches: Batches) -> Iterator[Columns]:
+        for _, texts in text_slices(batches, _SLICE_BYTES):
+            lengths = np.unique(np.diff(_plain_words(texts).firsts))
+            yield {"words": lengths[(lengths > 0) & (lengths < seeds.window)]}
 
     def verify_task(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -154,42 +201,37 @@ def _find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
             real = matched.any(axis=1)
             hits, matched = batch.filter(real), matched[real]
             origin = hits["place"].to_numpy() - seeds.reach
-            yield {name: hits[name] for name in (*KEY, "item_id")} | {
+            yield {name: hits[name] for name in (*KEY, "context", "item_id", "n_items")} | {
                 "start": origin + matched.argmax(axis=1),
                 "end": origin + matched.shape[1] - matched[:, ::-1].argmax(axis=1),
             }
 
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
-
-    def item_seeds(spaced: SpacedSeeds) -> DataFrame:
-        return (
-            _seed_rows(items, spaced, lambda hashes: np.arange(len(hashes)))
-            .withColumnsRenamed({"around": "item_around", "words": "item_words"})
-            .groupBy("seed", "item_around", "item_words")
-            .agg(F.min("item_id").alias("item_id"))
-        )
-
-    with working_tables(docs.sparkSession) as keep:
-        known = keep(item_seeds(seeds))
-        # Each mask costs a hash per word of the corpus, so more are added only for lengths in use.
-        short = known.select("item_words").where(F.col("item_words") < seeds.window).distinct()
-        if lengths := [length for (length,) in short.collect()]:
-            seeds = replace(seeds, masks=seeds.masks_for(lengths))
-            known = keep(item_seeds(seeds))
-        sieve = docs.sparkSession.sparkContext.broadcast(_SeedFilter(known))
-        candidates = _seed_rows(keyed(docs), seeds, lambda hashes: sieve.value.passing(hashes))
-        schema = f"{KEY_SCHEMA}, item_id long, start int, end int"
-        hits = map_batches(candidates.join(known, "seed"), verify_task, schema).distinct()
-        overlap = F.struct("start", (F.col("end") - F.col("start")).alias("words"), "item_id")
-        by_document = merge_spans(hits, [*KEY, "item_id"]).groupBy(*KEY)
-        return stored(by_document.agg(F.sort_array(F.collect_list(overlap)).alias("overlaps")))
+    # Each mask costs a hash per word of the corpus, so more are added only for lengths in use.
+    short = map_batches(items, length_task, "words long").distinct().collect()
+    further = seeds.masks_for(length for (length,) in short)
+    members = keep(
+        _seed_rows(items, seeds, further)
+        .withColumnsRenamed({"around": "item_around", "words": "item_words"})
+        .withColumn("context", F.xxhash64(*_CONTEXT))
+    )
+    classes = members.drop("place").distinct().groupBy("context", *_CONTEXT)
+    known = keep(classes.agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items")))
+    sieve = docs.sparkSession.sparkContext.broadcast(_SeedFilter(known))
+    candidates = _seed_rows(keyed(docs), seeds, further, lambda hashes: sieve.value.passing(hashes))
+    schema = f"{KEY_SCHEMA}, context long, item_id long, n_items long, start int, end int"
+    return members, map_batches(candidates.join(known, "seed"), verify_task, schema)
 
 
 def _seed_rows(
-    rows: DataFrame, seeds: SpacedSeeds, choose: Callable[[np.ndarray], np.ndarray]
+    rows: DataFrame,
+    seeds: SpacedSeeds,
+    further: Sequence[str],
+    sieve: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
-    """The chosen seeds of each ``text``, with their ``place`` and the words ``around`` them.
+    """The seeds of each ``text``, with their ``place`` and the words ``around`` them.
 
+    Items have no ``sieve``, and use one of the ``further`` masks only if it spans them whole.
     ``words`` is the text's length, as far as it is below the window's.
     """
     carried = rows.drop("text")
@@ -198,11 +240,13 @@ def _seed_rows(
     def seed_task(batches: Batches) -> Iterator[Columns]:
         for batch, texts in text_slices(batches, _SLICE_BYTES):
             words = _plain_words(texts)
-            for mask in seeds.masks:
+            for mask in (*seeds.masks, *further):
                 hashes = _spaced_hashes(words.hashes, mask)
-                places = choose(hashes)
+                places = sieve(hashes) if sieve else np.arange(len(hashes))
                 owners = np.searchsorted(words.firsts, places, "right") - 1
                 fits = places + len(mask) <= words.firsts[owners + 1]
+                if mask in further and (sieve is None or len(mask) < seeds.telling_words):
+                    fits &= np.diff(words.firsts)[owners] == len(mask)
                 places, owners = places[fits], owners[fits]
                 first, last = words.firsts[owners], words.firsts[owners + 1]
                 near = places[:, None] + steps
@@ -221,13 +265,13 @@ def _seed_rows(
 
 def _plain_words(texts: pa.Array) -> Words:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " ")
-    return hash_words(plain, _WORD_BYTES)
+    return hash_words(pc.replace_substring_regex(plain, _UNSPACED, r" \0 "), _WORD_BYTES)
 
 
 def _spaced_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     """The seed at every place; each of a mask's ones has an odd multiplier of its own."""
     count = max(len(words) - len(mask) + 1, 0)
-    multipliers = mix(np.arange(len(mask), dtype=np.uint64) + (int(mask, 2) << 8)) | 1
+    multipliers = mix(np.arange(len(mask), dtype=np.uint64) + (int(f"1{mask}", 2) << 8)) | 1
     hashes = np.zeros(count, np.uint64)
     for place in _ones(mask):
         hashes += words[place : place + count] * multipliers[place]

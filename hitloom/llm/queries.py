@@ -8,7 +8,7 @@ embedding).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitloom.llm.decontamination import flag_contamination
+from hitloom.llm.decontamination import flag_contamination, leaked_items
 from hitloom.llm.infilling import fill_in_middle, restored_text
 from hitloom.llm.language import fit_languages, identify_languages
 from hitloom.llm.line_runs import remove_repeated_lines
@@ -97,6 +97,11 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return flag_contamination(docs, benchmark).withColumn("n_overlaps", F.size("overlaps"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each benchmark item occurs in the corpus, and the first document that holds it."""
+    return leaked_items(*(read_table(spark, folder, name) for name in ("documents", "benchmark")))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, with scores learned from pages that mark up their article."""
     pages = read_table(spark, folder, "pages")

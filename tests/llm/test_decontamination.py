@@ -9,7 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
-from hitloom.llm.decontamination import SpacedSeeds, drop_contaminated, flag_contamination
+from hitloom.llm.decontamination import (
+    SpacedSeeds,
+    drop_contaminated,
+    flag_contamination,
+    leaked_items,
+)
 from hitloom.llm.queries import benchmark_overlaps
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
 from tests.support import assert_same_rows, frame, records, values
@@ -54,6 +59,38 @@ def test_short_items_tolerate_any_one_substitution_and_no_two(spark, lengths):
     assert values(found, "doc_id", "contaminated") == list(enumerate(flag for _, flag in cases))
 
 
+def test_brief_items_and_unspaced_scripts_are_matched_whole(spark):
+    problem = "小明有十二个苹果，他给了小红五个，请问小明还剩几个苹果？"
+    items = [problem, "Which planet has the most moons?", "name a prime number", "Yes", "?!"]
+    cases = {
+        f"今天的作业：{problem}请认真完成。": True,
+        problem.replace("五", "六").replace("还", "尚"): True,
+        "小明有十二个梨，都很甜。": False,
+        "Quiz: which planet has the most moons, and why": True,
+        "which planet has the most rings": False,
+        "please name a prime number now": True,
+        "name a prime": False,
+        "yes, we can": False,
+        "YES!": True,
+        "?!": False,
+    }
+    docs, known = documents(spark, enumerate(cases)), benchmark(spark, enumerate(items))
+    found = flag_contamination(docs, known)
+    assert values(found, "doc_id", "contaminated") == list(enumerate(cases.values()))
+    anywhere = flag_contamination(docs, known, SpacedSeeds(telling_words=1))
+    assert values(anywhere.where("doc_id = 7"), "contaminated") == [True]
+
+
+def test_every_item_with_a_leaked_passage_is_named(spark):
+    shared = prose("shared", 40)
+    items = [(n, f"{prose(n, 20)} {shared}") for n in range(3)] + [(3, prose(3, 20)), (None, None)]
+    docs = documents(spark, [(9, shared), (8, prose(1, 20)), (7, prose("clean", 50))])
+    found = leaked_items(docs, benchmark(spark, items * 2))
+    assert values(found, "item_id", "leaked", "doc_id") == [
+        *[(None, False, None), (0, True, 9), (1, True, 8), (2, True, 9), (3, False, None)]
+    ]
+
+
 def test_flags_equal_brute_force_where_near_misses_abound(spark):
     draw = random.Random(0)
     texts = [draw.choices("abc", k=draw.randint(13, 60)) for _ in range(210)]
@@ -74,17 +111,17 @@ def test_flags_equal_brute_force_where_near_misses_abound(spark):
 def test_odd_rows_have_defined_results(spark):
     item, brief = words("item", 30, "cc"), prose("brief", 8)
     items = [(7, " ".join(item)), (9, " ".join(item)), (None, brief), (1, "too short"), (2, None)]
-    clean = [(1, None), (2, ""), (3, "too short"), (4, " ".join(item[:10])), (5, f"x{brief}x")]
+    clean = [(1, None), (2, ""), (3, "far too short"), (4, " ".join(item[:10])), (5, f"x{brief}x")]
     dirty = [(10, f"{prose('long', 80_000)} “{'”—'.join(item).upper()}”"), (None, f"({brief})")]
     dirty += [(3, ",\n".join(item[5:20]))] * 2 + [(5, f"x{brief}")]
     docs = with_clashing_columns(documents(spark, clean + dirty))
     known = with_clashing_columns(benchmark(spark, items * 2))
     rows = records(flag_contamination(docs, known).where("contaminated"))
     assert values(rows, "doc_id", "overlaps") == [
-        (None, [{"start": 0, "words": 8, "item_id": None}]),
-        *[(3, [{"start": 0, "words": 15, "item_id": 7}])] * 2,
-        (5, [{"start": 1, "words": 7, "item_id": None}]),
-        (10, [{"start": 80_000, "words": 30, "item_id": 7}]),
+        (None, [{"start": 0, "words": 8, "item_id": None, "n_items": 1}]),
+        *[(3, [{"start": 0, "words": 15, "item_id": 7, "n_items": 2}])] * 2,
+        (5, [{"start": 1, "words": 7, "item_id": None, "n_items": 1}]),
+        (10, [{"start": 80_000, "words": 30, "item_id": 7, "n_items": 2}]),
     ]
     assert_same_rows(drop_contaminated(docs, known), with_clashing_columns(documents(spark, clean)))
 
