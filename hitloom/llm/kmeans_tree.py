@@ -1,7 +1,7 @@
 """A hierarchical k-means tree with best-bin-first traversal (Muja and Lowe, 2009)."""
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from heapq import heappop, heappush
 from math import ceil
@@ -34,6 +34,17 @@ class KMeansTree:
             pending += [(cluster, depth + 1) for cluster in clusters]
         return cls(np.array(centres), children)
 
+    def grafted(self, subtrees: Mapping[int, "KMeansTree"]) -> "KMeansTree":
+        """This tree with each of those leaves split further by its own subtree."""
+        centres, children = [self.centres], list(self.children)
+        for leaf, subtree in sorted(subtrees.items()):
+            shift = len(children) - 1
+            moved = (range(old.start + shift, old.stop + shift) for old in subtree.children)
+            children[leaf], *below = moved
+            centres.append(subtree.centres[1:])
+            children += below
+        return KMeansTree(np.vstack(centres), children)
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest child."""
         leaves, pending = np.zeros(len(vectors), np.int32), [(0, np.arange(len(vectors)))]

@@ -1,10 +1,12 @@
 """Approximate nearest neighbours by Euclidean distance, with a k-means tree of calibrated recall.
 
-The tree is fitted on a bounded sample and broadcast, and every row is filed under a leaf. The
-leaves are laid end to end and cut into blocks of equal size, so small leaves share a block and a
-crowded leaf spreads over many. Queries travel in bundles to the blocks that hold their leaves.
+The top of the tree is fitted on a bounded sample, and every row is filed under a leaf. Crowded
+leaves are split again on the executors, so leaves stay small as the table grows. They are laid end
+to end and cut into blocks of equal size, so small leaves share a block and the copies of one vector
+spread over many. Queries travel in bundles to the blocks that hold their leaves.
 """
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.llm.kmeans_tree import KMeansTree
-from hitloom.llm.runtime import Batches, Columns, map_batches, stored, working_tables
+from hitloom.llm.runtime import Batches, Columns, Keep, map_batches, stored, working_tables
 from hitloom.llm.texts import mix, offsets_of
 from hitloom.plans.ranking import top_k
+from hitloom.plans.reshape import union_all
 
 _FOUND = "query_id long, vec_id long, score double, leaf int"
 _BUNDLE_QUERIES = 256
@@ -32,21 +35,28 @@ _SLACK = 1e-10
 
 
 class Calibration(NamedTuple):
-    """How many leaves a query visits, and the recall that this had against exact search."""
+    """How many leaves a query visits, its recall, and the share of all rows that they hold."""
 
     leaf_visits: int
     recall: float
+    scanned: float
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The most vectors and bytes that the tree is fitted on, its shape, and a block's size."""
+    """The most vectors and bytes that a tree is fitted on at once, its shape, and a block's size.
+
+    ``leaf_size`` counts sampled vectors. A leaf of more than ``leaf_rows`` is split again, as far
+    as the tree, which is broadcast, stays within ``tree_bytes``.
+    """
 
     sample_size: int = 50_000
     sample_bytes: int = 64 << 20
     branching: int = 16
     leaf_size: int = 48
     block_bytes: int = 1 << 20
+    leaf_rows: int = 1024
+    tree_bytes: int = 128 << 20
 
 
 class _Layout(NamedTuple):
@@ -61,6 +71,11 @@ class _Layout(NamedTuple):
         leaves = self.tree.leaves_by_promise(query)
         return (leaf for leaf in leaves if self.starts[leaf] < self.starts[leaf + 1])
 
+    def share_seen(self, query: np.ndarray, leaves: int) -> float:
+        """The share of all rows that lie in the best ``leaves``."""
+        best = islice(self.filled_leaves(query), leaves)
+        return sum(self.starts[n + 1] - self.starts[n] for n in best) / max(self.starts[-1], 1)
+
     def visits(self, query: np.ndarray, leaves: int, rows: int) -> Iterator[tuple[int, int]]:
         """The (block, leaf) to search: the best ``leaves``, and more until they hold ``rows``."""
         for visited, leaf in enumerate(self.filled_leaves(query), 1):
@@ -77,9 +92,9 @@ class VectorIndex:
     """All usable rows of a table with ``vec_id`` and ``embedding``, ready to be searched.
 
     A row takes no part, as a candidate or a query, if its id is null or its vector is null, zero or
-    has a null or non-finite component. Nor does one whose length is not the table's most common
-    (the shorter on a tie). Rows that share an id are one item, with the vector that sorts first.
-    Other columns are ignored, and an empty table finds nothing.
+    has a null or non-finite component. All others must have one length. Rows that share an id are
+    one item, with the vector that sorts first. Other columns are ignored, and an empty table finds
+    nothing.
     """
 
     blocks: DataFrame
@@ -90,23 +105,20 @@ class VectorIndex:
     def build(cls, embeddings: DataFrame, settings: TreeSettings = TreeSettings()) -> "VectorIndex":
         """Fit the tree on a sample that is drawn by a hash of the id, and index every row."""
         context, vectors = embeddings.sparkSession.sparkContext, _usable(embeddings)
-        dimensions = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
+        dimensions, *other_lengths = _lengths(vectors) or [1]
+        if other_lengths:
+            raise ValueError("An index holds vectors of one length; build one for each.")
         block_rows = max(settings.block_bytes // (8 * dimensions), 1)
         sample_size = min(settings.sample_size, settings.sample_bytes // (8 * dimensions))
         with working_tables(embeddings.sparkSession) as keep:
             items = keep(_items(vectors, dimensions))
             sample = _matrix(_draw(items, sample_size).toArrow()["vector"], dimensions)
-            tree = context.broadcast(KMeansTree.fit(sample, settings.branching, settings.leaf_size))
-
-            def file_task(batches: Batches) -> Iterator[Columns]:
-                for batch in batches:
-                    leaves = tree.value.leaves_of(_matrix(batch["vector"], dimensions))
-                    yield {"leaf": leaves, "id": batch["id"], "vector": batch["vector"]}
-
-            filed = keep(map_batches(items, file_task, "leaf int, id long, vector array<double>"))
-            counts = dict(filed.groupBy("leaf").count().collect())
-            starts = offsets_of([counts.get(node, 0) for node in range(len(tree.value.children))])
-            layout = context.broadcast(_Layout(tree.value, starts.tolist(), block_rows))
+            tree = KMeansTree.fit(sample, settings.branching, settings.leaf_size)
+            filed, counts = _file(items, tree, keep)
+            if subtrees := _subtrees(filed, counts, dimensions, sample_size, settings):
+                tree = tree.grafted(subtrees)
+                filed, counts = _file(items, tree, keep)
+            layout = context.broadcast(_Layout(tree, offsets_of(counts).tolist(), block_rows))
             return cls(stored(_blocks(filed, layout)), layout, dimensions)
 
     def search(self, queries: DataFrame, k: int, leaf_visits: int) -> DataFrame:
@@ -159,7 +171,7 @@ class VectorIndex:
         """
         sample = _draw(_items(_usable(queries), self.dimensions), sample_size).toArrow()
         if not len(sample):
-            return Calibration(1, 1.0)
+            return Calibration(1, 1.0, 0.0)
         ids, vectors = sample["id"].to_numpy(), _matrix(sample["vector"], self.dimensions)
         true_leaves = defaultdict(list)
         for hit in self.search_exactly(ids, vectors, k).collect():
@@ -173,7 +185,8 @@ class VectorIndex:
         while True:
             found = np.array([np.mean(ranks <= visits) for ranks in needed] or [1.0])
             if found.mean() - 2 * found.std() / sqrt(len(found)) >= min(recall, 1):
-                return Calibration(visits, float(found.mean()))
+                shares = [self.layout.value.share_seen(vector, visits) for vector in vectors]
+                return Calibration(visits, float(found.mean()), float(np.mean(shares)))
             visits = ceil(visits * _WIDENING)
 
 
@@ -184,9 +197,17 @@ def nearest_neighbours(
     recall: float = 0.95,
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
-    """Build a :class:`VectorIndex`, calibrate it to ``recall``, and search it for all queries."""
-    index = VectorIndex.build(embeddings, settings)
-    return index.search(queries, k, index.calibrate(queries, k, recall).leaf_visits)
+    """Build a :class:`VectorIndex`, calibrate it to ``recall``, and search it for all queries.
+
+    Vectors of different lengths have no distance, so each length is indexed and searched apart.
+    """
+
+    def search(length: int) -> DataFrame:
+        rows, asking = (some.where(F.size("embedding") == length) for some in (embeddings, queries))
+        index = VectorIndex.build(rows, settings)
+        return index.search(asking, k, index.calibrate(asking, k, recall).leaf_visits)
+
+    return union_all(map(search, _lengths(_usable(queries)) or [1]))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -197,9 +218,55 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"))
 
 
+def _lengths(vectors: DataFrame) -> list[int]:
+    return sorted(length for (length,) in vectors.select(F.size("vector")).distinct().collect())
+
+
 def _items(vectors: DataFrame, dimensions: int) -> DataFrame:
-    alike = vectors.where(F.size("vector") == dimensions)
-    return alike.groupBy("id").agg(F.min("vector").alias("vector"))
+    refusal = F.raise_error(f"This index holds vectors of length {dimensions}.")
+    checked = F.when(F.size("vector") == dimensions, F.col("vector")).otherwise(refusal)
+    return vectors.groupBy("id").agg(F.min(checked).alias("vector"))
+
+
+def _file(items: DataFrame, tree: KMeansTree, keep: Keep) -> tuple[DataFrame, np.ndarray]:
+    """Each item with its ``leaf``, and the number of items at each node."""
+    shared, dimensions = items.sparkSession.sparkContext.broadcast(tree), tree.centres.shape[1]
+
+    def file_task(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            leaves = shared.value.leaves_of(_matrix(batch["vector"], dimensions))
+            yield {"leaf": leaves, "id": batch["id"], "vector": batch["vector"]}
+
+    filed = keep(map_batches(items, file_task, "leaf int, id long, vector array<double>"))
+    counts = dict(filed.groupBy("leaf").count().collect())
+    return filed, np.array([counts.get(node, 0) for node in range(len(tree.children))])
+
+
+def _subtrees(
+    filed: DataFrame, counts: np.ndarray, dimensions: int, sample_size: int, settings: TreeSettings
+) -> dict[int, KMeansTree]:
+    """A tree for each crowded leaf, fitted in a task on a sample of at most its own rows."""
+    # Leaves come out about a quarter as full as they may be, and inner nodes add to them.
+    leaf_rows = max(settings.leaf_rows, 6 * counts.sum() * 8 * dimensions / settings.tree_bytes)
+    if counts.max() <= leaf_rows:
+        return {}
+    chances = np.minimum(2 * settings.leaf_size / leaf_rows, sample_size / np.maximum(counts, 1))
+    chances[counts <= leaf_rows] = 0
+
+    def draw_task(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            draws = mix(batch["id"].to_numpy().view(np.uint64)) / 2.0**64
+            drawn = batch.filter(draws < chances[batch["leaf"].to_numpy()])
+            yield {"leaf": drawn["leaf"], "vector": drawn["vector"]}
+
+    def fit(sample: pa.Table) -> pa.Table:
+        vectors = _matrix(sample["vector"], dimensions)
+        subtree = KMeansTree.fit(vectors, settings.branching, settings.leaf_size)
+        return pa.table({"leaf": sample["leaf"][:1], "tree": [pickle.dumps(subtree)]})
+
+    samples = map_batches(filed, draw_task, "leaf int, vector array<double>").groupBy("leaf")
+    fitted = samples.applyInArrow(fit, "leaf int, tree binary").collect()
+    return {leaf: pickle.loads(subtree) for leaf, subtree in fitted}
 
 
 def _draw(items: DataFrame, size: int) -> DataFrame:

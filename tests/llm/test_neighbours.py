@@ -104,3 +104,25 @@ def test_the_query_reaches_its_recall(spark, sample):
     column = pq.read_table(f"{sample}/embeddings.parquet").sort_by("vec_id")["embedding"]
     wanted = exact(np.array(column.to_pylist()), range(0, len(column), 100))
     assert recall(values(embedding_neighbours(spark, sample), *COLUMNS), wanted) >= 0.9
+
+
+def test_each_length_is_searched_apart_and_none_is_dropped(spark):
+    rows = embeddings(spark, enumerate([[1, 0], [2, 0], [4, 0], [1, 0, 0], [1, 0, 7]]))
+    found = values(nearest_neighbours(rows, rows, k=1), "query_id", "vec_id", "score")
+    assert found == [(0, 1, 1), (1, 0, 1), (2, 1, 2), (3, 4, 7), (4, 3, 7)]
+    with pytest.raises(ValueError, match="one length"):
+        VectorIndex.build(rows)
+
+
+def test_leaves_stay_small_and_less_is_scanned_as_the_table_outgrows_its_sample(spark):
+    settings, scanned = TreeSettings(sample_size=2000, leaf_size=40, leaf_rows=100), []
+    points = np.random.default_rng(1).normal(size=(60_000, 4)).astype(np.float32)
+    for size in (6000, 60_000):
+        table = embeddings(spark, enumerate(points[:size].tolist()))
+        index, queries = VectorIndex.build(table, settings), table.where("vec_id % 200 = 0")
+        calibration = index.calibrate(queries, 10)
+        found = values(index.search(queries, 10, calibration.leaf_visits), *COLUMNS)
+        assert np.diff(index.layout.value.starts).max() <= settings.leaf_rows
+        assert recall(found, exact(points[:size], range(0, size, 200))) >= 0.9
+        scanned.append(calibration.scanned)
+    assert scanned[1] < scanned[0] / 2
