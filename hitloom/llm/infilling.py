@@ -1,9 +1,10 @@
 """Rearranging texts so that a left-to-right model learns to fill in a middle.
 
-A text is cut at two random unit borders, and its middle is moved to the end (Bavarian et al., 2022).
-Each batch goes through Arrow's compute kernels as a whole: texts are split into lists of units, the
-lists are flattened with their parent indices, each unit's ordinal decides its role, and the units of
-each role are filtered, listed again and joined. No Python runs per text, and nothing is shuffled.
+A text is cut at two random unit borders, and its middle is moved to the end (Bavarian et al.,
+2022). Each batch goes through Arrow's compute kernels as a whole: texts are split into lists of
+units, the lists are flattened with their parent indices, each unit's ordinal decides its role, and
+the units of each role are filtered, listed again and joined. No Python runs per text, and nothing
+is shuffled.
 """
 
 from dataclasses import dataclass
@@ -78,7 +79,8 @@ def fill_in_middle(
     are replaced.
 
     The column ``report`` has the number of ``units``, the ``form``, and the code points in
-    ``prefix_chars`` and ``middle_chars``, which are null if plain. It replaces a column of that name.
+    ``prefix_chars`` and ``middle_chars``, which are null if plain. It replaces a column of that
+    name.
     """
 
     @F.arrow_udf(_RESULT)

@@ -119,7 +119,8 @@ def pack_documents(
     A long document fills whole sequences and its rest is placed like a short one. When nothing fits
     a piece, the fullest sequence is closed. Only if that would need more than ``max_padding`` is
     the piece cut to fill it. The sequences that tasks leave open are merged about 256 at a time,
-    longest pieces first, and only the last one of each such merge can have more padding.
+    longest pieces first, and only the last one of each such merge can have more padding. Of two
+    equally full sequences, the one that became so first takes a piece, or is closed.
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one with
     a null id. Other columns are ignored, and an empty table gives no sequence.

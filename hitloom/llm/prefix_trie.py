@@ -48,8 +48,9 @@ class PrefixTrie:
 
     ``nodes`` has a row per ``NODE``: its parent's ``parent_conv_id``, its members ``n_convs``, its
     ``n_children``, the ``tokens`` of its last turn, and over its subtree the childless ``n_leaves``
-    and the ``saved_tokens`` if every turn is kept once. ``ends`` lists, ascending, the conversations
-    that end at the node. It is null if they span shards; ``spread_ends`` then has a list per shard.
+    and the ``saved_tokens`` if every turn is kept once. ``ends`` lists, ascending, the
+    conversations that end at the node. It is null if they span shards; ``spread_ends`` then has a
+    list per shard.
     """
 
     nodes: DataFrame
@@ -95,7 +96,7 @@ def build_trie(
     tokens: Column | None = None,
     shard_turns: int = 500_000,
 ) -> PrefixTrie:
-    """The trie of ``turns``, which have an integer ``conv_id``, a ``turn``, a ``role`` and a ``text``.
+    """The trie of ``turns``, with an integer ``conv_id``, a ``turn``, a ``role`` and a ``text``.
 
     Every distinct sequence of first (role, text) pairs is a node, from the root at depth 0. The
     ``conv_id`` of ``conversations`` may name further ones, without turns, which end at the root.
@@ -110,7 +111,8 @@ def build_trie(
     spark = turns.sparkSession
     with working_tables(spark) as keep:
         weight = F.octet_length("text") if tokens is None else tokens
-        paths = keep(_paths(_defined(turns, F.zeroifnull(weight).alias("tokens")), conversations, keep))
+        weighed = _defined(turns, F.zeroifnull(weight).alias("tokens"))
+        paths = keep(_paths(weighed, conversations, keep))
         swept = stored(_sweep_shards(paths, _choose_skeleton(paths, shard_turns, keep)))
     return _combine(swept)
 
@@ -137,7 +139,8 @@ def _paths(turns: DataFrame, conversations: DataFrame | None, keep: Keep) -> Dat
     if conversations is not None:
         named = conversations.select(F.col("conv_id").cast("long").alias("conv_id")).dropna()
         entries = entries.unionByName(named, allowMissingColumns=True)
-    steps = entries.groupBy("conv_id").agg(F.sort_array(F.collect_list("entry")).step.alias("steps"))
+    in_order = F.sort_array(F.collect_list("entry"))
+    steps = entries.groupBy("conv_id").agg(in_order.step.alias("steps"))
     path = F.unhex(F.array_join(F.transform("steps", F.hex), ""))
     return steps.select(path.alias("path"), "conv_id", F.size("steps").alias("depth"))
 
@@ -151,7 +154,7 @@ def _choose_skeleton(paths: DataFrame, shard_turns: int, keep: Keep) -> Skeleton
     drawn = paths.where(F.pmod(F.xxhash64("conv_id"), F.lit(total)) < work * wanted)
     sample = keep(drawn.limit(2 * wanted))
 
-    # Paths that would outgrow the sample are shortened. Shards may then be less even, but not wrong.
+    # Paths that would outgrow the sample are shortened. That can only make shards less even.
     depths = sample.select("depth").toArrow()["depth"].to_numpy()
     cuts = range(1, depths.max(initial=0) + 1)
     depth = bisect_right(cuts, _MAX_SAMPLE_TURNS, key=lambda cut: np.minimum(depths, cut).sum())

@@ -1,8 +1,9 @@
 """Counting tokens without ever encoding the same content twice.
 
 A count is stored under two digests: one of the normalised text, and one of the tokenizer's version.
-Documents are joined to the stored counts by digest, only one text of each missing digest is encoded,
-and its count is appended. A corpus that was counted before costs a scan and a join of digests.
+Documents are joined to the stored counts by digest, only one text of each missing digest is
+encoded, and its count is appended. A corpus that was counted before costs a scan and a join of
+digests.
 """
 
 import hashlib
@@ -56,7 +57,8 @@ class TokenCountCache:
         self._definition = spark.sparkContext.broadcast(
             content.decode() if self._library == "tokenizers" else content
         )
-        self._normal_form = _NormalForm(json.loads(content) if self._library == "tokenizers" else {})
+        is_readable = self._library == "tokenizers"
+        self._normal_form = _NormalForm(json.loads(content) if is_readable else {})
 
     def counts(self) -> DataFrame:
         """Each ``digest`` that is stored for this version of the tokenizer, with ``n_tokens``."""

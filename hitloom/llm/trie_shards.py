@@ -107,7 +107,7 @@ def _open(stack: list[Node], key: Key, shard: int, skeleton: Skeleton) -> None:
 def _close(stack: list[Node], height: int) -> Iterator[Node]:
     while len(stack) > height:
         node = stack.pop()
-        # Conversations that end at a node sort before those that go on, so its owner sees any child.
+        # Conversations that end at a node sort before those that go on, so its owner sees a child.
         node.n_leaves += node.owns and not node.n_children
         node.saved_tokens += (node.n_convs - node.owns) * node.tokens
         while node.waiting:

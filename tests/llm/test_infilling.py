@@ -79,7 +79,8 @@ def test_markers_that_could_be_confused_are_refused(markers):
 def test_the_query_matches_its_statement_in_one_pass_without_a_shuffle(spark, sample):
     result = infilled_texts(spark, sample)
     plan, rows = physical_plan(result), records(result)
-    assert_same_rows(rows, open_tables(sample).sql(sql_statement("infilled_texts")).to_arrow_table())
+    stated = open_tables(sample).sql(sql_statement("infilled_texts"))
+    assert_same_rows(rows, stated.to_arrow_table())
     forms = Counter(row["form"] for row in rows)
     assert forms["psm"] > forms["spm"] > forms["plain"] > 0
     assert "Exchange" not in plan and len(re.findall(r"\) ArrowEvalPython", plan)) == 1

@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 from string import ascii_lowercase
 
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from hitloom.llm.language import Ngrams, fit_languages, identify_languages, keep_languages
 from hitloom.llm.queries import document_languages
@@ -99,3 +101,13 @@ def test_held_out_documents_are_identified(spark, sample):
     rows = records(document_languages(spark, sample).join(truth, "doc_id").where("held_out"))
     assert 200 < len(rows) < 300
     assert np.mean([row["lang"] == row["lang_pred"] for row in rows]) > 0.99
+
+
+def test_the_fold_is_a_plain_crc_and_its_labels_change_no_prediction(spark, tiny, tmp_path):
+    predicted = records(document_languages(spark, tiny))
+    held = [n for n in values(predicted, "doc_id") if zlib.crc32(str(n).encode()) % 4 == 2]
+    assert values([row for row in predicted if row["held_out"]], "doc_id") == held
+    wrong = F.when(F.col("doc_id").isin(held), "xx").otherwise(F.col("lang"))
+    given = spark.read.parquet(f"{tiny}/documents.parquet")
+    given.withColumn("lang", wrong).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(document_languages(spark, str(tmp_path)), predicted)

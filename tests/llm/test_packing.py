@@ -42,6 +42,43 @@ def test_a_piece_goes_where_it_leaves_least_room():
     assert layout(windows.leftovers()) == [[(1, 7), (3, 2)], [(2, 6)], [(0, 5)]]
 
 
+def plain_best_fit(lengths: list[int], packing: Packing) -> tuple[list, list]:
+    """The closed and the open sequences, by looking at every window for every piece."""
+
+    def room(window: list) -> int:
+        return packing.length - sum(size for _, size in window)
+
+    closed, windows = [], []
+    for doc_id, length in enumerate(lengths):
+        closed += [[(doc_id, packing.length)]] * (length // packing.length)
+        rest = length % packing.length
+        while rest:
+            fitting = [window for window in windows if room(window) >= rest]
+            if not fitting and len(windows) < packing.open_windows:
+                windows.append([])
+                continue
+            window = windows.pop(windows.index(min(fitting or windows, key=room)))
+            if fitting or room(window) > packing.max_padding:
+                window.append((doc_id, min(rest, room(window))))
+                rest -= window[-1][1]
+            (windows if fitting and room(window) else closed).append(window)
+    return closed, sorted(windows, key=room)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_windows_fill_and_close_as_in_a_plain_best_fit_packer(seed):
+    draw = random.Random(seed)
+    packing = Packing(length=12, open_windows=draw.randint(1, 6), max_padding=draw.randrange(12))
+    lengths, windows = [draw.randint(1, 30) for _ in range(300)], OpenWindows(packing)
+    closed = layout(place_all(windows, lengths))
+    assert (closed, layout(windows.leftovers())) == plain_best_fit(lengths, packing)
+
+
+def test_of_equally_full_windows_the_older_takes_a_piece_and_closes():
+    windows = OpenWindows(Packing(length=10, open_windows=2, max_padding=9))
+    assert layout(place_all(windows, [7, 7, 3, 7, 5])) == [[(0, 7), (2, 3)], [(1, 7)]]
+
+
 def test_the_fullest_window_closes_when_none_fits():
     windows = OpenWindows(Packing(length=10, open_windows=2, max_padding=9))
     assert layout(place_all(windows, [6, 8, 7])) == [[(1, 8)]]

@@ -61,3 +61,17 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_benchmark(tmp_path)
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_near_copies_leave_no_stub_but_a_document_with_a_shared_part_stays(spark, tmp_path):
+    texts = ["\n".join(prose((n, line), 15) for line in range(20)) for n in range(40)]
+    texts += [text.replace("\n", " added\n", 1) for text in texts]
+    texts.append(f"{texts[0]}\n{prose('own', 60)}")
+    kept = corpus_pipeline.dedup_lines(spark, documents(spark, enumerate(texts)), str(tmp_path))
+    assert values(kept, "doc_id", "text") == [*enumerate(texts[:40]), (80, prose("own", 60))]
+
+
+def test_a_corpus_without_language_labels_keeps_its_texts(spark, tmp_path):
+    docs = documents(spark, [row[:2] for row in ROWS])
+    kept = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
+    assert values(kept, "doc_id") == [None, 1, 2, 2, 3, 6, 7, 8, 9]

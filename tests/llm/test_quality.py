@@ -1,15 +1,17 @@
 """Quality: the field against enumeration, and its scores on held-out documents."""
 
+import zlib
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hitloom.llm.crf import fit_chain_model, forward_backward
 from hitloom.llm.quality import fit_quality, score_quality
 from hitloom.llm.queries import document_quality
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
-from tests.support import frame, records, values
+from tests.support import assert_same_rows, frame, records, values
 
 
 def good_line(seed: object, count: int = 25) -> str:
@@ -95,3 +97,14 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, sample):
     rows = records(document_quality(spark, sample).join(truth, "doc_id").where("held_out"))
     for label in (0, 1):
         assert np.mean([row["predicted"] == label for row in rows if row["quality"] == label]) > 0.9
+
+
+def test_the_fold_is_a_plain_crc_and_its_labels_change_no_score(spark, tiny, tmp_path):
+    scores = records(document_quality(spark, tiny))
+    held = [n for n in values(scores, "doc_id") if zlib.crc32(str(n).encode()) % 3 == 1]
+    assert values([row for row in scores if row["held_out"]], "doc_id") == held
+    flipped = F.when(F.col("doc_id").isin(held), 1 - F.col("quality")).otherwise(F.col("quality"))
+    given = spark.read.parquet(f"{tiny}/labels.parquet")
+    given.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    (tmp_path / "documents.parquet").symlink_to(f"{tiny}/documents.parquet")
+    assert_same_rows(document_quality(spark, str(tmp_path)), scores)

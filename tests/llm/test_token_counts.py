@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, values
 
 # Made-up pieces whose counts change if a text is normalised more boldly than its tokenizer does it.
 PIECES = (
-    *("<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<s>", "</s>", "It'S", "DON'T", "'", "s"),
+    *("<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<s>", "</s>"),
+    *("It'S", "DON'T", "'", "s"),
     *(" ", "  ", "\n", "\t\r\n", "\x0b", "\x1c", "\x85", "\xa0", " ", "J̌", "́", "12"),
     *("ΟΔΟΣ", "İ", "Straße", "ǅ", "K", "一二", "😀", "Word", "WORD", "word,", "`", "\x00"),
 )
@@ -51,7 +52,8 @@ def test_counts_are_those_of_the_library(spark, tmp_path, name, texts):
 
 def test_only_distinct_misses_are_encoded(spark, tmp_path):
     cache = TokenCountCache(spark, str(tmp_path))
-    first = [(n, ("Good  day", "good\nDAY", "good day")[n % 3]) for n in range(300)] + [(300, "bye")]
+    first = [(n, ("Good  day", "good\nDAY", "good day")[n % 3]) for n in range(300)]
+    first.append((300, "bye"))
     assert_same_rows(cache.count_tokens(documents(spark, first)), counted(first))
     assert stored_rows(tmp_path) == 2
 
@@ -67,7 +69,8 @@ def test_only_distinct_misses_are_encoded(spark, tmp_path):
 
 def test_each_version_of_a_tokenizer_has_counts_of_its_own(spark, tmp_path):
     rows = [(1, "Good  Day"), (2, "good day")]
-    for name, stored in (("word_bpe_49k.json", 1), ("byte_bpe_50k.json", 3), ("word_bpe_49k.json", 3)):
+    by_words, by_bytes = "word_bpe_49k.json", "byte_bpe_50k.json"
+    for name, stored in ((by_words, 1), (by_bytes, 3), (by_words, 3)):
         cache = TokenCountCache(spark, str(tmp_path), tokenizer_file(name))
         assert_same_rows(cache.count_tokens(documents(spark, rows)), counted(rows, name))
         assert stored_rows(tmp_path) == stored
