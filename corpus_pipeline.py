@@ -16,23 +16,35 @@ from hitloom.llm.queries import piece_checksums, read_table
 from hitloom.llm.runtime import stored, working_tables
 from hitloom.llm.simhash import drop_near_duplicates
 
+MIN_REMAINDER = 0.1
+"""A document of which line dedup leaves less than this share was a copy with an edited line."""
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose text is more likely than not in one of the corpus's languages.
 
     The model learns from all rows with a ``lang``; rows without one are judged like the others.
-    Texts that are null or have no letter go. Repeated rows stay or go together.
+    Texts that are null or have no letter go. Repeated rows stay or go together. If no row has a
+    ``lang``, there is nothing to judge by, and every text with a letter stays.
     """
-    return keep_languages(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    return keep_languages(docs, model) if model.languages else docs.where(docs.text.rlike(r"\pL"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines, and bring ``n_chars`` up to date.
 
-    A document with no text left goes, as does one that had none. Rows equal in id and text are
-    cleaned alike and left to the next stage.
+    A document with no text left goes, as does one that had none. So does the stub of a near copy,
+    which the next stage could no longer recognise. Rows equal in id and text are cleaned alike and
+    left to that stage.
     """
-    cleaned = remove_repeated_lines(docs, report=None).where(F.col("text").rlike(r"\S"))
+    text = F.col("text")
+    # Each row's own columns travel in a struct, with the text's old length in place of the text.
+    own = F.struct("*").withField("text", F.length(text))
+    whole = docs.select("doc_id", text, own.alias("own"))
+    remains = text.rlike(r"\S") & (F.length(text) >= MIN_REMAINDER * F.col("own.text"))
+    kept = remove_repeated_lines(whole, report=None).where(remains)
+    cleaned = kept.select(F.col("own").withField("text", text).alias("own")).select("own.*")
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
