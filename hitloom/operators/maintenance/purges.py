@@ -67,8 +67,8 @@ def purge(rows: DataFrame, requests: DataFrame) -> DataFrame:
 def purge_all(facts: Writes, stores: Sequence[Store], requests: DataFrame) -> Writes:
     """What stays of the ``facts`` and of every other table in ``stores`` that names websites.
 
-    A rollup loses the hour of a reset, and the summaries its day. Both get that period back from the
-    events that survive in it.
+    A rollup loses the hour of a reset, and the summaries its day. Both get that period back from
+    the events that survive in it.
     """
     before = {**facts, **other_tables(*stores)}
     after = {t.name: t.without_split(purge(rows, requests)) for t, rows in before.items()}

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from hitloom.functions.events import is_type, is_view, reported_value
 from hitloom.functions.text import or_empty
 from hitloom.functions.times import HOUR, floor_time
-from hitloom.model import CAMPAIGN_COLUMNS, VISIT, VISITOR_COLUMNS, EventType
+from hitloom.model import CAMPAIGN_COLUMNS, SESSION, VISIT, VISITOR_COLUMNS, EventType
+from hitloom.plans.groups import Groups
 from hitloom.plans.reshape import add_up, stack
 from hitloom.session import materialize_all
 from hitloom.sources.inputs import InputLedger
@@ -65,7 +66,7 @@ class Rolled(NamedTuple):
 
         if not lists:
             return self.hours
-        chosen = self.values.where(F.col("list").isin(*lists)).repartition(*ROW)
+        chosen = self.values.where(F.col("list").isin(*lists))
         arrays = chosen.groupBy(*ROW).agg(*[gathered(name).alias(name) for name in lists])
         joined = self.hours.join(arrays, list(ROW), "left")
         return joined.withColumns({name: F.coalesce(name, F.array()) for name in lists})
@@ -82,13 +83,13 @@ class Rollup:
     @property
     def table(self) -> Table:
         """The scalar rows, by month and day; readers merge partial rows of one hour."""
-        return Table(self.name, split=BY_DAY, order=_ORDER, combine=self._merge)
+        return Table(self.name, split=BY_DAY, order=_ORDER, combine=self._merge, by_date=True)
 
     @property
     def value_table(self) -> Table:
         """The counted values of the lists."""
         add = partial(add_up, counts=["occurrences"])
-        return Table(f"{self.name}_value", split=BY_DAY, order=("list", *_ORDER), combine=add)
+        return replace(self.table, name=f"{self.name}_value", order=("list", *_ORDER), combine=add)
 
     @property
     def inputs(self) -> InputLedger:
@@ -107,7 +108,11 @@ class Rollup:
         return found
 
     def of(self, events: DataFrame) -> Writes:
-        """Roll up ``events``. Rolling up pieces and merging them gives the same rows."""
+        """Roll up ``events``. Rolling up pieces and merging them gives the same rows.
+
+        Events are shuffled before their lists are stacked, into ranges of hours. Each task then
+        reduces its own rows and writes them to a few days' folders without another shuffle.
+        """
         event = [F.col(name) for name in ("created_at", "event_id", "url_path")]
         singles = events.withColumns(
             {
@@ -119,13 +124,11 @@ class Rollup:
                 **dict(zip(_FIRST + _LAST, event + event, strict=True)),
             }
         )
-        writes = {self.table: self._merge(singles)}
+        hours = Groups(singles, ("hour_start", *SESSION))
+        jobs = {self.table: lambda part, _: self._merge(part)}
         if self.lists:
-            values = {name: _listed(LISTS[name]) for name in self.lists}
-            listed = stack(singles, ROW, values, "list")
-            counted = listed.where("value != ''").groupBy(*ROW, "list", "value")
-            writes[self.value_table] = counted.agg(F.count("*").alias("occurrences"))
-        return writes
+            jobs[self.value_table] = lambda part, _: self._count_values(part)
+        return {table: hours.apply(singles, job, in_order=True) for table, job in jobs.items()}
 
     def is_in(self, store: Store) -> bool:
         """Whether ``store`` holds all the tables of this rollup."""
@@ -153,7 +156,7 @@ class Rollup:
             store.commit(replace={**fresh, **self.inputs.entries(tables)}, only=only)
 
     def read_current(self, store: Store, tables: Tables) -> Rolled:
-        """The rollup with its stale days rolled up afresh, for readers that must not write to it."""
+        """The rollup with its stale days rolled up afresh, for readers that must not write."""
         if not (stale := self.stale_days(store, tables)):
             return self.read(store)
         fresh = self.of(tables.read(EVENTS, None if None in stale else stale))
@@ -163,6 +166,11 @@ class Rollup:
             parts = [new.unionByName(old) for new, old in zip(parts, kept, strict=True)]
         return Rolled(*parts)
 
+    def _count_values(self, singles: DataFrame) -> DataFrame:
+        listed = stack(singles, ROW, {name: _listed(LISTS[name]) for name in self.lists}, "list")
+        counted = listed.where("value != ''").groupBy(*ROW, "list", "value")
+        return counted.agg(F.count("*").alias("occurrences"))
+
     def _merge(self, partials: DataFrame) -> DataFrame:
         keys, counts = (*ROW, *self.attributes), ("row_count", "views")
         return (

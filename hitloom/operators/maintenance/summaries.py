@@ -1,11 +1,13 @@
 """Daily summaries from which visitors, visits and web vitals are estimated for any range of days.
 
 A website's day is one row of sketches: HyperLogLog for the ids (Flajolet et al., 2007) and KLL for
-the vitals (Karnin, Lang and Liberty, 2016). Neither grows with traffic, and both merge, so a delivery
-is added without reading earlier events, and an id seen on many days still counts once in a range.
+the vitals (Karnin, Lang and Liberty, 2016). Neither grows with traffic, and both merge, so a
+delivery is added without reading earlier events, and an id seen on many days still counts once in a
+range.
 
 Counts have a standard error below 1%, and a percentile is within about 0.3% of the samples of its
-true rank. A day of a very large website takes about 150 kB, and that of a small one next to nothing.
+true rank. A day of a very large website takes about 150 kB, and that of a small one next to
+nothing.
 """
 
 from collections.abc import Sequence

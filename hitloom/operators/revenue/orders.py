@@ -7,6 +7,7 @@ from hitloom.functions.text import contains_any, cut_to_limits, holds
 from hitloom.model import EVENT
 from hitloom.plans.joins import attach, narrow_to
 from hitloom.plans.ranking import drop_copies
+from hitloom.session import materialize
 from hitloom.sources.schemas import REVENUE, Table
 
 UNUSABLE_REVENUE = Table("revenue_quarantine")
@@ -46,9 +47,13 @@ def strict_orders(revenue: DataFrame) -> DataFrame:
 
 
 def with_payments(events: DataFrame, paid: DataFrame) -> DataFrame:
-    """The distinct events among ``paid``, with its amounts. Other events are not even shuffled."""
-    money = paid.select(*EVENT, "currency", "revenue")
-    return drop_copies(narrow_to(events, money, EVENT), *EVENT).join(money, list(EVENT))
+    """The distinct events among ``paid``, with its amounts.
+
+    The payments are stored first. Spark then knows their size, and broadcasts them or prunes the
+    events by a runtime filter, as far as the session's limits allow.
+    """
+    money = materialize(paid.select(*EVENT, "currency", "revenue")).where(F.col("revenue") > 0)
+    return drop_copies(events.join(money, list(EVENT)), *EVENT)
 
 
 def revenue_candidates(events: DataFrame, event_data: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def revenue_series(
     ``cumulative`` is the website's running total over all names, and null in buckets after ``now``.
     """
     first, last, today = (time_bucket(F.lit(t), unit, scope.time_zone) for t in (*scope.edges, now))
-    counted = (
+    counted = materialize(
         _orders(events, sales, scope, currency)
         .groupBy(
             *SITE,
@@ -130,9 +130,12 @@ def _orders(
     currency: str | None = None,
     whole: bool = False,
 ) -> DataFrame:
-    """The scope's orders; with all the columns of their event if ``whole``."""
+    """The scope's orders; with all the columns of their event if ``whole``.
+
+    An order's time is that of its event, and its properties need not be dated alike.
+    """
     is_stored = "revenue" in sales.columns
-    paid = (strict_orders if is_stored else payments)(scope.in_range(sales))
+    paid = strict_orders(scope.in_range(sales)) if is_stored else payments(scope.on_sites(sales))
     paid = paid.where(F.col("currency") == currency.upper()) if currency else paid
     if is_stored and not whole and not scope.is_filtered:
         return paid

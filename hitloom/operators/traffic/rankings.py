@@ -24,6 +24,7 @@ from hitloom.plans.measures import (
     by_audience,
     measure,
     measure_spans,
+    measure_stacked,
     merge_spans,
     visit_spans,
 )
@@ -46,7 +47,7 @@ def page_metrics(
     group = [*SITE, "dimension"]
     keys = [*group, "value"]
     views = scope.select(events).where(is_view())
-    measured = measure(_filled_values(views, VIEW_COLUMNS, dimensions), keys)
+    measured = measure_stacked(views, lambda v: _filled_values(v, VIEW_COLUMNS, dimensions), keys)
     ranked = top_k(measured, group, by_audience("value"), limit, offset)
     share = share_of_total("visitors", group).alias("share")
     return ranked.select(*group, "value", "rank", *MEASURES, share)

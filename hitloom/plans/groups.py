@@ -54,15 +54,21 @@ class Groups:
         """The cheapest walk that suits all of these groups, and any finer ones."""
         return IN_ONE_TASK if self._heavy is None else ACROSS_TASKS
 
-    def apply(self, rows: DataFrame, job: Callable[[DataFrame, Walk], DataFrame]) -> DataFrame:
+    def apply(
+        self, rows: DataFrame, job: Callable[[DataFrame, Walk], DataFrame], in_order: bool = False
+    ) -> DataFrame:
         """Run ``job`` on the light and on the heavy groups of ``rows``, each with its own walk.
 
-        Light groups are brought together first, so all of the job's steps share that one shuffle.
-        Heavy groups stay spread over the cluster.
+        Light groups are brought together first, so all of the job's steps share that one shuffle;
+        ``in_order``, a task gets a range of them. Heavy groups stay spread over the cluster.
         """
+
+        def together(light: DataFrame) -> DataFrame:
+            shuffle = light.repartitionByRange if in_order else light.repartition
+            return job(shuffle(*self._keys), IN_ONE_TASK)
+
         if self._heavy is None:
-            return job(rows.repartition(*self._keys), IN_ONE_TASK)
+            return together(rows)
         is_heavy = F.xxhash64(*self._keys) == F.col("_heavy")
         light, heavy = (rows.join(self._heavy, is_heavy, how) for how in ("left_anti", "left_semi"))
-        together = job(light.repartition(*self._keys), IN_ONE_TASK)
-        return together.unionByName(job(heavy, ACROSS_TASKS))
+        return together(light).unionByName(job(heavy, ACROSS_TASKS))

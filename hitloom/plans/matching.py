@@ -28,8 +28,9 @@ _EXAMINED = pa.schema(
 class PatternIndex:
     """Rules with a ``rule_id`` and a ``pattern``, which is literal unless ``is_regex`` is true.
 
-    Literal patterns ignore case. Expressions are in Java's dialect and match anywhere in a text; they
-    ignore ASCII case, and their classes and word borders are ASCII. A malformed one matches nothing.
+    Literal patterns ignore case. Expressions are in Java's dialect and match anywhere in a text;
+    they ignore ASCII case, and their classes and word borders are ASCII. A malformed one matches
+    nothing.
     """
 
     def __init__(self, rules: DataFrame) -> None:
@@ -40,7 +41,7 @@ class PatternIndex:
         if len(fetched) > MAX_EXPRESSIONS:
             raise ValueError(f"A rule table may hold {MAX_EXPRESSIONS} regular expressions.")
         spark = rules.sparkSession
-        examined = pa.Table.from_pylist([_examine(spark, row.pattern) for row in fetched], _EXAMINED)
+        examined = pa.Table.from_pylist([_examine(spark, *row) for row in fetched], _EXAMINED)
         expressions = spark.createDataFrame(examined).withColumn("is_regex", F.lit(True))
         self._columns = rules.columns
         self._rules = rules.join(expressions, ["is_regex", "pattern"], "left")
@@ -51,7 +52,7 @@ class PatternIndex:
         return self._rules.select(*self._columns, "error")
 
     def matches(self, texts: DataFrame, column: str) -> DataFrame:
-        """Each row of ``texts``, which should be distinct, with every rule that ``column`` matches."""
+        """Each of the distinct rows of ``texts`` with every rule that its ``column`` matches."""
         lowered, literal = F.col("_lowered"), F.col("_literal")
         literals = F.coalesce("literals", F.array(F.lower("pattern")))
         needles = (
@@ -82,7 +83,7 @@ def ranked_rule() -> Column:
 
 
 def _examine(spark: SparkSession, pattern: str) -> dict:
-    """Spark has no match that survives a bad pattern, so each is tried on the JVM's own compiler."""
+    """No match in Spark survives a bad pattern, so each is tried on the JVM's own compiler."""
     compiler = spark._jvm.java.util.regex.Pattern
     try:
         compiler.compile(pattern)

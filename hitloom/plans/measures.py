@@ -4,12 +4,17 @@ Rows are first reduced to one *span* per report key and visit, and spans are the
 keys. No website, visitor or visit has to fit in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.times import whole_seconds
+from hitloom.model import SESSION, SITE
+from hitloom.plans.groups import Groups, Walk
+from hitloom.plans.joins import keep_matching
+from hitloom.plans.reshape import add_up, union_all
+from hitloom.session import run_together
 
 MEASURES = ("pageviews", "visitors", "visits", "bounces", "totaltime")
 VIEW_COLUMNS = ("website_id", "session_id", "visit_id", "created_at")
@@ -52,6 +57,39 @@ def measure(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return measure_spans(visit_spans(rows, keys), keys)
 
 
+def measure_stacked(
+    rows: DataFrame, stack: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+) -> DataFrame:
+    """As ``measure(stack(rows), keys)``, where ``stack`` turns each row into many.
+
+    A visitor's rows are brought together first, unless they are too many for a task. They are
+    stacked and reduced there, so only plain counts are shuffled for the many keys, and no ids.
+    """
+
+    def per_visitor(part: DataFrame, _: Walk) -> DataFrame:
+        totals = visit_spans(stack(part), keys).groupBy(*keys, "session_id").agg(
+            F.sum("views").alias("pageviews"),
+            F.lit(1).alias("visitors"),
+            F.count("*").alias("visits"),
+            F.count_if(F.col("views") == 1).alias("bounces"),
+            F.sum(whole_seconds("min_time", "max_time")).alias("totaltime"),
+        )
+        return totals.drop("session_id")
+
+    visit, visitor = [*SITE, "visit_id"], F.xxhash64("session_id")
+    shared = rows.groupBy(*visit).agg((F.min(visitor) < F.max(visitor)).alias("_is")).where("_is")
+    visitors, none_shared = run_together(
+        rows.sparkSession, [lambda: Groups(rows, SESSION), shared.isEmpty]
+    )
+    parts = [visitors.apply(rows, per_visitor)]
+    if not none_shared:
+        # A visit id that several visitors share was counted once for each of them.
+        spans = visit_spans(stack(keep_matching(rows, shared, visit)), keys)
+        surplus = F.count_distinct("visit_id") - F.count("*")
+        parts.append(spans.groupBy(*keys).agg(surplus.alias("visits")))
+    return add_up(union_all(parts), MEASURES)
+
+
 def by_audience(*ties: str) -> list[Column | str]:
     """The usual order of a ranking: most visitors, then most visits, then the tie-breakers."""
     return [F.desc("visitors"), F.desc("visits"), *ties]

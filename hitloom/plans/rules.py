@@ -1,7 +1,7 @@
 """Applying the ranked rule lists: bots, browsers, channels, referrer families and networks.
 
-Each kind has a list of its own. A short list of literals is compiled into one expression, which needs
-no join. A list beyond ``MAX_INLINE_RULES``, or one with regular expressions, is joined to the
+Each kind has a list of its own. A short list of literals is compiled into one expression, which
+needs no join. A list beyond ``MAX_INLINE_RULES``, or one with regular expressions, is joined to the
 distinct values instead, and the answers are stored so that a chain of such lookups does not double
 the plan at every step.
 """

@@ -53,7 +53,8 @@ class Table:
     ``schema`` is DDL; a derived table may leave it out and take that of its rows. ``order`` sorts
     the rows in each file, and ``key`` tells whether a row is stored already. ``combine`` reduces
     rows that describe the same thing to one. It must not depend on how rows are grouped into
-    deliveries, because it is applied to any union of its own results.
+    deliveries, because it is applied to any union of its own results. New rows that come
+    ``by_date`` already need no shuffle before they are written.
     """
 
     name: str
@@ -62,6 +63,7 @@ class Table:
     order: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     combine: Callable[[DataFrame], DataFrame] | None = None
+    by_date: bool = False
 
     @property
     def plain_name(self) -> str:

@@ -207,7 +207,7 @@ class Store:
         if table.split:
             folders = {level.name: level.value() for level in table.split.levels}
             by_date = rows.withColumns(folders)
-            if table.split.unit == "day":
+            if table.split.unit == "day" and not table.by_date:
                 # Otherwise each task would write a file per day. A large day still gets many tasks.
                 by_date = by_date.hint("rebalance", table.split.name)
             ordered = by_date.sortWithinPartitions(*folders, *table.order)

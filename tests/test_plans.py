@@ -14,7 +14,7 @@ from hitloom.operators.traffic import queries as traffic
 from hitloom.plans.draws import likely_draws, rank_by_draw
 from hitloom.plans.groups import ACROSS_TASKS, IN_ONE_TASK, MAX_GROUP_ROWS, Groups
 from hitloom.plans.joins import attach, narrow_to
-from hitloom.plans.measures import measure
+from hitloom.plans.measures import measure, measure_stacked
 from hitloom.plans.quantiles import percentile, value_positions
 from hitloom.plans.ranges import RangeIndex
 from hitloom.plans.ranking import Pages, paginate, top_k
@@ -161,9 +161,7 @@ def test_narrowing_keeps_every_match_and_little_else_without_a_shuffle(spark):
     assert "BroadcastHashJoin" in physical_plan(narrowed)
 
 
-@pytest.mark.parametrize(
-    "name", ["page_metrics", "visitor_metrics", "entry_exit_pages", "breakdown_report"]
-)
+@pytest.mark.parametrize("name", ["visitor_metrics", "entry_exit_pages", "breakdown_report"])
 def test_building_a_ranking_starts_no_job_and_plans_one_scan(spark, sample, name):
     spark.sparkContext.setJobGroup(name, "building only")
     ranking = getattr(traffic, name)(spark, sample)
@@ -171,12 +169,21 @@ def test_building_a_ranking_starts_no_job_and_plans_one_scan(spark, sample, name
     assert physical_plan(ranking).count(") Scan parquet") == 1
 
 
+def test_page_metrics_plan_one_scan_and_shuffle_no_id_once_rows_are_stacked(spark, sample):
+    plan = physical_plan(traffic.page_metrics(spark, sample))
+    shuffled = [step for step in plan.split("\n\n") if ") Exchange" in step]
+    assert plan.count(") Scan parquet") == 1 and "session_id" in shuffled[0]
+    assert not any("dimension" in step and "session_id" in step for step in shuffled)
+
+
+@pytest.mark.usefixtures("any_group_size")
 def test_measuring_counts_a_shared_visit_once(spark):
     rows = [event(f"10:0{n}", "busy", f"/{n % 2}", visit_id=f"v{n % 3}") for n in range(8)]
     rows += [event("10:00", session, "/0", visit_id="v0") for session in "abc"]
     events = frame(spark, EVENTS, [*rows, event("11:00", "d", "/1")])
     measured = measure(events, ["website_id", "url_path"])
     assert values(measured, "url_path", "visitors", "visits") == [("/0", 4, 3), ("/1", 2, 4)]
+    assert_same_rows(measure_stacked(events, lambda same: same, measured.columns[:2]), measured)
 
 
 def test_deep_ranks_and_pages(spark):
