@@ -41,7 +41,7 @@ def split_array(text: Column) -> Column:
 
 
 def member_text(text: Column, *path: str) -> Column:
-    """The text of the value under those keys of a valid JSON object; the last of equal keys wins."""
+    """The text of the value under those keys of a valid JSON object; of equal keys, the last."""
     label = rf"^\s*+({STRING})\s*+:"
 
     def value_of(owner: Column, key: str) -> Column:
@@ -57,7 +57,7 @@ def member_text(text: Column, *path: str) -> Column:
 
 
 def cut_around(text: Column, brackets: str, depth: int) -> Column:
-    """Valid JSON in pieces; each second one is a container that lies in ``depth`` others of its kind.
+    """Valid JSON in pieces; each second one is a container inside ``depth`` others of its kind.
 
     ``brackets`` is ``"[]"`` for arrays or ``"{}"`` for objects.
     """
@@ -120,7 +120,8 @@ def within_parser_limits(text: Column) -> Column:
 
     def short(token: Column) -> Column:
         start = F.regexp_extract(token, rf'^"{_CHARACTER}{{1,{_MAX_KEY_LENGTH}}}+', 0)
-        rounded = F.replace(token.try_cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))
+        rounded = token.try_cast("double").cast("string")
+        rounded = F.replace(rounded, F.lit("Infinity"), F.lit("1e999"))
         is_string, length = token.startswith('"'), F.length(token)
         return (
             F.when(length <= MAX_PLAIN_LENGTH, token)

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 # The tokens of Java's dialect: quotations, escapes, classes, group openings, quantifiers, the rest.
 _ESCAPE = r"\\(?:[pPxN]\{[^}]*\}|k<\w+>|[pPc].|x..|u....|\d+|.)"
@@ -33,7 +34,7 @@ def required_literals(pattern: str) -> list[str]:
 def _tokens(pattern: str) -> list[str]:
     """There are none if inline flags or nested classes might give them another meaning."""
     tokens = _TOKEN.findall(pattern)
-    has_flags = any(a == "(" and b.startswith("?") for a, b in zip(tokens, tokens[1:], strict=False))
+    has_flags = any(one == "(" and other.startswith("?") for one, other in pairwise(tokens))
     has_odd_class = any(token == "[" or (token[0] == "[" and r"\Q" in token) for token in tokens)
     return [] if has_flags or has_odd_class or r"\Q\E" in tokens else tokens
 

@@ -1,6 +1,7 @@
 """Trying a table of user agent rules on real traffic before it goes into ingest.
 
-Hits are first reduced to their distinct agents, so the cost of the rules does not grow with traffic.
+Hits are first reduced to their distinct agents, so the cost of the rules does not grow with
+traffic.
 """
 
 from typing import NamedTuple
@@ -26,8 +27,8 @@ class RuleAudit(NamedTuple):
 
     ``rules`` has a row per rule: whether it is ``valid``, the ``agents`` and ``hits_matched`` that
     it matches, and the ``hits_won`` for which it comes first in its kind. A rule that matches but
-    never wins is shadowed. ``agents`` has each distinct agent with its ``hits`` and the winning rule
-    of each kind, and ``malformed`` each expression that does not compile, with the ``error``.
+    never wins is shadowed. ``agents`` has each distinct agent with its ``hits`` and the winning
+    rule of each kind, and ``malformed`` each expression that does not compile, with the ``error``.
     """
 
     rules: DataFrame

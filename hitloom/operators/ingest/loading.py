@@ -117,7 +117,7 @@ def screen_new_hits(raw_hits: DataFrame, setup: IngestSetup, store: Store) -> Da
 
 
 def screen_hits(hits: DataFrame, setup: IngestSetup, raw_hits: DataFrame) -> DataFrame:
-    """Give some of the ``raw_hits`` an ``outcome``, the columns of an event and their JSON ``data``.
+    """Give some of the ``raw_hits`` an ``outcome``, an event's columns and their JSON ``data``.
 
     Refused hits keep their original form, in ``refused``, and lose their payload before anything
     is derived from it.

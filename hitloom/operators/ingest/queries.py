@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hitloom.model import CAMPAIGN_COLUMNS, VISIT
 from hitloom.operators.ingest import (
-    agent_rules,
     clients,
     flattening,
     identity,
@@ -19,6 +18,7 @@ from hitloom.operators.ingest import (
     requests,
     text_logs,
 )
+from hitloom.operators.ingest.agent_rules import AGENT_LABELS, MALFORMED_RULES, audit_rules
 from hitloom.operators.ingest.hits import distinct_hits, with_reject_reason
 from hitloom.operators.ingest.loading import IngestSetup
 from hitloom.operators.ingest.requests import REFUSED_REQUESTS
@@ -192,9 +192,9 @@ def agent_rule_audit(
     """
     tables = Tables(spark, folder)
     rules = tables.read(schemas.RULES) if rules is None else rules
-    audit = agent_rules.audit_rules(tables.raw_hits, rules)
+    audit = audit_rules(tables.raw_hits, rules)
     Store(spark, output).commit(
-        replace={agent_rules.AGENT_LABELS: audit.agents, agent_rules.MALFORMED_RULES: audit.malformed}
+        replace={AGENT_LABELS: audit.agents, MALFORMED_RULES: audit.malformed}
     )
     return audit.rules
 

@@ -54,9 +54,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each line's ``file`` and request columns; one that cannot be stored has a ``reason``.
 
-    A line is ``broken`` unless it is one whole JSON object, and then all its columns are null. It is
-    ``incomplete`` without an id, a time or a route. Either way its text is kept in ``content``. A
-    field of the wrong type is null, a time without a zone is UTC, and other fields are ignored.
+    A line is ``broken`` unless it is one whole JSON object, and then all its columns are null. It
+    is ``incomplete`` without an id, a time or a route. Either way its text is kept in ``content``.
+    A field of the wrong type is null, a time without a zone is UTC, and other fields are ignored.
     """
     parsed, line = F.col("json"), F.col("line")
 
@@ -69,7 +69,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     def instant(stated: Column) -> Column:
         has_zone = stated.rlike(r":\d\d(\.\d+)?(Z|[+-][\d:]+)\z")
-        return F.when(has_zone, stated).otherwise(F.concat(stated, F.lit("Z"))).try_cast("timestamp")
+        return F.concat(stated, F.when(has_zone, "").otherwise("Z")).try_cast("timestamp")
 
     is_huge = is_object(parsed) & (F.octet_length(line) > MAX_STRING_LENGTH)
     columns = {
@@ -80,10 +80,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "body": F.when(is_huge, string_content(member_text(line, "body"))).otherwise(text("body")),
     }
     is_incomplete = any_of(map(F.isnull, _REQUIRED))
+    reason = F.when(~is_object(parsed), "broken").when(is_incomplete, "incomplete")
     return (
         lines.withColumn("json", once(parse_strict(line)))
         .withColumns(columns)
-        .withColumn("reason", F.when(~is_object(parsed), "broken").when(is_incomplete, "incomplete"))
+        .withColumn("reason", reason)
         .withColumn("content", F.when(F.isnotnull("reason"), F.make_valid_utf8(line)))
         .select("file", *REQUESTS.columns, "reason", "content")
     )
@@ -92,8 +93,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def load_lines(lines: DataFrame, store: Store, sources: DataFrame | None = None) -> DataFrame:
     """Store the requests in ``lines``, their hits and both quarantines as one version.
 
-    The result has a row per line: whether it is ``broken``, the request, and its number of ``hits``.
-    What is stored already is not stored again. With ``sources``, unknown websites fail here.
+    The result has a row per line: whether it is ``broken``, the request, and its number of
+    ``hits``. What is stored already is not stored again. With ``sources``, unknown websites fail
+    here.
     """
     parsed = materialize(parse_lines(lines))
     requests = parsed.where(F.isnull("reason"))

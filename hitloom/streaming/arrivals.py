@@ -1,8 +1,8 @@
 """The intake of the live views: screening hits, and deciding which events still count.
 
 An event is on time if it is received no earlier than it happened, and at most the allowed lateness
-after. The *frontier* lies that lateness before the newest such event, so as long as hits come in the
-order of their receipt, nothing that is on time can fall behind it.
+after. The *frontier* lies that lateness before the newest such event, so as long as hits come in
+the order of their receipt, nothing that is on time can fall behind it.
 
 Spark drops rows behind a watermark without a trace, so the decision is made here, before any state.
 Every event that does not count is stored whole, with one of three reasons:

@@ -43,8 +43,8 @@ _INBOX_POLLING = "200 milliseconds"
 class LiveView:
     """A ``table`` that is kept current from Spark's state store.
 
-    ``reduce`` condenses a slice of arrivals as a batch. ``track`` takes the stream of those rows and
-    the delay of its watermark, and gives the rows to append in that output ``mode``.
+    ``reduce`` condenses a slice of arrivals as a batch. ``track`` takes the stream of those rows
+    and the delay of its watermark, and gives the rows to append in that output ``mode``.
     """
 
     table: Table
@@ -113,7 +113,8 @@ def follow(
 
     This returns once it has caught up, unless it is to look for hits ``every`` so often, such as
     ``"10 seconds"``. A view that is named for the first time starts from the first logged event.
-    The views' stopped queries are returned, since their progress reports tell the size of the state.
+    The views' stopped queries are returned, since their progress reports tell the size of the
+    state.
     """
     open_store = partial(Store, hits.sparkSession, root)
     intake, queries = intake_job(setup, lateness, slice_events), []

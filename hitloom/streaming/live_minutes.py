@@ -1,8 +1,8 @@
 """The live chart: exact views, visitors and active visitors per website and minute.
 
-Visitors are not gathered in sets, which would grow with a website. Spark's state holds one small row
-per visitor and five-minute window, lets only the first sighting through, and sums those by minute.
-Both kinds of state go when the watermark passes the end of their minute.
+Visitors are not gathered in sets, which would grow with a website. Spark's state holds one small
+row per visitor and five-minute window, lets only the first sighting through, and sums those by
+minute. Both kinds of state go when the watermark passes the end of their minute.
 """
 
 from pyspark.sql import DataFrame

@@ -122,7 +122,7 @@ def stream_live_traffic(
     lateness: timedelta = ALLOWED_LATENESS,
     every: str | None = None,
 ) -> DataFrame:
-    """The live chart straight from incoming hits; minutes close for good and late hits are set aside.
+    """The live chart from incoming hits; minutes close for good and late hits are set aside.
 
     With ``every``, such as ``"10 seconds"``, it looks for new hits that often and never returns.
     """

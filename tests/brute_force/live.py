@@ -30,7 +30,8 @@ def minutes(events: list[dict], lateness: timedelta = HALF_HOUR) -> list[dict]:
             found[site, start]["visitors"].add(event["session_id"])
     limit = frontier(events, lateness)
     return [
-        {"website_id": site, "minute_start": start, "closed": bool(limit) and start + MINUTE <= limit}
+        {"website_id": site, "minute_start": start}
+        | {"closed": bool(limit) and start + MINUTE <= limit}
         | {name: len(ids[name]) for name in ("views", "visitors", "active_visitors", "set_aside")}
         for (site, start), ids in found.items()
     ]

@@ -43,4 +43,5 @@ def assert_close(row: dict, samples: list) -> None:
     ordered, last = sorted(samples), len(samples) - 1
     assert row["estimate"] is None
     for name, rank in {"p50": 0.5, "p75": 0.75, "p95": 0.95}.items():
-        assert ordered[floor((rank - 0.01) * last)] <= row[name] <= ordered[ceil((rank + 0.01) * last)]
+        low, high = floor((rank - 0.01) * last), ceil((rank + 0.01) * last)
+        assert ordered[low] <= row[name] <= ordered[high]

@@ -39,7 +39,8 @@ def arrival(created: str | datetime, who: str = "a", delay: float = 0, **payload
 
 def events_in(spark, folder: str) -> list[dict]:
     tables = Tables(spark, folder)
-    hits = screen_hits(distinct_hits(tables.raw_hits), ingest_setup(tables, SECRET), tables.raw_hits)
+    setup = ingest_setup(tables, SECRET)
+    hits = screen_hits(distinct_hits(tables.raw_hits), setup, tables.raw_hits)
     return records(stored_events(hits).drop("refused"))
 
 

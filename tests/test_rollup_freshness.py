@@ -35,7 +35,7 @@ def test_reports_stay_true_through_ingests_and_a_purge_in_mid_hour(spark, tmp_pa
     write_table(tmp_path, schemas.RULES, [])
 
     def ingest(*times: str) -> None:
-        hits = [hit(time=t, url=f"/{t}", name=n, device="mobile") for t in times for n in ("", "go")]
+        hits = [hit(time=t, url=t, name=n, device="mobile") for t in times for n in ("", "go")]
         write_table(tmp_path, schemas.RAW_HITS, hits)
         ingest_hits(spark, folder, output=folder, secret="made up")
 

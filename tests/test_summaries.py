@@ -38,7 +38,8 @@ def test_ranges_of_two_merged_deliveries_are_within_their_bounds(spark, sample,
     halves = [events.where(F.crc32("event_id") % 2 == half) for half in (0, 1, 0)]
     assert list(map(add_delivery, halves, "aba", [store] * 3)) == [True, True, False]
     assert store.version == 2
-    assert_within_bounds(records(trailing_ranges(store.read(SUMMARIES))), read_table(sample, EVENTS))
+    ranges = records(trailing_ranges(store.read(SUMMARIES)))
+    assert_within_bounds(ranges, read_table(sample, EVENTS))
 
 
 def test_large_days_stay_small_and_accurate(spark, tmp_path):

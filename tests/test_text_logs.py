@@ -1,4 +1,4 @@
-"""Requests survive a round trip through text logs; the torn and odd lines are made up for the tests."""
+"""Requests survive a round trip through text logs; torn and odd lines are made up for the tests."""
 
 import gzip
 import json
@@ -21,7 +21,8 @@ def line_of(row: dict) -> str:
 def test_requests_come_back_from_text_as_they_were(spark, sample, tmp_path):
     awkward = [
         request("/api/send", "\r\n\t\0\u2028\x85 é🌱 \\u0041 \"", session_id="", visit_id=None),
-        request("/q/x") | {"headers": [None, {"name": None, "value": ""}, {"name": "a", "value": None}]},
+        request("/q/x")
+        | {"headers": [None, {"name": None, "value": ""}, {"name": "a", "value": None}]},
         request("/p/x") | {"headers": [], "received_at": at("1969-12-31 23:59:59.000001")},
     ]
     rows = [*read_table(sample, REQUESTS), *odd_requests(), *awkward, *awkward]
@@ -32,7 +33,8 @@ def test_requests_come_back_from_text_as_they_were(spark, sample, tmp_path):
     sizes = {row["request_id"]: row["size"] for row in summaries(rows, [])}
     expected = [row | {"broken": False, "hits": sizes.get(row["request_id"], 0)} for row in rows]
     assert_same_rows(found, expected)
-    assert_same_rows(REQUESTS.without_split(Store(spark, str(tmp_path / "out")).read(REQUESTS)), rows)
+    stored = Store(spark, str(tmp_path / "out")).read(REQUESTS)
+    assert_same_rows(REQUESTS.without_split(stored), rows)
 
 
 def test_each_bad_line_is_set_aside_alone_and_a_rerun_adds_nothing(spark, tmp_path):
