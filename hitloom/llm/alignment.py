@@ -10,10 +10,13 @@ from itertools import accumulate, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from hitloom.llm.chaining import Match, PassageRule
+from hitloom.llm.texts import cuts, owners_of, utf8
 
 _ROUNDING = 1e-6
+_SIEVED_BYTES, _SIEVE_BITS = 1 << 16, 13
 # Odd multipliers that mix the second and the third word into the hash of three.
 _SECOND, _THIRD = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
 
@@ -41,8 +44,6 @@ def align_chain(
     words: np.ndarray, source: np.ndarray, chain: Sequence[Match], rule: PassageRule
 ) -> list[Passage]:
     """The passages along a chain: grow its seeds, align the gaps and flanks, and cut where poor."""
-    if sum(seed.length for seed in chain) < rule.min_words and not _may_align(words, source, rule):
-        return []
     matches, exact = [], []
     for grown in _grown(words, source, chain):
         if grown.length >= rule.min_words:
@@ -61,18 +62,36 @@ def align_chain(
     return [*found, *missed]
 
 
-def _may_align(words: np.ndarray, source: np.ndarray, rule: PassageRule) -> bool:
-    """An edit spoils at most q runs of q words, so most of a passage's are in its source."""
-    for length in (1, 3):
-        if length == 3:
-            words, source = (w[:-2] + w[1:-1] * _SECOND + w[2:] * _THIRD for w in (words, source))
-        ordered, span = np.sort(source), max(rule.min_words - length + 1, 1)
-        is_shared = ordered[ordered[:-1].searchsorted(words)] == words
-        balance = (is_shared - (1 - length * (1 - rule.min_identity))).cumsum()
-        gains = balance[span:] - np.minimum.accumulate(balance[:-span])
-        if not (gains >= -length).any():
-            return False
-    return True
+def may_align(texts: pa.Array, sources: pa.Array, rule: PassageRule) -> np.ndarray:
+    """Which pairs of texts, given as packed word hashes, might hold a passage; none is missed.
+
+    An edit spoils at most q runs of q words, so most of a passage's are somewhere in its source.
+    """
+    passes = np.zeros(len(texts), bool)
+    for first, last in cuts(utf8(texts)[1], _SIEVED_BYTES):
+        (own, owners), (other, holders) = (_unpacked(some[first:last]) for some in (texts, sources))
+        likely = np.ones(last - first, bool)
+        for length in (1, 3):
+            if length == 3:
+                own, other = (w[:-2] + w[1:-1] * _SECOND + w[2:] * _THIRD for w in (own, other))
+            sieve = np.zeros(last - first << _SIEVE_BITS, bool)
+            sieve[holders[: len(other)] << _SIEVE_BITS | other >> 32 - _SIEVE_BITS] = True
+            owners, span = owners[: len(own)], max(rule.min_words - length + 1, 1)
+            is_shared = sieve[owners << _SIEVE_BITS | own >> 32 - _SIEVE_BITS] & (own != 0)
+            worth = is_shared - (1 - length * (1 - rule.min_identity))
+            # Each text starts below all before it, so that no stretch gains by reaching back.
+            through = worth.cumsum() - owners * length * len(own)
+            gains = through[span - 1 :] - np.minimum.accumulate(through - worth)[: 1 - span or None]
+            ends = np.flatnonzero(gains >= 1 - length - _ROUNDING) + span - 1
+            likely &= np.bincount(owners[ends], minlength=last - first) > 0
+        passes[first:last] = likely
+    return passes
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All word hashes in a row, and the text of each."""
+    data, borders = utf8(packed)
+    return data.view(np.uint32), owners_of(borders // 4).astype(np.int64)
 
 
 def _grown(words: np.ndarray, source: np.ndarray, chain: Sequence[Match]) -> Iterator[Match]:

@@ -124,9 +124,6 @@ def chain_scores(
 
 def chain_anchors(anchors: Sequence[Match], rule: PassageRule) -> Iterator[list[Match]]:
     """Disjoint collinear chains that hold all the sorted anchors, best first."""
-    if len(anchors) == 1:
-        yield list(anchors)
-        return
     # One seed pays for a step of the longest gap, less a little.
     scores, previous = chain_scores(anchors, rule.seed_words, rule.seed_words / (2 * rule.max_gap))
     used = [False] * len(anchors)
@@ -149,16 +146,13 @@ def clustered_runs(
     weights: np.ndarray,
     length: int,
     rule: PassageRule,
-) -> Iterator[tuple[int, list[Match]]]:
+) -> np.ndarray:
     """Sort anchors of ``length`` words, in many ``texts``, into groups that no chain leaves.
 
-    A group whose ``weights`` add up to less than 1 is chance. The others come with their text, and
-    with anchors that overlap on one diagonal joined into runs.
+    A group whose ``weights`` add up to less than 1 is chance. In the others, anchors that overlap
+    on one diagonal are joined into runs. Each row of the result is a group and a :class:`Match`.
     """
-    # Joint seeds give one anchor many times over.
-    order = np.argsort(at, kind="stable")
-    order = order[_steps(at[order]) | _steps(source_at[order])]
-    order = order[np.lexsort((source_at[order], texts[order]))]
+    order = np.lexsort((at, source_at, texts))
     # In a text that repeats itself, very many places meet the same source. A few are enough.
     is_new = _steps(source_at[order]) | _steps(at[order] // (rule.min_words // 2))
     order = order[is_new | np.roll(is_new, -1)]
@@ -174,9 +168,18 @@ def clustered_runs(
     begins = _steps(groups) | _steps((source_at - at)[order]) | _steps(at[order], length)
     firsts, lasts = order[begins], order[np.roll(begins, -1)]
     sizes = at[lasts] - at[firsts] + length
-    runs = np.column_stack([groups[begins], texts[firsts], at[firsts], source_at[firsts], sizes])
-    for (_, text), rows in groupby(runs.tolist(), lambda run: run[:2]):
-        yield text, sorted(Match(*run[2:]) for run in rows)
+    return np.column_stack([groups[begins], at[firsts], source_at[firsts], sizes])
+
+
+def chain_groups(runs: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    """From :func:`clustered_runs`: the matches of all chains in a row, and each chain's count."""
+    is_alone = np.bincount(runs[:, 0])[runs[:, 0]] == 1
+    matches, sizes = [runs[is_alone, 1:]], [1] * int(is_alone.sum())
+    for _, group in groupby(runs[~is_alone].tolist(), lambda run: run[0]):
+        for chain in chain_anchors(sorted(Match(*run[1:]) for run in group), rule):
+            matches.append(np.array(list(map(tuple, chain))))
+            sizes.append(len(chain))
+    return np.concatenate(matches), np.array(sizes, np.int64)
 
 
 def _steps(values: np.ndarray, tolerance: int = 0) -> np.ndarray:

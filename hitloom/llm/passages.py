@@ -25,8 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitloom.llm.alignment import align_chain
-from hitloom.llm.chaining import Match, PassageRule, chain_anchors, clustered_runs
+from hitloom.llm.alignment import align_chain, may_align
+from hitloom.llm.chaining import Match, PassageRule, chain_groups, clustered_runs
 from hitloom.llm.documents import KEY, KEY_SCHEMA, bound, doc_id_of, keyed, rewritten, with_findings
 from hitloom.llm.runtime import Batches, Columns, Keep, map_batches, stored, working_tables
 from hitloom.llm.seed_join import Anchors, Seeds, anchors_in, join_seeds
@@ -39,7 +39,7 @@ from hitloom.llm.segments import (
     numbers_in,
     segments_in,
 )
-from hitloom.llm.texts import mix, text_slices, utf8
+from hitloom.llm.texts import binary_rows, mix, offsets_of, text_slices, utf8
 from hitloom.plans.joins import attach
 from hitloom.plans.reshape import union_all
 
@@ -193,13 +193,11 @@ def _chains(
         for segment, row in segments_in(batches):
             rare, frequent = anchors_in(numbers_in(row["replies"], np.uint64), seeder(segment))
             anchors = rare if search.defers else Anchors(*np.hstack([rare, frequent]))
-            rows = list(_chain_rows(segment, anchors, search, rule))
+            yield _filled(segment, _chain_columns(segment, anchors, search, rule))
             if search.defers:
                 marked = frequent.at.astype(np.int32)
                 nearby = marked.searchsorted(marked + rule.min_words) - np.arange(len(marked))
-                rows.append({"frequent": marked.tobytes(), "pairs": nearby.sum()})
-            columns = {name: [row.get(name) for row in rows] for name in _CHAIN}
-            yield columns | {"segment": [segment.number] * len(rows)}
+                yield _filled(segment, {"frequent": [marked.tobytes()], "pairs": [nearby.sum()]})
 
     count = segments.agg(F.sum(F.col("places") + F.zeroifnull("pairs"))).first()[0] or 0
     with working_tables(segments.sparkSession) as keep:
@@ -208,31 +206,40 @@ def _chains(
         return keep_result(map_batches(segments.join(replies, "segment"), chain_task, _ddl(_CHAIN)))
 
 
-def _chain_rows(
+def _filled(segment: Segment, columns: Columns) -> Columns:
+    count = len(next(iter(columns.values())))
+    blank = {name: [None] * count for name in _CHAIN.keys() - columns.keys()}
+    return blank | columns | {"segment": np.full(count, segment.number)}
+
+
+def _chain_columns(
     segment: Segment, anchors: Anchors, search: _Search, rule: PassageRule
-) -> Iterator[dict]:
+) -> Columns:
     parts, length = segment.part_at(anchors.at), search.seed_words
     is_earlier = anchors.source < segment.parts["origin"][parts]
     at, source, parts = anchors.at[is_earlier], anchors.source[is_earlier], parts[is_earlier]
     # A seed at the edge of a known passage may be all that a longer one has in open text.
     at_edge = segment.covered[at] | segment.covered[at + length - 1]
     weights = np.where(at_edge, 1, 1 / search.least_anchors)
-    listed = {name: values.tolist() for name, values in segment.parts.items()}
-    for part, runs in clustered_runs(parts, at, source, weights, length, rule):
-        for chain in chain_anchors(runs, rule):
-            first = chain[0].at - rule.margin
-            end = max(m.at + m.length for m in chain) + rule.margin
-            source_first = (chain[0].source_at - rule.margin) // _TILE_WORDS * _TILE_WORDS
-            source_end = max(m.source_at + m.length for m in chain) + rule.margin
-            yield {
-                **{name: listed[name][part] for name in KEY},
-                "first": first,
-                "first_word": first - listed["first"][part] + listed["skipped"][part],
-                "source_first": source_first,
-                "source_end": source_end + -source_end % _TILE_WORDS,
-                "words": segment.words[first:end].tobytes(),
-                "anchors": (np.array(chain) - (first, source_first, 0)).astype(np.int32).tobytes(),
-            }
+    matches, sizes = chain_groups(clustered_runs(parts, at, source, weights, length, rule), rule)
+
+    borders = offsets_of(sizes)
+    leading, reached = matches[borders[:-1], :2], matches[:, :2] + matches[:, 2:]
+    first, source_first = (leading - rule.margin).T
+    end, source_end = (np.maximum.reduceat(reached, borders[:-1]) + rule.margin).T
+    source_first = source_first - source_first % _TILE_WORDS
+    matches[:, :2] -= np.repeat(np.column_stack([first, source_first]), sizes, axis=0)
+    cuts = offsets_of(end - first)
+    words = segment.words[np.arange(cuts[-1]) + np.repeat(first - cuts[:-1], end - first)]
+    part = {name: of[segment.part_at(leading[:, 0])] for name, of in segment.parts.items()}
+    return {name: part[name] for name in KEY} | {
+        "first": first,
+        "first_word": first - part["first"] + part["skipped"],
+        "source_first": source_first,
+        "source_end": source_end + -source_end % _TILE_WORDS,
+        "words": binary_rows(words, cuts),
+        "anchors": binary_rows(matches.astype(np.int32), borders * len(Match._fields)),
+    }
 
 
 def _excerpts(segments: DataFrame, chains: DataFrame) -> DataFrame:
@@ -274,7 +281,8 @@ def _aligned(segments: DataFrame, chains: DataFrame, rule: PassageRule, keep: Ke
 
     def align_task(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            if rows := [row for chain in batch.to_pylist() for row in passages_along(chain)]:
+            likely = batch.filter(may_align(batch["words"], batch["source_words"], rule))
+            if rows := [row for chain in likely.to_pylist() for row in passages_along(chain)]:
                 yield dict(zip(_FOUND, zip(*rows, strict=True), strict=True))
 
     paired = attach(chains.drop("frequent"), keep(_excerpts(segments, chains)), _EXCERPT)

@@ -22,7 +22,7 @@ from hitloom.llm.texts import binary_rows, offsets_of, owners_of
 
 _BUCKET_SEEDS = 1 << 20
 _MAX_HELD = 2 * _BUCKET_SEEDS
-_SIEVE_BITS = 19
+_TABLE_BITS = 19
 _HASH_SHIFT = SEGMENT_BITS + 1
 _HASH_MASK = ~np.uint64((1 << _HASH_SHIFT) - 1)
 
@@ -74,16 +74,23 @@ def anchors_in(replies: np.ndarray, seeds: Iterable[Seeds]) -> tuple[Anchors, An
     """The anchors of a segment's rare seeds, and those of frequent ones to their first place."""
     entries, sources = replies[::2], replies[1::2].view(np.int64)
     is_rare = entries & 1 == 1
-    hashes, chosen = np.unique(entries[~is_rare] >> _HASH_SHIFT, return_index=True)
-    firsts, found = sources[~is_rare][chosen], [np.zeros((2, 0), np.int64)]
-    sieve = np.zeros(1 << _SIEVE_BITS, bool)
-    sieve[entries[~is_rare] >> 64 - _SIEVE_BITS] = True
+    listed = np.flatnonzero(~is_rare)
+    listed = listed[_borders(entries[listed] >> _HASH_SHIFT)[:-1]]
+    hashes, chosen = np.unique(entries[listed] >> _HASH_SHIFT, return_index=True)
+    firsts, found = sources[listed[chosen]], [np.zeros((2, 0), np.int64)]
+    # A table by the hashes' top bits settles nearly every seed without a search.
+    guesses, latest = np.full(1 << _TABLE_BITS, -1, np.int32), np.full(1 << SEGMENT_BITS, -1)
+    guesses[hashes >> 64 - _HASH_SHIFT - _TABLE_BITS] = np.arange(len(hashes))
     for some in seeds if len(hashes) else ():
-        likely = np.flatnonzero(sieve[(some.hashes >> 64 - _SIEVE_BITS).view(np.int64)] & some.asks)
-        own = some.hashes[likely] >> _HASH_SHIFT
-        index = np.searchsorted(hashes[:-1], own)
-        is_member = hashes[index] == own
-        found.append([some.offsets[likely[is_member]], firsts[index[is_member]]])
+        index = guesses[(some.hashes >> 64 - _TABLE_BITS).view(np.int64)]
+        likely = np.flatnonzero((index >= 0) & some.asks)
+        own, at, index = some.hashes[likely] >> _HASH_SHIFT, some.offsets[likely], index[likely]
+        is_other = hashes[index] != own
+        index[is_other] = np.searchsorted(hashes[:-1], own[is_other])
+        # The joint seeds of one offset mostly lead to the same place.
+        is_new = (hashes[index] == own) & (latest[at] != firsts[index])
+        found.append([at[is_new], firsts[index[is_new]]])
+        latest[at[is_new]] = found[-1][1]
     return Anchors(_offsets(entries[is_rare]), sources[is_rare]), Anchors(*np.hstack(found))
 
 
@@ -130,6 +137,9 @@ def _replies(entries: np.ndarray, senders: np.ndarray, rare_holders: int) -> tup
     entries, senders = entries[is_shared], senders[is_shared]
     first, holders = _classes(entries >> _HASH_SHIFT)
     asking = np.flatnonzero(entries & 1)
+    # One reply tells a segment about all its occurrences of a frequent seed.
+    is_repeat = (np.diff(first[asking], prepend=-1) | np.diff(senders[asking], prepend=-1)) == 0
+    asking = asking[~is_repeat | (holders[asking] <= rare_holders)]
     borders = offsets_of(np.where(holders[asking] > rare_holders, 1, asking - first[asking]))
     owners = owners_of(borders)
     askers = asking[owners]

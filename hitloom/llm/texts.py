@@ -68,7 +68,7 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``texts`` in a row, and the borders between the texts."""
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.large_binary())
     _, borders, data = texts.buffers()
     offsets = np.frombuffer(borders, np.int64, len(texts) + 1, 8 * texts.offset)
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
