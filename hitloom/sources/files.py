@@ -3,7 +3,7 @@
 They go through the session's Hadoop file systems, so they reach whatever storage Spark reaches.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -80,5 +80,20 @@ class Folder:
         finally:
             self._files.delete(self._handle(name), True)
 
+    @contextmanager
+    def offered(self, name: str, write: Callable[[str], None]) -> Iterator[None]:
+        """Let a new subfolder appear whole, and remove it again once the block has succeeded.
+
+        ``write`` fills the path that it is given. A folder that a failed run left is used and kept.
+        """
+        if self.exists(name):
+            yield
+            return
+        draft = f"_drafts/{uuid4().hex}"
+        write(self.path(draft))
+        self.move(draft, name)
+        yield
+        self._files.delete(self._handle(name), True)
+
     def _handle(self, name: str) -> JavaObject:
         return self._path_class(self.path(name))

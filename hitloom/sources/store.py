@@ -171,7 +171,8 @@ class Store:
     def superseded(self, table: Table) -> list[str]:
         """The folders of ``table`` that this version does not use, for a retention job to remove.
 
-        A write that is still running looks the same, so ask only while there is no writer.
+        A write that is still running looks the same, so ask only while there is no writer, and
+        after the streams that follow the table have caught up.
         """
         found = self.folder.children(table.name)
         if table.split:

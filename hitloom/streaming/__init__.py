@@ -5,5 +5,5 @@ state lives in tables that are split by date. A batch scans the dates that it to
 only the stored rows that share a key with it.
 
 The views in ``live_minutes`` and ``live_visits`` run straight from hits and allow only so much
-lateness. Their state is in Spark's state store and expires, so a batch costs the same for ever.
+lateness. Their state is in Spark's state store and expires, so it does not grow with history.
 """

@@ -4,10 +4,8 @@ One query takes in hits (:mod:`hitloom.streaming.arrivals`). Each view is a furt
 whose watermark trails the frontier. It is handed one slice of events at a time, already reduced, so
 neither a backlog nor a very busy visitor swells a micro-batch::
 
-    <root>/_inbox/<view>/<slice>/    what the view was handed
+    <root>/_inbox/<view>/<slice>/    the slice that the view is working on
     <root>/_progress/<view>/         its offsets and Spark's state store
-
-Slices that a view has finished are never read again, so a retention job may remove old ones.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,7 +15,6 @@ from datetime import timedelta
 from functools import partial
 from math import ceil
 from typing import Literal
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +66,7 @@ class LiveView:
     def start(self, store: Store, lateness: timedelta) -> StreamingQuery:
         """Start the query that follows the view's inbox."""
         schema = self.reduce(store.read(ARRIVALS, ())).schema
-        reader = store.spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        reader = store.spark.readStream.schema(schema)
         # A watermark counts whole milliseconds, and drops what lies exactly on it.
         delay = f"{ceil(lateness / _MILLISECOND) + 1} milliseconds"
         tracked = self.track(reader.parquet(store.folder.path(f"{self._inbox}/*")), delay)
@@ -80,12 +77,10 @@ class LiveView:
         query.processAllAvailable()
         store = open_store()
         for part in slices_from(store, store.last_batch(self._bookmark) + 1):
-            draft, name = f"_drafts/{uuid4().hex}", f"{self._inbox}/{part.number}"
-            if not store.folder.exists(name):
-                self.reduce(part.arrivals(store)).write.parquet(store.folder.path(draft))
-                store.folder.move(draft, name)
+            rows = self.reduce(part.arrivals(store))
+            with store.folder.offered(f"{self._inbox}/{part.number}", rows.write.parquet):
                 query.processAllAvailable()
-            open_store().commit(batch=(self._bookmark, part.number))
+                open_store().commit(batch=(self._bookmark, part.number))
 
     @property
     def _inbox(self) -> str:

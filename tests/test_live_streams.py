@@ -151,6 +151,7 @@ def test_state_stays_flat_as_history_grows(spark, feed):
         with settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKS_DB}):
             sizes.append(list(map(state_rows, feed.run())))
     assert sizes[0] == sizes[1] == sizes[2] and sizes[0][0] < 200 and max(sizes[0][1:]) <= 3
+    assert not list(feed.folder.glob("out/_inbox/*/*"))
     feed.assert_as_defined()
     # Only the last half hour is held event by event; each token before it is a single run.
     runs = VISIT_RULES["token"].view.state(feed.store).select("value.groupState.events")
