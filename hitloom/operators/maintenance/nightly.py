@@ -108,13 +108,11 @@ def _purged(store: Store, requests: DataFrame) -> Rewrites:
         cut_through = table.with_split(rebuilt[table.name])
         return rows.unionByName(cut_through.where(F.col(table.split.name).isin(sorted(dates))))
 
-    rebuilt = purges.reset_periods(purges.purge(store.read(EVENTS), requests), [store], requests)
     found = run_together(store.spark, [partial(affected, table) for table in tables])
-    return {
-        table: (dates, surviving(table, dates))
-        for table, dates in zip(tables, found, strict=True)
-        if dates
-    }
+    touched = {table: dates for table, dates in zip(tables, found, strict=True) if dates}
+    survivors = purges.purge(store.read(EVENTS), requests)
+    rebuilt = purges.reset_periods([t.name for t in touched], survivors, [store], requests)
+    return {table: (dates, surviving(table, dates)) for table, dates in touched.items()}
 
 
 def _with_purged_days(

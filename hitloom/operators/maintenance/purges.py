@@ -1,6 +1,6 @@
 """Removing the data of websites that were deleted or reset."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -73,23 +73,24 @@ def purge_all(facts: Writes, stores: Sequence[Store], requests: DataFrame) -> Wr
     before = {**facts, **other_tables(*stores)}
     after = {t.name: t.without_split(purge(rows, requests)) for t, rows in before.items()}
     if schemas.EVENTS in facts:
-        for name, rows in reset_periods(after[schemas.EVENTS.name], stores, requests).items():
+        survivors = after[schemas.EVENTS.name]
+        for name, rows in reset_periods(after, survivors, stores, requests).items():
             after[name] = after[name].unionByName(rows)
     return {table: after[table.name] for table in before}
 
 
 def reset_periods(
-    survivors: DataFrame, stores: Sequence[Store], requests: DataFrame
+    names: Container[str], survivors: DataFrame, stores: Sequence[Store], requests: DataFrame
 ) -> dict[str, DataFrame]:
-    """By table name, the rows for the periods that a reset cuts through, from surviving events."""
+    """For the rollups and summaries among ``names``, the rows of periods that a reset cuts."""
 
     def cut_through(period: timedelta) -> DataFrame:
         dated = survivors.withColumn("period_start", floor_time("created_at", period))
         return rows_to_purge(dated, requests)
 
-    rollups = {rollup.name: rollup for store in stores for rollup in Rollup.all_in(store)}
+    rollups = {r.name: r for store in stores for r in Rollup.all_in(store) if r.name in names}
     rebuilt = {t: rows for r in rollups.values() for t, rows in r.of(cut_through(HOUR)).items()}
-    if any(store.has(SUMMARIES) for store in stores):
+    if SUMMARIES.name in names:
         rebuilt[SUMMARIES] = summarize(cut_through(DAY))
     return {table.name: rows for table, rows in rebuilt.items()}
 

@@ -5,6 +5,7 @@ one slot of their day, and the rest of each hour goes to those who are free in i
 replacement by how intensely they browse.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from hitloom.plans.draws import likely_draws, rank_by_draw
 from hitloom.plans.groups import Groups, Walk
 from hitloom.plans.joins import attach
 from hitloom.plans.scans import count_of
-from hitloom.session import materialize
+from hitloom.session import materialize, run_together
 
 _VISITOR = ("session_id", "origin", "return_rate", "intensity")
 
@@ -51,12 +52,18 @@ class Casting(NamedTuple):
 
 def cast_visits(events: DataFrame, sessions: DataFrame, outage: Outage) -> Casting:
     """Draw the donor visits of each website's gap and the visitors who are to have made them."""
-    audience = Audience(events, sessions, outage)
-    slots = materialize(fill_slots(audience.hours, materialize(real_visits(events, outage))))
-    spread = slots.withColumn("draw", 1 - unit_draw("spread", "day", "hour_of_day", "slot"))
-    ranked = rank_by_draw(spread, SITE_DAY, ties=["hour_start", "slot"]).drop("draw", "before")
-    ranked = materialize(ranked)
-    return Casting(audience.hours, materialize(assign(ranked, draw_roster(audience, ranked))))
+    spark, donors = events.sparkSession, partial(materialize, real_visits(events, outage))
+    audience, visits = run_together(spark, [partial(Audience, events, sessions, outage), donors])
+    hours = audience.hours
+
+    def shuffled_slots() -> DataFrame:
+        spread = 1 - unit_draw("spread", "day", "hour_of_day", "slot")
+        slots = materialize(fill_slots(hours, visits).withColumn("draw", spread))
+        ranked = rank_by_draw(slots, SITE_DAY, ties=["hour_start", "slot"])
+        return materialize(ranked.drop("draw", "before"))
+
+    slots, _ = run_together(spark, [shuffled_slots, lambda: audience.regulars])
+    return Casting(hours, materialize(assign(slots, draw_roster(audience, slots))))
 
 
 def assign(slots: DataFrame, roster: DataFrame) -> DataFrame:

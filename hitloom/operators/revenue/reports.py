@@ -16,7 +16,7 @@ from hitloom.operators.revenue.orders import payments, strict_orders, with_payme
 from hitloom.operators.scope import EVERYTHING, Scope
 from hitloom.operators.traffic.channels import CHANNEL_INPUTS, with_channel
 from hitloom.operators.visitors.profiles import visitor_profiles
-from hitloom.plans.joins import attach, narrow_to
+from hitloom.plans.joins import attach, keep_matching
 from hitloom.plans.ranking import first_per
 from hitloom.plans.reshape import stack
 from hitloom.plans.rules import RuleBook
@@ -99,7 +99,7 @@ def revenue_by_source(
     spending = _orders(events, sales, scope).groupBy(*SESSION, "currency").agg(_total())
     spending = materialize(spending)
     touches = scope.in_range(events).select(*SESSION, *EVENT_ORDER, *CHANNEL_INPUTS)
-    touches = narrow_to(touches, spending, SESSION)
+    touches = keep_matching(touches, spending, SESSION)
     arrivals = attach(spending, first_per(touches, SESSION, EVENT_ORDER), SESSION)
     sources = {
         "referrer": or_empty("referrer_domain"),
@@ -119,7 +119,7 @@ def buyer_profiles(
     spending = _orders(events, sales, scope, currency).groupBy(*SESSION).agg(_total())
     attributes = ("distinct_id", "browser", "os", "device", "country", "city", "revenue")
     spending = materialize(spending)
-    actions = narrow_to(scope.select(events), spending, SESSION).join(spending, list(SESSION))
+    actions = scope.select(events).join(spending, list(SESSION))
     return visitor_profiles(actions, attributes=attributes)
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from hitloom.operators.maintenance import queries
@@ -12,7 +13,7 @@ from hitloom.operators.maintenance.summaries import (
     summarize,
     trailing_ranges,
 )
-from hitloom.sources.schemas import EVENTS, SOURCES
+from hitloom.sources.schemas import EVENTS, RAW_HITS, RULES, SOURCES
 from hitloom.sources.store import Store
 from hitloom.sources.tables import Tables
 from tests.brute_force.ranges import assert_within_bounds
@@ -73,11 +74,14 @@ def test_a_delivery_touches_only_its_days_and_a_range_reads_only_summaries(spark
     assert all("daily_summary" in file and "03-02" in file for file in day.inputFiles())
 
 
-def test_a_reset_in_mid_day_leaves_the_rest_of_that_day(spark, tmp_path):
+@pytest.mark.parametrize("purge", [queries.purge_websites, queries.maintain_store])
+def test_a_reset_in_mid_day_leaves_the_rest_of_that_day(spark, tmp_path, purge):
     rows, folder = [event("2026-03-01"), event("10:10", "b"), event("10:50", "c")], str(tmp_path)
     write_table(tmp_path, EVENTS, rows)
     source = {"source_id": "site", "kind": "website", "reset_at": at("10:30")}
     write_table(tmp_path, SOURCES, [source])
     add_delivery(frame(spark, EVENTS, rows), "all", Store(spark, folder))
-    queries.purge_websites(spark, folder, output=folder)
+    for table in (RAW_HITS, RULES):
+        write_table(tmp_path, table, [])
+    purge(spark, folder, output=folder)
     assert values(queries.summarized_range(spark, folder), "samples", "estimate") == [(1, 1)] * 2
