@@ -196,7 +196,7 @@ def test_twice_the_holders_of_a_phrase_cost_no_more_than_twice_the_anchors(spark
 
 def test_a_bucket_that_is_answered_on_the_way_gets_the_same_replies(monkeypatch):
     draw = np.random.default_rng(0)
-    asks = draw.integers(2, size=(50, 40))
+    asks = draw.integers(2, size=(80, 40))
     seeds = draw.zipf(1.3, asks.shape) % 999 << 32 | np.arange(40) << 1 | asks
     bucket = [(0, segment, np.sort(entries).tobytes()) for segment, entries in enumerate(seeds)]
 
