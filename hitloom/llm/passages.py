@@ -28,7 +28,15 @@ from pyspark.sql import functions as F
 from hitloom.llm.alignment import align_chain, may_align
 from hitloom.llm.chaining import Match, PassageRule, chain_groups, clustered_runs
 from hitloom.llm.documents import KEY, KEY_SCHEMA, bound, doc_id_of, keyed, rewritten, with_findings
-from hitloom.llm.runtime import Batches, Columns, Keep, map_batches, stored, working_tables
+from hitloom.llm.runtime import (
+    Batches,
+    Columns,
+    Keep,
+    map_batches,
+    small_batches,
+    stored,
+    working_tables,
+)
 from hitloom.llm.seed_join import Anchors, Seeds, anchors_in, join_seeds
 from hitloom.llm.segments import (
     SEGMENT_BITS,
@@ -93,7 +101,7 @@ def remove_repeated_passages(
     result. Null ids come last, and of equal passages that with the earliest source is listed.
     """
     texts = keyed(docs)
-    with working_tables(docs.sparkSession) as keep:
+    with working_tables(docs.sparkSession) as keep, small_batches(docs.sparkSession):
         findings = stored(_with_bytes(texts, _outermost(_find(texts, rule, keep))))
 
     def with_doc_id(passage: Column) -> Column:

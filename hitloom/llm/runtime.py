@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from itertools import accumulate
 from pathlib import Path
@@ -73,6 +73,11 @@ def working_tables(spark: SparkSession) -> Iterator[Keep]:
         yield lambda rows: _store(rows, f"{root}/{uuid4().hex}")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, large rows go to Python a few at a time, so that buffers stay in cache."""
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+
+
 def totals_before(rows: DataFrame, part: Column, amount: Column) -> tuple[Column, int]:
     """The sum of ``amount`` over all earlier parts, as a column, and its sum over all parts.
 
@@ -113,10 +118,16 @@ def ship_package(spark: SparkSession) -> None:
 def _store(rows: DataFrame, path: str) -> DataFrame:
     """Write a table, which outlives any executor, and free the shuffle files that led to it."""
     spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _setting(spark, _FREE_SHUFFLES, "true"):
         rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -49,7 +49,7 @@ class Segment(NamedTuple):
         count = len(self.words)
         sums = np.zeros(count + 1, np.uint64)
         np.cumsum(self.words * _POWERS[:count], out=sums[1:])
-        return (sums[length:] - sums[:-length]) * _INVERSE_POWERS[: count + 1 - length] * GOLDEN
+        return (sums[length:] - sums[:-length]) * _UNWINDING[: count + 1 - length]
 
     def in_one_text(self, length: int) -> np.ndarray:
         """Whether the ``length`` words from each offset on belong to a single text."""
@@ -62,8 +62,10 @@ class Segment(NamedTuple):
 
 def any_within(flags: np.ndarray, length: int) -> np.ndarray:
     """Whether any of the ``length`` flags from each offset on is set."""
-    counts = np.concatenate([np.zeros(1, np.int32), np.cumsum(flags, dtype=np.int32)])
-    return counts[length:] > counts[:-length]
+    width = 1
+    while step := min(width, length - width):
+        flags, width = flags[:-step] | flags[step:], width + step
+    return flags
 
 
 def lower_words(texts: pa.Array) -> Words:
@@ -144,4 +146,4 @@ def _powers(base: int) -> np.ndarray:
     return np.cumprod(np.full(1 << SEGMENT_BITS, base, np.uint64))
 
 
-_POWERS, _INVERSE_POWERS = _powers(int(GOLDEN)), _powers(pow(int(GOLDEN), -1, 1 << 64))
+_POWERS, _UNWINDING = _powers(int(GOLDEN)), _powers(pow(int(GOLDEN), -1, 1 << 64)) * GOLDEN
