@@ -138,16 +138,22 @@ class VectorIndex:
                     yield from _bundles(ids, vectors, layout.value, k, leaf_visits)
 
         def scan_task(batches: Batches) -> Iterator[Columns]:
-            for batch in batches:
-                for members, *bundle in zip(*batch.columns, strict=True):
+            rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+            current = members = None
+            for block, held, *bundle in rows:
+                if held.is_valid:
+                    current, members = block.as_py(), held.values
+                elif block.as_py() == current:
                     ids, vectors, visits = (part.values.to_numpy() for part in bundle)
-                    yield _scan(members.values, ids, vectors.reshape(-1, dimensions), k, visits)
+                    yield _scan(members, ids, vectors.reshape(-1, dimensions), k, visits)
 
         queries = _items(_usable(queries), dimensions)
         spread = queries.repartition(max(ceil(queries.count() / _BUNDLE_QUERIES), 1), "id")
         schema = "block long, ids array<long>, vectors array<double>, visits array<int>"
-        cells = map_batches(spread, route_task, schema).join(self.blocks, "block")
-        cells = cells.select("members", "ids", "vectors", "visits")
+        # In a join, Spark would take the bundles to be as small as the queries and broadcast them.
+        cells = union_all([self.blocks, map_batches(spread, route_task, schema)])
+        cells = cells.repartition("block").sortWithinPartitions("block", F.isnull("members"))
+        cells = cells.select("block", "members", "ids", "vectors", "visits")
         return _ranked(map_batches(cells, scan_task, _FOUND), k).drop("leaf")
 
     def search_exactly(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> DataFrame:

@@ -8,7 +8,7 @@ from hitloom.llm.kmeans_tree import KMeansTree
 from hitloom.llm.neighbours import TreeSettings, VectorIndex, nearest_neighbours
 from hitloom.llm.queries import embedding_neighbours
 from tests.llm.corpus import with_clashing_columns
-from tests.support import frame, values
+from tests.support import frame, physical_plan, values
 
 SMALL = TreeSettings(sample_size=800, branching=4, leaf_size=12, block_bytes=8 * 8 * 150)
 COLUMNS = ("query_id", "rank", "vec_id", "score")
@@ -126,3 +126,9 @@ def test_leaves_stay_small_and_less_is_scanned_as_the_table_outgrows_its_sample(
         assert recall(found, exact(points[:size], range(0, size, 200))) >= 0.9
         scanned.append(calibration.scanned)
     assert scanned[1] < scanned[0] / 2
+
+
+def test_the_bundles_of_queries_never_pass_through_the_driver(index, table):
+    found = index.search(table.where("vec_id % 10 = 0"), 10, leaf_visits=10_000)
+    assert len(found.collect()) == 300 * 10
+    assert "Broadcast" not in physical_plan(found)
