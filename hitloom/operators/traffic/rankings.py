@@ -47,7 +47,9 @@ def page_metrics(
     group = [*SITE, "dimension"]
     keys = [*group, "value"]
     views = scope.select(events).where(is_view())
-    measured = measure_stacked(views, lambda v: _filled_values(v, VIEW_COLUMNS, dimensions), keys)
+    measured = measure_stacked(
+        views, lambda v: _filled_values(v, VIEW_COLUMNS, dimensions), keys, len(dimensions)
+    )
     ranked = top_k(measured, group, by_audience("value"), limit, offset)
     share = share_of_total("visitors", group).alias("share")
     return ranked.select(*group, "value", "rank", *MEASURES, share)

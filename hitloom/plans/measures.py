@@ -58,9 +58,9 @@ def measure(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def measure_stacked(
-    rows: DataFrame, stack: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+    rows: DataFrame, stack: Callable[[DataFrame], DataFrame], keys: Sequence[str], height: int = 1
 ) -> DataFrame:
-    """As ``measure(stack(rows), keys)``, where ``stack`` turns each row into many.
+    """As ``measure(stack(rows), keys)``, where ``stack`` turns each row into up to ``height``.
 
     A visitor's rows are brought together first, unless they are too many for a task. They are
     stacked and reduced there, so only plain counts are shuffled for the many keys, and no ids.
@@ -79,9 +79,9 @@ def measure_stacked(
     visit, visitor = [*SITE, "visit_id"], F.xxhash64("session_id")
     shared = rows.groupBy(*visit).agg((F.min(visitor) < F.max(visitor)).alias("_is")).where("_is")
     visitors, none_shared = run_together(
-        rows.sparkSession, [lambda: Groups(rows, SESSION), shared.isEmpty]
+        rows.sparkSession, [lambda: Groups(rows, SESSION, height), shared.isEmpty]
     )
-    parts = [visitors.apply(rows, per_visitor)]
+    parts = [visitors.apply(rows, per_visitor, multiplies=True)]
     if not none_shared:
         # A visit id that several visitors share was counted once for each of them.
         spans = visit_spans(stack(keep_matching(rows, shared, visit)), keys)
