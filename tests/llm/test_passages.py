@@ -1,6 +1,7 @@
 """Repeated passages: chaining against the quadratic recurrence, and planted repeats."""
 
 import random
+import re
 from collections import defaultdict
 from functools import partial
 from itertools import product
@@ -14,9 +15,10 @@ from hitloom.llm.chaining import Match, PassageRule, chain_anchors, chain_scores
 from hitloom.llm.documents import keyed
 from hitloom.llm.passages import intact_runs, minimizers, remove_repeated_passages
 from hitloom.llm.queries import passage_dedup
+from hitloom.llm.runtime import map_batches
 from hitloom.llm.segments import lay_out, segments_in
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
-from tests.support import records, values
+from tests.support import physical_plan, records, settings, values
 
 RULE = PassageRule()
 
@@ -235,3 +237,19 @@ def test_the_query_covers_every_exact_repeat(spark, sample):
     assert all(wanted.get(row["doc_id"], set()) <= covered(row) for row in rows)
     others = [p for row in rows if row["doc_id"] not in wanted for p in row["passages"]]
     assert all(0.8 <= p["identity"] < 1 and p["words"] >= 50 for p in others)
+
+
+def test_the_searches_never_shuffle_the_corpus_and_leave_no_table(spark, monkeypatch):
+    def recording(rows, *arguments):
+        plans.append(physical_plan(rows))
+        return map_batches(rows, *arguments)
+
+    plans, passage = [], [f"w{number}" for number in range(60)]
+    monkeypatch.setattr("hitloom.llm.passages.map_batches", recording)
+    docs = documents(spark, [(number, embedded(number, passage)) for number in range(3)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = {row["doc_id"]: covered(row) for row in records(remove_repeated_passages(docs))}
+    assert found == {0: set(), 1: set(range(40, 100)), 2: set(range(40, 100))}
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert shuffled and not any("parts#" in columns for columns in shuffled)
+    assert not spark.catalog.listTables(pattern="hitloom_*")
