@@ -49,6 +49,8 @@ _ORDER = ("website_id", "hour_start")
 # The first and the last event keep their ids, so that ties break alike when rollups are merged.
 _FIRST = ("min_time", "entry_id", "entry_url")
 _LAST = ("max_time", "exit_id", "exit_url")
+# The rows of work that an event stands for: it is wide, and has a value in several lists.
+_EVENT_WEIGHT = 4
 
 
 class Rolled(NamedTuple):
@@ -111,7 +113,8 @@ class Rollup:
         """Roll up ``events``. Rolling up pieces and merging them gives the same rows.
 
         Events are shuffled before their lists are stacked, into ranges of hours. Each task then
-        reduces its own rows and writes them to a few days' folders without another shuffle.
+        reduces its own rows and writes them to a few days' folders without another shuffle. More
+        events make more ranges, not larger ones.
         """
         event = [F.col(name) for name in ("created_at", "event_id", "url_path")]
         singles = events.withColumns(
@@ -124,11 +127,14 @@ class Rollup:
                 **dict(zip(_FIRST + _LAST, event + event, strict=True)),
             }
         )
-        hours = Groups(singles, ("hour_start", *SESSION))
+        hours = Groups(singles, ("hour_start", *SESSION), _EVENT_WEIGHT)
         jobs = {self.table: lambda part, _: self._merge(part)}
         if self.lists:
             jobs[self.value_table] = lambda part, _: self._count_values(part)
-        return {table: hours.apply(singles, job, in_order=True) for table, job in jobs.items()}
+        return {
+            table: hours.apply(singles, job, in_order=True, multiplies=True)
+            for table, job in jobs.items()
+        }
 
     def is_in(self, store: Store) -> bool:
         """Whether ``store`` holds all the tables of this rollup."""

@@ -28,3 +28,25 @@ def test_twice_the_views_are_ranked_in_twice_the_tasks(spark):
             ranked = page_metrics(frame(spark, EVENTS, views(50 * tasks)), ["path", "fullPath"])
         assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(ranked)) == [str(tasks)]
         assert sum(values(ranked, "visitors")) == 100 * tasks
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    """400 views, and tasks that are meant to roll up 25 of them."""
+    write_table(tmp_path, EVENTS, views(400))
+    with settings(spark, SMALL_TASKS):
+        yield tmp_path
+
+
+def assert_rolled_up_in_small_tasks(folder) -> None:
+    """All views are of one day, so each file of the rollup is all that one task held."""
+    files = (folder / "out" / "hourly_rollup").rglob("*.parquet")
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(sizes) == 400 and max(sizes) <= 50
+
+
+def test_the_nightly_run_rolls_up_in_small_tasks(spark, folder):
+    store = Store(spark, str(folder / "out"))
+    nightly.take_over(Tables(spark, str(folder)), store)
+    nightly.reconcile(store, purges.purge_requests(frame(spark, SOURCES, [])))
+    assert_rolled_up_in_small_tasks(folder)
