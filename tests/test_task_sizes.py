@@ -50,3 +50,9 @@ def test_the_nightly_run_rolls_up_in_small_tasks(spark, folder):
     nightly.take_over(Tables(spark, str(folder)), store)
     nightly.reconcile(store, purges.purge_requests(frame(spark, SOURCES, [])))
     assert_rolled_up_in_small_tasks(folder)
+
+
+def test_rankings_build_their_rollup_in_small_tasks(spark, folder):
+    ranked = queries.rankings_from_rollup(spark, str(folder), output=str(folder / "out"))
+    assert values(ranked, "value", "visitors") == [(f"/{n}", 100) for n in range(4)]
+    assert_rolled_up_in_small_tasks(folder)
