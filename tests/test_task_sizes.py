@@ -56,3 +56,11 @@ def test_rankings_build_their_rollup_in_small_tasks(spark, folder):
     ranked = queries.rankings_from_rollup(spark, str(folder), output=str(folder / "out"))
     assert values(ranked, "value", "visitors") == [(f"/{n}", 100) for n in range(4)]
     assert_rolled_up_in_small_tasks(folder)
+
+
+def test_the_event_series_builds_its_rollup_in_small_tasks(spark, folder):
+    signup = {"event_type": 2, "event_name": "signup", "device": "mobile"}
+    write_table(folder, EVENTS, [view | signup for view in views(400)])
+    series = queries.event_series_from_rollup(spark, str(folder), output=str(folder / "out"))
+    assert values(series, "event_name", "occurrences") == [("signup", 400)]
+    assert_rolled_up_in_small_tasks(folder)
