@@ -64,3 +64,9 @@ def test_the_event_series_builds_its_rollup_in_small_tasks(spark, folder):
     series = queries.event_series_from_rollup(spark, str(folder), output=str(folder / "out"))
     assert values(series, "event_name", "occurrences") == [("signup", 400)]
     assert_rolled_up_in_small_tasks(folder)
+
+
+def test_the_reports_build_their_rollup_in_small_tasks(spark, folder):
+    reports = queries.reports_from_rollup(spark, str(folder), output=str(folder / "out"))
+    assert values(reports.where("report = 'entry' AND measure = 'visits'"), "value") == [100] * 4
+    assert_rolled_up_in_small_tasks(folder)
