@@ -70,3 +70,9 @@ def test_the_reports_build_their_rollup_in_small_tasks(spark, folder):
     reports = queries.reports_from_rollup(spark, str(folder), output=str(folder / "out"))
     assert values(reports.where("report = 'entry' AND measure = 'visits'"), "value") == [100] * 4
     assert_rolled_up_in_small_tasks(folder)
+
+
+def test_the_hourly_rollup_of_history_is_built_in_small_tasks(spark, folder):
+    hours = queries.hourly_rollup(spark, str(folder), output=str(folder / "out"))
+    assert values(hours, "url_paths") == sorted([view["url_path"]] for view in views(400))
+    assert_rolled_up_in_small_tasks(folder)
