@@ -8,6 +8,7 @@ looks up its own prefixes and tests the few ranges that it finds.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitloom.plans.reshape import once
 from hitloom.session import materialize
 
 MAX_BROADCAST_BYTES = 256 * 2**20
@@ -39,8 +40,9 @@ class RangeIndex:
         """Each distinct address in the column ``key`` with the least ``entry`` that holds it."""
         self.prepare()
         address = F.col(key)
+        # The join implies a null test, into which Spark would copy the whole parsing of an address.
         return (
-            rows.select(key)
+            rows.select(once(address).alias(key))
             .distinct()
             .withColumn("length", F.explode(F.lit(self._lengths).cast("array<int>")))
             .join(self._filed, F.left(address, "length") == F.col("prefix"))

@@ -231,3 +231,12 @@ def test_ranges_are_broadcast_only_below_their_limit(spark, limit, is_broadcast)
     entries = found.select("key", "entry.id")
     assert values(entries, "key", "id") == [("40A0000FF", 1), ("40A000100", 2)]
     assert ("broadcast" in found._jdf.queryExecution().analyzed().toString()) == is_broadcast
+
+
+def test_a_range_lookup_parses_each_address_once(spark):
+    schema = "first_key string, last_key string, entry struct<id: int>"
+    ranges = spark.createDataFrame([("40A000000", "40A000001", (1,))], schema)
+    keys = spark.range(3).select(address_key(F.concat(F.lit("10.0.0."), "id")).alias("key"))
+    found = RangeIndex(ranges).look_up(keys, "key")
+    assert physical_plan(found).count("RLIKE") == physical_plan(keys).count("RLIKE") > 0
+    assert values(found, "key") == ["40A000000", "40A000001"]
