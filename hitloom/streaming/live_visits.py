@@ -28,6 +28,9 @@ _TOTALS = "visit_start timestamp, visit_end timestamp, events bigint, views bigi
 _VISIT = f"website_id string, session_id string, {_TOTALS}"
 # A run is a stretch of one token's events: its visit's hour, its ends in microseconds, its counts.
 _RUN = ("hour", "first", "last", "events", "views")
+_OWNED_RUN = dict.fromkeys(SESSION, "string") | dict.fromkeys(_RUN, "bigint")
+# A call into Python costs milliseconds, so visitors share one. Saved state depends on this number.
+_TOKEN_SHARDS = 1024
 
 
 @dataclass(frozen=True)
@@ -98,11 +101,12 @@ def _cut_by_tokens(instants: DataFrame, delay: str) -> DataFrame:
     closed = (
         instants.withWatermark("at", delay)
         .withColumns(dict.fromkeys(("first", "last"), F.unix_micros("at")))
-        .groupBy(*SESSION)
+        .withColumn("shard", F.pmod(F.xxhash64(*SESSION), F.lit(_TOKEN_SHARDS)))
+        .groupBy("shard")
         .applyInPandasWithState(
             _token_keeper(micros(VISIT_TIMEOUT), micros(HOUR)),
-            ", ".join([*(f"{n} string" for n in SESSION), *(f"{n} bigint" for n in _RUN)]),
-            ", ".join(f"{name} array<bigint>" for name in _RUN),
+            ", ".join(f"{name} {kind}" for name, kind in _OWNED_RUN.items()),
+            ", ".join(f"{name} array<{kind}>" for name, kind in _OWNED_RUN.items()),
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -111,52 +115,63 @@ def _cut_by_tokens(instants: DataFrame, delay: str) -> DataFrame:
 
 
 def _token_keeper(lifetime: int, hour_length: int) -> Callable:
-    """The function that advances one visitor. It is local, so workers need not import the library.
+    """The function that advances a shard of visitors. It is local, so workers need no library.
 
     A visitor's state is a list of runs. Behind the watermark nothing can move an anchor any more,
     so a token's events there are one run. Each later instant stays a run of its own until then.
     """
     names, fields = list(SESSION), list(_RUN)
 
-    def anchors_among(first: np.ndarray) -> np.ndarray:
+    def anchors_among(first: np.ndarray, is_new_visitor: np.ndarray) -> np.ndarray:
+        # All visitors are laid on one timeline, each more than a token's life after the last.
+        pauses = np.minimum(np.diff(first, prepend=first[0]), lifetime + 1)
+        line = np.cumsum(np.where(is_new_visitor, lifetime + 1, pauses))
+        following = np.searchsorted(line, line + lifetime, "right").tolist()
         is_anchor, index = np.zeros(len(first), bool), 0
         while index < len(first):
             is_anchor[index] = True
-            index = np.searchsorted(first, first[index] + lifetime, "right")
+            index = following[index]
         return is_anchor
 
-    def advance(key: tuple, news: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        parts = [np.array([part[name] for name in fields[1:]], np.int64) for part in news]
-        runs = np.hstack([*parts, state.get[1:]] if state.exists else parts)
-        first, last, events, views = runs[:, np.argsort(runs[0])]
-        watermark, is_anchor = state.getCurrentWatermarkMs() * 1000, anchors_among(first)
+    def advance(_: tuple, news: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        parts = list(news)
+        if state.exists:
+            parts.append(dict(zip(names + fields, state.get, strict=True)))
+        owners = np.hstack([np.array([part[name] for name in names], object) for part in parts])
+        runs = np.hstack([np.array([part[n] for n in fields[1:]], np.int64) for part in parts])
+        order = np.lexsort([runs[0], *(pd.factorize(ids)[0] for ids in owners)])
+        owners, (first, last, events, views) = owners[:, order], runs[:, order]
+        is_new_visitor = np.append(True, (owners[:, 1:] != owners[:, :-1]).any(axis=0))
+        watermark = state.getCurrentWatermarkMs() * 1000
+        is_anchor = anchors_among(first, is_new_visitor)
         hour = first[is_anchor][np.cumsum(is_anchor) - 1] // hour_length * hour_length
 
         # The last token of an hour may be issued at its very end.
         is_closed = hour + hour_length + lifetime <= watermark
-        begins_visit = np.diff(hour, prepend=hour[0] - 1) > 0
+        begins_visit = is_new_visitor | (np.diff(hour, prepend=hour[0]) > 0)
         starts = np.flatnonzero(np.where(is_closed, begins_visit, is_anchor | (first > watermark)))
         totals = [np.add.reduceat(counts, starts) for counts in (events, views)]
         runs = np.array([hour[starts], first[starts], np.maximum.reduceat(last, starts), *totals])
-        closed, kept = runs[:, is_closed[starts]], runs[:, ~is_closed[starts]]
+        owners, is_closed = owners[:, starts], is_closed[starts]
 
-        if kept.size:
-            due = first[first > watermark].min(initial=kept[0, 0] + hour_length + lifetime)
-            state.update(tuple(kept.tolist()))
-            state.setTimeoutTimestamp(max(int(due) // 1000, 1))
-        else:
+        if is_closed.all():
             state.remove()
-        if closed.size:
-            yield pd.DataFrame(dict(zip(names + fields, (*key, *closed), strict=True)))
+        else:
+            kept = runs[:, ~is_closed]
+            due = first[first > watermark].min(initial=kept[0].min() + hour_length + lifetime)
+            state.update((*owners[:, ~is_closed].tolist(), *kept.tolist()))
+            state.setTimeoutTimestamp(max(int(due) // 1000, 1))
+        if is_closed.any():
+            closed = (*owners[:, is_closed], *runs[:, is_closed])
+            yield pd.DataFrame(dict(zip(names + fields, closed, strict=True)))
 
     return advance
 
 
 def _open_runs(state: DataFrame) -> DataFrame:
-    lists = state.select("key.*", "value.groupState.*")
-    visits = lists.select(*SESSION, F.inline(F.arrays_zip(*_RUN))).groupBy(*SESSION, "hour")
+    runs = state.select("value.groupState.*").select(F.inline(F.arrays_zip(*_OWNED_RUN)))
     ends = F.min("first").alias("first"), F.max("last").alias("last")
-    return _with_times(visits.agg(*ends, *_sums()))
+    return _with_times(runs.groupBy(*SESSION, "hour").agg(*ends, *_sums()))
 
 
 def _with_times(runs: DataFrame) -> DataFrame:

@@ -217,3 +217,16 @@ def test_a_running_view_takes_up_new_files(spark, feed):
         finally:
             for query in spark.streams.active:
                 query.stop()
+
+
+def test_a_crowd_shares_token_state_and_each_visitor_keeps_their_own_visits(feed):
+    chance, start, rule = random.Random(5), at("10:00"), VISIT_RULES["token"]
+    times = sorted(start + timedelta(minutes=chance.randrange(240)) for _ in range(9000))
+    hits = [arrival(time, f"visitor {chance.randrange(3000)}") for time in times]
+    for delivery in (hits[:6000], hits[6000:]):
+        feed.deliver(delivery)
+        assert state_rows(*feed.run([rule.view])) <= 1024
+    defined = plain.visits(events_in(feed.spark, str(feed.folder)))
+    visits = [{"rule": "token"} | row for row in records(rule.visits(feed.store))]
+    assert_same_rows(visits, [row for row in defined if row["rule"] == "token"])
+    assert len({row["session_id"] for row in visits if not row["closed"]}) > 1500
