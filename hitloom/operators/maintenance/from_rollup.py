@@ -1,6 +1,6 @@
 """Reports that read the hourly rollup and give the same numbers as from raw events."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from zoneinfo import ZoneInfo
 
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from hitloom.functions.events import is_activity, is_type, is_view, reported_value
 from hitloom.functions.times import HOUR, time_bucket
-from hitloom.model import PROFILE_COLUMNS, SITE, VISIT, EventType
-from hitloom.operators.maintenance.rollups import ROW, Rolled
+from hitloom.model import PROFILE_COLUMNS, SESSION, SITE, VISIT, EventType
+from hitloom.operators.maintenance.rollups import ROW, ROW_WEIGHT, Rolled
 from hitloom.operators.scope import EVERYTHING, Scope
 from hitloom.operators.traffic.rankings import rank_visit_ends
 from hitloom.operators.traffic.series import weekly_traffic
 from hitloom.operators.visitors.profiles import profiles_of_visits
+from hitloom.plans.groups import Groups
 from hitloom.plans.joins import keep_matching
 from hitloom.plans.measures import MEASURES, SPAN_COLUMNS, measure_spans, merge_spans
 from hitloom.plans.ranking import top_k
@@ -54,11 +55,15 @@ def rankings_from_rollup(
     Event names are counted over custom events, and all other lists over views.
     """
     group = [*SITE, "list"]
+
+    def per_visitor(part: DataFrame) -> DataFrame:
+        return part.groupBy(*group, "value", "session_id").agg(_occurrences())
+
+    counted = is_view() | (F.col("list") == "event_names")
     totals = (
-        _select_values(rolled, lists, scope)
-        .where(is_view() | (F.col("list") == "event_names"))
+        _by_visitor(_select_values(rolled, lists, scope).where(counted), per_visitor)
         .groupBy(*group, "value")
-        .agg(F.count_distinct("session_id").alias("visitors"), _occurrences())
+        .agg(F.count("session_id").alias("visitors"), _occurrences())
     )
     return top_k(totals, group, [F.desc("visitors"), "value"], limit)
 
@@ -179,5 +184,12 @@ def _select_values(rolled: Rolled, lists: Sequence[str], scope: Scope) -> DataFr
     return keep_matching(values, select_hours(rolled.hours, scope), ROW)
 
 
+def _by_visitor(
+    rows: DataFrame, job: Callable[[DataFrame], DataFrame], weight: int = ROW_WEIGHT
+) -> DataFrame:
+    """``job(rows)`` for a job that keeps visitors apart; more rows get more tasks, not larger."""
+    return Groups(rows, SESSION, weight).apply(rows, lambda part, _: job(part), multiplies=True)
+
+
 def _occurrences() -> Column:
     return F.sum("occurrences").alias("occurrences")

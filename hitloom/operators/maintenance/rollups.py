@@ -34,6 +34,9 @@ BY_DAY = Split("event_date", "hour_start", "day", Split("event_month", "hour_sta
 ROW = (*GRAIN, "attribute_hash")
 """What ties a counted value to its row. The hash only has to tell one visit's attributes apart."""
 
+ROW_WEIGHT = 2
+"""The rows of work that a stored row stands for, as its key alone holds three long ids."""
+
 # Each list that a rollup can hold, and the event column whose non-empty values it gathers.
 LISTS = {
     "url_paths": "url_path",

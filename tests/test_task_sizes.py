@@ -6,8 +6,10 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from hitloom.operators.maintenance import nightly, purges, queries
+from hitloom.operators.maintenance import from_rollup, nightly, purges, queries
+from hitloom.operators.maintenance.rollups import Rolled, Rollup
 from hitloom.operators.traffic.rankings import page_metrics
+from hitloom.session import materialize_all
 from hitloom.sources.schemas import EVENTS, SOURCES
 from hitloom.sources.store import Store
 from hitloom.sources.tables import Tables
@@ -76,3 +78,31 @@ def test_the_hourly_rollup_of_history_is_built_in_small_tasks(spark, folder):
     hours = queries.hourly_rollup(spark, str(folder), output=str(folder / "out"))
     assert values(hours, "url_paths") == sorted([view["url_path"]] for view in views(400))
     assert_rolled_up_in_small_tasks(folder)
+
+
+def rolled_up(spark, events: list[dict]) -> Rolled:
+    """The rollup of ``events`` as plain scans, so that a plan shows only what is done with it."""
+    return Rolled(*materialize_all(*Rollup().of(frame(spark, EVENTS, events)).values()))
+
+
+def task_counts(rows) -> list[int]:
+    """The tasks of each shuffle whose size does not come from the session's settings."""
+    return [int(n) for n in re.findall(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(rows))]
+
+
+def test_twice_the_stored_values_are_ranked_in_twice_the_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (2 * cores, 4 * cores):
+        rolled = rolled_up(spark, views(50 * tasks))
+        with settings(spark, SMALL_TASKS):
+            ranked = from_rollup.rankings_from_rollup(rolled, ["url_paths"])
+        assert task_counts(ranked) == [tasks]
+        assert sum(values(ranked, "visitors")) == 50 * tasks
+
+
+@pytest.mark.usefixtures("any_group_size")
+def test_rankings_count_a_visitor_once_and_a_missing_one_never(spark):
+    hourly = [event(f"1{hour}:00", visitor) for hour in range(4) for visitor in ("a", None)]
+    rolled = rolled_up(spark, [*hourly, event("10:00", "b")])
+    ranked = from_rollup.rankings_from_rollup(rolled, ["url_paths"])
+    assert values(ranked, "value", "visitors", "occurrences") == [("/", 2, 9)]
