@@ -98,8 +98,11 @@ def event_series_from_rollup(
     check_scope(scope, rolled.hours.columns, unit)
     name, bucket = [*SITE, "event_name"], time_bucket("hour_start", unit, scope.time_zone)
 
+    # Only custom events have names, so the filters need no other row to be shuffled and sorted.
+    custom = rolled._replace(hours=rolled.hours.where(is_type(EventType.CUSTOM)))
+
     def named(chosen: Scope) -> DataFrame:
-        values = _select_values(rolled, ["event_names"], chosen)
+        values = _select_values(custom, ["event_names"], chosen)
         return values.withColumnRenamed("value", "event_name")
 
     counts = named(scope).groupBy(*name, bucket.alias("bucket")).agg(_occurrences())

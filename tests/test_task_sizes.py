@@ -6,6 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from hitloom.operators.defaults import ON_MOBILE
 from hitloom.operators.maintenance import from_rollup, nightly, purges, queries
 from hitloom.operators.maintenance.rollups import Rolled, Rollup
 from hitloom.operators.traffic.rankings import page_metrics
@@ -106,3 +107,12 @@ def test_rankings_count_a_visitor_once_and_a_missing_one_never(spark):
     rolled = rolled_up(spark, [*hourly, event("10:00", "b")])
     ranked = from_rollup.rankings_from_rollup(rolled, ["url_paths"])
     assert values(ranked, "value", "visitors", "occurrences") == [("/", 2, 9)]
+
+
+def test_a_filtered_event_series_leaves_the_rows_of_views_in_the_scan(spark):
+    signups = [event("10:00", name, event_name="signup", device=name) for name in ("mobile", "tv")]
+    rolled = rolled_up(spark, [*signups, *[view | {"device": "mobile"} for view in views(20)]])
+    series = from_rollup.event_series_from_rollup(rolled, ON_MOBILE)
+    (pushed,) = re.findall(r"PushedFilters: (.*)\nReadSchema: .*device", physical_plan(series))
+    assert "EqualTo(event_type,2)" in pushed
+    assert values(series, "event_name", "occurrences") == [("signup", 1)]
