@@ -23,6 +23,8 @@ from hitloom.plans.reshape import stack, union_all
 
 # The years whose zone offsets are checked when a range is open.
 _FIRST_YEAR, _LAST_YEAR = 2000, 2040
+# A visit has two ends, and each is counted three times: for its visitor, its visit and the sums.
+_ENDS_WEIGHT = 6
 
 
 def select_hours(rollup: DataFrame, scope: Scope) -> DataFrame:
@@ -73,14 +75,18 @@ def entry_exit_from_rollup(
 ) -> DataFrame:
     """The pages on which most visitors begin and end a visit."""
     check_scope(scope, rollup.columns)
-    visits = merge_spans(
-        select_hours(rollup, scope.unfiltered).where(is_view()),
-        SITE,
-        F.min_by("entry_url", F.struct("min_time", "entry_id")).alias("entry_url"),
-        F.max_by("exit_url", F.struct("max_time", "exit_id")).alias("exit_url"),
-        F.bool_or(scope.condition()).alias("chosen"),
-    )
-    return rank_visit_ends(visits.where("chosen"), limit)
+
+    def visits(part: DataFrame) -> DataFrame:
+        return merge_spans(
+            part,
+            SITE,
+            F.min_by("entry_url", F.struct("min_time", "entry_id")).alias("entry_url"),
+            F.max_by("exit_url", F.struct("max_time", "exit_id")).alias("exit_url"),
+            F.bool_or(scope.condition()).alias("chosen"),
+        )
+
+    hours = select_hours(rollup, scope.unfiltered).where(is_view())
+    return rank_visit_ends(_by_visitor(hours, visits, _ENDS_WEIGHT).where("chosen"), limit)
 
 
 def weekly_traffic_from_rollup(rollup: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
@@ -119,19 +125,17 @@ def profiles_from_rollup(rollup: DataFrame, scope: Scope = EVERYTHING) -> DataFr
     def rows_of(event_type: EventType) -> Column:
         return F.sum(F.when(is_type(event_type), F.col("row_count")).otherwise(0))
 
-    latest = F.struct(F.col("max_time").alias("created_at"), "exit_id", *PROFILE_COLUMNS)
-    visits = (
-        select_hours(rollup, scope)
-        .where(is_activity())
-        .groupBy(*VISIT)
-        .agg(
+    def profiles(part: DataFrame) -> DataFrame:
+        latest = F.struct(F.col("max_time").alias("created_at"), "exit_id", *PROFILE_COLUMNS)
+        visits = part.groupBy(*VISIT).agg(
             F.min("min_time").alias("first_at"),
             F.max(latest).alias("latest"),
             rows_of(EventType.PAGE_VIEW).alias("views"),
             rows_of(EventType.CUSTOM).alias("events"),
         )
-    )
-    return profiles_of_visits(visits, PROFILE_COLUMNS)
+        return profiles_of_visits(visits, PROFILE_COLUMNS)
+
+    return _by_visitor(select_hours(rollup, scope).where(is_activity()), profiles)
 
 
 def dashboard_from_rollup(

@@ -116,3 +116,24 @@ def test_a_filtered_event_series_leaves_the_rows_of_views_in_the_scan(spark):
     (pushed,) = re.findall(r"PushedFilters: (.*)\nReadSchema: .*device", physical_plan(series))
     assert "EqualTo(event_type,2)" in pushed
     assert values(series, "event_name", "occurrences") == [("signup", 1)]
+
+
+def test_twice_the_stored_visits_are_reported_in_twice_the_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (cores + 1, 2 * cores + 2):
+        rolled = rolled_up(spark, views(50 * tasks))
+        with settings(spark, SMALL_TASKS):
+            reports = from_rollup.dashboard_from_rollup(rolled, ON_MOBILE.unfiltered, ON_MOBILE)
+        assert task_counts(reports) == [3 * tasks, tasks]
+        visits = reports.where("measure = 'visits'").groupBy("report").sum("value")
+        assert values(visits, "sum(value)") == [50 * tasks] * 3
+
+
+@pytest.mark.usefixtures("any_group_size")
+def test_reports_keep_a_long_visit_whole_and_count_a_shared_visit_id_once(spark):
+    long = [event(f"1{hour}:00", path=f"/{hour}") for hour in range(4)]
+    hours = rolled_up(spark, [*long, event("10:00", "b", "/0", visit_id="a1")]).hours
+    entries = from_rollup.entry_exit_from_rollup(hours).where("side = 'entry'")
+    assert values(entries, "url_path", "pageviews", "visitors", "visits") == [("/0", 5, 2, 1)]
+    profiles = from_rollup.profiles_from_rollup(hours)
+    assert values(profiles, "session_id", "visits", "totaltime") == [("a", 1, 10800), ("b", 1, 0)]
