@@ -18,8 +18,8 @@ from hitloom.functions.events import is_type, is_view, reported_value
 from hitloom.functions.text import or_empty
 from hitloom.functions.times import HOUR, floor_time
 from hitloom.model import CAMPAIGN_COLUMNS, SESSION, VISIT, VISITOR_COLUMNS, EventType
-from hitloom.plans.groups import Groups
-from hitloom.plans.reshape import add_up, stack
+from hitloom.plans.groups import Groups, task_count
+from hitloom.plans.reshape import add_up, stack, union_all
 from hitloom.session import materialize_all
 from hitloom.sources.inputs import InputLedger
 from hitloom.sources.schemas import EVENTS, Split, Table
@@ -49,6 +49,7 @@ LISTS = {
 }
 
 _ORDER = ("website_id", "hour_start")
+_ROW_BY_HOUR = ("hour_start", *VISIT, "event_type", "attribute_hash")
 # The first and the last event keep their ids, so that ties break alike when rollups are merged.
 _FIRST = ("min_time", "entry_id", "entry_url")
 _LAST = ("max_time", "exit_id", "exit_url")
@@ -71,9 +72,11 @@ class Rolled(NamedTuple):
 
         if not lists:
             return self.hours
-        chosen = self.values.where(F.col("list").isin(*lists))
+        hours, chosen = self.hours, self.values.where(F.col("list").isin(*lists))
+        if (tasks := task_count(union_all([hours, chosen]), ROW_WEIGHT)) > 1:
+            hours, chosen = (rows.repartition(tasks, *ROW) for rows in (hours, chosen))
         arrays = chosen.groupBy(*ROW).agg(*[gathered(name).alias(name) for name in lists])
-        joined = self.hours.join(arrays, list(ROW), "left")
+        joined = hours.join(arrays, list(ROW), "left")
         return joined.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
@@ -88,13 +91,25 @@ class Rollup:
     @property
     def table(self) -> Table:
         """The scalar rows, by month and day; readers merge partial rows of one hour."""
-        return Table(self.name, split=BY_DAY, order=_ORDER, combine=self._merge, by_date=True)
+        return Table(
+            self.name,
+            split=BY_DAY,
+            order=_ORDER,
+            combine=self._merge,
+            by_date=True,
+            merge_keys=_ROW_BY_HOUR,
+        )
 
     @property
     def value_table(self) -> Table:
         """The counted values of the lists."""
-        add = partial(add_up, counts=["occurrences"])
-        return replace(self.table, name=f"{self.name}_value", order=("list", *_ORDER), combine=add)
+        return replace(
+            self.table,
+            name=f"{self.name}_value",
+            order=("list", *_ORDER),
+            combine=partial(add_up, counts=["occurrences"]),
+            merge_keys=(*_ROW_BY_HOUR, "list", "value"),
+        )
 
     @property
     def inputs(self) -> InputLedger:

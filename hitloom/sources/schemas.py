@@ -54,7 +54,8 @@ class Table:
     the rows in each file, and ``key`` tells whether a row is stored already. ``combine`` reduces
     rows that describe the same thing to one. It must not depend on how rows are grouped into
     deliveries, because it is applied to any union of its own results. New rows that come
-    ``by_date`` already need no shuffle before they are written.
+    ``by_date`` already need no shuffle before they are written. Where deliveries come combined, a
+    merge can be cut into as many ranges of ``merge_keys`` as its rows need.
     """
 
     name: str
@@ -64,6 +65,7 @@ class Table:
     key: tuple[str, ...] = ()
     combine: Callable[[DataFrame], DataFrame] | None = None
     by_date: bool = False
+    merge_keys: tuple[str, ...] = ()
 
     @property
     def plain_name(self) -> str:

@@ -25,6 +25,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StringType, StructType
 
+from hitloom.plans.groups import task_count
 from hitloom.plans.joins import keep_matching, narrow_to
 from hitloom.session import configure, run_together, work_folder
 from hitloom.sources.files import Folder
@@ -35,6 +36,8 @@ Dates = Collection[date | None]
 """First dates of day or month folders. None stands for the whole of a table that is not split."""
 
 MAX_DELIVERIES = 32
+# The rows of work that a merged row stands for: it is held to be combined, and again to be sorted.
+_MERGE_WEIGHT = 2
 
 
 class Store:
@@ -191,6 +194,8 @@ class Store:
         if touched:
             stored = table.without_split(self.read(table, touched))
             rows = stored.unionByName(rows.select(*stored.columns))
+        if table.merge_keys and (tasks := task_count(rows, _MERGE_WEIGHT)) > 1:
+            rows = rows.repartitionByRange(tasks, *table.merge_keys)
         kept = [folder for folder in self._folders(table) if _date_of(folder) not in touched]
         return self._write(table, table.combine(rows), kept)
 

@@ -137,3 +137,27 @@ def test_reports_keep_a_long_visit_whole_and_count_a_shared_visit_id_once(spark)
     assert values(entries, "url_path", "pageviews", "visitors", "visits") == [("/0", 5, 2, 1)]
     profiles = from_rollup.profiles_from_rollup(hours)
     assert values(profiles, "session_id", "visits", "totaltime") == [("a", 1, 10800), ("b", 1, 0)]
+
+
+def test_a_later_delivery_is_merged_in_small_tasks(spark, tmp_path):
+    store, rollup = Store(spark, str(tmp_path)), Rollup()
+    events = frame(spark, EVENTS, views(400))
+    store.commit(replace=rollup.of(events))
+    with settings(spark, SMALL_TASKS):
+        store.commit(merge=rollup.of(events))
+    for table in (rollup.table, rollup.value_table):
+        (day,) = store.paths(table)
+        sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / day).glob("*.parquet")]
+        assert sum(sizes) == 400 and max(sizes) <= 40
+    assert values(rollup.read(store).values, "occurrences") == [2] * 400
+
+
+def test_twice_the_stored_rows_get_their_lists_in_twice_the_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (2 * cores, 4 * cores):
+        events = views(25 * tasks)
+        rolled = rolled_up(spark, events)
+        with settings(spark, SMALL_TASKS):
+            hours = rolled.with_lists(["url_paths"])
+        assert task_counts(hours) == [tasks, tasks]
+        assert values(hours, "url_paths") == sorted([view["url_path"]] for view in events)
